@@ -1,0 +1,61 @@
+"""A stored table that a stream updates by key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from evenhand.functions.columns import columns
+from evenhand.sources.versions import Output, Version, read_together
+
+# After this many versions of changes, the next holds the whole table again.
+MAX_CHANGE_SETS = 16
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key. An upsert writes only the changed rows, and reading takes the newest row of each key."""
+
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+
+    @property
+    def _output(self) -> Output:
+        return Output(self.spark, f"{self.folder}/table")
+
+    def _live_versions(self) -> list[Version]:
+        """The last whole version and the changes since."""
+        versions = self._output.versions()
+        start = next((index for index in reversed(range(len(versions))) if versions[index].notes["whole"]), 0)
+        return versions[start:]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*columns(rows.columns)), "_version")
+        return rows.groupBy(*columns(self.keys)).agg(newest.alias("_newest")).select("_newest.*")
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace rows. Doing so twice with the same rows changes nothing."""
+        live = self._live_versions()
+        compact = len(live) > MAX_CHANGE_SETS
+        with self._output.publish() as draft:
+            rows = changes.withColumn("_version", F.lit(draft.number))
+            draft.write({"rows": self._newest(read_together(live, "rows").unionByName(rows)) if compact else rows})
+            draft.notes["whole"] = compact or not live
+
+    def read(self) -> DataFrame:
+        live = self._live_versions() or [self._output.current()]
+        rows = read_together(live, "rows")
+        return (rows if len(live) == 1 else self._newest(rows)).drop("_version")
+
+    def follow(self, aggregate: DataFrame) -> DataStreamWriter:
+        """The job that keeps this table equal to a streaming aggregate over its keys."""
+        return (
+            aggregate.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(lambda changes, _: self.upsert(changes))
+        )
