@@ -7,7 +7,7 @@ cell, and answers with a model and that model's summed costs per cell.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, ClassVar, TypeVar
@@ -59,9 +59,19 @@ class Design:
 
     ``cells`` is the collected result of ``condense`` over ``keys``. These include ``split_name``, and for
     a classifier ``label_class``. ``rows`` has the keys, ``features``, ``label`` and ``mass``.
+    ``wanted_costs`` names the only kinds of cost that will be read, if they are known.
     """
 
-    def __init__(self, learner: Learner, cells: pa.Table, keys: Sequence[str], width: int, rows: DataFrame) -> None:
+    def __init__(
+        self,
+        learner: Learner,
+        cells: pa.Table,
+        keys: Sequence[str],
+        width: int,
+        rows: DataFrame | None,
+        wanted_costs: Set[str] | None = None,
+    ) -> None:
+        self.wanted_costs = wanted_costs
         cells = cells.sort_by([(cells.schema.get_field_index(key), "ascending") for key in keys])
         self.keys = cells.select(keys)
         self.row_count, self.mass = cells["row_count"].to_numpy(), cells["mass"].to_numpy()
@@ -87,10 +97,13 @@ class Design:
         return squares
 
     @cached_property
-    def products(self) -> np.ndarray:
-        """Each cell's sums of products among the terms and the label, flattened."""
+    def _products(self) -> np.ndarray:
         return (self.factors.transpose(0, 2, 1) @ self.factors).reshape(len(self.factors), -1)
 
+    def weighted_products(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sums, over all rows, of the products among the terms and then the label."""
+        return (weights @ self._products).reshape(self.factors.shape[1:])
+
     @cached_property
     def signed_sums(self) -> np.ndarray:
         """Each cell's sum of terms, negated for the cells of class 0."""

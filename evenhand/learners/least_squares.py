@@ -9,9 +9,12 @@ from typing import ClassVar
 import numpy as np
 
 from evenhand.learners.basis import Basis, solve_symmetric
+from evenhand.learners.blocks import Block
 from evenhand.learners.design import Design, Fit, Learner
 from evenhand.learners.model import Model, is_wrong
-from evenhand.learners.passes import Block, Passes
+from evenhand.learners.passes import Passes
+
+_EVEN_ENOUGH = 1e-8
 
 
 @dataclass(frozen=True)
@@ -28,16 +31,17 @@ class Linear(Learner):
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         yield from ()
-        size = design.basis.terms + 1
-        products = (weights @ design.products).reshape(size, size)
-        parameters = solve_symmetric(products[:-1, :-1], products[:-1, -1])
+        products = design.weighted_products(weights)
+        # In this basis only very uneven weights can make the system ill-conditioned.
+        solve = np.linalg.solve if weights[design.training].min() > _EVEN_ENOUGH * weights.max() else solve_symmetric
+        parameters, size = solve(products[:-1, :-1], products[:-1, -1]), len(products)
         residuals = (design.factors.reshape(-1, size) @ np.append(parameters, -1)).reshape(-1, size)
         squared = np.einsum("ij,ij->i", residuals, residuals)
         return Fit(Model(design.basis.to_features(parameters)), {"squared": squared})
 
 
 def _count_mistakes(parameters: np.ndarray, block: Block) -> list[np.ndarray]:
-    return [block.by_cell(is_wrong(block.label, parameters @ block.terms))]
+    return [block.by_cell(is_wrong(block.label, block.scores(parameters)))]
 
 
 @dataclass(frozen=True)

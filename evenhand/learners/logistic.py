@@ -9,12 +9,15 @@ from typing import ClassVar
 import numpy as np
 
 from evenhand.learners.basis import Basis, solve_symmetric
+from evenhand.learners.blocks import Block
 from evenhand.learners.design import Design, Fit, Learner
-from evenhand.learners.model import Model, clip_loss, cross_entropy, is_wrong
-from evenhand.learners.passes import Block, Passes
+from evenhand.learners.model import Model, cross_entropy, is_wrong, log_loss, sigmoid
+from evenhand.learners.passes import Passes
 
 # The loss may seem to rise by this much through rounding alone.
 _ROUNDING = 1e-13
+# Below this loss, neither clipping nor the rounding of a probability makes a difference.
+_FAR_FROM_CLIPPING = 12.0
 _MAX_LASSO_SWEEPS = 10_000
 
 
@@ -24,7 +27,8 @@ class ConvergenceError(RuntimeError):
 
 def tally_costs(block: Block, score: np.ndarray, loss: np.ndarray) -> np.ndarray:
     """Per cell: the unclipped log loss, which fitting minimises, and then the costs that are reported."""
-    wrong, clipped = is_wrong(block.label, score), clip_loss(block.label, loss)
+    wrong = is_wrong(block.label, score)
+    clipped = loss if loss.max() < _FAR_FROM_CLIPPING else log_loss(block.label, sigmoid(score))
     return block.by_cell(np.stack([loss, wrong, clipped, clipped * wrong]))
 
 
@@ -141,21 +145,31 @@ class Logistic(Learner):
             ridge=(self.penalty == "l2") * coefficient_per_term**2 / (self.inverse_strength * total),
             lasso=(self.penalty == "l1") * coefficient_per_term / (self.inverse_strength * total),
         )
-        probe = previous.hint if previous else (yield from _probe(np.zeros(design.basis.terms), objective.weights))
-        target, distance = objective.newton_target(probe)
-        for _ in range(self.max_passes):
-            if distance <= self.tolerance:
-                break
-            trial = yield from _probe(target, objective.weights)
-            if objective.value(trial) <= objective.value(probe) + _ROUNDING:
-                probe = trial
-                target, distance = objective.newton_target(probe)
-            else:
-                target = (target + probe.parameters) / 2
-        if not distance <= self.tolerance:
-            raise ConvergenceError(f"Logistic regression didn't converge in {self.max_passes} passes.")
+        start = previous.hint if previous else (yield from _probe(np.zeros(design.basis.terms), objective.weights))
+        # A Newton step squares the distance to the optimum, and the log loss at its end follows from the
+        # derivatives. So the last step needs no pass, unless mistakes have to be counted where it ends.
+        last_step = self.tolerance**0.5 if design.wanted_costs == {"log"} else self.tolerance
+        probe, target = yield from self._descend(objective, start, last_step)
 
-        costs = dict(probe.costs)
+        step = target - probe.parameters
+        change = step @ probe.slopes + design.mass * (step @ probe.curvature @ step) / 2
+        costs = {**probe.costs, "log": probe.costs["log"] + change}
         if self.penalty_in_loss:
             costs["log"] = costs["log"] + design.mass * objective.penalty(target) * total
         return Fit(Model(design.basis.to_features(target)), costs, hint=probe)
+
+    def _descend(self, objective: _Objective, probe: _Probe, last_step: float) -> Passes[tuple[_Probe, np.ndarray]]:
+        """Take Newton steps, halving any that raises the objective. Returns the last probe and the optimum."""
+        target, distance = objective.newton_target(probe)
+        if distance <= self.tolerance:
+            return probe, target
+        for _ in range(self.max_passes):
+            trial = yield from _probe(target, objective.weights)
+            if not objective.value(trial) <= objective.value(probe) + _ROUNDING:
+                target = (target + probe.parameters) / 2
+                continue
+            probe = trial
+            target, distance = objective.newton_target(probe)
+            if distance <= last_step:
+                return probe, target
+        raise ConvergenceError(f"Logistic regression didn't converge in {self.max_passes} passes.")

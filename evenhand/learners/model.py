@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from evenhand.functions.losses import PROBABILITY_FLOOR
+from evenhand.plans.bounded import local_table
 
 REGRESSION_LEARNER = "linear"
 PROBABILISTIC_LEARNERS = ("logistic", "mlp")
@@ -26,10 +26,6 @@ _LINEAR_FIELDS = [
 ]
 _HIDDEN_FIELD = ("hidden_layers", pa.list_(pa.list_(pa.struct([("bias", pa.float64()), ("weights", _NUMBERS)]))))
 
-# The log loss of a clipped probability. The two differ because 1 - 1e-15 is rounded in doubles.
-_WORST_LOSS_OF_NEGATIVE = -math.log(1 - (1 - PROBABILITY_FLOOR))
-_WORST_LOSS_OF_POSITIVE = -math.log(PROBABILITY_FLOOR)
-
 
 @dataclass(frozen=True)
 class Model:
@@ -65,7 +61,7 @@ def models_table(spark: SparkSession, learner: str, models: Iterable[tuple[int,
         for mixture_id, round_no, model in models
     ]
     fields = _LINEAR_FIELDS + ([_HIDDEN_FIELD] if any(row["hidden_layers"] for row in rows) else [])
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))
+    return local_table(spark, pa.Table.from_pylist(rows, pa.schema(fields)))
 
 
 def sigmoid(score: np.ndarray) -> np.ndarray:
@@ -79,9 +75,10 @@ def cross_entropy(label: np.ndarray, score: np.ndarray) -> np.ndarray:
     return np.log1p(np.exp(-np.abs(score))) + np.maximum((1 - 2 * label) * score, 0)
 
 
-def clip_loss(label: np.ndarray, loss: np.ndarray) -> np.ndarray:
-    """What a log loss comes to when probabilities are clipped."""
-    return np.minimum(loss, np.where(label > 0, _WORST_LOSS_OF_POSITIVE, _WORST_LOSS_OF_NEGATIVE))
+def log_loss(label: np.ndarray, probability: np.ndarray) -> np.ndarray:
+    """The log loss as it is reported, of a clipped probability."""
+    clipped = np.clip(probability, PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)
+    return -np.log(np.where(label > 0, clipped, 1 - clipped))
 
 
 def is_wrong(label: np.ndarray, score: np.ndarray) -> np.ndarray:

@@ -9,13 +9,17 @@ from typing import ClassVar
 
 import numpy as np
 
-from evenhand.learners.basis import Basis
+from evenhand.learners.basis import Basis, solve_symmetric
+from evenhand.learners.blocks import Block
 from evenhand.learners.design import Design, Fit, Learner
 from evenhand.learners.logistic import read_costs, tally_costs
 from evenhand.learners.model import Model, cross_entropy, sigmoid
-from evenhand.learners.passes import Block, Passes
+from evenhand.learners.passes import Passes
 from evenhand.learners.plateau import BestSoFar
 
+# Keeps the starting scores moderate when a line separates the classes almost perfectly.
+_LEAST_UNEXPLAINED = 0.1
+
 
 def _gradients(layers: list[np.ndarray], weights: np.ndarray, block: Block) -> list[np.ndarray]:
     """The costs, and the weighted loss's gradient for each layer. A layer has a row per unit, bias first."""
@@ -33,17 +37,31 @@ def _gradients(layers: list[np.ndarray], weights: np.ndarray, block: Block) -> l
     return [tally_costs(block, score, cross_entropy(block.label, score)), *reversed(gradients)]
 
 
-def _initial_layers(sizes: list[int], seed: int) -> list[np.ndarray]:
-    """Random layers whose units come in opposite pairs.
+def _linear_log_odds(design: Design, weights: np.ndarray) -> np.ndarray:
+    """Linear discriminant analysis from the condensed factors: close to a logistic fit, without a pass."""
+    products = design.weighted_products(weights)
+    line = solve_symmetric(products[:-1, :-1], products[:-1, -1])
+    positive = products[0, -1]
+    explained = line @ products[:-1, -1] - positive**2
+    unexplained = max(positive * (1 - positive) - explained, _LEAST_UNEXPLAINED * positive * (1 - positive))
+    between_classes = positive + explained * (1 / positive - 1 / (1 - positive)) / 2
+    log_odds = line / unexplained
+    log_odds[0] += np.log(positive / (1 - positive)) - between_classes / unexplained
+    return log_odds
+
+
+def _initial_layers(sizes: list[int], line: np.ndarray, seed: int) -> list[np.ndarray]:
+    """Layers that start out as a linear score. From purely random ones, narrow networks often get stuck.
 
-    One unit of each pair is active on every row, so even a network of two units can't start out dead.
+    The first two units of each layer carry the score's positive and negative part. The others are random,
+    and gain their say in the output as training goes on.
     """
     dice = np.random.default_rng(seed)
     layers = [dice.normal(0, (inputs + 1) ** -0.5, (units, inputs + 1)) for inputs, units in pairwise(sizes)]
-    for layer, following in pairwise(layers):
-        pairs = len(layer) // 2
-        layer[1::2] = -layer[::2][:pairs]
-        following[:, 2::2] = -following[:, 1::2][:, :pairs]
+    for layer in layers:
+        signs = np.array([1.0, -1.0])[: len(layer)]
+        layer[:2] = np.outer(signs, line)
+        line = np.pad(signs, (1, len(layer) - len(signs)))
     return layers
 
 
@@ -60,7 +78,7 @@ class Network(Learner):
         momentum: The share of the last step that carries over.
         weight_decay: The strength of a ridge penalty on all parameters.
         max_epochs: The most epochs to train.
-        tolerance: Training ends once the loss falls by less than this in ``patience`` epochs in a row.
+        tolerance: Training ends once ``patience`` epochs together gain less than this, or than sampling error.
         patience: Set it to ``max_epochs`` to train them all.
         seed: Decides the initial weights.
     """
@@ -72,7 +90,7 @@ class Network(Learner):
     momentum: float = 0.9
     weight_decay: float = 0.0
     max_epochs: int = 2000
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
     patience: int = 10
     seed: int = 0
 
@@ -83,9 +101,9 @@ class Network(Learner):
         weights = weights / (weights @ design.mass)
         features = len(design.basis.matrix) - 1
         units = [max(1, int(size * features)) if isinstance(size, float) else size for size in self.hidden]
-        layers = _initial_layers([design.basis.terms - 1, *units, 1], self.seed)
+        layers = _initial_layers([design.basis.terms - 1, *units, 1], _linear_log_odds(design, weights), self.seed)
         velocities = [np.zeros_like(layer) for layer in layers]
-        best = BestSoFar(self.tolerance, self.patience)
+        best = BestSoFar(design, self.tolerance, self.patience)
         for _ in range(self.max_epochs):
             tallies, *gradients = yield partial(_gradients, layers, weights)
             loss, costs = read_costs(tallies)

@@ -15,50 +15,23 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from evenhand.learners.basis import Basis
+from evenhand.learners.blocks import SCHEMA, Block, pack, unpack
+from evenhand.plans.workspace import cut_lineage
 
 # How many partial sums one task, or the coordinating process, adds up.
 FAN_IN = 32
-_MIN_TASK_BYTES = 8 << 20
-_MAX_TASK_BYTES = 256 << 20
+_MIN_TASK_VALUES = 1_000_000
+_MAX_TASK_VALUES = 32_000_000
 _SUMS = StructType([StructField("sums", ArrayType(ArrayType(BinaryType())))])
 
-
-class Block:
-    """Some thousand rows, sorted by cell: their ``label``, ``mass`` and ``terms`` (one array per term)."""
-
-    def __init__(self, packed: np.ndarray, cell_count: int) -> None:
-        self.cell = packed[0].astype(np.intp)
-        self.label, self.mass, self.terms = packed[1], packed[2], packed[3:]
-        self._cell_count = cell_count
-        self._cell_starts = np.flatnonzero(np.diff(self.cell, prepend=-1))
-
-    def weights(self, cell_weights: np.ndarray) -> np.ndarray:
-        return cell_weights[self.cell] * self.mass
-
-    def by_cell(self, values: np.ndarray) -> np.ndarray:
-        """Sum the last axis, which runs over the rows, within each cell."""
-        sums = np.zeros((*values.shape[:-1], self._cell_count))
-        sums[..., self.cell[self._cell_starts]] = np.add.reduceat(values * self.mass, self._cell_starts, axis=-1)
-        return sums
-
-
 T = TypeVar("T")
 Kernel = Callable[[Block], Sequence[np.ndarray]]
 Passes = Generator[Kernel, list[np.ndarray], T]
 
 
-def _pack(basis: Basis, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.sort_by("cell")
-        features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-        leading = [batch[name].to_numpy() for name in ("cell", "label", "mass")]
-        yield pa.record_batch({"block": [np.vstack([*leading, basis.to_terms(features)]).tobytes()]})
-
-
 def _add_up(parts: Iterable[list[list[np.ndarray]]]) -> list[list[np.ndarray]]:
     """The sums, per kernel and array, of the results of several blocks or tasks."""
     totals: list[list[np.ndarray]] = []
@@ -79,11 +52,10 @@ def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[list[list[np.nd
 
 
 def _scan(
-    kernels: Sequence[Kernel], terms: int, cell_count: int, batches: Iterator[pa.RecordBatch]
+    kernels: Sequence[Kernel], basis: Basis, cell_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    packed = (np.frombuffer(item.as_buffer()) for batch in batches for item in batch["block"])
-    blocks = (Block(values.reshape(terms + 3, -1), cell_count) for values in packed)
-    return _to_batches(_add_up([kernel(block) for kernel in kernels] for block in blocks))
+    unpacked = unpack(batches, basis, cell_count)
+    return _to_batches(_add_up([kernel(block) for kernel in kernels] for block in unpacked))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,19 +63,20 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class CachedRows:
-    """Rows with ``cell``, ``label``, ``mass`` and ``features``, cached as dense blocks in a basis.
+    """Rows with ``cell``, ``label``, ``mass`` and ``features``, cached as blocks.
 
-    One shuffle up front merges identical rows and spreads the rest evenly, however the groups and files
-    are skewed. The blocks of a lost executor are rebuilt from their lineage.
+    Rows are packed where they are read, and only whole blocks are shuffled. That gives every task the same
+    amount of work, however the groups and files are skewed. The blocks are checkpointed, so a lost executor
+    costs no more than reading its share again.
     """
 
     def __init__(self, rows: DataFrame, basis: Basis, cell_count: int, row_count: int) -> None:
-        size = 8 * row_count * (basis.terms + 3)
+        values = row_count * len(basis.matrix)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(math.ceil(size / _MAX_TASK_BYTES), min(cores, math.ceil(size / _MIN_TASK_BYTES)))
-        self._shape = (basis.terms, cell_count)
-        distinct = rows.groupBy("cell", "label", "features").agg(F.sum("mass").alias("mass"))
-        self._blocks = distinct.coalesce(self._tasks).mapInArrow(partial(_pack, basis), "block binary").persist()
+        self._tasks = max(math.ceil(values / _MAX_TASK_VALUES), min(cores, math.ceil(values / _MIN_TASK_VALUES)))
+        self._shape = (basis, cell_count)
+        packed = rows.select("cell", "label", "mass", "features").mapInArrow(pack, SCHEMA)
+        self._blocks = cut_lineage(packed.repartition(self._tasks)).persist()
 
     def total(self, kernels: Sequence[Kernel]) -> list[list[np.ndarray]]:
         """One pass: each kernel's arrays, flattened and summed over all rows by a tree of tasks."""

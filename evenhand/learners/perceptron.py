@@ -8,11 +8,18 @@ from typing import ClassVar
 
 import numpy as np
 
+from evenhand.learners.blocks import Block
 from evenhand.learners.design import Design, Fit, Learner
 from evenhand.learners.model import Model, is_wrong
-from evenhand.learners.passes import Block, Passes
+from evenhand.learners.passes import Passes
 from evenhand.learners.plateau import BestSoFar
 
+_FIRST_STEP = 0.5
+
+
+def _direction(vector: np.ndarray) -> np.ndarray:
+    return vector / (np.linalg.norm(vector) or 1.0)
+
 
 def _mistakes(parameters: np.ndarray, weights: np.ndarray, block: Block) -> list[np.ndarray]:
     wrong = is_wrong(block.label, parameters @ block.terms)
@@ -21,10 +28,10 @@ def _mistakes(parameters: np.ndarray, weights: np.ndarray, block: Block) -> list
 
 @dataclass(frozen=True)
 class Perceptron(Learner):
-    """The batch perceptron: each epoch adds the weighted, signed sum of the misclassified rows.
+    """The batch perceptron: each epoch turns toward the weighted, signed sum of the misclassified rows.
 
-    Classes that overlap never let it settle, so the steps shrink and the best epoch is kept. Training ends
-    when ``patience`` epochs in a row have each lowered the weighted error by less than ``tolerance``.
+    Classes that overlap never let it settle, so a turn that did harm halves the step, and the best epoch is
+    kept. Training ends once ``patience`` epochs together gain less than ``tolerance``, or than sampling error.
     """
 
     name: ClassVar[str] = "perceptron"
@@ -36,12 +43,15 @@ class Perceptron(Learner):
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         weights = weights / (weights @ design.mass)
         # From zero every row counts as a mistake, and that first update is known without a pass.
-        parameters = weights @ design.signed_sums
-        best = BestSoFar(self.tolerance, self.patience)
-        for epoch in range(1, self.max_epochs + 1):
+        parameters = _direction(weights @ design.signed_sums)
+        best = BestSoFar(design, self.tolerance, self.patience)
+        step, last_error = _FIRST_STEP, np.inf
+        for _ in range(self.max_epochs):
             wrong, update = yield partial(_mistakes, parameters, weights)
-            best.offer(weights @ wrong, Fit(Model(design.basis.to_features(parameters)), {"wrong": wrong}))
+            error = weights @ wrong
+            best.offer(error, Fit(Model(design.basis.to_features(parameters)), {"wrong": wrong}))
             if best.has_stalled or not update.any():
                 break
-            parameters = parameters + update / np.sqrt(epoch + 1)
+            step, last_error = step / 2 if error > last_error else step, error
+            parameters = _direction(parameters + step * _direction(update))
         return best.fit

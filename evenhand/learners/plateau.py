@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
-from evenhand.learners.design import Fit
+from evenhand.learners.design import Design, Fit
+
+# About how much the loss of a single row varies, for both the 0/1 loss and the log loss.
+_ROW_LOSS_SPREAD = 0.5
 
 
-@dataclass
 class BestSoFar:
-    """Keeps the fit with the lowest loss, and notices when ``patience`` epochs in a row gain too little."""
+    """Keeps the fit with the lowest loss, and notices when further passes have stopped paying.
+
+    That is when the last ``patience`` epochs together gained less than ``tolerance``, or less than the
+    sampling error of the mean loss. Gains below that come from fitting noise.
+    """
 
-    tolerance: float
-    patience: int
-    fit: Fit | None = None
-    loss: float = math.inf
-    idle_epochs: int = 0
+    def __init__(self, design: Design, tolerance: float, patience: int) -> None:
+        self.fit: Fit | None = None
+        self._least_gain = max(tolerance, _ROW_LOSS_SPREAD / math.sqrt(design.row_count[design.training].sum()))
+        self._patience = patience
+        self._best_losses = [math.inf]
 
     def offer(self, loss: float, fit: Fit) -> None:
-        self.idle_epochs = 0 if loss < self.loss - self.tolerance else self.idle_epochs + 1
-        if loss < self.loss:
-            self.loss, self.fit = loss, fit
+        if loss < self._best_losses[-1]:
+            self.fit = fit
+        self._best_losses.append(min(self._best_losses[-1], loss))
 
     @property
     def has_stalled(self) -> bool:
-        return self.idle_epochs >= self.patience
+        window = self._best_losses[-self._patience - 1 :]
+        return window[0] - window[-1] < self._least_gain

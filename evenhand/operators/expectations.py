@@ -57,14 +57,14 @@ class _Mixture:
             scores = np.array([model.scores(features) for model in self.models])
         else:
             scores = self.outputs[:, 1:] @ features.T + self.outputs[:, :1]
-        log_odds = scores if self.learner in PROBABILISTIC_LEARNERS else np.full_like(scores, np.nan)
+        chances = numeric.sigmoid(scores) if self.learner in PROBABILISTIC_LEARNERS else np.full_like(scores, np.nan)
 
         def cost(loss: Loss) -> np.ndarray:
-            size = numeric.clip_loss(label, numeric.cross_entropy(label, log_odds)) if loss.needs_probability else 1
+            size = numeric.log_loss(label, chances) if loss.needs_probability else 1
             counted = label == loss.label_class if loss.is_rate else True
             return size if loss.cost == "log" else size * (numeric.is_wrong(label, scores) & counted)
 
-        per_model = [scores > 0, numeric.sigmoid(log_odds), *map(cost, losses)]
+        per_model = [scores > 0, chances, *map(cost, losses)]
         return np.stack([values.mean(axis=0) for values in per_model])
 
 

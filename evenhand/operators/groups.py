@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.columns import column, columns
 from evenhand.operators.cleaning import recode
-from evenhand.plans.bounded import materialize
+from evenhand.plans.bounded import materialize_and_count
 from evenhand.plans.joins import lookup_join
 from evenhand.plans.running import running_sums
 
@@ -74,12 +74,12 @@ def list_groups(rows: DataFrame, group_types: Sequence[str], keys: Sequence[str]
     Ids count from 0 in order of first appearance, which is the order of the rows' ``keys``.
     """
     key = column(keys[0]) if len(keys) == 1 else F.struct(*columns(keys))
-    groups = materialize(
+    groups, group_count = materialize_and_count(
         memberships(rows, group_types)
         .groupBy(*GROUP)
         .agg(F.count("*").alias("row_count"), F.struct(F.min(key), "group_value").alias("appearance"))
     )
-    numbered = running_sums(groups, ["group_type"], "appearance", {"number": F.lit(1)}, longest=groups.count())
+    numbered = running_sums(groups, ["group_type"], "appearance", {"number": F.lit(1)}, longest=group_count)
     return numbered.select(
         *GROUP,
         (F.col("number") - 1).cast("int").alias("group_id"),

@@ -163,6 +163,12 @@ def encode_rows(rows: DataFrame, spec: DatasetSpec, encoding: Encoding, classes:
     return Prepared(encoded, spec, encoding, classes)
 
 
+def encode_unlabelled(table: DataFrame, encoding: Encoding, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns and the ``features`` of the raw rows in which all of these are complete."""
+    rows = complete_rows(table, [*kept, *(source.column for source in encoding.sources)])
+    return rows.select(*columns(kept), encoding.features().alias("features"))
+
+
 def prepare(table: DataFrame, spec: DatasetSpec) -> Prepared:
     """Drop unwanted and incomplete rows, encode the features and make a two-valued label 0 and 1."""
     rows = usable_rows(table, spec)

@@ -17,7 +17,7 @@ from evenhand.functions.columns import columns, is_finite
 from evenhand.functions.scores import dot, hidden_outputs, sigmoid
 from evenhand.learners.model import PROBABILISTIC_LEARNERS, REGRESSION_LEARNER
 from evenhand.operators.factors import as_factors, condense, factor_rows, squared_residual
-from evenhand.plans.bounded import materialize
+from evenhand.plans.bounded import materialize_and_count
 from evenhand.plans.joins import lookup_join, with_each
 from evenhand.plans.running import running_sums
 
@@ -74,8 +74,8 @@ def score_by_drawn_model(
     The model follows from the seed, the mixture and the row's ``keys`` alone, so a row is always decided
     the same way. The cost per row doesn't grow with the size of the mixture.
     """
-    models = materialize(models)
-    numbered = running_sums(models, ["mixture_id"], "round_no", {"_slot": F.lit(1)}, longest=models.count())
+    models, model_count = materialize_and_count(models)
+    numbered = running_sums(models, ["mixture_id"], "round_no", {"_slot": F.lit(1)}, longest=model_count)
     mixtures = models.groupBy("mixture_id").agg(F.count("*").cast("int").alias("model_count"))
     slot = 1 + draws.choice(F.col("model_count"), seed, F.col("mixture_id"), *columns(keys))
     drawn = with_each(rows, mixtures).withColumn("_slot", slot.cast("long"))

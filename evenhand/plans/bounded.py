@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from evenhand.plans.workspace import cut_lineage
 
@@ -29,7 +30,20 @@ def collect_if_small(table: DataFrame) -> pa.Table | None:
     return whole if whole is not None and whole.nbytes <= MAX_SMALL_BYTES else None
 
 
+def local_table(spark: SparkSession, rows: pa.Table, schema: StructType | None = None) -> DataFrame:
+    """Rows that are in memory, and hence few, as one partition. Grouping and joining them takes no shuffle."""
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
+def materialize_and_count(table: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows."""
+    whole = collect_if_small(table)
+    if whole is not None:
+        return local_table(table.sparkSession, whole, table.schema), whole.num_rows
+    stored = cut_lineage(table)
+    return stored, stored.count()
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table that several branches of a plan will read: in memory if small, else as a checkpoint."""
-    whole = collect_if_small(table)
-    return cut_lineage(table) if whole is None else table.sparkSession.createDataFrame(whole, table.schema)
+    return materialize_and_count(table)[0]

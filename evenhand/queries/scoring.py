@@ -12,7 +12,7 @@ from evenhand.operators.audit import errors_by_type, group_errors
 from evenhand.operators.encoding import Encoding, Source
 from evenhand.operators.expectations import mixture_means
 from evenhand.operators.groups import GROUP
-from evenhand.operators.prepare import complete_rows, prepare
+from evenhand.operators.prepare import encode_unlabelled, prepare
 from evenhand.operators.scoring import MODEL, score_by_drawn_model, score_rows, squared_errors, usable_models
 from evenhand.queries import datasets
 from evenhand.sources.tables import read_table
@@ -41,19 +41,13 @@ def case_models(spark: SparkSession, folder: str, learners: Sequence[str] = LINE
     return usable_models(_stored(spark, folder, "screenings", learners).drop("hidden_units"), CASE_ENCODING.width)
 
 
-def encode_cases(screenings: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns and the ``features`` of the screenings in which none of these is null."""
-    rows = complete_rows(screenings, [*kept, *(source.column for source in CASE_ENCODING.sources)])
-    return rows.select(*kept, CASE_ENCODING.features().alias("features"))
-
-
 def _cases(spark: SparkSession, folder: str) -> DataFrame:
-    return encode_cases(read_table(spark, folder, "screenings"), "case_id")
+    return encode_unlabelled(read_table(spark, folder, "screenings"), CASE_ENCODING, ["case_id"])
 
 
 def _labelled_cases(spark: SparkSession, folder: str, *kept: str) -> DataFrame:
     screenings = read_table(spark, folder, "screenings").withColumnRenamed("two_year_recid", "label")
-    return encode_cases(screenings.where(F.col("label").isin(0, 1)), *kept, "label")
+    return encode_unlabelled(screenings.where(F.col("label").isin(0, 1)), CASE_ENCODING, [*kept, "label"])
 
 
 def score_models(spark: SparkSession, folder: str) -> DataFrame:

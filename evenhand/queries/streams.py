@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from evenhand.operators.audit import classify
 from evenhand.operators.groups import GROUP
+from evenhand.operators.prepare import encode_unlabelled
 from evenhand.queries import datasets
 from evenhand.queries.audits import GROUP_TYPES
 from evenhand.queries.outputs import output_folder
 from evenhand.queries.regression import MINIMAX_REGRESSION
-from evenhand.queries.scoring import CASE_ENCODING, case_models, encode_cases
+from evenhand.queries.scoring import CASE_ENCODING, case_models
 from evenhand.queries.views import minimax_summary
 from evenhand.sources.tables import stream_table
 from evenhand.streaming.monitors import DailyWorstGroup, GroupAudit
@@ -41,7 +42,7 @@ def stream_daily_worst_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Append each arriving screening's scores under the stored logistic mixtures to a table."""
-    cases = encode_cases(stream_table(spark, folder, "screenings"), "case_id")
+    cases = encode_unlabelled(stream_table(spark, folder, "screenings"), CASE_ENCODING, ["case_id"])
     scores = ScoreLog(spark, output_folder(spark, "case_scores"))
     catch_up(scores.follow(cases, case_models(spark, folder, ["logistic"]), CASE_ENCODING.width))
     positive_share = F.col("mean_prediction").alias("positive_share")

@@ -28,15 +28,20 @@ _LOSSLESS_CSV = {
     "format": "csv",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Nulls are written as nothing and empty text as "". Spark reads both as null unless null has another name.
+_CSV_READING = {"nullValue": "\0null\0"}
 
 
-def _options(table_name: str) -> dict[str, Any]:
-    return _LOSSLESS_CSV if table_name.endswith(".csv") else {"format": "parquet"}
+def _options(table_name: str, reading: bool = False) -> dict[str, Any]:
+    if not table_name.endswith(".csv"):
+        return {"format": "parquet"}
+    return _LOSSLESS_CSV | _CSV_READING if reading else _LOSSLESS_CSV
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -94,7 +99,7 @@ def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     """The rows that several versions of one output hold in the table ``name``, as a single scan."""
     newest = versions[-1]
     reader = newest.spark.read.schema(StructType.fromJson(newest.manifest["schemas"][name]))
-    return reader.load([version.path(name) for version in versions], **_options(name))
+    return reader.load([version.path(name) for version in versions], **_options(name, reading=True))
 
 
 @dataclass(frozen=True)

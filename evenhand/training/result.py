@@ -16,7 +16,8 @@ from evenhand.operators.encoding import Encoding
 from evenhand.operators.expectations import mixture_means
 from evenhand.operators.groups import GROUP, is_population
 from evenhand.operators.history import SERIES
-from evenhand.operators.prepare import DatasetSpec, encode_rows, usable_rows
+from evenhand.operators.prepare import DatasetSpec, encode_rows, encode_unlabelled, usable_rows
+from evenhand.plans.bounded import local_table
 from evenhand.training.settings import RunSettings
 
 HISTORY_COLUMNS = (
@@ -111,7 +112,7 @@ def runs_table(
         }
         for run_id, settings, standing in runs
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _RUNS))
+    return local_table(spark, pa.Table.from_pylist(rows, _RUNS))
 
 
 @dataclass(frozen=True)
@@ -164,8 +165,13 @@ class Result:
         return start.unionByName(played).select("run_id", "round_no", *GROUP, "row_count", "multiplier", "weight")
 
     def score(self, table: DataFrame, losses: Sequence[Loss] = ()) -> DataFrame:
-        """Encode raw rows as in training and apply every run's mixture. The label is needed only for losses."""
-        if not losses:
-            table = table.withColumn(self.spec.label, F.lit(self.classes[0] if self.classes else 0.0))
-        data = encode_rows(usable_rows(table, self.spec), self.spec, self.encoding, self.classes)
-        return mixture_means(data.rows, self.models, self.encoding.width, losses)
+        """Encode raw rows as in training and apply every run's mixture; see :func:`mixture_means`.
+
+        With ``losses``, the rows that training would keep are scored, and they keep their groups. Without,
+        only keys and complete features are needed.
+        """
+        if losses:
+            rows = encode_rows(usable_rows(table, self.spec), self.spec, self.encoding, self.classes).rows
+        else:
+            rows = encode_unlabelled(table, self.encoding, self.spec.keys)
+        return mixture_means(rows, self.models, self.encoding.width, losses)

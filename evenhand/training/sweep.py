@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 from evenhand.functions.losses import LOSSES
 from evenhand.operators.cleaning import recode
 from evenhand.operators.frontier import X, Y, mark_frontier
-from evenhand.operators.history import MEASURE, trajectories
+from evenhand.operators.history import MEASURE, SERIES, trajectories
 from evenhand.operators.prepare import Prepared
-from evenhand.plans.bounded import materialize
 from evenhand.training.result import Result, Standing
 from evenhand.training.settings import RunSettings
-from evenhand.training.trainer import lay_out
+from evenhand.training.trainer import AnyGame, lay_out
 
 BOUNDING_RUN = 0
 
@@ -27,15 +27,15 @@ def _caps(bounding: list[Standing], from_zero: bool, steps: int) -> list[float]:
     return [low + step * (high - low) / steps for step in range(steps + 1)] if high > low else [low]
 
 
-def _reports(history: DataFrame, caps: dict[int, float]) -> dict[str, DataFrame]:
-    measured = history.where(F.col("mixture_error").isNotNull())
-    paths = materialize(trajectories(measured).withColumn("gamma", recode(F.col("run_id"), caps)))
-    ends = (
-        paths.where(F.col("run_id") != BOUNDING_RUN)
-        .groupBy(*MEASURE, "gamma")
-        .agg(F.max_by(X, "round_no").alias(X), F.max_by(Y, "round_no").alias(Y))
-    )
-    return {"trajectories": paths, "frontier": mark_frontier(ends, ["split_name", "metric"])}
+def _reports(history: DataFrame, capped: Sequence[AnyGame]) -> dict[str, DataFrame]:
+    gamma = recode(F.col("run_id"), {game.run_id: game.settings.cap for game in capped})
+    last_round = recode(F.col("run_id"), {game.run_id: game.standing.rounds_used for game in capped})
+    measured = history.select(*SERIES, "round_no", "mixture_error").dropna()
+    ends = trajectories(measured.where(F.col("round_no") == last_round)).select(*MEASURE, gamma.alias("gamma"), X, Y)
+    return {
+        "trajectories": trajectories(measured).withColumn("gamma", gamma),
+        "frontier": mark_frontier(ends, ["split_name", "metric"]),
+    }
 
 
 def sweep(data: Prepared, settings: RunSettings, steps: int = 5) -> Result:
@@ -61,10 +61,10 @@ def sweep(data: Prepared, settings: RunSettings, steps: int = 5) -> Result:
         bounding = trainer.new_game(BOUNDING_RUN, bounding_settings)
         bounds = trainer.advance([bounding], bounding_settings.rounds)
         grid = _caps([played.standing for played in bounds.rounds], from_zero, steps)
-        caps = dict(enumerate(grid[:1] if settings.equal_error else grid, start=BOUNDING_RUN + 1))
         capped = [
-            trainer.new_game(run_id, replace(settings, cap=cap, equal_error=False)) for run_id, cap in caps.items()
+            trainer.new_game(run_id, replace(settings, cap=cap, equal_error=False))
+            for run_id, cap in enumerate(grid[:1] if settings.equal_error else grid, start=BOUNDING_RUN + 1)
         ]
         stretch = trainer.advance(capped, settings.rounds)
     result = trainer.result([bounding, *capped], [bounds, stretch], sweep_id=0)
-    return replace(result, reports=_reports(result.history, caps))
+    return replace(result, reports=_reports(result.history, capped))

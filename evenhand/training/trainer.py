@@ -19,7 +19,7 @@ from evenhand.operators.factors import as_factors, condense
 from evenhand.operators.history import CAP_MARGIN
 from evenhand.operators.prepare import Prepared
 from evenhand.operators.splits import TRAIN
-from evenhand.plans.bounded import collect_up_to, small_row_limit
+from evenhand.plans.bounded import collect_up_to, local_table, small_row_limit
 from evenhand.plans.workspace import cut_lineage
 from evenhand.sources.versions import read_together
 from evenhand.training.game import Game, Roster
@@ -89,7 +89,7 @@ class _FewCellsTrainer(Trainer):
             played = self._design.run([game.play(min(start + span, last_round)) for game in games])
             rounds += [one for game_rounds, _ in played for one in game_rounds]
             if tables := [table for _, game_tables in played for table in game_tables]:
-                part = self.spark.createDataFrame(pa.concat_tables(tables))
+                part = local_table(self.spark, pa.concat_tables(tables))
                 parts.append(part if last_round - first <= span else cut_lineage(part))
         return Stretch(rounds, reduce(DataFrame.unionByName, parts))
 
@@ -146,7 +146,8 @@ def lay_out(data: Prepared, settings: RunSettings, factors: DataFrame | None = N
     limit = min(small_row_limit(rows.sparkSession), MAX_FACTOR_BYTES // (8 * (width + 2) ** 2))
     few = collect_up_to(cells, min(limit, MAX_CLASSIFIER_CELLS) if learner.is_classifier else limit)
     if few is not None:
-        return _FewCellsTrainer(data, Design(learner, few, keys, width, rows))
+        wanted_costs = {loss.cost for loss in settings.losses}
+        return _FewCellsTrainer(data, Design(learner, few, keys, width, rows, wanted_costs))
     return _ManyCellsTrainer(data, CellTables(rows, cut_lineage(cells), keys, data.spec.groups, width))
 
 
