@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Adding and then subtracting this number rounds a double to a multiple of about a millionth.
@@ -26,6 +26,11 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def with_plain_names(table: DataFrame) -> DataFrame:
+    """The table with its columns named by position. ``mapInArrow`` can't take names with dots in them."""
+    return table.toDF(*(f"column{index}" for index in range(len(table.columns))))
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is an ordinary number. Spark orders NaN above infinity, so one test covers both."""
     return F.abs(value) < float("inf")

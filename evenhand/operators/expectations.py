@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenhand.functions.columns import columns
+from evenhand.functions.columns import columns, with_plain_names
 from evenhand.functions.losses import Loss
 from evenhand.learners import model as numeric
 from evenhand.learners.model import PROBABILISTIC_LEARNERS, REGRESSION_LEARNER, Model
@@ -27,10 +27,9 @@ _SCORES_PER_SLICE = 1 << 18
 class _Mixture:
     """One mixture's models, arranged for scoring many rows at once. They all come from one learner."""
 
-    def __init__(self, rows: list[dict]) -> None:
-        self.id, self.learner = rows[0]["mixture_id"], rows[0]["learner"]
+    def __init__(self, key: tuple, rows: list[dict]) -> None:
+        self.key, self.learner, self.count = key, rows[0]["learner"], len(rows)
         self.models = [Model.from_row(row) for row in rows]
-        self.count = len(rows)
         self.outputs = None
         if not any(model.hidden for model in self.models):
             self.outputs, self.models = np.array([model.output for model in self.models]), []
@@ -50,7 +49,8 @@ class _Mixture:
         prediction = Model(centre).scores(features)
         squared = (label - prediction) ** 2 + np.square(spread[:, 1:] @ features.T + spread[:, :1]).sum(axis=0)
         undefined = np.full(len(features), np.nan)
-        return np.stack([prediction, undefined, *(squared if loss.cost == "squared" else undefined for loss in losses)])
+        costs = [squared if loss.cost == "squared" else undefined for loss in losses]
+        return np.stack([prediction, undefined, *costs])
 
     def _classifier_means(self, features: np.ndarray, label: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
         if self.outputs is None:
@@ -69,54 +69,59 @@ class _Mixture:
 
 
 def _score_batches(
-    mixtures: list[_Mixture], losses: Sequence[Loss], names: list[str], batches: Iterator[pa.RecordBatch]
+    mixtures: list[_Mixture], losses: Sequence[Loss], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         *carried, vectors, labels = batch.columns
         features = vectors.flatten().to_numpy().reshape(len(batch), -1)
         for mixture in mixtures:
+            identity = [np.full(len(batch), value) for value in (*mixture.key, mixture.count)]
             means = [pa.array(mean, from_pandas=True) for mean in mixture.means(features, labels.to_numpy(), losses)]
-            identity = [np.full(len(batch), mixture.id, np.int64), np.full(len(batch), mixture.count, np.int32)]
-            yield pa.record_batch([*carried, *identity, *means], names=names)
+            yield pa.record_batch([*carried, *identity, *means], schema=schema)
 
 
-def mixture_means(rows: DataFrame, models: DataFrame, width: int, losses: Sequence[Loss] = ()) -> DataFrame:
+def mixture_means(
+    rows: DataFrame, models: DataFrame, width: int, losses: Sequence[Loss] = (), by: Sequence[str] = ("mixture_id",)
+) -> DataFrame:
     """One row per row and mixture, with means over the mixture's ``model_count`` models.
 
     ``features`` and ``label`` give way to ``mean_prediction`` (for classifiers, the chance of predicting 1),
     ``mean_probability`` and a column per loss. That is the mean of the models' losses, not the loss of their
-    mean. The label is needed only for losses.
+    mean. The label is needed only for losses. Models belong to one mixture if they agree in ``by``.
 
     Models that prove few enough are sent to every task, and nothing is shuffled. Otherwise rows and models
     are joined and the scores aggregated.
     """
     carried = [name for name in rows.columns if name not in ("features", "label")]
-    measures = ["mean_prediction", "mean_probability", *(loss.column for loss in losses)]
     label = F.col("label").cast("double") if losses else F.lit(0.0)
     rows = rows.select(*columns(carried), "features", label.alias("label"))
-
     collected = collect_if_small(models)
     if collected is None:
-        return _means_by_join(rows, carried, models, width, losses)
-    in_order = collected.sort_by([("mixture_id", "ascending"), ("round_no", "ascending")]).to_pylist()
-    mixtures = [_Mixture(list(members)) for _, members in groupby(in_order, itemgetter("mixture_id"))]
-    plain = rows.toDF(*(f"column{index}" for index in range(len(rows.columns))))
-    schema = StructType(plain.schema.fields[: len(carried)]).add("mixture_id", "long").add("model_count", "integer")
-    for name in measures:
-        schema.add(name, "double")
-    scored = plain.mapInArrow(partial(_score_batches, mixtures, losses, schema.names), schema)
-    return scored.toDF(*carried, "mixture_id", "model_count", *measures)
+        return _means_by_join(rows, [*carried, *by], models, width, losses)
+
+    members = defaultdict(list)
+    for model in collected.sort_by("round_no").to_pylist():
+        members[tuple(model[name] for name in by)].append(model)
+    mixtures = [_Mixture(key, of_key) for key, of_key in members.items()]
+
+    added = StructType([models.schema[name] for name in by]).add("model_count", "integer")
+    for name in ("mean_prediction", "mean_probability", *(loss.column for loss in losses)):
+        added.add(name, "double")
+    plain = with_plain_names(rows)
+    schema = StructType(plain.schema.fields[: len(carried)] + added.fields)
+    scored = plain.mapInArrow(partial(_score_batches, mixtures, losses, to_arrow_schema(schema)), schema)
+    return scored.toDF(*carried, *added.names)
 
 
 def _means_by_join(
-    rows: DataFrame, carried: Sequence[str], models: DataFrame, width: int, losses: Sequence[Loss]
+    rows: DataFrame, keys: Sequence[str], models: DataFrame, width: int, losses: Sequence[Loss]
 ) -> DataFrame:
     # The ids keep repeated rows apart, and are pinned so that a retried task can't assign them differently.
     numbered = cut_lineage(rows.withColumn("_row", F.monotonically_increasing_id()))
     row = (F.col("label"), F.col("prediction"), F.col("probability"))
     return (
         score_rows(numbered, models, width)
-        .groupBy("_row", *columns(carried), "mixture_id")
+        .groupBy("_row", *columns(keys))
         .agg(
             F.count("*").cast("int").alias("model_count"),
             F.avg("prediction").alias("mean_prediction"),

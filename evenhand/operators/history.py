@@ -27,9 +27,14 @@ SERIES = (*MEASURE, *GROUP)
 CAP_MARGIN = 0.001
 
 
+def usable_errors(log: DataFrame) -> DataFrame:
+    """The series, round and error of the rows whose error is a finite number."""
+    return log.where(is_finite(F.col("round_error"))).select(*SERIES, "round_no", "round_error")
+
+
 def clean_log(log: DataFrame) -> DataFrame:
-    """One row per series and round with a usable error. This also works on a stream."""
-    return log.where(is_finite(F.col("round_error"))).select(*SERIES, "round_no", "round_error").distinct()
+    """One row per series and round with a usable error."""
+    return usable_errors(log).distinct()
 
 
 def mixture_curves(log: DataFrame) -> DataFrame:
@@ -168,7 +173,7 @@ def validation_gaps(runs: DataFrame, log: DataFrame) -> DataFrame:
     def on(split: str) -> Column:
         return F.max(F.when(F.col("split_name") == split, F.col("round_error"))).alias(split)
 
-    usable = log.where(is_finite(F.col("round_error")) & F.col("split_name").isin(TRAIN, VALIDATION))
+    usable = usable_errors(log).where(F.col("split_name").isin(TRAIN, VALIDATION))
     own_loss = runs.select("run_id", F.col("loss").alias("metric"))
     return (
         lookup_join(usable, own_loss, ["run_id", "metric"], "left_semi")

@@ -27,8 +27,8 @@ _STRATA_NAMED_IN_WARNING = 20
 
 
 def _with_tickets(rows: DataFrame, keys: Sequence[str], strata: Sequence[str], seed: int) -> DataFrame:
-    # As JSON, strata that hold nulls can be joined like any others.
-    stratum = F.to_json(F.struct(*columns(strata))) if strata else F.lit("{}")
+    # Inside a struct, null equals null, so strata that hold nulls join like any others.
+    stratum = F.struct(*columns(strata) or [F.lit("all").alias("rows")])
     return rows.withColumns({"_stratum": stratum, "_ticket": ticket(seed, *columns(keys))})
 
 
@@ -118,7 +118,7 @@ def hold_out(
     flagged, cuts = _draw(rows, keys, strata, lambda size: F.ceil(size * test_size), seed)
     emptied = cuts.where(F.col("drawn_rows") == F.col("stratum_rows")).head(_STRATA_NAMED_IN_WARNING)
     if emptied:
-        names = ", ".join(cut["_stratum"] for cut in emptied)
+        names = [cut["_stratum"].asDict() for cut in emptied]
         warnings.warn(f"Groups are left without training rows, among them: {names}.", stacklevel=2)
     return (
         flagged.withColumn("split_name", F.when(F.col("drawn"), VALIDATION).otherwise(TRAIN))

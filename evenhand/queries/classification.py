@@ -14,7 +14,7 @@ from evenhand.operators.groups import GROUP
 from evenhand.operators.prepare import DatasetSpec, Prepared, prepare
 from evenhand.queries import datasets
 from evenhand.queries.outputs import dataset_store, output_folder, store_result
-from evenhand.queries.views import ERRORS, beside, group_as
+from evenhand.queries.views import ERRORS, beside, group_as, minimax_summary
 from evenhand.sources.tables import read_table
 from evenhand.training.result import Result
 from evenhand.training.resume import train_resumably
@@ -123,6 +123,15 @@ def train_overlapping_rate_capped(spark: SparkSession, folder: str) -> DataFrame
     return rates.select(*GROUP, "first_error", "mixture_error", "multiplier", "population_error")
 
 
+def train_minimax_ridge_all_races(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimise the worst log loss over all races, the rare ones too, with models that know a row's race.
+
+    A ridge penalty keeps the models from overfitting the rare races.
+    """
+    data = screening_data(spark, folder, datasets.RECIDIVISM_OF_ALL_RACES)
+    return minimax_summary(train(data, RunSettings(Logistic("l2", inverse_strength=1000.0), LOG.name, rounds=10)))
+
+
 def train_minimax_perceptron(spark: SparkSession, folder: str) -> DataFrame:
     """Minimise the worst race's share of wrong predictions with perceptrons, and show each round's model."""
     result = train(screening_data(spark, folder), RunSettings(Perceptron(), ZERO_ONE.name, rounds=5))
@@ -139,7 +148,9 @@ def train_minimax_network(spark: SparkSession, folder: str) -> DataFrame:
     result = train(screening_data(spark, folder), RunSettings(Network(hidden=(2,)), LOG.name, rounds=3))
     units = F.transform(F.flatten("hidden_layers"), lambda unit: F.array_prepend(unit.weights, unit.bias))
     network = F.concat(F.flatten(units), F.array("intercept"), "coefficients").alias("network")
-    return _history_with_models(result).select("round_no", group_as("race"), "row_count", network, "round_error", "weight")
+    return _history_with_models(result).select(
+        "round_no", group_as("race"), "row_count", network, "round_error", "weight"
+    )
 
 
 def approx_minimax_from_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,13 @@ RECIDIVISM = DatasetSpec(
     classes=(0, 1),
 )
 RECIDIVISM_BY_RACE_AND_SEX = replace(RECIDIVISM, name="recidivism_by_race_and_sex", groups=("race", "sex"))
+RECIDIVISM_OF_ALL_RACES = replace(
+    RECIDIVISM,
+    name="recidivism_of_all_races",
+    features=("race", *RECIDIVISM.features),
+    groups_as_features=True,
+    drop_groups=(),
+)
 
 WEATHER = (
     "temperature",

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from evenhand.functions import text
 from evenhand.operators.cleaning import plurality_group, recode
 from evenhand.operators.prepare import DatasetSpec
+from evenhand.queries import datasets
 from evenhand.queries.outputs import output_folder
 from evenhand.sources.fixed_layout import Field, Layout
-from evenhand.sources.headed_lines import file_layouts, select_by_header, typed_cells
+from evenhand.sources.headed_lines import file_layouts, read_columns, select_by_header, typed_cells
 from evenhand.sources.tables import read_table
 from evenhand.sources.text_files import write_cleaned
 
@@ -150,17 +151,23 @@ def read_csv_sniffed(spark: SparkSession, folder: str) -> DataFrame:
     return typed_cells(read_table(spark, folder, "csv_lines"))
 
 
-def read_described_files(
-    lines: DataFrame, spec: DatasetSpec, text_columns: Collection[str] = (), quoted: bool = False
+def _read_described(
+    spark: SparkSession, folder: str, dataset: str, spec: DatasetSpec, text_columns: Collection[str], quoted: bool
 ) -> DataFrame:
-    """The columns that ``spec`` uses, from files that each have their own separator and column order."""
+    lines = read_table(spark, folder, "csv_lines").where(F.col("dataset") == dataset)
+    return read_columns(lines, [*spec.groups, *spec.features, spec.label], text_columns, quoted)
 
-    def convert(name: str):
-        parse = text.empty_as_null if name in text_columns else text.plain_decimal
-        return (lambda field: parse(text.unquote(field))) if quoted else parse
 
-    split = text.split_quoted if quoted else text.split_plain
-    layouts = file_layouts(lines, split)
-    if quoted:
-        layouts = layouts.withColumn("names", F.transform("names", text.unquote))
-    return select_by_header(lines, layouts, {name: convert(name) for name in (*spec.groups, *spec.features, spec.label)}, split)
+def read_fires(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest fire files as one table."""
+    return _read_described(spark, folder, "fires", datasets.FIRES, ("month", "day"), quoted=False)
+
+
+def read_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """The heart failure files as one table."""
+    return _read_described(spark, folder, "heart", datasets.HEART, ("sex",), quoted=False)
+
+
+def read_students(spark: SparkSession, folder: str) -> DataFrame:
+    """The student files, whose text is quoted, as one table."""
+    return _read_described(spark, folder, "student", datasets.GRADES, ("sex",), quoted=True)

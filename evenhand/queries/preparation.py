@@ -14,7 +14,7 @@ from evenhand.operators.encoding import Encoding
 from evenhand.operators.prepare import complete_rows, prepare
 from evenhand.operators.splits import hold_out
 from evenhand.queries import datasets
-from evenhand.queries.files import read_described_files
+from evenhand.queries.files import read_fires
 from evenhand.queries.outputs import dataset_store, output_folder
 from evenhand.sources.synthetic import SyntheticSpec, generate_table
 from evenhand.sources.tables import read_table
@@ -51,12 +51,6 @@ def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_fires(spark: SparkSession, folder: str) -> DataFrame:
-    """The forest fire files as one table."""
-    lines = read_table(spark, folder, "csv_lines").where(F.col("dataset") == "fires")
-    return read_described_files(lines, datasets.FIRES, text_columns=("month", "day"))
-
-
 def prepare_csv_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Store the forest fire files as training data for the burned area, grouped by month."""
     data = dataset_store(spark).save(prepare(read_fires(spark, folder), datasets.FIRES))

@@ -47,7 +47,13 @@ def run_relaxed_regression(spark: SparkSession, folder: str) -> DataFrame:
         result.group_summary()
         .join(outcome, "run_id")
         .select(
-            group_as("seasons"), "first_error", "mixture_error", "multiplier", "population_error", "rounds_used", "feasible"
+            group_as("seasons"),
+            "first_error",
+            "mixture_error",
+            "multiplier",
+            "population_error",
+            "rounds_used",
+            "feasible",
         )
     )
 

@@ -60,8 +60,13 @@ def score_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Every screening's probability and predicted class under each stored neural network."""
     stored = _stored(spark, folder, "screenings", ["mlp"]).withColumn("hidden_layers", F.array("hidden_units"))
     networks = usable_models(stored.drop("hidden_units"), CASE_ENCODING.width)
-    scored = score_rows(_cases(spark, folder), networks, CASE_ENCODING.width)
-    return scored.select("case_id", *MODEL, "probability", F.col("prediction").cast("int"))
+    # As a mixture of one, each network is applied to whole batches of rows by matrix products.
+    return mixture_means(_cases(spark, folder), networks, CASE_ENCODING.width, by=MODEL).select(
+        "case_id",
+        *MODEL,
+        F.col("mean_probability").alias("probability"),
+        F.col("mean_prediction").cast("int").alias("prediction"),
+    )
 
 
 def score_mixture_expected(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ its file's layout, so a long file is spread over as many tasks as any other rows
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,15 +85,35 @@ def select_by_header(
     return _records(lines, located, split).select(*carried, F.inline(F.array(F.struct(*values))))
 
 
+def _quoted_layouts(lines: DataFrame) -> DataFrame:
+    return file_layouts(lines, text.split_quoted).withColumn("names", F.transform("names", text.unquote))
+
+
+def read_columns(
+    lines: DataFrame, names: Sequence[str], text_columns: Collection[str] = (), quoted: bool = False
+) -> DataFrame:
+    """The named columns of all files: ``text_columns`` as text, and the others as plain decimals.
+
+    Empty and unreadable values become null. Only with ``quoted`` do double quotes enclose fields.
+    """
+
+    def converter(name: str) -> Callable[[Column], Column]:
+        parse = text.empty_as_null if name in text_columns else text.plain_decimal
+        return (lambda field: parse(text.unquote(field))) if quoted else parse
+
+    converters = {name: converter(name) for name in names}
+    if quoted:
+        return select_by_header(lines, _quoted_layouts(lines), converters, text.split_quoted)
+    return select_by_header(lines, file_layouts(lines), converters)
+
+
 def typed_cells(lines: DataFrame) -> DataFrame:
     """One row per field of every record, with its column's name and the type inferred for that column.
 
     Fields may be quoted. A column is ``integer`` or ``decimal`` if all its values in that file are, and
     ``decimal`` if it has none. ``number_value`` is null in ``text`` columns.
     """
-    layouts = file_layouts(lines, text.split_quoted).withColumns(
-        {"names": F.transform("names", text.unquote), "field_count": F.size("names")}
-    )
+    layouts = _quoted_layouts(lines).withColumn("field_count", F.size("names"))
     records = _records(lines.where(F.col("raw_line") != ""), layouts, text.split_quoted)
     cells = records.select("*", F.posexplode("fields").alias("position", "field")).select(
         "file_id",

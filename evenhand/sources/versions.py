@@ -111,7 +111,14 @@ class Output:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        files, pattern = _locate(self.spark, f"{self.path}/v[0-9]*-*/{MANIFEST}")
+        return self._matching("[0-9]*")
+
+    def find(self, number: int) -> Version | None:
+        """The version of that number, if it is complete."""
+        return next(iter(self._matching(f"{number:010d}")), None)
+
+    def _matching(self, digits: str) -> list[Version]:
+        files, pattern = _locate(self.spark, f"{self.path}/v{digits}-*/{MANIFEST}")
         folders = sorted(status.getPath().getParent().getName() for status in files.globStatus(pattern) or ())
         by_number = {int(name[1:].partition("-")[0]): name for name in folders}
         return [Version(self.spark, number, f"{self.path}/{name}") for number, name in by_number.items()]

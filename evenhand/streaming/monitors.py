@@ -1,15 +1,11 @@
-"""Audits of a score log that stay current as scored rows arrive.
-
-Redeliveries and late rows may come at any time, so there is no watermark and Spark's state keeps every
-id. For a large log, run these with the RocksDB state store.
-"""
+"""Audits that stay current as scored rows with a ``model_id`` arrive. Each ``prediction_id`` counts once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,11 +13,17 @@ from evenhand.functions.losses import FALSE_NEGATIVE, FALSE_POSITIVE, ZERO_ONE,
 from evenhand.operators.audit import group_errors, worst_group
 from evenhand.operators.groups import GROUP, memberships
 from evenhand.streaming.keyed_table import KeyedTable
+from evenhand.streaming.redelivery import drop_redeliveries
+
+
+def _first_deliveries(scored: DataFrame, *kept: str | Column) -> DataFrame:
+    needed = scored.select("prediction_id", "model_id", "label", "prediction", "probability", *kept)
+    return drop_redeliveries(needed, ["prediction_id"])
 
 
 @dataclass(frozen=True)
 class GroupAudit:
-    """Every model's errors in every group, from a stream of scored rows with ``model_id`` and ``prediction_id``."""
+    """Every model's errors in every group."""
 
     spark: SparkSession
     folder: str
@@ -33,7 +35,7 @@ class GroupAudit:
         return KeyedTable(self.spark, self.folder, ["model_id", *GROUP])
 
     def follow(self, scored: DataFrame) -> DataStreamWriter:
-        in_groups = memberships(scored.dropDuplicates(["prediction_id"]), self.group_types)
+        in_groups = memberships(_first_deliveries(scored, *self.group_types), self.group_types)
         return self._table.follow(group_errors(in_groups, self._table.keys, self.losses))
 
     def read(self) -> DataFrame:
@@ -54,11 +56,8 @@ class DailyWorstGroup:
         return KeyedTable(self.spark, self.folder, ["model_id", "scored_day", self.group_type])
 
     def follow(self, scored: DataFrame) -> DataStreamWriter:
-        dated = (
-            scored.dropna(subset=[self.group_type])
-            .dropDuplicates(["prediction_id"])
-            .withColumn("scored_day", F.to_date("scored_at"))
-        )
+        day = F.to_date("scored_at").alias("scored_day")
+        dated = _first_deliveries(scored.dropna(subset=[self.group_type]), self.group_type, day)
         return self._table.follow(group_errors(dated, self._table.keys, [self.loss]))
 
     def read(self) -> DataFrame:

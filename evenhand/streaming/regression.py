@@ -69,13 +69,12 @@ class RefreshedRegression:
     def _absorb(self, batch: DataFrame, batch_id: int, keys: list[str], numbers: Encoding) -> DataFrame:
         """The state after a batch. It is stored under the batch's number, so a replay doesn't count twice."""
         states = Output(batch.sparkSession, f"{self.folder}/state")
-        earlier = [version for version in states.versions() if version.number <= batch_id]
-        if earlier and earlier[-1].number == batch_id:
-            return earlier[-1].table("factors")
+        if stored := states.find(batch_id):
+            return stored.table("factors")
         label = column(self.spec.label).cast("double").alias("label")
         factors = as_factors(batch.select(*columns(keys), numbers.features().alias("features"), label), keys)
-        if earlier:
-            factors = factors.unionByName(earlier[-1].table("factors"))
+        if batch_id > 0:
+            factors = factors.unionByName(states.find(batch_id - 1).table("factors"))
         with states.publish(batch_id) as draft:
             draft.write({"factors": condense(factors, keys, numbers.width)})
         return draft.table("factors")

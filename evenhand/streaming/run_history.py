@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from evenhand.operators.history import SERIES, clean_log, final_errors
+from evenhand.operators.history import SERIES, final_errors, usable_errors
 from evenhand.streaming.keyed_table import KeyedTable
+from evenhand.streaming.redelivery import drop_redeliveries
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class RunHistory:
     def merge(self, log: DataFrame) -> DataStreamWriter:
         """The job that appends each usable logged row once, however often and late it is delivered."""
         return (
-            clean_log(log)
+            drop_redeliveries(usable_errors(log), [*SERIES, "round_no"])
             .writeStream.format("parquet")
             .option("path", self._rounds_path)
             .option("checkpointLocation", f"{self.folder}/history/checkpoint")

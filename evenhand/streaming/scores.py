@@ -25,7 +25,7 @@ class ScoreLog:
     def follow(self, rows: DataFrame, models: DataFrame, width: int) -> DataStreamWriter:
         def append(batch: DataFrame, batch_id: int) -> None:
             # A batch is stored under its number, so one that is replayed after a failure isn't added twice.
-            if batch_id not in {version.number for version in self._output.versions()}:
+            if not self._output.find(batch_id):
                 with self._output.publish(batch_id) as draft:
                     draft.write({"scores": mixture_means(batch, models, width)})
 

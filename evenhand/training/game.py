@@ -71,7 +71,9 @@ class Game:
         self.run_id, self.settings, self.standing = run_id, settings, Standing()
         self._design, self._roster, self._losses = design, roster, settings.losses
         everywhere = np.ones(len(design.mass), bool)
-        self._counted = [design.label_class == loss.label_class if loss.is_rate else everywhere for loss in self._losses]
+        self._counted = [
+            design.label_class == loss.label_class if loss.is_rate else everywhere for loss in self._losses
+        ]
         self._denominators = np.array([roster.total(design.mass * counted) for counted in self._counted])
         self._divisors = np.where(self._denominators > 0, self._denominators, np.nan)
         self._measurable = self._denominators[0, roster.weighted] > 0

@@ -65,22 +65,22 @@ class TableGame:
         self.run_id, self.settings, self.standing = run_id, settings, Standing()
         self._data, self._spark = data, data.cells.sparkSession
         self._states = Output(self._spark, new_folder(self._spark, "history"))
-        training = F.col("split_name") == TRAIN
+        training, mass = F.col("split_name") == TRAIN, F.col("mass")
         self._weighted = training & (F.col("metric") == settings.loss) & ~is_population()
 
         classes = F.col("label_class") if settings.learner.is_classifier else F.lit(0)
         self._label_bound, self._training_mass, seen = data.cells.agg(
-            F.max("label_bound"), F.sum(F.when(training, F.col("mass"))), F.collect_set(F.when(training, classes))
+            F.max("label_bound"), F.sum(F.when(training, mass)), F.collect_set(F.when(training, classes))
         ).first()
         check_training_rows(settings.learner, bool(self._training_mass), seen)
 
         sizes = {
-            loss: {"row_count": F.col("row_count"), "mass": F.col("mass"), "denominator": self._counts(loss) * F.col("mass")}
+            loss: {"row_count": F.col("row_count"), "mass": mass, "denominator": self._counts(loss) * mass}
             for loss in settings.losses
         }
         entries = cut_lineage(data.totals(data.cells, sizes))
         split_mass = dict(entries.where(is_population()).select("split_name", "mass").collect())
-        share = F.col("mass") / recode(F.col("split_name"), split_mass)
+        share = mass / recode(F.col("split_name"), split_mass)
         start = {
             "row_share": share,
             "mixture_error": F.lit(0.0),
@@ -105,7 +105,8 @@ class TableGame:
         cells = data.cells.where(F.col("split_name") == TRAIN).select(*columns(data.keys))
         groups = self._state.where(self._weighted)
         if settings.weighs_one_class:
-            extra = mean_over_groups(cells, data.group_types, groups, F.try_divide("multiplier", "denominator"), "weight")
+            per_row = F.try_divide("multiplier", "denominator")
+            extra = mean_over_groups(cells, data.group_types, groups, per_row, "weight")
             cells = extra.withColumn("weight", 1 / self._training_mass + self._counts(settings.losses[0]) * weight)
         else:
             per_row = weight / (F.col("row_share") * self._training_mass)

@@ -20,8 +20,8 @@ from evenhand.operators.history import CAP_MARGIN
 from evenhand.operators.prepare import Prepared
 from evenhand.operators.splits import TRAIN
 from evenhand.plans.bounded import collect_up_to, local_table, small_row_limit
-from evenhand.plans.workspace import cut_lineage
-from evenhand.sources.versions import read_together
+from evenhand.plans.workspace import cut_lineage, new_folder
+from evenhand.sources.versions import Output, read_together
 from evenhand.training.game import Game, Roster
 from evenhand.training.result import Result, Round, Stretch, runs_table
 from evenhand.training.settings import RunSettings
@@ -84,14 +84,23 @@ class _FewCellsTrainer(Trainer):
         settings, first = games[0].settings, games[0].standing.rounds_used
         rows_per_round = len(games) * len(settings.losses) * len(self._roster.names)
         span = max(1, MAX_HISTORY_ROWS // rows_per_round) if settings.full_history else last_round
-        rounds, parts = [], []
+        if last_round - first <= span:
+            return self._play(games, last_round)
+
+        rounds, parts = [], Output(self.spark, new_folder(self.spark, "history"))
         for start in range(first, last_round, span):
-            played = self._design.run([game.play(min(start + span, last_round)) for game in games])
-            rounds += [one for game_rounds, _ in played for one in game_rounds]
-            if tables := [table for _, game_tables in played for table in game_tables]:
-                part = local_table(self.spark, pa.concat_tables(tables))
-                parts.append(part if last_round - first <= span else cut_lineage(part))
-        return Stretch(rounds, reduce(DataFrame.unionByName, parts))
+            stretch = self._play(games, min(start + span, last_round))
+            rounds += stretch.rounds
+            with parts.publish(start) as part:
+                part.write({"history": stretch.history})
+            if all(game.standing.settled for game in games):
+                break
+        return Stretch(rounds, read_together(parts.versions(), "history"))
+
+    def _play(self, games: Sequence[Game], last_round: int) -> Stretch:
+        played = self._design.run([game.play(last_round) for game in games])
+        history = pa.concat_tables(table for _, tables in played for table in tables)
+        return Stretch([one for rounds, _ in played for one in rounds], local_table(self.spark, history))
 
     def __exit__(self, *_: object) -> None:
         self._design.close()

@@ -73,11 +73,12 @@ def paired(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
     return first - second
 
 
-def logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+def logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, ridge: np.ndarray | float = 0.0) -> np.ndarray:
     beta = np.zeros(x.shape[1])
     for _ in range(60):
         p = probability(x @ beta)
-        step = np.linalg.lstsq((x.T * (w * p * (1 - p))) @ x, x.T @ (w * (y - p)), rcond=1e-13)[0]
+        curvature = (x.T * (w * p * (1 - p))) @ x + ridge * np.eye(len(beta))
+        step = np.linalg.lstsq(curvature, x.T @ (w * (y - p)) - ridge * beta, rcond=1e-13)[0]
         beta += step
         if np.abs(step).max() < 1e-12:
             break
@@ -108,7 +109,11 @@ def play(
     """The history of a run on ``metrics[0]``, without population rows."""
     x, y, train = problem.design, problem.y, problem.train
     n, types = train.sum(), list(problem.groups)
-    members = {(kind, value): (column == value).to_numpy(bool) for kind, column in problem.groups.items() for value in column.unique()}
+    members = {
+        (kind, value): (column == value).to_numpy(bool)
+        for kind, column in problem.groups.items()
+        for value in column.unique()
+    }
     rows = {
         (split, *group): np.flatnonzero(member & in_split)
         for split, in_split in (("train", train), ("validation", ~train))
@@ -162,7 +167,8 @@ def play(
 
 def _as_history(records: list[tuple]) -> pd.DataFrame:
     series = ["metric", "split_name", "group_type", "group_value"]
-    history = pd.DataFrame(records, columns=["round_no", *series, "row_count", "round_error", "weight", "multiplier", "shifted"])
+    names = ["round_no", *series, "row_count", "round_error", "weight", "multiplier", "shifted"]
+    history = pd.DataFrame(records, columns=names)
     errors = history.groupby(series, sort=False).round_error
     history = history.assign(mixture_error=errors.cumsum() / history.round_no, first_error=errors.transform("first"))
     overall = history[history.group_type == "population"].set_index(["round_no", "metric", "split_name"]).mixture_error

@@ -20,7 +20,7 @@ _FILES = [
     ("wine_red", ['"ph";"ph";"quality"', "3.1;9;5", "3.;1;+5", "1e3;1;-0.5", ";;", "1;2", "3.1\n;9;5"]),
     ("wine_white", [None, "1;2;3"]),
     ("Wine_red", ['"ph"', "3.3"]),
-    ("fires", [f"{_FIRES},X", f"{_FIRE},text", _FIRE.replace("jan", "lone month") + ",", _FIRE.replace("fri", "") + ",1"]),
+    ("fires", [f"{_FIRES},X", f"{_FIRE},text", _FIRE.replace("jan", "lone") + ",", _FIRE.replace("fri", "") + ",1"]),
     ("fires", [_FIRES, f"{_FIRE};", _FIRE]),
     ("notes", ['a,"b,c",d,e', '1,"say ""hi"", twice",,007', '-2,"",,1.50', "", '3,"' + 'x"",' * 3000 + '",,4']),
     ("notes", ["only", "", "٣", "12"]),
@@ -42,9 +42,10 @@ def _sweep_log() -> Iterator[dict]:
     for run_id, (population, worst) in enumerate([(1, 3), *_POINTS], start=FIRST_ID):
         for round_no in (1, 2, 5):
             row = {"run_id": run_id, "round_no": round_no, "split_name": "train"}
-            yield {**row, "metric": "0/1 Loss", "group_type": "population", "group_value": "all", "round_error": population}
-            for group_type, group_value, error in [("b", "é", worst), ("b", "z", worst), ("population", "x", 0), ("a", "", INF)]:
-                yield {**row, "metric": "FP", "group_type": group_type, "group_value": group_value, "round_error": error}
+            errors = {("b", "é"): worst, ("b", "z"): worst, ("population", "x"): 0, ("a", ""): INF}
+            for (kind, value), error in {**errors, ("population", "all"): population}.items():
+                metric = "0/1 Loss" if value == "all" else "FP"
+                yield {**row, "metric": metric, "group_type": kind, "group_value": value, "round_error": error}
 
 
 _SWEEP = {"sweep_id": FIRST_ID, "learner": "paired", "loss": "FP"}

@@ -28,7 +28,8 @@ def test_losses_on_a_case_worked_by_hand(spark):
 
 
 def test_log_loss_is_finite_at_the_ends_and_null_without_a_probability(spark):
-    costs = [losses.log_loss(F.lit(label), F.lit(chance).cast("double")) for label, chance in [(1, 0), (0, 1), (1, None)]]
+    rows = [(1, 0), (0, 1), (1, None)]
+    costs = [losses.log_loss(F.lit(label), F.lit(chance).cast("double")) for label, chance in rows]
     assert list(spark.range(1).select(*costs).first()) == [pytest.approx(34.538776), pytest.approx(34.539576), None]
 
 
@@ -43,7 +44,8 @@ def test_the_full_audit_is_one_pruned_and_filtered_scan(spark, folder):
 
 
 def test_mixture_curves_of_series_too_long_for_one_task(spark, folder, db, nothing_is_small):
-    assert_same_rows(reports.mixture_error_curves(spark, folder), db.sql(reports_sql.MIXTURE_ERROR_CURVES).to_arrow_table())
+    expected = db.sql(reports_sql.MIXTURE_ERROR_CURVES).to_arrow_table()
+    assert_same_rows(reports.mixture_error_curves(spark, folder), expected)
 
 
 def test_reports_on_an_empty_log(spark, folder):

@@ -66,7 +66,10 @@ def test_units_constants_and_collinear_features_change_nothing(table, learner, y
 
 @pytest.mark.parametrize(
     ("learner", "y", "plain"),
-    [(Linear(intercept=False), REAL, brute_force.least_squares), (Logistic(intercept=False), BINARY, brute_force.logistic)],
+    [
+        (Linear(intercept=False), REAL, brute_force.least_squares),
+        (Logistic(intercept=False), BINARY, brute_force.logistic),
+    ],
 )
 def test_a_model_without_intercept(table, learner, y, plain):
     np.testing.assert_allclose(fitted(table(X, y), learner).model.output, [0, *plain(X, y, WEIGHTS)], atol=1e-9)

@@ -7,7 +7,7 @@ from evenhand import DatasetSpec, prepare
 from evenhand.operators import encoding, splits
 from evenhand.operators.cleaning import union_tagged
 from evenhand.operators.encoding import Encoding, fit_encoding, power_of_ten_divisors
-from evenhand.operators.groups import list_groups
+from evenhand.operators.groups import GROUP, list_groups
 from evenhand.operators.labels import binarize, profile_labels
 from evenhand.operators.splits import hold_out, sample_strata
 from evenhand.operators.weights import balance_groups, class_weights, shift_nonnegative
@@ -136,7 +136,7 @@ def test_balanced_weights_give_every_group_the_same_total(spark, either_way):
 
 def test_class_weights_average_over_group_types(spark):
     rows = spark.createDataFrame([("a", "x", 0), ("a", "y", 0), ("a", "y", 1), ("b", "x", 1)], ["team", "site", "y"])
-    multipliers = spark.createDataFrame([("team", "a", 0.2), ("team", "b", 9.0)], ["group_type", "group_value", "multiplier"])
+    multipliers = spark.createDataFrame([("team", "a", 0.2), ("team", "b", 9.0)], [*GROUP, "multiplier"])
     weighted = class_weights(rows, ["team", "site"], "y", multipliers).orderBy("team", "y").collect()
     assert [row.fp_weight for row in weighted] == pytest.approx([0.3, 0.3, 0.25, 0.25])
 
@@ -147,11 +147,11 @@ def test_weights_that_are_not_negative_are_not_shifted(spark):
 
 @pytest.fixture
 def strata(spark):
-    return spark.range(20).selectExpr("id", "CASE WHEN id < 10 THEN 'a' WHEN id < 17 THEN NULL WHEN id < 19 THEN 'c' ELSE 'd' END AS team")
+    return spark.createDataFrame(enumerate(["a"] * 10 + [None] * 7 + ["c"] * 2 + ["d"]), ["id", "team"])
 
 
 def test_holdout_is_exact_and_reports_a_group_without_training_rows(either_way, strata):
-    with pytest.warns(UserWarning, match='without training rows.*"d"'):
+    with pytest.warns(UserWarning, match="without training rows.*'d'"):
         split = hold_out(strata, ["id"], 0.25, seed=1, strata=["team"])
     held = split.where("split_name = 'validation'").groupBy("team").count()
     assert split.count() == 20 and dict(held.collect()) == {"a": 3, None: 2, "c": 1, "d": 1}

@@ -48,7 +48,9 @@ def run_and_crash_after_writing(action, monkeypatch) -> None:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_late_rows_redeliveries_and_a_crash_change_nothing(spark, folder, db, tmp_path, monkeypatch, job, name, redelivered):
+def test_late_rows_redeliveries_and_a_crash_change_nothing(
+    spark, folder, db, tmp_path, monkeypatch, job, name, redelivered
+):
     rows, inbox = pq.read_table(f"{folder}/{name}.parquet"), tmp_path / "inbox"
     early, late = np.array_split(np.random.default_rng(0).permutation(len(rows)), 2)
     deliver(pq.read_table(f"{folder}/saved_models.parquet"), inbox, "saved_models")

@@ -1,6 +1,7 @@
 import json
 import warnings
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -66,7 +67,10 @@ def tiny(spark):
 
 @pytest.mark.parametrize(
     ("cap", "early_weights", "final_errors"),
-    [(None, [0.354661, 0.402978, 0.430199], [0.249611, 0.250494]), (0.36, [0.4525, 0.473008, 0.482284], [0.159921, 0.360147])],
+    [
+        (None, [0.354661, 0.402978, 0.430199], [0.249611, 0.250494]),
+        (0.36, [0.4525, 0.473008, 0.482284], [0.159921, 0.360147]),
+    ],
 )
 def test_a_run_worked_by_hand(tiny, cap, early_weights, final_errors):
     path = as_pandas(train(tiny, replace(REGRESSION, rounds=2000, cap=cap)).group_history())
@@ -99,9 +103,9 @@ def test_huge_steps_do_not_overflow(tiny):
 
 MODES = {
     "minimax_holdout": (SCORE, replace(REGRESSION, rounds=2, test_size=0.25, step_size=9), brute_force.least_squares),
-    "capped_until_settled": (SCORE, replace(REGRESSION, rounds=9, cap=4.0, stop_threshold=1.0), brute_force.least_squares),
+    "capped_to_rest": (SCORE, replace(REGRESSION, rounds=9, cap=4.0, stop_threshold=1.0), brute_force.least_squares),
     "capped_rate": (PASSED, RunSettings(PairedRegression(), "FP", rounds=2, cap=0.2), brute_force.paired),
-    "equal_shifted": (PASSED, RunSettings(Logistic(), "Log-Loss", 2, equal_error=True, step_size=5), brute_force.logistic),
+    "shifted": (PASSED, RunSettings(Logistic(), "Log-Loss", 2, equal_error=True, step_size=5), brute_force.logistic),
 }
 
 
@@ -110,7 +114,8 @@ def test_weights_in_memory_and_in_tables_both_equal_brute_force(spark, people, t
     problem = brute_force.Problem.of(people[["id", "team", "site", "x", "z", spec.label]], spec.label, spec.groups)
     problem = problem.holding_out_a_quarter(settings.split_seed) if settings.test_size else problem
     options = settings.cap, settings.equal_error, settings.step_size, settings.stop_threshold
-    expected = brute_force.play(problem, plain_learner, [loss.name for loss in settings.losses], settings.rounds, *options)
+    metrics = [loss.name for loss in settings.losses]
+    expected = brute_force.play(problem, plain_learner, metrics, settings.rounds, *options)
     expected = expected.astype({"group_value": str}).drop(columns=["weight", "multiplier", "first_error"])
     assert expected.shifted.any() == settings.equal_error
 
@@ -130,13 +135,13 @@ def test_a_long_history_leaves_memory_in_parts(tiny, monkeypatch):
 
 
 def test_regression_rounds_cost_no_spark_jobs(spark, tiny):
-    jobs = [count_jobs(spark, lambda rounds=rounds: train(tiny, replace(REGRESSION, rounds=rounds))) for rounds in (1, 500)]
+    jobs = [count_jobs(spark, partial(train, tiny, replace(REGRESSION, rounds=rounds))) for rounds in (1, 500)]
     assert jobs[0] == jobs[1]
 
 
 def test_the_caps_of_a_sweep_share_their_passes(spark, table):
     data, settings = prepare(table, PASSED), RunSettings(PairedRegression(), "FP", rounds=4)
-    jobs = [count_jobs(spark, lambda steps=steps: sweep(data, settings, steps)) for steps in (1, 12)]
+    jobs = [count_jobs(spark, partial(sweep, data, settings, steps)) for steps in (1, 12)]
     assert jobs[0] == jobs[1]
 
 
