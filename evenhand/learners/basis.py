@@ -30,6 +30,11 @@ class Basis:
         """The intercept and coefficients for raw features that score as ``parameters`` do on the terms."""
         return parameters @ self.matrix.T
 
+    def restate(self, factor: np.ndarray) -> np.ndarray:
+        """A factor of (1, features, label), flattened or not, as one of the terms and the label."""
+        rows = factor.reshape(-1, len(self.matrix) + 1)
+        return np.hstack([rows[:, :-1] @ self.matrix, rows[:, -1:]])
+
     @classmethod
     def from_factor(cls, factor: np.ndarray, intercept: bool, decorrelate: bool) -> Basis:
         """The basis in which the rows behind a factor have centred terms of variance 1.

@@ -21,22 +21,22 @@ _TYPES = {1: np.int8, 2: np.int16, 4: np.float32, 8: np.float64}
 
 
 class Block:
-    """Some thousand rows, sorted by ``cell``, with their ``label`` and ``mass``."""
+    """Some thousand rows, sorted by ``cell``, with their ``label``, ``mass`` and one array per feature."""
 
     def __init__(self, columns: np.ndarray, basis: Basis, cell_count: int) -> None:
         self.cell, self.label, self.mass = columns[0].astype(np.intp), columns[1], columns[2]
-        self._features, self._basis, self._cell_count = columns[3:], basis, cell_count
+        self.features, self._basis, self._cell_count = columns[3:], basis, cell_count
         self._cell_starts = np.flatnonzero(np.diff(self.cell, prepend=-1))
 
     @cached_property
     def terms(self) -> np.ndarray:
         """The rows in the basis, as one array per term."""
-        return self._basis.to_terms(self._features.T)
+        return self._basis.to_terms(self.features.T)
 
     def scores(self, parameters: np.ndarray) -> np.ndarray:
         """The same as ``parameters @ terms``, without computing the terms."""
         raw = self._basis.to_features(parameters)
-        return raw[0] + raw[1:] @ self._features
+        return raw[0] + raw[1:] @ self.features
 
     def weights(self, cell_weights: np.ndarray) -> np.ndarray:
         return cell_weights[self.cell] * self.mass

@@ -92,7 +92,7 @@ class Design:
         size = self.basis.terms + 1
         squares = np.zeros((len(self._factors), size, size))
         for square, factor in zip(squares, self._factors):
-            triangle = np.linalg.qr(np.hstack([factor[:, :-1] @ self.basis.matrix, factor[:, -1:]]), "r")
+            triangle = np.linalg.qr(self.basis.restate(factor), "r")
             square[: len(triangle)] = triangle
         return squares
 
@@ -124,7 +124,7 @@ class Design:
 
     def close(self) -> None:
         if self._cached is not None:
-            self._cached.release()
+            self._cached.close()
             self._cached = None
 
 

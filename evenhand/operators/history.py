@@ -173,18 +173,18 @@ def validation_gaps(runs: DataFrame, log: DataFrame) -> DataFrame:
     def on(split: str) -> Column:
         return F.max(F.when(F.col("split_name") == split, F.col("round_error"))).alias(split)
 
-    usable = usable_errors(log).where(F.col("split_name").isin(TRAIN, VALIDATION))
-    own_loss = runs.select("run_id", F.col("loss").alias("metric"))
     return (
-        lookup_join(usable, own_loss, ["run_id", "metric"], "left_semi")
-        .groupBy("run_id", *GROUP, "round_no")
+        usable_errors(log)
+        .groupBy("run_id", "metric", *GROUP, "round_no")
         .agg(on(TRAIN), on(VALIDATION))
         .dropna(subset=[TRAIN, VALIDATION])
-        .groupBy("run_id", *GROUP)
+        .groupBy("run_id", "metric", *GROUP)
         .agg(
             F.count("*").alias("rounds_counted"),
             F.avg(TRAIN).alias("train_error"),
             F.avg(VALIDATION).alias("validation_error"),
         )
+        .join(runs.select("run_id", F.col("loss").alias("metric")), ["run_id", "metric"])
         .withColumn("gap", F.col("validation_error") - F.col("train_error"))
+        .drop("metric")
     )

@@ -63,7 +63,8 @@ def _find_cuts(ticketed: DataFrame, quota: Callable[[Column], Column], stratifie
         .withColumn("_remaining", F.col("drawn_rows"))
     )
     while digits < TICKET_LENGTH:
-        crowded = cuts.where(F.col("_holders") > small_row_limit(cuts.sparkSession))
+        # Distinct tickets spread evenly over the prefixes, and copies of one ticket are only counted.
+        crowded = cuts.where(F.col("stratum_rows") / 16.0**digits > small_row_limit(cuts.sparkSession))
         digits = TICKET_LENGTH if crowded.isEmpty() else digits + _DIGITS_PER_PASS
         undecided = _with_cuts(ticketed, cuts, stratified).where(F.col("_ticket").startswith(F.col("_prefix")))
         cuts = _deciding_prefixes(count_by(undecided, digits, "stratum_rows", "drawn_rows", "_remaining"))

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions import text
+from evenhand.plans.bounded import materialize
 from evenhand.plans.joins import lookup_join
+from evenhand.plans.workspace import cut_lineage
 
 Splitter = Callable[[Column, str], Column]
 
@@ -107,23 +109,19 @@ def read_columns(
     return select_by_header(lines, file_layouts(lines), converters)
 
 
-def typed_cells(lines: DataFrame) -> DataFrame:
-    """One row per field of every record, with its column's name and the type inferred for that column.
-
-    Fields may be quoted. A column is ``integer`` or ``decimal`` if all its values in that file are, and
-    ``decimal`` if it has none. ``number_value`` is null in ``text`` columns.
-    """
-    layouts = _quoted_layouts(lines).withColumn("field_count", F.size("names"))
-    records = _records(lines.where(F.col("raw_line") != ""), layouts, text.split_quoted)
-    cells = records.select("*", F.posexplode("fields").alias("position", "field")).select(
-        "file_id",
-        "line_no",
-        (F.col("position") + 1).alias("column_no"),
-        "separator",
-        F.get("names", F.col("position")).alias("column_name"),
-        text.empty_as_null(text.unquote(F.col("field"))).alias("text_value"),
+def _cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The ``text_value`` at every ``position`` of every record, beside its file's layout."""
+    counted = layouts.withColumn("field_count", F.size("names"))
+    return (
+        _records(lines.where(F.col("raw_line") != ""), counted, text.split_quoted)
+        .select("*", F.posexplode("fields").alias("position", "field"))
+        .withColumn("text_value", text.unquote(F.col("field")))
+        .withColumn("text_value", text.empty_as_null(F.col("text_value")))
     )
 
+
+def _column_types(cells: DataFrame) -> DataFrame:
+    """The ``types`` of each file's columns, in order."""
     value = F.col("text_value")
     width = (
         F.when(text.matches(value, text.INTEGER), COLUMN_TYPES.index("integer"))
@@ -131,14 +129,31 @@ def typed_cells(lines: DataFrame) -> DataFrame:
         .when(value.isNotNull(), COLUMN_TYPES.index("text"))
     )
     widest = F.coalesce(F.get(F.lit(list(COLUMN_TYPES)), F.max(width)), F.lit("decimal"))
-    types = cells.groupBy("file_id", "column_no").agg(widest.alias("column_type"))
-    return lookup_join(cells, types, ["file_id", "column_no"]).select(
+    return (
+        cells.groupBy("file_id", "position")
+        .agg(widest.alias("type"))
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "type")))["type"].alias("types"))
+    )
+
+
+def typed_cells(lines: DataFrame) -> DataFrame:
+    """One row per field of every record, with its column's name and the type inferred for that column.
+
+    Fields may be quoted. A column is ``integer`` or ``decimal`` if all its values in that file are, and
+    ``decimal`` if it has none. ``number_value`` is null in ``text`` columns. As with Spark's own schema
+    inference, the lines are parsed twice; single fields are never shuffled.
+    """
+    layouts = materialize(_quoted_layouts(lines))
+    typed_layouts = cut_lineage(layouts.join(_column_types(_cells(lines, layouts)), "file_id"))
+    position = F.col("position")
+    return _cells(lines, typed_layouts).select(
         "file_id",
         "line_no",
-        "column_no",
+        (position + 1).alias("column_no"),
         "separator",
-        "column_name",
-        "column_type",
+        F.get("names", position).alias("column_name"),
+        F.get("types", position).alias("column_type"),
         "text_value",
-        F.when(F.col("column_type") != "text", value.cast("double")).alias("number_value"),
+        F.when(F.get("types", position) != "text", F.col("text_value").cast("double")).alias("number_value"),
     )

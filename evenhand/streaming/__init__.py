@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep audits, histories, scores and mixtures up to date.
 
-Each job returns a ``DataStreamWriter`` whose checkpoint lies under the job's folder. Start it with any
-trigger, or hand it to :func:`evenhand.streaming.runner.catch_up`. Starting it again on the same folder
-continues where it stopped.
+Each job is a ``DataStreamWriter`` whose checkpoint lies under the job's folder, for
+:mod:`evenhand.streaming.runner` to start. Starting it again on the same folder continues where it stopped.
 """

@@ -7,17 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from evenhand.plans.workspace import is_single_machine
-
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _keep_state_off_heap(spark: SparkSession) -> None:
-    if not is_single_machine(spark) and spark.conf.get(STATE_STORE_SETTING, None) is None:
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+from pyspark.sql import DataFrame
 
 
 def _first_per_batch(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,8 +21,6 @@ def drop_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of every key.
 
     Spark sends all copies of a key to one task, so they are thinned out where they are read. There is no
-    watermark, because a copy may come at any time, and the state therefore keeps every key. On a cluster
-    it lives in RocksDB, unless the session names another store.
+    watermark, because a copy may come at any time, and the state therefore keeps every key.
     """
-    _keep_state_off_heap(stream.sparkSession)
     return stream.mapInArrow(partial(_first_per_batch, list(keys)), stream.schema).dropDuplicates(list(keys))

@@ -1,10 +1,40 @@
-"""Running a streaming job over what has arrived so far."""
+"""Starting streaming jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter
+from typing import Any
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-def catch_up(job: DataStreamWriter) -> None:
+from evenhand.plans.workspace import is_single_machine
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a cluster, state outgrows the heap. On one machine, Spark's 200 state partitions are mostly overhead."""
+    if is_single_machine(spark):
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
+def start(spark: SparkSession, job: DataStreamWriter, **trigger: Any) -> StreamingQuery:
+    """Start a job, with suitable state settings wherever the session has made no choice of its own."""
+    defaults = {name: value for name, value in _state_defaults(spark).items() if spark.conf.get(name, None) is None}
+    for name, value in defaults.items():
+        spark.conf.set(name, value)
+    try:
+        return job.trigger(**trigger).start()
+    finally:
+        # The query has taken its own copy of the settings.
+        for name in defaults:
+            spark.conf.unset(name)
+
+
+def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Process all input that is available now, and then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    start(spark, job, availableNow=True).awaitTermination()

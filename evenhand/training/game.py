@@ -114,7 +114,7 @@ class Game:
             per_row = 1 / self._training_mass + self._counted[0][training] * extra[groups].sum(axis=0) / len(groups)
         else:
             per_row = (weights / roster.mass[roster.weighted])[groups].sum(axis=0) / len(groups)
-        self._shifted = settings.equal_error and not settings.learner.takes_negative_weights and per_row.min() < 0
+        self._shifted = settings.shifts_weights and per_row.min() < 0
         self._multipliers, self._group_weights = multipliers, weights
         self._cell_weights = np.zeros(len(training))
         self._cell_weights[training] = per_row - per_row.min() if self._shifted else per_row
@@ -147,7 +147,7 @@ class Game:
     def play(self, last_round: int) -> Passes[tuple[list[Round], list[pa.Table]]]:
         """Play up to ``last_round``, or until the weights settle. Returns the rounds and their history."""
         rounds, records = [], []
-        while self.standing.rounds_used < last_round and not self.standing.settled:
+        while self.standing.goes_on_to(last_round):
             record = yield from self._play_round()
             rounds.append(Round(self.run_id, self._fit.model, self.standing))
             if self.settings.records(self.standing.rounds_used, self.standing.settled):

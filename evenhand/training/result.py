@@ -61,13 +61,17 @@ _RUNS = pa.schema(
 
 @dataclass(frozen=True)
 class Standing:
-    """Where a run stands after a round: whether its weights have settled, and its mixture's training errors."""
+    """Whether a run's weights have settled after a round, and its mixture's training errors if measured."""
 
     rounds_used: int = 0
     settled: bool = False
     population_error: float | None = None
     worst_group_error: float | None = None
 
+    def goes_on_to(self, last_round: int) -> bool:
+        """Whether another round is due, if play ends with ``last_round``."""
+        return self.rounds_used < last_round and not self.settled
+
 
 @dataclass(frozen=True)
 class Round:

@@ -31,7 +31,7 @@ def train_resumably(data: Prepared, settings: RunSettings, path: str, stop_after
         game = trainer.new_game(0, settings)
         if stored:
             game.restore(Standing(**stored[-1].notes["standing"]), stored[-1].table("history"))
-        while game.standing.rounds_used < last_round and not game.standing.settled:
+        while game.standing.goes_on_to(last_round):
             stretch = trainer.advance([game], game.standing.rounds_used + 1)
             with output.publish(game.standing.rounds_used) as draft:
                 draft.write({"models": trainer.models(settings.learner, stretch.rounds), "history": stretch.history})

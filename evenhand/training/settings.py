@@ -83,6 +83,11 @@ class RunSettings:
         """Whether a group's multiplier goes only to the class on which the loss's mistake can be made."""
         return self.mode != MINIMAX and LOSSES[self.loss].is_rate
 
+    @property
+    def shifts_weights(self) -> bool:
+        """Whether row weights can turn negative, and must then all be raised for the learner's sake."""
+        return self.equal_error and not self.learner.takes_negative_weights
+
     def step(self, round_no: int, label_bound: float) -> float:
         scale = label_bound**2 if self.scale_step_by_label and label_bound else 1.0
         return self.step_size / (scale * round_no**self.step_decay)

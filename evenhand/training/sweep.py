@@ -23,7 +23,8 @@ BOUNDING_RUN = 0
 def _caps(bounding: list[Standing], from_zero: bool, steps: int) -> list[float]:
     """An even grid from the least cap that can be met to the one beyond which a cap has no effect."""
     low = 0.0 if from_zero else bounding[-1].worst_group_error
-    _, high = min((standing.population_error, standing.worst_group_error) for standing in bounding)
+    measured = [standing for standing in bounding if standing.population_error is not None]
+    _, high = min((standing.population_error, standing.worst_group_error) for standing in measured)
     return [low + step * (high - low) / steps for step in range(steps + 1)] if high > low else [low]
 
 

@@ -3,12 +3,14 @@
 The rules are those of :mod:`evenhand.training.game`, but weights and errors are tables. Each round joins
 the weights to the data, fits, aggregates the errors by group, and writes the new state to the shared
 folder, which both cuts the lineage and makes up the history. Only the model and a few totals per group
-type leave the executors.
+type leave the executors. A regression works on the condensed cells and never reads the rows again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ from evenhand.operators.factors import factor_rows, squared_residual
 from evenhand.operators.groups import GROUP, is_population, memberships, over_type
 from evenhand.operators.scoring import score_rows
 from evenhand.operators.splits import TRAIN
-from evenhand.operators.weights import mean_over_groups
 from evenhand.plans.joins import lookup_join, with_each
 from evenhand.plans.workspace import cut_lineage, new_folder
 from evenhand.sources.versions import Output, Version
+from evenhand.training.fast_forward import next_models, stand_ins
 from evenhand.training.result import HISTORY_COLUMNS, Round, Standing
 from evenhand.training.rules import EQUAL_ERROR, MINIMAX, RELAXED
 from evenhand.training.settings import RunSettings
@@ -57,82 +59,117 @@ class CellTables:
             .select("split_name", *GROUP, F.inline("entries"))
         )
 
+    def weigh(self, groups: DataFrame, per_row: Column) -> DataFrame:
+        """The training cells with a ``weight``: the mean, over a cell's groups, of an expression on ``groups``."""
+        cells = self.cells.where(F.col("split_name") == TRAIN).withColumn("weight", F.lit(0.0))
+        for name in self.group_types:
+            of_type = groups.where(F.col("group_type") == name)
+            parts = of_type.select(F.col("group_value").alias(name), (per_row / len(self.group_types)).alias("_part"))
+            cells = cells.join(parts, name).withColumn("weight", F.col("weight") + F.col("_part")).drop("_part")
+        return cells
+
+
+def _counts(loss: Loss) -> Column:
+    """1 for the cells that a loss counts, 0 for the others."""
+    return (F.col("label_class") == loss.label_class).cast("int") if loss.is_rate else F.lit(1)
+
 
 class TableGame:
     """One run. Its state is the history of the last round."""
 
     def __init__(self, data: CellTables, run_id: int, settings: RunSettings) -> None:
-        self.run_id, self.settings, self.standing = run_id, settings, Standing()
+        self.run_id, self.settings = run_id, settings
         self._data, self._spark = data, data.cells.sparkSession
         self._states = Output(self._spark, new_folder(self._spark, "history"))
-        training, mass = F.col("split_name") == TRAIN, F.col("mass")
+        training = F.col("split_name") == TRAIN
         self._weighted = training & (F.col("metric") == settings.loss) & ~is_population()
 
-        classes = F.col("label_class") if settings.learner.is_classifier else F.lit(0)
-        self._label_bound, self._training_mass, seen = data.cells.agg(
-            F.max("label_bound"), F.sum(F.when(training, mass)), F.collect_set(F.when(training, classes))
+        label_class = F.col("label_class") if settings.learner.is_classifier else F.lit(0)
+        self._label_bound, self._training_mass, classes = data.cells.agg(
+            F.max("label_bound"), F.sum(F.when(training, F.col("mass"))), F.collect_set(F.when(training, label_class))
         ).first()
-        check_training_rows(settings.learner, bool(self._training_mass), seen)
+        check_training_rows(settings.learner, bool(self._training_mass), classes)
+        self.restore(Standing(), self._initial_state())
 
+    def _initial_state(self) -> DataFrame:
+        mass = F.col("mass")
         sizes = {
-            loss: {"row_count": F.col("row_count"), "mass": mass, "denominator": self._counts(loss) * mass}
-            for loss in settings.losses
-        }
-        entries = cut_lineage(data.totals(data.cells, sizes))
-        split_mass = dict(entries.where(is_population()).select("split_name", "mass").collect())
-        share = mass / recode(F.col("split_name"), split_mass)
-        start = {
-            "row_share": share,
-            "mixture_error": F.lit(0.0),
-            "weight": F.when(self._weighted, share),
-            "multiplier": F.when(self._weighted, 0.0),
+            loss: {"row_count": F.col("row_count"), "mass": mass, "denominator": _counts(loss) * mass}
+            for loss in self.settings.losses
         }
-        self.restore(self.standing, entries.withColumns(start).drop("mass"))
+        entries = cut_lineage(self._data.totals(self._data.cells, sizes))
+        split_masses = dict(entries.where(is_population()).select("split_name", "mass").collect())
+        share = mass / recode(F.col("split_name"), split_masses)
+        return entries.withColumns(
+            {
+                "row_share": share,
+                "mixture_error": F.lit(0.0),
+                "weight": F.when(self._weighted, share),
+                "multiplier": F.when(self._weighted, 0.0),
+            }
+        )
 
     def restore(self, standing: Standing, last_round: DataFrame) -> None:
         """Continue after a stored round, given its rows of the history."""
-        self.standing, self._state = standing, last_round
-        self._cell_weights, self._shifted = self._weigh_cells()
-
-    @staticmethod
-    def _counts(loss: Loss) -> Column:
-        """1 for the cells that a loss counts, 0 for the others."""
-        return (F.col("label_class") == loss.label_class).cast("int") if loss.is_rate else F.lit(1)
-
-    def _weigh_cells(self) -> tuple[DataFrame, bool]:
-        """The ``weight`` of a row in each training cell, and whether the weights had to be shifted up."""
-        data, settings, weight = self._data, self.settings, F.col("weight")
-        cells = data.cells.where(F.col("split_name") == TRAIN).select(*columns(data.keys))
-        groups = self._state.where(self._weighted)
+        self.standing = standing
+        self._set_state(last_round)
+
+    def _set_state(self, state: DataFrame) -> None:
+        """Derive the weight of a row in each training cell, and whether it had to be shifted up."""
+        settings, groups, weight = self.settings, state.where(self._weighted), F.col("weight")
         if settings.weighs_one_class:
-            per_row = F.try_divide("multiplier", "denominator")
-            extra = mean_over_groups(cells, data.group_types, groups, per_row, "weight")
-            cells = extra.withColumn("weight", 1 / self._training_mass + self._counts(settings.losses[0]) * weight)
+            extra = self._data.weigh(groups, F.coalesce(F.try_divide("multiplier", "denominator"), F.lit(0.0)))
+            cells = extra.withColumn("weight", 1 / self._training_mass + _counts(settings.losses[0]) * weight)
         else:
-            per_row = weight / (F.col("row_share") * self._training_mass)
-            cells = mean_over_groups(cells, data.group_types, groups, per_row, "weight")
-        cells = cut_lineage(cells)
-        may_shift = settings.equal_error and not settings.learner.takes_negative_weights
-        lowest = cells.agg(F.min(weight)).first()[0] if may_shift else 0.0
-        return cells.withColumn("weight", weight - min(lowest, 0.0)), lowest < 0
+            cells = self._data.weigh(groups, weight / (F.col("row_share") * self._training_mass))
+        lowest = cells.agg(F.min(weight)).first()[0] if settings.shifts_weights else 0.0
+        self._state, self._shifted = state, lowest < 0
+        self._weighted_cells = cells.withColumn("weight", weight - min(lowest, 0.0))
+
+    def _cell_weights(self, name: str) -> DataFrame:
+        return self._weighted_cells.select(*columns(self._data.keys), F.col("weight").alias(name))
 
     def _fit(self) -> Model:
         data, learner = self._data, self.settings.learner
         if not learner.is_classifier:
-            return fit_factors(data.cells.join(self._cell_weights, list(data.keys)), data.width, learner).model
-        rows = lookup_join(data.rows, self._cell_weights, data.keys)
-        return fit(rows, data.width, learner, F.col("weight"), F.col("mass")).model
-
-    def _measure(self, model: Model) -> DataFrame:
-        """The model's ``total`` loss for every entry of the state."""
+            return fit_factors(self._weighted_cells, data.width, learner).model
+        rows = lookup_join(data.rows, self._cell_weights("weight"), data.keys)
+        return fit(rows, data.width, learner, F.col("weight"), copies=F.col("mass")).model
+
+    def _fit_ahead(self, last_round: int) -> list[Model]:
+        """The next round's model, or those of all coming rounds whose state nobody will look at."""
+        data, settings, first = self._data, self.settings, self.standing.rounds_used + 1
+        unrecorded = takewhile(lambda round_no: not settings.records(round_no, False), range(first, last_round + 1))
+        steps = [settings.step(round_no, self._label_bound) for round_no in unrecorded]
+        if not steps or settings.learner.is_classifier or settings.mode != MINIMAX or settings.stop_threshold:
+            return [self._fit()]
+        cells, groups = data.cells.where(F.col("split_name") == TRAIN), self._state.where(self._weighted)
+        return next_models(settings.learner, cells, groups, data.group_types, data.width, steps)
+
+    def _measure(self, models: Sequence[Model], name: str) -> DataFrame:
+        """For every entry of the state, the total loss of its rows, averaged over the models."""
         data, settings = self._data, self.settings
-        models = models_table(self._spark, settings.learner.name, [(self.run_id, 0, model)])
+        table = models_table(self._spark, settings.learner.name, [(self.run_id, 0, model) for model in models])
         if not settings.learner.is_classifier:
-            pairs = with_each(factor_rows(data.cells, data.width), models)
-            return data.totals(pairs, {settings.losses[0]: {"total": squared_residual(data.width)}})
+            pairs = with_each(factor_rows(data.cells, data.width), table)
+            return data.totals(pairs, {settings.losses[0]: {name: squared_residual(data.width) / len(models)}})
         row = (F.col("label"), F.col("prediction"), F.col("probability"))
-        costs = {loss: {"total": loss.of(*row) * F.col("mass")} for loss in settings.losses}
-        return data.totals(score_rows(data.rows, models, data.width), costs)
+        costs = {loss: {name: loss.of(*row) * F.col("mass") / len(models)} for loss in settings.losses}
+        return data.totals(score_rows(data.rows, table, data.width), costs)
+
+    def _totals(self, models: Sequence[Model], steps: Sequence[float]) -> DataFrame:
+        """The models' mean ``total`` loss, and as ``stepped_total`` the mean weighted by their steps."""
+        if len(models) == 1:
+            return self._measure(models, "total").withColumn("stepped_total", F.col("total"))
+        plain = self._measure(stand_ins(models, [1.0] * len(models)), "total")
+        return plain.join(self._measure(stand_ins(models, steps), "stepped_total"), _ENTRY)
+
+    def _next_multiplier(self, step: float, mean_loss: float) -> Column:
+        settings = self.settings
+        target = mean_loss if settings.mode == EQUAL_ERROR else settings.cap or 0.0
+        excess = F.coalesce(F.try_divide("stepped_total", "denominator") - target, F.lit(0.0))
+        multiplier = F.col("multiplier") + step * excess
+        return F.when(multiplier < 0, 0.0).otherwise(multiplier) if settings.mode == RELAXED else multiplier
 
     def _group_weight(self, state: DataFrame) -> Column:
         groups, share, multiplier = state.where(self._weighted), F.col("row_share"), F.col("multiplier")
@@ -143,26 +180,24 @@ class TableGame:
             return share + multiplier
         return share * (1 - over_type(groups, F.sum(multiplier))) + multiplier
 
-    def _next_state(self, totals: DataFrame, round_no: int) -> DataFrame:
-        settings, error, mixture = self.settings, F.col("round_error"), F.col("mixture_error")
-        state = cut_lineage(
-            self._state.join(totals, _ENTRY)
+    def _next_state(self, models: Sequence[Model]) -> DataFrame:
+        """The state after the rounds of these models."""
+        settings, mixture = self.settings, F.col("mixture_error")
+        first, round_no = self.standing.rounds_used + 1, self.standing.rounds_used + len(models)
+        steps = [settings.step(number, self._label_bound) for number in range(first, round_no + 1)]
+        measured = cut_lineage(
+            self._state.join(self._totals(models, steps), _ENTRY)
             .withColumn("round_error", F.try_divide("total", "denominator"))
-            .withColumn("mixture_error", mixture + (error - mixture) / round_no)
+            .withColumn("mixture_error", mixture + (F.col("round_error") - mixture) * len(models) / round_no)
         )
-        overall = {(row.split_name, row.metric): row for row in state.where(is_population()).collect()}
+        overall = {(row.split_name, row.metric): row for row in measured.where(is_population()).collect()}
         population_errors = {
             f"{split}:{loss.name}": overall[split, settings.population_loss_of(loss).name].mixture_error
             for split, _ in overall
             for loss in settings.losses
         }
-
         mean_loss = overall[TRAIN, settings.loss].total / self._training_mass
-        excess = F.coalesce(error - (mean_loss if settings.mode == EQUAL_ERROR else settings.cap or 0.0), F.lit(0.0))
-        multiplier = F.col("multiplier") + settings.step(round_no, self._label_bound) * excess
-        if settings.mode == RELAXED:
-            multiplier = F.when(multiplier < 0, 0.0).otherwise(multiplier)
-        state = state.withColumn("multiplier", multiplier)
+        state = measured.withColumn("multiplier", self._next_multiplier(sum(steps), mean_loss))
         return state.withColumns(
             {
                 "run_id": F.lit(self.run_id).cast("long"),
@@ -174,23 +209,24 @@ class TableGame:
         ).select(*HISTORY_COLUMNS)
 
     def _largest_move(self, used: DataFrame) -> float:
-        both = self._cell_weights.join(used.withColumnRenamed("weight", "used"), list(self._data.keys))
+        both = self._cell_weights("weight").join(used, list(self._data.keys))
         return both.agg(F.max(F.abs(F.col("weight") - F.col("used")))).first()[0]
 
     def play(self, last_round: int) -> tuple[list[Round], list[Version]]:
         """Play up to ``last_round``, or until the weights settle. Returns the rounds and their history."""
         settings, rounds, records = self.settings, [], []
-        while self.standing.rounds_used < last_round and not self.standing.settled:
-            round_no, used = self.standing.rounds_used + 1, self._cell_weights
-            model = self._fit()
+        while self.standing.goes_on_to(last_round):
+            first, used = self.standing.rounds_used + 1, self._cell_weights("used")
+            *passed, model = self._fit_ahead(last_round)
+            round_no = first + len(passed)
             with self._states.publish(round_no) as record:
-                record.write({"history": self._next_state(self._measure(model), round_no)})
-            self._state = record.table("history")
-            self._cell_weights, self._shifted = self._weigh_cells()
+                record.write({"history": self._next_state([*passed, model])})
+            self._set_state(record.table("history"))
 
             move = self._largest_move(used) if settings.stop_threshold else float("inf")
             errors = self._state.where(self._weighted).agg(F.max("population_error"), F.max("mixture_error")).first()
             self.standing = Standing(round_no, settings.has_settled(round_no, move, self._training_mass), *errors)
+            rounds += [Round(self.run_id, one, Standing(number)) for number, one in enumerate(passed, first)]
             rounds.append(Round(self.run_id, model, self.standing))
             if settings.records(round_no, self.standing.settled):
                 records.append(record)

@@ -157,9 +157,10 @@ def test_holdout_is_exact_and_reports_a_group_without_training_rows(either_way,
     assert split.count() == 20 and dict(held.collect()) == {"a": 3, None: 2, "c": 1, "d": 1}
 
 
-def test_holdout_depends_on_the_seed_but_not_the_layout_and_shuffles_no_rows(spark):
+def test_holdout_depends_on_the_seed_but_not_the_layout_and_shuffles_no_rows(spark, either_way):
     rows = spark.range(50_000)
     split = hold_out(rows, ["id"], 0.3, seed=1)
+    assert split.where("split_name = 'validation'").count() == 15_000
     assert_same_rows(split, hold_out(rows.repartition(7), ["id"], 0.3, seed=1))
     assert split.exceptAll(hold_out(rows, ["id"], 0.3, seed=2)).count() > 15_000
     assert "Exchange" not in plan_of(split)

@@ -69,7 +69,7 @@ def test_regression_takes_in_new_groups_and_levels_without_the_earlier_files(spa
     mixture = RefreshedRegression(spark, str(tmp_path / "output"), datasets.RENTALS, settings)
 
     def refresh():
-        catch_up(mixture.follow(stream_table(spark, str(inbox), "bike_rentals", max_files_per_batch=1)))
+        catch_up(spark, mixture.follow(stream_table(spark, str(inbox), "bike_rentals", max_files_per_batch=1)))
 
     deliver(rows.slice(0, 0), inbox, "bike_rentals")
     deliver(rows.filter(first), inbox, "bike_rentals")

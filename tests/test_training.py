@@ -128,6 +128,18 @@ def test_weights_in_memory_and_in_tables_both_equal_brute_force(spark, people, t
         assert_same_rows(getattr(in_tables, name), getattr(in_memory, name), rtol=1e-7)
 
 
+@pytest.mark.parametrize(("rounds", "step_size"), [(25, 9.0), (4, 1e6)])
+def test_unrecorded_rounds_of_many_groups_are_fast_forwarded_to_the_same_end(spark, table, rounds, step_size):
+    data = prepare(table, SCORE).with_holdout(0.25, seed=0)
+    settings = replace(REGRESSION, rounds=rounds, step_size=step_size, full_history=False)
+    in_memory = train(data, settings)
+    with setting(spark, SMALL_ROWS_SETTING, "7"):
+        in_tables = train(data, settings)
+    assert in_tables.history.inputFiles()
+    for name in ("history", "models", "runs"):
+        assert_same_rows(getattr(in_tables, name), getattr(in_memory, name), rtol=1e-7)
+
+
 def test_a_long_history_leaves_memory_in_parts(tiny, monkeypatch):
     expected = train(tiny, replace(REGRESSION, rounds=7)).history
     monkeypatch.setattr(trainer, "MAX_HISTORY_ROWS", 9)
