@@ -26,9 +26,9 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
-def with_plain_names(table: DataFrame) -> DataFrame:
-    """The table with its columns named by position. ``mapInArrow`` can't take names with dots in them."""
-    return table.toDF(*(f"column{index}" for index in range(len(table.columns))))
+def with_plain_names(table: DataFrame, count: int) -> DataFrame:
+    """The table with its first columns named by position. ``mapInArrow`` can't take names with dots in them."""
+    return table.toDF(*(f"column{index}" for index in range(count)), *table.columns[count:])
 
 
 def is_finite(value: Column) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Probabilities are kept this far from 0 and 1.
 PROBABILITY_FLOOR = 1e-15
 
 

@@ -14,6 +14,7 @@ from evenhand.learners.design import Design, Fit, Learner
 from evenhand.learners.model import Model, is_wrong
 from evenhand.learners.passes import Passes
 
+# The least ratio of smallest to largest weight at which the normal equations are solved directly.
 _EVEN_ENOUGH = 1e-8
 
 
@@ -30,6 +31,7 @@ class Linear(Learner):
         return Basis.from_factor(factor, self.intercept, decorrelate=True)
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
+        # Like every fit this is a generator of passes, but it needs none.
         yield from ()
         products = design.weighted_products(weights)
         # In this basis only very uneven weights can make the system ill-conditioned.

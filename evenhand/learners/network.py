@@ -17,8 +17,9 @@ from evenhand.learners.model import Model, cross_entropy, sigmoid
 from evenhand.learners.passes import Passes
 from evenhand.learners.plateau import BestSoFar
 
-# Keeps the starting scores moderate when a line separates the classes almost perfectly.
+# These keep the starting scores moderate when a line separates the classes, or one class has no weight.
 _LEAST_UNEXPLAINED = 0.1
+_LEAST_CLASS_SHARE = 1e-6
 
 
 def _gradients(layers: list[np.ndarray], weights: np.ndarray, block: Block) -> list[np.ndarray]:
@@ -41,8 +42,8 @@ def _linear_log_odds(design: Design, weights: np.ndarray) -> np.ndarray:
     """Linear discriminant analysis from the condensed factors: close to a logistic fit, without a pass."""
     products = design.weighted_products(weights)
     line = solve_symmetric(products[:-1, :-1], products[:-1, -1])
-    positive = products[0, -1]
-    explained = line @ products[:-1, -1] - positive**2
+    positive = np.clip(products[0, -1], _LEAST_CLASS_SHARE, 1 - _LEAST_CLASS_SHARE)
+    explained = line @ products[:-1, -1] - products[0, -1] ** 2
     unexplained = max(positive * (1 - positive) - explained, _LEAST_UNEXPLAINED * positive * (1 - positive))
     between_classes = positive + explained * (1 / positive - 1 / (1 - positive)) / 2
     log_odds = line / unexplained

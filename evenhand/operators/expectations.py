@@ -107,7 +107,7 @@ def mixture_means(
     added = StructType([models.schema[name] for name in by]).add("model_count", "integer")
     for name in ("mean_prediction", "mean_probability", *(loss.column for loss in losses)):
         added.add(name, "double")
-    plain = with_plain_names(rows)
+    plain = with_plain_names(rows, len(carried))
     schema = StructType(plain.schema.fields[: len(carried)] + added.fields)
     scored = plain.mapInArrow(partial(_score_batches, mixtures, losses, to_arrow_schema(schema)), schema)
     return scored.toDF(*carried, *added.names)

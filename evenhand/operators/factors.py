@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.functions.columns import columns
+from evenhand.functions.columns import columns, with_plain_names
 from evenhand.functions.scores import dot
 
+# A factor is a dense square, and at this many features takes about 130 MB.
+MAX_WIDTH = 4096
 _BUFFER_BYTES = 32 << 20
 # With many cores, a key's factors are first merged in one lane per this many, so that no task gets them all.
 _CORES_PER_LANE = 64
@@ -84,10 +86,12 @@ def condense(factors: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     The result has the ``row_count``, total ``mass`` and largest absolute label (``label_bound``) of the
     rows behind each ``factor``. If the input has a ``weight`` column, each factor counts that many times.
     """
-    plain_keys = [f"key{index}" for index in range(len(keys))]
+    if width > MAX_WIDTH:
+        raise ValueError(f"{width} features are too many to condense; the limit is {MAX_WIDTH}.")
     fields = ["row_count", "mass", "label_bound", "factor"]
     weight = ["weight"] if "weight" in factors.columns else []
-    renamed = factors.select(*columns(keys), *fields, *weight).toDF(*plain_keys, *fields, *weight)
+    renamed = with_plain_names(factors.select(*columns(keys), *fields, *weight), len(keys))
+    plain_keys = renamed.columns[: len(keys)]
     step = partial(_condense_partition, plain_keys, width + 2)
     schema = renamed.drop("weight").schema.toNullable()
 

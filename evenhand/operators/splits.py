@@ -17,6 +17,7 @@ from evenhand.functions.columns import columns
 from evenhand.functions.draws import TICKET_LENGTH, ticket
 from evenhand.plans.bounded import materialize, small_row_limit
 from evenhand.plans.joins import lookup_join
+from evenhand.plans.running import running_sums
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -71,15 +72,14 @@ def _find_cuts(ticketed: DataFrame, quota: Callable[[Column], Column], stratifie
     return cuts
 
 
-def _divide_holders(holders: DataFrame, names: Sequence[str]) -> DataFrame:
+def _divide_holders(holders: DataFrame, names: Sequence[str], most_holders: int) -> DataFrame:
     """Draw only some of the rows that share a last ticket. They are counted, divided and written out again."""
-    in_order = Window.partitionBy("_stratum").orderBy("_row")
-    left = F.col("_remaining") - (F.sum("count").over(in_order) - F.col("count"))
+    copies = holders.groupBy("_stratum", "_remaining", F.struct(*columns(names)).alias("_row")).count()
+    left = F.col("_remaining") - (F.col("_so_far") - F.col("count"))
     drawn = F.greatest(F.lit(0), F.least("count", left))
     in_chunk = F.least(F.col("_copies") - F.col("_start"), F.lit(_COPIES_PER_TASK)).cast("int")
     return (
-        holders.groupBy("_stratum", "_remaining", F.struct(*columns(names)).alias("_row"))
-        .count()
+        running_sums(copies, ["_stratum"], "_row", {"_so_far": F.col("count")}, longest=most_holders)
         .withColumn("_drawn", drawn)
         .selectExpr("_row", "stack(2, true, _drawn, false, count - _drawn) AS (drawn, _copies)")
         .where(F.col("_copies") > 0)
@@ -99,11 +99,12 @@ def _draw(
     names = [*rows.columns, "stratum_rows", "drawn_rows"]
     flagged = [*columns(names), (F.col("_ticket") <= F.col("_prefix")).alias("drawn")]
     divided = F.col("_remaining") < F.col("_holders")
-    if cuts.where(divided).isEmpty():
+    (most_holders,) = cuts.where(divided).agg(F.max("_holders")).first()
+    if most_holders is None:
         return joined.select(*flagged), cuts
     contested = divided & (F.col("_ticket") == F.col("_prefix"))
     settled = joined.where(~contested).select(*flagged)
-    return settled.unionByName(_divide_holders(joined.where(contested), names)), cuts
+    return settled.unionByName(_divide_holders(joined.where(contested), names, most_holders)), cuts
 
 
 def hold_out(

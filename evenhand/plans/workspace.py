@@ -20,15 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
     A single-machine session that names none gets a temporary folder. On a cluster such a folder would
     differ from machine to machine, so there the setting is required.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="evenhand-")
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not is_single_machine(spark):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="evenhand-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

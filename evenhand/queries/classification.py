@@ -13,7 +13,7 @@ from evenhand.operators.expectations import mixture_means
 from evenhand.operators.groups import GROUP
 from evenhand.operators.prepare import DatasetSpec, Prepared, prepare
 from evenhand.queries import datasets
-from evenhand.queries.outputs import dataset_store, output_folder, store_result
+from evenhand.queries.outputs import dataset_store, state_folder, store_result
 from evenhand.queries.views import ERRORS, beside, group_as, minimax_summary
 from evenhand.sources.tables import read_table
 from evenhand.training.result import Result
@@ -58,7 +58,7 @@ def run_equal_error(spark: SparkSession, folder: str) -> DataFrame:
 def resume_training_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run on card default halfway, and finish it from its stored data and rounds alone."""
     settings = RunSettings(PairedRegression(), ZERO_ONE.name, rounds=10)
-    store, rounds = dataset_store(spark), output_folder(spark, "default_rounds")
+    store, rounds = dataset_store(spark), state_folder(spark, "default_rounds")
     data = store.load_or_prepare(datasets.DEFAULTS, partial(read_table, spark, folder, "card_accounts"))
     train_resumably(data, settings, rounds, stop_after=5)
 

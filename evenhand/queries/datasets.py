@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from evenhand.operators.prepare import DatasetSpec
 
+# The seed of every holdout and sample that the jobs draw.
 SPLIT_SEED = 4235255
 
 RECIDIVISM = DatasetSpec(

@@ -51,6 +51,7 @@ def _census_text(name: str) -> Field:
     return Field(name, "[^,]*+", text.empty_as_null)
 
 
+# The 15 comma-separated fields of a census line.
 CENSUS_LAYOUT = Layout(
     (
         _census_number("age"),
@@ -75,6 +76,7 @@ def _credit_code(name: str) -> Field:
     return Field(name, r"\S++(?<=[0-9])", text.code_suffix)
 
 
+# The 21 fields of a loan line. The last is 1 for a good loan and 2 for a bad one.
 CREDIT_LAYOUT = Layout(
     (
         _credit_code("account_balance"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from evenhand.plans.workspace import new_folder
+from evenhand.plans.workspace import new_folder, shared_folder
 from evenhand.sources.dataset_store import DatasetStore
 from evenhand.training.result import Result
 from evenhand.training.store import ResultStore
@@ -13,16 +13,22 @@ OUTPUT_SETTING = "spark.evenhand.output.dir"
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
-    """The folder of that name under the session's output folder, where a rerun finds earlier output.
+    """The folder of an output that each rerun replaces. Unless the session names a place, it is in the shared one."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/evenhand/output"
+    return f"{root}/{name}"
 
-    Without that setting, every call gets a new folder in the shared one, and jobs start from nothing.
+
+def state_folder(spark: SparkSession, name: str) -> str:
+    """The folder of an output that a rerun builds on: prepared data, finished rounds or a stream's progress.
+
+    Such state belongs to one set of input tables. It is therefore kept only where the session names an
+    output folder, and otherwise every call starts afresh.
     """
-    root = spark.conf.get(OUTPUT_SETTING, None)
-    return f"{root}/{name}" if root else new_folder(spark, name)
+    return output_folder(spark, name) if spark.conf.get(OUTPUT_SETTING, None) else new_folder(spark, name)
 
 
 def dataset_store(spark: SparkSession) -> DatasetStore:
-    return DatasetStore(spark, output_folder(spark, "datasets"))
+    return DatasetStore(spark, state_folder(spark, "datasets"))
 
 
 def store_result(name: str, result: Result) -> Result:

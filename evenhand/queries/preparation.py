@@ -15,11 +15,12 @@ from evenhand.operators.prepare import complete_rows, prepare
 from evenhand.operators.splits import hold_out
 from evenhand.queries import datasets
 from evenhand.queries.files import read_fires
-from evenhand.queries.outputs import dataset_store, output_folder
+from evenhand.queries.outputs import dataset_store, output_folder, state_folder
 from evenhand.sources.synthetic import SyntheticSpec, generate_table
 from evenhand.sources.tables import read_table
 from evenhand.sources.versions import Output
 
+# The seed of the generated table.
 GENERATOR_SEED = 8890956
 LAST_QUARTER = ("oct", "nov", "dec")
 LABELS = {
@@ -85,12 +86,11 @@ def encode_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     calls = read_table(spark, folder, "bank_calls")
     used = _between(calls, "age", "poutcome")
     calls, is_new = complete_rows(calls, used), F.col("call_month").isin(*LAST_QUARTER)
-    output = Output(spark, output_folder(spark, "call_encoding"))
-    with output.publish() as draft:
-        learned = encoding.fit_encoding(calls.where(~is_new), [name for name in used if name != "call_month"])
+    learned = encoding.fit_encoding(calls.where(~is_new), [name for name in used if name != "call_month"])
+    with Output(spark, output_folder(spark, "call_encoding")).publish() as draft:
         draft.notes.update(learned.to_notes())
 
-    stored = Encoding.from_notes(output.current().notes)
+    stored = Encoding.from_notes(draft.reopen().notes)
     return calls.where(is_new).select(
         "call_id", stored.features().alias("features"), stored.unseen_count().alias("unseen_count")
     )
@@ -144,7 +144,7 @@ def generate_grouped_table(spark: SparkSession, folder: str) -> DataFrame:
     A table that is stored already is kept.
     """
     spec = SyntheticSpec(rows=read_table(spark, folder, "screenings").count(), seed=GENERATOR_SEED)
-    output = Output(spark, output_folder(spark, f"generated_{spec.rows}_{spec.seed}"))
+    output = Output(spark, state_folder(spark, f"generated_{spec.rows}_{spec.seed}"))
     if not output.exists():
         with output.publish() as draft:
             draft.write({"rows": generate_table(spark, spec)})

@@ -99,7 +99,8 @@ WITH labels AS (
   SELECT 'screenings' AS dataset, two_year_recid::DOUBLE AS raw FROM screenings
   UNION ALL SELECT 'bike_rentals', rented_bike_count FROM bike_rentals
   UNION ALL SELECT 'card_accounts', default_next_month FROM card_accounts
-  UNION ALL SELECT 'communities', violentcrimesperpop FROM communities)
+  UNION ALL SELECT 'communities', violentcrimesperpop FROM communities
+  UNION ALL SELECT unnest(['screenings', 'bike_rentals', 'card_accounts', 'communities']), NULL)
 SELECT dataset, count(y) AS label_count, count(DISTINCT y) = 2 AS is_binary, min(y) AS lowest,
        max(y) AS highest, 1 / nullif(max(abs(y)), 0) ^ 2 AS step_scale
 FROM (SELECT dataset, CASE WHEN isfinite(raw) THEN raw END AS y FROM labels) GROUP BY dataset

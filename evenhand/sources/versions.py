@@ -94,6 +94,10 @@ class Draft(Version):
         if not files.rename(pending, _locate(self.spark, self.path(MANIFEST))[1]):
             raise OSError(f"Could not publish {self.folder}.")
 
+    def reopen(self) -> Version:
+        """This version as a reader finds it in storage, even if another has superseded it meanwhile."""
+        return Version(self.spark, self.number, self.folder)
+
 
 def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     """The rows that several versions of one output hold in the table ``name``, as a single scan."""

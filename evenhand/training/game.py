@@ -7,6 +7,7 @@ The multipliers give the next weights. Rows enter only through the sums that the
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from evenhand.training.result import Round, Standing
 from evenhand.training.rules import EQUAL_ERROR, MINIMAX, RELAXED
 from evenhand.training.settings import RunSettings
 
+logger = logging.getLogger(__name__)
+
 
 class Roster:
     """The groups and the population of each split, and the cells that they consist of.
@@ -149,6 +152,7 @@ class Game:
         rounds, records = [], []
         while self.standing.goes_on_to(last_round):
             record = yield from self._play_round()
+            logger.debug("Run %d: %s", self.run_id, self.standing)
             rounds.append(Round(self.run_id, self._fit.model, self.standing))
             if self.settings.records(self.standing.rounds_used, self.standing.settled):
                 records.append(record)

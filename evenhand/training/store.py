@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from evenhand.operators.encoding import Encoding
 from evenhand.operators.prepare import DatasetSpec
-from evenhand.sources.versions import Output
+from evenhand.sources.versions import Output, Version
 from evenhand.training.result import Result
 
 
@@ -32,18 +32,21 @@ class ResultStore:
                 classes=result.classes,
                 reports=list(result.reports),
             )
-        return self.load(name)
+        return _read(draft.reopen())
 
     def load(self, name: str) -> Result:
         """The result last saved under a name. Raises ``FileNotFoundError`` if there is none."""
-        version = self._output(name).current()
-        notes = version.notes
-        return Result(
-            DatasetSpec.from_notes(notes["spec"]),
-            Encoding.from_notes(notes["encoding"]),
-            None if notes["classes"] is None else tuple(notes["classes"]),
-            version.table("runs"),
-            version.table("models"),
-            version.table("history"),
-            {report: version.table(report) for report in notes["reports"]},
-        )
+        return _read(self._output(name).current())
+
+
+def _read(version: Version) -> Result:
+    notes = version.notes
+    return Result(
+        DatasetSpec.from_notes(notes["spec"]),
+        Encoding.from_notes(notes["encoding"]),
+        None if notes["classes"] is None else tuple(notes["classes"]),
+        version.table("runs"),
+        version.table("models"),
+        version.table("history"),
+        {report: version.table(report) for report in notes["reports"]},
+    )

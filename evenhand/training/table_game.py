@@ -8,6 +8,7 @@ type leave the executors. A regression works on the condensed cells and never re
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -35,6 +36,8 @@ from evenhand.training.settings import RunSettings
 
 _ENTRY = ["split_name", "metric", *GROUP]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CellTables:
@@ -226,6 +229,7 @@ class TableGame:
             move = self._largest_move(used) if settings.stop_threshold else float("inf")
             errors = self._state.where(self._weighted).agg(F.max("population_error"), F.max("mixture_error")).first()
             self.standing = Standing(round_no, settings.has_settled(round_no, move, self._training_mass), *errors)
+            logger.debug("Run %d: %s", self.run_id, self.standing)
             rounds += [Round(self.run_id, one, Standing(number)) for number, one in enumerate(passed, first)]
             rounds.append(Round(self.run_id, model, self.standing))
             if settings.records(round_no, self.standing.settled):

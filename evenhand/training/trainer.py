@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -36,9 +37,11 @@ MAX_HISTORY_ROWS = 250_000
 
 AnyGame = Game | TableGame
 
+logger = logging.getLogger(__name__)
+
 
 class Trainer(ABC):
-    """Data laid out for one learner, on which any number of runs can be played. Close it afterwards."""
+    """Data laid out for one learner, on which any number of runs can be played. Use it in a ``with`` block."""
 
     def __init__(self, data: Prepared) -> None:
         self.data, self.spark = data, data.rows.sparkSession
@@ -58,7 +61,8 @@ class Trainer(ABC):
         """Release whatever is cached."""
 
     def models(self, learner: Learner, rounds: Sequence[Round]) -> DataFrame:
-        return models_table(self.spark, learner.name, [(r.run_id, r.standing.rounds_used, r.model) for r in rounds])
+        numbered = [(played.run_id, played.standing.rounds_used, played.model) for played in rounds]
+        return models_table(self.spark, learner.name, numbered)
 
     def result(self, games: Sequence[AnyGame], stretches: Sequence[Stretch], sweep_id: int | None = None) -> Result:
         data, runs = self.data, [(game.run_id, game.settings, game.standing) for game in games]
@@ -132,6 +136,12 @@ def _in_cells(data: Prepared, learner: Learner) -> tuple[DataFrame, tuple[str, .
     return data.rows.select(*named, "features", "label", mass.alias("mass")), tuple(keys)
 
 
+def _cell_limit(spark: SparkSession, learner: Learner, width: int) -> int:
+    """The most cells whose factors and weights may be held in memory."""
+    limit = min(small_row_limit(spark), MAX_FACTOR_BYTES // (8 * (width + 2) ** 2))
+    return min(limit, MAX_CLASSIFIER_CELLS) if learner.is_classifier else limit
+
+
 def lay_out(data: Prepared, settings: RunSettings, factors: DataFrame | None = None) -> Trainer:
     """Split and rescale the data as checked settings ask, and condense it by cell in one scan.
 
@@ -152,11 +162,12 @@ def lay_out(data: Prepared, settings: RunSettings, factors: DataFrame | None = N
     if factors is None:
         factors = as_factors(rows, keys, F.col("mass") if "mass" in data.rows.columns else None)
     cells = condense(factors, keys, width)
-    limit = min(small_row_limit(rows.sparkSession), MAX_FACTOR_BYTES // (8 * (width + 2) ** 2))
-    few = collect_up_to(cells, min(limit, MAX_CLASSIFIER_CELLS) if learner.is_classifier else limit)
-    if few is not None:
+    limit = _cell_limit(rows.sparkSession, learner, width)
+    if (few := collect_up_to(cells, limit)) is not None:
+        logger.info("Training on %r with %d features in %d cells.", data.spec.name, width, len(few))
         wanted_costs = {loss.cost for loss in settings.losses}
         return _FewCellsTrainer(data, Design(learner, few, keys, width, rows, wanted_costs))
+    logger.info("%r has over %d cells, so its weights are kept in tables.", data.spec.name, limit)
     return _ManyCellsTrainer(data, CellTables(rows, cut_lineage(cells), keys, data.spec.groups, width))
 
 

@@ -15,7 +15,7 @@ from evenhand.sources.tables import read_table, stream_table
 from evenhand.sources.versions import Draft
 from evenhand.streaming import keyed_table
 from evenhand.streaming.regression import RefreshedRegression
-from evenhand.streaming.runner import catch_up
+from evenhand.streaming.runner import catch_up, start
 from tests.helpers import assert_same_rows, setting
 
 
@@ -85,6 +85,17 @@ def test_regression_takes_in_new_groups_and_levels_without_the_earlier_files(spa
     assert_same_rows(mixture.read().score(table), expected.score(table), atol=1e-7)
 
 
+def test_state_settings_apply_to_the_query_alone(spark, folder, tmp_path):
+    name = "spark.sql.shuffle.partitions"
+    with setting(spark, name, "1"):
+        spark.conf.unset(name)
+        counts = stream_table(spark, folder, "screenings").groupBy("sex").count()
+        query = start(spark, keyed_table.KeyedTable(spark, str(tmp_path), ["sex"]).follow(counts), availableNow=True)
+        query.awaitTermination()
+        assert spark.conf.get(name, None) is None
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_only_a_regression_can_be_refreshed(spark):
     with pytest.raises(ValueError, match="Only a regression"):
         RefreshedRegression(spark, "unused", datasets.RECIDIVISM, RunSettings(Logistic(), "Log-Loss", 1))

@@ -78,6 +78,35 @@ def test_a_run_worked_by_hand(tiny, cap, early_weights, final_errors):
     np.testing.assert_allclose(path.query("round_no == 2000").mixture_error, final_errors, atol=1e-6)
 
 
+def test_minimax_over_discount_bands_gives_the_values_of_a_recursive_sql_query(spark, data_root):
+    items = spark.read.parquet(str(data_root / "sf0.01" / "lineitem.parquet")).selectExpr(
+        "l_orderkey",
+        "CASE WHEN l_discount < 0.045 THEN 'low' WHEN l_discount < 0.085 THEN 'mid' ELSE 'deep' END AS band",
+        "l_extendedprice / 1e5 AS price",
+        "l_extendedprice * (1 - l_discount) / 1e4 AS revenue",
+    )
+    data = prepare(items, DatasetSpec("revenue", ("l_orderkey",), "revenue", ("band",)))
+    summary = train(data, replace(REGRESSION, rounds=200, scale_step_by_label=False)).group_summary()
+    np.testing.assert_allclose(
+        summary.orderBy("group_value").select("first_error", "mixture_error", "weight").collect(),
+        [[0.070729, 0.063262, 0.318099], [0.034690, 0.039817, 0.478123], [0.013045, 0.010629, 0.203778]],
+        atol=1e-6,
+    )
+
+
+def test_column_names_may_hold_dots_and_blanks(either_way, table):
+    renamed = table.withColumnsRenamed({"id": "row.no", "team": "the.team (a)", "x": "x.1"})
+    spec = replace(PASSED, keys=("row.no",), groups=("the.team (a)",), features=("x.1",))
+    result = train(prepare(renamed, spec), RunSettings(PairedRegression(), "0/1 Loss", rounds=1, test_size=0.5))
+    assert result.group_history().count() == 3 and result.score(renamed).select("`row.no`").count() == 300
+
+
+def test_the_population_may_be_reported_under_another_loss(table):
+    result = train(prepare(table, PASSED), RunSettings(Logistic(), LOG.name, rounds=1, population_loss="0/1 Loss"))
+    overall = result.history.where("group_type = 'population' AND metric = '0/1 Loss'").first().round_error
+    assert set(as_pandas(result.group_history()).population_error) == {overall}
+
+
 def test_a_loose_cap_stops_after_three_rounds_and_a_tight_one_warns(tiny):
     with warnings.catch_warnings():
         warnings.simplefilter("error", UserWarning)
