@@ -68,7 +68,7 @@ class Design:
         cells: pa.Table,
         keys: Sequence[str],
         width: int,
-        rows: DataFrame | None,
+        rows: DataFrame,
         wanted_costs: Set[str] | None = None,
     ) -> None:
         self.wanted_costs = wanted_costs

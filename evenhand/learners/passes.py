@@ -66,8 +66,8 @@ class CachedRows:
     """Rows with ``cell``, ``label``, ``mass`` and ``features``, cached as blocks.
 
     Rows are packed where they are read, and only whole blocks are shuffled. That gives every task the same
-    amount of work, however the groups and files are skewed. The blocks are checkpointed, so a lost executor
-    costs no more than reading its share again.
+    amount of work, however the groups and files are skewed. A retried task might pack its rows into different
+    blocks, so they are checkpointed before the shuffle, and a lost executor's share is rebuilt from there.
     """
 
     def __init__(self, rows: DataFrame, basis: Basis, cell_count: int, row_count: int) -> None:
@@ -75,8 +75,8 @@ class CachedRows:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(math.ceil(values / _MAX_TASK_VALUES), min(cores, math.ceil(values / _MIN_TASK_VALUES)))
         self._shape = (basis, cell_count)
-        packed = rows.select("cell", "label", "mass", "features").mapInArrow(pack, SCHEMA)
-        self._blocks = cut_lineage(packed.repartition(self._tasks)).persist()
+        packed = cut_lineage(rows.select("cell", "label", "mass", "features").mapInArrow(pack, SCHEMA))
+        self._blocks = (packed.repartition(self._tasks) if self._tasks > 1 else packed.coalesce(self._tasks)).persist()
 
     def total(self, kernels: Sequence[Kernel]) -> list[list[np.ndarray]]:
         """One pass: each kernel's arrays, flattened and summed over all rows by a tree of tasks."""

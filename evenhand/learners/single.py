@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from evenhand.learners.design import Design, Learner
 from evenhand.learners.least_squares import Linear, PairedRegression
 from evenhand.learners.model import Model
-from evenhand.operators.factors import as_factors, condense
+from evenhand.operators.factors import condense
 from evenhand.operators.splits import TRAIN
 
 
@@ -30,11 +30,11 @@ def label_class() -> Column:
     return F.when(F.col("label").isin(0, 1), F.col("label").cast("int")).otherwise(-1)
 
 
-def fit_factors(factors: DataFrame, width: int, learner: Learner, rows: DataFrame | None = None) -> Fitted:
-    """Fit to weighted factors. Classifiers also need the ``rows`` behind them."""
+def fit_by_mass(table: DataFrame, width: int, learner: Learner, mass: Column) -> Fitted:
+    """Fit to training rows or factors that each count ``mass`` times. Classifiers need rows."""
     keys = ["split_name", "label_class"] if learner.is_classifier else ["split_name"]
-    cells = condense(factors, keys, width).toArrow()
-    with closing(Design(learner, cells, keys, width, rows)) as design:
+    cells = condense(table, keys, width, mass).toArrow()
+    with closing(Design(learner, cells, keys, width, table.withColumn("mass", mass))) as design:
         (fit,) = design.run([learner.fit(design, np.ones(len(cells)))])
     mean_costs = {kind: float(costs.sum() / design.mass.sum()) for kind, costs in fit.costs.items()}
     return Fitted(fit.model, int(design.row_count.sum()), mean_costs)
@@ -55,4 +55,4 @@ def fit(rows: DataFrame, width: int, learner: Learner, weight: Column, copies: C
         "label",
         (weight * copies).cast("double").alias("mass"),
     )
-    return fit_factors(as_factors(weighted, ["split_name", "label_class"], F.col("mass")), width, learner, weighted)
+    return fit_by_mass(weighted, width, learner, F.col("mass"))

@@ -16,27 +16,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from evenhand.functions.columns import columns, with_plain_names
 from evenhand.functions.scores import dot
 
 # A factor is a dense square, and at this many features takes about 130 MB.
 MAX_WIDTH = 4096
-_BUFFER_BYTES = 32 << 20
+_BUFFER_BYTES = 8 << 20
 # With many cores, a key's factors are first merged in one lane per this many, so that no task gets them all.
 _CORES_PER_LANE = 64
-
-
-def as_factors(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """Each row with ``features`` and ``label`` as a factor of its own, ready for :func:`condense`."""
-    return rows.select(
-        *columns(keys),
-        F.lit(1).cast("long").alias("row_count"),
-        F.lit(1.0).alias("mass"),
-        F.abs("label").alias("label_bound"),
-        F.expr("concat(array(1D), features, array(label))").alias("factor"),
-        *([] if weight is None else [weight.cast("double").alias("weight")]),
-    )
+_FACTOR = (
+    StructType()
+    .add("row_count", "long")
+    .add("mass", "double")
+    .add("label_bound", "double")
+    .add("factor", ArrayType(DoubleType()))
+)
+
+
+def _as_factors(batch: pa.RecordBatch) -> pa.Table:
+    """A batch of rows or factors as factors, with any ``weight`` applied. A row is a factor of its own."""
+    table = dict(zip(batch.schema.names, batch.columns))
+    weight = table.pop("weight").to_numpy() if "weight" in table else None
+    if "factor" in table:
+        values, offsets = table["factor"].flatten().to_numpy(), table["factor"].offsets.to_numpy()
+    else:
+        ones, label = np.ones(len(batch)), table.pop("label").to_numpy()
+        rows = np.column_stack([ones, table.pop("features").flatten().to_numpy().reshape(len(batch), -1), label])
+        values, offsets = rows.ravel(), np.arange(0, rows.size + 1, rows.shape[1], np.int32)
+        table.update(row_count=ones.astype(np.int64), mass=ones, label_bound=np.abs(label))
+    if weight is not None:
+        if not (weight >= 0).all():
+            raise ValueError("This learner needs row weights that aren't negative.")
+        values = values * np.repeat(np.sqrt(weight), np.diff(offsets))
+        table["mass"] = weight * table["mass"]
+    return pa.table({**table, "factor": pa.ListArray.from_arrays(offsets - offsets[0], values)})
 
 
 def _merge(table: pa.Table, keys: list[str], columns_per_row: int) -> pa.Table:
@@ -54,25 +69,12 @@ def _merge(table: pa.Table, keys: list[str], columns_per_row: int) -> pa.Table:
     return pa.table([*merged, pa.array(factors, in_order.type)], schema=table.schema)
 
 
-def _apply_weights(batch: pa.RecordBatch) -> pa.Table:
-    table = {name: batch[name] for name in batch.schema.names}
-    if "weight" in table:
-        weight, factors = table.pop("weight").to_numpy(), table["factor"]
-        if not (weight >= 0).all():
-            raise ValueError("This learner needs row weights that aren't negative.")
-        offsets = factors.offsets.to_numpy()
-        scaled = factors.flatten().to_numpy() * np.repeat(np.sqrt(weight), np.diff(offsets))
-        table["factor"] = pa.ListArray.from_arrays(offsets - offsets[0], scaled, type=factors.type)
-        table["mass"] = pa.array(table["mass"].to_numpy() * weight)
-    return pa.table(table)
-
-
 def _condense_partition(
     keys: list[str], columns_per_row: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pending, fresh_bytes = [], 0
     for batch in batches:
-        pending.append(_apply_weights(batch))
+        pending.append(_as_factors(batch))
         fresh_bytes += batch.nbytes
         if fresh_bytes > max(_BUFFER_BYTES, pending[0].nbytes):
             pending, fresh_bytes = [_merge(pa.concat_tables(pending), keys, columns_per_row)], 0
@@ -80,27 +82,27 @@ def _condense_partition(
         yield from _merge(pa.concat_tables(pending), keys, columns_per_row).to_batches()
 
 
-def condense(factors: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Merge factors of ``width`` features into one per value of ``keys``.
+def condense(table: DataFrame, keys: Sequence[str], width: int, weight: Column | None = None) -> DataFrame:
+    """One ``factor`` per value of ``keys``, from rows with ``width`` ``features`` and a ``label``, or from factors.
 
     The result has the ``row_count``, total ``mass`` and largest absolute label (``label_bound``) of the
-    rows behind each ``factor``. If the input has a ``weight`` column, each factor counts that many times.
+    rows behind each factor. With a ``weight``, each row of the input counts that many times.
     """
     if width > MAX_WIDTH:
         raise ValueError(f"{width} features are too many to condense; the limit is {MAX_WIDTH}.")
-    fields = ["row_count", "mass", "label_bound", "factor"]
-    weight = ["weight"] if "weight" in factors.columns else []
-    renamed = with_plain_names(factors.select(*columns(keys), *fields, *weight), len(keys))
+    inputs = _FACTOR.names if "factor" in table.columns else ["features", "label"]
+    weights = [] if weight is None else [weight.cast("double").alias("weight")]
+    renamed = with_plain_names(table.select(*columns(keys), *inputs, *weights), len(keys))
     plain_keys = renamed.columns[: len(keys)]
     step = partial(_condense_partition, plain_keys, width + 2)
-    schema = renamed.drop("weight").schema.toNullable()
+    schema = StructType(renamed.schema.fields[: len(keys)] + _FACTOR.fields)
 
     condensed = renamed.mapInArrow(step, schema)
-    lanes = factors.sparkSession.sparkContext.defaultParallelism // _CORES_PER_LANE
+    lanes = table.sparkSession.sparkContext.defaultParallelism // _CORES_PER_LANE
     if lanes > 1:
-        lane = F.pmod(F.xxhash64("factor"), F.lit(lanes))
-        condensed = condensed.repartition(*plain_keys, lane).mapInArrow(step, schema)
-    return condensed.repartition(*plain_keys).mapInArrow(step, schema).toDF(*keys, *fields)
+        in_lanes = condensed.withColumn("lane", F.spark_partition_id() % lanes).repartition(*plain_keys, "lane")
+        condensed = in_lanes.drop("lane").mapInArrow(step, schema)
+    return condensed.repartition(*plain_keys).mapInArrow(step, schema).toDF(*keys, *_FACTOR.names)
 
 
 def factor_rows(condensed: DataFrame, width: int) -> DataFrame:

@@ -16,10 +16,11 @@ from evenhand.functions import draws
 from evenhand.functions.columns import columns, is_finite
 from evenhand.functions.scores import dot, hidden_outputs, sigmoid
 from evenhand.learners.model import PROBABILISTIC_LEARNERS, REGRESSION_LEARNER
-from evenhand.operators.factors import as_factors, condense, factor_rows, squared_residual
+from evenhand.operators.factors import condense, factor_rows, squared_residual
 from evenhand.plans.bounded import materialize_and_count
 from evenhand.plans.joins import lookup_join, with_each
 from evenhand.plans.running import running_sums
+from evenhand.plans.workspace import cut_lineage
 
 MODEL = ("mixture_id", "round_no")
 
@@ -87,9 +88,9 @@ def squared_errors(rows: DataFrame, by: Sequence[str], models: DataFrame, width:
 
     The rows are condensed first, so a thousand models cost hardly more than one.
     """
-    condensed = factor_rows(condense(as_factors(rows, by), by, width), width)
+    condensed = cut_lineage(condense(rows, by, width))
     return (
-        with_each(condensed, models)
+        with_each(factor_rows(condensed, width), models)
         .groupBy(*MODEL, *columns(by))
         .agg(
             F.sum("row_count").alias("row_count"),

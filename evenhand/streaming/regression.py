@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from evenhand.functions.columns import column, columns
 from evenhand.operators.encoding import Encoding, category_columns, fit_encoding
-from evenhand.operators.factors import as_factors, condense, factor_rows
+from evenhand.operators.factors import condense, factor_rows
 from evenhand.operators.prepare import DatasetSpec, encode_rows, usable_rows
 from evenhand.operators.splits import TRAIN
 from evenhand.sources.versions import Output
@@ -72,9 +72,10 @@ class RefreshedRegression:
         if stored := states.find(batch_id):
             return stored.table("factors")
         label = column(self.spec.label).cast("double").alias("label")
-        factors = as_factors(batch.select(*columns(keys), numbers.features().alias("features"), label), keys)
+        rows = batch.select(*columns(keys), numbers.features().alias("features"), label)
+        factors = condense(rows, keys, numbers.width)
         if batch_id > 0:
-            factors = factors.unionByName(states.find(batch_id - 1).table("factors"))
+            factors = condense(factors.unionByName(states.find(batch_id - 1).table("factors")), keys, numbers.width)
         with states.publish(batch_id) as draft:
-            draft.write({"factors": condense(factors, keys, numbers.width)})
+            draft.write({"factors": factors})
         return draft.table("factors")

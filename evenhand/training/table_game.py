@@ -20,7 +20,7 @@ from evenhand.functions.columns import columns
 from evenhand.functions.losses import Loss
 from evenhand.learners.design import check_training_rows
 from evenhand.learners.model import Model, models_table
-from evenhand.learners.single import fit, fit_factors
+from evenhand.learners.single import fit, fit_by_mass
 from evenhand.operators.cleaning import recode
 from evenhand.operators.factors import factor_rows, squared_residual
 from evenhand.operators.groups import GROUP, is_population, memberships, over_type
@@ -135,7 +135,7 @@ class TableGame:
     def _fit(self) -> Model:
         data, learner = self._data, self.settings.learner
         if not learner.is_classifier:
-            return fit_factors(self._weighted_cells, data.width, learner).model
+            return fit_by_mass(self._weighted_cells, data.width, learner, F.col("weight")).model
         rows = lookup_join(data.rows, self._cell_weights("weight"), data.keys)
         return fit(rows, data.width, learner, F.col("weight"), copies=F.col("mass")).model
 

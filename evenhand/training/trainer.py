@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.columns import column
 from evenhand.learners.design import Design, Learner
 from evenhand.learners.model import models_table
 from evenhand.learners.single import label_class
-from evenhand.operators.factors import as_factors, condense
+from evenhand.operators.factors import condense
 from evenhand.operators.history import CAP_MARGIN
 from evenhand.operators.prepare import Prepared
 from evenhand.operators.splits import TRAIN
@@ -159,9 +159,8 @@ def lay_out(data: Prepared, settings: RunSettings, factors: DataFrame | None = N
         data = data.rescaled()
 
     rows, keys = _in_cells(data, learner)
-    if factors is None:
-        factors = as_factors(rows, keys, F.col("mass") if "mass" in data.rows.columns else None)
-    cells = condense(factors, keys, width)
+    mass = F.col("mass") if "mass" in data.rows.columns else None
+    cells = condense(rows, keys, width, mass) if factors is None else condense(factors, keys, width)
     limit = _cell_limit(rows.sparkSession, learner, width)
     if (few := collect_up_to(cells, limit)) is not None:
         logger.info("Training on %r with %d features in %d cells.", data.spec.name, width, len(few))

@@ -38,7 +38,7 @@ def test_condensed_factors_keep_every_sum_of_products(spark, table, monkeypatch)
     monkeypatch.setattr(factors, "_BUFFER_BYTES", 1)
     rows = table(X, REAL).withColumn("the.key", F.when(F.col("label") > 0, F.floor("label")))
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "17"):
-        condensed = factors.condense(factors.as_factors(rows, ["the.key"], F.col("weight")), ["the.key"], 3).collect()
+        condensed = factors.condense(rows, ["the.key"], 3, F.col("weight")).collect()
     assert sum(group.row_count for group in condensed) == 600
     for key, row_count, mass, label_bound, factor in condensed:
         own = REAL <= 0 if key is None else np.floor(REAL) == key
