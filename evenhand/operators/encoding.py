@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from decimal import Decimal
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,6 @@ from evenhand.plans.bounded import collect_up_to
 
 # Feature vectors are dense, so a table with more levels than this is refused rather than encoded.
 MAX_LEVELS = 100_000
-# Up to this many levels, a column's comparisons are spelled out; beyond it they are a loop.
-_MAX_UNROLLED_LEVELS = 64
 _COUNT_SKETCH_BITS = 14
 
 
@@ -62,18 +61,26 @@ class Source:
     def _text(self) -> str:
         return f"CAST({quoted(self.column)} AS STRING)"
 
-    def entries_sql(self) -> list[str] | str:
-        """One SQL expression per entry, or a single array expression if the entries are many."""
-        if self.length is not None:
-            return f"CAST({quoted(self.column)} AS ARRAY<DOUBLE>)"
+    @property
+    def is_single(self) -> bool:
+        """Whether the column gives one number, rather than an array of them."""
+        return self.length is None and len(self.entry_levels) == 1
+
+    def number_sql(self) -> str:
+        """The entry of a single source."""
         if self.levels is None and self.indicator is None:
-            return [f"CAST({quoted(self.column)} AS DOUBLE)"]
-        if self.entry_levels == (None,):
-            return ["0D"]
-        levels = [_text_literal(level) for level in self.entry_levels]
-        if len(levels) > _MAX_UNROLLED_LEVELS:
-            return f"transform(array({', '.join(levels)}), _level -> CAST({self._text} = _level AS DOUBLE))"
-        return [f"CAST({self._text} = {level} AS DOUBLE)" for level in levels]
+            return f"CAST({quoted(self.column)} AS DOUBLE)"
+        (level,) = self.entry_levels
+        return "0D" if level is None else f"CAST({self._text} = {_text_literal(level)} AS DOUBLE)"
+
+    def array_sql(self) -> str:
+        """The entries of any other source."""
+        if self.levels is None:
+            return f"CAST({quoted(self.column)} AS ARRAY<DOUBLE>)"
+        # Every one-hot vector is a window on one constant array, so the code doesn't grow with the levels.
+        count, levels = len(self.levels), ", ".join(map(_text_literal, self.levels))
+        one_among_zeros = f"concat(array_repeat(0D, {count}), array(1D), array_repeat(0D, {count}))"
+        return f"slice({one_among_zeros}, {count + 2} - int(array_position(array({levels}), {self._text})), {count})"
 
 
 @dataclass(frozen=True)
@@ -97,18 +104,13 @@ class Encoding:
         return vector if self.divisors is None else divide(vector, self.divisors)
 
     def _arrays_sql(self) -> Iterator[str]:
-        entries: list[str] = []
-        for source in self.sources:
-            sql = source.entries_sql()
-            if isinstance(sql, list):
-                entries += sql
-                continue
-            if entries:
-                yield f"array({', '.join(entries)})"
-                entries = []
-            yield sql
-        if entries or not self.sources:
-            yield f"CAST(array({', '.join(entries)}) AS ARRAY<DOUBLE>)"
+        for is_single, sources in groupby(self.sources, lambda source: source.is_single):
+            if is_single:
+                yield f"array({', '.join(source.number_sql() for source in sources)})"
+            else:
+                yield from (source.array_sql() for source in sources)
+        if not self.sources:
+            yield "CAST(array() AS ARRAY<DOUBLE>)"
 
     def unseen_count(self) -> Column:
         """In how many category columns a row has a level that the encoding doesn't know."""

@@ -71,9 +71,9 @@ def count_classes(rows: DataFrame, group_types: Sequence[str], label: Column) ->
 def list_groups(rows: DataFrame, group_types: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Every group's ``group_id``, ``row_count`` and ``row_share`` within its type.
 
-    Ids count from 0 in order of first appearance, which is the order of the rows' ``keys``.
+    Ids count from 0 in order of first appearance, which is the order of the rows' ``keys``, and then by name.
     """
-    key = column(keys[0]) if len(keys) == 1 else F.struct(*columns(keys))
+    key = column(keys[0]) if len(keys) == 1 else F.struct(*columns(keys), "group_value")
     groups, group_count = materialize_and_count(
         memberships(rows, group_types)
         .groupBy(*GROUP)

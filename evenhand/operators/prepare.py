@@ -28,9 +28,10 @@ class DatasetSpec:
 
     Attributes:
         name: The name under which the prepared data is stored.
-        keys: The columns that identify a row. They are never features.
         label: The column to predict.
         groups: The group types.
+        keys: The columns that identify a row. They are never features. Without any, a row's contents decide
+            whether it is held out or sampled, and groups are numbered by name.
         features: The columns to predict from, in order. Empty means all. The label is always left out.
         groups_as_features: Whether group columns among the features stay there.
         categorical: Number columns that hold category codes.
@@ -42,9 +43,9 @@ class DatasetSpec:
     """
 
     name: str
-    keys: tuple[str, ...]
     label: str
     groups: tuple[str, ...]
+    keys: tuple[str, ...] = ()
     features: tuple[str, ...] = ()
     groups_as_features: bool = False
     categorical: tuple[str, ...] = ()
@@ -71,8 +72,8 @@ class DatasetSpec:
             raise ValueError(f"The description of {self.name!r} names missing columns: {missing}.")
         if reserved := sorted({*self.keys, *self.groups}.intersection(RESERVED_NAMES)):
             raise ValueError(f"Rename the key or group columns {reserved}; prepared data uses these names.")
-        if not self.keys or not self.groups:
-            raise ValueError(f"The description of {self.name!r} needs a key and a group column.")
+        if not self.groups:
+            raise ValueError(f"The description of {self.name!r} needs a group column.")
 
 
 @dataclass(frozen=True)
@@ -93,10 +94,15 @@ class Prepared:
     def is_binary(self) -> bool:
         return self.classes is not None
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns that random draws of rows go by."""
+        return self.spec.keys or (*self.spec.groups, "features", "label")
+
     def with_holdout(self, test_size: float, seed: int) -> Prepared:
         """Hold out a share of every group, or of all rows if several group types overlap."""
         strata = self.spec.groups if len(self.spec.groups) == 1 else ()
-        marked = hold_out(self.rows.drop("split_name"), self.spec.keys, test_size, seed, strata)
+        marked = hold_out(self.rows.drop("split_name"), self.identity, test_size, seed, strata)
         return replace(self, rows=marked.drop("stratum_rows", "validation_rows"))
 
     def rescaled(self) -> Prepared:

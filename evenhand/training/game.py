@@ -28,7 +28,14 @@ logger = logging.getLogger(__name__)
 class Roster:
     """The groups and the population of each split, and the cells that they consist of.
 
-    They are numbered so that the ``weighted`` groups, those of the training split, come first, type by type.
+    Attributes:
+        numbers: Each entry's number, by split, type and value. The training groups come first, type by type.
+        names: The same as a table, in order of number.
+        weighted: The slice of the training groups, which are the ones that have weights.
+        population: For each entry, the number of its split's population.
+        groups_of_training_cells: For each group type, the number of every training cell's group.
+        mass: The total mass of each entry's rows.
+        share: That mass as a share of the split's.
     """
 
     def __init__(self, design: Design, group_types: tuple[str, ...]) -> None:
@@ -58,7 +65,18 @@ class Roster:
         return reduction.reduceat(per_group, self._type_starts)[self._type]
 
 
+class _Weights(NamedTuple):
+    """The groups' multipliers and weights, the weight of a row in each cell, and whether that was shifted up."""
+
+    multipliers: np.ndarray
+    groups: np.ndarray
+    cells: np.ndarray
+    shifted: bool
+
+
 class _Record(NamedTuple):
+    """What the history keeps of a round."""
+
     round_no: int
     round_error: np.ndarray
     mixture_error: np.ndarray
@@ -85,11 +103,11 @@ class Game:
         self._mixture = np.zeros_like(self._denominators)
         self._fit: Fit | None = None
         self._largest_move = np.inf
-        self._set_multipliers(np.zeros(roster.weighted.stop))
+        self._weights = self._weigh(np.zeros(roster.weighted.stop))
 
     def restore(self, standing: Standing, last_round: DataFrame) -> None:
         """Continue after a stored round, given its rows of the history."""
-        multipliers = np.zeros_like(self._multipliers)
+        multipliers = np.zeros_like(self._weights.multipliers)
         metrics = [loss.name for loss in self._losses]
         for row in last_round.head(self._mixture.size):
             entry = self._roster.numbers[row.split_name, row.group_type, row.group_value]
@@ -97,10 +115,9 @@ class Game:
             if row.multiplier is not None:
                 multipliers[entry] = row.multiplier
         self.standing = standing
-        self._set_multipliers(multipliers)
+        self._weights = self._weigh(multipliers)
 
-    def _set_multipliers(self, multipliers: np.ndarray) -> None:
-        """Derive the groups' weights, and from them the weight of a row in each cell."""
+    def _weigh(self, multipliers: np.ndarray) -> _Weights:
         roster, settings, training = self._roster, self.settings, self._design.training
         share = roster.share[roster.weighted]
         if settings.mode == MINIMAX:
@@ -117,16 +134,17 @@ class Game:
             per_row = 1 / self._training_mass + self._counted[0][training] * extra[groups].sum(axis=0) / len(groups)
         else:
             per_row = (weights / roster.mass[roster.weighted])[groups].sum(axis=0) / len(groups)
-        self._shifted = settings.shifts_weights and per_row.min() < 0
-        self._multipliers, self._group_weights = multipliers, weights
-        self._cell_weights = np.zeros(len(training))
-        self._cell_weights[training] = per_row - per_row.min() if self._shifted else per_row
+        shifted = settings.shifts_weights and per_row.min() < 0
+        cells = np.zeros(len(training))
+        cells[training] = per_row - per_row.min() if shifted else per_row
+        return _Weights(multipliers, weights, cells, shifted)
 
     def _play_round(self) -> Passes[_Record]:
-        roster, settings, round_no = self._roster, self.settings, self.standing.rounds_used + 1
-        used, shifted = self._cell_weights, self._shifted
+        roster, settings, used = self._roster, self.settings, self._weights
+        round_no = self.standing.rounds_used + 1
+        # Under a cap that every group meets the weights stand still, and the last model is the answer again.
         if self._largest_move > 0:
-            self._fit = yield from settings.learner.fit(self._design, used, self._fit)
+            self._fit = yield from settings.learner.fit(self._design, used.cells, self._fit)
         costs = self._fit.costs
         totals = np.array([roster.total(costs[loss.cost] * mask) for loss, mask in zip(self._losses, self._counted)])
         errors = totals / self._divisors
@@ -135,17 +153,17 @@ class Game:
         population = roster.population[0]
         target = totals[0, population] / self._training_mass if settings.mode == EQUAL_ERROR else settings.cap or 0
         excess = np.where(self._measurable, errors[0, roster.weighted] - target, 0)
-        multipliers = self._multipliers + settings.step(round_no, self._design.label_bound) * excess
-        self._set_multipliers(np.maximum(multipliers, 0) if settings.mode == RELAXED else multipliers)
+        multipliers = used.multipliers + settings.step(round_no, self._design.label_bound) * excess
+        self._weights = self._weigh(np.maximum(multipliers, 0) if settings.mode == RELAXED else multipliers)
 
-        self._largest_move = np.abs(self._cell_weights - used).max()
+        self._largest_move = np.abs(self._weights.cells - used.cells).max()
         self.standing = Standing(
             round_no,
             settings.has_settled(round_no, self._largest_move, self._training_mass),
             float(self._mixture[self._population_losses[0], population]),
             float(np.fmax.reduce(self._mixture[0, roster.weighted])),
         )
-        return _Record(round_no, errors, self._mixture, self._group_weights, self._multipliers, shifted)
+        return _Record(round_no, errors, self._mixture, self._weights.groups, self._weights.multipliers, used.shifted)
 
     def play(self, last_round: int) -> Passes[tuple[list[Round], list[pa.Table]]]:
         """Play up to ``last_round``, or until the weights settle. Returns the rounds and their history."""

@@ -6,12 +6,21 @@ import json
 from dataclasses import asdict, replace
 
 from evenhand.operators.prepare import Prepared
-from evenhand.sources.versions import Output, read_together
+from evenhand.sources.versions import Output, Version, read_together
 from evenhand.training.result import Result, Standing, runs_table
 from evenhand.training.settings import RunSettings
 from evenhand.training.trainer import lay_out, warn_if_infeasible
 
 
+def _stored_rounds(output: Output, identity: str) -> list[Version]:
+    stored = output.versions()
+    if stored and stored[-1].notes["identity"] != identity:
+        raise ValueError(f"The rounds at {output.path} belong to other data or settings.")
+    if [version.number for version in stored] != list(range(1, len(stored) + 1)):
+        raise FileNotFoundError(f"Some of the finished rounds are missing from {output.path}.")
+    return stored
+
+
 def train_resumably(data: Prepared, settings: RunSettings, path: str, stop_after: int | None = None) -> Result:
     """Train the rounds that ``path`` doesn't hold yet, up to ``stop_after`` if given, and return all so far.
 
@@ -23,9 +32,7 @@ def train_resumably(data: Prepared, settings: RunSettings, path: str, stop_after
     last_round = min(settings.rounds, stop_after or settings.rounds)
     output = Output(spark, path)
     identity = json.dumps([asdict(data.spec), asdict(data.encoding), settings.to_notes()], sort_keys=True)
-    stored = output.versions()
-    if stored and stored[-1].notes["identity"] != identity:
-        raise ValueError(f"The rounds at {path} belong to other data or settings.")
+    stored = _stored_rounds(output, identity)
 
     with lay_out(data, settings) as trainer:
         game = trainer.new_game(0, settings)

@@ -17,6 +17,6 @@ def sample_groups(data: Prepared, size: int, seed: int) -> Prepared:
     The groups keep the shares they have in the whole table, so training on the sample aims at the same
     mixture, and small groups are measured as precisely as large ones.
     """
-    sample = sample_strata(data.rows, data.spec.keys, data.spec.groups, size, seed)
+    sample = sample_strata(data.rows, data.identity, data.spec.groups, size, seed)
     weighted = sample.withColumn("mass", F.col("stratum_rows") / F.col("sample_rows"))
     return replace(data, rows=cut_lineage(weighted.drop("stratum_rows", "sample_rows")))

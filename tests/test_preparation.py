@@ -46,7 +46,7 @@ def test_subgroups_are_dropped_by_text_and_one_level_gives_a_zero(people):
         ({"features": ("sex", "height")}, "missing columns"),
         ({"drop_groups": ("shoe@9",)}, "missing columns"),
         ({"drop_groups": ("sex",)}, "column@value"),
-        ({"groups": ()}, "needs a key and a group"),
+        ({"groups": ()}, "needs a group"),
         ({"drop_incomplete": False}, "null, NaN or infinite"),
         ({"features": ("sex",)}, "neither a number nor two-valued"),
     ],
@@ -82,7 +82,7 @@ def test_divisors_are_the_powers_of_ten_below_the_largest_magnitudes(spark):
 
 def test_scales_come_from_the_training_rows_alone(spark):
     table = spark.createDataFrame([(1, "a", 50.0, 1.0), (2, "a", 7000.0, 2.0)], ["id", "team", "x", "y"])
-    data = prepare(table, DatasetSpec("scales", ("id",), "y", ("team",)))
+    data = prepare(table, DatasetSpec("scales", "y", ("team",), ("id",)))
     split = replace(data, rows=data.rows.withColumn("split_name", F.expr("IF(id = 1, 'train', 'validation')")))
     assert vectors(split.rescaled().rows) == [[5.0], [700.0]]
 

@@ -85,7 +85,7 @@ def test_a_stored_data_set_is_served_without_its_source_and_never_overwritten(sp
     assert (stored.spec, stored.encoding, stored.classes) == (SPEC, fresh.encoding, (False, True))
     assert {tuple(row) for row in store.groups("people").collect()} == {("team", f"t{n}", n, 6, 0.5) for n in (0, 1)}
     with pytest.raises(ValueError, match="different description"):
-        store.load_or_prepare(DatasetSpec("people", ("id",), "grade", ("team",)), lambda: people)
+        store.load_or_prepare(DatasetSpec("people", "grade", ("team",), ("id",)), lambda: people)
 
 
 def test_the_generated_table_has_the_promised_distribution(spark, folder):

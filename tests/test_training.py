@@ -37,7 +37,7 @@ from tests.helpers import as_pandas, assert_same_rows, count_jobs, setting
 pytestmark = pytest.mark.filterwarnings("ignore::UserWarning")
 
 REGRESSION = RunSettings(Linear(), "MSE", rounds=3)
-SCORE = DatasetSpec("score", ("id",), "score", ("team", "site"), ("x", "z"), detect_classes=False)
+SCORE = DatasetSpec("score", "score", ("team", "site"), ("id",), ("x", "z"), detect_classes=False)
 PASSED = replace(SCORE, name="passed", label="passed", classes=(0, 1))
 
 
@@ -62,7 +62,7 @@ def table(spark, people, tmp_path_factory):
 def tiny(spark):
     """Three labels of 0 in group A and one of 1 in group B, with nothing to predict them from."""
     rows = spark.range(4).selectExpr("id", "IF(id < 3, 'A', 'B') AS team", "7 AS x", "double(id = 3) AS y")
-    return prepare(rows, DatasetSpec("tiny", ("id",), "y", ("team",), detect_classes=False))
+    return prepare(rows, DatasetSpec("tiny", "y", ("team",), ("id",), detect_classes=False))
 
 
 @pytest.mark.parametrize(
@@ -85,7 +85,7 @@ def test_minimax_over_discount_bands_gives_the_values_of_a_recursive_sql_query(s
         "l_extendedprice / 1e5 AS price",
         "l_extendedprice * (1 - l_discount) / 1e4 AS revenue",
     )
-    data = prepare(items, DatasetSpec("revenue", ("l_orderkey",), "revenue", ("band",)))
+    data = prepare(items, DatasetSpec("revenue", "revenue", ("band",), ("l_orderkey",)))
     summary = train(data, replace(REGRESSION, rounds=200, scale_step_by_label=False)).group_summary()
     np.testing.assert_allclose(
         summary.orderBy("group_value").select("first_error", "mixture_error", "weight").collect(),
@@ -282,6 +282,21 @@ def test_the_configured_experiments_all_run(spark, folder):
     assert (runs[["rounds_used", "population_error", "worst_group_error"]] > 0).all(axis=None)
 
 
+def test_the_command_line_trains_on_a_csv_file_without_a_key(spark, people, tmp_path):
+    people.drop(columns=["id", "passed"]).to_csv(tmp_path / "people.csv", sep=";", index=False)
+    experiment = {
+        "name": "scores",
+        "source": {"format": "csv", "path": str(tmp_path / "people.csv")},
+        "dataset": {"name": "people", "label": "score", "groups": ["team"]},
+        "settings": {"learner": "linear", "loss": "MSE", "rounds": 5, "test_size": 0.25},
+    }
+    (tmp_path / "experiment.json").write_text(json.dumps(experiment))
+    cli.main([str(tmp_path / "experiment.json"), str(tmp_path)])
+    summary = ResultStore(spark, f"{tmp_path}/results").load("scores").group_summary()
+    held_out = dict(summary.where("split_name = 'validation'").select("group_value", "row_count").collect())
+    assert held_out == np.ceil(people.team.value_counts() / 4).to_dict()
+
+
 def test_the_command_line_runs_the_example(spark, tmp_path, capsys):
     cli.main([str(Path(__file__).parents[1] / "examples" / "generated_sweep.json"), str(tmp_path)])
     assert capsys.readouterr().out.count("relaxed") == 4
