@@ -106,3 +106,12 @@ SELECT sweep_id, split_name, metric,
        run_id, x AS population_error, y AS worst_group_error
 FROM points AS p WHERE {on_frontier(_SAME_SWEEP)}
 """
+
+VALIDATION_GAP = f"""
+WITH own AS (SELECT * FROM ({MIXTURE_ERROR_CURVES}) JOIN run_settings USING (run_id) WHERE metric = loss)
+SELECT run_id, group_type, group_value, count(*) AS rounds_counted, avg(t.round_error) AS train_error,
+       avg(v.round_error) AS validation_error, validation_error - train_error AS gap
+FROM own AS t JOIN own AS v USING (run_id, group_type, group_value, round_no)
+WHERE t.split_name = 'train' AND v.split_name = 'validation'
+GROUP BY run_id, group_type, group_value
+"""
