@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
     differ from machine to machine, so there the setting is required.
     """
     context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if named:
+        if urlparse(named).path.rstrip("/") not in (context.getCheckpointDir() or ""):
+            context.setCheckpointDir(named)
+        return named.rstrip("/")
     if context.getCheckpointDir() is None:
-        if not named and not is_single_machine(spark):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="evenhand-"))
-    return (named or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="evenhand-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -42,7 +42,7 @@ class KeyedTable:
         """Insert or replace rows. Doing so twice with the same rows changes nothing."""
         live = self._live_versions()
         compact = len(live) > MAX_CHANGE_SETS
-        with self._output.publish() as draft:
+        with self._output.publish(live[-1].number + 1 if live else 1) as draft:
             rows = changes.withColumn("_version", F.lit(draft.number))
             draft.write({"rows": self._newest(read_together(live, "rows").unionByName(rows)) if compact else rows})
             draft.notes["whole"] = compact or not live

@@ -64,6 +64,15 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
+def lose_executor_state(spark: SparkSession) -> None:
+    """Forget all cached blocks and shuffle outputs, as happens when the executor that held them is lost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in context.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs an action starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

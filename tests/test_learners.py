@@ -4,15 +4,17 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from evenhand import Linear, Logistic, Network, Perceptron, fit
+from evenhand import Linear, Logistic, Network, PairedRegression, Perceptron, fit
 from evenhand.learners import ConvergenceError, blocks, network, passes
 from evenhand.learners.basis import Basis
+from evenhand.learners.spark_ml import PairedRegressors
 from evenhand.operators import factors
 from tests import brute_force
 from tests.brute_force import with_ones
-from tests.helpers import setting
+from tests.helpers import as_pandas, lose_executor_state, setting
 
 DICE = np.random.default_rng(11)
 X = DICE.normal(size=(600, 3))
@@ -97,6 +99,13 @@ def test_penalized_logistic_regression_agrees_with_spark_ml(table, penalty):
     assert ours.mean_costs["log"] == pytest.approx(plain_loss + added / strength)
 
 
+def test_paired_regression_with_signed_weights_equals_two_spark_ml_regressions(table):
+    rows = table(X, BINARY, WEIGHTS - 0.5)
+    scored = as_pandas(PairedRegressors.fit(LinearRegression(), rows, F.col("weight")).score(rows))
+    expected = fitted(rows, PairedRegression()).model.scores(X)
+    np.testing.assert_allclose(scored[["score", "prediction"]].T, [expected, expected > 0], atol=1e-9)
+
+
 def test_partial_sums_are_added_in_a_tree(spark, table, monkeypatch):
     expected = fitted(table(X, BINARY), Logistic()).model.output
     monkeypatch.setattr(blocks, "_ROWS_PER_BLOCK", 20)
@@ -105,6 +114,18 @@ def test_partial_sums_are_added_in_a_tree(spark, table, monkeypatch):
     np.testing.assert_allclose(fitted(table(X, BINARY), Logistic()).model.output, expected, atol=1e-12)
 
 
+def test_a_fit_survives_losing_its_cache_and_shuffles_before_every_pass(spark, table, monkeypatch):
+    expected, total = fitted(table(X, BINARY), Logistic()).model.output, passes.CachedRows.total
+
+    def total_after_a_loss(cached, kernels):
+        lose_executor_state(spark)
+        return total(cached, kernels)
+
+    monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 800)
+    monkeypatch.setattr(passes.CachedRows, "total", total_after_a_loss)
+    np.testing.assert_allclose(fitted(table(X, BINARY), Logistic()).model.output, expected, atol=1e-12)
+
+
 def test_a_fit_that_does_not_converge_fails(table):
     with pytest.raises(ConvergenceError):
         fitted(table(X, BINARY), Logistic(max_passes=2))
