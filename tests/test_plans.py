@@ -1,3 +1,4 @@
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -41,7 +42,8 @@ def test_few_but_heavy_rows_are_not_small(spark, monkeypatch):
 def test_with_each_pairs_every_row_with_every_item(spark, either_way, skewed, item_count):
     items = spark.range(item_count).selectExpr("id AS item", "array(id / 3, double('nan')) AS numbers")
     pairs = with_each(skewed, items)
-    assert_same_rows(pairs, skewed.crossJoin(items))
+    expected = [(*row, *item) for row, item in product(skewed.collect(), items.collect())]
+    assert_same_rows(pairs, spark.createDataFrame(expected, "id long, key long, item long, numbers array<double>"))
     assert "Cartesian" not in plan_of(pairs) and "NestedLoop" not in plan_of(pairs)
 
 
