@@ -86,6 +86,18 @@ def salted_join(rows: DataFrame, totals: DataFrame, key: str, count: str, salt:
     return dealt.join(copied.drop("_lanes").hint("merge"), [key, "_lane"]).drop("_lane")
 
 
+def one_row_per(table: DataFrame, key: Column) -> DataFrame:
+    """The columns ``key`` and ``row``, which is a struct of one of the table's rows with that key."""
+    return table.select(key.alias("key"), F.struct("*").alias("row")).groupBy("key").agg(F.first("row").alias("row"))
+
+
+def bounded_sample(table: DataFrame, ticket: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest ``ticket``, a 64-bit hash. Most rows are ruled out where they are read."""
+    share = 2 * size / max(table.count(), 1)
+    likely = table.where(ticket < int((share - 0.5) * 2**64)) if share < 1 else table
+    return likely.orderBy(ticket).limit(size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

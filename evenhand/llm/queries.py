@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.llm.decontamination import find_leaks
 from evenhand.llm.frames import text_or_empty
+from evenhand.llm.hilbert_shards import assign_shards, stored_size
 from evenhand.llm.jaccard_join import jaccard_join
+from evenhand.llm.license_scan import fit_license_model, scan_licenses
+from evenhand.llm.line_dedup import remove_repeated_lines
+from evenhand.llm.mixing import Recipe, mix_sources, repeating_weights
+from evenhand.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, scan_secrets
 from evenhand.llm.suffix_dedup import remove_repeats
+from evenhand.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
 }
+SHARD_DIMENSIONS = ("source", "lang", "n_chars")
+N_SHARDS = 24
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The third of the documents whose labels are never learned from, so that they can measure a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> ToxicityModel:
+    return fit_toxicity(docs, read_table(spark, folder, "labels").where(~is_held_out()))
+
+
+def training_recipe(whole_documents: bool = False) -> Recipe:
+    """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn, and none read more than twice."""
+    return Recipe(repeating_weights(5, 2, 1), share=1.5, max_epochs=2, whole_documents=whole_documents)
+
+
 def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 50-byte string that an earlier document has is removed."""
     cleaned = remove_repeats(read_table(spark, folder, "documents"), min_length=50)
@@ -36,3 +59,69 @@ def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates and its number of links, at 80% of their five-word shingles."""
     return jaccard_join(read_table(spark, folder, "documents"), width=5, similarity=0.8)
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a grammar tuned on the labels that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return score_toxicity(docs, toxicity_model(spark, folder, docs)).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "n_clauses"
+    )
+
+
+def mix_to_target_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from each document, and in which shards they lie."""
+    return mix_sources(read_table(spark, folder, "documents"), training_recipe()).report()
+
+
+def shard_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 24 shards of equal bytes, clustered by source, language and length."""
+    measured = read_table(spark, folder, "documents").select(
+        "doc_id", *SHARD_DIMENSIONS, stored_size().alias("size"), F.crc32(text_or_empty()).alias("text_crc32")
+    )
+    return assign_shards(measured, SHARD_DIMENSIONS, N_SHARDS, F.col("size")).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
+    )
+
+
+def remove_repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the runs of three or more lines that the corpus has had before."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"), min_lines=3)
+    return cleaned.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", "text")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document. A document counts as a repository, and its source as the owner."""
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("findings", lambda finding: finding[field].isin(*values))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return scan_secrets(read_table(spark, folder, "documents"), F.col("doc_id"), F.col("source")).select(
+        "doc_id",
+        *[F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(having("kind", *BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        *[F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in (LIVE, EXAMPLE)],
+    )
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the benchmark items that it holds with up to a tenth of their characters edited."""
+    found = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), error_rate=0.1)
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.col("leaks.distance").alias("distances"),
+    )
+
+
+def identify_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document declares, and the paragraphs that do so."""
+    docs = read_table(spark, folder, "documents")
+    return scan_licenses(docs, fit_license_model(docs)).select("doc_id", "licenses", "notices")
