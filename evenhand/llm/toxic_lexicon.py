@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenhand.llm import arrays
@@ -41,8 +41,8 @@ SEED_STRENGTH = 0.9
 STEM_LENGTHS = range(4, 11)
 # An insult must make a text this many times as likely to be toxic, in odds.
 MIN_ODDS_RATIO = 6.0
-# A stem must have this many toxic uses that no longer entry explains.
-MIN_OWN_USES = 3
+# A stem must have this many toxic uses that no longer entry explains, or branch into this many and nothing clean.
+MIN_SUPPORT = 3
 TOKEN_CHUNK_BYTES = 2 << 20
 
 
@@ -60,7 +60,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     The patterns run once per distinct run of non-blank characters, rather than over the whole text.
     """
     lines = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
-    runs = pc.utf8_split_whitespace(pc.replace_substring(lines, "\n", " ¶ "))
+    runs = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.replace_substring(lines, "\n", " ¶ ")))
     distinct = runs.flatten().dictionary_encode()
     spelled = pc.replace_substring(pc.utf8_lower(distinct.dictionary), "’", "'")
     has_marks = pc.invert(pc.utf8_is_alnum(spelled))
@@ -109,21 +109,30 @@ def learn_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
             return Lexicon()
         base_rate = toxic_uses / (toxic_uses + clean_uses)
         candidates = _significant_entries(words, base_rate, math.log(n_words)).limit(max_entries).collect()
+    return _most_specific(candidates, base_rate)
 
+
+def _most_specific(candidates: Sequence[Row], base_rate: float) -> Lexicon:
+    """Take words and then ever shorter stems, judging each stem by the uses that the entries before it leave."""
     found: dict[bool, dict[str, float]] = {False: dict(Lexicon().words), True: {}}
-    toxic_explained, clean_explained = Counter(), Counter()
-    for entry, is_stem, toxic, clean in sorted(candidates, key=lambda row: (row.is_stem, -len(row.entry))):
-        if is_stem:
-            toxic, clean = toxic - toxic_explained[entry], clean - clean_explained[entry]
-        if toxic >= MIN_OWN_USES and _is_telling(toxic, clean, base_rate):
-            found[is_stem][entry] = max(0.0, (toxic / (toxic + clean + 1) - base_rate) / (1 - base_rate))
-            for stem in {entry[:length] for length in STEM_LENGTHS}:
-                toxic_explained[stem] += toxic
-                clean_explained[stem] += clean
+    toxic_explained, clean_explained, branches = Counter(), Counter(), defaultdict(set)
+    for entry, is_stem, all_toxic, all_clean in sorted(candidates, key=lambda row: (row.is_stem, -len(row.entry))):
+        toxic, clean = all_toxic - is_stem * toxic_explained[entry], all_clean - is_stem * clean_explained[entry]
+        if toxic >= MIN_SUPPORT and _is_telling(toxic, clean, base_rate):
+            precision = toxic / (toxic + clean + 1)
+        elif len(branches[entry]) >= MIN_SUPPORT and not clean:
+            precision = all_toxic / (all_toxic + all_clean + 1)
+        else:
+            continue
+        found[is_stem][entry] = max(0.0, (precision - base_rate) / (1 - base_rate))
+        for stem in {entry[:length] for length in STEM_LENGTHS}:
+            toxic_explained[stem] += toxic
+            clean_explained[stem] += clean
+            branches[stem].add(entry[: len(stem) + 1])
     return Lexicon(words=found[False], stems=found[True])
 
 
-def _is_telling(toxic, clean, base_rate: float):
+def _is_telling(toxic: int | Column, clean: int | Column, base_rate: float) -> bool | Column:
     return toxic * (1 - base_rate) >= clean * base_rate * MIN_ODDS_RATIO
 
 

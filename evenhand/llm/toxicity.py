@@ -155,7 +155,7 @@ def _calibrate(
 def _fit_link(
     features: np.ndarray, toxic: np.ndarray, counts: np.ndarray, prior: np.ndarray
 ) -> tuple[float, tuple[float, ...]]:
-    """Logistic regression by damped Newton steps. Evidence may never lower a score, so its weights stay at 0 or more."""
+    """Logistic regression by damped Newton steps. Evidence never lowers a score: its weights stay at 0 or more."""
 
     def cost(link: np.ndarray) -> float:
         margins = features @ link
