@@ -32,6 +32,7 @@ _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permi[st]|public domain|distribu
 
 EXAMPLES_PER_FAMILY = 300
 HELD_OUT_ONE_IN = 5
+NEUTRAL_IN_FAMILIES = 5
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 UNKNOWN_BIASES = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 # Calibration doubts each label this much, so that perfectly separated examples don't drive it to certainty.
@@ -79,7 +80,9 @@ def scan_licenses(
             fields = [number.alias("paragraph"), families[family].alias("family"), probability.alias("probability")]
             found = let(
                 _similarity(paragraph, template_pairs[family]),
-                lambda share: F.struct(*fields, share.alias("similarity"), (share >= min_similarity).alias("confirmed")),
+                lambda share: F.struct(
+                    *fields, share.alias("similarity"), (share >= min_similarity).alias("confirmed")
+                ),
             )
             return F.when((family > 0) & (probability >= min_probability), found)
 
@@ -101,11 +104,13 @@ def fit_license_model(
     """
     templates = {UNKNOWN: [], **(templates or license_templates.templates())}
     families = list(templates)
-    uses = Counter(gram for texts in templates.values() for words in map(_words_of, texts) for gram in words + _pairs(words))
+    uses = Counter(
+        gram for texts in templates.values() for words in map(_words_of, texts) for gram in words + _pairs(words)
+    )
     vocabulary = [gram for gram, _ in uses.most_common()]
     with Scratch(docs.sparkSession, "licenses") as scratch:
         examples = scratch.store(
-            _examples(docs, templates, max_prose).select(
+            _examples(docs, {**templates, UNKNOWN: [*templates[UNKNOWN], *_skeletons(templates)]}, max_prose).select(
                 "label", "held_out", _known_grams(F.col("words"), vocabulary).alias("grams")
             )
         )
@@ -113,7 +118,9 @@ def fit_license_model(
         learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60, tol=1e-4)
         fitted = learner.fit(encoder.transform(examples.where("NOT held_out")).coalesce(1))
         weights = fitted.coefficientMatrix.toArray().T.round(3).tolist()
-        model = LicenseModel(templates, families, vocabulary, weights, fitted.interceptVector.toArray().round(3).tolist())
+        model = LicenseModel(
+            templates, families, vocabulary, weights, fitted.interceptVector.toArray().round(3).tolist()
+        )
         return _calibrate(model, examples.where("held_out"))
 
 
@@ -170,6 +177,15 @@ def _similarity(paragraph: Column, templates: Column) -> Column:
     return let(let(_words(paragraph), _word_pairs), best_share)
 
 
+def _skeletons(templates: Mapping[str, Sequence[str]]) -> list[str]:
+    """The templates with only the words that many families use. They show that such wording alone means nothing."""
+    n_families = Counter(word for texts in templates.values() for word in set(_words_of(" ".join(texts))))
+    texts = (text for of_family in templates.values() for text in of_family)
+    return sorted(
+        {" ".join(word for word in _words_of(text) if n_families[word] >= NEUTRAL_IN_FAMILIES) for text in texts}
+    )
+
+
 def _examples(docs: DataFrame, templates: Mapping[str, Sequence[str]], max_prose: int) -> DataFrame:
     """Labelled ``words``: sampled prose, and templates. Long templates lose some words, and half are set in prose."""
     paragraphs = F.split("text", PARAGRAPH_BREAK)
@@ -180,7 +196,11 @@ def _examples(docs: DataFrame, templates: Mapping[str, Sequence[str]], max_prose
         .select(_words(F.col("text")).alias("prose"), F.row_number().over(Window.orderBy("text")).alias("slot"))
     )
     listed = [
-        {"label": label, "text": text, "n_variants": max(EXAMPLES_PER_FAMILY // len(texts), len(text) // 4, HELD_OUT_ONE_IN)}
+        {
+            "label": label,
+            "text": text,
+            "n_variants": max(EXAMPLES_PER_FAMILY // len(texts), len(text) // 4, HELD_OUT_ONE_IN),
+        }
         for label, texts in enumerate(templates.values())
         for text in texts
     ]

@@ -83,9 +83,9 @@ PASSAGES = {
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     **{
         family: (
-            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
-            "Public License as published by the Free Software Foundation, either version 3 of the License, or any "
-            "later version.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            f"GNU {name} Public License as published by the Free Software Foundation, either version 3 of the "
+            "License, or any later version.",
         )
         for family, name in (("GPL", "General"), ("LGPL", "Lesser General"), ("AGPL", "Affero General"))
     },
@@ -114,7 +114,9 @@ PASSAGES = {
 def templates() -> dict[str, list[str]]:
     """The notices of each family, and those of the unknown class."""
     notices = {
-        family: [f"SPDX-License-Identifier: {names[0]}", *(phrasing.format(name) for name in names for phrasing in PHRASINGS)]
+        family: [
+            f"SPDX-License-Identifier: {names[0]}", *(phrasing.format(name) for name in names for phrasing in PHRASINGS)
+        ]
         for family, names in NAMES.items()
     }
     return {family: [*notices.get(family, ()), *PASSAGES.get(family, ())] for family in NAMES | PASSAGES}
