@@ -58,30 +58,35 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 def _hashed_lines(text: Column) -> Column:
     """The ``number`` and ``hash`` of each line that isn't blank."""
     lines = F.transform(
-        F.split(text, "\n"), lambda line, number: F.struct(number.alias("number"), F.btrim(line, F.lit(_BLANKS)).alias("line"))
+        F.split(text, "\n"),
+        lambda line, number: F.struct(number.alias("number"), F.btrim(line, F.lit(_BLANKS)).alias("line")),
     )
     filled = F.filter(lines, lambda entry: entry.line != "")
-    return F.transform(filled, lambda entry: F.struct(entry.number.alias("number"), F.xxhash64(entry.line).alias("hash")))
+    return F.transform(
+        filled, lambda entry: F.struct(entry.number.alias("number"), F.xxhash64(entry.line).alias("hash"))
+    )
 
 
 def _winnow(hashed: DataFrame, window: int) -> DataFrame:
     """Each selected ``fingerprint``, its ``place``, and the lines ``around`` it as far as a window reaches."""
 
+    def lines(first: Column, last: Column) -> Column:
+        """Unlike ``slice``, this doesn't copy all of a document's lines, and gives nulls beyond their ends."""
+        return F.transform(F.sequence(first, last), lambda index: F.get("lines", index))
+
     def first_minimum(start: Column) -> Column:
-        hashes = F.slice("lines", start + 1, window)["hash"]
+        hashes = lines(start, start + window - 1)["hash"]
         return (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
 
-    selected = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("lines") - window), first_minimum))
-    reach = F.sequence(F.col("index") - window + 1, F.col("index") + window - 1)
-    return (
-        hashed.where(F.size("lines") >= window)
-        .withColumn("index", F.explode(selected))
-        .select(
-            F.get("lines", "index")["hash"].alias("fingerprint"),
-            F.struct("doc_id", "digest", "index").alias("place"),
-            F.transform(reach, lambda index: F.get("lines", index)).alias("around"),
+    def described(index: Column) -> Column:
+        around = lines(index - window + 1, index + window - 1)
+        place = F.struct("doc_id", "digest", index.alias("index"))
+        return F.struct(
+            F.get("lines", index)["hash"].alias("fingerprint"), place.alias("place"), around.alias("around")
         )
-    )
+
+    selected = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("lines") - window), first_minimum))
+    return hashed.where(F.size("lines") >= window).select(F.inline(F.transform(selected, described)))
 
 
 def _recurring(places: DataFrame, key: str, scratch: Scratch) -> DataFrame:
