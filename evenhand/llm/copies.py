@@ -22,7 +22,9 @@ def list_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.min("text").alias("text"))
         .select("doc_id", "text.*")
     )
-    texts = scratch.store(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    texts = scratch.store(
+        digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    )
     return scratch.store(salted_join(digests, texts, "digest", "copies", F.col("doc_id")))
 
 

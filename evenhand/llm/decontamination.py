@@ -49,14 +49,18 @@ def find_leaks(
     keys = {"doc_id": F.struct("doc_id"), "digest": digest(text)}
     with Scratch(spark, "benchmark") as scratch:
         sized = scratch.store(items.withColumns({"key": F.hash("item_id", text).cast("long"), "size": F.length(text)}))
-        blocks = scratch.store(Ledger.of(sized).number(sized).withColumn("block", F.floor(F.col("offset") / block_chars)))
+        blocks = scratch.store(
+            Ledger.of(sized).number(sized).withColumn("block", F.floor(F.col("offset") / block_chars))
+        )
         partial_leaks = scratch.store_all(
             docs.select(*[key.alias(name) for name, key in keys.items()], F.explode(leaks_of(block)).alias("leak"))
             for block in (blocks.where(F.col("block") == number) for number in range((n_chars - 1) // block_chars + 1))
         )
         leaks = store(partial_leaks.groupBy(*keys).agg(F.sort_array(F.collect_set("leak")).alias("leaks")), "leaks")
     found = spare_name(docs, "found")
-    return attach(docs, leaks, keys, found).withColumn("leaks", F.coalesce(F.col(found)["leaks"], F.array())).drop(found)
+    return (
+        attach(docs, leaks, keys, found).withColumn("leaks", F.coalesce(F.col(found)["leaks"], F.array())).drop(found)
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:

@@ -117,7 +117,7 @@ class EditSearch:
                 yield row, pattern, distance, int(origins[end] - (origins[first - 1] if row else -1))
 
     def _verify_sections(self, points: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of pieces that end at ``places``, those whose section is close enough: place, pattern and its likely start."""
+        """Of pieces that end at ``places``, those with a close section: place, pattern and its likely start."""
         counts = self._use_offsets[pieces + 1] - self._use_offsets[pieces]
         pattern, piece_end, section, section_start, length, budget = np.ascontiguousarray(
             self._uses[arrays.ranges(self._use_offsets[pieces], counts)].T

@@ -45,7 +45,9 @@ def assign_shards(
     fewer rows than shards, or a row larger than a shard, some shards stay empty.
     """
     if n_shards < 1 or not 0 < bits <= MAX_AXIS_BITS or not 0 < bits * len(dimensions) <= MAX_CURVE_BITS:
-        raise ValueError(f"Give a shard and a dimension, with up to {MAX_AXIS_BITS} bits each, {MAX_CURVE_BITS} in all.")
+        raise ValueError(
+            f"Give a shard and a dimension, with up to {MAX_AXIS_BITS} bits each, {MAX_CURVE_BITS} in all."
+        )
     spark = docs.sparkSession
     bound_batches(spark)
 
@@ -79,7 +81,9 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> Da
     The manifest has each ``shard``, its ``n_rows``, and the ``min`` and ``max`` of every dimension.
     """
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    spans = [F.struct(F.min(column(name)).alias("min"), F.max(column(name)).alias("max")).alias(name) for name in dimensions]
+    spans = [
+        F.struct(F.min(column(name)).alias("min"), F.max(column(name)).alias("max")).alias(name) for name in dimensions
+    ]
     written = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
     return written.groupBy("shard").agg(F.count("*").alias("n_rows"), *spans)
 

@@ -54,7 +54,7 @@ class Mix:
     uses: DataFrame
 
     def layout(self) -> DataFrame:
-        """Each use's ``shard`` and ``position``, its ``epoch`` and words ``taken``, and the input ``row`` as a struct."""
+        """Each use's ``shard`` and ``position``, its ``epoch`` and words ``taken``, and its input ``row``."""
         order = ["shard", "ticket", "key", "epoch"]
         position = F.row_number().over(Window.partitionBy("shard").orderBy(*order[1:])) - 1
         return (
@@ -75,7 +75,9 @@ class Mix:
         return (
             _with_source(self.documents, self.sources)
             .join(used, "key", "left")
-            .withColumns({"taken": F.coalesce("taken", F.lit(0)), "shards": F.coalesce(F.sort_array("shards"), F.array())})
+            .withColumns(
+                {"taken": F.coalesce("taken", F.lit(0)), "shards": F.coalesce(F.sort_array("shards"), F.array())}
+            )
             .select("doc_id", "size", "source_size", "target", "taken", "shards")
         )
 
@@ -92,7 +94,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     documents = store(sized.distinct(), "mix-documents")
     sources = store(_targets(documents, recipe), "mix-sources")
     n_shards = max(1, math.ceil((sources.agg(F.sum("wanted")).first()[0] or 0) / recipe.shard_words))
-    uses = _streams(documents, sources, recipe).join(deal_blocks(sources, n_shards, recipe.seed).hint("merge"), ["source_number", "block"])
+    blocks = deal_blocks(sources, n_shards, recipe.seed)
+    uses = _streams(documents, sources, recipe).join(blocks.hint("merge"), ["source_number", "block"])
     ticket = F.xxhash64(F.lit(recipe.seed), "epoch", "key")
     return Mix(docs, documents, sources, uses.select("key", "epoch", "taken", "shard", ticket.alias("ticket")))
 

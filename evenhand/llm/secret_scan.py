@@ -34,7 +34,9 @@ class Detector(NamedTuple):
 
 # The published shapes of credentials. Findings that start together are listed in this order.
 DETECTORS = (
-    Detector("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, True),
+    Detector(
+        "assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, True
+    ),
     Detector("access", r"(AKIA[A-Z0-9]+)", 16, True),
     Detector("hex", r"([0-9a-f]{32,})", 32, True),
     Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/][A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 40),
@@ -46,7 +48,9 @@ DETECTORS = (
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.is_base)
 EXAMPLE, LIVE, PLACEHOLDER = "example", "live", "placeholder"
 
-_PLACEHOLDER_WORDS = re.compile("example|sample|dummy|change_?me|placeholder|redacted|your[_-]|password|xxxx|123456", re.I)
+_PLACEHOLDER_WORDS = re.compile(
+    "example|sample|dummy|change_?me|placeholder|redacted|your[_-]|password|xxxx|123456", re.I
+)
 MIN_BITS_PER_CHARACTER = 2.75
 # With no keyword or prefix to go by, a value must be more varied than words and paths are.
 MIN_BITS_WITHOUT_CONTEXT = 4.3
@@ -90,7 +94,9 @@ def scan_secrets(
     verdict = F.when(is_example, EXAMPLE).when(F.col("looks_live"), LIVE).otherwise(PLACEHOLDER)
     kind = F.array(*[F.lit(detector.kind) for detector in DETECTORS])[F.col("detector")]
     finding = F.struct(kind.alias("kind"), "start", "end", "n_repositories", "n_owners", verdict.alias("verdict"))
-    reported = F.when(kind.isin(*BASE_KINDS) | (verdict == LIVE), F.struct("start", "detector", finding.alias("finding")))
+    reported = F.when(
+        kind.isin(*BASE_KINDS) | (verdict == LIVE), F.struct("start", "detector", finding.alias("finding"))
+    )
     judged = (
         salted_join(candidates, ownership, "value_hash", "uses", F.xxhash64("row", "start"))
         .groupBy("row", "doc_id")

@@ -61,7 +61,9 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, key: Column) ->
     """
     mean = F.floor(marked.cast("double") * drawn / F.greatest(total, F.lit(1)))
     reach = F.ceil(5 * F.sqrt(F.least(marked, drawn))) + 1
-    outcomes = F.sequence(F.greatest(mean - reach, marked + drawn - total, F.lit(0)), F.least(mean + reach, marked, drawn))
+    outcomes = F.sequence(
+        F.greatest(mean - reach, marked + drawn - total, F.lit(0)), F.least(mean + reach, marked, drawn)
+    )
 
     def state(log_odds: Column, score: Column, outcome: Column) -> Column:
         return F.struct(log_odds.alias("log_odds"), score.alias("score"), outcome.alias("outcome"))

@@ -33,7 +33,9 @@ def with_edits(rng: random.Random, text: str, count: int) -> str:
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], **columns: Sequence) -> DataFrame:
     """A table of (doc_id, text) and further string ``columns``, in three partitions."""
     rows = list(rows)
-    table = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "str")}
+    table = {
+        "doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "str")
+    }
     table |= {name: pa.array(values, "str") for name, values in columns.items()}
     return spark.createDataFrame(pa.table(table)).repartition(3)
 
