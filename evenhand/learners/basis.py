@@ -35,6 +35,11 @@ class Basis:
         rows = factor.reshape(-1, len(self.matrix) + 1)
         return np.hstack([rows[:, :-1] @ self.matrix, rows[:, -1:]])
 
+    @classmethod
+    def identity(cls, width: int) -> Basis:
+        """The basis whose terms are the 1 and the features as they are."""
+        return cls(np.eye(width + 1))
+
     @classmethod
     def from_factor(cls, factor: np.ndarray, intercept: bool, decorrelate: bool) -> Basis:
         """The basis in which the rows behind a factor have centred terms of variance 1.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import copy
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -13,6 +14,8 @@ from evenhand.learners.basis import Basis
 SCHEMA = "row_count int, columns array<binary>"
 
 _ROWS_PER_BLOCK = 8192
+# A block whose categories expand to more values than this is unpacked in parts.
+_MAX_BLOCK_VALUES = 1 << 21
 _BUFFER_BYTES = 64 << 20
 # A task stops looking for identical rows once merging them leaves more than this share.
 _WORTH_MERGING = 0.8
@@ -41,6 +44,13 @@ class Block:
     def weights(self, cell_weights: np.ndarray) -> np.ndarray:
         return cell_weights[self.cell] * self.mass
 
+    def as_one_cell(self, cell_weights: np.ndarray) -> Block:
+        """The same rows in a single cell, with the weights of their former cells folded into their masses."""
+        merged = copy.copy(self)
+        merged.terms, merged.mass, merged.cell = self.terms, self.weights(cell_weights), np.zeros_like(self.cell)
+        merged._cell_count, merged._cell_starts = 1, np.zeros(1, np.intp)
+        return merged
+
     def by_cell(self, values: np.ndarray) -> np.ndarray:
         """Sum the last axis, which runs over the rows, within each cell. Each row counts by its mass."""
         sums = np.zeros((*values.shape[:-1], self._cell_count))
@@ -89,8 +99,24 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"row_count": pa.array([len(block)], pa.int32()), "columns": [columns]})
 
 
-def unpack(batches: Iterable[pa.RecordBatch], basis: Basis, cell_count: int) -> Iterator[Block]:
+def _expanded(columns: Sequence[np.ndarray], spans: Sequence[int]) -> np.ndarray:
+    """A block's columns as one matrix. A column that spans several features holds a level's number from 1, or 0."""
+    if len(spans) == sum(spans):
+        return np.array(columns, float)
+    entries = [
+        values if span == 1 else values == np.arange(1, span + 1)[:, None] for values, span in zip(columns[3:], spans)
+    ]
+    return np.vstack([*columns[:3], *entries], dtype=float)
+
+
+def unpack(
+    batches: Iterable[pa.RecordBatch], basis: Basis, cell_count: int | None, spans: Sequence[int] = ()
+) -> Iterator[Block]:
+    """The blocks with their categories expanded. Without a ``cell_count``, sums by cell end at a block's last."""
+    step = max(1, _MAX_BLOCK_VALUES // len(basis.matrix))
     for batch in batches:
         for row_count, packed in zip(batch["row_count"].to_pylist(), batch["columns"]):
             columns = [np.frombuffer(values, _TYPES[len(values) // row_count]) for values in packed.as_py()]
-            yield Block(np.array(columns, float), basis, cell_count)
+            for start in range(0, row_count, step):
+                part = [values[start : start + step] for values in columns]
+                yield Block(_expanded(part, spans), basis, cell_count or int(part[0][-1]) + 1)

@@ -14,26 +14,38 @@ from typing import Any, ClassVar, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenhand.functions.columns import columns
 from evenhand.learners.basis import Basis
+from evenhand.learners.blocks import Block
 from evenhand.learners.model import Model
 from evenhand.learners.passes import CachedRows, Kernel, Passes, share_passes
 from evenhand.operators.splits import TRAIN
 
 T = TypeVar("T")
+Amount = TypeVar("Amount", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model and its ``costs`` per cell, by kind of cost. ``hint`` lets the next fit start nearby."""
+    """A model and its ``costs`` per cell, by kind of cost.
+
+    ``penalty`` counts towards every row's log loss, see :func:`reported`. ``hint`` lets the next fit start nearby.
+    """
 
     model: Model
     costs: Mapping[str, np.ndarray]
+    penalty: float = 0.0
     hint: Any = None
 
 
+def reported(kind: str, cost: Amount, mass: Amount, penalty: float | Column) -> Amount:
+    """The summed cost of rows with this mass, as it is reported and moves the weights."""
+    return cost + mass * penalty if kind == "log" else cost
+
+
 class Learner(ABC):
     """The options of one kind of model, and the way to fit it."""
 
@@ -46,6 +58,11 @@ class Learner(ABC):
         """Whether changing a feature's unit changes the predictions."""
         return False
 
+    @property
+    def caveat(self) -> str | None:
+        """What a run with these options should warn about."""
+        return None
+
     def basis(self, factor: np.ndarray) -> Basis:
         return Basis.from_factor(factor, intercept=True, decorrelate=True)
 
@@ -54,37 +71,67 @@ class Learner(ABC):
         """Fit to rows that weigh their mass times their cell's weight."""
 
 
+def _signed_terms(block: Block) -> list[np.ndarray]:
+    return [block.by_cell(block.terms * (2 * block.label - 1))]
+
+
 class Design:
-    """The cells of a table, each with its condensed factor, and on demand the rows behind them.
+    """What a classifier knows without a pass: the ``basis``, each cell's ``mass``, and the training rows' own mass.
 
-    ``cells`` is the collected result of ``condense`` over ``keys``. These include ``split_name``, and for
-    a classifier ``label_class``. ``rows`` has the keys, ``features``, ``label`` and ``mass``.
     ``wanted_costs`` names the only kinds of cost that will be read, if they are known.
     """
 
-    def __init__(
-        self,
-        learner: Learner,
-        cells: pa.Table,
-        keys: Sequence[str],
-        width: int,
-        rows: DataFrame,
-        wanted_costs: Set[str] | None = None,
-    ) -> None:
-        self.wanted_costs = wanted_costs
+    def __init__(self, basis: Basis, mass: np.ndarray, training_mass: float, wanted_costs: Set[str] | None) -> None:
+        self.basis, self.mass, self.training_mass, self.wanted_costs = basis, mass, training_mass, wanted_costs
+        self._signed_sums: np.ndarray | None = None
+
+    def signed_sums(self) -> Passes[np.ndarray]:
+        """Each cell's sum of terms, with the rows of class 0 negated. Only the first call takes a pass."""
+        if self._signed_sums is None:
+            (sums,) = yield _signed_terms
+            self._signed_sums = sums.reshape(self.basis.terms, -1).T
+        return self._signed_sums
+
+
+class CellDesign(Design, ABC):
+    """A design with collected cells. Their keys include ``split_name``, and a classifier's ``label_class``."""
+
+    def __init__(self, learner: Learner, cells: pa.Table, keys: Sequence[str], wanted_costs: Set[str] | None) -> None:
         cells = cells.sort_by([(cells.schema.get_field_index(key), "ascending") for key in keys])
         self.keys = cells.select(keys)
-        self.row_count, self.mass = cells["row_count"].to_numpy(), cells["mass"].to_numpy()
+        self.row_count, mass = cells["row_count"].to_numpy(), cells["mass"].to_numpy()
         self.training = cells["split_name"].to_numpy() == TRAIN
         self.label_class = cells["label_class"].to_numpy() if learner.is_classifier else None
-        counted = self.training & (self.mass > 0)
+        counted = self.training & (mass > 0)
         check_training_rows(learner, counted.any(), () if self.label_class is None else self.label_class[counted])
-
         self.label_bound = float(cells["label_bound"].to_numpy().max())
-        self._factors = [factor.values.to_numpy().reshape(-1, width + 2) for factor in cells["factor"]]
-        self.basis = learner.basis(np.vstack([self._factors[cell] for cell in np.flatnonzero(self.training)]))
-        self._rows = rows
-        self._cached: CachedRows | None = None
+        super().__init__(self._open(learner, cells), mass, mass[self.training].sum(), wanted_costs)
+
+    @abstractmethod
+    def _open(self, learner: Learner, cells: pa.Table) -> Basis:
+        """Get the data behind the cells ready, and find the learner's basis for the training rows."""
+
+    def _total(self, kernels: Mapping[int, Kernel]) -> list[list[np.ndarray]]:
+        raise TypeError("This design has no rows to pass over.")
+
+    def run(self, fits: Sequence[Passes[T]]) -> list[T]:
+        """Carry out fits side by side."""
+        return list(share_passes(dict(enumerate(fits)), self._total).values())
+
+    def close(self) -> None:
+        """Release whatever is cached."""
+
+
+class FactorDesign(CellDesign):
+    """The design of a regression. ``cells`` is the collected result of ``condense``, and the rows aren't needed."""
+
+    def __init__(self, learner: Learner, cells: pa.Table, keys: Sequence[str], width: int) -> None:
+        self._width = width
+        super().__init__(learner, cells, keys, None)
+
+    def _open(self, learner: Learner, cells: pa.Table) -> Basis:
+        self._factors = [factor.values.to_numpy().reshape(-1, self._width + 2) for factor in cells["factor"]]
+        return learner.basis(np.vstack([self._factors[cell] for cell in np.flatnonzero(self.training)]))
 
     @cached_property
     def factors(self) -> np.ndarray:
@@ -104,28 +151,44 @@ class Design:
         """The weighted sums, over all rows, of the products among the terms and then the label."""
         return (weights @ self._products).reshape(self.factors.shape[1:])
 
-    @cached_property
-    def signed_sums(self) -> np.ndarray:
-        """Each cell's sum of terms, negated for the cells of class 0."""
-        sums = np.array([factor[:, 0] @ factor[:, :-1] for factor in self._factors]) @ self.basis.matrix
-        return (2 * self.label_class - 1)[:, None] * sums
 
-    def run(self, fits: Sequence[Passes[T]]) -> list[T]:
-        """Carry out fits side by side. The rows are read and cached only if one of them asks for a pass."""
-        return share_passes(fits, self._total)
+class RowDesign(CellDesign):
+    """The design of a classifier. ``cells`` is the collected result of :func:`tally_cells`, and the rows are cached.
+
+    ``rows`` has the keys, ``label``, ``mass``, and ``features`` whose entries stand for ``spans`` features each.
+    """
 
-    def _total(self, kernels: Sequence[Kernel]) -> list[list[np.ndarray]]:
-        if self._cached is None:
-            numbered = self.keys.append_column("cell", pa.array(range(len(self.keys)), pa.int32()))
-            numbers = F.broadcast(self._rows.sparkSession.createDataFrame(numbered))
-            rows = self._rows.join(numbers, self.keys.column_names)
-            self._cached = CachedRows(rows, self.basis, len(self.keys), int(self.row_count.sum()))
-        return self._cached.total(kernels)
+    def __init__(
+        self,
+        learner: Learner,
+        cells: pa.Table,
+        keys: Sequence[str],
+        rows: DataFrame,
+        spans: Sequence[int],
+        wanted_costs: Set[str] | None = None,
+    ) -> None:
+        self._rows, self._spans = rows, spans
+        super().__init__(learner, cells, keys, wanted_costs)
+
+    def _open(self, learner: Learner, cells: pa.Table) -> Basis:
+        numbered = self.keys.append_column("cell", pa.array(range(len(cells)), pa.int32()))
+        rows = self._rows.join(F.broadcast(self._rows.sparkSession.createDataFrame(numbered)), self.keys.column_names)
+        self._cached = CachedRows(rows, len(cells), self._spans)
+        self._cached.basis = learner.basis(self._cached.pooled_factor(self.training))
+        return self._cached.basis
+
+    def _total(self, kernels: Mapping[int, Kernel]) -> list[list[np.ndarray]]:
+        return self._cached.total(list(kernels.values()))
 
     def close(self) -> None:
-        if self._cached is not None:
-            self._cached.close()
-            self._cached = None
+        self._cached.close()
+
+
+def tally_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each cell's ``row_count``, ``mass`` and largest absolute label. No feature is read for it."""
+    return rows.groupBy(*columns(keys)).agg(
+        F.count("*").alias("row_count"), F.sum("mass").alias("mass"), F.max(F.abs("label")).alias("label_bound")
+    )
 
 
 def check_training_rows(learner: Learner, any_rows: bool, classes: Sequence[float]) -> None:

@@ -1,4 +1,4 @@
-"""Learners whose fit follows from the condensed factors, without another look at the rows."""
+"""Learners whose fit follows from sums that are taken once, however often the weights change."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 
 from evenhand.learners.basis import Basis, solve_symmetric
 from evenhand.learners.blocks import Block
-from evenhand.learners.design import Design, Fit, Learner
+from evenhand.learners.design import Design, FactorDesign, Fit, Learner
 from evenhand.learners.model import Model, is_wrong
 from evenhand.learners.passes import Passes
 
@@ -30,7 +30,7 @@ class Linear(Learner):
     def basis(self, factor: np.ndarray) -> Basis:
         return Basis.from_factor(factor, self.intercept, decorrelate=True)
 
-    def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
+    def fit(self, design: FactorDesign, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         # Like every fit this is a generator of passes, but it needs none.
         yield from ()
         products = design.weighted_products(weights)
@@ -60,6 +60,6 @@ class PairedRegression(Learner):
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         # The terms are uncorrelated with variance 1, so each coefficient is a plain mean.
-        parameters = weights @ design.signed_sums / design.mass[design.training].sum()
+        parameters = weights @ (yield from design.signed_sums()) / design.training_mass
         (wrong,) = yield partial(_count_mistakes, parameters)
         return Fit(Model(design.basis.to_features(parameters)), {"wrong": wrong})

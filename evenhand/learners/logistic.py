@@ -19,6 +19,7 @@ _ROUNDING = 1e-13
 # Below this loss, neither clipping nor the rounding of a probability makes a difference.
 _FAR_FROM_CLIPPING = 12.0
 _MAX_LASSO_SWEEPS = 10_000
+COST_KINDS = ("wrong", "log", "wrong_log")
 
 
 class ConvergenceError(RuntimeError):
@@ -34,8 +35,8 @@ def tally_costs(block: Block, score: np.ndarray, loss: np.ndarray) -> np.ndarray
 
 def read_costs(tallies: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The loss and the named costs in the summed results of :func:`tally_costs`."""
-    loss, wrong, log, wrong_log = tallies.reshape(4, -1)
-    return loss, {"wrong": wrong, "log": log, "wrong_log": wrong_log}
+    loss, *costs = tallies.reshape(1 + len(COST_KINDS), -1)
+    return loss, dict(zip(COST_KINDS, costs))
 
 
 def _derivatives(parameters: np.ndarray, weights: np.ndarray, block: Block) -> list[np.ndarray]:
@@ -49,8 +50,10 @@ def _derivatives(parameters: np.ndarray, weights: np.ndarray, block: Block) -> l
 
 @dataclass(frozen=True)
 class _Probe:
-    """What one pass tells about a point. Loss and slopes are per cell, so they hold for any weights."""
+    """What one pass tells about a point. Only the curvature depends on the ``weights`` of the design's cells."""
 
+    design: Design
+    weights: np.ndarray
     parameters: np.ndarray
     loss: np.ndarray
     costs: dict[str, np.ndarray]
@@ -58,10 +61,11 @@ class _Probe:
     curvature: np.ndarray
 
 
-def _probe(parameters: np.ndarray, weights: np.ndarray) -> Passes[_Probe]:
+def _probe(design: Design, parameters: np.ndarray, weights: np.ndarray) -> Passes[_Probe]:
     tallies, slopes, curvature = yield partial(_derivatives, parameters, weights)
     terms = len(parameters)
-    return _Probe(parameters, *read_costs(tallies), slopes.reshape(terms, -1), curvature.reshape(terms, terms))
+    derivatives = slopes.reshape(terms, -1), curvature.reshape(terms, terms)
+    return _Probe(design, weights, parameters, *read_costs(tallies), *derivatives)
 
 
 @dataclass(frozen=True)
@@ -134,6 +138,10 @@ class Logistic(Learner):
     def depends_on_scale(self) -> bool:
         return self.penalty is not None
 
+    @property
+    def caveat(self) -> str | None:
+        return "The penalty is added to every log loss." if self.penalty and self.penalty_in_loss else None
+
     def basis(self, factor: np.ndarray) -> Basis:
         return Basis.from_factor(factor, self.intercept, decorrelate=self.penalty is None)
 
@@ -145,7 +153,10 @@ class Logistic(Learner):
             ridge=(self.penalty == "l2") * coefficient_per_term**2 / (self.inverse_strength * total),
             lasso=(self.penalty == "l1") * coefficient_per_term / (self.inverse_strength * total),
         )
-        start = previous.hint if previous else (yield from _probe(np.zeros(design.basis.terms), objective.weights))
+        start = previous and previous.hint
+        if not start or start.design is not design:
+            parameters = start.parameters if start else np.zeros(design.basis.terms)
+            start = yield from _probe(design, parameters, objective.weights)
         # A Newton step squares the distance to the optimum, and the log loss at its end follows from the
         # derivatives. So the last step needs no pass, unless mistakes have to be counted where it ends.
         last_step = self.tolerance**0.5 if design.wanted_costs == {"log"} else self.tolerance
@@ -154,17 +165,18 @@ class Logistic(Learner):
         step = target - probe.parameters
         change = step @ probe.slopes + design.mass * (step @ probe.curvature @ step) / 2
         costs = {**probe.costs, "log": probe.costs["log"] + change}
-        if self.penalty_in_loss:
-            costs["log"] = costs["log"] + design.mass * objective.penalty(target) * total
-        return Fit(Model(design.basis.to_features(target)), costs, hint=probe)
+        penalty = float(objective.penalty(target) * total) if self.penalty_in_loss else 0.0
+        return Fit(Model(design.basis.to_features(target)), costs, penalty, hint=probe)
 
     def _descend(self, objective: _Objective, probe: _Probe, last_step: float) -> Passes[tuple[_Probe, np.ndarray]]:
         """Take Newton steps, halving any that raises the objective. Returns the last probe and the optimum."""
         target, distance = objective.newton_target(probe)
-        if distance <= self.tolerance:
+        # The curvature may stem from earlier weights, and the step is off by as much as those have drifted since.
+        drift = np.abs(objective.weights - probe.weights) / np.maximum(objective.weights, np.finfo(float).tiny ** 0.5)
+        if distance <= self.tolerance or (distance <= last_step and distance * drift.max() <= self.tolerance):
             return probe, target
         for _ in range(self.max_passes):
-            trial = yield from _probe(target, objective.weights)
+            trial = yield from _probe(probe.design, target, objective.weights)
             if not objective.value(trial) <= objective.value(probe) + _ROUNDING:
                 target = (target + probe.parameters) / 2
                 continue

@@ -38,9 +38,15 @@ def _gradients(layers: list[np.ndarray], weights: np.ndarray, block: Block) -> l
     return [tally_costs(block, score, cross_entropy(block.label, score)), *reversed(gradients)]
 
 
-def _linear_log_odds(design: Design, weights: np.ndarray) -> np.ndarray:
-    """Linear discriminant analysis from the condensed factors: close to a logistic fit, without a pass."""
-    products = design.weighted_products(weights)
+def _products(weights: np.ndarray, block: Block) -> list[np.ndarray]:
+    values = np.vstack([block.terms, block.label])
+    return [(values * block.weights(weights)) @ values.T]
+
+
+def _linear_log_odds(design: Design, weights: np.ndarray) -> Passes[np.ndarray]:
+    """Linear discriminant analysis: close to a logistic fit, in one pass."""
+    (sums,) = yield partial(_products, weights)
+    products = sums.reshape(design.basis.terms + 1, -1)
     line = solve_symmetric(products[:-1, :-1], products[:-1, -1])
     positive = np.clip(products[0, -1], _LEAST_CLASS_SHARE, 1 - _LEAST_CLASS_SHARE)
     explained = line @ products[:-1, -1] - products[0, -1] ** 2
@@ -77,10 +83,10 @@ class Network(Learner):
         hidden: The units of each hidden layer. A float is a share of the number of features.
         learning_rate: The length of a step.
         momentum: The share of the last step that carries over.
-        weight_decay: The strength of a ridge penalty on all parameters.
+        weight_decay: Half of this, times the squares of all weights and biases as restated, is added to the loss.
         max_epochs: The most epochs to train.
-        tolerance: Training ends once ``patience`` epochs together gain less than this, or than sampling error.
-        patience: Set it to ``max_epochs`` to train them all.
+        tolerance: Training ends once ``patience`` epochs together gain less than this. 0 trains all epochs.
+        patience: See ``tolerance``.
         seed: Decides the initial weights.
     """
 
@@ -91,10 +97,14 @@ class Network(Learner):
     momentum: float = 0.9
     weight_decay: float = 0.0
     max_epochs: int = 2000
-    tolerance: float = 1e-3
+    tolerance: float = 1e-4
     patience: int = 10
     seed: int = 0
 
+    @property
+    def depends_on_scale(self) -> bool:
+        return self.weight_decay > 0
+
     def basis(self, factor: np.ndarray) -> Basis:
         return Basis.from_factor(factor, intercept=True, decorrelate=False)
 
@@ -102,19 +112,24 @@ class Network(Learner):
         weights = weights / (weights @ design.mass)
         features = len(design.basis.matrix) - 1
         units = [max(1, int(size * features)) if isinstance(size, float) else size for size in self.hidden]
-        layers = _initial_layers([design.basis.terms - 1, *units, 1], _linear_log_odds(design, weights), self.seed)
+        line = yield from _linear_log_odds(design, weights)
+        layers = _initial_layers([design.basis.terms - 1, *units, 1], line, self.seed)
         velocities = [np.zeros_like(layer) for layer in layers]
-        best = BestSoFar(design, self.tolerance, self.patience)
+        # Seen from the terms, decay is steep for features of small spread, so the first layer's steps are damped by it.
+        steepness = self.weight_decay * design.basis.matrix.T @ design.basis.matrix
+        damping = np.linalg.inv(np.eye(design.basis.terms) + self.learning_rate * steepness)
+        best = BestSoFar(self.tolerance, self.patience)
         for _ in range(self.max_epochs):
-            tallies, *gradients = yield partial(_gradients, layers, weights)
+            tallies, *sums = yield partial(_gradients, layers, weights)
             loss, costs = read_costs(tallies)
-            *hidden, output = design.basis.to_features(layers[0]), *layers[1:]
-            best.offer(weights @ loss, Fit(Model(output[0], tuple(hidden)), costs))
+            restated = [design.basis.to_features(layers[0]), *layers[1:]]
+            penalty = self.weight_decay / 2 * sum(np.sum(layer**2) for layer in restated)
+            best.offer(weights @ loss + penalty, Fit(Model(restated[-1][0], tuple(restated[:-1])), costs))
             if best.has_stalled:
                 break
-            velocities = [
-                self.momentum * velocity + gradient.reshape(layer.shape) + self.weight_decay * layer
-                for layer, velocity, gradient in zip(layers, velocities, gradients)
-            ]
+            first, *later = (gradient.reshape(layer.shape) for gradient, layer in zip(sums, layers))
+            slopes = [(first + layers[0] @ steepness) @ damping]
+            slopes += [gradient + self.weight_decay * layer for gradient, layer in zip(later, layers[1:])]
+            velocities = [self.momentum * velocity + slope for velocity, slope in zip(velocities, slopes)]
             layers = [layer - self.learning_rate * velocity for layer, velocity in zip(layers, velocities)]
         return best.fit

@@ -8,13 +8,14 @@ as those of a sweep, are served by the same scan.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from evenhand.learners.basis import Basis
@@ -25,18 +26,22 @@ from evenhand.plans.workspace import cut_lineage
 FAN_IN = 32
 _MIN_TASK_VALUES = 1_000_000
 _MAX_TASK_VALUES = 32_000_000
+# Blocks stay where they were read unless a partition holds this many times an even share of them.
+_MAX_SKEW = 2
 _SUMS = StructType([StructField("sums", ArrayType(ArrayType(BinaryType())))])
 
 T = TypeVar("T")
 Kernel = Callable[[Block], Sequence[np.ndarray]]
 Passes = Generator[Kernel, list[np.ndarray], T]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Scan = Callable[[Iterator[pa.RecordBatch]], Iterable[list[Sequence[np.ndarray]]]]
 
 
-def _add_up(parts: Iterable[list[list[np.ndarray]]]) -> list[list[np.ndarray]]:
-    """The sums, per kernel and array, of the results of several blocks or tasks."""
+def _add_up(parts: Iterable[list[list[np.ndarray]]], combine: Combine) -> list[list[np.ndarray]]:
+    """The totals, per kernel and array, of the results of several blocks or tasks."""
     totals: list[list[np.ndarray]] = []
     for part in parts:
-        totals = [list(map(np.add, *pair)) for pair in zip(totals, part)] if totals else part
+        totals = [list(map(combine, *pair)) for pair in zip(totals, part)] if totals else part
     return totals
 
 
@@ -51,56 +56,89 @@ def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[list[list[np.nd
             yield [[np.frombuffer(array) for array in arrays] for arrays in part]
 
 
-def _scan(
-    kernels: Sequence[Kernel], basis: Basis, cell_count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    unpacked = unpack(batches, basis, cell_count)
-    return _to_batches(_add_up([kernel(block) for kernel in kernels] for block in unpacked))
+def _reduce(scan: Scan, combine: Combine, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _to_batches(_add_up(scan(batches), combine))
+
+
+def combine_over(blocks: DataFrame, tasks: int, scan: Scan, combine: Combine = np.add) -> list[list[np.ndarray]]:
+    """One pass: what ``scan`` gives for each block, flattened and totalled over all blocks by a tree of tasks."""
+    parts = blocks.mapInArrow(partial(_reduce, scan, combine), _SUMS)
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        parts = parts.repartition(tasks).mapInArrow(partial(_reduce, _from_batches, combine), _SUMS)
+    return _add_up(_from_batches(parts.toArrow().to_batches()), combine)
+
+
+def task_count(spark: SparkSession, row_count: int, width: int) -> int:
+    """How many tasks a pass over that many rows should have."""
+    values, cores = row_count * (width + 1), spark.sparkContext.defaultParallelism
+    return max(math.ceil(values / _MAX_TASK_VALUES), min(cores, math.ceil(values / _MIN_TASK_VALUES)))
+
 
+def block_factor(cell_weights: np.ndarray, block: Block) -> list[np.ndarray]:
+    """The square triangular factor of a block's weighted (1, features, label)."""
+    weights = block.weights(cell_weights)
+    if not (weights >= 0).all():
+        raise ValueError("This learner needs row weights that aren't negative.")
+    triangle = np.linalg.qr((np.vstack([np.ones(len(weights)), block.features, block.label]) * np.sqrt(weights)).T, "r")
+    return [np.pad(triangle, [(0, triangle.shape[1] - len(triangle)), (0, 0)])]
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _to_batches(_add_up(_from_batches(batches)))
+
+def stack_factors(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    size = math.isqrt(one.size)
+    return np.linalg.qr(np.vstack([one.reshape(size, size), other.reshape(size, size)]), "r")
+
+
+def _scan(
+    kernels: Sequence[Kernel], basis: Basis, cell_count: int, spans: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[list[Sequence[np.ndarray]]]:
+    return ([kernel(block) for kernel in kernels] for block in unpack(batches, basis, cell_count, spans))
 
 
 class CachedRows:
-    """Rows with ``cell``, ``label``, ``mass`` and ``features``, cached as blocks.
+    """Rows with ``cell``, ``label``, ``mass`` and ``features``, cached as blocks and presented in a ``basis``.
 
-    Rows are packed where they are read, and only whole blocks are shuffled. That gives every task the same
-    amount of work, however the groups and files are skewed. A retried task might pack its rows into different
-    blocks, so they are checkpointed before the shuffle, and a lost executor's share is rebuilt from there.
+    Rows are packed and cached where they are read. Only if the partitions then prove uneven are whole blocks
+    shuffled. A retried task might pack its rows into different blocks, so they are checkpointed before that.
     """
 
-    def __init__(self, rows: DataFrame, basis: Basis, cell_count: int, row_count: int) -> None:
-        values = row_count * len(basis.matrix)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(math.ceil(values / _MAX_TASK_VALUES), min(cores, math.ceil(values / _MIN_TASK_VALUES)))
-        self._shape = (basis, cell_count)
-        packed = cut_lineage(rows.select("cell", "label", "mass", "features").mapInArrow(pack, SCHEMA))
-        self._blocks = (packed.repartition(self._tasks) if self._tasks > 1 else packed.coalesce(self._tasks)).persist()
+    def __init__(self, rows: DataFrame, cell_count: int, spans: Sequence[int]) -> None:
+        self.basis, self._layout = Basis.identity(sum(spans)), (cell_count, spans)
+        self._cached = rows.select("cell", "label", "mass", "features").mapInArrow(pack, SCHEMA).persist()
+        sizes = [size for _, size in self._cached.groupBy(F.spark_partition_id()).sum("row_count").collect()]
+        self._tasks = task_count(rows.sparkSession, sum(sizes), sum(spans))
+        if max(sizes) * self._tasks > _MAX_SKEW * sum(sizes):
+            pinned = cut_lineage(self._cached)
+            self._cached.unpersist()
+            self._cached = pinned.repartition(self._tasks).persist()
+        self._blocks = self._cached.coalesce(self._tasks)
 
     def total(self, kernels: Sequence[Kernel]) -> list[list[np.ndarray]]:
-        """One pass: each kernel's arrays, flattened and summed over all rows by a tree of tasks."""
-        parts = self._blocks.mapInArrow(partial(_scan, kernels, *self._shape), _SUMS)
-        count = self._tasks
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
-            parts = parts.repartition(count).mapInArrow(_merge, _SUMS)
-        return _add_up(_from_batches(parts.toArrow().to_batches()))
+        """One pass: each kernel's arrays, flattened and summed over all rows."""
+        return combine_over(self._blocks, self._tasks, partial(_scan, kernels, self.basis, *self._layout))
+
+    def pooled_factor(self, cell_weights: np.ndarray) -> np.ndarray:
+        """One pass: the factor of all rows together, weighted by their cells."""
+        scan = partial(_scan, [partial(block_factor, cell_weights)], self.basis, *self._layout)
+        ((factor,),) = combine_over(self._blocks, self._tasks, scan, stack_factors)
+        return factor.reshape(math.isqrt(factor.size), -1)
 
     def close(self) -> None:
-        self._blocks.unpersist()
+        self._cached.unpersist()
 
 
-def share_passes(fits: Sequence[Passes[T]], total: Callable[[list[Kernel]], list[list[np.ndarray]]]) -> list[T]:
-    """Run fits to their ends, with one call of ``total`` for the next pass of all that are unfinished."""
+def share_passes(
+    fits: Mapping[int, Passes[T]], total: Callable[[Mapping[int, Kernel]], list[list[np.ndarray]]]
+) -> dict[int, T]:
+    """Run numbered fits to their ends, with one call of ``total`` for the next pass of all that are unfinished."""
     results: dict[int, T] = {}
-    replies = dict.fromkeys(range(len(fits)))
+    replies = dict.fromkeys(fits)
     while replies:
         kernels = {}
-        for index, reply in replies.items():
+        for number, reply in replies.items():
             try:
-                kernels[index] = fits[index].send(reply)
+                kernels[number] = fits[number].send(reply)
             except StopIteration as finished:
-                results[index] = finished.value
-        replies = dict(zip(kernels, total(list(kernels.values())))) if kernels else {}
-    return [results[index] for index in range(len(fits))]
+                results[number] = finished.value
+        replies = dict(zip(kernels, total(kernels))) if kernels else {}
+    return {number: results[number] for number in fits}

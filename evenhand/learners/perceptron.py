@@ -31,20 +31,20 @@ class Perceptron(Learner):
     """The batch perceptron: each epoch turns toward the weighted, signed sum of the misclassified rows.
 
     Classes that overlap never let it settle, so a turn that did harm halves the step, and the best epoch is
-    kept. Training ends once ``patience`` epochs together gain less than ``tolerance``, or than sampling error.
+    kept. Training ends once ``patience`` epochs together gain less than ``tolerance``.
     """
 
     name: ClassVar[str] = "perceptron"
 
     max_epochs: int = 1000
-    tolerance: float = 1e-3
-    patience: int = 5
+    tolerance: float = 1e-4
+    patience: int = 12
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         weights = weights / (weights @ design.mass)
-        # From zero every row counts as a mistake, and that first update is known without a pass.
-        parameters = _direction(weights @ design.signed_sums)
-        best = BestSoFar(design, self.tolerance, self.patience)
+        # From zero every row counts as a mistake, whatever the weights.
+        parameters = _direction(weights @ (yield from design.signed_sums()))
+        best = BestSoFar(self.tolerance, self.patience)
         step, last_error = _FIRST_STEP, np.inf
         for _ in range(self.max_epochs):
             wrong, update = yield partial(_mistakes, parameters, weights)

@@ -4,23 +4,18 @@ from __future__ import annotations
 
 import math
 
-from evenhand.learners.design import Design, Fit
-
-# About how much the loss of a single row varies, for both the 0/1 loss and the log loss.
-_ROW_LOSS_SPREAD = 0.5
+from evenhand.learners.design import Fit
 
 
 class BestSoFar:
-    """Keeps the fit with the lowest loss, and notices when further passes have stopped paying.
+    """Keeps the fit with the lowest loss, and notices when the last ``patience`` epochs gained under ``tolerance``.
 
-    That is when the last ``patience`` epochs together gained less than ``tolerance``, or less than the
-    sampling error of the mean loss. Gains below that come from fitting noise.
+    With a tolerance of 0 that never happens.
     """
 
-    def __init__(self, design: Design, tolerance: float, patience: int) -> None:
+    def __init__(self, tolerance: float, patience: int) -> None:
         self.fit: Fit | None = None
-        self._least_gain = max(tolerance, _ROW_LOSS_SPREAD / math.sqrt(design.row_count[design.training].sum()))
-        self._patience = patience
+        self._tolerance, self._patience = tolerance, patience
         self._best_losses = [math.inf]
 
     def offer(self, loss: float, fit: Fit) -> None:
@@ -31,4 +26,4 @@ class BestSoFar:
     @property
     def has_stalled(self) -> bool:
         window = self._best_losses[-self._patience - 1 :]
-        return window[0] - window[-1] < self._least_gain
+        return window[0] - window[-1] < self._tolerance

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.learners.design import Design, Learner
+from evenhand.learners.design import CellDesign, FactorDesign, Learner, RowDesign, reported, tally_cells
 from evenhand.learners.least_squares import Linear, PairedRegression
 from evenhand.learners.model import Model
 from evenhand.operators.factors import condense
@@ -30,14 +30,13 @@ def label_class() -> Column:
     return F.when(F.col("label").isin(0, 1), F.col("label").cast("int")).otherwise(-1)
 
 
-def fit_by_mass(table: DataFrame, width: int, learner: Learner, mass: Column) -> Fitted:
-    """Fit to training rows or factors that each count ``mass`` times. Classifiers need rows."""
-    keys = ["split_name", "label_class"] if learner.is_classifier else ["split_name"]
-    cells = condense(table, keys, width, mass).toArrow()
-    with closing(Design(learner, cells, keys, width, table.withColumn("mass", mass))) as design:
-        (fit,) = design.run([learner.fit(design, np.ones(len(cells)))])
-    mean_costs = {kind: float(costs.sum() / design.mass.sum()) for kind, costs in fit.costs.items()}
-    return Fitted(fit.model, int(design.row_count.sum()), mean_costs)
+def _design(rows: DataFrame, width: int, learner: Learner) -> CellDesign:
+    if not learner.is_classifier:
+        return FactorDesign(
+            learner, condense(rows, ["split_name"], width, F.col("mass")).toArrow(), ["split_name"], width
+        )
+    keys = ["split_name", "label_class"]
+    return RowDesign(learner, tally_cells(rows, keys).toArrow(), keys, rows, (1,) * width)
 
 
 def fit(rows: DataFrame, width: int, learner: Learner, weight: Column, copies: Column | None = None) -> Fitted:
@@ -55,4 +54,8 @@ def fit(rows: DataFrame, width: int, learner: Learner, weight: Column, copies: C
         "label",
         (weight * copies).cast("double").alias("mass"),
     )
-    return fit_by_mass(weighted, width, learner, F.col("mass"))
+    with closing(_design(weighted, width, learner)) as design:
+        (found,) = design.run([learner.fit(design, np.ones(len(design.mass)))])
+    totals = {kind: reported(kind, costs, design.mass, found.penalty).sum() for kind, costs in found.costs.items()}
+    mean_costs = {kind: float(total / design.mass.sum()) for kind, total in totals.items()}
+    return Fitted(found.model, int(design.row_count.sum()), mean_costs)

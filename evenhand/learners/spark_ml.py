@@ -9,6 +9,8 @@ from pyspark.ml.regression import RegressionModel, Regressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+OUTPUTS = ("cost_of_zero", "cost_of_one", "score", "prediction")
+
 
 @dataclass(frozen=True)
 class PairedRegressors:
@@ -16,24 +18,29 @@ class PairedRegressors:
 
     cost_of_zero: RegressionModel
     cost_of_one: RegressionModel
+    unit: float = 1.0
 
     @classmethod
-    def fit(cls, regressor: Regressor, rows: DataFrame, weight: Column) -> PairedRegressors:
-        """Fit two copies of ``regressor`` to rows with ``features`` and a 0/1 ``label``."""
+    def fit(cls, regressor: Regressor, rows: DataFrame, weight: Column, unit: float = 1.0) -> PairedRegressors:
+        """Fit two copies of ``regressor`` to rows with ``features`` and a 0/1 ``label``.
+
+        They learn the costs in multiples of ``unit``, a typical weight, as tiny targets would pass for constant.
+        """
 
         def estimate(name: str, cost: Column) -> RegressionModel:
-            costs = rows.select(array_to_vector("features").alias("_vector"), cost.alias("_cost"))
+            costs = rows.select(array_to_vector("features").alias("_vector"), (cost / unit).alias("_cost"))
             return regressor.copy().setFeaturesCol("_vector").setLabelCol("_cost").setPredictionCol(name).fit(costs)
 
         label = F.col("label")
-        return cls(estimate("_cost_of_zero", label * weight), estimate("_cost_of_one", (1 - label) * weight))
+        return cls(estimate("cost_of_zero", label * weight), estimate("cost_of_one", (1 - label) * weight), unit)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, by how much predicting 1 is cheaper, and the ``prediction`` that follows."""
+        """Add both estimated costs, ``score``, by how much predicting 1 is cheaper, and the ``prediction``."""
         vectors = rows.withColumn("_vector", array_to_vector("features"))
         return (
             self.cost_of_one.transform(self.cost_of_zero.transform(vectors))
-            .withColumn("score", F.col("_cost_of_zero") - F.col("_cost_of_one"))
+            .withColumns({name: F.col(name) * self.unit for name in ("cost_of_zero", "cost_of_one")})
+            .withColumn("score", F.col("cost_of_zero") - F.col("cost_of_one"))
             .withColumn("prediction", (F.col("score") > 0).cast("double"))
-            .drop("_vector", "_cost_of_zero", "_cost_of_one")
+            .drop("_vector")
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from decimal import Decimal
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType
 
 from evenhand.functions.columns import column, quoted
-from evenhand.plans.bounded import collect_up_to
+from evenhand.plans.bounded import collect_if_small
 
-# Feature vectors are dense, so a table with more levels than this is refused rather than encoded.
-MAX_LEVELS = 100_000
+# Every learner works with a dense square of the features, which at this width takes about 130 MB.
+MAX_WIDTH = 4096
 _COUNT_SKETCH_BITS = 14
 
 
+def check_width(width: int) -> None:
+    if width > MAX_WIDTH:
+        raise ValueError(f"{width} features are too many to train on; the limit is {MAX_WIDTH}.")
+
+
 def _text_literal(value: str) -> str:
     """Any text as an SQL constant, whatever quotes, backslashes or variable markers it holds."""
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
@@ -73,14 +78,21 @@ class Source:
         (level,) = self.entry_levels
         return "0D" if level is None else f"CAST({self._text} = {_text_literal(level)} AS DOUBLE)"
 
-    def array_sql(self) -> str:
-        """The entries of any other source."""
+    @property
+    def is_one_hot(self) -> bool:
+        return self.length is None and not self.is_single
+
+    def array_sql(self, coded: bool) -> str:
+        """The entries of any other source. If ``coded``, a category gives only its level's number from 1, or 0."""
         if self.levels is None:
             return f"CAST({quoted(self.column)} AS ARRAY<DOUBLE>)"
-        # Every one-hot vector is a window on one constant array, so the code doesn't grow with the levels.
         count, levels = len(self.levels), ", ".join(map(_text_literal, self.levels))
+        number = f"array_position(array({levels}), {self._text})"
+        if coded:
+            return f"array(double({number}))"
+        # Every one-hot vector is a window on one constant array, so the code doesn't grow with the levels.
         one_among_zeros = f"concat(array_repeat(0D, {count}), array(1D), array_repeat(0D, {count}))"
-        return f"slice({one_among_zeros}, {count + 2} - int(array_position(array({levels}), {self._text})), {count})"
+        return f"slice({one_among_zeros}, {count + 2} - int({number}), {count})"
 
 
 @dataclass(frozen=True)
@@ -98,17 +110,33 @@ class Encoding:
     def width(self) -> int:
         return len(self.names)
 
+    @property
+    def spans(self) -> tuple[int, ...]:
+        """For each entry of :meth:`codes`, how many features it stands for."""
+        counts = [(source.is_one_hot, len(source.entry_levels)) for source in self.sources]
+        return tuple(span for is_one_hot, count in counts for span in ([count] if is_one_hot else [1] * count))
+
+    @property
+    def code_divisors(self) -> list[float]:
+        """The divisors of the entries of :meth:`codes`. Those of one-hot features are always 1."""
+        return [self.divisors[end - 1] for end in accumulate(self.spans)]
+
     def features(self) -> Column:
         """The feature vector of a row. A level that the encoding doesn't know gives only zeros."""
-        vector = F.expr(f"concat({', '.join(self._arrays_sql())})")
+        vector = F.expr(f"concat({', '.join(self._arrays_sql(coded=False))})")
         return vector if self.divisors is None else divide(vector, self.divisors)
 
-    def _arrays_sql(self) -> Iterator[str]:
+    def codes(self) -> Column:
+        """The same with one entry per category, however many levels it has. This is what classifiers are sent."""
+        vector = F.expr(f"concat({', '.join(self._arrays_sql(coded=True))})")
+        return vector if self.divisors is None else divide(vector, self.code_divisors)
+
+    def _arrays_sql(self, coded: bool) -> Iterator[str]:
         for is_single, sources in groupby(self.sources, lambda source: source.is_single):
             if is_single:
                 yield f"array({', '.join(source.number_sql() for source in sources)})"
             else:
-                yield from (source.array_sql() for source in sources)
+                yield from (source.array_sql(coded) for source in sources)
         if not self.sources:
             yield "CAST(array() AS ARRAY<DOUBLE>)"
 
@@ -170,7 +198,9 @@ def fit_encoding(
             return Source(name, length=_common_length(rows, name))
         raise ValueError(f"The column {name!r} of type {kind.simpleString()} can't be a feature.")
 
-    return Encoding(tuple(source(name) for name in features))
+    encoding = Encoding(tuple(source(name) for name in features))
+    check_width(encoding.width)
+    return encoding
 
 
 def _as_text_pairs(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -182,9 +212,9 @@ def _as_text_pairs(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def _find_levels(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     levels: dict[str, list[str]] = {name: [] for name in names}
     if names:
-        found = collect_up_to(_as_text_pairs(rows, names).dropna().distinct(), MAX_LEVELS)
+        found = collect_if_small(_as_text_pairs(rows, names).dropna().distinct(), MAX_WIDTH)
         if found is None:
-            raise ValueError(f"{list(names)} have over {MAX_LEVELS} levels; estimate_levels shows which is wide.")
+            raise ValueError(f"{list(names)} have over {MAX_WIDTH} levels; estimate_levels shows which is wide.")
         for entry in found.to_pylist():
             levels[entry["column_name"]].append(entry["level"])
     return levels

@@ -17,6 +17,7 @@ from evenhand.functions.columns import columns, with_plain_names
 from evenhand.functions.losses import Loss
 from evenhand.learners import model as numeric
 from evenhand.learners.model import PROBABILISTIC_LEARNERS, REGRESSION_LEARNER, Model
+from evenhand.operators.prepare import CODES
 from evenhand.operators.scoring import score_rows
 from evenhand.plans.bounded import collect_if_small
 from evenhand.plans.workspace import cut_lineage
@@ -92,7 +93,7 @@ def mixture_means(
     Models that prove few enough are sent to every task, and nothing is shuffled. Otherwise rows and models
     are joined and the scores aggregated.
     """
-    carried = [name for name in rows.columns if name not in ("features", "label")]
+    carried = [name for name in rows.columns if name not in ("features", CODES, "label")]
     label = F.col("label").cast("double") if losses else F.lit(0.0)
     rows = rows.select(*columns(carried), "features", label.alias("label"))
     collected = collect_if_small(models)

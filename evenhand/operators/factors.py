@@ -20,9 +20,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from evenhand.functions.columns import columns, with_plain_names
 from evenhand.functions.scores import dot
+from evenhand.operators.encoding import check_width
 
-# A factor is a dense square, and at this many features takes about 130 MB.
-MAX_WIDTH = 4096
 _BUFFER_BYTES = 8 << 20
 # With many cores, a key's factors are first merged in one lane per this many, so that no task gets them all.
 _CORES_PER_LANE = 64
@@ -88,8 +87,7 @@ def condense(table: DataFrame, keys: Sequence[str], width: int, weight: Column |
     The result has the ``row_count``, total ``mass`` and largest absolute label (``label_bound``) of the
     rows behind each factor. With a ``weight``, each row of the input counts that many times.
     """
-    if width > MAX_WIDTH:
-        raise ValueError(f"{width} features are too many to condense; the limit is {MAX_WIDTH}.")
+    check_width(width)
     inputs = _FACTOR.names if "factor" in table.columns else ["features", "label"]
     weights = [] if weight is None else [weight.cast("double").alias("weight")]
     renamed = with_plain_names(table.select(*columns(keys), *inputs, *weights), len(keys))

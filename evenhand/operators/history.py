@@ -18,6 +18,7 @@ from evenhand.functions.losses import ZERO_ONE, is_rate_metric
 from evenhand.operators.frontier import X, Y, number_frontier
 from evenhand.operators.groups import GROUP, is_population
 from evenhand.operators.splits import TRAIN, VALIDATION
+from evenhand.plans.bounded import small_row_limit
 from evenhand.plans.joins import lookup_join
 from evenhand.plans.running import running_sums
 
@@ -43,7 +44,13 @@ def mixture_curves(log: DataFrame) -> DataFrame:
     first, last = log.agg(F.min("round_no"), F.max("round_no")).first()
     longest = 0 if first is None else last - first + 1
     sums = {"rounds_counted": F.lit(1), "mixture_error": F.col("round_error")}
-    summed = running_sums(clean_log(log), SERIES, "round_no", sums, longest)
+    if longest <= small_row_limit(log.sparkSession):
+        # Copies still merge before the shuffle, and the window can use that same shuffle.
+        rounds = F.collect_set(F.struct("round_no", "round_error")).alias("rounds")
+        clean = usable_errors(log).groupBy(*SERIES).agg(rounds).select(*SERIES, F.inline("rounds"))
+    else:
+        clean = clean_log(log)
+    summed = running_sums(clean, SERIES, "round_no", sums, longest)
     return summed.withColumn("mixture_error", F.col("mixture_error") / F.col("rounds_counted"))
 
 
@@ -77,19 +84,23 @@ def _with_population_of_rates(per_metric: DataFrame, keys: Sequence[str], names:
     return per_metric.withColumns({name: value(name) for name in names}).where(F.col(Y).isNotNull())
 
 
-def trajectories(curves: DataFrame) -> DataFrame:
-    """Round by round, the mixture's population error against its worst group, from :func:`mixture_curves`.
+def population_and_worst(curves: DataFrame) -> DataFrame:
+    """For every round and metric, the population's ``mixture_error`` and the worst group's.
 
     Of equally bad groups, the first by type and value is named.
     """
     worst = F.min(F.when(~is_population(), F.struct(-F.col("mixture_error"), *GROUP)))
-    per_metric = curves.groupBy(*MEASURE, "round_no").agg(
+    return curves.groupBy(*MEASURE, "round_no").agg(
         _of_population("mixture_error").alias(X),
         _of_worst_group("mixture_error").alias(Y),
         worst["group_type"].alias("worst_group_type"),
         worst["group_value"].alias("worst_group_value"),
     )
-    return _with_population_of_rates(per_metric, ["run_id", "split_name", "round_no"], [X])
+
+
+def trajectories(curves: DataFrame) -> DataFrame:
+    """Round by round, the mixture's population error against its worst group, from :func:`mixture_curves`."""
+    return _with_population_of_rates(population_and_worst(curves), ["run_id", "split_name", "round_no"], [X])
 
 
 def end_points(log: DataFrame) -> DataFrame:
@@ -107,9 +118,18 @@ def end_points(log: DataFrame) -> DataFrame:
     return _with_population_of_rates(per_metric, ["run_id", "split_name"], ["first_population_error", X])
 
 
+def _of_runs(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The part of a log that matches a row of ``wanted``, so that nothing else is aggregated."""
+    return lookup_join(log, wanted, wanted.columns, "left_semi")
+
+
 def summarize_runs(runs: DataFrame, log: DataFrame) -> DataFrame:
     """One row per run: how its own loss fared in training, and whether a cap turned out ``infeasible``."""
-    ends = end_points(log.where(F.col("split_name") == TRAIN)).withColumnRenamed("metric", "loss")
+    metrics = F.array("loss", F.when(is_rate_metric(F.col("loss")), ZERO_ONE.name))
+    wanted = _of_runs(
+        log.where(F.col("split_name") == TRAIN), runs.select("run_id", F.explode(metrics).alias("metric"))
+    )
+    ends = end_points(wanted).withColumnRenamed("metric", "loss")
     capped = F.col("relaxed") & is_finite(F.col("gamma")) & is_finite(F.col(Y))
     return runs.select("run_id", "loss", "relaxed", "gamma").join(ends, ["run_id", "loss"], "left").select(
         "run_id",
@@ -157,7 +177,8 @@ def cap_grids(runs: DataFrame, log: DataFrame, steps: int) -> DataFrame:
 def cap_tradeoffs(runs: DataFrame, log: DataFrame) -> DataFrame:
     """What each cap of a sweep bought: the final errors of its run for every split and metric."""
     capped = runs.where(F.col("sweep_id").isNotNull() & F.col("relaxed")).select("run_id", "sweep_id", "gamma")
-    return end_points(log).join(capped, "run_id").select("sweep_id", *MEASURE, "gamma", X, Y)
+    ends = end_points(_of_runs(log, capped.select("run_id")))
+    return ends.join(capped, "run_id").select("sweep_id", *MEASURE, "gamma", X, Y)
 
 
 def sweep_frontiers(tradeoffs: DataFrame) -> DataFrame:
@@ -174,7 +195,7 @@ def validation_gaps(runs: DataFrame, log: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("split_name") == split, F.col("round_error"))).alias(split)
 
     return (
-        usable_errors(log)
+        _of_runs(usable_errors(log), runs.select("run_id", F.col("loss").alias("metric")))
         .groupBy("run_id", "metric", *GROUP, "round_no")
         .agg(on(TRAIN), on(VALIDATION))
         .dropna(subset=[TRAIN, VALIDATION])
@@ -184,7 +205,6 @@ def validation_gaps(runs: DataFrame, log: DataFrame) -> DataFrame:
             F.avg(TRAIN).alias("train_error"),
             F.avg(VALIDATION).alias("validation_error"),
         )
-        .join(runs.select("run_id", F.col("loss").alias("metric")), ["run_id", "metric"])
         .withColumn("gap", F.col("validation_error") - F.col("train_error"))
         .drop("metric")
     )

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.columns import column, is_finite
-from evenhand.plans.bounded import collect_up_to
+from evenhand.plans.bounded import collect_if_small
 
 
 def two_classes(rows: DataFrame, label: str) -> tuple[Any, Any] | None:
     """The label's lesser and greater value if it has exactly two, nulls aside; otherwise None."""
-    values = collect_up_to(rows.select(column(label).alias("value")).dropna().distinct(), 2)
+    values = collect_if_small(rows.select(column(label).alias("value")).dropna().distinct(), 2)
     if values is None or values.num_rows != 2:
         return None
     lesser, greater = sorted(values["value"].to_pylist())

@@ -16,9 +16,10 @@ from evenhand.operators.groups import GROUP, POPULATION_TYPE
 from evenhand.operators.labels import two_classes
 from evenhand.operators.splits import TRAIN, hold_out
 
+CODES = "feature_codes"
 # Columns that preparing and training add beside the keys and groups.
 RESERVED_NAMES = frozenset(
-    ["features", "label", "split_name", "mass", "weight", "row_count", "label_class", "factor", "cell"]
+    ["features", CODES, "label", "split_name", "mass", "weight", "row_count", "label_class", "factor", "cell"]
 ) | {POPULATION_TYPE, *GROUP}
 
 
@@ -80,9 +81,9 @@ class DatasetSpec:
 class Prepared:
     """Training data.
 
-    ``rows`` holds the key and group columns, ``features`` and ``label``. It may also hold ``split_name``,
-    and ``mass``, the number of rows that each row stands for. ``classes`` are the raw label's values for
-    0 and 1, if it is binary.
+    ``rows`` holds the key and group columns, ``features`` and ``label``. It may also hold ``split_name``;
+    ``mass``, the number of rows that each row stands for; and ``feature_codes``, the features with one entry per
+    category. ``classes`` are the raw label's values for 0 and 1, if it is binary.
     """
 
     rows: DataFrame
@@ -111,9 +112,18 @@ class Prepared:
             return self
         held_out = "split_name" in self.rows.columns
         training = self.rows.where(F.col("split_name") == TRAIN) if held_out else self.rows
-        divisors = power_of_ten_divisors(training, self.encoding.width)
-        rows = self.rows.withColumn("features", divide(F.col("features"), divisors))
-        return replace(self, rows=rows, encoding=replace(self.encoding, divisors=divisors))
+        if CODES in self.rows.columns:
+            spans = self.encoding.spans
+            of_codes = power_of_ten_divisors(training.select(F.col(CODES).alias("features")), len(spans))
+            divisors = tuple(
+                divisor if span == 1 else 1.0 for divisor, span in zip(of_codes, spans) for _ in range(span)
+            )
+        else:
+            divisors = power_of_ten_divisors(training, self.encoding.width)
+        encoding = replace(self.encoding, divisors=divisors)
+        vectors = {"features": divisors, CODES: encoding.code_divisors}
+        divided = {name: divide(F.col(name), by) for name, by in vectors.items() if name in self.rows.columns}
+        return replace(self, rows=self.rows.withColumns(divided), encoding=encoding)
 
 
 def _parse_subgroup(subgroup: str) -> tuple[str, str]:
@@ -158,13 +168,16 @@ def usable_rows(table: DataFrame, spec: DatasetSpec) -> DataFrame:
     return rows if spec.classes is None else rows.where(column(spec.label).isin(*spec.classes))
 
 
-def encode_rows(rows: DataFrame, spec: DatasetSpec, encoding: Encoding, classes: tuple[Any, Any] | None) -> Prepared:
+def encode_rows(
+    rows: DataFrame, spec: DatasetSpec, encoding: Encoding, classes: tuple[Any, Any] | None, with_codes: bool = False
+) -> Prepared:
     """Apply an encoding and label classes that are already known to usable rows."""
     label = column(spec.label) if classes is None else column(spec.label) == classes[1]
     encoded = rows.select(
         *columns(dict.fromkeys([*spec.keys, *spec.groups])),
         encoding.features().alias("features"),
         label.cast("double").alias("label"),
+        *([encoding.codes().alias(CODES)] if with_codes else []),
     )
     return Prepared(encoded, spec, encoding, classes)
 
@@ -184,4 +197,5 @@ def prepare(table: DataFrame, spec: DatasetSpec) -> Prepared:
     if classes is None and not isinstance(rows.schema[spec.label].dataType, (NumericType, BooleanType)):
         raise ValueError(f"The label {spec.label!r} is neither a number nor two-valued.")
     encoding = fit_encoding(rows, spec.feature_columns(table.columns), spec.categorical, spec.indicators)
-    return encode_rows(rows, spec, encoding, classes)
+    with_codes = classes is not None and any(source.is_one_hot for source in encoding.sources)
+    return encode_rows(rows, spec, encoding, classes, with_codes)

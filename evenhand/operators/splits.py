@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.columns import columns
 from evenhand.functions.draws import TICKET_LENGTH, ticket
-from evenhand.plans.bounded import materialize, small_row_limit
+from evenhand.plans.bounded import collect_if_small, materialize, small_row_limit
 from evenhand.plans.joins import lookup_join
 from evenhand.plans.running import running_sums
 
@@ -24,7 +24,16 @@ VALIDATION = "validation"
 
 _DIGITS_PER_PASS = 3
 _COPIES_PER_TASK = 100_000
-_STRATA_NAMED_IN_WARNING = 20
+
+
+class NoTrainingRowsWarning(UserWarning):
+    """Some strata are held out whole. ``groups`` lists them all, and so does the message unless it is large."""
+
+    def __init__(self, groups: DataFrame, count: int) -> None:
+        named = collect_if_small(groups)
+        listing = "see this warning's table" if named is None else named.to_pylist()
+        super().__init__(f"{count} group(s) are left without training rows: {listing}.")
+        self.groups = groups
 
 
 def _with_tickets(rows: DataFrame, keys: Sequence[str], strata: Sequence[str], seed: int) -> DataFrame:
@@ -113,15 +122,14 @@ def hold_out(
     """Mark exactly ``ceil(test_size * n)`` of each stratum's n rows as validation rows.
 
     Adds ``split_name``, ``stratum_rows`` and ``validation_rows``. Without ``strata`` the whole table is one
-    stratum. A stratum that keeps no training rows is reported in a warning.
+    stratum. Strata that keep no training rows are reported in a :class:`NoTrainingRowsWarning`.
     """
     if not 0 < test_size < 1:
         raise ValueError("test_size must lie strictly between 0 and 1.")
     flagged, cuts = _draw(rows, keys, strata, lambda size: F.ceil(size * test_size), seed)
-    emptied = cuts.where(F.col("drawn_rows") == F.col("stratum_rows")).head(_STRATA_NAMED_IN_WARNING)
-    if emptied:
-        names = [cut["_stratum"].asDict() for cut in emptied]
-        warnings.warn(f"Groups are left without training rows, among them: {names}.", stacklevel=2)
+    emptied = cuts.where(F.col("drawn_rows") == F.col("stratum_rows")).select("_stratum.*")
+    if count := emptied.count():
+        warnings.warn(NoTrainingRowsWarning(emptied, count), stacklevel=2)
     return (
         flagged.withColumn("split_name", F.when(F.col("drawn"), VALIDATION).otherwise(TRAIN))
         .withColumnRenamed("drawn_rows", "validation_rows")

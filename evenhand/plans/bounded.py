@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from evenhand.functions.columns import quoted
 from evenhand.plans.workspace import cut_lineage
 
 SMALL_ROWS_SETTING = "spark.evenhand.smallTable.maxRows"
 DEFAULT_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 << 20
+_VALUE_BYTES = "8L"
 
 
 def small_row_limit(spark: SparkSession) -> int:
@@ -18,16 +22,61 @@ def small_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
 
 
-def collect_up_to(table: DataFrame, max_rows: int) -> pa.Table | None:
-    """The whole table, or None if it has more than ``max_rows`` rows."""
-    head = table.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows else None
-
-
-def collect_if_small(table: DataFrame) -> pa.Table | None:
-    """The whole table if it is small enough to broadcast, in rows and in bytes; otherwise None."""
-    whole = collect_up_to(table, small_row_limit(table.sparkSession))
-    return whole if whole is not None and whole.nbytes <= MAX_SMALL_BYTES else None
+def _bytes_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join([_VALUE_BYTES, *(_bytes_sql(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_sql(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        each = _bytes_sql("entry", kind.elementType)
+        summed = f"aggregate({value}, 0L, (so_far, entry) -> so_far + {each})"
+        content = f"array_size({value}) * {each}" if each == _VALUE_BYTES else summed
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    else:
+        return _VALUE_BYTES
+    return f"{_VALUE_BYTES} + coalesce({content}, 0)"
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row takes."""
+    return F.expr(" + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in schema))
+
+
+def collect_if_small(table: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> pa.Table | None:
+    """The whole table if it is within both limits, by default those for a broadcast; otherwise None.
+
+    Rows are measured on the executors. One that exceeds its even share of the bytes sends only its size at first,
+    so no more than the limit is ever collected.
+    """
+    max_rows = small_row_limit(table.sparkSession) if max_rows is None else max_rows
+    max_bytes = MAX_SMALL_BYTES if max_bytes is None else max_bytes
+    share = max_bytes // (max_rows + 1)
+    if_light = [f"IF(_bytes <= {share}, {name}, NULL) AS {name}" for name in map(quoted, table.columns)]
+    head = (
+        table.withColumn("_bytes", row_bytes(table.schema))
+        .selectExpr("_bytes", *if_light)
+        .limit(max_rows + 1)
+        .toArrow()
+    )
+    sizes = head["_bytes"].to_numpy()
+    if len(sizes) > max_rows or sizes.sum() > max_bytes:
+        return None
+    return table.toArrow() if (sizes > share).any() else head.remove_column(0)
+
+
+def collect_or_pin(table: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> pa.Table | DataFrame:
+    """Compute a table once. It is collected if :func:`collect_if_small` allows that, and checkpointed otherwise."""
+    needs_cache = table.storageLevel == StorageLevel.NONE
+    if needs_cache:
+        table.persist()
+    try:
+        whole = collect_if_small(table, max_rows, max_bytes)
+        return cut_lineage(table) if whole is None else whole
+    finally:
+        if needs_cache:
+            table.unpersist()
 
 
 def local_table(spark: SparkSession, rows: pa.Table, schema: StructType | None = None) -> DataFrame:
@@ -37,11 +86,10 @@ def local_table(spark: SparkSession, rows: pa.Table, schema: StructType | None =
 
 def materialize_and_count(table: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, and the number of rows."""
-    whole = collect_if_small(table)
-    if whole is not None:
-        return local_table(table.sparkSession, whole, table.schema), whole.num_rows
-    stored = cut_lineage(table)
-    return stored, stored.count()
+    computed = collect_or_pin(table)
+    if isinstance(computed, DataFrame):
+        return computed, computed.count()
+    return local_table(table.sparkSession, computed, table.schema), computed.num_rows
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from evenhand.functions.columns import columns
-from evenhand.plans.bounded import collect_if_small, materialize, small_row_limit
+from evenhand.plans import bounded
+from evenhand.plans.bounded import collect_or_pin, row_bytes, small_row_limit
 from evenhand.plans.workspace import cut_lineage
 
 MAX_HOT_KEYS = 10_000
@@ -21,36 +24,48 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join ``rows`` to a table with one row per key, however unevenly the rows spread over the keys.
 
     A lookup that proves small is broadcast, and the rows aren't shuffled. Of a larger one only the entries
-    of the most frequent keys are broadcast. The other rows are shuffled, and none of their keys can hold
-    more than one in ``MAX_HOT_KEYS`` of all rows. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    of the most frequent keys are broadcast, as many as the limits on rows and bytes allow, and the other rows
+    are shuffled. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
     spark, keys = rows.sparkSession, list(keys)
-    whole = collect_if_small(lookup)
-    if whole is not None:
-        return rows.join(F.broadcast(spark.createDataFrame(whole, lookup.schema)), keys, how)
-
-    lookup = cut_lineage(lookup)
-    frequencies = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_frequency"))
-    hottest = frequencies.orderBy(F.desc("_frequency")).limit(min(MAX_HOT_KEYS, small_row_limit(spark)))
-    hot_keys = F.broadcast(materialize(hottest.drop("_frequency")))
-    hot_entries = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
+    entries = collect_or_pin(lookup)
+    if isinstance(entries, pa.Table):
+        return rows.join(F.broadcast(spark.createDataFrame(entries, lookup.schema)), keys, how)
+
+    by_heat = [F.desc("_frequency"), *columns(keys)]
+    hottest = (
+        rows.groupBy(*columns(keys))
+        .agg(F.count("*").alias("_frequency"))
+        .join(entries.select(*columns(keys), row_bytes(entries.schema).alias("_bytes")), keys)
+        .orderBy(*by_heat)
+        .limit(min(MAX_HOT_KEYS, small_row_limit(spark)))
+        .withColumn("_bytes", F.sum("_bytes").over(Window.orderBy(*by_heat)))
+        .where(F.col("_bytes") <= bounded.MAX_SMALL_BYTES)
+    )
+    hot_keys = F.broadcast(cut_lineage(hottest.select(*columns(keys))))
+    hot_entries = F.broadcast(entries.join(hot_keys, keys, "left_semi"))
     hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
-    cold = rows.join(hot_keys, keys, "left_anti").join(lookup.hint("merge"), keys, how)
+    cold = rows.join(hot_keys, keys, "left_anti").join(entries.hint("merge"), keys, how)
     return hot.unionByName(cold)
 
 
 def with_each(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Repeat every row once per item, with the item's columns. This is how all stored models meet a row.
 
-    Few items travel inside the plan and are unrolled where the row already is. Otherwise the rows are
-    hashed into lanes, every lane gets the items, and a sort-merge join works lane by lane.
+    Items that prove small come to the rows, which stay where they are: a few inside the plan, and more as a
+    broadcast. Beyond that the rows are dealt into lanes, every lane gets the items, and a sort-merge join works
+    lane by lane. A row's partition helps to choose its lane, so that identical rows spread too.
     """
-    whole = collect_if_small(items)
-    if whole is not None and whole.nbytes <= MAX_LITERAL_BYTES:
-        literal = F.from_json(F.lit(json.dumps(whole.to_pylist())), ArrayType(items.schema))
-        return rows.select("*", F.inline(literal))
-
-    lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_lane = rows.withColumn("_lane", F.pmod(F.xxhash64(*columns(rows.columns)), F.lit(lanes)).cast("int"))
-    per_lane = items.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return in_lane.join(per_lane.hint("merge"), "_lane").drop("_lane")
+    spark, computed = rows.sparkSession, collect_or_pin(items)
+    if isinstance(computed, DataFrame):
+        lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        lane = F.pmod(F.xxhash64(F.spark_partition_id(), *columns(rows.columns)), F.lit(lanes)).cast("int")
+        per_lane = computed.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        return rows.withColumn("_lane", lane).join(per_lane.hint("merge"), "_lane").drop("_lane")
+    if computed.nbytes <= MAX_LITERAL_BYTES:
+        return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(computed.to_pylist())), ArrayType(items.schema))))
+
+    numbered = computed.append_column("_item", pa.array(np.arange(len(computed), dtype=np.int32)))
+    everywhere = F.broadcast(spark.createDataFrame(numbered, StructType(list(items.schema)).add("_item", "integer")))
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(computed) - 1)))
+    return rows.withColumn("_item", numbers).join(everywhere, "_item").drop("_item")

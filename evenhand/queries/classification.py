@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.functions.losses import FALSE_NEGATIVE, FALSE_POSITIVE, FALSE_POSITIVE_LOG, LOG, ZERO_ONE
+from evenhand.functions.losses import FALSE_NEGATIVE, FALSE_POSITIVE, FALSE_POSITIVE_LOG, LOG, ZERO_ONE, penalty
 from evenhand.learners import Logistic, Network, PairedRegression, Perceptron
 from evenhand.operators.expectations import mixture_means
 from evenhand.operators.groups import GROUP
 from evenhand.operators.prepare import DatasetSpec, Prepared, prepare
+from evenhand.plans.joins import lookup_join
 from evenhand.queries import datasets
 from evenhand.queries.outputs import dataset_store, state_folder, store_result
 from evenhand.queries.views import ERRORS, beside, group_as, minimax_summary
 from evenhand.sources.tables import read_table
-from evenhand.training.result import Result
+from evenhand.training.any_regressor import train_with_regressor
+from evenhand.training.result import Result, weight_trajectory
 from evenhand.training.resume import train_resumably
 from evenhand.training.sampled import sample_groups
 from evenhand.training.settings import RunSettings
@@ -29,10 +32,14 @@ def screening_data(spark: SparkSession, folder: str, spec: DatasetSpec = dataset
     return prepare(read_table(spark, folder, "screenings"), spec)
 
 
-def _call_data(spark: SparkSession, folder: str) -> Prepared:
+def call_data(spark: SparkSession, folder: str) -> Prepared:
     return prepare(read_table(spark, folder, "bank_calls"), datasets.SUBSCRIPTIONS)
 
 
+def account_data(spark: SparkSession, folder: str, spec: DatasetSpec = datasets.DEFAULTS) -> Prepared:
+    return prepare(read_table(spark, folder, "card_accounts"), spec)
+
+
 def _history_with_models(result: Result) -> DataFrame:
     return result.group_history().join(result.models.withColumnRenamed("mixture_id", "run_id"), ["run_id", "round_no"])
 
@@ -46,6 +53,21 @@ def run_minimax_logistic(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_logistic_until_settled(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimise the worse sex's log loss on card default for 2,000 rounds or until it settles, and store the run."""
+    settings = RunSettings(Logistic(), LOG.name, rounds=2000, stop_threshold=1e-12)
+    result = store_result("settled_defaults", train(account_data(spark, folder), settings))
+    return result.group_summary().select(
+        group_as("sex", "int"),
+        "row_count",
+        "first_error",
+        "mixture_error",
+        "weight",
+        "population_error",
+        F.col("round_no").alias("rounds_used"),
+    )
+
+
 def run_equal_error(spark: SparkSession, folder: str) -> DataFrame:
     """Push every race's share of wrong predictions toward the population's, and store the run."""
     settings = RunSettings(PairedRegression(), ZERO_ONE.name, rounds=20, equal_error=True)
@@ -58,7 +80,7 @@ def run_equal_error(spark: SparkSession, folder: str) -> DataFrame:
 def resume_training_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run on card default halfway, and finish it from its stored data and rounds alone."""
     settings = RunSettings(PairedRegression(), ZERO_ONE.name, rounds=10)
-    store, rounds = dataset_store(spark), state_folder(spark, "default_rounds")
+    store, rounds = dataset_store(spark, folder), state_folder(spark, "default_rounds", folder)
     data = store.load_or_prepare(datasets.DEFAULTS, partial(read_table, spark, folder, "card_accounts"))
     train_resumably(data, settings, rounds, stop_after=5)
 
@@ -68,20 +90,64 @@ def resume_training_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_minimax_paired(spark: SparkSession, folder: str) -> DataFrame:
     """Minimise the worst job group's share of wrong predictions, on wide one-hot features."""
-    result = train(_call_data(spark, folder), RunSettings(PairedRegression(), ZERO_ONE.name, rounds=20))
+    result = train(call_data(spark, folder), RunSettings(PairedRegression(), ZERO_ONE.name, rounds=20))
     return result.group_history().select("round_no", group_as("job"), "row_count", *ERRORS, "weight")
 
 
 def train_relaxed_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Minimise the overall log loss of a card default model while holding each sex's under 0.6."""
-    data = prepare(read_table(spark, folder, "card_accounts"), datasets.DEFAULTS)
-    result = train(data, RunSettings(Logistic(), LOG.name, rounds=10, cap=0.6))
+    result = train(account_data(spark, folder), RunSettings(Logistic(), LOG.name, rounds=10, cap=0.6))
     return result.group_history().select("round_no", group_as("sex", "int"), *ERRORS, "multiplier", "population_error")
 
 
+def train_capped_penalized_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold each sex's log loss under 0.65 with lasso models of card default, counting the penalty as part of it."""
+    learner = Logistic("l1", inverse_strength=100.0, penalty_in_loss=True)
+    data = account_data(spark, folder, datasets.DEFAULTS_FROM_NUMBERS)
+    result = train(data, RunSettings(learner, LOG.name, rounds=20, cap=0.65))
+    model_penalty = penalty(F.col("coefficients"), learner.penalty, learner.inverse_strength).alias("penalty")
+    return _history_with_models(result).select(
+        "round_no", group_as("sex", "int"), model_penalty, *ERRORS, "multiplier", "population_error"
+    )
+
+
+def train_minimax_many_groups_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimise the worst court's log loss on missed hearings. Courts are many, and most have few cases."""
+    data = prepare(read_table(spark, folder, "court_cases"), datasets.APPEARANCES)
+    return minimax_summary(train(data, RunSettings(Logistic(), LOG.name, rounds=100, full_history=False)), "bigint")
+
+
+def train_minimax_wide_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimise the worst race's log loss with ridge models that know the charge, a text of hundreds of levels."""
+    data = screening_data(spark, folder, datasets.RECIDIVISM_WITH_CHARGES)
+    result = train(data, RunSettings(Logistic("l2", inverse_strength=1000.0), LOG.name, rounds=20))
+    level_count = F.lit(len(data.encoding.sources[-1].levels)).cast("long").alias("level_count")
+    return minimax_summary(result).select("race", "row_count", level_count, "first_error", "mixture_error", "weight")
+
+
+def train_minimax_paired_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimise the worst race's wrong predictions with pairs of regression trees, and score each case by each."""
+    data, settings = screening_data(spark, folder), RunSettings(PairedRegression(), ZERO_ONE.name, rounds=5)
+    mixture = train_with_regressor(data, settings, DecisionTreeRegressor(maxDepth=5, maxBins=128, seed=0))
+    used_weights = weight_trajectory(mixture.history).select(
+        (F.col("round_no") + 1).alias("round_no"),
+        group_as("race"),
+        (F.col("weight") / F.col("row_count")).alias("row_weight"),
+    )
+    return lookup_join(mixture.score(data.rows), used_weights, ["round_no", "race"]).select(
+        "round_no",
+        "case_id",
+        "race",
+        "row_weight",
+        F.col("cost_of_zero").alias("positive_fit"),
+        F.col("cost_of_one").alias("negative_fit"),
+        F.col("prediction").cast("int"),
+    )
+
+
 def train_false_negative_capped(spark: SparkSession, folder: str) -> DataFrame:
     """Minimise wrong predictions of subscriptions while holding each job's false negative rate under 0.4."""
-    result = train(_call_data(spark, folder), RunSettings(PairedRegression(), FALSE_NEGATIVE.name, rounds=20, cap=0.4))
+    result = train(call_data(spark, folder), RunSettings(PairedRegression(), FALSE_NEGATIVE.name, rounds=20, cap=0.4))
     return beside(result.group_summary(), ZERO_ONE, "mixture_zero_one").select(
         group_as("job"),
         F.col("denominator").cast("long").alias("positives"),

@@ -27,6 +27,12 @@ RECIDIVISM_OF_ALL_RACES = replace(
     groups_as_features=True,
     drop_groups=(),
 )
+RECIDIVISM_WITH_CHARGES = replace(
+    RECIDIVISM, name="recidivism_with_charges", features=(*RECIDIVISM.features, "c_charge_desc")
+)
+APPEARANCES = DatasetSpec(
+    "appearances", keys=("docket_id",), label="failed_to_appear", groups=("court_id",), classes=(0, 1)
+)
 
 WEATHER = (
     "temperature",
@@ -70,6 +76,13 @@ ACCOUNT_NUMBERS = (
     *(f"{series}{month}" for series in ("pay_", "bill_amt", "pay_amt") for month in range(1, 7)),
 )
 DEFAULTS_FROM_NUMBERS = replace(DEFAULTS, name="defaults_from_numbers", features=ACCOUNT_NUMBERS, categorical=())
+DEFAULTS_KNOWING_SEX = replace(
+    DEFAULTS_FROM_NUMBERS,
+    name="defaults_knowing_sex",
+    features=("sex", *ACCOUNT_NUMBERS),
+    indicators={"sex": "2"},
+    groups_as_features=True,
+)
 
 COMMUNITY_INDICATORS = tuple(f"indicator_{number:02d}" for number in range(1, 21))
 CRIME = DatasetSpec(

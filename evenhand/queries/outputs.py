@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
-from evenhand.plans.workspace import new_folder, shared_folder
+from evenhand.plans.workspace import shared_folder
 from evenhand.sources.dataset_store import DatasetStore
 from evenhand.training.result import Result
 from evenhand.training.store import ResultStore
@@ -18,17 +20,16 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
-def state_folder(spark: SparkSession, name: str) -> str:
+def state_folder(spark: SparkSession, name: str, source: str) -> str:
     """The folder of an output that a rerun builds on: prepared data, finished rounds or a stream's progress.
 
-    Such state belongs to one set of input tables. It is therefore kept only where the session names an
-    output folder, and otherwise every call starts afresh.
+    Such state belongs to one set of input tables, so each ``source`` folder has its own.
     """
-    return output_folder(spark, name) if spark.conf.get(OUTPUT_SETTING, None) else new_folder(spark, name)
+    return f"{output_folder(spark, name)}/source-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def dataset_store(spark: SparkSession) -> DatasetStore:
-    return DatasetStore(spark, state_folder(spark, "datasets"))
+def dataset_store(spark: SparkSession, source: str) -> DatasetStore:
+    return DatasetStore(spark, state_folder(spark, "datasets", source))
 
 
 def store_result(name: str, result: Result) -> Result:

@@ -45,7 +45,7 @@ def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
         indicators={},
         classes=None,
     )
-    store = dataset_store(spark)
+    store = dataset_store(spark, folder)
     data = store.save(prepare(read_table(spark, folder, "screenings"), spec))
     return groups.with_group_ids(data.rows, spec.groups, store.groups(spec.name)).select(
         "case_id", "race", "sex", "race_id", "sex_id", "features", "label", F.lit(data.is_binary).alias("is_binary")
@@ -54,7 +54,7 @@ def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_csv_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Store the forest fire files as training data for the burned area, grouped by month."""
-    data = dataset_store(spark).save(prepare(read_fires(spark, folder), datasets.FIRES))
+    data = dataset_store(spark, folder).save(prepare(read_fires(spark, folder), datasets.FIRES))
     return data.rows.withColumnRenamed("month", "group_value")
 
 
@@ -68,7 +68,7 @@ def reuse_prepared_dataset(spark: SparkSession, folder: str) -> DataFrame:
         classes=None,
         detect_classes=False,
     )
-    store, read_source = dataset_store(spark), partial(read_table, spark, folder, "card_accounts")
+    store, read_source = dataset_store(spark, folder), partial(read_table, spark, folder, "card_accounts")
     store.load_or_prepare(spec, read_source)
     return store.load_or_prepare(spec, read_source).rows
 
@@ -144,7 +144,7 @@ def generate_grouped_table(spark: SparkSession, folder: str) -> DataFrame:
     A table that is stored already is kept.
     """
     spec = SyntheticSpec(rows=read_table(spark, folder, "screenings").count(), seed=GENERATOR_SEED)
-    output = Output(spark, state_folder(spark, f"generated_{spec.rows}_{spec.seed}"))
+    output = Output(spark, state_folder(spark, f"generated_{spec.rows}_{spec.seed}", folder))
     if not output.exists():
         with output.publish() as draft:
             draft.write({"rows": generate_table(spark, spec)})

@@ -28,14 +28,14 @@ def _arriving_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_group_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each model's error rates by race, sex and age band up to date, counting every prediction once."""
-    audit = GroupAudit(spark, state_folder(spark, "group_audit"), GROUP_TYPES)
+    audit = GroupAudit(spark, state_folder(spark, "group_audit", folder), GROUP_TYPES)
     catch_up(spark, audit.follow(_arriving_predictions(spark, folder)))
     return audit.read().select("model_id", *GROUP, "row_count", "zero_one_loss", "fp_rate", "fn_rate")
 
 
 def stream_daily_worst_group(spark: SparkSession, folder: str) -> DataFrame:
     """Watch which race each model serves worst, day by day."""
-    watch = DailyWorstGroup(spark, state_folder(spark, "daily_worst_group"), "race")
+    watch = DailyWorstGroup(spark, state_folder(spark, "daily_worst_group", folder), "race")
     catch_up(spark, watch.follow(_arriving_predictions(spark, folder)))
     return watch.read()
 
@@ -43,7 +43,7 @@ def stream_daily_worst_group(spark: SparkSession, folder: str) -> DataFrame:
 def stream_score_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Append each arriving screening's scores under the stored logistic mixtures to a table."""
     cases = encode_unlabelled(stream_table(spark, folder, "screenings"), CASE_ENCODING, ["case_id"])
-    scores = ScoreLog(spark, state_folder(spark, "case_scores"))
+    scores = ScoreLog(spark, state_folder(spark, "case_scores", folder))
     catch_up(spark, scores.follow(cases, case_models(spark, folder, ["logistic"]), CASE_ENCODING.width))
     positive_share = F.col("mean_prediction").alias("positive_share")
     return scores.read().select("case_id", "mixture_id", positive_share, "mean_probability")
@@ -51,7 +51,7 @@ def stream_score_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_run_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the logs of running trainings into a stored history, and keep every mixture's current error."""
-    history = RunHistory(spark, state_folder(spark, "run_history"))
+    history = RunHistory(spark, state_folder(spark, "run_history", folder))
     catch_up(spark, history.merge(stream_table(spark, folder, "round_errors")))
     catch_up(spark, history.summarize())
     return history.current_errors().drop("first_error")
@@ -59,6 +59,8 @@ def stream_run_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_minimax_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the worst-season regression as rentals arrive."""
-    mixture = RefreshedRegression(spark, state_folder(spark, "live_rentals"), datasets.RENTALS, MINIMAX_REGRESSION)
+    mixture = RefreshedRegression(
+        spark, state_folder(spark, "live_rentals", folder), datasets.RENTALS, MINIMAX_REGRESSION
+    )
     catch_up(spark, mixture.follow(stream_table(spark, folder, "bike_rentals")))
     return minimax_summary(mixture.read())

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.functions.losses import FALSE_POSITIVE, FALSE_POSITIVE_LOG, LOG
+from evenhand.functions.losses import FALSE_NEGATIVE, FALSE_POSITIVE, FALSE_POSITIVE_LOG, LOG, ZERO_ONE
 from evenhand.learners import Logistic, PairedRegression
 from evenhand.operators.prepare import Prepared, prepare
 from evenhand.queries import datasets
-from evenhand.queries.classification import screening_data
+from evenhand.queries.classification import account_data, call_data, screening_data
 from evenhand.queries.outputs import store_result
 from evenhand.queries.regression import MINIMAX_REGRESSION
 from evenhand.queries.views import group_as
@@ -46,6 +46,19 @@ def sweep_false_positive_caps(spark: SparkSession, folder: str) -> DataFrame:
     return _own_frontier("false_positive_caps", screening_data(spark, folder), settings)
 
 
+def sweep_zero_one_caps(spark: SparkSession, folder: str) -> DataFrame:
+    """What capping each sex's share of wrong predictions of card default costs in overall log loss, for six caps."""
+    settings = RunSettings(Logistic(), ZERO_ONE.name, rounds=20, population_loss=LOG.name)
+    return _own_frontier("zero_one_caps", account_data(spark, folder), settings)
+
+
+def sweep_false_negative_caps(spark: SparkSession, folder: str) -> DataFrame:
+    """What capping each job's false negative rate costs in wrong predictions, on training and on held-out calls."""
+    settings = RunSettings(PairedRegression(), FALSE_NEGATIVE.name, 20, test_size=0.25, split_seed=datasets.SPLIT_SEED)
+    frontiers = _frontiers("false_negative_caps", call_data(spark, folder), settings)
+    return frontiers.where(F.col("metric") == settings.loss).select("step_no", "split_name", *_POINT)
+
+
 def sweep_equal_error_cap(spark: SparkSession, folder: str) -> DataFrame:
     """Equalising the races' false positive rates, beside merely capping them at the level that this reaches."""
     settings = RunSettings(PairedRegression(), FALSE_POSITIVE.name, rounds=20, equal_error=True)

@@ -33,6 +33,9 @@ SCHEMAS = {
         row_no bigint, population double, householdsize double, racepctblack double, racepctwhite double,
         racepctasian double, racepcthisp double, {_numbered("indicator_{:02d} double", 20)},
         violentcrimesperpop double""",
+    "court_cases": """
+        docket_id bigint, court_id bigint, age int, priors_count int, missed_hearings int, days_to_hearing int,
+        charge_degree string, release_type string, failed_to_appear int""",
     "census_lines": "line_id bigint, file_name string, raw_line string",
     "credit_lines": "line_id bigint, file_name string, raw_line string",
     "csv_lines": "file_id bigint, line_no bigint, dataset string, raw_line string",

@@ -1,9 +1,9 @@
 """Outputs that are replaced by publishing a new version, never by deleting the old one.
 
-An output is a folder of numbered versions. A version counts once its manifest exists, and the manifest
-is written last. So a job that fails halfway leaves the earlier output in force, several tables change
-together, and a reader of the earlier version can finish. Removing superseded versions is left to the
-retention rules of the storage.
+An output is a folder of numbered versions. A version is complete once its manifest exists, which is written
+after its tables, and then ``_current.json`` is pointed at it. So a job that fails halfway leaves the earlier output
+in force, several tables change together, a reader of the earlier version can finish, and any reader finds the
+version in force at a fixed path. Removing superseded versions is left to the retention rules of the storage.
 """
 
 from __future__ import annotations
@@ -11,17 +11,20 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenhand.functions.columns import columns
 from evenhand.plans.concurrent import run_together
 
 MANIFEST = "_manifest.json"
+POINTER = "_current.json"
 
 # With these options, blanks, quotes and line breaks inside values survive writing and reading back.
 _LOSSLESS_CSV = {
@@ -29,7 +32,6 @@ _LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -38,10 +40,8 @@ _LOSSLESS_CSV = {
 _CSV_READING = {"nullValue": "\0null\0"}
 
 
-def _options(table_name: str, reading: bool = False) -> dict[str, Any]:
-    if not table_name.endswith(".csv"):
-        return {"format": "parquet"}
-    return _LOSSLESS_CSV | _CSV_READING if reading else _LOSSLESS_CSV
+def _is_csv(table_name: str) -> bool:
+    return table_name.endswith(".csv")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -50,6 +50,18 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def _write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> None:
+    files, location = _locate(spark, path)
+    with closing(files.create(location, True)) as stream:
+        stream.write(bytearray(json.dumps(content, indent=1), "utf-8"))
+
+
 @dataclass
 class Version:
     """Named tables and notes about them. A table whose name ends in ``.csv`` is CSV, any other Parquet."""
@@ -60,14 +72,17 @@ class Version:
 
     @cached_property
     def manifest(self) -> dict[str, Any]:
-        files, location = _locate(self.spark, self.path(MANIFEST))
-        with closing(files.open(location)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+        return _read_json(self.spark, self.path(MANIFEST))
 
     @property
     def notes(self) -> dict[str, Any]:
         return self.manifest["notes"]
 
+    @property
+    def name(self) -> str:
+        """The version's folder within its output."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -80,19 +95,28 @@ class Draft(Version):
 
     @cached_property
     def manifest(self) -> dict[str, Any]:
-        return {"schemas": {}, "notes": {}}
+        return {"schemas": {}, "splittable": [], "notes": {}}
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
-        writes = [partial(rows.write.save, self.path(name), **_options(name)) for name, rows in tables.items()]
-        run_together(self.spark, writes)
+        run_together(self.spark, [partial(self._write_table, name, rows) for name, rows in tables.items()])
         self.manifest["schemas"].update({name: rows.schema.jsonValue() for name, rows in tables.items()})
 
+    def _write_table(self, name: str, rows: DataFrame) -> None:
+        """While writing CSV, note whether any value holds a line break. Only then must a task read a file whole."""
+        if not _is_csv(name):
+            return rows.write.parquet(self.path(name))
+        header, texts = F.lit("".join(rows.columns)), columns(key for key, kind in rows.dtypes if kind == "string")
+        seen, broken = Observation(), F.count_if(F.concat_ws("", header, *texts).rlike("[\r\n]"))
+        rows.observe(seen, broken.alias("broken")).write.save(self.path(name), **_LOSSLESS_CSV)
+        if not seen.get["broken"]:
+            self.manifest["splittable"].append(name)
+
     def commit(self) -> None:
         files, pending = _locate(self.spark, self.path(f"{MANIFEST}.pending"))
-        with closing(files.create(pending, False)) as stream:
-            stream.write(bytearray(json.dumps(self.manifest, indent=1), "utf-8"))
+        _write_json(self.spark, pending.toString(), self.manifest)
         if not files.rename(pending, _locate(self.spark, self.path(MANIFEST))[1]):
             raise OSError(f"Could not publish {self.folder}.")
+        _write_json(self.spark, f"{self.folder.rpartition('/')[0]}/{POINTER}", {"version": self.name})
 
     def reopen(self) -> Version:
         """This version as a reader finds it in storage, even if another has superseded it meanwhile."""
@@ -103,7 +127,11 @@ def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     """The rows that several versions of one output hold in the table ``name``, as a single scan."""
     newest = versions[-1]
     reader = newest.spark.read.schema(StructType.fromJson(newest.manifest["schemas"][name]))
-    return reader.load([version.path(name) for version in versions], **_options(name, reading=True))
+    paths = [version.path(name) for version in versions]
+    if not _is_csv(name):
+        return reader.parquet(*paths)
+    splittable = all(name in version.manifest.get("splittable", ()) for version in versions)
+    return reader.load(paths, multiLine=not splittable, **_LOSSLESS_CSV, **_CSV_READING)
 
 
 @dataclass(frozen=True)
@@ -117,31 +145,43 @@ class Output:
         """The complete versions, oldest first."""
         return self._matching("[0-9]*")
 
+    def named(self, name: str) -> Version:
+        return Version(self.spark, int(name[1:].partition("-")[0]), f"{self.path}/{name}")
+
     def find(self, number: int) -> Version | None:
-        """The version of that number, if it is complete."""
+        """The version of that number, if it is complete. Only one before the version in force takes a listing."""
+        newest = self.newest()
+        if newest is None or number >= newest.number:
+            return newest if newest and number == newest.number else None
         return next(iter(self._matching(f"{number:010d}")), None)
 
     def _matching(self, digits: str) -> list[Version]:
         files, pattern = _locate(self.spark, f"{self.path}/v{digits}-*/{MANIFEST}")
         folders = sorted(status.getPath().getParent().getName() for status in files.globStatus(pattern) or ())
-        by_number = {int(name[1:].partition("-")[0]): name for name in folders}
-        return [Version(self.spark, number, f"{self.path}/{name}") for number, name in by_number.items()]
+        return list({version.number: version for version in map(self.named, folders)}.values())
+
+    def newest(self) -> Version | None:
+        """The version in force, if any. Versions are listed only if the pointer is missing or was cut short."""
+        files, pointer = _locate(self.spark, f"{self.path}/{POINTER}")
+        if files.exists(pointer):
+            with suppress(json.JSONDecodeError):
+                return self.named(_read_json(self.spark, pointer.toString())["version"])
+        return next(reversed(self.versions()), None)
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.newest() is not None
 
     def current(self) -> Version:
         """The version in force."""
-        versions = self.versions()
-        if not versions:
+        if (newest := self.newest()) is None:
             raise FileNotFoundError(f"Nothing is stored at {self.path}.")
-        return versions[-1]
+        return newest
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Draft]:
         """Write a version, by default the next. It takes effect only if the block ends without an error."""
         if number is None:
-            number = max((version.number for version in self.versions()), default=0) + 1
+            number = newest.number + 1 if (newest := self.newest()) else 1
         # The suffix keeps a new attempt apart from what a failed one left behind.
         draft = Draft(self.spark, number, f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:8]}")
         yield draft

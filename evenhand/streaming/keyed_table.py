@@ -29,10 +29,9 @@ class KeyedTable:
         return Output(self.spark, f"{self.folder}/table")
 
     def _live_versions(self) -> list[Version]:
-        """The last whole version and the changes since."""
-        versions = self._output.versions()
-        start = next((index for index in reversed(range(len(versions))) if versions[index].notes["whole"]), 0)
-        return versions[start:]
+        """The last whole version and the changes since. The newest names the others, so nothing is listed."""
+        newest = self._output.newest()
+        return [*map(self._output.named, newest.notes["builds_on"]), newest] if newest else []
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*columns(rows.columns)), "_version")
@@ -45,7 +44,7 @@ class KeyedTable:
         with self._output.publish(live[-1].number + 1 if live else 1) as draft:
             rows = changes.withColumn("_version", F.lit(draft.number))
             draft.write({"rows": self._newest(read_together(live, "rows").unionByName(rows)) if compact else rows})
-            draft.notes["whole"] = compact or not live
+            draft.notes["builds_on"] = [] if compact else [version.name for version in live]
 
     def read(self) -> DataFrame:
         live = self._live_versions() or [self._output.current()]

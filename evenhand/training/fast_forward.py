@@ -66,7 +66,7 @@ def next_models(
     left, right = np.triu_indices(basis.terms + 1)
     products = np.empty((basis.terms + 1, basis.terms + 1))
     pressure, offsets, models = np.zeros(len(left)), np.zeros(len(types)), []
-    with closing(CachedRows(rows, Basis(np.eye(len(left) + 1)), len(types), groups.count())) as cached:
+    with closing(CachedRows(rows, len(types), (1,) * len(left))) as cached:
         for step in steps:
             ((weights, sums),) = cached.total([partial(_weighted_products, pressure, offsets)])
             if not np.isfinite([*weights, *sums]).all():

@@ -8,19 +8,20 @@ The multipliers give the next weights. Rows enter only through the sums that the
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from evenhand.learners.design import Design, Fit
+from evenhand.learners.design import CellDesign, Fit, reported
 from evenhand.learners.passes import Passes
 from evenhand.operators.groups import GROUP, POPULATION_TYPE, POPULATION_VALUE
 from evenhand.operators.splits import TRAIN
 from evenhand.training.result import Round, Standing
-from evenhand.training.rules import EQUAL_ERROR, MINIMAX, RELAXED
 from evenhand.training.settings import RunSettings
+from evenhand.training.updates import Updates, target_error
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ class Roster:
         share: That mass as a share of the split's.
     """
 
-    def __init__(self, design: Design, group_types: tuple[str, ...]) -> None:
+    def __init__(self, design: CellDesign, group_types: tuple[str, ...]) -> None:
         splits = design.keys["split_name"].to_pylist()
         values = {name: design.keys[name].to_pylist() for name in group_types}
         values[POPULATION_TYPE] = [POPULATION_VALUE] * len(splits)
@@ -88,7 +89,7 @@ class _Record(NamedTuple):
 class Game:
     """One run. Errors are arrays with a row per tracked loss and a column per entry of the roster."""
 
-    def __init__(self, design: Design, roster: Roster, run_id: int, settings: RunSettings) -> None:
+    def __init__(self, design: CellDesign, roster: Roster, run_id: int, settings: RunSettings) -> None:
         self.run_id, self.settings, self.standing = run_id, settings, Standing()
         self._design, self._roster, self._losses = design, roster, settings.losses
         everywhere = np.ones(len(design.mass), bool)
@@ -103,6 +104,8 @@ class Game:
         self._mixture = np.zeros_like(self._denominators)
         self._fit: Fit | None = None
         self._largest_move = np.inf
+        over_type = [partial(roster.over_type, reduction) for reduction in (np.maximum, np.add)]
+        self._updates = Updates(settings.mode, np.exp, np.maximum, *over_type)
         self._weights = self._weigh(np.zeros(roster.weighted.stop))
 
     def restore(self, standing: Standing, last_round: DataFrame) -> None:
@@ -119,15 +122,7 @@ class Game:
 
     def _weigh(self, multipliers: np.ndarray) -> _Weights:
         roster, settings, training = self._roster, self.settings, self._design.training
-        share = roster.share[roster.weighted]
-        if settings.mode == MINIMAX:
-            weights = share * np.exp(multipliers - roster.over_type(np.maximum, multipliers))
-            weights /= roster.over_type(np.add, weights)
-        elif settings.mode == RELAXED:
-            weights = share + multipliers
-        else:
-            weights = share * (1 - roster.over_type(np.add, multipliers)) + multipliers
-
+        weights = self._updates.weights(roster.share[roster.weighted], multipliers)
         groups = roster.groups_of_training_cells
         if settings.weighs_one_class:
             extra = np.where(self._measurable, multipliers / self._divisors[0, roster.weighted], 0)
@@ -145,16 +140,18 @@ class Game:
         # Under a cap that every group meets the weights stand still, and the last model is the answer again.
         if self._largest_move > 0:
             self._fit = yield from settings.learner.fit(self._design, used.cells, self._fit)
-        costs = self._fit.costs
+        costs = {
+            kind: reported(kind, cost, self._design.mass, self._fit.penalty) for kind, cost in self._fit.costs.items()
+        }
         totals = np.array([roster.total(costs[loss.cost] * mask) for loss, mask in zip(self._losses, self._counted)])
         errors = totals / self._divisors
         self._mixture = self._mixture + (errors - self._mixture) / round_no
 
         population = roster.population[0]
-        target = totals[0, population] / self._training_mass if settings.mode == EQUAL_ERROR else settings.cap or 0
+        target = target_error(settings, totals[0, population] / self._training_mass)
         excess = np.where(self._measurable, errors[0, roster.weighted] - target, 0)
-        multipliers = used.multipliers + settings.step(round_no, self._design.label_bound) * excess
-        self._weights = self._weigh(np.maximum(multipliers, 0) if settings.mode == RELAXED else multipliers)
+        step = settings.step(round_no, self._design.label_bound)
+        self._weights = self._weigh(self._updates.multipliers(used.multipliers, step, excess))
 
         self._largest_move = np.abs(self._weights.cells - used.cells).max()
         self.standing = Standing(

@@ -1,0 +1,161 @@
+"""A classifier's rows when their cells are too many to collect. The source is read once, and only weights move.
+
+Cells are hashed into *pages* of about a thousand. A page's rows lie on one or more *shelves*, as many as their
+number calls for, and are cached there in blocks. Each round sends a page's weights, for all runs, to its shelves.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence, Set
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from evenhand.functions.columns import columns
+from evenhand.learners import blocks, passes
+from evenhand.learners.basis import Basis
+from evenhand.learners.design import Design, Fit, Learner
+from evenhand.learners.logistic import COST_KINDS, read_costs, tally_costs
+from evenhand.learners.model import Model, cross_entropy
+from evenhand.plans.joins import lookup_join
+from evenhand.plans.workspace import cut_lineage
+from evenhand.training.cell_tables import RUN, CellTables, cost_column
+
+CELLS_PER_PAGE = 1024
+SHELVES_PER_TASK = 8
+_COSTS = [cost_column(kind) for kind in COST_KINDS]
+
+
+class PagedRows(CellTables):
+    """``rows`` has the cells' keys, ``label``, ``mass``, and ``features`` that stand for ``spans`` features each."""
+
+    def __init__(
+        self,
+        learner: Learner,
+        cells: DataFrame,
+        keys: Sequence[str],
+        rows: DataFrame,
+        spans: Sequence[int],
+        wanted_costs: Set[str],
+    ) -> None:
+        super().__init__(learner, cells, keys)
+        self._spans, self._wanted_costs = spans, wanted_costs
+        cell_count, row_count = cells.agg(F.count("*"), F.sum("row_count")).first()
+        self._tasks = passes.task_count(rows.sparkSession, row_count, sum(spans))
+        page = Window.partitionBy("_page")
+        shelves = F.ceil(F.sum("row_count").over(page) / row_count * self._tasks * SHELVES_PER_TASK)
+        self.cells = cut_lineage(
+            cells.withColumn("_page", F.pmod(F.xxhash64(*columns(keys)), F.lit(math.ceil(cell_count / CELLS_PER_PAGE))))
+            .withColumn("cell", F.row_number().over(page.orderBy(*columns(keys))) - 1)
+            .withColumn("_shelves", shelves)
+        )
+        # Identical rows spread over a page's shelves by their partition. A shelf is packed by one task and cached by
+        # one, so it doesn't matter if a retried task packs its blocks differently.
+        shelf = _shelf(F.pmod(F.xxhash64(F.spark_partition_id(), "features"), F.col("_shelves")))
+        self._blocks = (
+            lookup_join(rows, self.cells.select(*columns(keys), "_page", "cell", "_shelves"), keys)
+            .select(shelf.alias("shelf"), "cell", "label", "mass", "features")
+            .repartition(self._tasks, "shelf")
+            .sortWithinPartitions("shelf")
+            .mapInArrow(_pack_shelves, f"{blocks.SCHEMA}, shelf long")
+            .repartition(self._tasks, "shelf")
+            .persist()
+        )
+        self._basis = Basis.identity(sum(spans))
+        with self._weighted_blocks(self.training_cells.withColumns({RUN: F.lit(0), "weight": F.lit(1.0)})) as weighted:
+            scan = partial(_scan, {0: partial(passes.block_factor, np.ones(1))}, self._basis, spans)
+            ((factor,),) = passes.combine_over(weighted, self._tasks, scan, passes.stack_factors)
+        self._basis = learner.basis(factor.reshape(-1, sum(spans) + 2))
+
+    @contextmanager
+    def _weighted_blocks(self, weighted: DataFrame) -> Iterator[DataFrame]:
+        """The blocks beside their pages' ``weights``. Both sides are cached by shelf, so a pass shuffles nothing."""
+        weights = (
+            weighted.groupBy("_page", "_shelves")
+            .agg(F.collect_list(F.struct(RUN, "cell", "weight")).alias("weights"))
+            .withColumn("_number", F.explode(F.sequence(F.lit(0), F.col("_shelves") - 1)))
+            .select(_shelf(F.col("_number")).alias("shelf"), "weights")
+            .repartition(self._tasks, "shelf")
+            .persist()
+        )
+        try:
+            yield self._blocks.join(weights.hint("shuffle_hash"), "shelf")
+        finally:
+            weights.unpersist()
+
+    def fit(self, weighted: DataFrame, previous: Mapping[int, Fit | None]) -> dict[int, Fit]:
+        """A learner sees all rows as one cell, with its run's weights folded into their masses."""
+        masses = dict(weighted.groupBy(RUN).agg(F.sum(F.col("weight") * F.col("mass"))).collect())
+        fits = {
+            run: self.learner.fit(
+                Design(self._basis, np.array([masses[run]]), self.training_mass, self._wanted_costs), np.ones(1), last
+            )
+            for run, last in previous.items()
+        }
+        with self._weighted_blocks(weighted) as weighted_blocks:
+
+            def total(kernels: Mapping[int, passes.Kernel]) -> list[list[np.ndarray]]:
+                return passes.combine_over(
+                    weighted_blocks, self._tasks, partial(_scan, kernels, self._basis, self._spans)
+                )
+
+            return passes.share_passes(fits, total)
+
+    def costs(self, models: Mapping[int, Sequence[Model]]) -> DataFrame:
+        schema = f"{RUN} long, _page long, cell int, " + ", ".join(f"{name} double" for name in _COSTS)
+        return (
+            self._blocks.mapInArrow(partial(_measure, models, self._basis, self._spans), schema)
+            .groupBy(RUN, "_page", "cell")
+            .agg(*[F.sum(name).alias(name) for name in _COSTS])
+            .join(self.cells, ["_page", "cell"])
+        )
+
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+
+def _shelf(number: Column) -> Column:
+    return F.shiftleft("_page", 32) + number
+
+
+def _pack_shelves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_one_shelf() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = np.flatnonzero(np.diff(batch["shelf"].to_numpy(), prepend=-1, append=-1))
+            yield from (batch[start:end] for start, end in pairwise(bounds))
+
+    for shelf, rows in groupby(of_one_shelf(), lambda batch: batch["shelf"][0].as_py()):
+        yield from (block.append_column("shelf", pa.array([shelf])) for block in blocks.pack(rows))
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _scan(
+    kernels: Mapping[int, passes.Kernel], basis: Basis, spans: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[list[Sequence[np.ndarray]]]:
+    for row in _each_row(batches):
+        runs, cells, values = (field.to_numpy() for field in row["weights"].flatten().flatten())
+        for block in blocks.unpack([row], basis, None, spans):
+            weights = {run: np.bincount(cells, values * (runs == run), block.cell[-1] + 1) for run in kernels}
+            yield [kernel(block.as_one_cell(weights[run])) for run, kernel in kernels.items()]
+
+
+def _measure(
+    models: Mapping[int, Sequence[Model]], basis: Basis, spans: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in _each_row(batches):
+        for block in blocks.unpack([row], basis, None, spans):
+            cells = np.unique(block.cell).astype(np.int32)
+            for run, (model,) in models.items():
+                score = model.scores(block.features.T)
+                _, costs = read_costs(tally_costs(block, score, cross_entropy(block.label, score))[:, cells])
+                keys = [np.full(len(cells), run), np.full(len(cells), row["shelf"][0].as_py() >> 32), cells]
+                yield pa.record_batch([*keys, *costs.values()], [RUN, "_page", "cell", *_COSTS])

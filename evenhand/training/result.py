@@ -119,6 +119,15 @@ def runs_table(
     return local_table(spark, pa.Table.from_pylist(rows, _RUNS))
 
 
+def weight_trajectory(history: DataFrame) -> DataFrame:
+    """Each group's ``multiplier`` and ``weight`` after every round of a history, and at the start as round 0."""
+    played = history.where(F.col("weight").isNotNull())
+    start = played.where(F.col("round_no") == 1).withColumns(
+        {"round_no": F.lit(0), "multiplier": F.lit(0.0), "weight": F.col("row_share")}
+    )
+    return start.unionByName(played).select("run_id", "round_no", *GROUP, "row_count", "multiplier", "weight")
+
+
 @dataclass(frozen=True)
 class Result:
     """One run, or the runs of a sweep.
@@ -161,12 +170,7 @@ class Result:
         )
 
     def weight_trajectory(self) -> DataFrame:
-        """Each group's ``multiplier`` and ``weight`` after every round, and at the start as round 0."""
-        played = self.group_history()
-        start = played.where(F.col("round_no") == 1).withColumns(
-            {"round_no": F.lit(0), "multiplier": F.lit(0.0), "weight": F.col("row_share")}
-        )
-        return start.unionByName(played).select("run_id", "round_no", *GROUP, "row_count", "multiplier", "weight")
+        return weight_trajectory(self.history)
 
     def score(self, table: DataFrame, losses: Sequence[Loss] = ()) -> DataFrame:
         """Encode raw rows as in training and apply every run's mixture; see :func:`mixture_means`.

@@ -125,6 +125,8 @@ class RunSettings:
         for name, applies in self._request(self.loss).warnings().items():
             if applies and name not in expected_warnings:
                 warnings.warn(EXPLANATIONS[name], stacklevel=3)
+        if self.learner.caveat:
+            warnings.warn(self.learner.caveat, stacklevel=3)
         if self.learner.is_classifier:
             return self
         return replace(self, loss=SQUARED.name, equal_error=False, extra_losses=(), population_loss=None)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from evenhand.functions.losses import LOSSES
 from evenhand.operators.cleaning import recode
 from evenhand.operators.frontier import X, Y, mark_frontier
-from evenhand.operators.history import MEASURE, SERIES, trajectories
+from evenhand.operators.groups import is_population
+from evenhand.operators.history import MEASURE, SERIES, population_and_worst
 from evenhand.operators.prepare import Prepared
 from evenhand.training.result import Result, Standing
 from evenhand.training.settings import RunSettings
@@ -31,10 +32,13 @@ def _caps(bounding: list[Standing], from_zero: bool, steps: int) -> list[float]:
 def _reports(history: DataFrame, capped: Sequence[AnyGame]) -> dict[str, DataFrame]:
     gamma = recode(F.col("run_id"), {game.run_id: game.settings.cap for game in capped})
     last_round = recode(F.col("run_id"), {game.run_id: game.standing.rounds_used for game in capped})
-    measured = history.select(*SERIES, "round_no", "mixture_error").dropna()
-    ends = trajectories(measured.where(F.col("round_no") == last_round)).select(*MEASURE, gamma.alias("gamma"), X, Y)
+    # The population's row of a metric stands for the loss by which the settings judge the population beside it.
+    error = F.when(is_population(), F.col("population_error")).otherwise(F.col("mixture_error"))
+    measured = history.select(*SERIES, "round_no", error.alias("mixture_error")).dropna()
+    paths = population_and_worst(measured).where(F.col(Y).isNotNull()).withColumn("gamma", gamma)
+    ends = paths.where(F.col("round_no") == last_round).select(*MEASURE, "gamma", X, Y)
     return {
-        "trajectories": trajectories(measured).withColumn("gamma", gamma),
+        "trajectories": paths,
         "frontier": mark_frontier(ends, ["split_name", "metric"]),
     }
 

@@ -1,109 +1,148 @@
-"""The rounds of a run whose groups are too many to keep in memory.
+"""The rounds of runs whose groups are too many to keep in memory.
 
-The rules are those of :mod:`evenhand.training.game`, but weights and errors are tables. Each round joins
-the weights to the data, fits, aggregates the errors by group, and writes the new state to the shared
-folder, which both cuts the lineage and makes up the history. Only the model and a few totals per group
-type leave the executors. A regression works on the condensed cells and never reads the rows again.
+Weights and errors are tables, in which ``run_id`` is one more key, so the runs of a sweep share every job. Each
+round joins the weights to the cells, fits, aggregates the costs by group, and writes the new state to the shared
+folder, which both cuts the lineage and makes up the history. Only the models and a few totals per run and group
+type leave the executors.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenhand.functions.columns import columns
 from evenhand.functions.losses import Loss
-from evenhand.learners.design import check_training_rows
-from evenhand.learners.model import Model, models_table
-from evenhand.learners.single import fit, fit_by_mass
+from evenhand.learners.design import Fit, reported
+from evenhand.learners.model import Model
 from evenhand.operators.cleaning import recode
-from evenhand.operators.factors import factor_rows, squared_residual
-from evenhand.operators.groups import GROUP, is_population, memberships, over_type
-from evenhand.operators.scoring import score_rows
+from evenhand.operators.groups import GROUP, is_population, memberships
 from evenhand.operators.splits import TRAIN
-from evenhand.plans.joins import lookup_join, with_each
 from evenhand.plans.workspace import cut_lineage, new_folder
-from evenhand.sources.versions import Output, Version
+from evenhand.sources.versions import Output, read_together
+from evenhand.training.cell_tables import RUN, CellTables, cost_column
 from evenhand.training.fast_forward import next_models, stand_ins
-from evenhand.training.result import HISTORY_COLUMNS, Round, Standing
-from evenhand.training.rules import EQUAL_ERROR, MINIMAX, RELAXED
+from evenhand.training.result import HISTORY_COLUMNS, Round, Standing, Stretch
+from evenhand.training.rules import MINIMAX
 from evenhand.training.settings import RunSettings
+from evenhand.training.updates import Updates, target_error
 
-_ENTRY = ["split_name", "metric", *GROUP]
+_ENTRY = ["run_id", "split_name", "metric", *GROUP]
+_STATE = [*_ENTRY, "row_count", "row_share", "denominator", "mixture_error", "weight", "multiplier"]
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class CellTables:
-    """Training ``rows`` and their condensed ``cells``, which both carry the cells' ``keys``."""
+@dataclass
+class TableGame:
+    """One run. Its ``state`` is the history of its last round, if it has played one."""
+
+    run_id: int
+    settings: RunSettings
+    standing: Standing = Standing()
+    state: DataFrame | None = None
+    fit: Fit | None = None
+
+    def restore(self, standing: Standing, last_round: DataFrame) -> None:
+        """Continue after a stored round, given its rows of the history."""
+        self.standing, self.state = standing, last_round
+
+
+class _Weights(NamedTuple):
+    """The training ``cells`` once per run with the weight of a row, and for each run whether that was shifted up."""
 
-    rows: DataFrame
     cells: DataFrame
-    keys: tuple[str, ...]
-    group_types: tuple[str, ...]
-    width: int
+    shifted: Mapping[int, bool]
+
+
+def _counts(loss: Loss) -> Column:
+    """1 for the cells that a loss counts, 0 for the others."""
+    return (F.col("label_class") == loss.label_class).cast("int") if loss.is_rate else F.lit(1)
 
-    def totals(self, table: DataFrame, per_loss: dict[Loss, dict[str, Column]]) -> DataFrame:
+
+def _by_run(values: Mapping[int, object]) -> Column:
+    return recode(F.col("run_id"), values)
+
+
+def _over_type(groups: DataFrame, aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """An aggregate over the groups of a row's run and type. A window would put them all into one task."""
+    key = F.concat_ws(":", "run_id", "group_type")
+    return recode(key, dict(groups.groupBy(key).agg(aggregate(value)).collect()))
+
+
+class TableRounds:
+    """Plays runs side by side. They must be at the same round, and their settings may differ only in the cap."""
+
+    def __init__(self, data: CellTables, group_types: Sequence[str], games: Sequence[TableGame]) -> None:
+        self._data, self._group_types, self._games, self._settings = data, group_types, games, games[0].settings
+        self._weighted = (F.col("split_name") == TRAIN) & (F.col("metric") == self._settings.loss) & ~is_population()
+
+    def play(self, last_round: int) -> Stretch:
+        """Play up to ``last_round``. A run whose weights settle ends earlier."""
+        spark, rounds, histories = self._data.cells.sparkSession, [], []
+        states = Output(spark, new_folder(spark, "history"))
+        self._start_fresh_games()
+        weights = self._weigh(self._games)
+        while games := [game for game in self._games if game.standing.goes_on_to(last_round)]:
+            first = games[0].standing.rounds_used + 1
+            used = weights.cells.where(F.col(RUN).isin(*[game.run_id for game in games]))
+            models = self._fit(games, used, last_round)
+            round_no = first + len(models[games[0].run_id]) - 1
+            measured, summary = self._measure(games, models, round_no)
+            with states.publish(round_no) as record:
+                record.write({"history": self._next_state(games, measured, summary, weights, round_no)})
+            histories.append(record)
+            history = record.table("history")
+            for game in games:
+                game.state = history.where(F.col("run_id") == game.run_id)
+
+            weights = self._weigh(games)
+            moves = self._largest_moves(used, weights.cells) if self._settings.stop_threshold else {}
+            for game in games:
+                game.standing = self._standing(game.run_id, round_no, summary, moves.get(game.run_id, float("inf")))
+                logger.debug("Run %d: %s", game.run_id, game.standing)
+                standings = [*map(Standing, range(first, round_no)), game.standing]
+                rounds += map(partial(Round, game.run_id), models[game.run_id], standings)
+        return Stretch(rounds, self._recorded(read_together(histories, "history")))
+
+    def _recorded(self, history: DataFrame) -> DataFrame:
+        if self._settings.full_history:
+            return history
+        settled_in = _by_run({game.run_id: game.standing.rounds_used * game.standing.settled for game in self._games})
+        return history.where(F.col("round_no").isin(1, self._settings.rounds, settled_in))
+
+    def _totals(self, table: DataFrame, by: Sequence[str], per_loss: Mapping[Loss, Mapping[str, Column]]) -> DataFrame:
         """Sum named values per loss over every group and the population of each split."""
         entries = [
             F.struct(F.lit(loss.name).alias("metric"), *[F.sum(value).alias(name) for name, value in values.items()])
             for loss, values in per_loss.items()
         ]
         return (
-            memberships(table, self.group_types, population=True)
-            .groupBy("split_name", *GROUP)
+            memberships(table, self._group_types, population=True)
+            .groupBy(*by, "split_name", *GROUP)
             .agg(F.array(*entries).alias("entries"))
-            .select("split_name", *GROUP, F.inline("entries"))
+            .select(*by, "split_name", *GROUP, F.inline("entries"))
         )
 
-    def weigh(self, groups: DataFrame, per_row: Column) -> DataFrame:
-        """The training cells with a ``weight``: the mean, over a cell's groups, of an expression on ``groups``."""
-        cells = self.cells.where(F.col("split_name") == TRAIN).withColumn("weight", F.lit(0.0))
-        for name in self.group_types:
-            of_type = groups.where(F.col("group_type") == name)
-            parts = of_type.select(F.col("group_value").alias(name), (per_row / len(self.group_types)).alias("_part"))
-            cells = cells.join(parts, name).withColumn("weight", F.col("weight") + F.col("_part")).drop("_part")
-        return cells
-
-
-def _counts(loss: Loss) -> Column:
-    """1 for the cells that a loss counts, 0 for the others."""
-    return (F.col("label_class") == loss.label_class).cast("int") if loss.is_rate else F.lit(1)
-
-
-class TableGame:
-    """One run. Its state is the history of the last round."""
-
-    def __init__(self, data: CellTables, run_id: int, settings: RunSettings) -> None:
-        self.run_id, self.settings = run_id, settings
-        self._data, self._spark = data, data.cells.sparkSession
-        self._states = Output(self._spark, new_folder(self._spark, "history"))
-        training = F.col("split_name") == TRAIN
-        self._weighted = training & (F.col("metric") == settings.loss) & ~is_population()
-
-        label_class = F.col("label_class") if settings.learner.is_classifier else F.lit(0)
-        self._label_bound, self._training_mass, classes = data.cells.agg(
-            F.max("label_bound"), F.sum(F.when(training, F.col("mass"))), F.collect_set(F.when(training, label_class))
-        ).first()
-        check_training_rows(settings.learner, bool(self._training_mass), classes)
-        self.restore(Standing(), self._initial_state())
-
-    def _initial_state(self) -> DataFrame:
+    def _start_fresh_games(self) -> None:
+        if not (fresh := [game for game in self._games if game.state is None]):
+            return
         mass = F.col("mass")
         sizes = {
             loss: {"row_count": F.col("row_count"), "mass": mass, "denominator": _counts(loss) * mass}
-            for loss in self.settings.losses
+            for loss in self._settings.losses
         }
-        entries = cut_lineage(self._data.totals(self._data.cells, sizes))
+        entries = cut_lineage(self._totals(self._data.cells, [], sizes))
         split_masses = dict(entries.where(is_population()).select("split_name", "mass").collect())
         share = mass / recode(F.col("split_name"), split_masses)
-        return entries.withColumns(
+        start = entries.withColumns(
             {
                 "row_share": share,
                 "mixture_error": F.lit(0.0),
@@ -111,127 +150,142 @@ class TableGame:
                 "multiplier": F.when(self._weighted, 0.0),
             }
         )
+        for game in fresh:
+            game.state = start.withColumn("run_id", F.lit(game.run_id).cast("long"))
 
-    def restore(self, standing: Standing, last_round: DataFrame) -> None:
-        """Continue after a stored round, given its rows of the history."""
-        self.standing = standing
-        self._set_state(last_round)
+    @staticmethod
+    def _state(games: Sequence[TableGame]) -> DataFrame:
+        return reduce(DataFrame.union, [game.state.select(*_STATE) for game in games])
 
-    def _set_state(self, state: DataFrame) -> None:
-        """Derive the weight of a row in each training cell, and whether it had to be shifted up."""
-        settings, groups, weight = self.settings, state.where(self._weighted), F.col("weight")
+    def _weigh(self, games: Sequence[TableGame]) -> _Weights:
+        """A row's weight is the mean of what its groups give it."""
+        settings, training_mass, weight = self._settings, self._data.training_mass, F.col("weight")
         if settings.weighs_one_class:
-            extra = self._data.weigh(groups, F.coalesce(F.try_divide("multiplier", "denominator"), F.lit(0.0)))
-            cells = extra.withColumn("weight", 1 / self._training_mass + _counts(settings.losses[0]) * weight)
+            per_row = F.coalesce(F.try_divide("multiplier", "denominator"), F.lit(0.0))
         else:
-            cells = self._data.weigh(groups, weight / (F.col("row_share") * self._training_mass))
-        lowest = cells.agg(F.min(weight)).first()[0] if settings.shifts_weights else 0.0
-        self._state, self._shifted = state, lowest < 0
-        self._weighted_cells = cells.withColumn("weight", weight - min(lowest, 0.0))
-
-    def _cell_weights(self, name: str) -> DataFrame:
-        return self._weighted_cells.select(*columns(self._data.keys), F.col("weight").alias(name))
-
-    def _fit(self) -> Model:
-        data, learner = self._data, self.settings.learner
-        if not learner.is_classifier:
-            return fit_by_mass(self._weighted_cells, data.width, learner, F.col("weight")).model
-        rows = lookup_join(data.rows, self._cell_weights("weight"), data.keys)
-        return fit(rows, data.width, learner, F.col("weight"), copies=F.col("mass")).model
-
-    def _fit_ahead(self, last_round: int) -> list[Model]:
-        """The next round's model, or those of all coming rounds whose state nobody will look at."""
-        data, settings, first = self._data, self.settings, self.standing.rounds_used + 1
+            per_row = weight / (F.col("row_share") * training_mass)
+        groups = self._state(games).where(self._weighted)
+        cells = self._data.training_cells.withColumn("weight", F.lit(0.0))
+        for name in self._group_types:
+            parts = groups.where(F.col("group_type") == name).select(
+                F.col("run_id").alias(RUN), F.col("group_value").alias(name), per_row.alias("_part")
+            )
+            cells = cells.join(parts.hint("merge"), [name, RUN] if RUN in cells.columns else [name])
+            cells = cells.withColumn("weight", weight + F.col("_part") / len(self._group_types)).drop("_part")
+        if settings.weighs_one_class:
+            cells = cells.withColumn("weight", 1 / training_mass + _counts(settings.losses[0]) * weight)
+
+        shifts = {game.run_id: 0.0 for game in games}
+        if settings.shifts_weights:
+            shifts = dict(cells.groupBy(RUN).agg(F.greatest(-F.min(weight), F.lit(0.0))).collect())
+            cells = cells.withColumn("weight", weight + recode(F.col(RUN), shifts))
+        return _Weights(cells, {run: shift > 0 for run, shift in shifts.items()})
+
+    def _fit(self, games: Sequence[TableGame], weighted: DataFrame, last_round: int) -> dict[int, list[Model]]:
+        """Each run's next model; for a minimax regression, those of all coming rounds that nobody will look at."""
+        data, settings, first = self._data, self._settings, games[0].standing.rounds_used + 1
         unrecorded = takewhile(lambda round_no: not settings.records(round_no, False), range(first, last_round + 1))
-        steps = [settings.step(round_no, self._label_bound) for round_no in unrecorded]
-        if not steps or settings.learner.is_classifier or settings.mode != MINIMAX or settings.stop_threshold:
-            return [self._fit()]
-        cells, groups = data.cells.where(F.col("split_name") == TRAIN), self._state.where(self._weighted)
-        return next_models(settings.learner, cells, groups, data.group_types, data.width, steps)
-
-    def _measure(self, models: Sequence[Model], name: str) -> DataFrame:
-        """For every entry of the state, the total loss of its rows, averaged over the models."""
-        data, settings = self._data, self.settings
-        table = models_table(self._spark, settings.learner.name, [(self.run_id, 0, model) for model in models])
-        if not settings.learner.is_classifier:
-            pairs = with_each(factor_rows(data.cells, data.width), table)
-            return data.totals(pairs, {settings.losses[0]: {name: squared_residual(data.width) / len(models)}})
-        row = (F.col("label"), F.col("prediction"), F.col("probability"))
-        costs = {loss: {name: loss.of(*row) * F.col("mass") / len(models)} for loss in settings.losses}
-        return data.totals(score_rows(data.rows, table, data.width), costs)
-
-    def _totals(self, models: Sequence[Model], steps: Sequence[float]) -> DataFrame:
-        """The models' mean ``total`` loss, and as ``stepped_total`` the mean weighted by their steps."""
-        if len(models) == 1:
-            return self._measure(models, "total").withColumn("stepped_total", F.col("total"))
-        plain = self._measure(stand_ins(models, [1.0] * len(models)), "total")
-        return plain.join(self._measure(stand_ins(models, steps), "stepped_total"), _ENTRY)
-
-    def _next_multiplier(self, step: float, mean_loss: float) -> Column:
-        settings = self.settings
-        target = mean_loss if settings.mode == EQUAL_ERROR else settings.cap or 0.0
-        excess = F.coalesce(F.try_divide("stepped_total", "denominator") - target, F.lit(0.0))
-        multiplier = F.col("multiplier") + step * excess
-        return F.when(multiplier < 0, 0.0).otherwise(multiplier) if settings.mode == RELAXED else multiplier
-
-    def _group_weight(self, state: DataFrame) -> Column:
-        groups, share, multiplier = state.where(self._weighted), F.col("row_share"), F.col("multiplier")
-        if self.settings.mode == MINIMAX:
-            raised = share * F.exp(multiplier - over_type(groups, F.max(multiplier)))
-            return raised / over_type(groups, F.sum(raised))
-        if self.settings.mode == RELAXED:
-            return share + multiplier
-        return share * (1 - over_type(groups, F.sum(multiplier))) + multiplier
-
-    def _next_state(self, models: Sequence[Model]) -> DataFrame:
-        """The state after the rounds of these models."""
-        settings, mixture = self.settings, F.col("mixture_error")
-        first, round_no = self.standing.rounds_used + 1, self.standing.rounds_used + len(models)
-        steps = [settings.step(number, self._label_bound) for number in range(first, round_no + 1)]
+        steps = [settings.step(round_no, data.label_bound) for round_no in unrecorded]
+        is_plain_regression = not data.learner.is_classifier and settings.mode == MINIMAX and len(games) == 1
+        if steps and is_plain_regression and not settings.stop_threshold:
+            groups = games[0].state.where(self._weighted)
+            models = next_models(data.learner, data.training_cells, groups, self._group_types, data.width, steps)
+            return {games[0].run_id: models}
+        fits = data.fit(weighted, {game.run_id: game.fit for game in games})
+        for game in games:
+            game.fit = fits[game.run_id]
+        return {game.run_id: [game.fit.model] for game in games}
+
+    def _steps(self, games: Sequence[TableGame], round_no: int) -> list[float]:
+        numbers = range(games[0].standing.rounds_used + 1, round_no + 1)
+        return [self._settings.step(number, self._data.label_bound) for number in numbers]
+
+    def _mean_costs(self, models: Mapping[int, Sequence[Model]], name: str) -> DataFrame:
+        costs = {loss: {name: _counts(loss) * F.col(cost_column(loss.cost))} for loss in self._settings.losses}
+        return self._totals(self._data.costs(models), [RUN], costs).withColumnRenamed(RUN, "run_id")
+
+    def _measure(
+        self, games: Sequence[TableGame], models: Mapping[int, Sequence[Model]], round_no: int
+    ) -> tuple[DataFrame, dict[tuple, Row]]:
+        """The state with the models' errors, and its maxima by run, split, metric and whether of the population.
+
+        ``total`` is the models' mean summed loss, and ``stepped_total`` the mean weighted by their steps.
+        """
+        steps, state = self._steps(games, round_no), self._state(games).hint("merge")
+        if len(steps) == 1:
+            penalty = _by_run({game.run_id: game.fit.penalty if game.fit else 0.0 for game in games})
+            totals = [
+                F.when(F.col("metric") == loss.name, reported(loss.cost, F.col("cost"), F.col("denominator"), penalty))
+                for loss in self._settings.losses
+            ]
+            state = state.join(self._mean_costs(models, "cost"), _ENTRY)
+            state = state.withColumns(dict.fromkeys(["total", "stepped_total"], F.coalesce(*totals)))
+        else:
+            for name, shares in (("total", [1.0] * len(steps)), ("stepped_total", steps)):
+                few = {run: stand_ins(of_run, shares) for run, of_run in models.items()}
+                state = state.join(self._mean_costs(few, name), _ENTRY)
+
+        error, mixture = F.try_divide("total", "denominator"), F.col("mixture_error")
         measured = cut_lineage(
-            self._state.join(self._totals(models, steps), _ENTRY)
-            .withColumn("round_error", F.try_divide("total", "denominator"))
-            .withColumn("mixture_error", mixture + (F.col("round_error") - mixture) * len(models) / round_no)
+            state.withColumns(
+                {"round_error": error, "mixture_error": mixture + (error - mixture) * len(steps) / round_no}
+            )
+        )
+        largest = measured.groupBy("run_id", "split_name", "metric", is_population()).agg(
+            F.max("total").alias("total"), F.max("mixture_error").alias("mixture_error")
         )
-        overall = {(row.split_name, row.metric): row for row in measured.where(is_population()).collect()}
+        return measured, {row[:4]: row for row in largest.collect()}
+
+    def _next_state(
+        self,
+        games: Sequence[TableGame],
+        measured: DataFrame,
+        summary: Mapping[tuple, Row],
+        used: _Weights,
+        round_no: int,
+    ) -> DataFrame:
+        settings, training_mass = self._settings, self._data.training_mass
         population_errors = {
-            f"{split}:{loss.name}": overall[split, settings.population_loss_of(loss).name].mixture_error
-            for split, _ in overall
+            f"{run}:{split}:{loss.name}": summary[
+                run, split, settings.population_loss_of(loss).name, True
+            ].mixture_error
+            for run, split, _, _ in summary
             for loss in settings.losses
         }
-        mean_loss = overall[TRAIN, settings.loss].total / self._training_mass
-        state = measured.withColumn("multiplier", self._next_multiplier(sum(steps), mean_loss))
-        return state.withColumns(
+        mean_losses = {
+            game.run_id: summary[game.run_id, TRAIN, settings.loss, True].total / training_mass for game in games
+        }
+        target = _by_run({game.run_id: target_error(game.settings, mean_losses[game.run_id]) for game in games})
+        excess = F.coalesce(F.try_divide("stepped_total", "denominator") - target, F.lit(0.0))
+
+        over_type = partial(_over_type, measured.where(self._weighted))
+        updates = Updates(settings.mode, F.exp, _at_least, partial(over_type, F.max), partial(over_type, F.sum))
+        multiplier = updates.multipliers(F.col("multiplier"), sum(self._steps(games, round_no)), excess)
+        return measured.withColumns(
             {
-                "run_id": F.lit(self.run_id).cast("long"),
                 "round_no": F.lit(round_no),
-                "population_error": recode(F.concat_ws(":", "split_name", "metric"), population_errors),
-                "weight": self._group_weight(state),
-                "shifted": F.lit(self._shifted),
+                "population_error": recode(F.concat_ws(":", "run_id", "split_name", "metric"), population_errors),
+                "multiplier": multiplier,
+                "weight": updates.weights(F.col("row_share"), multiplier),
+                "shifted": _by_run(used.shifted),
             }
         ).select(*HISTORY_COLUMNS)
 
-    def _largest_move(self, used: DataFrame) -> float:
-        both = self._cell_weights("weight").join(used, list(self._data.keys))
-        return both.agg(F.max(F.abs(F.col("weight") - F.col("used")))).first()[0]
-
-    def play(self, last_round: int) -> tuple[list[Round], list[Version]]:
-        """Play up to ``last_round``, or until the weights settle. Returns the rounds and their history."""
-        settings, rounds, records = self.settings, [], []
-        while self.standing.goes_on_to(last_round):
-            first, used = self.standing.rounds_used + 1, self._cell_weights("used")
-            *passed, model = self._fit_ahead(last_round)
-            round_no = first + len(passed)
-            with self._states.publish(round_no) as record:
-                record.write({"history": self._next_state([*passed, model])})
-            self._set_state(record.table("history"))
-
-            move = self._largest_move(used) if settings.stop_threshold else float("inf")
-            errors = self._state.where(self._weighted).agg(F.max("population_error"), F.max("mixture_error")).first()
-            self.standing = Standing(round_no, settings.has_settled(round_no, move, self._training_mass), *errors)
-            logger.debug("Run %d: %s", self.run_id, self.standing)
-            rounds += [Round(self.run_id, one, Standing(number)) for number, one in enumerate(passed, first)]
-            rounds.append(Round(self.run_id, model, self.standing))
-            if settings.records(round_no, self.standing.settled):
-                records.append(record)
-        return rounds, records
+    def _largest_moves(self, used: DataFrame, coming: DataFrame) -> dict[int, float]:
+        keys = [RUN, *self._data.keys]
+        both = coming.join(used.select(*columns(keys), F.col("weight").alias("_used")), keys)
+        return dict(both.groupBy(RUN).agg(F.max(F.abs(F.col("weight") - F.col("_used")))).collect())
+
+    def _standing(self, run: int, round_no: int, summary: Mapping[tuple, Row], move: float) -> Standing:
+        settings = self._settings
+        return Standing(
+            round_no,
+            settings.has_settled(round_no, move, self._data.training_mass),
+            summary[run, TRAIN, settings.population_loss_of(settings.losses[0]).name, True].mixture_error,
+            summary[run, TRAIN, settings.loss, False].mixture_error,
+        )
+
+
+def _at_least(value: Column, floor: float) -> Column:
+    """Unlike ``greatest``, this keeps the nulls of entries that have no multiplier."""
+    return F.when(value < floor, floor).otherwise(value)

@@ -13,25 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.columns import column
-from evenhand.learners.design import Design, Learner
+from evenhand.learners.design import CellDesign, FactorDesign, Learner, RowDesign, tally_cells
 from evenhand.learners.model import models_table
 from evenhand.learners.single import label_class
 from evenhand.operators.factors import condense
 from evenhand.operators.history import CAP_MARGIN
-from evenhand.operators.prepare import Prepared
+from evenhand.operators.prepare import CODES, Prepared
 from evenhand.operators.splits import TRAIN
-from evenhand.plans.bounded import collect_up_to, local_table, small_row_limit
-from evenhand.plans.workspace import cut_lineage, new_folder
+from evenhand.plans.bounded import collect_or_pin, local_table, small_row_limit
+from evenhand.plans.workspace import new_folder
 from evenhand.sources.versions import Output, read_together
+from evenhand.training.cell_tables import CellFactors, CellTables
 from evenhand.training.game import Game, Roster
+from evenhand.training.paged_rows import PagedRows
 from evenhand.training.result import Result, Round, Stretch, runs_table
 from evenhand.training.settings import RunSettings
-from evenhand.training.table_game import CellTables, TableGame
+from evenhand.training.table_game import TableGame, TableRounds
 
-# Cells stay in memory while their factors take no more than this.
+# A regression's cells stay in memory while their factors take no more than this.
 MAX_FACTOR_BYTES = 256 << 20
-# Every task of a classifier's pass returns sums per cell, so classifiers get a tighter bound as well.
-MAX_CLASSIFIER_CELLS = 20_000
+# A classifier's do while the sums per cell, which every task of a pass returns, take no more than this.
+MAX_SUM_BYTES = 8 << 20
 # A longer history is moved to the shared folder in parts of this many rows.
 MAX_HISTORY_ROWS = 250_000
 
@@ -77,7 +79,7 @@ class Trainer(ABC):
 
 
 class _FewCellsTrainer(Trainer):
-    def __init__(self, data: Prepared, design: Design) -> None:
+    def __init__(self, data: Prepared, design: CellDesign) -> None:
         super().__init__(data)
         self._design, self._roster = design, Roster(design, data.spec.groups)
 
@@ -116,15 +118,16 @@ class _ManyCellsTrainer(Trainer):
         self._tables = tables
 
     def new_game(self, run_id: int, settings: RunSettings) -> TableGame:
-        return TableGame(self._tables, run_id, settings)
+        return TableGame(run_id, settings)
 
     def advance(self, games: Sequence[TableGame], last_round: int) -> Stretch:
-        played = [game.play(last_round) for game in games]
-        history = read_together([record for _, records in played for record in records], "history")
-        return Stretch([one for rounds, _ in played for one in rounds], history)
+        return TableRounds(self._tables, self.data.spec.groups, games).play(last_round)
+
+    def __exit__(self, *_: object) -> None:
+        self._tables.close()
 
 
-def _in_cells(data: Prepared, learner: Learner) -> tuple[DataFrame, tuple[str, ...]]:
+def in_cells(data: Prepared, learner: Learner, features: str) -> tuple[DataFrame, tuple[str, ...]]:
     """The rows with the keys of their cells, and those keys: the split, the groups and a classifier's class."""
     present = data.rows.columns
     keys = {"split_name": F.col("split_name") if "split_name" in present else F.lit(TRAIN)}
@@ -133,22 +136,20 @@ def _in_cells(data: Prepared, learner: Learner) -> tuple[DataFrame, tuple[str, .
         keys["label_class"] = label_class()
     mass = F.col("mass").cast("double") if "mass" in present else F.lit(1.0)
     named = [key.alias(name) for name, key in keys.items()]
-    return data.rows.select(*named, "features", "label", mass.alias("mass")), tuple(keys)
+    return data.rows.select(*named, F.col(features).alias("features"), "label", mass.alias("mass")), tuple(keys)
 
 
 def _cell_limit(spark: SparkSession, learner: Learner, width: int) -> int:
-    """The most cells whose factors and weights may be held in memory."""
-    limit = min(small_row_limit(spark), MAX_FACTOR_BYTES // (8 * (width + 2) ** 2))
-    return min(limit, MAX_CLASSIFIER_CELLS) if learner.is_classifier else limit
-
+    """The most cells whose weights may be held in memory."""
+    fitting = (
+        MAX_SUM_BYTES // (8 * (width + 5)) if learner.is_classifier else MAX_FACTOR_BYTES // (8 * (width + 2) ** 2)
+    )
+    return min(small_row_limit(spark), fitting)
 
-def lay_out(data: Prepared, settings: RunSettings, factors: DataFrame | None = None) -> Trainer:
-    """Split and rescale the data as checked settings ask, and condense it by cell in one scan.
 
-    The number of cells then decides whether the weights are kept in memory or in tables. A regression
-    can be given ``factors`` that stand for the rows, and then never reads the rows themselves.
-    """
-    learner, width = settings.learner, data.encoding.width
+def ready_for(data: Prepared, settings: RunSettings) -> Prepared:
+    """The data split and rescaled as checked settings ask."""
+    learner = settings.learner
     if learner.is_classifier and not data.is_binary:
         raise ValueError(f"A classifier needs a label with two classes, which {data.spec.name!r} lacks.")
     if data.is_binary and not learner.is_classifier:
@@ -157,17 +158,35 @@ def lay_out(data: Prepared, settings: RunSettings, factors: DataFrame | None = N
         data = data.with_holdout(settings.test_size, settings.split_seed)
     if settings.rescale_features and learner.depends_on_scale:
         data = data.rescaled()
+    return data
+
+
+def lay_out(data: Prepared, settings: RunSettings, factors: DataFrame | None = None) -> Trainer:
+    """Divide the data into cells. After that the source isn't read again, however many rounds and runs follow.
+
+    A regression condenses each cell, and a classifier caches the rows. The number of cells then decides whether
+    the weights are kept in memory or in tables; the results are the same. A regression can be given ``factors``
+    that stand for the rows, and then never reads the rows themselves.
+    """
+    data, learner, width = ready_for(data, settings), settings.learner, data.encoding.width
+    if learner.is_classifier:
+        features, spans = (CODES, data.encoding.spans) if CODES in data.rows.columns else ("features", (1,) * width)
+        rows, keys = in_cells(data, learner, features)
+        cells, details = tally_cells(rows, keys), (rows, spans, {loss.cost for loss in settings.losses})
+        in_memory, in_tables = RowDesign, PagedRows
+    else:
+        rows, keys = in_cells(data, learner, "features")
+        mass = F.col("mass") if "mass" in data.rows.columns else None
+        cells = condense(rows, keys, width, mass) if factors is None else condense(factors, keys, width)
+        in_memory, in_tables, details = FactorDesign, CellFactors, (width,)
 
-    rows, keys = _in_cells(data, learner)
-    mass = F.col("mass") if "mass" in data.rows.columns else None
-    cells = condense(rows, keys, width, mass) if factors is None else condense(factors, keys, width)
     limit = _cell_limit(rows.sparkSession, learner, width)
-    if (few := collect_up_to(cells, limit)) is not None:
-        logger.info("Training on %r with %d features in %d cells.", data.spec.name, width, len(few))
-        wanted_costs = {loss.cost for loss in settings.losses}
-        return _FewCellsTrainer(data, Design(learner, few, keys, width, rows, wanted_costs))
+    cells = collect_or_pin(cells, limit, 2 * MAX_FACTOR_BYTES)
+    if isinstance(cells, pa.Table):
+        logger.info("Training on %r with %d features in %d cells.", data.spec.name, width, len(cells))
+        return _FewCellsTrainer(data, in_memory(learner, cells, keys, *details))
     logger.info("%r has over %d cells, so its weights are kept in tables.", data.spec.name, limit)
-    return _ManyCellsTrainer(data, CellTables(rows, cut_lineage(cells), keys, data.spec.groups, width))
+    return _ManyCellsTrainer(data, in_tables(learner, cells, keys, *details))
 
 
 def warn_if_infeasible(game: AnyGame) -> None:

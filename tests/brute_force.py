@@ -85,6 +85,24 @@ def logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, ridge: np.ndarray | fl
     return beta
 
 
+def lasso_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, lasso: np.ndarray) -> np.ndarray:
+    beta, rate = np.zeros(x.shape[1]), 4 / np.linalg.eigvalsh((x.T * w) @ x)[-1]
+    while True:
+        moved = beta + rate * x.T @ (w * (y - probability(x @ beta)))
+        before, beta = beta, np.sign(moved) * np.maximum(np.abs(moved) - rate * lasso, 0)
+        if np.abs(beta - before).max() < 1e-13:
+            return beta
+
+
+def greedy_tree_error(x: np.ndarray, target: np.ndarray, depth: int) -> float:
+    """The squared error of the tree that always takes the best threshold on a single feature."""
+    splits = [values <= cut for values in x.T for cut in np.unique(values)[:-1]] if depth else []
+    if not splits:
+        return target.var() * len(target)
+    left = min(splits, key=lambda side: target[side].var() * side.sum() + target[~side].var() * (~side).sum())
+    return sum(greedy_tree_error(x[side], target[side], depth - 1) for side in (left, ~left))
+
+
 def _row_losses(metric: str, y: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's loss, and whether the row counts in the denominator."""
     counts = {"FP": y == 0, "FN": y == 1}.get(metric[:2], np.ones(len(y), bool))
@@ -105,6 +123,7 @@ def play(
     equal: bool = False,
     step: float = 1.0,
     stop: float = 0.0,
+    penalty: Callable[[np.ndarray], float] = lambda _: 0.0,
 ) -> pd.DataFrame:
     """The history of a run on ``metrics[0]``, without population rows."""
     x, y, train = problem.design, problem.y, problem.train
@@ -136,11 +155,13 @@ def play(
         w = w - w.min() if shifted else w
         if t > 3 and np.abs(w - previous).max() < stop:
             break
-        previous, score = w, x @ learner(x[train], y[train], w)
+        beta = learner(x[train], y[train], w)
+        previous, score, added = w, x @ beta, penalty(beta)
 
         errors = {}
         for metric in metrics:
             loss, counts = _row_losses(metric, y, score)
+            loss = loss + added * (metric == "Log-Loss")
             for key, own in rows.items():
                 errors[metric, *key] = loss[own].sum() / counts[own].sum() if counts[own].any() else np.nan
         eta = step / math.sqrt(t) / np.abs(y).max() ** 2

@@ -12,6 +12,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.result_columns import RESULT_COLUMNS
+
 Table = DataFrame | pa.Table | pd.DataFrame
 
 
@@ -25,6 +27,13 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+def run(job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, folder: str) -> DataFrame:
+    """A job's result, which must have exactly its listed columns and types."""
+    result = job(spark, folder)
+    assert result.dtypes == [tuple(field.split()) for field in RESULT_COLUMNS[job.__name__].split(",")]
+    return result
+
+
 def as_arrow(table: Table) -> pa.Table:
     if isinstance(table, DataFrame):
         return table.toArrow()

@@ -125,6 +125,12 @@ CHANGES = {
         {"sweep_id": None, "learner": "linear", "loss": None, "equal_error": True},
         {"sweep_id": None, "learner": None, "loss": None},
     ],
+    "court_cases": [
+        {"court_id": -1, "failed_to_appear": 1},
+        {"court_id": None},
+        {"failed_to_appear": 9},
+        {"age": None},
+    ],
     "round_errors": list(_sweep_log()) * 2,
     "saved_models": [
         {"coefficients": [30.0, 0.0, 0.0, 0.0, 0.0], "intercept": -900.0},

@@ -1,3 +1,6 @@
+from contextlib import closing
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,7 +17,7 @@ from evenhand.learners.spark_ml import PairedRegressors
 from evenhand.operators import factors
 from tests import brute_force
 from tests.brute_force import with_ones
-from tests.helpers import as_pandas, lose_executor_state, setting
+from tests.helpers import as_pandas, count_jobs, lose_executor_state, plan_of, setting
 
 DICE = np.random.default_rng(11)
 X = DICE.normal(size=(600, 3))
@@ -156,6 +159,25 @@ def test_the_perceptron_separates_uneven_classes(table):
     assert fitted(table(skewed, (skewed @ [1, -2, 1] > 2) * 1.0), Perceptron(patience=12)).mean_costs["wrong"] < 0.02
 
 
+@pytest.mark.parametrize("kind", [Perceptron, Network])
+def test_a_tolerance_of_zero_trains_every_epoch(spark, table, kind):
+    rows = table(X, BINARY)
+    jobs = [
+        count_jobs(spark, partial(fitted, rows, kind(max_epochs=count, tolerance=0, patience=2))) for count in (1, 15)
+    ]
+    assert jobs[1] - jobs[0] == 14
+
+
+def test_even_partitions_are_cached_in_place_and_uneven_ones_are_rebalanced(spark, monkeypatch):
+    monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 100)
+    rows = spark.range(0, 800, 1, 4).selectExpr(
+        "0 AS cell", "1D AS label", "1D AS mass", "array(double(id)) AS features"
+    )
+    for kept, is_rebalanced in (("features[0] % 4 = 0", False), ("features[0] < 200", True)):
+        with closing(passes.CachedRows(rows.where(kept), 1, (1,))) as cached:
+            assert ("RoundRobin" in plan_of(cached._blocks)) == is_rebalanced
+
+
 def test_network_gradients_equal_finite_differences():
     block = blocks.Block(np.vstack([np.zeros(600), BINARY, WEIGHTS, X.T]), Basis(np.eye(4)), 1)
     layers = [DICE.normal(size=shape) / 2 for shape in [(4, 4), (3, 5), (1, 4)]]

@@ -8,7 +8,8 @@ from evenhand.plans import bounded
 from evenhand.plans.joins import lookup_join, with_each
 from evenhand.plans.running import running_sums
 from evenhand.plans.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
-from tests.helpers import assert_same_rows, plan_of
+from evenhand.queries import reports
+from tests.helpers import assert_same_rows, plan_of, setting
 
 
 @pytest.fixture
@@ -33,9 +34,54 @@ def test_a_large_lookup_shuffles_only_cold_keys(spark, nothing_is_small, skewed)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftAnti" in plan
 
 
-def test_few_but_heavy_rows_are_not_small(spark, monkeypatch):
-    monkeypatch.setattr(bounded, "MAX_SMALL_BYTES", 1000)
-    assert bounded.collect_if_small(spark.range(2).select(F.repeat(F.lit("x"), 600))) is None
+def test_wide_rows_are_turned_away_before_they_are_collected(spark, monkeypatch):
+    wide = spark.range(50).selectExpr("id", "array(named_struct('weights', sequence(1, 500), 'name', 'a')) AS layers")
+    collected, to_arrow = [], type(wide).toArrow
+    monkeypatch.setattr(type(wide), "toArrow", lambda table: collected.append(to_arrow(table)) or collected[-1])
+    assert bounded.collect_if_small(wide, max_bytes=100_000) is None
+    assert sum(table.nbytes for table in collected) < 2000
+    assert bounded.collect_if_small(wide, max_bytes=300_000).equals(to_arrow(wide))
+
+
+def test_a_large_table_is_computed_once_to_size_and_to_keep_it(spark, nothing_is_small):
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_seen.add(len(batch))
+            yield batch
+
+    assert bounded.materialize(spark.range(40).mapInArrow(counted, "id long")).count() == rows_seen.value == 40
+
+
+def test_heavy_hot_entries_are_not_all_broadcast(spark, skewed, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_SMALL_BYTES", 1500)
+    lookup, broadcast_rows = spark.range(8).selectExpr("id AS key", "repeat('x', 600) AS value"), []
+    monkeypatch.setattr(F, "broadcast", lambda table: broadcast_rows.append(table.count()) or table.hint("broadcast"))
+    assert_same_rows(lookup_join(skewed, lookup, ["key"]), skewed.join(lookup, "key"))
+    assert max(broadcast_rows) == 2
+
+
+def test_megabytes_of_items_come_to_the_rows_without_a_shuffle(spark, skewed):
+    pairs = with_each(skewed, spark.range(300).selectExpr("id AS item", "array_repeat(id / 3, 1000) AS numbers"))
+    assert "hashpartitioning" not in plan_of(pairs) and "BroadcastHashJoin" in plan_of(pairs)
+    assert pairs.where("numbers[999] = item / 3").select("id", "item").distinct().count() == pairs.count() == 90 * 300
+
+
+def test_identical_rows_meet_many_items_in_several_tasks(spark, nothing_is_small):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        pairs = with_each(spark.range(0, 64, 1, 16).selectExpr("1 AS same"), spark.range(5))
+        assert pairs.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_mixture_curves_take_one_shuffle(spark, folder):
+    assert plan_of(reports.mixture_error_curves(spark, folder)).count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [reports.run_summary, reports.gamma_tradeoff, reports.validation_gap])
+def test_reports_drop_unwanted_runs_before_they_aggregate(spark, folder, job):
+    tree = plan_of(job(spark, folder)).partition("\n\n")[0]
+    assert tree.index("LeftSemi") > tree.rindex("Aggregate")
 
 
 @pytest.mark.parametrize("item_count", [0, 5])

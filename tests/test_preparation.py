@@ -12,7 +12,7 @@ from evenhand.operators.labels import binarize, profile_labels
 from evenhand.operators.splits import hold_out, sample_strata
 from evenhand.operators.weights import balance_groups, class_weights, shift_nonnegative
 from evenhand.queries import preparation
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, plan_of, run
 
 SPEC = DatasetSpec("people", keys=("id",), label="paid", groups=("team.name",), categorical=("grade",))
 
@@ -106,7 +106,7 @@ def test_label_profile_without_usable_range(spark, labels, profile):
 
 
 def test_level_estimates_are_close_to_the_true_counts(spark, folder, db):
-    estimates = preparation.approx_level_counts(spark, folder).collect()
+    estimates = run(preparation.approx_level_counts, spark, folder).collect()
     assert len(estimates) == 4 + 10
     for table, name, null_count, estimate in estimates:
         nulls, levels = db.sql(f"SELECT count(*) - count({name}), count(DISTINCT {name}) FROM {table}").fetchall()[0]
@@ -150,6 +150,12 @@ def strata(spark):
     return spark.createDataFrame(enumerate(["a"] * 10 + [None] * 7 + ["c"] * 2 + ["d"]), ["id", "team"])
 
 
+def test_every_group_without_training_rows_is_reported(either_way, spark):
+    with pytest.warns(UserWarning, match="30 group") as caught:
+        hold_out(spark.range(40).selectExpr("id", "least(id, 30) AS team"), ["id"], 0.25, seed=1, strata=["team"])
+    assert sorted(row.team for row in caught.pop(UserWarning).message.groups.collect()) == list(range(30))
+
+
 def test_holdout_is_exact_and_reports_a_group_without_training_rows(either_way, strata):
     with pytest.warns(UserWarning, match="without training rows.*'d'"):
         split = hold_out(strata, ["id"], 0.25, seed=1, strata=["team"])

@@ -8,7 +8,7 @@ from evenhand.operators.expectations import mixture_means
 from evenhand.operators.scoring import score_by_drawn_model, usable_models
 from evenhand.queries import scoring, scoring_sql
 from tests.brute_force import log_losses, probability, with_ones
-from tests.helpers import as_pandas, assert_same_rows, plan_of
+from tests.helpers import as_pandas, assert_same_rows, plan_of, run
 
 DICE = np.random.default_rng(5)
 FEATURES = np.repeat(DICE.normal(size=(15, 3)), 2, axis=0)
@@ -76,7 +76,7 @@ def test_a_rows_draw_does_not_depend_on_the_other_rows(spark, either_way, rows):
 
 
 def test_drawn_models_are_uniform_and_decide_as_they_would_alone(spark, folder, db):
-    drawn, scores = as_pandas(scoring.score_mixture_sampled(spark, folder)), db.sql(scoring_sql.SCORE_MODELS).df()
+    drawn, scores = as_pandas(run(scoring.score_mixture_sampled, spark, folder)), db.sql(scoring_sql.SCORE_MODELS).df()
     assert len(drawn.merge(scores)) == len(drawn) == len(scores[["case_id", "mixture_id"]].drop_duplicates())
     for mixture_id, decided in drawn.groupby("mixture_id"):
         counts = decided.round_no.value_counts()
@@ -86,6 +86,8 @@ def test_drawn_models_are_uniform_and_decide_as_they_would_alone(spark, folder,
 
 def test_estimated_mixture_errors_are_close_to_the_true_ones(spark, folder, db):
     exact = db.sql(scoring_sql.EVALUATE_SAVED_MIXTURES).df().query("group_type == 'race'")
-    both = as_pandas(scoring.approx_mixture_errors(spark, folder)).merge(exact.rename(columns={"group_value": "race"}))
+    both = as_pandas(run(scoring.approx_mixture_errors, spark, folder)).merge(
+        exact.rename(columns={"group_value": "race"})
+    )
     assert len(both) == len(exact)
     assert ((both.estimated_error - both.zero_one_loss).abs() <= 3 / both.row_count**0.5).all()

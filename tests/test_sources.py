@@ -1,4 +1,7 @@
+import json
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +16,7 @@ from evenhand.sources.synthetic import SyntheticSpec, generate_table
 from evenhand.sources.tables import read_table
 from evenhand.sources.text_files import read_cleaned, read_csv, read_lines, read_rejected, write_cleaned
 from evenhand.sources.versions import Output
-from tests.helpers import as_pandas, assert_same_rows, setting
+from tests.helpers import as_pandas, assert_same_rows, run, setting
 
 SPEC = DatasetSpec("people", keys=("id",), label="paid", groups=("team",), categorical=("grade",))
 
@@ -33,6 +36,34 @@ def test_a_new_version_replaces_the_old_one_and_a_failed_one_does_not(spark, tmp
     assert write_cleaned(spark.range(0), path).count() == read_cleaned(spark, path).count() == 0
 
 
+def test_a_fixed_pointer_leads_any_reader_to_the_last_output(spark, tmp_path):
+    for count in (3, 5):
+        write_cleaned(spark.range(count), str(tmp_path))
+    version = json.loads((tmp_path / "_current.json").read_text())["version"]
+    assert spark.read.csv(str(tmp_path / version / "cleaned.csv"), header=True).count() == 5
+
+
+@pytest.mark.parametrize(("value", "is_split"), [(' a, ""b" \\ ', True), ("a\nb", False)])
+def test_a_cleaned_file_is_read_in_parts_unless_a_value_holds_a_line_break(spark, tmp_path, value, is_split):
+    rows = spark.range(0, 2000, 1, 1).withColumn("note", F.array(F.lit(value), F.lit(""), F.lit(None))[F.col("id") % 3])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        written = write_cleaned(rows, str(tmp_path))
+        assert (written.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_same_rows(written, rows)
+
+
+def test_a_later_call_finds_the_stored_copy_of_its_own_source_only(spark, folder, tmp_path):
+    accounts = pq.read_table(f"{folder}/card_accounts.parquet").drop_null()
+    for name, size in (("first", 100), ("second", 50)):
+        (tmp_path / name).mkdir()
+        pq.write_table(accounts.slice(0, size), tmp_path / name / "card_accounts.parquet")
+    stored = preparation.reuse_prepared_dataset(spark, str(tmp_path / "first")).count()
+    # Made-up content, which would fail any further scan.
+    (tmp_path / "first" / "card_accounts.parquet").write_text("no longer a table")
+    assert preparation.reuse_prepared_dataset(spark, str(tmp_path / "first")).count() == stored > 50
+    assert preparation.reuse_prepared_dataset(spark, str(tmp_path / "second")).count() <= 50
+
+
 def test_reading_what_was_never_stored_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Output(spark, str(tmp_path / "absent")).current()
@@ -89,7 +120,7 @@ def test_a_stored_data_set_is_served_without_its_source_and_never_overwritten(sp
 
 
 def test_the_generated_table_has_the_promised_distribution(spark, folder):
-    table = as_pandas(preparation.generate_grouped_table(spark, folder)).sort_values("row_id")
+    table = as_pandas(run(preparation.generate_grouped_table, spark, folder)).sort_values("row_id")
     n, x = read_table(spark, folder, "screenings").count(), np.stack(table.features)
     assert list(table.row_id) == list(range(n)) and table.group_value.is_monotonic_increasing
     assert 2 <= table.group_value.nunique() <= 4 and (table.positive == (table.label > 0)).all()

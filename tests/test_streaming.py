@@ -10,10 +10,10 @@ import pytest
 from evenhand import Linear, Logistic, RunSettings, prepare, train
 from evenhand.functions.losses import SQUARED
 from evenhand.queries import datasets, streams, streams_sql
-from evenhand.queries.outputs import OUTPUT_SETTING
+from evenhand.queries.outputs import OUTPUT_SETTING, state_folder
 from evenhand.sources.tables import read_table, stream_table
 from evenhand.sources.versions import Draft
-from evenhand.streaming import keyed_table
+from evenhand.streaming import keyed_table, runner
 from evenhand.streaming.regression import RefreshedRegression
 from evenhand.streaming.runner import catch_up, start
 from tests.helpers import assert_same_rows, setting
@@ -96,6 +96,18 @@ def test_state_settings_apply_to_the_query_alone(spark, folder, tmp_path):
     assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
 
 
+def test_a_stream_resumes_from_rocksdb_state_across_two_calls(spark, folder, db, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "is_single_machine", lambda _: False)
+    rows = pq.read_table(f"{folder}/predictions.parquet")
+    deliver(rows.slice(0, 1000), tmp_path, "predictions")
+    streams.stream_group_audit(spark, str(tmp_path))
+    pq.write_table(rows.slice(0, 0), tmp_path / "predictions.parquet" / "part-0.parquet")
+    deliver(rows.slice(900), tmp_path, "predictions")
+    result = streams.stream_group_audit(spark, str(tmp_path))
+    assert_same_rows(result, db.sql(streams_sql.STREAM_GROUP_AUDIT).to_arrow_table())
+    assert any(Path(state_folder(spark, "group_audit", str(tmp_path))).rglob("*.changelog"))
+
+
 def test_only_a_regression_can_be_refreshed(spark):
     with pytest.raises(ValueError, match="Only a regression"):
         RefreshedRegression(spark, "unused", datasets.RECIDIVISM, RunSettings(Logistic(), "Log-Loss", 1))

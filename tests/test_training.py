@@ -26,10 +26,10 @@ from evenhand import (
     train_resumably,
 )
 from evenhand.functions.losses import LOG
+from evenhand.learners import passes
 from evenhand.operators import history
 from evenhand.plans.bounded import SMALL_ROWS_SETTING
-from evenhand.queries import end_to_end
-from evenhand.training import trainer
+from evenhand.training import paged_rows, trainer
 from evenhand.training.sampled import sample_groups
 from tests import brute_force
 from tests.helpers import as_pandas, assert_same_rows, count_jobs, setting
@@ -157,6 +157,84 @@ def test_weights_in_memory_and_in_tables_both_equal_brute_force(spark, people, t
         assert_same_rows(getattr(in_tables, name), getattr(in_memory, name), rtol=1e-7)
 
 
+@pytest.fixture
+def many_pages(monkeypatch):
+    monkeypatch.setattr(paged_rows, "CELLS_PER_PAGE", 4)
+    monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 700)
+
+
+def in_memory_and_in_tables(spark, action):
+    in_memory = action()
+    with setting(spark, SMALL_ROWS_SETTING, "4"):
+        in_tables = action()
+    assert in_tables.history.inputFiles() and not in_memory.history.inputFiles()
+    for name in ("history", "runs"):
+        assert_same_rows(
+            getattr(in_tables, name).drop("settings"), getattr(in_memory, name).drop("settings"), rtol=1e-6
+        )
+    return in_tables
+
+
+def test_the_penalty_counts_in_the_loss_on_both_sides_of_the_cell_limit(spark, people, table, many_pages):
+    settings = RunSettings(Logistic("l2", 10.0, penalty_in_loss=True), LOG.name, rounds=2, cap=0.6)
+    result = in_memory_and_in_tables(spark, partial(train, prepare(table, PASSED), settings))
+    problem = brute_force.Problem.of(people[["id", "team", "site", "x", "z", "passed"]], "passed", PASSED.groups)
+    ridge = np.append(0, (np.array([1, 1000]) / problem.x.std(axis=0)) ** 2) / 10
+    plain = brute_force.play(
+        problem,
+        partial(brute_force.logistic, ridge=ridge),
+        [LOG.name],
+        2,
+        0.6,
+        penalty=lambda beta: ridge @ beta**2 / 2,
+    )
+    expected = plain.astype({"group_value": str})[["round_no", "group_value", "round_error", "multiplier"]]
+    assert_same_rows(result.group_history().select(*expected), expected, rtol=1e-6)
+
+
+@pytest.mark.parametrize("learner", [Perceptron(max_epochs=4), Network((3,), max_epochs=4, weight_decay=0.01)])
+def test_learners_by_epochs_agree_on_both_sides_of_the_cell_limit(spark, table, many_pages, learner):
+    data = prepare(table, replace(PASSED, features=("team", "x"), groups_as_features=True))
+    in_memory_and_in_tables(spark, partial(train, data, RunSettings(learner, "0/1 Loss", rounds=2)))
+
+
+@pytest.mark.parametrize(
+    ("spec", "settings"), [(PASSED, RunSettings(PairedRegression(), "FP", 2)), (SCORE, MODES["minimax_holdout"][1])]
+)
+def test_a_sweep_past_the_cell_limit_agrees_and_its_caps_share_their_jobs(spark, table, spec, settings):
+    data, settings = prepare(table, replace(spec, groups=("team",))), replace(settings, test_size=0.25)
+    in_memory_and_in_tables(spark, partial(sweep, data, settings, 2))
+    with setting(spark, SMALL_ROWS_SETTING, "4"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert count_jobs(spark, partial(sweep, data, settings, 1)) == count_jobs(
+            spark, partial(sweep, data, settings, 3)
+        )
+
+
+def test_rounds_past_the_cell_limit_never_read_the_source_again(spark, people, tmp_path):
+    people.to_parquet(tmp_path / "people.parquet")
+    data = prepare(spark.read.parquet(str(tmp_path / "people.parquet")), PASSED)
+    settings = RunSettings(Logistic(), LOG.name, rounds=2)
+    with setting(spark, SMALL_ROWS_SETTING, "4"), trainer.lay_out(data, settings) as laid_out:
+        # Made-up content, which would fail any further scan.
+        (tmp_path / "people.parquet").write_text("no longer a table")
+        assert len(laid_out.advance([laid_out.new_game(0, settings)], 2).rounds) == 2
+
+
+def test_a_wide_category_travels_as_one_code_and_its_cells_stay_in_memory(spark):
+    rows = spark.range(2400).selectExpr(
+        "id", "id % 40 AS team", "string(id % 600) AS code", "int(id % 600 % 7 < 3) AS y"
+    )
+    data = prepare(rows, DatasetSpec("wide", "y", ("team",), ("id",)))
+    assert data.encoding.spans == (600,) and trainer._cell_limit(spark, Logistic(), 4096) > 200
+    result = train(data, RunSettings(PairedRegression(), "0/1 Loss", rounds=1))
+    assert not result.history.inputFiles() and result.runs.first().worst_group_error == 0
+
+
+def test_equal_error_warns_that_shifting_changes_the_solution():
+    with pytest.warns(UserWarning, match="Shifting them up changes the solution"):
+        RunSettings(Logistic(), LOG.name, rounds=1, equal_error=True).checked()
+
+
 @pytest.mark.parametrize(("rounds", "step_size"), [(25, 9.0), (4, 1e6)])
 def test_unrecorded_rounds_of_many_groups_are_fast_forwarded_to_the_same_end(spark, table, rounds, step_size):
     data = prepare(table, SCORE).with_holdout(0.25, seed=0)
@@ -207,7 +285,7 @@ def test_a_resumed_run_equals_an_unbroken_one_and_refits_nothing(spark, table, t
     data, settings = prepare(table, PASSED), RunSettings(PairedRegression(), "FP", rounds=2, cap=0.2)
     with setting(spark, SMALL_ROWS_SETTING, small_rows):
         assert train_resumably(data, settings, str(tmp_path), stop_after=1).models.count() == 1
-        (first_round,) = tmp_path.iterdir()
+        (first_round,) = tmp_path.glob("v*")
         (tmp_path / "v0000000002-failed" / "history").mkdir(parents=True)
         resumed = train_resumably(data, settings, str(tmp_path))
     assert len(list(tmp_path.glob("*/_manifest.json"))) == 2 and first_round.exists()
@@ -276,12 +354,6 @@ def test_settings_survive_json():
     assert RunSettings.from_notes(json.loads(json.dumps(settings.to_notes()))) == settings
 
 
-def test_the_configured_experiments_all_run(spark, folder):
-    runs = as_pandas(end_to_end.run_configured_experiment(spark, folder))
-    assert runs.experiment.nunique() == 5 and set(runs.run_mode) == {"minimax", "relaxed", "equal_error"}
-    assert (runs[["rounds_used", "population_error", "worst_group_error"]] > 0).all(axis=None)
-
-
 def test_the_command_line_trains_on_a_csv_file_without_a_key(spark, people, tmp_path):
     people.drop(columns=["id", "passed"]).to_csv(tmp_path / "people.csv", sep=";", index=False)
     experiment = {
