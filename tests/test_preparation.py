@@ -70,7 +70,7 @@ def test_a_column_with_many_levels_encodes_like_one_with_few(spark):
 
 
 def test_too_many_levels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 5)
+    monkeypatch.setattr(encoding, "MAX_WIDTH", 5)
     with pytest.raises(ValueError, match="levels"):
         fit_encoding(spark.range(6), ["id"], categorical=["id"])
 
