@@ -21,7 +21,7 @@ from evenhand.llm.frames import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 4 << 20
 # Longer regions are cut into overlapping pieces with this many windows each.
-MAX_REGION_WINDOWS = 1 << 16
+MAX_REGION_WINDOWS = 1 << 14
 
 _ANCHORS = (
     "bucket long, anchor array<int>, doc_id array<long>, start array<int>, windows array<int>, known array<boolean>"
@@ -47,7 +47,8 @@ def shared_regions(texts: DataFrame, min_length: int, total_bytes: int) -> DataF
     return texts.join(runs.hint("merge"), "doc_id").mapInArrow(partial(_cut_regions, min_length=min_length), _REGIONS)
 
 
-def _window_anchors(data: np.ndarray, min_length: int) -> np.ndarray:
+def window_anchors(data: np.ndarray, min_length: int) -> np.ndarray:
+    """The anchor of every window of the bytes."""
     length = max(8, min_length // 2 + 1)
     words, count = arrays.eight_bytes(data).copy(), len(data) - length + 1
     hashes = np.zeros(count, np.uint64)
@@ -68,7 +69,7 @@ def _anchor_runs(batch: pa.RecordBatch, min_length: int) -> Iterator[tuple[np.nd
         data, offsets = arrays.byte_view(batch["text"][chunk])
         if len(data) < min_length:
             continue
-        anchors = _window_anchors(data, min_length)
+        anchors = window_anchors(data, min_length)
         window_ends = np.maximum(offsets[1:] - min_length + 1, offsets[:-1])
         breaks, edges = arrays.starts_run(anchors), np.concatenate([offsets, window_ends])
         breaks[edges[edges < len(anchors)]] = True
@@ -118,13 +119,14 @@ def _cut_regions(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator
         sketches = np.minimum.reduceat(anchors[order], firsts)
 
         pieces = (ends - starts - min_length) // MAX_REGION_WINDOWS + 1
-        rows, starts = np.repeat(rows, pieces), np.repeat(starts, pieces) + MAX_REGION_WINDOWS * arrays.ranges(0, pieces)
+        numbers = arrays.ranges(0, pieces)
+        rows, starts = np.repeat(rows, pieces), np.repeat(starts, pieces) + MAX_REGION_WINDOWS * numbers
         ends = np.minimum(np.repeat(ends, pieces), starts + MAX_REGION_WINDOWS + min_length - 1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "start": (starts - offsets[rows]).astype(np.int32),
-                "sketch": np.repeat(sketches, pieces),
+                "sketch": (np.repeat(sketches, pieces) + numbers).astype(np.int32),
                 "content": pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary()),
             }
         )

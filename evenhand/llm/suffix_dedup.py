@@ -5,7 +5,7 @@ Spark sorts the pairs and gives equal ones a common new rank. A suffix drops out
 end at the threshold: suffixes that then share a rank start with the same ``min_length`` bytes.
 
 Suffixes are held in blocks of similar regions. A block combines its equal pairs before the shuffle, so a passage
-adds one row per block however often it recurs, and pairs that no other block can have aren't sent at all.
+adds one row per block however often it recurs. Pairs in windows that no other block can have are ranked in place.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from evenhand.llm import arrays
 from evenhand.llm.copies import distinct_texts, list_copies
 from evenhand.llm.frames import attach, bound_batches, digest, let, spare_name, task_count, text_or_empty
 from evenhand.llm.scratch import Scratch, store
-from evenhand.llm.shared_regions import MAX_REGION_WINDOWS, shared_regions
+from evenhand.llm.shared_regions import MAX_REGION_WINDOWS, shared_regions, window_anchors
 
-BLOCK_BYTES = 1 << 19
-BLOCKS_PER_TASK = 6
+BLOCK_BYTES = 1 << 18
+BLOCKS_PER_TASK = 16
 # A block's positions take this many bits, so that two class numbers and a position sort as one integer.
 _BITS = 20
 _MASK = (1 << _BITS) - 1
 _BLOCKS = "doc_ids array<long>, starts array<int>, sizes array<long>, content binary"
+_PAIRS = "head long, tail long, place long"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
@@ -56,7 +57,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     found = spare_name(docs, "found")
     removed = F.coalesce(F.col(found)["removed"], F.array())
     return (
-        attach(docs, removals.hint("shuffle_hash"), {"doc_id": F.col("doc_id"), "digest": digest(text_or_empty())}, found)
+        attach(
+            docs, removals.hint("shuffle_hash"), {"doc_id": F.col("doc_id"), "digest": digest(text_or_empty())}, found
+        )
         .withColumns({"removed": removed, "kept": _without(text_or_empty().cast("binary"), removed)})
         .drop(found)
     )
@@ -73,15 +76,17 @@ def _repeated_spans(regions: DataFrame, min_length: int, scratch: Scratch) -> Da
         .withColumn("block", (F.spark_partition_id().cast("long") * (1 << _BITS)) + _number_in_partition())
     ).repartition(tasks, "block")
 
+    def with_ranks(blocks: DataFrame, name: str, pairs: DataFrame, label: str) -> DataFrame:
+        ranks = scratch.store(_rerank(pairs, label, tasks)).withColumnRenamed("ranked", name)
+        return blocks.join(ranks.hint("merge"), "block", "left")
+
+    anchors = blocks.mapInArrow(partial(_anchor_pairs, min_length=min_length), _PAIRS)
+    blocks = with_ranks(blocks, "ranked_anchors", anchors, "place")
     lengths = [min(min_length, 16 << step) for step in range(((min_length - 1) // 8).bit_length())]
     for step, length in enumerate(lengths):
-        is_last = length == min_length
-        pairs = blocks.mapInArrow(
-            partial(_rank_pairs, lengths=lengths[: step + 1], with_documents=is_last),
-            "head long, tail long, place long" + (", doc_id long" if is_last else ""),
-        )
-        ranks = scratch.store(_rerank(pairs, "doc_id" if is_last else "place", tasks))
-        blocks = blocks.join(ranks.withColumnRenamed("ranked", f"ranked_{length}").hint("merge"), "block", "left")
+        label, schema = ("doc_id", f"{_PAIRS}, doc_id long") if length == min_length else ("place", _PAIRS)
+        pairs = blocks.mapInArrow(partial(_rank_pairs, lengths=lengths[: step + 1], min_length=min_length), schema)
+        blocks = with_ranks(blocks, f"ranked_{length}", pairs, label)
     return blocks.mapInArrow(partial(_later_windows, lengths=lengths), "doc_id long, start int, end int")
 
 
@@ -99,7 +104,7 @@ def _rerank(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
         pairs.repartition(tasks, "head", "tail")
         .select("place", F.min(label).over(equal).alias("rank"), F.count("*").over(equal).alias("blocks"))
         .where("blocks > 1")
-        .select(F.shiftright("place", _BITS).alias("block"), F.col("place").bitwiseAND(_MASK).alias("class"), "rank")
+        .selectExpr(f"place >> {_BITS} AS block", f"int(place & {_MASK}) AS class", "rank")
         .repartition(tasks, "block")
         .groupBy("block")
         .agg(F.struct(F.collect_list("class").alias("classes"), F.collect_list("rank").alias("ranks")).alias("ranked"))
@@ -116,7 +121,7 @@ class _Suffixes:
     def __init__(self, block: pa.StructScalar) -> None:
         self.block = block
         sizes = block["sizes"].values.to_numpy()
-        words = arrays.eight_bytes(np.frombuffer(block["content"].as_buffer(), np.uint8)).view(np.int64)
+        words = arrays.eight_bytes(_content(block)).view(np.int64)
         self.offsets, self.region = arrays.offsets_of(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.length = 4
         self._classify(words & 0xFFFFFFFF, np.arange(len(words)))
@@ -139,10 +144,11 @@ class _Suffixes:
         pairs = self._classify(heads[live].astype(np.int64) << _BITS | tails[live], live)
         return pairs >> _BITS, pairs & _MASK
 
-    def double(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def double(self, length: int, exposed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Refine the classes to ``length`` bytes. Returns those that other blocks may have, and their rank pairs."""
         heads, tails = self._extend(length)
-        classes = np.flatnonzero(self.shared[heads] & self.shared[tails])
+        is_exposed = np.logical_or.reduceat(exposed[self.positions], self.firsts)
+        classes = np.flatnonzero(self.shared[heads] & self.shared[tails] & is_exposed)
         return classes, self.ranks[heads[classes]], self.ranks[tails[classes]]
 
     def replay(self, lengths: Sequence[int]) -> _Suffixes:
@@ -181,13 +187,42 @@ def _each_block(batches: Iterator[pa.RecordBatch], finished: Sequence[int]) -> I
     return (_Suffixes(block).replay(finished) for batch in batches for block in batch.to_struct_array())
 
 
-def _rank_pairs(
-    batches: Iterator[pa.RecordBatch], lengths: Sequence[int], with_documents: bool
-) -> Iterator[pa.RecordBatch]:
-    for suffixes in _each_block(batches, lengths[:-1]):
-        classes, heads, tails = suffixes.double(lengths[-1])
+def _content(block: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(block["content"].as_buffer(), np.uint8)
+
+
+def _anchors(block: pa.StructScalar, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct anchors, the bounds of its runs of windows with one anchor, and each run's anchor number."""
+    anchors = window_anchors(_content(block), min_length)
+    starts = arrays.run_starts(anchors)
+    distinct, numbers = np.unique(anchors[starts], return_inverse=True)
+    return distinct.view(np.int64), np.append(starts, len(anchors)), numbers
+
+
+def _anchor_pairs(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+    """Ranking the anchors like pairs tells each block which of its windows another block might have."""
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        anchors, _, _ = _anchors(block, min_length)
+        places = block["block"].as_py() << _BITS | np.arange(len(anchors))
+        yield pa.record_batch({"head": anchors, "tail": np.zeros_like(anchors), "place": places})
+
+
+def _exposed(block: pa.StructScalar, length: int, min_length: int) -> np.ndarray:
+    """Whether the ``length`` bytes from each position lie in a window whose anchor another block has."""
+    _, bounds, numbers = _anchors(block, min_length)
+    ranked, changes = block["ranked_anchors"], np.zeros(len(_content(block)), np.int32)
+    runs = np.flatnonzero(np.isin(numbers, ranked["classes"].values.to_numpy() if ranked.is_valid else []))
+    changes[bounds[runs]] += 1
+    changes[bounds[runs + 1] + min_length - length] -= 1
+    return np.cumsum(changes, dtype=np.int32) > 0
+
+
+def _rank_pairs(batches: Iterator[pa.RecordBatch], lengths: Sequence[int], min_length: int) -> Iterator[pa.RecordBatch]:
+    *finished, length = lengths
+    for suffixes in _each_block(batches, finished):
+        classes, heads, tails = suffixes.double(length, _exposed(suffixes.block, length, min_length))
         pairs = {"head": heads, "tail": tails, "place": suffixes.block["block"].as_py() << _BITS | classes}
-        if with_documents:
+        if length == min_length:
             pairs["doc_id"] = suffixes.first_documents()[classes]
         yield pa.record_batch(pairs)
 
