@@ -155,19 +155,26 @@ def cap_grids(runs: DataFrame, log: DataFrame, steps: int) -> DataFrame:
     own = lookup_join(log.where(F.col("split_name") == TRAIN), bounding, ["run_id"])
     curves = mixture_curves(own.where(F.col("metric") == wanted_metric))
 
-    high = (
-        curves.groupBy("run_id", "round_no")
-        .agg(_of_population("mixture_error").alias(X), _of_worst_group("mixture_error").alias(Y))
-        .dropna()
+    # One aggregate gives both a row per round and, with a null round, a row per series.
+    per_round = F.col("round_no").isNotNull() & F.col(X).isNotNull() & F.col(Y).isNotNull()
+    bounds = (
+        curves.groupingSets([["run_id", "round_no"], ["run_id", *GROUP]], "run_id", "round_no", *GROUP)
+        .agg(
+            _of_population("mixture_error").alias(X),
+            _of_worst_group("mixture_error").alias(Y),
+            F.max_by(F.when(~is_population(), F.col("mixture_error")), "rounds_counted").alias("final_error"),
+        )
         .groupBy("run_id")
-        .agg(F.min(F.struct(X, Y))[Y].alias("gamma_high"))
+        .agg(
+            F.min(F.when(per_round, F.struct(X, Y)))[Y].alias("gamma_high"),
+            F.max(F.when(F.col("round_no").isNull(), F.col("final_error"))).alias("reached"),
+        )
+        .where(F.col("gamma_high").isNotNull())
     )
-    reached = final_errors(curves).groupBy("run_id").agg(_of_worst_group("mixture_error").alias("reached"))
     low, width = F.col("gamma_low"), F.col("gamma_high") - F.col("gamma_low")
     last_step = F.when(F.col("equal_error") | (width <= 0), 0).otherwise(steps)
     return (
-        high.join(reached, "run_id")
-        .join(bounding, "run_id")
+        lookup_join(bounds, bounding, ["run_id"])
         .withColumn("gamma_low", F.when(is_rate & ~F.col("equal_error"), 0.0).otherwise(F.col("reached")))
         .select("run_id", F.explode(F.sequence(F.lit(0), last_step)).alias("step_no"), "gamma_low", "gamma_high")
         .withColumn("gamma", low + F.col("step_no") * width / steps)

@@ -90,4 +90,5 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
     return len(context.statusTracker().getJobIdsForGroup(group))

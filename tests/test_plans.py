@@ -78,6 +78,11 @@ def test_mixture_curves_take_one_shuffle(spark, folder):
     assert plan_of(reports.mixture_error_curves(spark, folder)).count("hashpartitioning") == 1
 
 
+def test_cap_grids_read_the_log_once_and_shuffle_it_once_before_it_is_aggregated(spark, folder):
+    plan = plan_of(reports.gamma_range(spark, folder))
+    assert plan.count("round_errors.parquet") == 1 and plan.count("hashpartitioning") == 3
+
+
 @pytest.mark.parametrize("job", [reports.run_summary, reports.gamma_tradeoff, reports.validation_gap])
 def test_reports_drop_unwanted_runs_before_they_aggregate(spark, folder, job):
     tree = plan_of(job(spark, folder)).partition("\n\n")[0]

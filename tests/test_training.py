@@ -205,9 +205,8 @@ def test_a_sweep_past_the_cell_limit_agrees_and_its_caps_share_their_jobs(spark,
     data, settings = prepare(table, replace(spec, groups=("team",))), replace(settings, test_size=0.25)
     in_memory_and_in_tables(spark, partial(sweep, data, settings, 2))
     with setting(spark, SMALL_ROWS_SETTING, "4"), setting(spark, "spark.sql.adaptive.enabled", "false"):
-        assert count_jobs(spark, partial(sweep, data, settings, 1)) == count_jobs(
-            spark, partial(sweep, data, settings, 3)
-        )
+        jobs = [count_jobs(spark, partial(sweep, data, settings, steps)) for steps in (2, 3)]
+    assert jobs[0] == jobs[1]
 
 
 def test_rounds_past_the_cell_limit_never_read_the_source_again(spark, people, tmp_path):
