@@ -20,6 +20,8 @@ from evenhand.llm import arrays
 from evenhand.llm.frames import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 4 << 20
+# One anchor in this many starts a new region. Copies of a passage are thus cut alike, wherever they begin and end.
+ANCHORS_PER_REGION = 16
 # Longer regions are cut into overlapping pieces with this many windows each.
 MAX_REGION_WINDOWS = 1 << 14
 
@@ -112,11 +114,11 @@ def _cut_regions(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator
         rows = batch["runs"].value_parent_indices().to_numpy()
         starts, windows, anchors = (field.to_numpy() for field in batch["runs"].flatten().flatten())
         order = np.argsort(offsets[rows] + starts)
-        rows, starts = rows[order], (offsets[rows] + starts)[order]
-        ends = starts + windows[order] + min_length - 1
-        firsts = np.flatnonzero(np.append(True, starts[1:] >= ends[:-1]))
-        rows, starts, ends = rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
-        sketches = np.minimum.reduceat(anchors[order], firsts)
+        rows, starts, anchors = rows[order], (offsets[rows] + starts)[order], anchors[order]
+        following = starts + windows[order]
+        firsts = np.flatnonzero(np.append(True, starts[1:] > following[:-1]) | (anchors % ANCHORS_PER_REGION == 0))
+        rows, starts, ends = rows[firsts], starts[firsts], np.maximum.reduceat(following, firsts) + min_length - 1
+        sketches = np.minimum.reduceat(anchors, firsts)
 
         pieces = (ends - starts - min_length) // MAX_REGION_WINDOWS + 1
         numbers = arrays.ranges(0, pieces)

@@ -54,12 +54,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
         spans = _repeated_spans(regions, min_length, scratch).unionByName(later_copies)
         removals = store(_maximal_runs(spans).join(copies.select("doc_id", "digest"), "doc_id"), "repeats")
 
-    found = spare_name(docs, "found")
+    found, keys = spare_name(docs, "found"), {"doc_id": F.col("doc_id"), "digest": digest(text_or_empty())}
     removed = F.coalesce(F.col(found)["removed"], F.array())
     return (
-        attach(
-            docs, removals.hint("shuffle_hash"), {"doc_id": F.col("doc_id"), "digest": digest(text_or_empty())}, found
-        )
+        attach(docs, removals.hint("shuffle_hash"), keys, found)
         .withColumns({"removed": removed, "kept": _without(text_or_empty().cast("binary"), removed)})
         .drop(found)
     )
@@ -69,11 +67,12 @@ def _repeated_spans(regions: DataFrame, min_length: int, scratch: Scratch) -> Da
     """The byte ranges (``doc_id``, ``start``, ``end``) of windows that an earlier document has. They may overlap."""
     size = regions.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     tasks = task_count(regions.sparkSession, size, BLOCK_BYTES * BLOCKS_PER_TASK)
+    number_in_partition = F.monotonically_increasing_id().bitwiseAND(_MASK)
     blocks = scratch.store(
         regions.repartitionByRange(tasks, "sketch", "doc_id", "start")
         .sortWithinPartitions("sketch")
         .mapInArrow(_pack_blocks, _BLOCKS)
-        .withColumn("block", (F.spark_partition_id().cast("long") * (1 << _BITS)) + _number_in_partition())
+        .withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), _BITS) + number_in_partition)
     ).repartition(tasks, "block")
 
     def with_ranks(blocks: DataFrame, name: str, pairs: DataFrame, label: str) -> DataFrame:
@@ -90,10 +89,6 @@ def _repeated_spans(regions: DataFrame, min_length: int, scratch: Scratch) -> Da
     return blocks.mapInArrow(partial(_later_windows, lengths=lengths), "doc_id long, start int, end int")
 
 
-def _number_in_partition() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND(_MASK)
-
-
 def _rerank(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
     """Sort the pairs, rank each run of equal ones by its smallest ``label``, and hand the ranks to their blocks.
 
