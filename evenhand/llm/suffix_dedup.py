@@ -187,8 +187,12 @@ def _content(block: pa.StructScalar) -> np.ndarray:
 
 
 def _anchors(block: pa.StructScalar, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct anchors, the bounds of its runs of windows with one anchor, and each run's anchor number."""
-    anchors = window_anchors(_content(block), min_length)
+    """A block's distinct anchors, the bounds of its runs of windows with one anchor, and each run's anchor number.
+
+    Windows that reach from one region into the next don't exist in any text. They alone get the anchor 0.
+    """
+    anchors, joints = window_anchors(_content(block), min_length) | 1, np.cumsum(block["sizes"].values.to_numpy())[:-1]
+    anchors[arrays.ranges(joints - min_length + 1, np.full(len(joints), min_length - 1))] = 0
     starts = arrays.run_starts(anchors)
     distinct, numbers = np.unique(anchors[starts], return_inverse=True)
     return distinct.view(np.int64), np.append(starts, len(anchors)), numbers
@@ -199,7 +203,7 @@ def _anchor_pairs(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
     for block in (block for batch in batches for block in batch.to_struct_array()):
         anchors, _, _ = _anchors(block, min_length)
         places = block["block"].as_py() << _BITS | np.arange(len(anchors))
-        yield pa.record_batch({"head": anchors, "tail": np.zeros_like(anchors), "place": places})
+        yield pa.record_batch({"head": anchors, "tail": np.zeros_like(anchors), "place": places}).filter(anchors != 0)
 
 
 def _exposed(block: pa.StructScalar, length: int, min_length: int) -> np.ndarray:
