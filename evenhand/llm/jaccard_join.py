@@ -5,9 +5,11 @@ Links are found by T-occurrence search over inverted lists. Spark narrows and pa
 1. Equal texts are searched once. A text with too many shingles of its own can link with nothing, and leaves.
 2. The rest keep the shingles that they share. Texts that agree in those and in size are *twins*: they have the
    same partners, so one stands for all. That covers a template filled in any number of times.
-3. Two linked texts have one of their rarest shingles in common. Each shingle belongs to a *cell*, named after
+3. In a crowd of near copies, those close enough to its common shingles provably all link with each other. They
+   form a *clique*, whose links are counted rather than searched for.
+4. Two linked texts have one of their rarest shingles in common. Each shingle belongs to a *cell*, named after
    the first text that has it, and a text enters the cells of its rarest shingles.
-4. A large cell is cut into slabs. A task indexes one slab, searches it for the texts of another, and returns a
+5. A large cell is cut into slabs. A task indexes one slab, searches it for the texts of another, and returns a
    row per text rather than a row per link.
 """
 
@@ -76,18 +78,21 @@ def _link(docs: DataFrame, width: int, similarity: float) -> DataFrame:
                 F.min("doc_id").alias("node"),
                 F.count("*").alias("n_texts"),
                 F.sum("copies").alias("n_docs"),
-                *[F.first(name).alias(name) for name in ("size", "shingles", "cells")],
+                *[F.first(name).alias(name) for name in ("size", "shingles", "cells", "home")],
             )
         )
-        found = scratch.store(_search(twins, bar, scratch))
+        cliques = _cliques(twins, bar, scratch)
+        found = scratch.store(_search(twins, cliques, bar, scratch).unionByName(cliques.drop("clique")))
         components = connected_components(found.where("other < node"), scratch)
         outcomes = scratch.store(_outcomes(twins, found, components, bar))
         linked = salted_join(texts.select("doc_id", "twins"), outcomes, "twins", "n_texts", F.col("doc_id"))
-        by_text = sets.select("doc_id", "size").join(linked, "doc_id", "left").withColumnRenamed("doc_id", "first_id")
+        by_text = scratch.store(
+            sets.drop("shingles").join(linked, "doc_id", "left").withColumnRenamed("doc_id", "first_id")
+        )
 
         has_words = F.col("size") > 0
         n_links = F.coalesce("n_linked_twins", "copies") - 1 + F.coalesce("n_partners", F.lit(0))
-        result = copies.join(by_text, "first_id").select(
+        result = salted_join(copies.drop("copies"), by_text, "first_id", "copies", F.col("doc_id")).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.when(has_words, F.coalesce("component", "first_id")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -108,8 +113,9 @@ def _screened_sets(docs: DataFrame, copies: DataFrame, width: int, bar: Fraction
     share of the hash range over the whole corpus finds more than that in most texts, at a fraction of the shuffle.
     """
     texts = distinct_texts(docs, copies)
+    counted = shingle_set(F.col("text"), width, share=float(1 - bar) * 1.5 + 0.02)
     own = (
-        texts.select("doc_id", F.explode(shingle_set(F.col("text"), width, float(1 - bar) * 1.5 + 0.02)).alias("shingle"))
+        texts.select("doc_id", F.explode(counted).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_texts"))
         .where("n_texts = 1")
@@ -127,10 +133,15 @@ def _screened_sets(docs: DataFrame, copies: DataFrame, width: int, bar: Fraction
 
 
 def _shared_parts(sets: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame:
-    """The texts that may still link, with their shared ``shingles``, their ``cells`` and the key of their ``twins``."""
+    """The texts that may still link, with their shared ``shingles``, their ``cells`` and the key of their ``twins``.
+
+    A text's ``home`` is the cell that most of its shingles belong to.
+    """
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     shared = scratch.store(
-        postings.groupBy("shingle").agg(F.count("*").alias("n_texts"), F.min("doc_id").alias("cell")).where("n_texts > 1")
+        postings.groupBy("shingle")
+        .agg(F.count("*").alias("n_texts"), F.min("doc_id").alias("cell"))
+        .where("n_texts > 1")
     )
     required = F.expr(f"(size * {bar.numerator} + {bar.denominator - 1}) DIV {bar.denominator}")
     n_rarest = (F.size("entries") - required + 1).cast("int")
@@ -138,13 +149,17 @@ def _shared_parts(sets: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame
         salted_join(postings, shared, "shingle", "n_texts", F.col("doc_id"))
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n_texts", "cell", "shingle"))).alias("entries"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("n_texts", "cell", "shingle"))).alias("entries"),
+            F.mode("cell", deterministic=True).alias("home"),
+        )
         .join(sets.drop("shingles").hint("shuffle_hash"), "doc_id")
         .where(n_rarest > 0)
         .select(
             "doc_id",
             "copies",
             "size",
+            "home",
             F.col("entries.shingle").alias("shingles"),
             F.array_distinct(F.slice("entries.cell", 1, n_rarest)).alias("cells"),
             digest(F.array_append("entries.shingle", F.col("size")).cast("string")).alias("twins"),
@@ -152,19 +167,78 @@ def _shared_parts(sets: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame
     )
 
 
-def _search(twins: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame:
-    """Rows of a ``node``, an ``other`` in its component, and ``n_partners`` that add up to its linked documents."""
-    members = twins.select("node", "n_docs", "size", "shingles", "cells", F.explode("cells").alias("cell"))
-    n_slabs = F.ceil(F.greatest(F.count("*") / SLAB_TEXTS, F.sum("size") / SLAB_SHINGLES))
+def _cliques(twins: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame:
+    """Each ``node`` of a ``clique``, with its first node as ``other`` and its other documents as ``n_partners``.
+
+    A crowd's centre is the shingles that most texts of one home have. Two texts share at least those of them that
+    neither lacks. If each would reach the bar with a text just like it that lacks other ones, they link.
+    """
+    nodes, salt = twins.select("node", "n_docs", "size", "shingles", F.col("home").alias("clique")), F.col("node")
+    crowds = scratch.store(
+        nodes.groupBy("clique").agg(F.count("*").alias("n_nodes")).where(F.col("n_nodes") > SLAB_TEXTS)
+    )
+    if crowds.isEmpty():
+        return nodes.limit(0).selectExpr("node", "clique", "node AS other", "n_docs AS n_partners")
+    centres = scratch.store(
+        salted_join(nodes, crowds, "clique", "n_nodes", salt)
+        .withColumn("shingle", F.explode("shingles"))
+        .groupBy("clique", "n_nodes", "shingle")
+        .count()
+        .where("2 * count > n_nodes")
+        .groupBy("clique", "n_nodes")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    least_overlap = (2 * F.size(F.array_intersect("shingles", "centre")) - F.size("centre")).cast("long")
+    members = scratch.store(
+        salted_join(nodes, centres, "clique", "n_nodes", salt)
+        .where(_reaches(least_overlap, 2 * F.col("size") - least_overlap, bar))
+        .select("node", "clique", "n_docs")
+    )
+    totals = members.groupBy("clique").agg(
+        F.count("*").alias("n_nodes"), F.min("node").alias("other"), F.sum("n_docs").alias("all_docs")
+    )
+    joined = salted_join(members, scratch.store(totals), "clique", "n_nodes", salt)
+    return scratch.store(joined.selectExpr("node", "clique", "other", "all_docs - n_docs AS n_partners"))
+
+
+def _search(twins: DataFrame, cliques: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame:
+    """Rows of a ``node``, an ``other`` in its component, and ``n_partners``, adding up to its other links.
+
+    A cell's largest clique gets slabs of its own, after the *open* ones, and those never meet each other.
+    """
+
+    def slabs(n_nodes: Column, size: Column) -> Column:
+        return F.least(F.ceil(F.greatest(n_nodes / SLAB_TEXTS, size / SLAB_SHINGLES)), n_nodes)
+
+    members = twins.join(cliques.select("node", "clique"), "node", "left").select(
+        "node", "clique", "n_docs", "size", "shingles", "cells", F.explode("cells").alias("cell")
+    )
+    n_inside, size_inside = (F.coalesce(F.col("largest")[name], F.lit(0)) for name in ("n_nodes", "size"))
     cells = scratch.store(
-        members.groupBy("cell")
-        .agg(F.count("*").alias("n_members"), F.least(n_slabs, F.count("*")).alias("n_slabs"))
-        .where("n_members > 1")
+        members.groupBy("cell", "clique")
+        .agg(F.count("*").alias("n_nodes"), F.sum("size").alias("size"))
+        .groupBy("cell")
+        .agg(
+            F.max(F.when(F.col("clique").isNotNull(), F.struct("n_nodes", "size", "clique"))).alias("largest"),
+            *[F.sum(name).alias(name) for name in ("n_nodes", "size")],
+        )
+        .select(
+            "cell",
+            "n_nodes",
+            F.col("largest.clique").alias("closed"),
+            slabs(n_inside, size_inside).alias("n_closed"),
+            slabs(F.col("n_nodes") - n_inside, F.col("size") - size_inside).alias("n_open"),
+        )
+        .where("n_nodes > 1 AND n_open > 0")
     )
+    is_closed, n_open, n_closed = F.col("clique") == F.col("closed"), F.col("n_open"), F.col("n_closed")
+    ticket = F.xxhash64("node")
+    slab = F.when(is_closed, n_open + F.pmod(ticket, n_closed)).otherwise(F.pmod(ticket, n_open))
+    n_met = F.when(is_closed, n_open).otherwise(n_open + n_closed)
     return (
-        salted_join(members, cells, "cell", "n_members", F.col("node"))
-        .withColumn("slab", F.pmod(F.xxhash64("node"), F.col("n_slabs")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_slabs") - 1)))
+        salted_join(members, cells, "cell", "n_nodes", F.col("node"))
+        .withColumn("slab", slab)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumns({"indexed": F.least("slab", "partner"), "probing": F.greatest("slab", "partner")})
         .groupBy("cell", "indexed", "probing")
         .applyInArrow(lambda members: _search_slabs(members, bar), "node long, other long, n_partners long")
@@ -192,20 +266,26 @@ def _inverted_lists(shingles: pa.ListArray, n_indexed: int) -> tuple[list[Postin
 
 
 def _search_slabs(members: pa.Table, bar: Fraction) -> pa.Table:
-    """Search one slab of a cell for the texts of another, or for its own. A link counts in its first common cell."""
+    """Search one slab of a cell for the texts of another, or for its own.
+
+    A link counts only in the first cell that both texts enter, and not at all if their clique has counted it.
+    """
     members = members.sort_by([("slab", "ascending"), ("node", "ascending")])
     cell, indexed, probing = (members[name][0].as_py() for name in ("cell", "indexed", "probing"))
     nodes, n_docs, sizes, slabs = (members[name].to_numpy() for name in ("node", "n_docs", "size", "slab"))
     n_indexed = int(np.sum(slabs == indexed))
     lists, lists_of = _inverted_lists(members["shingles"].combine_chunks(), n_indexed)
-    earlier = [{other for other in cells if other < cell} for cells in members["cells"].to_pylist()]
+    counted_in = [
+        {other for other in cells if other < cell} | ({("clique", clique)} if clique is not None else set())
+        for cells, clique in zip(members["cells"].to_pylist(), members["clique"].to_pylist())
+    ]
 
     roots, n_partners = nodes.copy(), np.zeros(len(nodes), np.int64)
     for probe in np.flatnonzero(slabs == probing).tolist():
         required = -(-int(sizes[probe]) * bar.numerator // bar.denominator)
         found, overlaps = divide_skip([lists[number] for number in lists_of[probe]], required, min(probe, n_indexed))
         similar = found[_reaches(overlaps, sizes[probe] + sizes[found] - overlaps, bar)]
-        linked = [text for text in similar.tolist() if earlier[probe].isdisjoint(earlier[text])]
+        linked = [text for text in similar.tolist() if counted_in[probe].isdisjoint(counted_in[text])]
         if linked:
             n_partners[probe] += n_docs[linked].sum()
             n_partners[linked] += n_docs[probe]

@@ -45,7 +45,9 @@ def tangled_corpus():
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 5)]
     # These link with the bare template, at exactly 80%, but not with each other.
     texts += [template] + [f"{template} {prose(rng, 5)}" for _ in range(4)]
-    texts += [bases[0]] * 300 + [None, "", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a " * 50, "a " * 7]
+    texts += [bases[0]] * 300 + [
+        None, "", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a " * 50, "a " * 7
+    ]
     return list(zip(rng.sample(range(-1000, 2**40), len(texts)), texts))
 
 
@@ -57,6 +59,17 @@ def test_links_and_components_equal_brute_force_across_slabs(spark, monkeypatch,
     assert len(result) == len(rows) and set(map(tuple, result)) == brute_force(rows, width, percent)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_any_search(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A slab was searched.")
+
+    monkeypatch.setattr(joining, "_search_slabs", refuse)
+    rng = random.Random(8)
+    original = prose(rng, 400)
+    rows = [(doc_id, with_edits(rng, original, 2)) for doc_id in range(600)]
+    assert {(row.component_id, row.n_links) for row in jaccard_join(documents(spark, rows)).collect()} == {(0, 599)}
+
+
 def test_one_document_of_each_component_stays(spark, monkeypatch):
     monkeypatch.setattr(joining, "SLAB_TEXTS", 9)
     rows = tangled_corpus()
@@ -67,7 +80,9 @@ def test_one_document_of_each_component_stays(spark, monkeypatch):
 def test_long_texts_missing_ids_repeated_rows_and_clashing_columns(spark):
     rng = random.Random(6)
     long = prose(rng, 120_000)
-    rows = [(None, "a b"), (1, long), (1, long), (2, with_edits(rng, long, 50)), (3, "a b"), (4, "x"), (4, "y"), (5, None)]
+    rows = [
+        (None, "a b"), (1, long), (1, long), (2, with_edits(rng, long, 50)), (3, "a b"), (4, "x"), (4, "y"), (5, None)
+    ]
     docs = with_clutter(documents(spark, rows), "component_id", "shingles")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
