@@ -10,6 +10,7 @@ adds one row per block however often it recurs. Pairs in windows that no other b
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -26,6 +27,8 @@ from evenhand.llm.shared_regions import MAX_REGION_WINDOWS, shared_regions, wind
 
 BLOCK_BYTES = 1 << 18
 BLOCKS_PER_TASK = 16
+# About this many blocks at most send one and the same pair to one task.
+BLOCKS_PER_LANE = 1 << 16
 # A block's positions take this many bits, so that two class numbers and a position sort as one integer.
 _BITS = 20
 _MASK = (1 << _BITS) - 1
@@ -94,10 +97,8 @@ def _rerank(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
 
     Only the equality of ranks matters, so the partitions needn't be in order. A pair that is alone gets no rank.
     """
-    equal = Window.partitionBy("head", "tail")
     return (
-        pairs.repartition(tasks, "head", "tail")
-        .select("place", F.min(label).over(equal).alias("rank"), F.count("*").over(equal).alias("blocks"))
+        _with_equals(pairs, label, tasks)
         .where("blocks > 1")
         .selectExpr(f"place >> {_BITS} AS block", f"int(place & {_MASK}) AS class", "rank")
         .repartition(tasks, "block")
@@ -106,6 +107,28 @@ def _rerank(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
     )
 
 
+def _with_equals(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
+    """Each pair's ``place``, the smallest ``label`` among its equals as ``rank``, and their number as ``blocks``.
+
+    A frequent pair may come from every block. Blocks are therefore dealt into as many lanes as their number needs,
+    and between lanes only each pair's totals meet.
+    """
+    equal, lanes = Window.partitionBy("head", "tail"), math.ceil(tasks * BLOCKS_PER_TASK / BLOCKS_PER_LANE)
+    if lanes == 1:
+        totals = {"rank": F.min(label).over(equal), "blocks": F.count("*").over(equal)}
+        return pairs.repartition(tasks, "head", "tail").withColumns(totals).select("place", *totals)
+
+    keys = ["head", "tail", "lane"]
+    dealt = pairs.withColumn("lane", F.pmod(F.xxhash64("place"), F.lit(lanes))).repartition(tasks, *keys)
+    by_lane = (
+        dealt.groupBy(*keys)
+        .agg(F.min(label).alias("rank"), F.count("*").alias("blocks"))
+        .repartition(tasks, "head", "tail")
+        .withColumns({"rank": F.min("rank").over(equal), "blocks": F.sum("blocks").over(equal)})
+    )
+    return dealt.join(by_lane.hint("merge"), keys).select("place", "rank", "blocks")
+
+
 class _Suffixes:
     """The suffixes of one block that aren't yet unique, in classes that agree on their first ``length`` bytes.
 

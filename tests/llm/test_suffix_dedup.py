@@ -48,6 +48,13 @@ def test_removals_equal_brute_force_across_many_blocks(spark, monkeypatch, lengt
     assert outcome(documents(spark, rows), length) == brute_force(rows, length)
 
 
+def test_removals_are_the_same_when_blocks_are_dealt_into_lanes(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(suffix_dedup, "BLOCKS_PER_LANE", 10)
+    rows = tangled_corpus()
+    assert outcome(documents(spark, rows)) == brute_force(rows, 50)
+
+
 def test_the_threshold_is_exact_and_matches_stay_inside_documents(spark):
     text = "".join(random.Random(2).choices("abcdefghijklmnop", k=200))
     rows = [(1, text[:100]), (2, text[100:]), (3, f"<{text[:49]}>"), (4, f"[{text[10:60]}]"), (5, text[70:130])]
