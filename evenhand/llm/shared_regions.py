@@ -102,10 +102,17 @@ def _deal_anchors(batches: Iterator[pa.RecordBatch], min_length: int, buckets: i
         yield pa.record_batch([bucket[firsts], *packed], ["bucket", "anchor", "doc_id", "start", "windows", "known"])
 
 
-def _recurring_anchors(bucket: pa.Table) -> pa.Table:
-    codes = pa.array(arrays.flat(bucket["anchor"])).dictionary_encode().indices.to_numpy()
-    recurs = arrays.flat(bucket["known"]) | (np.bincount(codes)[codes] > 1)
-    return pa.table({name: arrays.flat(bucket[name])[recurs] for name in ("doc_id", "start", "windows", "anchor")})
+def _recurring_anchors(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass runs on as soon as their anchor proves to recur. Each anchor is held once, however frequent it is."""
+    recurring, waiting = pa.array([], pa.int32()), []
+    for batch in bucket:
+        arrived = {name: batch[name].flatten() for name in ("doc_id", "start", "windows", "anchor", "known")}
+        runs = pa.concat_batches([*waiting, pa.record_batch(arrived)])
+        anchors = pa.concat_arrays([runs["anchor"], recurring]).dictionary_encode()
+        recurs, codes = np.bincount(anchors.indices.to_numpy()) > 1, anchors.indices.to_numpy()[: len(runs)]
+        recurs[codes[runs["known"].to_numpy(zero_copy_only=False)]] = True
+        recurring, waiting = anchors.dictionary.filter(recurs), [runs.filter(~recurs[codes])]
+        yield runs.filter(recurs[codes]).drop_columns("known")
 
 
 def _cut_regions(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from evenhand.llm import queries, shared_regions, suffix_dedup
@@ -55,6 +56,21 @@ def test_removals_are_the_same_when_blocks_are_dealt_into_lanes(spark, monkeypat
     assert outcome(documents(spark, rows)) == brute_force(rows, 50)
 
 
+def test_a_run_is_passed_on_with_the_batch_in_which_its_anchor_recurs():
+    def batch(doc_id, anchors, known):
+        unused = [0] * len(anchors)
+        row = {"doc_id": [doc_id] * len(anchors), "start": unused, "windows": unused, "known": known}
+        return pa.RecordBatch.from_pylist([row]).append_column("anchor", pa.array([anchors], pa.list_(pa.int32())))
+
+    bucket = [batch(1, [7, 8, 9], [False, True, False]), batch(2, [8, 5], [False] * 2), batch(3, [7, 8], [False] * 2)]
+    passed = [runs.to_pylist() for runs in shared_regions._recurring_anchors(iter(bucket))]
+    assert [[(run["doc_id"], run["anchor"]) for run in runs] for runs in passed] == [
+        [(1, 8)],
+        [(2, 8)],
+        [(1, 7), (3, 7), (3, 8)],
+    ]
+
+
 def test_the_threshold_is_exact_and_matches_stay_inside_documents(spark):
     text = "".join(random.Random(2).choices("abcdefghijklmnop", k=200))
     rows = [(1, text[:100]), (2, text[100:]), (3, f"<{text[:49]}>"), (4, f"[{text[10:60]}]"), (5, text[70:130])]
