@@ -8,6 +8,7 @@ of hashes can only keep more text, never less.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,7 +27,7 @@ ANCHORS_PER_REGION = 16
 MAX_REGION_WINDOWS = 1 << 14
 
 _ANCHORS = (
-    "bucket long, anchor array<int>, doc_id array<long>, start array<int>, windows array<int>, known array<boolean>"
+    "bucket int, anchor array<int>, doc_id array<long>, start array<int>, windows array<int>, known array<boolean>"
 )
 _RUNS = "doc_id long, start int, windows int, anchor int"
 _REGIONS = "doc_id long, start int, sketch int, content binary"
@@ -37,9 +38,12 @@ def shared_regions(texts: DataFrame, min_length: int, total_bytes: int) -> DataF
 
     A region has a ``doc_id``, a ``start``, its ``content``, and a ``sketch`` that similar regions tend to share.
     """
-    buckets = max(2 * shuffle_partitions(texts.sparkSession), total_bytes // TEXT_BYTES_PER_BUCKET)
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * max(1, math.ceil(total_bytes / TEXT_BYTES_PER_BUCKET / tasks))
     runs = (
         texts.mapInArrow(partial(_deal_anchors, min_length=min_length, buckets=buckets), _ANCHORS)
+        # Hashing so few buckets per task would give some tasks several times their share.
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_recurring_anchors, _RUNS)
         .repartition("doc_id")
@@ -94,7 +98,7 @@ def _deal_anchors(batches: Iterator[pa.RecordBatch], min_length: int, buckets: i
         is_first = arrays.starts_run(np.maximum.accumulate(codes))
         bucket = (np.where(is_first, anchors, arrays.mix(anchors + doc_ids.view(np.uint64))) >> 32) % buckets
         order = np.sort(bucket << 32 | np.arange(len(bucket), dtype=np.uint64)).astype(np.uint32)
-        bucket = bucket[order].astype(np.int64)
+        bucket = bucket[order].astype(np.int32)
         firsts = arrays.run_starts(bucket)
         known = np.bincount(codes)[codes] > 1
         fields = (anchors.astype(np.int32), doc_ids, starts.astype(np.int32), windows.astype(np.int32), known)

@@ -7,6 +7,7 @@ import pytest
 
 from evenhand.llm import queries, shared_regions, suffix_dedup
 from evenhand.llm.suffix_dedup import remove_repeats
+from tests.helpers import plan_of
 from tests.llm.corpora import documents, prose, stored_rows, with_clutter, with_edits
 
 
@@ -56,6 +57,11 @@ def test_removals_are_the_same_when_blocks_are_dealt_into_lanes(spark, monkeypat
     assert outcome(documents(spark, rows)) == brute_force(rows, 50)
 
 
+def test_buckets_are_dealt_to_tasks_in_turn_and_not_hashed(spark):
+    plan = plan_of(shared_regions.shared_regions(documents(spark, tangled_corpus()), 50, 10**9))
+    assert "shufflepartitionidpassthrough" in plan and "hashpartitioning(bucket" not in plan
+
+
 def test_a_run_is_passed_on_with_the_batch_in_which_its_anchor_recurs():
     def batch(doc_id, anchors, known):
         unused = [0] * len(anchors)
