@@ -52,15 +52,19 @@ class Mix:
     documents: DataFrame
     sources: DataFrame
     uses: DataFrame
+    n_shards: int
 
     def layout(self) -> DataFrame:
-        """Each use's ``shard`` and ``position``, its ``epoch`` and words ``taken``, and its input ``row``."""
+        """Each use's ``shard`` and ``position``, its ``epoch`` and words ``taken``, and its input ``row``.
+
+        Each shard is a partition of its own, so a task's size follows the recipe and not the corpus.
+        """
         order = ["shard", "ticket", "key", "epoch"]
         position = F.row_number().over(Window.partitionBy("shard").orderBy(*order[1:])) - 1
         return (
             one_row_per(self.docs, _row_key())
             .join(self.uses.hint("merge"), "key")
-            .repartition("shard")
+            .repartitionById(self.n_shards, "shard")
             .sortWithinPartitions(*order)
             .select("shard", position.alias("position"), "epoch", "taken", "row")
         )
@@ -96,8 +100,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     n_shards = max(1, math.ceil((sources.agg(F.sum("wanted")).first()[0] or 0) / recipe.shard_words))
     blocks = deal_blocks(sources, n_shards, recipe.seed)
     uses = _streams(documents, sources, recipe).join(blocks.hint("merge"), ["source_number", "block"])
-    ticket = F.xxhash64(F.lit(recipe.seed), "epoch", "key")
-    return Mix(docs, documents, sources, uses.select("key", "epoch", "taken", "shard", ticket.alias("ticket")))
+    ticket = F.xxhash64(F.lit(recipe.seed), "epoch", "key").alias("ticket")
+    return Mix(docs, documents, sources, uses.select("key", "epoch", "taken", "shard", ticket), n_shards)
 
 
 def _row_key() -> Column:

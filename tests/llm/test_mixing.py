@@ -77,6 +77,12 @@ def test_the_layout_repeats_for_any_partitioning_and_holds_whole_rows(docs):
     assert all(sorted(positions) == list(range(len(positions))) for _, positions in layout.groupby("shard").position)
 
 
+def test_each_shard_is_laid_out_by_a_task_of_its_own(docs):
+    mix = mix_sources(docs, small_recipe())
+    placed = as_pandas(mix.layout().select("shard", "position", F.spark_partition_id().alias("task")))
+    assert placed.shard.nunique() > 1 and (placed.shard == placed.task).all()
+
+
 def test_a_source_without_weight_is_left_out(docs):
     recipe = Recipe(F.when(F.col("source") == "Z", 1), share=3, max_epochs=2.5)
     used = as_pandas(mix_sources(docs, recipe).report().where("taken > 0"))
