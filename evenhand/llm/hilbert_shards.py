@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from evenhand.functions.columns import column
-from evenhand.llm.frames import bound_batches, constant, count_below, text_or_empty
+from evenhand.llm.frames import bound_batches, constant, count_below, shuffle_partitions, text_or_empty
 from evenhand.llm.ledger import Ledger
 from evenhand.llm.scratch import Scratch
 from evenhand.plans.concurrent import run_together
@@ -80,7 +80,8 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> Da
 
     The manifest has each ``shard``, its ``n_rows``, and the ``min`` and ``max`` of every dimension.
     """
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_turn = sharded.repartitionById(shuffle_partitions(sharded.sparkSession), "shard")
+    in_turn.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     spans = [
         F.struct(F.min(column(name)).alias("min"), F.max(column(name)).alias("max")).alias(name) for name in dimensions
     ]

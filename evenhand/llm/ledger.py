@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,12 +37,31 @@ class Ledger:
         return cls(bounds, [0, *accumulate(rows)], [0, *accumulate(sizes)])
 
     def number(self, rows: DataFrame, *ties: str | Column) -> DataFrame:
-        """Add ``rank`` and ``offset``: the rows and the size before each row, ordered by key, size and ``ties``."""
-        earlier = Window.partitionBy("range").orderBy("key", "size", *ties).rowsBetween(Window.unboundedPreceding, 0)
+        """Add ``rank`` and ``offset``: the rows and the size before each row, ordered by key, size and ``ties``.
+
+        The result's partitions follow that order too, so files written from it cover disjoint runs of keys.
+        """
+        n_tasks = min(shuffle_partitions(rows.sparkSession), len(self.bounds) + 1)
+        in_order = Window.partitionBy("task", "range").orderBy("key", "size", *ties)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, 0)
         rank = constant(self.rows_before, "array<long>")[F.col("range")] + F.row_number().over(earlier) - 1
         offset = constant(self.size_before, "array<long>")[F.col("range")] + F.sum("size").over(earlier) - F.col("size")
-        ranged = rows.withColumn("range", _range_of_key(self.bounds))
-        return ranged.withColumns({"rank": rank, "offset": offset}).drop("range")
+        return (
+            rows.withColumn("range", _range_of_key(self.bounds))
+            .withColumn("task", constant(self._tasks(n_tasks), "array<int>")[F.col("range")])
+            .repartitionById(n_tasks, "task")
+            .withColumns({"rank": rank, "offset": offset})
+            .drop("range", "task")
+        )
+
+    def _tasks(self, n_tasks: int) -> list[int]:
+        """Each range's task. To within one range, none gets over twice its share of the rows or of the size."""
+        middles = zip(_middle_shares(self.rows_before), _middle_shares(self.size_before))
+        return [min(int((rows + size) / 2 * n_tasks), n_tasks - 1) for rows, size in middles]
+
+
+def _middle_shares(before: list[int]) -> list[float]:
+    return [(start + end) / 2 / max(before[-1], 1) for start, end in pairwise(before)]
 
 
 def _range_of_key(bounds: list[int]) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from evenhand.llm import queries
 from evenhand.llm.hilbert_shards import assign_shards, hilbert_index, write_shards
-from tests.helpers import as_pandas, assert_same_rows
+from evenhand.llm.ledger import RANGES_PER_PARTITION
+from tests.helpers import as_pandas, assert_same_rows, plan_of
 from tests.llm.corpora import documents, prose, stored_rows, with_clutter
 
 
@@ -48,6 +49,18 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, either_way, tmp_pa
     assert manifest.where("exp(20) BETWEEN `a.b`.min AND `a.b`.max").count() == 4
 
 
+def test_tasks_follow_the_curve_and_share_the_bytes_of_long_rows_that_lie_together(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "id AS length", "if(id < 3000, 1, 1000) AS bytes")
+    sharded = assign_shards(docs, ["length"], 8, size=F.col("bytes"))
+    assert "hashpartitioning" not in plan_of(sharded)
+    table = as_pandas(sharded.withColumn("task", F.spark_partition_id()))
+    check_runs(table, table.bytes, 8)
+    assert table.sort_values(["shard", "slot"]).task.is_monotonic_increasing
+    loads = table.groupby("task").bytes.agg(["count", "sum"])
+    one_range = np.array([1, 1000]) * 4000 / (4 * RANGES_PER_PARTITION)
+    assert len(loads) == 4 and (loads.max() <= 2 * loads.mean() + one_range).all()
+
+
 def test_nulls_ties_repeated_rows_long_texts_and_clashing_columns(spark):
     rng = random.Random(1)
     rows = [(doc_id, "same") for doc_id in range(300)] + [(None, None), (None, ""), (7, "same"), (8, prose(rng, 2000))]
