@@ -9,8 +9,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 MAX_HOT_KEYS = 20_000
@@ -22,6 +20,21 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def word_count(text: Column) -> Column:
+    """The number of words between ASCII white space, without building any of them.
+
+    A text with a blank at either end has one run of blanks more than it has words. There are as many runs as blanks
+    that don't follow another, and writing each blank as an opening and a closing mark lets lengths tell both.
+    """
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    for blank in "\t\n\x0b\x0c\r":
+        padded = F.replace(padded, F.lit(blank), F.lit(" "))
+    marked = F.replace(padded, F.lit(" "), F.lit("\t\n"))
+    blanks = F.octet_length(marked) - F.octet_length(text) - 2
+    following = F.shiftright(F.octet_length(marked) - F.octet_length(F.replace(marked, F.lit("\n\t"))), 1)
+    return (blanks - following - 1).cast("long")
+
+
 def digest(value: Column) -> Column:
     """Sixteen bytes that stand for a value in shuffles."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenhand.llm.frames import WORD, digest, one_row_per, salted_join, text_or_empty
+from evenhand.llm.frames import digest, one_row_per, salted_join, text_or_empty, word_count
 from evenhand.llm.ledger import Ledger
 from evenhand.llm.scratch import store
 from evenhand.llm.splitting_tree import deal_blocks
@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     A null or empty text has size 0 and is never used. Rows equal in id (null or not), source and text are one
     document. An empty table gives an empty mix.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    size = word_count(text_or_empty())
     sized = docs.select(_row_key().alias("key"), "doc_id", F.struct("source").alias("origin"), size.alias("size"))
     documents = store(sized.distinct(), "mix-documents")
     sources = store(_targets(documents, recipe), "mix-sources")

@@ -2,12 +2,14 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from evenhand.llm import queries
+from evenhand.llm.frames import word_count
 from evenhand.llm.mixing import Recipe, mix_sources
 from evenhand.llm.splitting_tree import deal_blocks, hypergeometric
 from tests.helpers import as_pandas, assert_same_rows, plan_of
@@ -60,6 +62,12 @@ def small_recipe(**changes):
     return replace(queries.training_recipe(), block_words=50, shard_words=6000, **changes)
 
 
+def test_words_are_counted_between_any_runs_of_ascii_white_space(spark):
+    texts = ["".join(text) for length in range(5) for text in product("a語\xa0\x1c \t\n\x0b\x0c\r", repeat=length)]
+    counted = as_pandas(documents(spark, enumerate(texts)).select("doc_id", word_count(F.col("text")).alias("words")))
+    assert counted.sort_values("doc_id").words.tolist() == [len(text.encode().split()) for text in texts]
+
+
 def test_every_source_meets_its_target_without_python_on_the_executors(docs, rows):
     report = mix_sources(docs, small_recipe()).report()
     check_report(report, rows)
