@@ -4,6 +4,9 @@ The smallest hash in each window of ``min_lines`` lines is a fingerprint, so two
 to select the same line of it. Places with a common fingerprint are extended over the lines on both sides. Each
 extension is matched with its earliest equal only, never with all of them, and overlapping matches chain into
 runs of any length.
+
+A line is often a whole paragraph, so a run too short to fill a window can still be a long passage or an entire
+text. All such runs are matched as they are, without winnowing.
 """
 
 from __future__ import annotations
@@ -17,8 +20,11 @@ from evenhand.llm.scratch import Scratch, store
 _BLANKS = " \t\r\x0b\x0c"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every line in a run of ``min_lines`` or more that starts earlier too, by ``doc_id`` and then by line.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete every line in a substantial run of lines that starts earlier too, by ``doc_id`` and then by line.
+
+    A run is substantial if it has at least ``min_lines`` lines, or at least ``min_words`` words between white space,
+    or is the whole of its text. The earlier copy may lie anywhere in a text.
 
     Every row comes back with the remaining ``text``, and with ``removed_lines``, the deleted lines' numbers from 0.
     Lines are compared by 64-bit hashes, without the white space around them. Blank lines neither count towards a
@@ -27,18 +33,21 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     A null text stays null. Repeated rows get the same result and don't count against each other. Different texts
     under one id are ordered by their digests. A row without an id takes no part and is kept whole.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive.")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be positive.")
     with Scratch(docs.sparkSession, "lines") as scratch:
+        lines = _hashed_lines(F.col("text"), min_words)
         hashed = scratch.store(
             docs.where(F.col("doc_id").isNotNull()).select(
-                "doc_id", digest(F.col("text")).alias("digest"), _hashed_lines(F.col("text")).alias("lines")
+                "doc_id", digest(F.col("text")).alias("digest"), lines.alias("lines")
             )
         )
-        places = _recurring(_winnow(hashed, min_lines), "fingerprint", scratch).drop("first", "uses")
-        matches = _recurring(scratch.store(_extend(places, min_lines)), "extension", scratch)
+        places = _recurring(_winnow(hashed, min_lines), scratch)
+        runs = scratch.store(_extend(places, min_lines)).withColumn("substantial", F.lit(True))
+        for length in range(1, min_lines):
+            runs = runs.unionByName(_short_runs(hashed, length, min_words))
         removals = store(
-            matches.where(F.col("place") > F.col("first"))
+            _later_copies(runs, scratch)
             .select("place.doc_id", "place.digest", F.explode("numbers").alias("number"))
             .groupBy("doc_id", "digest")
             .agg(F.sort_array(F.collect_set("number")).alias("numbers")),
@@ -55,16 +64,19 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     )
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The ``number`` and ``hash`` of each line that isn't blank."""
+def _hashed_lines(text: Column, enough_words: int) -> Column:
+    """The ``number`` and ``hash`` of each line that isn't blank, and its ``words``, counted until there are enough."""
+
+    def described(entry: Column) -> Column:
+        words = F.size(F.split(entry.line, r"\s+", enough_words))
+        return F.struct(entry.number.alias("number"), F.xxhash64(entry.line).alias("hash"), words.alias("words"))
+
     lines = F.transform(
         F.split(text, "\n"),
         lambda line, number: F.struct(number.alias("number"), F.btrim(line, F.lit(_BLANKS)).alias("line")),
     )
     filled = F.filter(lines, lambda entry: entry.line != "")
-    return F.transform(
-        filled, lambda entry: F.struct(entry.number.alias("number"), F.xxhash64(entry.line).alias("hash"))
-    )
+    return F.transform(filled, described)
 
 
 def _winnow(hashed: DataFrame, window: int) -> DataFrame:
@@ -79,7 +91,7 @@ def _winnow(hashed: DataFrame, window: int) -> DataFrame:
         return (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
 
     def described(index: Column) -> Column:
-        around = lines(index - window + 1, index + window - 1)
+        around = F.transform(lines(index - window + 1, index + window - 1), lambda line: line.dropFields("words"))
         place = F.struct("doc_id", "digest", index.alias("index"))
         return F.struct(
             F.get("lines", index)["hash"].alias("fingerprint"), place.alias("place"), around.alias("around")
@@ -89,20 +101,50 @@ def _winnow(hashed: DataFrame, window: int) -> DataFrame:
     return hashed.where(F.size("lines") >= window).select(F.inline(F.transform(selected, described)))
 
 
-def _recurring(places: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """The places whose ``key`` has another place as well, each with the ``first`` of them."""
-    totals = places.groupBy(key).agg(F.count("*").alias("uses"), F.min("place").alias("first")).where("uses > 1")
-    return salted_join(places, scratch.store(totals), key, "uses", F.col("place"))
+def _recurring(places: DataFrame, scratch: Scratch) -> DataFrame:
+    """The places whose fingerprint has another place as well."""
+    totals = places.groupBy("fingerprint").agg(F.count("*").alias("uses")).where("uses > 1")
+    return salted_join(places, scratch.store(totals), "fingerprint", "uses", F.col("place"))
 
 
 def _extend(places: DataFrame, window: int) -> DataFrame:
     """Every way to grow a fingerprint to a full run: some lines backwards, and the rest forwards."""
     runs = F.array(*[F.slice("around", window - backwards, window) for backwards in range(window)])
+    extension = F.struct("backwards", F.col("run.hash").alias("hash"))
     return (
         places.select("place", F.posexplode(runs).alias("backwards", "run"))
         .where(F.forall("run", lambda line: line.isNotNull()))
-        .select("place", F.struct("backwards", "run.hash").alias("extension"), F.col("run.number").alias("numbers"))
+        .select("place", extension.alias("extension"), F.col("run.number").alias("numbers"))
+    )
+
+
+def _short_runs(hashed: DataFrame, length: int, min_words: int) -> DataFrame:
+    """Every run of ``length`` lines, as an extension forwards from its first, and whether it is ``substantial``."""
+
+    def described(index: Column) -> Column:
+        lines = [F.get("lines", index + offset) for offset in range(length)]
+        hashes, numbers = (F.array(*[line[field] for line in lines]) for field in ("hash", "number"))
+        return F.struct(
+            F.struct("doc_id", "digest", index.alias("index")).alias("place"),
+            F.struct(F.lit(0).alias("backwards"), hashes.alias("hash")).alias("extension"),
+            numbers.alias("numbers"),
+            ((sum(line["words"] for line in lines) >= min_words) | (F.size("lines") == length)).alias("substantial"),
+        )
+
+    starts = F.sequence(F.lit(0), F.size("lines") - length)
+    return hashed.where(F.size("lines") >= length).select(F.inline(F.transform(starts, described)))
+
+
+def _later_copies(runs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The substantial runs that have an earlier equal, which may be a small part of its own text."""
+    totals = (
+        runs.groupBy("extension")
+        .agg(F.count("*").alias("copies"), F.count_if("substantial").alias("uses"), F.min("place").alias("first"))
+        .where("copies > 1 AND uses > 0")
+        .drop("copies")
     )
+    matches = salted_join(runs.where("substantial"), scratch.store(totals), "extension", "uses", F.col("place"))
+    return matches.where(F.col("place") > F.col("first"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

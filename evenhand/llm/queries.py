@@ -86,8 +86,8 @@ def shard_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that the corpus has had before."""
-    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"), min_lines=3)
+    """Each document's text without the repeated runs of lines that reach three lines, 50 words or the whole text."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"), min_lines=3, min_words=50)
     return cleaned.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", "text")
 
 

@@ -7,15 +7,17 @@ from evenhand.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import documents, stored_rows, with_clutter
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, min_words=50):
     seen, result = set(), {}
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         lines, removed = (text or "").split("\n"), set()
         filled = [(number, line.encode().strip()) for number, line in enumerate(lines) if line.encode().strip()]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
-            removed.update(numbers if run in seen else ())
-            seen.add(run)
+        for length in range(1, min_lines + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length])
+                substantial = length in (min_lines, len(filled)) or len(b" ".join(run).split()) >= min_words
+                removed.update(numbers if substantial and run in seen else ())
+                seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         result[doc_id] = sorted(removed), None if text is None else kept
     return result
@@ -35,6 +37,31 @@ def test_removals_equal_brute_force(spark, min_lines):
     assert outcome(remove_repeated_lines(documents(spark, rows), min_lines)) == brute_force(rows, min_lines)
 
 
+def test_long_passages_and_whole_copies_go_however_few_their_lines(spark):
+    def words(stem, count):
+        return " ".join(f"{stem}{number}" for number in range(count))
+
+    long, almost, pair = words("a", 50), words("b", 49), f"{words('c', 25)}\n\n{words('d', 25)}"
+    cases = [
+        ("One short line.", []),
+        ("One short line.", [0]),
+        ("Two short\nlines.", []),
+        ("Two short\nlines.", [0, 1]),
+        (f"Title\n{long}\n{almost}\n{pair}\nFooter", []),
+        (f"e\n{long}\nf", [1]),
+        (f"g\n{almost}\nh\nFooter", []),
+        (f"i\n{pair}\nj", [1, 3]),
+        (f"Title\n{long}\nk", [0, 1]),
+        (f"{words('l', 80)}\nm\n{words('l', 80)}", [2]),
+        (almost, [0]),
+        ("One short line.\nAnd a new one.", []),
+    ]
+    rows = [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]
+    found = outcome(remove_repeated_lines(documents(spark, rows)))
+    assert [found[doc_id][0] for doc_id, _ in rows] == [removed for _, removed in cases]
+    assert found == brute_force(rows, 3)
+
+
 def test_a_text_of_very_many_lines(spark):
     lines = [f"line {number}" for number in range(40_000)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(["new", *lines[100:30_000], "newer", *lines[:2]]))]
