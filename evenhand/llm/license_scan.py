@@ -3,16 +3,18 @@
 A multinomial logistic regression over the presence of words and word pairs names a paragraph's licence family,
 or calls it unknown: ordinary prose, or a licence of no known family. Spark ML fits it on a bounded set of
 examples, held-out ones calibrate it, and it is applied as SQL expressions. A prediction counts as confirmed if
-the paragraph also holds most of the word pairs of one of that family's templates.
+the paragraph also holds most of the word pairs of one of that family's templates. A paragraph may hold several
+notices, so its sentences, lines and clauses are judged in the same way.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from itertools import chain, pairwise, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -26,6 +28,8 @@ from evenhand.llm.scratch import Scratch
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence. Wrapped lines stay together.
 PARAGRAPH_BREAK = r"\n(?:[ \t\r]*\n|(?<=[.!?]\r?\n))"
+# The ends of a paragraph's sentences, of its lines, and of its clauses. A name wrapped at a hyphen stays together.
+_PART_BREAKS = (r"(?<!\bv)[.!?]\s", r"(?<!-\r?)\n", r"(?<!-\r?)\n|(?<!\bv)[.!?;,|]\s|\s(?i:and|or)\s")
 _NOT_WORD = r"[^a-z0-9\u00c0-\u1fff]+"
 # Sampled paragraphs with one of these might be notices, so they aren't used as examples of prose.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permi[st]|public domain|distribut|proprietary|prohibited|\bunder\b"
@@ -67,29 +71,51 @@ def scan_licenses(
     """Add ``notices``, the paragraphs that the model gives to a family, and ``licenses``, the confirmed families.
 
     A notice has the ``paragraph`` number from 0, the ``family``, its ``probability``, the ``similarity`` to the
-    nearest template, and whether that is ``confirmed``. A paragraph has at most one family. Every paragraph of
-    every row is classified where it is read, with no shuffle. A null or empty text has no notices.
+    nearest template, and whether that is ``confirmed``. A paragraph has a notice for its likeliest family, and one
+    for every other that is predicted and confirmed in a sentence, line or clause of it. Every paragraph of every
+    row is classified where it is read, with no shuffle. A null or empty text has no notices.
     """
     pairs = [[_pairs(_words_of(text)) for text in model.templates[family]] for family in model.families]
     template_pairs, families = constant(pairs, "array<array<array<string>>>"), constant(model.families, "array<string>")
+    telling = _telling_pairs(chain.from_iterable(pairs[1:]), min_similarity)
 
-    def notice(paragraph: Column, number: Column) -> Column:
+    def grams_of(text: Column) -> Column:
+        return _known_grams(_words(text), model.vocabulary)
+
+    def notice(text: Column, grams: Column, number: Column) -> Column:
         def judge(probabilities: Column) -> Column:
             probability = F.array_max(probabilities)
             family = (F.array_position(probabilities, probability) - 1).cast("int")
             fields = [number.alias("paragraph"), families[family].alias("family"), probability.alias("probability")]
             found = let(
-                _similarity(paragraph, template_pairs[family]),
+                _similarity(text, template_pairs[family]),
                 lambda share: F.struct(
                     *fields, share.alias("similarity"), (share >= min_similarity).alias("confirmed")
                 ),
             )
             return F.when((family > 0) & (probability >= min_probability), found)
 
-        margins = model.margins(_known_grams(_words(paragraph), model.vocabulary))
-        return let(_probabilities(margins, F.lit(model.temperature), F.lit(model.unknown_bias)), judge)
+        return let(_probabilities(model.margins(grams), F.lit(model.temperature), F.lit(model.unknown_bias)), judge)
+
+    def notice_in_part(part: Column, number: Column) -> Column:
+        """A part may break off within a name, as after "the GNU". Then it fits several families, and names none."""
+
+        def if_certain(found: Column) -> Column:
+            fitting = F.filter(template_pairs, lambda templates: _similarity(part, templates) >= found.similarity)
+            return F.when(found.confirmed, F.when((found.similarity == 1) | (F.size(fitting) == 1), found))
+
+        return let(notice(part, grams_of(part), number), if_certain)
 
-    notices = F.array_compact(F.transform(F.split(text_or_empty(), PARAGRAPH_BREAK), notice))
+    def notices_in(paragraph: Column, number: Column) -> Column:
+        def gather(grams: Column) -> Column:
+            parts = F.array_distinct(F.concat(*[F.split(paragraph, pattern) for pattern in _PART_BREAKS]))
+            in_parts = F.transform(parts, lambda part: notice_in_part(part, number))
+            further = F.when(F.exists(grams, lambda gram: gram.isin(*telling)), in_parts).otherwise(F.array())
+            return F.array_compact(F.concat(F.array(notice(paragraph, grams, number)), further))
+
+        return _best_per_family(let(grams_of(paragraph), gather))
+
+    notices = F.flatten(F.transform(F.split(text_or_empty(), PARAGRAPH_BREAK), notices_in))
     confirmed = F.filter("notices", lambda found: found.confirmed)["family"]
     return docs.withColumn("notices", notices).withColumn("licenses", F.sort_array(F.array_distinct(confirmed)))
 
@@ -177,6 +203,27 @@ def _similarity(paragraph: Column, templates: Column) -> Column:
     return let(let(_words(paragraph), _word_pairs), best_share)
 
 
+def _telling_pairs(templates: Iterable[Sequence[str]], min_similarity: float) -> list[str]:
+    """Word pairs of which a text must hold one to be confirmed: of each template, one more than it may lack.
+
+    Any choice of that many is right. The longest are taken, since they are the rarest in prose.
+    """
+    telling = set()
+    for pairs in templates:
+        telling.update(sorted(pairs, key=len)[max(math.ceil(min_similarity * len(pairs) - 1e-9) - 1, 0) :])
+    return sorted(telling)
+
+
+def _best_per_family(notices: Column) -> Column:
+    """Each family's first confirmed notice, or else its only one."""
+
+    def add(kept: Column, found: Column) -> Column:
+        others = F.filter(kept, lambda other: other.confirmed | (other.family != found.family))
+        return F.when(F.array_contains(others["family"], found.family), kept).otherwise(F.array_append(others, found))
+
+    return let(notices, lambda listed: F.aggregate(listed, F.slice(F.array(F.get(listed, 0)), 1, 0), add))
+
+
 def _skeletons(templates: Mapping[str, Sequence[str]]) -> list[str]:
     """The templates with only the words that many families use. They show that such wording alone means nothing."""
     n_families = Counter(word for texts in templates.values() for word in set(_words_of(" ".join(texts))))

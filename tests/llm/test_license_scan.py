@@ -1,9 +1,11 @@
 import random
+import textwrap
 
 import pytest
 
 from evenhand.llm import queries
 from evenhand.llm.license_scan import fit_license_model, scan_licenses
+from evenhand.llm.license_templates import PASSAGES
 from tests.helpers import plan_of
 from tests.llm.corpora import documents, prose, stored_rows, with_clutter
 
@@ -51,6 +53,28 @@ def test_only_a_template_confirms_a_prediction(spark, model):
     assert row.licenses == ["ISC", "MIT"]
 
 
+def test_a_paragraph_reports_all_its_notices_and_wrapping_adds_none(spark, model):
+    def tagged(*names):
+        return "\n".join(f"// SPDX-License-Identifier: {name}" for name in names)
+
+    # These headers are made up for the test.
+    expected = {
+        tagged("MIT", "Apache-2.0"): ["Apache", "MIT"],
+        tagged("MIT", "ISC", "EPL-2.0", "MPL-2.0", "BSD-3-Clause", "MIT"): ["BSD", "ISC", "MIT", "MPL"],
+        tagged("GPL-3.0-or-later", "LGPL-2.1-or-later"): ["GPL", "LGPL"],
+        "Released under the\nMIT License. The parser is licensed under\nthe ISC License.": ["ISC", "MIT"],
+        "The code is released under the MIT License and the photos are available under CC BY-SA 3.0": [
+            "CC-BY-SA",
+            "MIT",
+        ],
+    }
+    for family in ("GPL", "LGPL", "AGPL", "Apache", "MPL"):
+        expected |= {textwrap.fill(PASSAGES[family][0], width): [family] for width in range(20, 200, 3)}
+    rows = scan_licenses(documents(spark, enumerate(expected)), model).collect()
+    assert {row.text: row.licenses for row in rows} == expected
+    assert all(sorted(found.family for found in row.notices) == row.licenses for row in rows)
+
+
 def test_long_texts_odd_rows_and_clashing_columns(spark, model):
     long = prose(random.Random(1), 150_000)
     notice = "Released under the MIT License."
