@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from evenhand.llm import arrays
-from evenhand.llm.edit_search import EditSearch, Normaliser
+from evenhand.llm.edit_search import EditSearch, Normaliser, WordSearch
 from evenhand.llm.frames import attach, bound_batches, digest, spare_name
 from evenhand.llm.ledger import Ledger
 from evenhand.llm.scratch import Scratch, store
@@ -27,11 +27,12 @@ def find_leaks(
 
     Case and all but letters and digits are ignored, and then an item of n characters may have ``error_rate * n``
     insertions, deletions and substitutions, rounded down. Every such item is found. A leak has the ``item_id``, the
-    least ``distance``, and the code point at which that match ends. Items shorter than ``min_chars`` turn up in
-    texts by chance, and are no evidence.
+    least ``distance``, and the code point at which that match ends. Items shorter than ``min_chars`` resemble
+    parts of other words by chance, so a text must hold them without edits and as whole words.
 
     The items travel to the documents in blocks of ``block_chars``, exceeded by less than one item, and each block
-    takes one scan. A null text or item holds nothing. Rows are judged one by one, and repeated items count once.
+    takes one scan. A text or item that is null, or has no letter or digit, holds nothing. Rows are judged one by
+    one, and repeated items count once.
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("error_rate must be from 0 to 0.5.")
@@ -71,16 +72,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 
 def _leaks(text: Column, items: list[tuple[int | None, str]], error_rate: float, min_chars: int) -> Column:
     normalise, arrow_type = Normaliser(), to_arrow_type(DataType.fromDDL(_LEAKS))
-    usable = [(item_id, pattern) for item_id, item in items if len(pattern := normalise(item)) >= max(min_chars, 1)]
+    usable = [(item_id, pattern) for item_id, item in items if (pattern := normalise(item))]
+    long = [(item_id, pattern) for item_id, pattern in usable if len(pattern) >= min_chars]
+    short = [(item_id, pattern) for item_id, pattern in usable if len(pattern) < min_chars]
 
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = EditSearch([pattern for _, pattern in usable], error_rate)
+        indexes = [
+            (long, EditSearch([pattern for _, pattern in long], error_rate)),
+            (short, WordSearch([pattern for _, pattern in short])),
+        ]
         for texts in batches:
             found: list[list[tuple]] = [[] for _ in range(len(texts))]
             for chunk in arrays.chunks(texts, SEARCH_CHUNK_BYTES):
-                for row, pattern, distance, end in index.search(texts[chunk].fill_null("").to_pylist()):
-                    found[chunk.start + row].append((usable[pattern][0], distance, end))
+                some = texts[chunk].fill_null("").to_pylist()
+                for indexed, index in indexes:
+                    for row, pattern, distance, end in index.search(some):
+                        found[chunk.start + row].append((indexed[pattern][0], distance, end))
             yield pa.array(found, arrow_type)
 
     return leaks(text)

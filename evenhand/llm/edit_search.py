@@ -11,7 +11,7 @@ import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice, pairwise
+from itertools import chain, islice, pairwise, product
 from typing import TypeVar
 
 import ahocorasick
@@ -151,6 +151,36 @@ class EditSearch:
         )
 
 
+class WordSearch:
+    """An index of normalised ``patterns`` that a text must hold exactly, and as whole words."""
+
+    def __init__(self, patterns: Sequence[str]) -> None:
+        self.patterns, self._normaliser = patterns, Normaliser()
+        numbers_of = defaultdict(list)
+        for number, pattern in enumerate(patterns):
+            numbers_of[pattern].append(number)
+        self._numbers = list(numbers_of.values())
+        self._phrases = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for (phrase, pattern), before, after in product(enumerate(numbers_of), " \n", " \n"):
+            self._phrases.add_word(before + pattern + after, phrase)
+        self._phrases.make_automaton()
+
+    def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int]]:
+        """The same as :meth:`EditSearch.search`, where every distance is 0."""
+        if not self.patterns:
+            return
+        points, remains = self._normaliser.fold(texts)
+        joined, origins, first = "\n" + _as_text(points), np.flatnonzero(remains), 0
+        for row, end in enumerate(np.flatnonzero(points == _SEPARATOR).tolist()):
+            last_of: dict[int, int] = {}
+            for place, phrase in self._phrases.iter(joined[first : end + 2]):
+                last_of.setdefault(phrase, first + place - 2)
+            for phrase, last in last_of.items():
+                for number in self._numbers[phrase]:
+                    yield row, number, 0, int(origins[last] - (origins[first - 1] if row else -1))
+            first = end + 1
+
+
 def _position_masks(letters: Iterable[object]) -> dict[object, int]:
     masks: dict[object, int] = defaultdict(int)
     for position, letter in enumerate(letters):

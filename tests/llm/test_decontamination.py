@@ -67,10 +67,29 @@ def test_leaks_around_the_budget_equal_brute_force(spark, error_rate, block_char
     )
     found = find_leaks(documents(spark, enumerate(texts)), benchmark, error_rate, block_chars=block_chars).collect()
     expected = brute_force(texts, items, error_rate)
-    assert sorted((row.doc_id, leak.item_id, leak.distance) for row in found for leak in row.leaks) == sorted(expected)
+    short = {(row, 9, 0) for row, text in enumerate(texts) if "ka" in normalised(text).split()}
+    leaks = sorted((row.doc_id, leak.item_id, leak.distance) for row in found for leak in row.leaks)
+    assert leaks == sorted(expected | short) and short
     assert len(texts) / 2 < len(expected) < len(texts)
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    items = [(1, "What is 2+2?"), (2, "Oslo"), (3, "OSLO!"), (4, "?!")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    expected = {
+        "Oslo": [(2, 0, 4), (3, 0, 4)],
+        "So -- WHAT is 2 + 2? What is 2+2?": [(1, 0, 19)],
+        "Czechoslovakia, or somewhat is 2+2, or what is 2+22, or what is 2+3": [],
+        "what is": [],
+        "2+2": [],
+        "  ...to Oslo.": [(2, 0, 12), (3, 0, 12)],
+        None: [],
+    }
+    docs = documents(spark, enumerate(expected)).coalesce(1).sortWithinPartitions("doc_id")
+    assert {row.text: list(map(tuple, row.leaks)) for row in find_leaks(docs, benchmark).collect()} == expected
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [2, 3, 4, 6]
+
+
 def test_case_punctuation_long_texts_and_odd_rows(spark):
     item = "Which planet is closest to the sun?"
     long = prose(random.Random(2), 300_000)
