@@ -21,7 +21,7 @@ def shingle_set(text: Column, width: int, share: float = 1.0) -> Column:
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_shingle_sets(texts[chunk], width, ceiling) for chunk in arrays.chunks(texts)])
+        return pa.concat_arrays([shingle_sets(texts[chunk], width, ceiling) for chunk in arrays.chunks(texts)])
 
     return shingles(text)
 
@@ -35,7 +35,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)
 
 
-def _shingle_sets(texts: pa.Array, width: int, ceiling: np.uint64) -> pa.ListArray:
+def shingle_sets(texts: pa.Array, width: int, ceiling: np.uint64 | int = 2**64 - 1) -> pa.ListArray:
+    """:func:`shingle_set` for texts in memory."""
     words, offsets = _word_hashes(texts)
     n_words = np.diff(offsets)
     # Zeros after each text fill up the shingle of a short one.
