@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +13,25 @@ from evenhand.llm.hilbert_shards import assign_shards, stored_size
 from evenhand.llm.jaccard_join import jaccard_join
 from evenhand.llm.license_scan import fit_license_model, scan_licenses
 from evenhand.llm.line_dedup import remove_repeated_lines
+from evenhand.llm.minhash import minhash_components
 from evenhand.llm.mixing import Recipe, mix_sources, repeating_weights
+from evenhand.llm.scratch import store
 from evenhand.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, scan_secrets
 from evenhand.llm.suffix_dedup import remove_repeats
+from evenhand.llm.token_alignment import align_tokens, count_links, weigh_links
+from evenhand.llm.token_groups import TokenizerPair
 from evenhand.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from evenhand.llm.whitening import fit_whitening
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 N_SHARDS = 24
+TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -125,3 +134,43 @@ def identify_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families that each document declares, and the paragraphs that do so."""
     docs = read_table(spark, folder, "documents")
     return scan_licenses(docs, fit_license_model(docs)).select("doc_id", "licenses", "notices")
+
+
+def mark_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, at 80% of their word pairs, and whether it is the one to keep."""
+    return minhash_components(read_table(spark, folder, "documents"), width=2, similarity=0.8)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading whitened components, with its exact distance from the centre."""
+    embeddings = read_table(spark, folder, "embeddings")
+    whitening = fit_whitening(embeddings, components=4, scale=256)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return (
+        whitening.apply(embeddings)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            F.lit(whitening.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "index").alias("explained"),
+            F.lit(whitening.identity_error()).alias("identity_error"),
+        )
+    )
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus.
+
+    The vocabularies are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    vocabularies = os.environ[TOKENIZER_FOLDER_VARIABLE]
+    pair = TokenizerPair.from_files(f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model")
+    aligned = align_tokens(read_table(spark, folder, "documents"), pair)
+    hashed = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = store(aligned.withColumn("groups_sha256", hashed).drop("groups"), "alignments")
+    return weigh_links(stored, count_links(stored)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
