@@ -15,14 +15,18 @@ from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType
 from evenhand.functions.columns import column, quoted
 from evenhand.plans.bounded import collect_if_small
 
-# Every learner works with a dense square of the features, which at this width takes about 130 MB.
+# Fits to dense vectors work with a square of the features, which at this width takes about 130 MB.
 MAX_WIDTH = 4096
 _COUNT_SKETCH_BITS = 14
 
 
+class TooWideError(ValueError):
+    """The features don't fit a dense vector. A sparse encoding takes any number of them."""
+
+
 def check_width(width: int) -> None:
     if width > MAX_WIDTH:
-        raise ValueError(f"{width} features are too many to train on; the limit is {MAX_WIDTH}.")
+        raise TooWideError(f"{width} features need a sparse encoding; a dense one takes {MAX_WIDTH}.")
 
 
 def _text_literal(value: str) -> str:
@@ -56,6 +60,10 @@ class Source:
             return (None,) * (1 if self.length is None else self.length)
         return self.levels if len(self.levels) > 2 else self.levels[1:] or (None,)
 
+    @property
+    def width(self) -> int:
+        return len(self.entry_levels)
+
     @property
     def names(self) -> list[str]:
         if self.length is not None:
@@ -106,6 +114,10 @@ class Encoding:
     def names(self) -> list[str]:
         return [name for source in self.sources for name in source.names]
 
+    @property
+    def columns(self) -> list[str]:
+        return [source.column for source in self.sources]
+
     @property
     def width(self) -> int:
         return len(self.names)
@@ -187,22 +199,28 @@ def fit_encoding(
     levels = _find_levels(rows, category_columns(rows, features, categorical, indicators))
 
     def source(name: str) -> Source:
-        kind = rows.schema[name].dataType
-        if name in indicators:
-            return Source(name, indicator=indicators[name])
-        if name in levels:
-            return Source(name, tuple(sorted(levels[name], key=Decimal if isinstance(kind, NumericType) else str)))
-        if isinstance(kind, (NumericType, BooleanType)):
-            return Source(name)
-        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            return Source(name, length=_common_length(rows, name))
-        raise ValueError(f"The column {name!r} of type {kind.simpleString()} can't be a feature.")
+        if name not in levels:
+            return number_source(rows, name, indicators)
+        is_code = isinstance(rows.schema[name].dataType, NumericType)
+        return Source(name, tuple(sorted(levels[name], key=Decimal if is_code else str)))
 
     encoding = Encoding(tuple(source(name) for name in features))
     check_width(encoding.width)
     return encoding
 
 
+def number_source(rows: DataFrame, name: str, indicators: Mapping[str, str]) -> Source:
+    """How a column that is no category is encoded."""
+    kind = rows.schema[name].dataType
+    if name in indicators:
+        return Source(name, indicator=indicators[name])
+    if isinstance(kind, (NumericType, BooleanType)):
+        return Source(name)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return Source(name, length=_common_length(rows, name))
+    raise ValueError(f"The column {name!r} of type {kind.simpleString()} can't be a feature.")
+
+
 def _as_text_pairs(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row of ``column_name`` and ``level`` per row and named column."""
     pairs = ", ".join(f"{_text_literal(name)}, CAST({quoted(name)} AS STRING)" for name in names)
@@ -214,7 +232,7 @@ def _find_levels(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     if names:
         found = collect_if_small(_as_text_pairs(rows, names).dropna().distinct(), MAX_WIDTH)
         if found is None:
-            raise ValueError(f"{list(names)} have over {MAX_WIDTH} levels; estimate_levels shows which is wide.")
+            raise TooWideError(f"{list(names)} have over {MAX_WIDTH} levels, and need a sparse encoding.")
         for entry in found.to_pylist():
             levels[entry["column_name"]].append(entry["level"])
     return levels
@@ -260,7 +278,12 @@ def power_of_ten_divisors(rows: DataFrame, width: int) -> tuple[float, ...]:
     """
     maxima = ", ".join(f"max(abs(features[{index}]))" for index in range(width))
     largest = rows.selectExpr(f"array({maxima})").first()[0]
-    return tuple(float(f"1e{Decimal(repr(value)).adjusted()}") if value else 1.0 for value in largest)
+    return tuple(map(power_of_ten, largest))
+
+
+def power_of_ten(magnitude: float | None) -> float:
+    """The greatest power of ten not above a magnitude, or 1 if there is none."""
+    return float(f"1e{Decimal(repr(magnitude)).adjusted()}") if magnitude else 1.0
 
 
 def divide(vector: Column, divisors: Sequence[float]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -11,15 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, NumericType
 
 from evenhand.functions.columns import column, columns, quoted
-from evenhand.operators.encoding import Encoding, divide, fit_encoding, power_of_ten_divisors
+from evenhand.operators.encoding import Encoding, TooWideError, divide, fit_encoding, power_of_ten_divisors
 from evenhand.operators.groups import GROUP, POPULATION_TYPE
 from evenhand.operators.labels import two_classes
+from evenhand.operators.sparse_encoding import POSITIONS, VALUES, SparseEncoding, fit_sparse_encoding
 from evenhand.operators.splits import TRAIN, hold_out
 
 CODES = "feature_codes"
+# The columns in which a row may hold its feature vector.
+VECTOR_COLUMNS = ("features", CODES, POSITIONS, VALUES)
 # Columns that preparing and training add beside the keys and groups.
 RESERVED_NAMES = frozenset(
-    ["features", CODES, "label", "split_name", "mass", "weight", "row_count", "label_class", "factor", "cell"]
+    [*VECTOR_COLUMNS, "label", "split_name", "mass", "weight", "row_count", "label_class", "factor", "cells"]
 ) | {POPULATION_TYPE, *GROUP}
 
 
@@ -41,6 +45,9 @@ class DatasetSpec:
         classes: The label's values for class 0 and class 1. Rows with any other label are dropped.
         detect_classes: Without ``classes``, whether a label that has exactly two values becomes 0 and 1.
         drop_incomplete: Whether rows with null, NaN or infinity in a used column are dropped or refused.
+        interactions: Lists of columns. Every occurring combination of a list's values becomes a further 0/1 feature.
+        sparse: Whether rows list only their non-zero features. With interactions, or with more features than a
+            dense vector takes, they do so anyway.
     """
 
     name: str
@@ -55,11 +62,17 @@ class DatasetSpec:
     classes: tuple[Any, Any] | None = None
     detect_classes: bool = True
     drop_incomplete: bool = True
+    interactions: tuple[tuple[str, ...], ...] = ()
+    sparse: bool = False
 
     @classmethod
     def from_notes(cls, notes: Mapping[str, Any]) -> DatasetSpec:
         """A description from JSON values."""
-        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in notes.items()})
+        return cls(**{name: _as_tuples(value) for name, value in notes.items()})
+
+    @property
+    def interacting_columns(self) -> list[str]:
+        return [name for names in self.interactions for name in names]
 
     def feature_columns(self, available: Sequence[str]) -> list[str]:
         excluded = {self.label, *self.keys, *(() if self.groups_as_features else self.groups)}
@@ -68,13 +81,19 @@ class DatasetSpec:
     def check(self, available: Sequence[str]) -> None:
         """Refuse a description that doesn't fit a table with these columns."""
         named = [*self.keys, self.label, *self.groups, *self.features, *self.categorical, *self.indicators]
-        named += [_parse_subgroup(subgroup)[0] for subgroup in self.drop_groups]
+        named += [_parse_subgroup(subgroup)[0] for subgroup in self.drop_groups] + self.interacting_columns
         if missing := sorted(set(named) - set(available)):
             raise ValueError(f"The description of {self.name!r} names missing columns: {missing}.")
         if reserved := sorted({*self.keys, *self.groups}.intersection(RESERVED_NAMES)):
             raise ValueError(f"Rename the key or group columns {reserved}; prepared data uses these names.")
         if not self.groups:
             raise ValueError(f"The description of {self.name!r} needs a group column.")
+        if self.label in self.interacting_columns or not all(self.interactions):
+            raise ValueError(f"The interactions of {self.name!r} must each name a column, and none the label.")
+
+
+def _as_tuples(value: Any) -> Any:
+    return tuple(map(_as_tuples, value)) if isinstance(value, list) else value
 
 
 @dataclass(frozen=True)
@@ -83,14 +102,19 @@ class Prepared:
 
     ``rows`` holds the key and group columns, ``features`` and ``label``. It may also hold ``split_name``;
     ``mass``, the number of rows that each row stands for; and ``feature_codes``, the features with one entry per
-    category. ``classes`` are the raw label's values for 0 and 1, if it is binary.
+    category. With a sparse encoding, ``feature_positions`` and ``feature_values`` take the place of ``features``.
+    ``classes`` are the raw label's values for 0 and 1, if it is binary.
     """
 
     rows: DataFrame
     spec: DatasetSpec
-    encoding: Encoding
+    encoding: Encoding | SparseEncoding
     classes: tuple[Any, Any] | None
 
+    @property
+    def is_sparse(self) -> bool:
+        return isinstance(self.encoding, SparseEncoding)
+
     @property
     def is_binary(self) -> bool:
         return self.classes is not None
@@ -98,7 +122,8 @@ class Prepared:
     @property
     def identity(self) -> tuple[str, ...]:
         """The columns that random draws of rows go by."""
-        return self.spec.keys or (*self.spec.groups, "features", "label")
+        vector = (POSITIONS, VALUES) if self.is_sparse else ("features",)
+        return self.spec.keys or (*self.spec.groups, *vector, "label")
 
     def with_holdout(self, test_size: float, seed: int) -> Prepared:
         """Hold out a share of every group, or of all rows if several group types overlap."""
@@ -112,6 +137,9 @@ class Prepared:
             return self
         held_out = "split_name" in self.rows.columns
         training = self.rows.where(F.col("split_name") == TRAIN) if held_out else self.rows
+        if self.is_sparse:
+            encoding = self.encoding.with_divisors(training)
+            return replace(self, rows=encoding.divide(self.rows), encoding=encoding)
         if CODES in self.rows.columns:
             spans = self.encoding.spans
             of_codes = power_of_ten_divisors(training.select(F.col(CODES).alias("features")), len(spans))
@@ -161,7 +189,8 @@ def usable_rows(table: DataFrame, spec: DatasetSpec) -> DataFrame:
     """The raw rows that ``spec`` keeps."""
     spec.check(table.columns)
     rows = drop_subgroups(table, spec.drop_groups)
-    complete = is_complete(rows, [*spec.groups, *spec.feature_columns(table.columns), spec.label])
+    used = [*spec.groups, *spec.feature_columns(table.columns), *spec.interacting_columns, spec.label]
+    complete = is_complete(rows, used)
     if not spec.drop_incomplete and not rows.where(~complete).isEmpty():
         raise ValueError(f"{spec.name!r} has rows with null, NaN or infinite values.")
     rows = rows.where(complete)
@@ -169,22 +198,26 @@ def usable_rows(table: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def encode_rows(
-    rows: DataFrame, spec: DatasetSpec, encoding: Encoding, classes: tuple[Any, Any] | None, with_codes: bool = False
+    rows: DataFrame,
+    spec: DatasetSpec,
+    encoding: Encoding | SparseEncoding,
+    classes: tuple[Any, Any] | None,
+    with_codes: bool = False,
 ) -> Prepared:
     """Apply an encoding and label classes that are already known to usable rows."""
-    label = column(spec.label) if classes is None else column(spec.label) == classes[1]
-    encoded = rows.select(
-        *columns(dict.fromkeys([*spec.keys, *spec.groups])),
-        encoding.features().alias("features"),
-        label.cast("double").alias("label"),
-        *([encoding.codes().alias(CODES)] if with_codes else []),
-    )
-    return Prepared(encoded, spec, encoding, classes)
-
-
-def encode_unlabelled(table: DataFrame, encoding: Encoding, kept: Sequence[str]) -> DataFrame:
-    """The ``kept`` columns and the ``features`` of the raw rows in which all of these are complete."""
-    rows = complete_rows(table, [*kept, *(source.column for source in encoding.sources)])
+    label = (column(spec.label) if classes is None else column(spec.label) == classes[1]).cast("double").alias("label")
+    kept = columns(dict.fromkeys([*spec.keys, *spec.groups]))
+    if isinstance(encoding, SparseEncoding):
+        return Prepared(encoding.encode(rows, [*kept, label]), spec, encoding, classes)
+    codes = [encoding.codes().alias(CODES)] if with_codes else []
+    return Prepared(rows.select(*kept, encoding.features().alias("features"), label, *codes), spec, encoding, classes)
+
+
+def encode_unlabelled(table: DataFrame, encoding: Encoding | SparseEncoding, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns and the feature vectors of the raw rows in which all of these are complete."""
+    rows = complete_rows(table, [*kept, *encoding.columns])
+    if isinstance(encoding, SparseEncoding):
+        return encoding.encode(rows, columns(kept))
     return rows.select(*columns(kept), encoding.features().alias("features"))
 
 
@@ -196,6 +229,10 @@ def prepare(table: DataFrame, spec: DatasetSpec) -> Prepared:
         classes = two_classes(rows, spec.label)
     if classes is None and not isinstance(rows.schema[spec.label].dataType, (NumericType, BooleanType)):
         raise ValueError(f"The label {spec.label!r} is neither a number nor two-valued.")
-    encoding = fit_encoding(rows, spec.feature_columns(table.columns), spec.categorical, spec.indicators)
-    with_codes = classes is not None and any(source.is_one_hot for source in encoding.sources)
-    return encode_rows(rows, spec, encoding, classes, with_codes)
+    recipe = spec.feature_columns(table.columns), spec.categorical, spec.indicators
+    if not (spec.sparse or spec.interactions):
+        with suppress(TooWideError):
+            encoding = fit_encoding(rows, *recipe)
+            with_codes = classes is not None and any(source.is_one_hot for source in encoding.sources)
+            return encode_rows(rows, spec, encoding, classes, with_codes)
+    return encode_rows(rows, spec, fit_sparse_encoding(rows, *recipe, spec.interactions), classes)

@@ -33,6 +33,30 @@ RECIDIVISM_WITH_CHARGES = replace(
 APPEARANCES = DatasetSpec(
     "appearances", keys=("docket_id",), label="failed_to_appear", groups=("court_id",), classes=(0, 1)
 )
+APPEARANCES_KNOWING_COURTS = replace(
+    APPEARANCES,
+    name="appearances_knowing_courts",
+    groups=("release_type",),
+    features=("age", "priors_count", "missed_hearings", "days_to_hearing", "charge_degree"),
+    indicators={"charge_degree": "M"},
+    interactions=(("court_id",), ("court_id", "priors_count")),
+)
+APPEARANCES_BY_COURT_AGE_AND_RELEASE = replace(
+    APPEARANCES,
+    name="appearances_by_court_age_and_release",
+    groups=("court_id", "age", "release_type"),
+    indicators={"charge_degree": "M"},
+)
+LINE_PRICES = DatasetSpec(
+    "line_prices",
+    keys=("l_orderkey", "l_linenumber"),
+    label="l_extendedprice",
+    groups=("l_returnflag",),
+    features=("l_partkey", "l_suppkey", "l_quantity", "l_discount", "l_tax", "l_linestatus"),
+    categorical=("l_partkey", "l_suppkey"),
+    detect_classes=False,
+    sparse=True,
+)
 
 WEATHER = (
     "temperature",

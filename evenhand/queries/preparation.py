@@ -12,6 +12,7 @@ from evenhand.operators import encoding, groups, labels
 from evenhand.operators.cleaning import recode, union_tagged
 from evenhand.operators.encoding import Encoding
 from evenhand.operators.prepare import complete_rows, prepare
+from evenhand.operators.sparse_encoding import POSITIONS, VALUES
 from evenhand.operators.splits import hold_out
 from evenhand.queries import datasets
 from evenhand.queries.files import read_fires
@@ -58,6 +59,23 @@ def prepare_csv_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return data.rows.withColumnRenamed("month", "group_value")
 
 
+def prepare_sparse_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order lines as training data for their price, with a feature for every part and every supplier.
+
+    Each row lists only its non-zero features, among the ``feature_count`` that there are.
+    """
+    read_source = partial(read_table, spark, folder, "lineitem")
+    data = dataset_store(spark, folder).load_or_prepare(datasets.LINE_PRICES, read_source)
+    return data.rows.select(
+        *data.spec.keys,
+        F.col("l_returnflag").alias("group_value"),
+        "label",
+        F.lit(data.encoding.width).cast("long").alias("feature_count"),
+        POSITIONS,
+        VALUES,
+    )
+
+
 def reuse_prepared_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Request the encoded card accounts twice. The second request is served from the stored copy."""
     spec = replace(

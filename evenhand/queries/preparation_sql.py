@@ -43,6 +43,33 @@ SELECT case_id, race, sex,
 FROM kept AS r, labels
 """
 
+PREPARE_SPARSE_DATASET = """
+WITH ranked AS (
+  SELECT *, dense_rank() OVER (ORDER BY l_partkey) AS part, dense_rank() OVER (ORDER BY l_suppkey) AS supplier,
+         dense_rank() OVER (ORDER BY l_linestatus) AS status
+  FROM lineitem
+  WHERE COLUMNS(['l_partkey', 'l_suppkey', 'l_returnflag', 'l_linestatus']) IS NOT NULL
+    AND isfinite(COLUMNS(['l_quantity', 'l_discount', 'l_tax', 'l_extendedprice']))),
+widths AS (
+  SELECT if(max(part) > 2, max(part), 1) AS parts, if(max(supplier) > 2, max(supplier), 1) AS suppliers,
+         if(max(status) > 2, max(status), 1) AS statuses
+  FROM ranked),
+listed AS (
+  SELECT *, [entry FOR entry IN [
+    {'place': part - 1 - (parts = 1)::INT, 'value': (part > (parts = 1)::INT)::DOUBLE},
+    {'place': parts + supplier - 1 - (suppliers = 1)::INT, 'value': (supplier > (suppliers = 1)::INT)::DOUBLE},
+    {'place': parts + suppliers, 'value': l_quantity},
+    {'place': parts + suppliers + 1, 'value': l_discount},
+    {'place': parts + suppliers + 2, 'value': l_tax},
+    {'place': parts + suppliers + 2 + status - (statuses = 1)::INT, 'value': (status > (statuses = 1)::INT)::DOUBLE}
+  ] IF entry.value <> 0] AS entries
+  FROM ranked, widths)
+SELECT l_orderkey, l_linenumber, l_returnflag AS group_value, l_extendedprice AS label,
+       parts + suppliers + 3 + statuses AS feature_count,
+       [entry.place FOR entry IN entries] AS feature_positions, [entry.value FOR entry IN entries] AS feature_values
+FROM listed
+"""
+
 FIRES = f"""
 WITH split AS (
   SELECT file_id, line_no, string_split(raw_line, separator) AS f, {FIELD_NUMBERS} AS n

@@ -8,9 +8,9 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenhand.operators.encoding import Encoding
 from evenhand.operators.groups import list_groups
 from evenhand.operators.prepare import DatasetSpec, Prepared, prepare
+from evenhand.sources.encoding_store import read_encoding, write_encoding
 from evenhand.sources.versions import Output
 
 
@@ -39,12 +39,8 @@ class DatasetStore:
         with self._output(spec.name).publish() as draft:
             draft.write({"rows": data.rows})
             draft.write({"groups": list_groups(draft.table("rows"), spec.groups, spec.keys)})
-            draft.notes.update(
-                spec=asdict(spec),
-                encoding=data.encoding.to_notes(),
-                is_binary=data.is_binary,
-                classes=data.classes,
-            )
+            write_encoding(draft, data.encoding)
+            draft.notes.update(spec=asdict(spec), is_binary=data.is_binary, classes=data.classes)
         return self.load(spec.name)
 
     def load(self, name: str) -> Prepared:
@@ -53,7 +49,7 @@ class DatasetStore:
         return Prepared(
             version.table("rows"),
             DatasetSpec.from_notes(notes["spec"]),
-            Encoding.from_notes(notes["encoding"]),
+            read_encoding(version),
             tuple(notes["classes"]) if notes["is_binary"] else None,
         )
 

@@ -36,6 +36,9 @@ SCHEMAS = {
     "court_cases": """
         docket_id bigint, court_id bigint, age int, priors_count int, missed_hearings int, days_to_hearing int,
         charge_degree string, release_type string, failed_to_appear int""",
+    "lineitem": """
+        l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double,
+        l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string""",
     "census_lines": "line_id bigint, file_name string, raw_line string",
     "credit_lines": "line_id bigint, file_name string, raw_line string",
     "csv_lines": "file_id bigint, line_no bigint, dataset string, raw_line string",

@@ -17,6 +17,7 @@ from evenhand.operators.expectations import mixture_means
 from evenhand.operators.groups import GROUP, is_population
 from evenhand.operators.history import SERIES
 from evenhand.operators.prepare import DatasetSpec, encode_rows, encode_unlabelled, usable_rows
+from evenhand.operators.sparse_encoding import SparseEncoding
 from evenhand.plans.bounded import local_table
 from evenhand.training.settings import RunSettings
 
@@ -146,7 +147,7 @@ class Result:
     """
 
     spec: DatasetSpec
-    encoding: Encoding
+    encoding: Encoding | SparseEncoding
     classes: tuple | None
     runs: DataFrame
     models: DataFrame

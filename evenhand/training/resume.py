@@ -31,7 +31,7 @@ def train_resumably(data: Prepared, settings: RunSettings, path: str, stop_after
     settings = replace(settings.checked(), full_history=True)
     last_round = min(settings.rounds, stop_after or settings.rounds)
     output = Output(spark, path)
-    identity = json.dumps([asdict(data.spec), asdict(data.encoding), settings.to_notes()], sort_keys=True)
+    identity = json.dumps([asdict(data.spec), data.encoding.to_notes(), settings.to_notes()], sort_keys=True)
     stored = _stored_rounds(output, identity)
 
     with lay_out(data, settings) as trainer:

@@ -6,8 +6,8 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
-from evenhand.operators.encoding import Encoding
 from evenhand.operators.prepare import DatasetSpec
+from evenhand.sources.encoding_store import read_encoding, write_encoding
 from evenhand.sources.versions import Output, Version
 from evenhand.training.result import Result
 
@@ -26,12 +26,8 @@ class ResultStore:
         """Store the settings, models, history, reports and encoding; return the stored copy."""
         with self._output(name).publish() as draft:
             draft.write({"runs": result.runs, "models": result.models, "history": result.history, **result.reports})
-            draft.notes.update(
-                spec=asdict(result.spec),
-                encoding=result.encoding.to_notes(),
-                classes=result.classes,
-                reports=list(result.reports),
-            )
+            write_encoding(draft, result.encoding)
+            draft.notes.update(spec=asdict(result.spec), classes=result.classes, reports=list(result.reports))
         return _read(draft.reopen())
 
     def load(self, name: str) -> Result:
@@ -43,7 +39,7 @@ def _read(version: Version) -> Result:
     notes = version.notes
     return Result(
         DatasetSpec.from_notes(notes["spec"]),
-        Encoding.from_notes(notes["encoding"]),
+        read_encoding(version),
         None if notes["classes"] is None else tuple(notes["classes"]),
         version.table("runs"),
         version.table("models"),

@@ -131,6 +131,15 @@ CHANGES = {
         {"failed_to_appear": 9},
         {"age": None},
     ],
+    "lineitem": [
+        {"l_partkey": None},
+        {"l_partkey": -5, "l_tax": NAN},
+        {"l_extendedprice": INF},
+        {"l_returnflag": None},
+        *[{"l_orderkey": FIRST_ID, "l_linenumber": None, "l_quantity": -0.0}] * 2,
+        *({"l_partkey": 2**60 + step, "l_suppkey": -step} for step in (1, 2)),
+        *({"l_linestatus": status} for status in ("", "f", "\uffff", "\U00010000", "x" * 100, "x" * 101)),
+    ],
     "round_errors": list(_sweep_log()) * 2,
     "saved_models": [
         {"coefficients": [30.0, 0.0, 0.0, 0.0, 0.0], "intercept": -900.0},
