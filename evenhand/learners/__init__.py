@@ -1,8 +1,8 @@
 """Weighted learners. Spark reduces the rows to small sums, and only the step taken from them is local."""
 
-from evenhand.learners.design import Learner
+from evenhand.learners.design import ConvergenceError, Learner
 from evenhand.learners.least_squares import Linear, PairedRegression
-from evenhand.learners.logistic import ConvergenceError, Logistic
+from evenhand.learners.logistic import Logistic
 from evenhand.learners.network import Network
 from evenhand.learners.perceptron import Perceptron
 from evenhand.learners.single import fit

@@ -1,17 +1,19 @@
-"""Training rows packed into dense blocks, which a pass reads without any work per row."""
+"""Training rows packed into blocks, which a pass reads without any work per row."""
 
 from __future__ import annotations
 
 import copy
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 
 from evenhand.learners.basis import Basis
 
-SCHEMA = "row_count int, columns array<binary>"
+SCHEMA = "row_count int, cells array<binary>, columns array<binary>"
 
 _ROWS_PER_BLOCK = 8192
 # A block whose categories expand to more values than this is unpacked in parts.
@@ -23,100 +25,168 @@ _WORTH_MERGING = 0.8
 _TYPES = {1: np.int8, 2: np.int16, 4: np.float32, 8: np.float64}
 
 
-class Block:
-    """Some thousand rows, sorted by ``cell``, with their ``label``, ``mass`` and one array per feature."""
+class Rows:
+    """Some thousand rows with their ``label``, their ``mass``, and their ``cells``: one array per group type.
 
-    def __init__(self, columns: np.ndarray, basis: Basis, cell_count: int) -> None:
-        self.cell, self.label, self.mass = columns[0].astype(np.intp), columns[1], columns[2]
-        self.features, self._basis, self._cell_count = columns[3:], basis, cell_count
-        self._cell_starts = np.flatnonzero(np.diff(self.cell, prepend=-1))
+    Rows are sorted by their first cell. A row's weight is the sum of the weights of its cells.
+    """
+
+    def __init__(self, cells: np.ndarray, label: np.ndarray, mass: np.ndarray, cell_count: int) -> None:
+        self.cells, self.label, self.mass = cells.astype(np.intp), label.astype(float), mass.astype(float)
+        self._copies, self._cell_count = self.mass, cell_count
+        self._cell_starts = np.flatnonzero(np.diff(self.cells[0], prepend=-1))
+
+    def weights(self, cell_weights: np.ndarray) -> np.ndarray:
+        return cell_weights[self.cells].sum(axis=0) * self.mass
+
+    def copies(self, counted_cells: np.ndarray) -> np.ndarray:
+        """How many unweighted rows each one stands for, or 0 outside the counted cells."""
+        return counted_cells[self.cells[0]] * self._copies
+
+    def as_one_cell(self, cell_weights: np.ndarray, training: np.ndarray) -> Rows:
+        """The same rows in a single cell, with the weights of their former cells folded into their masses."""
+        merged = copy.copy(self)
+        merged.mass, merged._copies = self.weights(cell_weights), self.copies(training)
+        merged.cells, merged._cell_count, merged._cell_starts = np.zeros_like(self.cells[:1]), 1, np.zeros(1, np.intp)
+        return merged
+
+    def by_cell(self, values: np.ndarray) -> np.ndarray:
+        """Sum the last axis, which runs over the rows, within each cell. Each row counts by its mass."""
+        counted = (values * self.mass).reshape(-1, len(self.mass))
+        sums = np.zeros((len(counted), self._cell_count))
+        sums[:, self.cells[0, self._cell_starts]] = np.add.reduceat(counted, self._cell_starts, axis=-1)
+        for cells in self.cells[1:]:
+            for total, amounts in zip(sums, counted):
+                np.add.at(total, cells, amounts)
+        return sums.reshape(*values.shape[:-1], self._cell_count)
+
+
+class Block(Rows):
+    """Rows with one array per feature. Only their terms need a basis."""
+
+    def __init__(self, cells: np.ndarray, columns: np.ndarray, basis: Basis | None, cell_count: int) -> None:
+        super().__init__(cells, columns[0], columns[1], cell_count)
+        self.features, self._basis = columns[2:], basis
+
+    @property
+    def matrix(self) -> np.ndarray:
+        """The features row by row, as a model takes them."""
+        return self.features.T
 
     @cached_property
     def terms(self) -> np.ndarray:
         """The rows in the basis, as one array per term."""
-        return self._basis.to_terms(self.features.T)
+        return self._basis.to_terms(self.matrix)
 
     def scores(self, parameters: np.ndarray) -> np.ndarray:
         """The same as ``parameters @ terms``, without computing the terms."""
         raw = self._basis.to_features(parameters)
         return raw[0] + raw[1:] @ self.features
 
-    def weights(self, cell_weights: np.ndarray) -> np.ndarray:
-        return cell_weights[self.cell] * self.mass
 
-    def as_one_cell(self, cell_weights: np.ndarray) -> Block:
-        """The same rows in a single cell, with the weights of their former cells folded into their masses."""
-        merged = copy.copy(self)
-        merged.terms, merged.mass, merged.cell = self.terms, self.weights(cell_weights), np.zeros_like(self.cell)
-        merged._cell_count, merged._cell_starts = 1, np.zeros(1, np.intp)
-        return merged
+@dataclass(frozen=True)
+class DenseLayout:
+    """Rows with ``features`` whose entries stand for ``spans`` features each."""
 
-    def by_cell(self, values: np.ndarray) -> np.ndarray:
-        """Sum the last axis, which runs over the rows, within each cell. Each row counts by its mass."""
-        sums = np.zeros((*values.shape[:-1], self._cell_count))
-        sums[..., self.cell[self._cell_starts]] = np.add.reduceat(values * self.mass, self._cell_starts, axis=-1)
-        return sums
+    vector: ClassVar[tuple[str, ...]] = ("features",)
+
+    spans: tuple[int, ...]
+
+    @property
+    def width(self) -> int:
+        return sum(self.spans)
 
+    @property
+    def values_per_row(self) -> int:
+        return self.width
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """The values in the smallest type that holds them exactly. An indicator takes one byte instead of eight."""
+    def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks from rows that also have ``cells``, ``label`` and ``mass``.
+
+        Identical rows become one with their total mass, which shrinks tables of counts and flags many times over.
+        """
+        merging = True
+        for chunk in _wide_tables(batches):
+            rows = _merge_identical(chunk) if merging else chunk
+            merging, types = len(rows) <= _WORTH_MERGING * len(chunk), rows.column_names.index("label")
+            for block in rows.sort_by("cells0").combine_chunks().to_batches(_ROWS_PER_BLOCK):
+                columns = [values.to_numpy() for values in block.columns]
+                yield packed_block(columns[:types], columns[types:])
+
+    def unpack(self, batches: Iterable[pa.RecordBatch], basis: Basis | None, cell_count: int) -> Iterator[Block]:
+        """The blocks with their categories expanded."""
+        step = max(1, _MAX_BLOCK_VALUES // (self.width + 1))
+        for cells, packed in each_block(batches):
+            columns = [widened(values, cells.shape[1]) for values in packed]
+            for part in (slice(start, start + step) for start in range(0, cells.shape[1], step)):
+                yield Block(cells[:, part], self._expanded([values[part] for values in columns]), basis, cell_count)
+
+    def _expanded(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The columns as one matrix. A column that spans several features holds a level's number from 1, or 0."""
+        if len(self.spans) == self.width:
+            return np.array(columns, float)
+        spanned = zip(columns[2:], self.spans)
+        entries = [values if span == 1 else values == np.arange(1, span + 1)[:, None] for values, span in spanned]
+        return np.vstack([*columns[:2], *entries], dtype=float)
+
+
+def packed_block(cells: Sequence[np.ndarray], columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """One row of ``SCHEMA``, with each array in the smallest type that holds it exactly."""
+    row_count = pa.array([len(cells[0])], pa.int32())
+    packed = {name: [list(map(_narrowed, arrays))] for name, arrays in (("cells", cells), ("columns", columns))}
+    return pa.record_batch({"row_count": row_count, **packed})
+
+
+def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The cells of every block, and its columns as :func:`widened` takes them."""
+    for batch in batches:
+        for row_count, cells, columns in zip(batch["row_count"].to_pylist(), batch["cells"], batch["columns"]):
+            yield np.array([widened(of_type, row_count) for of_type in cells.as_py()], np.intp), columns.as_py()
+
+
+def widened(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(packed, _TYPES[len(packed) // count if count else 1])
+
+
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a little over ``size`` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes > size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _narrowed(values: np.ndarray) -> bytes:
+    """An indicator takes one byte instead of eight."""
+    values = values.astype(float)
     with np.errstate(invalid="ignore", over="ignore"):
         candidates = (values.astype(kind) for kind in _TYPES.values())
-        return next((narrow for narrow in candidates if np.array_equal(narrow, values)), values)
+        return next((narrow for narrow in candidates if np.array_equal(narrow, values)), values).tobytes()
 
 
 def _wide_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows in chunks of bounded size, with a column for each feature."""
-    buffered, size = [], 0
-    for batch in batches:
-        features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-        leading = {name: batch[name] for name in ("cell", "label", "mass")}
-        buffered.append(pa.table({**leading, **{f"x{index}": x for index, x in enumerate(features.T.copy())}}))
-        size += batch.nbytes
-        if size > _BUFFER_BYTES:
-            yield pa.concat_tables(buffered)
-            buffered, size = [], 0
-    if buffered:
-        yield pa.concat_tables(buffered)
+    """The rows in chunks of bounded size, with a column for each cell and each feature."""
+
+    def widen(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cells, features = (
+            {f"{name}{index}": values for index, values in enumerate(as_matrix(batch[name]).T.copy())}
+            for name in ("cells", "features")
+        )
+        return pa.record_batch({**cells, "label": batch["label"], "mass": batch["mass"], **features})
+
+    return map(pa.table, in_chunks(map(widen, batches), _BUFFER_BYTES))
 
 
 def _merge_identical(rows: pa.Table) -> pa.Table:
     alike = rows.group_by([name for name in rows.column_names if name != "mass"], use_threads=False)
     return alike.aggregate([("mass", "sum")]).rename_columns({"mass_sum": "mass"}).select(rows.column_names)
-
-
-def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks from rows with ``cell``, ``label``, ``mass`` and ``features``.
-
-    Identical rows become one with their total mass, which shrinks tables of counts and flags many times over.
-    """
-    merging = True
-    for chunk in _wide_tables(batches):
-        rows = _merge_identical(chunk) if merging else chunk
-        merging = len(rows) <= _WORTH_MERGING * len(chunk)
-        for block in rows.sort_by("cell").combine_chunks().to_batches(_ROWS_PER_BLOCK):
-            columns = [_narrowed(values.to_numpy().astype(float)).tobytes() for values in block.columns]
-            yield pa.record_batch({"row_count": pa.array([len(block)], pa.int32()), "columns": [columns]})
-
-
-def _expanded(columns: Sequence[np.ndarray], spans: Sequence[int]) -> np.ndarray:
-    """A block's columns as one matrix. A column that spans several features holds a level's number from 1, or 0."""
-    if len(spans) == sum(spans):
-        return np.array(columns, float)
-    entries = [
-        values if span == 1 else values == np.arange(1, span + 1)[:, None] for values, span in zip(columns[3:], spans)
-    ]
-    return np.vstack([*columns[:3], *entries], dtype=float)
-
-
-def unpack(
-    batches: Iterable[pa.RecordBatch], basis: Basis, cell_count: int | None, spans: Sequence[int] = ()
-) -> Iterator[Block]:
-    """The blocks with their categories expanded. Without a ``cell_count``, sums by cell end at a block's last."""
-    step = max(1, _MAX_BLOCK_VALUES // len(basis.matrix))
-    for batch in batches:
-        for row_count, packed in zip(batch["row_count"].to_pylist(), batch["columns"]):
-            columns = [np.frombuffer(values, _TYPES[len(values) // row_count]) for values in packed.as_py()]
-            for start in range(0, row_count, step):
-                part = [values[start : start + step] for values in columns]
-                yield Block(_expanded(part, spans), basis, cell_count or int(part[0][-1]) + 1)

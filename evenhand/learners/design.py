@@ -1,13 +1,14 @@
 """Training data as learners see it, and what every learner provides.
 
-Rows are divided into cells, within which all rows get the same weight. A learner is handed one weight per
-cell, and answers with a model and that model's summed costs per cell.
+A cell is the rows of one split and one group, and for a classifier of one class. A row lies in one cell of every group
+type, and weighs the sum of their weights. A learner is handed one weight per cell, and answers with a model and that
+model's summed costs per cell. So the cells grow with the sum of the types' groups, never with their intersections.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Callable, Mapping, Sequence, Set
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, ClassVar, TypeVar
@@ -17,17 +18,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.functions.columns import columns
+from evenhand.functions.columns import column
 from evenhand.learners.basis import Basis
-from evenhand.learners.blocks import Block
+from evenhand.learners.blocks import Block, DenseLayout
+from evenhand.learners.journal import Journal
 from evenhand.learners.model import Model
-from evenhand.learners.passes import CachedRows, Kernel, Passes, share_passes
+from evenhand.learners.passes import CachedRows, Kernel, Layout, Passes, share_passes
+from evenhand.operators.groups import GROUP, memberships
 from evenhand.operators.splits import TRAIN
 
 T = TypeVar("T")
 Amount = TypeVar("Amount", np.ndarray, Column)
 
 
+class ConvergenceError(RuntimeError):
+    """A fit didn't reach its optimum."""
+
+
 @dataclass(frozen=True)
 class Fit:
     """A model and its ``costs`` per cell, by kind of cost.
@@ -52,6 +59,12 @@ class Learner(ABC):
     name: ClassVar[str]
     is_classifier: ClassVar[bool] = True
     takes_negative_weights: ClassVar[bool] = False
+    takes_sparse_rows: ClassVar[bool] = False
+
+    @property
+    def family(self) -> str:
+        """The name of the learner whose losses and modes this one admits."""
+        return self.name
 
     @property
     def depends_on_scale(self) -> bool:
@@ -75,14 +88,36 @@ def _signed_terms(block: Block) -> list[np.ndarray]:
     return [block.by_cell(block.terms * (2 * block.label - 1))]
 
 
-class Design:
-    """What a classifier knows without a pass: the ``basis``, each cell's ``mass``, and the training rows' own mass.
+def find_basis(learner: Learner, layout: Layout, pooled_factor: Callable[[], np.ndarray]) -> Basis | None:
+    """The learner's basis for the rows behind a factor. Sparse rows have none, and no factor is taken of them."""
+    return learner.basis(pooled_factor()) if isinstance(layout, DenseLayout) else None
 
-    ``wanted_costs`` names the only kinds of cost that will be read, if they are known.
+
+class Design:
+    """What a learner knows without a pass.
+
+    Attributes:
+        width: The number of features.
+        basis: The coordinates in which to search, or None for sparse rows.
+        mass: The total mass of each cell's rows.
+        training: Whether each cell's rows are for training.
+        training_mass: The mass of the training rows.
+        wanted_costs: The only kinds of cost that will be read, if they are known.
+        journal: Where to note the progress of a long fit, if anywhere.
     """
 
-    def __init__(self, basis: Basis, mass: np.ndarray, training_mass: float, wanted_costs: Set[str] | None) -> None:
-        self.basis, self.mass, self.training_mass, self.wanted_costs = basis, mass, training_mass, wanted_costs
+    def __init__(
+        self,
+        width: int,
+        basis: Basis | None,
+        mass: np.ndarray,
+        training: np.ndarray,
+        training_mass: float,
+        wanted_costs: Set[str] | None,
+    ) -> None:
+        self.width, self.basis, self.mass, self.training = width, basis, mass, training
+        self.training_mass, self.wanted_costs = training_mass, wanted_costs
+        self.journal: Journal | None = None
         self._signed_sums: np.ndarray | None = None
 
     def signed_sums(self) -> Passes[np.ndarray]:
@@ -93,22 +128,44 @@ class Design:
         return self._signed_sums
 
 
+def cell_keys(learner: Learner) -> list[str]:
+    return ["split_name", *GROUP, *(["label_class"] if learner.is_classifier else [])]
+
+
 class CellDesign(Design, ABC):
-    """A design with collected cells. Their keys include ``split_name``, and a classifier's ``label_class``."""
+    """A design with collected cells. Those of the first group type, ``once``, hold every row exactly once.
 
-    def __init__(self, learner: Learner, cells: pa.Table, keys: Sequence[str], wanted_costs: Set[str] | None) -> None:
-        cells = cells.sort_by([(cells.schema.get_field_index(key), "ascending") for key in keys])
-        self.keys = cells.select(keys)
+    Without ``group_types``, the cells need no group among their ``keys``.
+    """
+
+    def __init__(
+        self, learner: Learner, cells: pa.Table, group_types: Sequence[str], width: int, wanted_costs: Set[str] | None
+    ) -> None:
+        keys = [key for key in cell_keys(learner) if group_types or key not in GROUP]
+        cells = cells.sort_by([(key, "ascending") for key in keys])
+        self.keys, self.group_types, self.width = cells.select(keys), group_types, width
         self.row_count, mass = cells["row_count"].to_numpy(), cells["mass"].to_numpy()
         self.training = cells["split_name"].to_numpy() == TRAIN
+        self.once = cells["group_type"].to_numpy() == group_types[0] if group_types else np.ones(len(cells), bool)
         self.label_class = cells["label_class"].to_numpy() if learner.is_classifier else None
         counted = self.training & (mass > 0)
         check_training_rows(learner, counted.any(), () if self.label_class is None else self.label_class[counted])
         self.label_bound = float(cells["label_bound"].to_numpy().max())
-        super().__init__(self._open(learner, cells), mass, mass[self.training].sum(), wanted_costs)
+        training_mass = mass[self.training & self.once].sum()
+        super().__init__(width, self._open(learner, cells), mass, self.training, training_mass, wanted_costs)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``cells``, the numbers of a row's cells. The cells are few, as they were collected behind a size check."""
+        table = self.keys.append_column("_cell", pa.array(range(len(self.keys)), pa.int32()))
+        cells, keys = rows.sparkSession.createDataFrame(table), self.keys.drop_columns("group_type").column_names
+        numbers = [f"_cell_{index}" for index in range(len(self.group_types))]
+        for name, number in zip(self.group_types, numbers):
+            of_type = cells.where(F.col("group_type") == name).select(*keys, F.col("_cell").alias(number))
+            rows = rows.withColumn("group_value", column(name)).join(F.broadcast(of_type), keys)
+        return rows.withColumn("cells", F.array(*numbers))
 
     @abstractmethod
-    def _open(self, learner: Learner, cells: pa.Table) -> Basis:
+    def _open(self, learner: Learner, cells: pa.Table) -> Basis | None:
         """Get the data behind the cells ready, and find the learner's basis for the training rows."""
 
     def _total(self, kernels: Mapping[int, Kernel]) -> list[list[np.ndarray]]:
@@ -125,12 +182,11 @@ class CellDesign(Design, ABC):
 class FactorDesign(CellDesign):
     """The design of a regression. ``cells`` is the collected result of ``condense``, and the rows aren't needed."""
 
-    def __init__(self, learner: Learner, cells: pa.Table, keys: Sequence[str], width: int) -> None:
-        self._width = width
-        super().__init__(learner, cells, keys, None)
+    def __init__(self, learner: Learner, cells: pa.Table, group_types: Sequence[str], width: int) -> None:
+        super().__init__(learner, cells, group_types, width, None)
 
     def _open(self, learner: Learner, cells: pa.Table) -> Basis:
-        self._factors = [factor.values.to_numpy().reshape(-1, self._width + 2) for factor in cells["factor"]]
+        self._factors = [factor.values.to_numpy().reshape(-1, self.width + 2) for factor in cells["factor"]]
         return learner.basis(np.vstack([self._factors[cell] for cell in np.flatnonzero(self.training)]))
 
     @cached_property
@@ -153,28 +209,26 @@ class FactorDesign(CellDesign):
 
 
 class RowDesign(CellDesign):
-    """The design of a classifier. ``cells`` is the collected result of :func:`tally_cells`, and the rows are cached.
+    """A design whose rows are cached. ``cells`` is the collected result of :func:`tally_cells`.
 
-    ``rows`` has the keys, ``label``, ``mass``, and ``features`` whose entries stand for ``spans`` features each.
+    ``rows`` has the split, the groups as text, a classifier's class, ``label``, ``mass`` and the layout's vector.
     """
 
     def __init__(
         self,
         learner: Learner,
         cells: pa.Table,
-        keys: Sequence[str],
+        group_types: Sequence[str],
         rows: DataFrame,
-        spans: Sequence[int],
+        layout: Layout,
         wanted_costs: Set[str] | None = None,
     ) -> None:
-        self._rows, self._spans = rows, spans
-        super().__init__(learner, cells, keys, wanted_costs)
+        self._rows, self._layout = rows, layout
+        super().__init__(learner, cells, group_types, layout.width, wanted_costs)
 
-    def _open(self, learner: Learner, cells: pa.Table) -> Basis:
-        numbered = self.keys.append_column("cell", pa.array(range(len(cells)), pa.int32()))
-        rows = self._rows.join(F.broadcast(self._rows.sparkSession.createDataFrame(numbered)), self.keys.column_names)
-        self._cached = CachedRows(rows, len(cells), self._spans)
-        self._cached.basis = learner.basis(self._cached.pooled_factor(self.training))
+    def _open(self, learner: Learner, cells: pa.Table) -> Basis | None:
+        self._cached = CachedRows(self.numbered(self._rows), len(cells), self._layout)
+        self._cached.basis = find_basis(learner, self._layout, lambda: self._cached.pooled_factor(self.training))
         return self._cached.basis
 
     def _total(self, kernels: Mapping[int, Kernel]) -> list[list[np.ndarray]]:
@@ -184,9 +238,9 @@ class RowDesign(CellDesign):
         self._cached.close()
 
 
-def tally_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tally_cells(rows: DataFrame, learner: Learner, group_types: Sequence[str]) -> DataFrame:
     """Each cell's ``row_count``, ``mass`` and largest absolute label. No feature is read for it."""
-    return rows.groupBy(*columns(keys)).agg(
+    return memberships(rows, group_types).groupBy(*cell_keys(learner)).agg(
         F.count("*").alias("row_count"), F.sum("mass").alias("mass"), F.max(F.abs("label")).alias("label_bound")
     )
 
@@ -197,3 +251,8 @@ def check_training_rows(learner: Learner, any_rows: bool, classes: Sequence[floa
         raise ValueError("There are no training rows.")
     if learner.is_classifier and set(classes) != {0, 1}:
         raise ValueError("A classifier needs training rows of both classes, labelled 0 and 1.")
+
+
+def check_takes_sparse_rows(learner: Learner) -> None:
+    if not learner.takes_sparse_rows:
+        raise ValueError(f"The learner {learner.name!r} needs dense features. Linear, logistic and paired don't.")

@@ -1,4 +1,7 @@
-"""Learners whose fit follows from sums that are taken once, however often the weights change."""
+"""Learners whose fit follows from sums that are taken once, however often the weights change.
+
+Sparse rows have too many features for such sums, and are fitted by a quasi-Newton search instead.
+"""
 
 from __future__ import annotations
 
@@ -9,30 +12,45 @@ from typing import ClassVar
 import numpy as np
 
 from evenhand.learners.basis import Basis, solve_symmetric
-from evenhand.learners.blocks import Block
+from evenhand.learners.blocks import Block, Rows
 from evenhand.learners.design import Design, FactorDesign, Fit, Learner
 from evenhand.learners.model import Model, is_wrong
 from evenhand.learners.passes import Passes
+from evenhand.learners.quasi_newton import MAX_SPARSE_PASSES, RowTerms, SparseProblem
 
 # The least ratio of smallest to largest weight at which the normal equations are solved directly.
 _EVEN_ENOUGH = 1e-8
 
 
+def _weighted_residuals(weights: np.ndarray, block: Rows, score: np.ndarray) -> RowTerms:
+    residual, weight = score - block.label, block.weights(weights)
+    return RowTerms(weight * residual**2 / 2, weight * residual, weight, block.by_cell(residual**2))
+
+
 @dataclass(frozen=True)
 class Linear(Learner):
-    """Weighted least squares. Features may be constant or collinear."""
+    """Weighted least squares. Features may be constant or collinear.
+
+    ``tolerance`` and ``max_passes`` bound the search on sparse rows. Dense ones are solved directly.
+    """
 
     name: ClassVar[str] = "linear"
     is_classifier: ClassVar[bool] = False
+    takes_sparse_rows: ClassVar[bool] = True
 
     intercept: bool = True
+    tolerance: float = 1e-9
+    max_passes: int = MAX_SPARSE_PASSES
 
     def basis(self, factor: np.ndarray) -> Basis:
         return Basis.from_factor(factor, self.intercept, decorrelate=True)
 
-    def fit(self, design: FactorDesign, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
-        # Like every fit this is a generator of passes, but it needs none.
-        yield from ()
+    def fit(self, design: FactorDesign | Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
+        if design.basis is None:
+            row_loss = partial(_weighted_residuals, weights / (weights @ design.mass))
+            problem = SparseProblem(row_loss, design.width, self.intercept)
+            optimum = yield from problem.solve(self.tolerance, self.max_passes, previous and previous.hint)
+            return Fit(optimum.model, {"squared": optimum.tallies}, hint=optimum)
         products = design.weighted_products(weights)
         # In this basis only very uneven weights can make the system ill-conditioned.
         solve = np.linalg.solve if weights[design.training].min() > _EVEN_ENOUGH * weights.max() else solve_symmetric
@@ -46,19 +64,33 @@ def _count_mistakes(parameters: np.ndarray, block: Block) -> list[np.ndarray]:
     return [block.by_cell(is_wrong(block.label, block.scores(parameters)))]
 
 
+def _signed_weight_residuals(weights: np.ndarray, training: np.ndarray, block: Rows, score: np.ndarray) -> RowTerms:
+    copies, signed = block.copies(training), block.weights(weights) * (2 * block.label - 1)
+    residual = score - np.divide(signed, copies, out=np.zeros_like(signed), where=copies > 0)
+    return RowTerms(copies * residual**2 / 2, copies * residual, copies, block.by_cell(is_wrong(block.label, score)))
+
+
 @dataclass(frozen=True)
 class PairedRegression(Learner):
     """A classifier that regresses the cost of either prediction on the features and picks the cheaper.
 
     The weights are the regressions' targets rather than weights in them, so they may be negative. The
     difference of the two regressions is a single one, on the weight signed by the class. Only counting
-    the mistakes takes a pass over the rows.
+    the mistakes takes a pass over the rows. ``tolerance`` and ``max_passes`` bound the search on sparse rows.
     """
 
     name: ClassVar[str] = "paired"
     takes_negative_weights: ClassVar[bool] = True
+    takes_sparse_rows: ClassVar[bool] = True
+
+    tolerance: float = 1e-9
+    max_passes: int = MAX_SPARSE_PASSES
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
+        if design.basis is None:
+            problem = SparseProblem(partial(_signed_weight_residuals, weights, design.training), design.width)
+            optimum = yield from problem.solve(self.tolerance, self.max_passes, previous and previous.hint)
+            return Fit(optimum.model, {"wrong": optimum.tallies}, hint=optimum)
         # The terms are uncorrelated with variance 1, so each coefficient is a plain mean.
         parameters = weights @ (yield from design.signed_sums()) / design.training_mass
         (wrong,) = yield partial(_count_mistakes, parameters)

@@ -1,4 +1,8 @@
-"""Weighted logistic regression by Newton's method, with an optional ridge or lasso penalty."""
+"""Weighted logistic regression with an optional ridge or lasso penalty.
+
+Dense rows are fitted by Newton's method, in a few passes that each return a square of the features. Sparse rows, which
+may have any number of features, are fitted by a quasi-Newton search, in more passes that each return a few vectors.
+"""
 
 from __future__ import annotations
 
@@ -9,24 +13,22 @@ from typing import ClassVar
 import numpy as np
 
 from evenhand.learners.basis import Basis, solve_symmetric
-from evenhand.learners.blocks import Block
-from evenhand.learners.design import Design, Fit, Learner
+from evenhand.learners.blocks import Block, Rows
+from evenhand.learners.design import ConvergenceError, Design, Fit, Learner
 from evenhand.learners.model import Model, cross_entropy, is_wrong, log_loss, sigmoid
 from evenhand.learners.passes import Passes
+from evenhand.learners.quasi_newton import MAX_SPARSE_PASSES, RowTerms, SparseProblem
 
 # The loss may seem to rise by this much through rounding alone.
 _ROUNDING = 1e-13
 # Below this loss, neither clipping nor the rounding of a probability makes a difference.
 _FAR_FROM_CLIPPING = 12.0
 _MAX_LASSO_SWEEPS = 10_000
+_MAX_NEWTON_PASSES = 100
 COST_KINDS = ("wrong", "log", "wrong_log")
 
 
-class ConvergenceError(RuntimeError):
-    """A fit didn't reach its optimum."""
-
-
-def tally_costs(block: Block, score: np.ndarray, loss: np.ndarray) -> np.ndarray:
+def tally_costs(block: Rows, score: np.ndarray, loss: np.ndarray) -> np.ndarray:
     """Per cell: the unclipped log loss, which fitting minimises, and then the costs that are reported."""
     wrong = is_wrong(block.label, score)
     clipped = loss if loss.max() < _FAR_FROM_CLIPPING else log_loss(block.label, sigmoid(score))
@@ -43,11 +45,19 @@ def _derivatives(parameters: np.ndarray, weights: np.ndarray, block: Block) -> l
     score = parameters @ block.terms
     loss = cross_entropy(block.label, score)
     miss = -np.expm1(-loss)
-    curved = block.terms * np.sqrt(block.weights(weights) * miss * (1 - miss))
+    # The parts of a weight that was shifted to 0 may add up to a rounding error below it.
+    curved = block.terms * np.sqrt(np.abs(block.weights(weights)) * miss * (1 - miss))
     slopes = block.by_cell(block.terms * ((1 - 2 * block.label) * miss))
     return [tally_costs(block, score, loss), slopes, curved @ curved.T]
 
 
+def _row_terms(weights: np.ndarray, block: Rows, score: np.ndarray) -> RowTerms:
+    loss, weight = cross_entropy(block.label, score), block.weights(weights)
+    miss = -np.expm1(-loss)
+    slope, curvature = weight * (1 - 2 * block.label) * miss, weight * miss * (1 - miss)
+    return RowTerms(weight * loss, slope, curvature, tally_costs(block, score, loss))
+
+
 @dataclass(frozen=True)
 class _Probe:
     """What one pass tells about a point. Only the curvature depends on the ``weights`` of the design's cells."""
@@ -117,18 +127,20 @@ class Logistic(Learner):
         inverse_strength: The larger it is, the less the penalty matters.
         penalty_in_loss: Whether the reported log loss includes the penalty over ``inverse_strength``.
         intercept: Whether the model has one.
-        tolerance: The fit has converged when the next Newton step is shorter than this.
-        max_passes: The fit fails if it hasn't converged after this many passes over the rows.
+        tolerance: The fit has converged when the next step is shorter than this, in the curvature's norm.
+        max_passes: The fit fails if it hasn't converged after this many passes over the rows. By default that is 100
+            for dense rows, and 2,000 for sparse ones.
     """
 
     name: ClassVar[str] = "logistic"
+    takes_sparse_rows: ClassVar[bool] = True
 
     penalty: str | None = None
     inverse_strength: float = 1.0
     penalty_in_loss: bool = False
     intercept: bool = True
     tolerance: float = 1e-9
-    max_passes: int = 100
+    max_passes: int | None = None
 
     def __post_init__(self) -> None:
         if self.penalty not in (None, "l1", "l2") or not self.inverse_strength > 0:
@@ -147,6 +159,8 @@ class Logistic(Learner):
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         total = weights @ design.mass
+        if design.basis is None:
+            return (yield from self._fit_sparse(design.width, weights / total, total, previous))
         coefficient_per_term = np.abs(design.basis.matrix[1:]).sum(axis=0)
         objective = _Objective(
             weights / total,
@@ -168,6 +182,14 @@ class Logistic(Learner):
         penalty = float(objective.penalty(target) * total) if self.penalty_in_loss else 0.0
         return Fit(Model(design.basis.to_features(target)), costs, penalty, hint=probe)
 
+    def _fit_sparse(self, width: int, weights: np.ndarray, total: float, previous: Fit | None) -> Passes[Fit]:
+        ridge, lasso = ((self.penalty == kind) / (self.inverse_strength * total) for kind in ("l2", "l1"))
+        problem = SparseProblem(partial(_row_terms, weights), width, self.intercept, ridge, lasso)
+        max_passes = self.max_passes or MAX_SPARSE_PASSES
+        optimum = yield from problem.solve(self.tolerance, max_passes, previous and previous.hint)
+        _, costs = read_costs(optimum.tallies)
+        return Fit(optimum.model, costs, optimum.penalty * total if self.penalty_in_loss else 0.0, hint=optimum)
+
     def _descend(self, objective: _Objective, probe: _Probe, last_step: float) -> Passes[tuple[_Probe, np.ndarray]]:
         """Take Newton steps, halving any that raises the objective. Returns the last probe and the optimum."""
         target, distance = objective.newton_target(probe)
@@ -175,7 +197,8 @@ class Logistic(Learner):
         drift = np.abs(objective.weights - probe.weights) / np.maximum(objective.weights, np.finfo(float).tiny ** 0.5)
         if distance <= self.tolerance or (distance <= last_step and distance * drift.max() <= self.tolerance):
             return probe, target
-        for _ in range(self.max_passes):
+        max_passes = self.max_passes or _MAX_NEWTON_PASSES
+        for _ in range(max_passes):
             trial = yield from _probe(probe.design, target, objective.weights)
             if not objective.value(trial) <= objective.value(probe) + _ROUNDING:
                 target = (target + probe.parameters) / 2
@@ -184,4 +207,4 @@ class Logistic(Learner):
             target, distance = objective.newton_target(probe)
             if distance <= last_step:
                 return probe, target
-        raise ConvergenceError(f"Logistic regression didn't converge in {self.max_passes} passes.")
+        raise ConvergenceError(f"Logistic regression didn't converge in {max_passes} passes.")

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from evenhand.learners.basis import Basis
-from evenhand.learners.blocks import SCHEMA, Block, pack, unpack
+from evenhand.learners.blocks import SCHEMA, Block, DenseLayout
+from evenhand.learners.sparse_blocks import SparseBlock, SparseLayout
 from evenhand.plans.workspace import cut_lineage
 
 # How many partial sums one task, or the coordinating process, adds up.
 FAN_IN = 32
+# The coordinating process gets fewer, if together they would be longer than this.
+_MAX_COLLECTED_NUMBERS = 4_000_000
 _MIN_TASK_VALUES = 1_000_000
 _MAX_TASK_VALUES = 32_000_000
 # Blocks stay where they were read unless a partition holds this many times an even share of them.
@@ -31,7 +34,8 @@ _MAX_SKEW = 2
 _SUMS = StructType([StructField("sums", ArrayType(ArrayType(BinaryType())))])
 
 T = TypeVar("T")
-Kernel = Callable[[Block], Sequence[np.ndarray]]
+Layout = DenseLayout | SparseLayout
+Kernel = Callable[[Block | SparseBlock], Sequence[np.ndarray]]
 Passes = Generator[Kernel, list[np.ndarray], T]
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Scan = Callable[[Iterator[pa.RecordBatch]], Iterable[list[Sequence[np.ndarray]]]]
@@ -60,10 +64,15 @@ def _reduce(scan: Scan, combine: Combine, batches: Iterator[pa.RecordBatch]) ->
     return _to_batches(_add_up(scan(batches), combine))
 
 
-def combine_over(blocks: DataFrame, tasks: int, scan: Scan, combine: Combine = np.add) -> list[list[np.ndarray]]:
-    """One pass: what ``scan`` gives for each block, flattened and totalled over all blocks by a tree of tasks."""
+def combine_over(
+    blocks: DataFrame, tasks: int, scan: Scan, combine: Combine = np.add, numbers: int = 1
+) -> list[list[np.ndarray]]:
+    """One pass: what ``scan`` gives for each block, flattened and totalled over all blocks by a tree of tasks.
+
+    ``numbers`` is about how long those results are.
+    """
     parts = blocks.mapInArrow(partial(_reduce, scan, combine), _SUMS)
-    while tasks > FAN_IN:
+    while tasks > FAN_IN or (tasks - 1) * numbers > _MAX_COLLECTED_NUMBERS:
         tasks = math.ceil(tasks / FAN_IN)
         parts = parts.repartition(tasks).mapInArrow(partial(_reduce, _from_batches, combine), _SUMS)
     return _add_up(_from_batches(parts.toArrow().to_batches()), combine)
@@ -90,23 +99,24 @@ def stack_factors(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _scan(
-    kernels: Sequence[Kernel], basis: Basis, cell_count: int, spans: Sequence[int], batches: Iterator[pa.RecordBatch]
+    kernels: Sequence[Kernel], layout: Layout, basis: Basis | None, cell_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list[Sequence[np.ndarray]]]:
-    return ([kernel(block) for kernel in kernels] for block in unpack(batches, basis, cell_count, spans))
+    return ([kernel(block) for kernel in kernels] for block in layout.unpack(batches, basis, cell_count))
 
 
 class CachedRows:
-    """Rows with ``cell``, ``label``, ``mass`` and ``features``, cached as blocks and presented in a ``basis``.
+    """Rows with ``cells``, ``label``, ``mass`` and a layout's vector, cached as blocks and presented in a ``basis``.
 
     Rows are packed and cached where they are read. Only if the partitions then prove uneven are whole blocks
     shuffled. A retried task might pack its rows into different blocks, so they are checkpointed before that.
     """
 
-    def __init__(self, rows: DataFrame, cell_count: int, spans: Sequence[int]) -> None:
-        self.basis, self._layout = Basis.identity(sum(spans)), (cell_count, spans)
-        self._cached = rows.select("cell", "label", "mass", "features").mapInArrow(pack, SCHEMA).persist()
+    def __init__(self, rows: DataFrame, cell_count: int, layout: Layout) -> None:
+        self.basis: Basis | None = None
+        self._layout, self._cell_count = layout, cell_count
+        self._cached = rows.select("cells", "label", "mass", *layout.vector).mapInArrow(layout.pack, SCHEMA).persist()
         sizes = [size for _, size in self._cached.groupBy(F.spark_partition_id()).sum("row_count").collect()]
-        self._tasks = task_count(rows.sparkSession, sum(sizes), sum(spans))
+        self._tasks = task_count(rows.sparkSession, sum(sizes), layout.values_per_row)
         if max(sizes) * self._tasks > _MAX_SKEW * sum(sizes):
             pinned = cut_lineage(self._cached)
             self._cached.unpersist()
@@ -115,11 +125,12 @@ class CachedRows:
 
     def total(self, kernels: Sequence[Kernel]) -> list[list[np.ndarray]]:
         """One pass: each kernel's arrays, flattened and summed over all rows."""
-        return combine_over(self._blocks, self._tasks, partial(_scan, kernels, self.basis, *self._layout))
+        scan = partial(_scan, kernels, self._layout, self.basis, self._cell_count)
+        return combine_over(self._blocks, self._tasks, scan, numbers=len(kernels) * self._layout.width)
 
     def pooled_factor(self, cell_weights: np.ndarray) -> np.ndarray:
         """One pass: the factor of all rows together, weighted by their cells."""
-        scan = partial(_scan, [partial(block_factor, cell_weights)], self.basis, *self._layout)
+        scan = partial(_scan, [partial(block_factor, cell_weights)], self._layout, None, self._cell_count)
         ((factor,),) = combine_over(self._blocks, self._tasks, scan, stack_factors)
         return factor.reshape(math.isqrt(factor.size), -1)
 

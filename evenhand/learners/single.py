@@ -9,10 +9,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.learners.design import CellDesign, FactorDesign, Learner, RowDesign, reported, tally_cells
+from evenhand.learners.blocks import DenseLayout
+from evenhand.learners.design import (
+    CellDesign,
+    FactorDesign,
+    Learner,
+    RowDesign,
+    check_takes_sparse_rows,
+    reported,
+    tally_cells,
+)
+from evenhand.learners.journal import Journal
 from evenhand.learners.least_squares import Linear, PairedRegression
 from evenhand.learners.model import Model
+from evenhand.learners.sparse_blocks import SparseLayout
 from evenhand.operators.factors import condense
+from evenhand.operators.groups import POPULATION_TYPE, POPULATION_VALUE
+from evenhand.operators.sparse_encoding import POSITIONS
 from evenhand.operators.splits import TRAIN
 
 
@@ -31,30 +44,43 @@ def label_class() -> Column:
 
 
 def _design(rows: DataFrame, width: int, learner: Learner) -> CellDesign:
-    if not learner.is_classifier:
-        return FactorDesign(
-            learner, condense(rows, ["split_name"], width, F.col("mass")).toArrow(), ["split_name"], width
-        )
-    keys = ["split_name", "label_class"]
-    return RowDesign(learner, tally_cells(rows, keys).toArrow(), keys, rows, (1,) * width)
+    if POSITIONS in rows.columns:
+        check_takes_sparse_rows(learner)
+    elif not learner.is_classifier:
+        return FactorDesign(learner, condense(rows, ["split_name"], width, F.col("mass")).toArrow(), (), width)
+    layout, groups = SparseLayout(width) if POSITIONS in rows.columns else DenseLayout((1,) * width), [POPULATION_TYPE]
+    return RowDesign(learner, tally_cells(rows, learner, groups).toArrow(), groups, rows, layout)
 
 
-def fit(rows: DataFrame, width: int, learner: Learner, weight: Column, copies: Column | None = None) -> Fitted:
-    """Fit a learner to rows with ``width`` finite ``features`` and a ``label``.
+def fit(
+    rows: DataFrame,
+    width: int,
+    learner: Learner,
+    weight: Column,
+    copies: Column | None = None,
+    journal: Journal | None = None,
+) -> Fitted:
+    """Fit a learner to rows with a ``label`` and ``width`` finite features, dense or sparse.
 
-    A row counts as if it stood in the table ``copies`` times, by default once.
+    A row counts as if it stood in the table ``copies`` times, by default once. With a ``journal``, a network notes its
+    progress there, and the same call continues a fit that was stopped.
     """
     copies = F.lit(1.0) if copies is None else copies
     if isinstance(learner, PairedRegression):
-        return fit(rows.withColumn("label", (2 * F.col("label") - 1) * weight), width, Linear(), copies)
+        signed = rows.withColumn("label", (2 * F.col("label") - 1) * weight)
+        return fit(signed, width, Linear(tolerance=learner.tolerance, max_passes=learner.max_passes), copies)
+    if learner.takes_negative_weights:
+        raise ValueError(f"The learner {learner.name!r} takes its weights by group; train it for one round instead.")
     weighted = rows.select(
         F.lit(TRAIN).alias("split_name"),
+        F.lit(POPULATION_VALUE).alias(POPULATION_TYPE),
         label_class().alias("label_class"),
-        "features",
-        "label",
+        *(SparseLayout if POSITIONS in rows.columns else DenseLayout).vector,
+        F.col("label").cast("double"),
         (weight * copies).cast("double").alias("mass"),
     )
     with closing(_design(weighted, width, learner)) as design:
+        design.journal = journal
         (found,) = design.run([learner.fit(design, np.ones(len(design.mass)))])
     totals = {kind: reported(kind, costs, design.mass, found.penalty).sum() for kind, costs in found.costs.items()}
     mean_costs = {kind: float(total / design.mass.sum()) for kind, total in totals.items()}

@@ -7,6 +7,7 @@ import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,3 +43,26 @@ def cut_lineage(table: DataFrame) -> DataFrame:
     """Compute a table once and continue from a reliable checkpoint, which outlives any executor."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+class Drafts:
+    """Numbered tables of one schema in a new folder of their own, for a job that writes its state step by step."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._folder = spark, new_folder(spark, purpose)
+        self._paths: dict[int, str] = {}
+        self._schema = StructType()
+
+    def write(self, number: int, table: DataFrame) -> DataFrame:
+        """Compute a table in one action, and continue from the written copy."""
+        self._paths[number], self._schema = f"{self._folder}/{number}", table.schema
+        table.write.parquet(self._paths[number])
+        return self._spark.read.schema(self._schema).parquet(self._paths[number])
+
+    def discard(self, number: int) -> None:
+        """Remove a table that was written here and that nothing will read again."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(number))
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def read_all(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*self._paths.values())

@@ -125,6 +125,39 @@ def train_minimax_wide_categories(spark: SparkSession, folder: str) -> DataFrame
     return minimax_summary(result).select("race", "row_count", level_count, "first_error", "mixture_error", "weight")
 
 
+def train_sparse_court_mixture(spark: SparkSession, folder: str) -> Result:
+    """Ridge models of missed hearings with a feature for every court, and for every court and count of priors."""
+    data = prepare(read_table(spark, folder, "court_cases"), datasets.APPEARANCES_KNOWING_COURTS)
+    settings = RunSettings(Logistic("l2", inverse_strength=10_000.0), LOG.name, rounds=10)
+    return store_result("appearances_knowing_courts", train(data, settings))
+
+
+def train_minimax_sparse_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimise the worst release type's log loss with models whose features grow with the courts, and store the run."""
+    result = train_sparse_court_mixture(spark, folder)
+    feature_count = F.lit(result.encoding.width).cast("long").alias("feature_count")
+    return minimax_summary(result).select(
+        "release_type", "row_count", feature_count, "first_error", "mixture_error", "weight"
+    )
+
+
+def train_overlapping_many_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimise the worst log loss over every court, age and release type, whose intersections are far more."""
+    data = prepare(read_table(spark, folder, "court_cases"), datasets.APPEARANCES_BY_COURT_AGE_AND_RELEASE)
+    result = train(data, RunSettings(Logistic(), LOG.name, rounds=100, full_history=False))
+    return result.group_summary().select(*GROUP, "row_count", "first_error", "mixture_error", "weight")
+
+
+def train_capped_groups_in_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Cap the log loss of every court, age and release type at 0.7, and show each group's path through ten rounds.
+
+    The groups' state stays in tables however few they are, so nothing that grows with the courts is ever collected.
+    """
+    data = prepare(read_table(spark, folder, "court_cases"), datasets.APPEARANCES_BY_COURT_AGE_AND_RELEASE)
+    result = train(data, RunSettings(Logistic(), LOG.name, rounds=10, cap=0.7, groups_in_tables=True))
+    return result.group_history().select("round_no", *GROUP, "row_count", *ERRORS, "multiplier", "population_error")
+
+
 def train_minimax_paired_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Minimise the worst race's wrong predictions with pairs of regression trees, and score each case by each."""
     data, settings = screening_data(spark, folder), RunSettings(PairedRegression(), ZERO_ONE.name, rounds=5)

@@ -16,7 +16,8 @@ from evenhand.learners.spark_ml import OUTPUTS, PairedRegressors
 from evenhand.operators.prepare import Prepared
 from evenhand.plans.joins import lookup_join
 from evenhand.plans.workspace import cut_lineage
-from evenhand.training.cell_tables import RUN, CellTables, cost_column
+from evenhand.training.cell_tables import KEY, CellTables, cost_column
+from evenhand.training.overlaps import intersections
 from evenhand.training.settings import RunSettings
 from evenhand.training.table_game import TableGame, TableRounds
 from evenhand.training.trainer import in_cells, ready_for, warn_if_infeasible
@@ -41,20 +42,26 @@ class RegressorMixture:
 class _RegressorRows(CellTables):
     """The cached rows of one run, to which each round joins its weights."""
 
-    def __init__(self, learner: Learner, rows: DataFrame, keys: Sequence[str], regressor: Regressor) -> None:
-        super().__init__(learner, cut_lineage(tally_cells(rows, keys)), keys)
+    def __init__(self, learner: Learner, rows: DataFrame, group_types: Sequence[str], regressor: Regressor) -> None:
+        super().__init__(learner, cut_lineage(tally_cells(rows, learner, group_types)), group_types)
         self._rows, self._regressor = rows.persist(), regressor
 
-    def fit(self, weighted: DataFrame, previous: Mapping[int, Fit | None]) -> dict[int, Fit]:
-        rows = lookup_join(self._rows, weighted.drop("row_count", "mass", "label_bound"), self.keys)
+    def fit(
+        self, weights: DataFrame, masses: Mapping[int, float], previous: Mapping[int, Fit | None]
+    ) -> dict[int, Fit]:
+        rows, parts = self._rows.withColumn("weight", F.lit(0.0)), weights.select(KEY, F.col("parts").alias("_parts"))
+        for key in self.keys_of_row():
+            joined = lookup_join(rows.withColumn(KEY, key), parts, [KEY])
+            rows = joined.withColumn("weight", F.expr("weight + _parts[label_class]")).drop("_parts")
         model = PairedRegressors.fit(self._regressor, rows, F.col("weight"), unit=1 / self.training_mass)
         (run,) = previous
         return {run: Fit(model, {})}
 
     def costs(self, models: Mapping[int, Sequence[PairedRegressors]]) -> DataFrame:
         ((run, (model,)),) = models.items()
-        wrong = (F.col("prediction") != F.col("label")).cast("double")
-        return model.score(self._rows).withColumns({RUN: F.lit(run), cost_column("wrong"): wrong})
+        wrong = (F.col("prediction") != F.col("label")).cast("double").alias(cost_column("wrong"))
+        keys = F.explode(F.array(*self.keys_of_row(), self.population_key())).alias(KEY)
+        return model.score(self._rows).select(F.lit(run).cast("long").alias("run_id"), keys, "label_class", wrong)
 
     def close(self) -> None:
         self._rows.unpersist()
@@ -62,11 +69,12 @@ class _RegressorRows(CellTables):
 
 def train_with_regressor(data: Prepared, settings: RunSettings, regressor: Regressor) -> RegressorMixture:
     """Train as ``settings`` say for :class:`PairedRegression`, with ``regressor`` in place of least squares."""
-    if not isinstance(settings.learner, PairedRegression) or "mass" in data.rows.columns:
-        raise ValueError("Another regressor needs the paired classifier, and rows that each stand for themselves.")
+    if not isinstance(settings.learner, PairedRegression) or "mass" in data.rows.columns or data.is_sparse:
+        raise ValueError("Another regressor needs the paired classifier, and dense rows that each stand for themselves.")
     game = TableGame(0, settings.checked())
-    rows, keys = in_cells(ready_for(data, game.settings), settings.learner, "features")
-    with closing(_RegressorRows(settings.learner, rows, keys, regressor)) as tables:
-        stretch = TableRounds(tables, data.spec.groups, [game]).play(settings.rounds)
+    rows, _ = in_cells(ready_for(data, game.settings), settings.learner, coded=False)
+    crossings = cut_lineage(intersections(rows, data.spec.groups)) if settings.needs_row_extremes else None
+    with closing(_RegressorRows(settings.learner, rows, data.spec.groups, regressor)) as tables:
+        stretch = TableRounds(tables, [game], crossings).play(settings.rounds)
     warn_if_infeasible(game)
     return RegressorMixture([played.model for played in stretch.rounds], stretch.history)

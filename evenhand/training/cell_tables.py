@@ -1,22 +1,28 @@
-"""Training data whose cells are too many to collect. Weights and costs per cell are tables, with a key for the run."""
+"""Training data whose groups are too many to collect. Their weights and costs are tables, with a key for the run."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenhand.functions.columns import column
 from evenhand.learners.design import FactorDesign, Fit, Learner, check_training_rows
+from evenhand.learners.journal import Journal
 from evenhand.learners.model import Model, models_table
 from evenhand.operators.cleaning import recode
 from evenhand.operators.factors import condense, factor_rows, squared_residual
+from evenhand.operators.groups import POPULATION_TYPE, POPULATION_VALUE
 from evenhand.operators.splits import TRAIN
 from evenhand.plans.joins import with_each
 
-RUN = "_run"
+# One number that stands for a split, a group type and a group.
+KEY = "_group"
+_COLLIDES = "min((split_name, group_type, group_value)) < max((split_name, group_type, group_value)) AS collides"
 
 
 def cost_column(kind: str) -> str:
@@ -24,44 +30,81 @@ def cost_column(kind: str) -> str:
 
 
 class CellTables(ABC):
-    """Pinned ``cells`` with their ``keys``, ``row_count``, ``mass`` and ``label_bound``, and how to fit to them."""
+    """Pinned ``cells`` with their ``row_count``, ``mass`` and ``label_bound``, and how to fit to them.
 
-    def __init__(self, learner: Learner, cells: DataFrame, keys: Sequence[str]) -> None:
-        self.learner, self.cells, self.keys = learner, cells, list(keys)
-        training = F.col("split_name") == TRAIN
-        label_class = F.col("label_class") if learner.is_classifier else F.lit(0)
+    Groups are keyed by a hash, so rows get their keys without a join. Its seed is the first without a collision.
+    """
+
+    def __init__(self, learner: Learner, cells: DataFrame, group_types: Sequence[str]) -> None:
+        self.learner, self.group_types = learner, group_types
+        self.journal: Journal | None = None
+        cells = cells if learner.is_classifier else cells.withColumn("label_class", F.lit(0))
+        training = (F.col("split_name") == TRAIN) & self.counts_rows_once()
         self.label_bound, self.training_mass, classes = cells.agg(
-            F.max("label_bound"), F.sum(F.when(training, F.col("mass"))), F.collect_set(F.when(training, label_class))
+            F.max("label_bound"),
+            F.sum(F.when(training, F.col("mass"))),
+            F.collect_set(F.when(training, F.col("label_class"))),
         ).first()
         check_training_rows(learner, bool(self.training_mass), classes)
+        for self._seed in count():
+            self.cells = cells.withColumn(KEY, self.key(F.col("group_type"), F.col("group_value")))
+            if self.cells.groupBy(KEY).agg(F.expr(_COLLIDES)).where("collides").isEmpty():
+                break
 
     @property
     def training_cells(self) -> DataFrame:
         return self.cells.where(F.col("split_name") == TRAIN)
 
+    def counts_rows_once(self) -> Column:
+        """Whether a cell is of the first group type. Those make up the population."""
+        return F.col("group_type") == self.group_types[0]
+
+    def key(self, group_type: Column, value: Column) -> Column:
+        """The key of a group in a row's split."""
+        return F.xxhash64(F.lit(self._seed), "split_name", group_type, value)
+
+    def population_key(self) -> Column:
+        return self.key(F.lit(POPULATION_TYPE), F.lit(POPULATION_VALUE))
+
+    def keys_of_row(self) -> list[Column]:
+        """For a row with a column per group type, the keys of its groups."""
+        return [self.key(F.lit(name), column(name)) for name in self.group_types]
+
     @abstractmethod
-    def fit(self, weighted: DataFrame, previous: Mapping[int, Fit | None]) -> dict[int, Fit]:
-        """A fit for each run of ``previous``. ``weighted`` has the training cells once per run, with a ``weight``."""
+    def fit(
+        self, weights: DataFrame, masses: Mapping[int, float], previous: Mapping[int, Fit | None]
+    ) -> dict[int, Fit]:
+        """A fit for each run of ``previous``, whose rows together weigh ``masses``.
+
+        ``weights`` has each training group's key once per ``run_id``, with ``parts``: what it adds to the weight of
+        a row of class 0 and of class 1.
+        """
 
     @abstractmethod
     def costs(self, models: Mapping[int, Sequence[Model]]) -> DataFrame:
-        """Rows with a run, a cell's keys and costs, which add up to that cell's mean costs under the run's models."""
+        """Rows of a ``run_id``, the key of a group or population, a ``label_class`` and costs.
+
+        They add up to that group's mean costs under the run's models.
+        """
 
     def close(self) -> None:
         """Release whatever is cached."""
 
 
 class CellFactors(CellTables):
-    """For a regression the condensed cells are all it takes, and the rows are never read again."""
+    """For a regression the condensed groups are all it takes, and the rows are never read again."""
 
-    def __init__(self, learner: Learner, cells: DataFrame, keys: Sequence[str], width: int) -> None:
-        super().__init__(learner, cells, keys)
+    def __init__(self, learner: Learner, cells: DataFrame, group_types: Sequence[str], width: int) -> None:
+        super().__init__(learner, cells, group_types)
         self.width = width
 
-    def fit(self, weighted: DataFrame, previous: Mapping[int, Fit | None]) -> dict[int, Fit]:
-        pooled, fits = condense(weighted, [RUN, "split_name"], self.width, F.col("weight")).toArrow(), {}
-        for row, run in enumerate(pooled[RUN].to_pylist()):
-            design = FactorDesign(self.learner, pooled.slice(row, 1), ["split_name"], self.width)
+    def fit(
+        self, weights: DataFrame, masses: Mapping[int, float], previous: Mapping[int, Fit | None]
+    ) -> dict[int, Fit]:
+        weighted = self.cells.join(weights.hint("merge"), KEY)
+        pooled, fits = condense(weighted, ["run_id", "split_name"], self.width, F.col("parts")[0]).toArrow(), {}
+        for row, run in enumerate(pooled["run_id"].to_pylist()):
+            design = FactorDesign(self.learner, pooled.slice(row, 1), (), self.width)
             (fits[run],) = design.run([self.learner.fit(design, np.ones(1))])
         return fits
 
@@ -72,4 +115,6 @@ class CellFactors(CellTables):
         )
         run = F.col("mixture_id")
         model_count = recode(run, {run_id: len(of_run) for run_id, of_run in models.items()})
-        return pairs.withColumns({RUN: run, cost_column("squared"): squared_residual(self.width) / model_count})
+        keys = F.array_compact(F.array(KEY, F.when(self.counts_rows_once(), self.population_key())))
+        cost = (squared_residual(self.width) / model_count).alias(cost_column("squared"))
+        return pairs.select(run.alias("run_id"), F.explode(keys).alias(KEY), "label_class", cost)

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from evenhand.learners import Learner
 from evenhand.learners.basis import Basis, solve_symmetric
-from evenhand.learners.blocks import Block
+from evenhand.learners.blocks import Block, DenseLayout
 from evenhand.learners.model import Model
 from evenhand.learners.passes import CachedRows
 from evenhand.operators.cleaning import recode
 from evenhand.operators.factors import condense
-from evenhand.operators.groups import GROUP, memberships, over_type
+from evenhand.operators.groups import GROUP, over_type
 
-_GROUP_ROWS = "cell int, label double, mass double, features array<double>"
+_GROUP_ROWS = "cells array<int>, label double, mass double, features array<double>"
 
 
 def _as_rows(basis: Basis, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,14 +35,14 @@ def _as_rows(basis: Basis, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         factors = (basis.restate(factor.values.to_numpy()) for factor in batch["factor"])
         products = [(factor.T @ factor)[upper] / mass for factor, mass in zip(factors, batch["mass"].to_numpy())]
         yield pa.record_batch(
-            {"cell": batch["type_no"], "label": batch["log_weight"], "mass": np.ones(len(batch)), "features": products}
+            {"cells": batch["cells"], "label": batch["log_weight"], "mass": np.ones(len(batch)), "features": products}
         )
 
 
 def _weighted_products(pressure: np.ndarray, offsets: np.ndarray, block: Block) -> list[np.ndarray]:
     """Per group type, the sum of the groups' weights and of their products times those weights."""
-    weights = block.mass * np.exp(block.label + pressure @ block.features - offsets[block.cell])
-    by_type = weights * (block.cell == np.arange(len(offsets))[:, None])
+    weights = block.mass * np.exp(block.label + pressure @ block.features - offsets[block.cells[0]])
+    by_type = weights * (block.cells[0] == np.arange(len(offsets))[:, None])
     return [by_type.sum(axis=1), by_type @ block.features.T]
 
 
@@ -57,16 +57,13 @@ def next_models(
     basis = learner.basis(pooled)
     log_weight = F.log("row_share") + F.col("multiplier") - over_type(groups, F.max("multiplier"))
     type_no = recode(F.col("group_type"), {name: number for number, name in enumerate(types)})
-    rows = (
-        condense(memberships(cells, types), GROUP, width)
-        .join(groups.select(*GROUP, type_no.alias("type_no"), log_weight.alias("log_weight")), list(GROUP))
-        .mapInArrow(partial(_as_rows, basis), _GROUP_ROWS)
-    )
+    state = groups.select(*GROUP, F.array(type_no).alias("cells"), log_weight.alias("log_weight"))
+    rows = cells.join(state, list(GROUP)).mapInArrow(partial(_as_rows, basis), _GROUP_ROWS)
 
     left, right = np.triu_indices(basis.terms + 1)
     products = np.empty((basis.terms + 1, basis.terms + 1))
     pressure, offsets, models = np.zeros(len(left)), np.zeros(len(types)), []
-    with closing(CachedRows(rows, len(types), (1,) * len(left))) as cached:
+    with closing(CachedRows(rows, len(types), DenseLayout((1,) * len(left)))) as cached:
         for step in steps:
             ((weights, sums),) = cached.total([partial(_weighted_products, pressure, offsets)])
             if not np.isfinite([*weights, *sums]).all():

@@ -19,6 +19,7 @@ from evenhand.learners.design import CellDesign, Fit, reported
 from evenhand.learners.passes import Passes
 from evenhand.operators.groups import GROUP, POPULATION_TYPE, POPULATION_VALUE
 from evenhand.operators.splits import TRAIN
+from evenhand.training.overlaps import Overlaps
 from evenhand.training.result import Round, Standing
 from evenhand.training.settings import RunSettings
 from evenhand.training.updates import Updates, target_error
@@ -34,24 +35,23 @@ class Roster:
         names: The same as a table, in order of number.
         weighted: The slice of the training groups, which are the ones that have weights.
         population: For each entry, the number of its split's population.
-        groups_of_training_cells: For each group type, the number of every training cell's group.
+        group_of_cell: For each cell, the number of its group.
         mass: The total mass of each entry's rows.
         share: That mass as a share of the split's.
     """
 
-    def __init__(self, design: CellDesign, group_types: tuple[str, ...]) -> None:
-        splits = design.keys["split_name"].to_pylist()
-        values = {name: design.keys[name].to_pylist() for name in group_types}
-        values[POPULATION_TYPE] = [POPULATION_VALUE] * len(splits)
-        of_cells = [[(split, kind, value) for split, value in zip(splits, values[kind])] for kind in values]
-        entries = sorted(set().union(*of_cells), key=lambda key: (key[0] != TRAIN, key[1] == POPULATION_TYPE, key))
+    def __init__(self, design: CellDesign, overlaps: Overlaps | None = None) -> None:
+        groups = list(zip(*(design.keys[name].to_pylist() for name in ("split_name", *GROUP))))
+        populations = {(split, POPULATION_TYPE, POPULATION_VALUE) for split, *_ in groups}
+        entries = sorted({*groups, *populations}, key=lambda key: (key[0] != TRAIN, key[1] == POPULATION_TYPE, key))
 
         self.numbers = {entry: number for number, entry in enumerate(entries)}
         self.names = pa.table(list(map(list, zip(*entries))), names=["split_name", *GROUP])
-        self._members = np.array([[self.numbers[entry] for entry in of_type] for of_type in of_cells])
         self.population = np.array([self.numbers[split, POPULATION_TYPE, POPULATION_VALUE] for split, *_ in entries])
         self.weighted = slice(self.population[0])
-        self.groups_of_training_cells = self._members[:-1, design.training]
+        self.group_of_cell = np.array([self.numbers[group] for group in groups])
+        self._members = np.append(self.group_of_cell, self.population[self.group_of_cell[design.once]])
+        self._once, self._training, self._overlaps = design.once, design.training, overlaps
         types = [kind for _, kind, _ in entries[self.weighted]]
         _, self._type_starts, self._type = np.unique(types, return_index=True, return_inverse=True)
         self.mass = self.total(design.mass)
@@ -59,7 +59,13 @@ class Roster:
 
     def total(self, per_cell: np.ndarray) -> np.ndarray:
         """Sum a value over the cells of every group and population."""
-        return np.bincount(self._members.ravel(), np.concatenate([per_cell] * len(self._members)))
+        return np.bincount(self._members, np.concatenate([per_cell, per_cell[self._once]]))
+
+    def row_extremes(self, per_cell: np.ndarray) -> tuple[float, float]:
+        """The least and greatest sum of a value over a training row's cells. Several types need their overlaps."""
+        if len(self._type_starts) > 1:
+            return self._overlaps.extremes(per_cell)
+        return per_cell[self._training].min(), per_cell[self._training].max()
 
     def over_type(self, reduction: np.ufunc, per_group: np.ndarray) -> np.ndarray:
         """For each weighted group, the sum or maximum of a value over the groups of its type."""
@@ -67,7 +73,7 @@ class Roster:
 
 
 class _Weights(NamedTuple):
-    """The groups' multipliers and weights, the weight of a row in each cell, and whether that was shifted up."""
+    """The groups' multipliers and weights, each cell's part in a row's weight, and whether that was shifted up."""
 
     multipliers: np.ndarray
     groups: np.ndarray
@@ -103,7 +109,7 @@ class Game:
         self._training_mass = roster.mass[roster.population[0]]
         self._mixture = np.zeros_like(self._denominators)
         self._fit: Fit | None = None
-        self._largest_move = np.inf
+        self._has_moved = True
         over_type = [partial(roster.over_type, reduction) for reduction in (np.maximum, np.add)]
         self._updates = Updates(settings.mode, np.exp, np.maximum, *over_type)
         self._weights = self._weigh(np.zeros(roster.weighted.stop))
@@ -123,22 +129,21 @@ class Game:
     def _weigh(self, multipliers: np.ndarray) -> _Weights:
         roster, settings, training = self._roster, self.settings, self._design.training
         weights = self._updates.weights(roster.share[roster.weighted], multipliers)
-        groups = roster.groups_of_training_cells
+        groups, cells = roster.group_of_cell[training], np.zeros(len(training))
         if settings.weighs_one_class:
             extra = np.where(self._measurable, multipliers / self._divisors[0, roster.weighted], 0)
-            per_row = 1 / self._training_mass + self._counted[0][training] * extra[groups].sum(axis=0) / len(groups)
+            cells[training] = 1 / self._training_mass + self._counted[0][training] * extra[groups]
         else:
-            per_row = (weights / roster.mass[roster.weighted])[groups].sum(axis=0) / len(groups)
-        shifted = settings.shifts_weights and per_row.min() < 0
-        cells = np.zeros(len(training))
-        cells[training] = per_row - per_row.min() if shifted else per_row
-        return _Weights(multipliers, weights, cells, shifted)
+            cells[training] = (weights / roster.mass[roster.weighted])[groups]
+        type_count = len(self._design.group_types)
+        shift = max(-roster.row_extremes(cells)[0], 0.0) / type_count if settings.shifts_weights else 0.0
+        return _Weights(multipliers, weights, (cells + shift * training) / type_count, shift > 0)
 
     def _play_round(self) -> Passes[_Record]:
         roster, settings, used = self._roster, self.settings, self._weights
         round_no = self.standing.rounds_used + 1
         # Under a cap that every group meets the weights stand still, and the last model is the answer again.
-        if self._largest_move > 0:
+        if self._has_moved:
             self._fit = yield from settings.learner.fit(self._design, used.cells, self._fit)
         costs = {
             kind: reported(kind, cost, self._design.mass, self._fit.penalty) for kind, cost in self._fit.costs.items()
@@ -153,10 +158,12 @@ class Game:
         step = settings.step(round_no, self._design.label_bound)
         self._weights = self._weigh(self._updates.multipliers(used.multipliers, step, excess))
 
-        self._largest_move = np.abs(self._weights.cells - used.cells).max()
+        moves = self._weights.cells - used.cells
+        self._has_moved = moves.any()
+        largest_move = max(map(abs, roster.row_extremes(moves))) if settings.stop_threshold else np.inf
         self.standing = Standing(
             round_no,
-            settings.has_settled(round_no, self._largest_move, self._training_mass),
+            settings.has_settled(round_no, largest_move, self._training_mass),
             float(self._mixture[self._population_losses[0], population]),
             float(np.fmax.reduce(self._mixture[0, roster.weighted])),
         )

@@ -40,6 +40,7 @@ class RunSettings:
         split_seed: Decides which rows are held out.
         rescale_features: Bring features to a common magnitude first, if the learner has a penalty.
         full_history: Keep every round in the history, rather than the first and the last.
+        groups_in_tables: Keep the groups' state in tables even if it would fit in memory. The results are the same.
     """
 
     learner: Learner
@@ -58,6 +59,7 @@ class RunSettings:
     split_seed: int = 0
     rescale_features: bool = True
     full_history: bool = True
+    groups_in_tables: bool = False
 
     @property
     def mode(self) -> str:
@@ -88,6 +90,11 @@ class RunSettings:
         """Whether row weights can turn negative, and must then all be raised for the learner's sake."""
         return self.equal_error and not self.learner.takes_negative_weights
 
+    @property
+    def needs_row_extremes(self) -> bool:
+        """Whether a round must know the lowest weight of any row, or the largest move of one."""
+        return self.shifts_weights or self.stop_threshold > 0
+
     def step(self, round_no: int, label_bound: float) -> float:
         scale = label_bound**2 if self.scale_step_by_label and label_bound else 1.0
         return self.step_size / (scale * round_no**self.step_decay)
@@ -103,7 +110,7 @@ class RunSettings:
 
     def _request(self, loss: str) -> Request:
         return Request(
-            learner_in=lambda names: np.bool_(self.learner.name in names),
+            learner_in=lambda names: np.bool_(self.learner.family in names),
             loss_in=lambda names: np.bool_(loss in names),
             log_loss=np.bool_(loss.endswith(LOG.name)),
             relaxed=np.bool_(self.cap is not None),

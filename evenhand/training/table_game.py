@@ -1,65 +1,85 @@
 """The rounds of runs whose groups are too many to keep in memory.
 
-Weights and errors are tables, in which ``run_id`` is one more key, so the runs of a sweep share every job. Each
-round joins the weights to the cells, fits, aggregates the costs by group, and writes the new state to the shared
-folder, which both cuts the lineage and makes up the history. Only the models and a few totals per run and group
-type leave the executors.
+The groups' state is a table, in which ``run_id`` is one more key, so the runs of a sweep share every job. Beyond the
+learner's passes a round takes one action: it measures the models, moves the multipliers and writes the new state to
+the shared folder, which cuts the lineage and makes up the history. The few totals that turn multipliers into weights
+are observed on that write, and applied when the state is read. Only a run that stops early or shifts its weights
+takes a second action, for the extremes of its row weights.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from evenhand.functions.columns import columns
 from evenhand.functions.losses import Loss
 from evenhand.learners.design import Fit, reported
 from evenhand.learners.model import Model
 from evenhand.operators.cleaning import recode
-from evenhand.operators.groups import GROUP, is_population, memberships
+from evenhand.operators.groups import GROUP, POPULATION_TYPE, POPULATION_VALUE, is_population
 from evenhand.operators.splits import TRAIN
-from evenhand.plans.workspace import cut_lineage, new_folder
-from evenhand.sources.versions import Output, read_together
-from evenhand.training.cell_tables import RUN, CellTables, cost_column
+from evenhand.plans.bounded import local_table
+from evenhand.plans.joins import lookup_join
+from evenhand.plans.workspace import Drafts, cut_lineage
+from evenhand.training.cell_tables import KEY, CellTables, cost_column
 from evenhand.training.fast_forward import next_models, stand_ins
 from evenhand.training.result import HISTORY_COLUMNS, Round, Standing, Stretch
-from evenhand.training.rules import MINIMAX
+from evenhand.training.rules import EQUAL_ERROR, MINIMAX, RELAXED
 from evenhand.training.settings import RunSettings
 from evenhand.training.updates import Updates, target_error
 
 _ENTRY = ["run_id", "split_name", "metric", *GROUP]
-_STATE = [*_ENTRY, "row_count", "row_share", "denominator", "mixture_error", "weight", "multiplier"]
+_STATE = [*_ENTRY, "row_count", "row_share", "denominator", "round_error", "mixture_error", "multiplier"]
+_NOTES = pa.schema(
+    {
+        "run_id": pa.int64(),
+        "round_no": pa.int32(),
+        **dict.fromkeys(["split_name", "metric", "group_type"], pa.string()),
+        **dict.fromkeys(["population_error", "lowered", "peak", "total"], pa.float64()),
+    }
+)
+# A sum of exponentials is taken again if its largest exponent turns out to lie beyond this.
+_MAX_EXPONENT = 600
 
 logger = logging.getLogger(__name__)
 
 
+class _TypeTotals(NamedTuple):
+    """What the weights of one run and group type depend on.
+
+    Written multipliers are ``lowered`` by a target that was known only afterwards. ``peak`` is the largest of them.
+    ``total`` is their sum, or for minimax that of share * exp(multiplier - peak).
+    """
+
+    lowered: float = 0.0
+    peak: float = 0.0
+    total: float = 0.0
+
+
 @dataclass
 class TableGame:
-    """One run. Its ``state`` is the history of its last round, if it has played one."""
+    """One run. Its ``state`` is the history of its last round, and ``shift`` is added to every row's weight."""
 
     run_id: int
     settings: RunSettings
     standing: Standing = Standing()
     state: DataFrame | None = None
+    totals: dict[str, _TypeTotals] = field(default_factory=dict)
+    shift: float = 0.0
     fit: Fit | None = None
 
     def restore(self, standing: Standing, last_round: DataFrame) -> None:
         """Continue after a stored round, given its rows of the history."""
-        self.standing, self.state = standing, last_round
-
-
-class _Weights(NamedTuple):
-    """The training ``cells`` once per run with the weight of a row, and for each run whether that was shifted up."""
-
-    cells: DataFrame
-    shifted: Mapping[int, bool]
+        self.standing, self.state, self.totals = standing, last_round, {}
 
 
 def _counts(loss: Loss) -> Column:
@@ -71,127 +91,134 @@ def _by_run(values: Mapping[int, object]) -> Column:
     return recode(F.col("run_id"), values)
 
 
-def _over_type(groups: DataFrame, aggregate: Callable[[Column], Column], value: Column) -> Column:
-    """An aggregate over the groups of a row's run and type. A window would put them all into one task."""
-    key = F.concat_ws(":", "run_id", "group_type")
-    return recode(key, dict(groups.groupBy(key).agg(aggregate(value)).collect()))
+def _type_total(games: Sequence[TableGame], name: str) -> Column:
+    """One of the totals of a row's run and group type."""
+    values = {f"{game.run_id}:{kind}": getattr(totals, name) for game in games for kind, totals in game.totals.items()}
+    return F.coalesce(recode(F.concat_ws(":", "run_id", "group_type"), values), F.lit(0.0))
+
+
+def _at_least(value: Column, floor: float) -> Column:
+    """Unlike ``greatest``, this keeps the nulls of entries that have no multiplier."""
+    return F.when(value < floor, floor).otherwise(value)
 
 
 class TableRounds:
-    """Plays runs side by side. They must be at the same round, and their settings may differ only in the cap."""
+    """Plays runs side by side. They must be at the same round, and their settings may differ only in the cap.
 
-    def __init__(self, data: CellTables, group_types: Sequence[str], games: Sequence[TableGame]) -> None:
-        self._data, self._group_types, self._games, self._settings = data, group_types, games, games[0].settings
+    The pinned ``intersections`` of the training groups are needed if the settings ask for extremes of row weights.
+    """
+
+    def __init__(self, data: CellTables, games: Sequence[TableGame], intersections: DataFrame | None) -> None:
+        self._data, self._games, self._intersections, self._settings = data, games, intersections, games[0].settings
         self._weighted = (F.col("split_name") == TRAIN) & (F.col("metric") == self._settings.loss) & ~is_population()
 
     def play(self, last_round: int) -> Stretch:
         """Play up to ``last_round``. A run whose weights settle ends earlier."""
-        spark, rounds, histories = self._data.cells.sparkSession, [], []
-        states = Output(spark, new_folder(spark, "history"))
-        self._start_fresh_games()
-        weights = self._weigh(self._games)
+        drafts, rounds, notes = Drafts(self._data.cells.sparkSession, "history"), [], []
+        state, is_recorded = self._opening_state(), True
         while games := [game for game in self._games if game.standing.goes_on_to(last_round)]:
             first = games[0].standing.rounds_used + 1
-            used = weights.cells.where(F.col(RUN).isin(*[game.run_id for game in games]))
-            models = self._fit(games, used, last_round)
+            state = state.where(F.col("run_id").isin(*[game.run_id for game in games]))
+            models = self._fit(games, state, last_round)
             round_no = first + len(models[games[0].run_id]) - 1
-            measured, summary = self._measure(games, models, round_no)
-            with states.publish(round_no) as record:
-                record.write({"history": self._next_state(games, measured, summary, weights, round_no)})
-            histories.append(record)
-            history = record.table("history")
-            for game in games:
-                game.state = history.where(F.col("run_id") == game.run_id)
-
-            weights = self._weigh(games)
-            moves = self._largest_moves(used, weights.cells) if self._settings.stop_threshold else {}
+            state, populations = self._conclude(games, self._moved(games, state, models, round_no), round_no, drafts)
             for game in games:
-                game.standing = self._standing(game.run_id, round_no, summary, moves.get(game.run_id, float("inf")))
                 logger.debug("Run %d: %s", game.run_id, game.standing)
                 standings = [*map(Standing, range(first, round_no)), game.standing]
                 rounds += map(partial(Round, game.run_id), models[game.run_id], standings)
-        return Stretch(rounds, self._recorded(read_together(histories, "history")))
-
-    def _recorded(self, history: DataFrame) -> DataFrame:
-        if self._settings.full_history:
-            return history
-        settled_in = _by_run({game.run_id: game.standing.rounds_used * game.standing.settled for game in self._games})
-        return history.where(F.col("round_no").isin(1, self._settings.rounds, settled_in))
-
-    def _totals(self, table: DataFrame, by: Sequence[str], per_loss: Mapping[Loss, Mapping[str, Column]]) -> DataFrame:
-        """Sum named values per loss over every group and the population of each split."""
-        entries = [
-            F.struct(F.lit(loss.name).alias("metric"), *[F.sum(value).alias(name) for name, value in values.items()])
-            for loss, values in per_loss.items()
+
+            if not is_recorded:
+                drafts.discard(first - 1)
+            recording = [game for game in games if self._settings.records(round_no, game.standing.settled)]
+            notes += [note for game in recording for note in self._notes(game, populations)]
+            is_recorded = bool(recording)
+        return Stretch(rounds, self._history(drafts.read_all(), notes))
+
+    def _conclude(
+        self, games: Sequence[TableGame], moved: DataFrame, round_no: int, drafts: Drafts
+    ) -> tuple[DataFrame, dict[tuple, Row]]:
+        """Write a round's state and update the games. Returns it, and its populations by run, split and metric."""
+        observation, population = Observation(), F.struct("run_id", "split_name", "metric", "mixture_error", "total")
+        of_populations = F.collect_list(F.when(is_population(), population)).alias("populations")
+        written = drafts.write(round_no, moved.observe(observation, of_populations, self._type_aggregates(games)))
+        observed = observation.get
+        populations = {row[:3]: row for row in observed["populations"]}
+
+        self._take_totals(games, written, observed["types"], self._late_targets(games, round_no, populations))
+        state = self._completed(written, *(_type_total(games, name) for name in _TypeTotals._fields))
+        moves = self._take_extremes(games, state)
+        for game in games:
+            worst = max(row.worst for row in observed["types"] if row.run_id == game.run_id)
+            game.state = state.where(F.col("run_id") == game.run_id)
+            game.standing = self._standing(game.run_id, round_no, populations, worst, moves[game.run_id])
+        return state, populations
+
+    def _opening_state(self) -> DataFrame:
+        data, restored = self._data, [game for game in self._games if game.state is not None and not game.totals]
+        if fresh := [game for game in self._games if game.state is None]:
+            start = self._start()
+            for game in fresh:
+                game.state = start.withColumn("run_id", F.lit(game.run_id).cast("long"))
+                game.totals = dict.fromkeys(data.group_types, _TypeTotals(total=float(self._settings.mode == MINIMAX)))
+        state = reduce(DataFrame.union, [game.state.select(*_STATE, "weight") for game in self._games])
+        state = state.withColumn(KEY, data.key(F.col("group_type"), F.col("group_value")))
+        if restored:
+            self._take_totals(restored, state, state.agg(self._type_aggregates(restored)).first().types, {})
+            self._take_extremes(restored, state.withColumn("used", self._parts()))
+        return state
+
+    def _start(self) -> DataFrame:
+        """The state before the first round: every group and population of each split, under every tracked loss."""
+        data, losses = self._data, self._settings.losses
+        population = {"group_type": F.lit(POPULATION_TYPE), "group_value": F.lit(POPULATION_VALUE)}
+        denominators = [
+            F.struct(F.lit(loss.name).alias("metric"), F.sum(_counts(loss) * F.col("mass")).alias("denominator"))
+            for loss in losses
         ]
-        return (
-            memberships(table, self._group_types, population=True)
-            .groupBy(*by, "split_name", *GROUP)
-            .agg(F.array(*entries).alias("entries"))
-            .select(*by, "split_name", *GROUP, F.inline("entries"))
+        entries = cut_lineage(
+            data.cells.unionByName(data.cells.where(data.counts_rows_once()).withColumns(population))
+            .groupBy("split_name", *GROUP)
+            .agg(*[F.sum(name).alias(name) for name in ("row_count", "mass")], F.array(*denominators).alias("losses"))
+            .select("*", F.inline("losses"))
+            .drop("losses")
         )
-
-    def _start_fresh_games(self) -> None:
-        if not (fresh := [game for game in self._games if game.state is None]):
-            return
-        mass = F.col("mass")
-        sizes = {
-            loss: {"row_count": F.col("row_count"), "mass": mass, "denominator": _counts(loss) * mass}
-            for loss in self._settings.losses
-        }
-        entries = cut_lineage(self._totals(self._data.cells, [], sizes))
         split_masses = dict(entries.where(is_population()).select("split_name", "mass").collect())
-        share = mass / recode(F.col("split_name"), split_masses)
-        start = entries.withColumns(
-            {
-                "row_share": share,
-                "mixture_error": F.lit(0.0),
-                "weight": F.when(self._weighted, share),
-                "multiplier": F.when(self._weighted, 0.0),
-            }
-        )
-        for game in fresh:
-            game.state = start.withColumn("run_id", F.lit(game.run_id).cast("long"))
-
-    @staticmethod
-    def _state(games: Sequence[TableGame]) -> DataFrame:
-        return reduce(DataFrame.union, [game.state.select(*_STATE) for game in games])
-
-    def _weigh(self, games: Sequence[TableGame]) -> _Weights:
-        """A row's weight is the mean of what its groups give it."""
-        settings, training_mass, weight = self._settings, self._data.training_mass, F.col("weight")
+        share = F.col("mass") / recode(F.col("split_name"), split_masses)
+        weights = {"weight": F.when(self._weighted, share), "multiplier": F.when(self._weighted, 0.0)}
+        errors = dict.fromkeys(["round_error", "mixture_error"], F.lit(0.0))
+        return entries.withColumns({"row_share": share, **errors, **weights})
+
+    def _parts(self, shift: Column | float = 0.0) -> Column:
+        """What a group adds to the weight of a row of class 0 and of class 1. A row weighs the mean of its groups'."""
+        settings, data = self._settings, self._data
         if settings.weighs_one_class:
-            per_row = F.coalesce(F.try_divide("multiplier", "denominator"), F.lit(0.0))
+            extra, counted = F.coalesce(F.try_divide("multiplier", "denominator"), F.lit(0.0)), settings.losses[0]
+            parts = [1 / data.training_mass + extra * int(label == counted.label_class) for label in (0, 1)]
         else:
-            per_row = weight / (F.col("row_share") * training_mass)
-        groups = self._state(games).where(self._weighted)
-        cells = self._data.training_cells.withColumn("weight", F.lit(0.0))
-        for name in self._group_types:
-            parts = groups.where(F.col("group_type") == name).select(
-                F.col("run_id").alias(RUN), F.col("group_value").alias(name), per_row.alias("_part")
-            )
-            cells = cells.join(parts.hint("merge"), [name, RUN] if RUN in cells.columns else [name])
-            cells = cells.withColumn("weight", weight + F.col("_part") / len(self._group_types)).drop("_part")
-        if settings.weighs_one_class:
-            cells = cells.withColumn("weight", 1 / training_mass + _counts(settings.losses[0]) * weight)
+            parts = [F.col("weight") / (F.col("row_share") * data.training_mass)] * 2
+        return F.array(*[(part + shift) / len(data.group_types) for part in parts])
 
-        shifts = {game.run_id: 0.0 for game in games}
-        if settings.shifts_weights:
-            shifts = dict(cells.groupBy(RUN).agg(F.greatest(-F.min(weight), F.lit(0.0))).collect())
-            cells = cells.withColumn("weight", weight + recode(F.col(RUN), shifts))
-        return _Weights(cells, {run: shift > 0 for run, shift in shifts.items()})
+    def _weighted_mass(self, game: TableGame) -> float:
+        """The sum of all row weights. It is 1, unless multipliers or a shift come on top of the groups' shares."""
+        on_top = self._settings.mode == RELAXED or self._settings.weighs_one_class
+        multipliers = sum(totals.total for totals in game.totals.values()) / len(game.totals)
+        return 1 + on_top * multipliers + game.shift * self._data.training_mass
 
-    def _fit(self, games: Sequence[TableGame], weighted: DataFrame, last_round: int) -> dict[int, list[Model]]:
+    def _fit(self, games: Sequence[TableGame], state: DataFrame, last_round: int) -> dict[int, list[Model]]:
         """Each run's next model; for a minimax regression, those of all coming rounds that nobody will look at."""
         data, settings, first = self._data, self._settings, games[0].standing.rounds_used + 1
         unrecorded = takewhile(lambda round_no: not settings.records(round_no, False), range(first, last_round + 1))
-        steps = [settings.step(round_no, data.label_bound) for round_no in unrecorded]
-        is_plain_regression = not data.learner.is_classifier and settings.mode == MINIMAX and len(games) == 1
+        steps, groups = [settings.step(number, data.label_bound) for number in unrecorded], state.where(self._weighted)
+        is_plain_regression = "factor" in data.cells.columns and settings.mode == MINIMAX and len(games) == 1
         if steps and is_plain_regression and not settings.stop_threshold:
-            groups = games[0].state.where(self._weighted)
-            models = next_models(data.learner, data.training_cells, groups, self._group_types, data.width, steps)
+            models = next_models(data.learner, data.training_cells, groups, data.group_types, data.width, steps)
             return {games[0].run_id: models}
-        fits = data.fit(weighted, {game.run_id: game.fit for game in games})
+        parts = self._parts(_by_run({game.run_id: game.shift for game in games}))
+        fits = data.fit(
+            groups.select("run_id", KEY, "row_count", parts.alias("parts")),
+            {game.run_id: self._weighted_mass(game) for game in games},
+            {game.run_id: game.fit for game in games},
+        )
         for game in games:
             game.fit = fits[game.run_id]
         return {game.run_id: [game.fit.model] for game in games}
@@ -200,92 +227,136 @@ class TableRounds:
         numbers = range(games[0].standing.rounds_used + 1, round_no + 1)
         return [self._settings.step(number, self._data.label_bound) for number in numbers]
 
-    def _mean_costs(self, models: Mapping[int, Sequence[Model]], name: str) -> DataFrame:
-        costs = {loss: {name: _counts(loss) * F.col(cost_column(loss.cost))} for loss in self._settings.losses}
-        return self._totals(self._data.costs(models), [RUN], costs).withColumnRenamed(RUN, "run_id")
+    def _with_costs(self, state: DataFrame, models: Mapping[int, Sequence[Model]], name: str) -> DataFrame:
+        """Add the models' mean summed cost in each entry's group, under the entry's loss."""
+        losses, keys = self._settings.losses, ["run_id", KEY]
+        sums = F.array(*[F.sum(_counts(loss) * F.col(cost_column(loss.cost))) for loss in losses])
+        of_metric = recode(F.col("metric"), {loss.name: F.col(name)[index] for index, loss in enumerate(losses)})
+        costs = self._data.costs(models).groupBy(*keys).agg(sums.alias(name))
+        return state.join(costs.hint("merge"), keys).withColumn(name, of_metric)
 
-    def _measure(
-        self, games: Sequence[TableGame], models: Mapping[int, Sequence[Model]], round_no: int
-    ) -> tuple[DataFrame, dict[tuple, Row]]:
-        """The state with the models' errors, and its maxima by run, split, metric and whether of the population.
+    def _moved(
+        self, games: Sequence[TableGame], state: DataFrame, models: Mapping[int, Sequence[Model]], round_no: int
+    ) -> DataFrame:
+        """The state after the models' rounds, without its weights, and with the parts that the last round ``used``.
 
         ``total`` is the models' mean summed loss, and ``stepped_total`` the mean weighted by their steps.
         """
-        steps, state = self._steps(games, round_no), self._state(games).hint("merge")
+        steps, losses = self._steps(games, round_no), self._settings.losses
         if len(steps) == 1:
             penalty = _by_run({game.run_id: game.fit.penalty if game.fit else 0.0 for game in games})
-            totals = [
-                F.when(F.col("metric") == loss.name, reported(loss.cost, F.col("cost"), F.col("denominator"), penalty))
-                for loss in self._settings.losses
-            ]
-            state = state.join(self._mean_costs(models, "cost"), _ENTRY)
-            state = state.withColumns(dict.fromkeys(["total", "stepped_total"], F.coalesce(*totals)))
+            totals = {loss.name: reported(loss.cost, F.col("cost"), F.col("denominator"), penalty) for loss in losses}
+            state = self._with_costs(state, models, "cost")
+            state = state.withColumns(dict.fromkeys(["total", "stepped_total"], recode(F.col("metric"), totals)))
         else:
             for name, shares in (("total", [1.0] * len(steps)), ("stepped_total", steps)):
-                few = {run: stand_ins(of_run, shares) for run, of_run in models.items()}
-                state = state.join(self._mean_costs(few, name), _ENTRY)
+                state = self._with_costs(state, {run: stand_ins(many, shares) for run, many in models.items()}, name)
 
         error, mixture = F.try_divide("total", "denominator"), F.col("mixture_error")
-        measured = cut_lineage(
-            state.withColumns(
-                {"round_error": error, "mixture_error": mixture + (error - mixture) * len(steps) / round_no}
-            )
-        )
-        largest = measured.groupBy("run_id", "split_name", "metric", is_population()).agg(
-            F.max("total").alias("total"), F.max("mixture_error").alias("mixture_error")
-        )
-        return measured, {row[:4]: row for row in largest.collect()}
-
-    def _next_state(
-        self,
-        games: Sequence[TableGame],
-        measured: DataFrame,
-        summary: Mapping[tuple, Row],
-        used: _Weights,
-        round_no: int,
-    ) -> DataFrame:
-        settings, training_mass = self._settings, self._data.training_mass
-        population_errors = {
-            f"{run}:{split}:{loss.name}": summary[
-                run, split, settings.population_loss_of(loss).name, True
-            ].mixture_error
-            for run, split, _, _ in summary
-            for loss in settings.losses
+        known_target = _by_run({game.run_id: target_error(game.settings, 0.0) for game in games})
+        excess = F.coalesce(F.try_divide("stepped_total", "denominator") - known_target, F.lit(0.0))
+        changes = {
+            "round_no": F.lit(round_no),
+            "round_error": error,
+            "mixture_error": mixture + (error - mixture) * len(steps) / round_no,
+            "multiplier": self._updates().multipliers(F.col("multiplier"), sum(steps), excess),
+            "shifted": _by_run({game.run_id: game.shift > 0 for game in games}),
+            "used": self._parts(),
         }
-        mean_losses = {
-            game.run_id: summary[game.run_id, TRAIN, settings.loss, True].total / training_mass for game in games
-        }
-        target = _by_run({game.run_id: target_error(game.settings, mean_losses[game.run_id]) for game in games})
-        excess = F.coalesce(F.try_divide("stepped_total", "denominator") - target, F.lit(0.0))
-
-        over_type = partial(_over_type, measured.where(self._weighted))
-        updates = Updates(settings.mode, F.exp, _at_least, partial(over_type, F.max), partial(over_type, F.sum))
-        multiplier = updates.multipliers(F.col("multiplier"), sum(self._steps(games, round_no)), excess)
-        return measured.withColumns(
-            {
-                "round_no": F.lit(round_no),
-                "population_error": recode(F.concat_ws(":", "run_id", "split_name", "metric"), population_errors),
-                "multiplier": multiplier,
-                "weight": updates.weights(F.col("row_share"), multiplier),
-                "shifted": _by_run(used.shifted),
-            }
-        ).select(*HISTORY_COLUMNS)
-
-    def _largest_moves(self, used: DataFrame, coming: DataFrame) -> dict[int, float]:
-        keys = [RUN, *self._data.keys]
-        both = coming.join(used.select(*columns(keys), F.col("weight").alias("_used")), keys)
-        return dict(both.groupBy(RUN).agg(F.max(F.abs(F.col("weight") - F.col("_used")))).collect())
-
-    def _standing(self, run: int, round_no: int, summary: Mapping[tuple, Row], move: float) -> Standing:
-        settings = self._settings
-        return Standing(
-            round_no,
-            settings.has_settled(round_no, move, self._data.training_mass),
-            summary[run, TRAIN, settings.population_loss_of(settings.losses[0]).name, True].mixture_error,
-            summary[run, TRAIN, settings.loss, False].mixture_error,
-        )
+        return state.withColumns(changes).select(*_STATE, KEY, "round_no", "total", "shifted", "used")
+
+    def _updates(self, peak: Column | None = None, total: Column | None = None) -> Updates[Column]:
+        return Updates(self._settings.mode, F.exp, _at_least, lambda _: peak, lambda _: total)
+
+    def _type_aggregates(self, games: Sequence[TableGame]) -> Column:
+        """One struct per run and group type. ``raised`` is relative to the peak before the round."""
+
+        def of_type(game: TableGame, kind: str) -> Column:
+            is_own = (F.col("run_id") == game.run_id) & (F.col("group_type") == kind) & F.col("multiplier").isNotNull()
+            multiplier, peak = F.when(is_own, F.col("multiplier")), game.totals.get(kind, _TypeTotals()).peak
+            return F.struct(
+                F.lit(game.run_id).alias("run_id"),
+                F.lit(kind).alias("group_type"),
+                F.max(F.when(is_own, F.col("mixture_error"))).alias("worst"),
+                F.max(multiplier).alias("peak"),
+                F.sum(multiplier).alias("total"),
+                F.sum(F.col("row_share") * F.exp(multiplier - peak)).alias("raised"),
+                F.count(F.when(is_own, F.col("round_error"))).alias("measured"),
+            )
 
+        return F.array(*[of_type(game, kind) for game in games for kind in self._data.group_types]).alias("types")
+
+    def _late_targets(
+        self, games: Sequence[TableGame], round_no: int, populations: Mapping[tuple, Row]
+    ) -> dict[int, float]:
+        """For equal errors, the step times the mean loss, which nobody knew while the multipliers were written."""
+        if self._settings.mode != EQUAL_ERROR:
+            return {}
+        step = sum(self._steps(games, round_no)) / self._data.training_mass
+        return {game.run_id: step * populations[game.run_id, TRAIN, self._settings.loss].total for game in games}
+
+    def _take_totals(
+        self, games: Sequence[TableGame], state: DataFrame, types: Sequence[Row], lowered: Mapping[int, float]
+    ) -> None:
+        by_run, overflowed = {game.run_id: game for game in games}, False
+        for row in types:
+            totals, late = by_run[row.run_id].totals, lowered.get(row.run_id, 0.0)
+            rise = row.peak - totals.get(row.group_type, _TypeTotals()).peak
+            if self._settings.mode == MINIMAX:
+                totals[row.group_type] = _TypeTotals(0.0, row.peak, row.raised * math.exp(-rise))
+                overflowed |= rise > _MAX_EXPONENT
+            else:
+                totals[row.group_type] = _TypeTotals(late, 0.0, row.total - late * row.measured)
+        if overflowed:
+            self._take_totals(games, state, state.agg(self._type_aggregates(games)).first().types, lowered)
+
+    def _completed(self, written: DataFrame, lowered: Column, peak: Column, total: Column) -> DataFrame:
+        """A written state with its final multipliers and its weights."""
+        multiplier = F.col("multiplier") - F.when(F.col("denominator") > 0, lowered).otherwise(0.0)
+        weight = F.when(self._weighted, self._updates(peak, total).weights(F.col("row_share"), multiplier))
+        return written.withColumns({"multiplier": multiplier, "weight": weight})
+
+    def _take_extremes(self, games: Sequence[TableGame], state: DataFrame) -> dict[int, float]:
+        """Set each run's shift, and return the most by which the weight of one of its rows has moved."""
+        if not self._settings.needs_row_extremes:
+            return {game.run_id: math.inf for game in games}
+        label, parts = F.col("label_class"), self._parts().alias("parts")
+        rows = self._intersections.select(F.array(*self._data.keys_of_row()).alias("keys"), label)
+        rows = rows.withColumns({"now": F.lit(0.0), "before": F.lit(0.0)})
+        for index, kind in enumerate(self._data.group_types):
+            groups = state.where(self._weighted & (F.col("group_type") == kind)).select("run_id", KEY, parts, "used")
+            sums = {"now": F.col("now") + F.col("parts")[label], "before": F.col("before") + F.col("used")[label]}
+            joined = rows.withColumn(KEY, F.col("keys")[index]).join(groups, [KEY, "run_id"] if index else KEY)
+            rows = joined.withColumns(sums).drop("parts", "used")
+        move = F.col("now") - F.col("before")
+        by_run = rows.groupBy("run_id").agg(F.array(F.min("now"), F.min(move), F.max(move)))
+
+        extremes, moves = dict(by_run.collect()), {}
+        for game in games:
+            (lowest, *changes), before = extremes[game.run_id], game.shift
+            game.shift = max(-lowest, 0.0) if self._settings.shifts_weights else 0.0
+            moves[game.run_id] = max(abs(change + game.shift - before) for change in changes)
+        return moves
+
+    def _standing(
+        self, run: int, round_no: int, populations: Mapping[tuple, Row], worst: float, move: float
+    ) -> Standing:
+        settings = self._settings
+        overall = populations[run, TRAIN, settings.population_loss_of(settings.losses[0]).name].mixture_error
+        return Standing(round_no, settings.has_settled(round_no, move, self._data.training_mass), overall, worst)
+
+    def _notes(self, game: TableGame, populations: Mapping[tuple, Row]) -> list[tuple]:
+        """What completes the history of a run's last round, as rows of ``_NOTES``."""
+        run, settings = game.run_id, self._settings
+        return [
+            (run, game.standing.rounds_used, split, loss.name, kind, overall, *game.totals.get(kind, _TypeTotals()))
+            for split in {split for _, split, _ in populations}
+            for loss in settings.losses
+            for overall in [populations[run, split, settings.population_loss_of(loss).name].mixture_error]
+            for kind in (*self._data.group_types, POPULATION_TYPE)
+        ]
 
-def _at_least(value: Column, floor: float) -> Column:
-    """Unlike ``greatest``, this keeps the nulls of entries that have no multiplier."""
-    return F.when(value < floor, floor).otherwise(value)
+    def _history(self, written: DataFrame, notes: Sequence[tuple]) -> DataFrame:
+        listed = pa.Table.from_pylist([dict(zip(_NOTES.names, note)) for note in notes], _NOTES)
+        noted = lookup_join(written.drop("total"), local_table(written.sparkSession, listed), _NOTES.names[:5])
+        return self._completed(noted, *map(F.col, _TypeTotals._fields)).select(*HISTORY_COLUMNS)

@@ -13,26 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.columns import column
-from evenhand.learners.design import CellDesign, FactorDesign, Learner, RowDesign, tally_cells
+from evenhand.learners.blocks import DenseLayout
+from evenhand.learners.design import (
+    CellDesign,
+    FactorDesign,
+    Learner,
+    RowDesign,
+    cell_keys,
+    check_takes_sparse_rows,
+    tally_cells,
+)
+from evenhand.learners.journal import Journal
 from evenhand.learners.model import models_table
+from evenhand.learners.passes import Layout
 from evenhand.learners.single import label_class
+from evenhand.learners.sparse_blocks import SparseLayout
 from evenhand.operators.factors import condense
+from evenhand.operators.groups import memberships
 from evenhand.operators.history import CAP_MARGIN
 from evenhand.operators.prepare import CODES, Prepared
 from evenhand.operators.splits import TRAIN
 from evenhand.plans.bounded import collect_or_pin, local_table, small_row_limit
-from evenhand.plans.workspace import new_folder
+from evenhand.plans.workspace import cut_lineage, new_folder
 from evenhand.sources.versions import Output, read_together
 from evenhand.training.cell_tables import CellFactors, CellTables
 from evenhand.training.game import Game, Roster
-from evenhand.training.paged_rows import PagedRows
+from evenhand.training.overlaps import Overlaps, intersections
 from evenhand.training.result import Result, Round, Stretch, runs_table
+from evenhand.training.routed_rows import RoutedRows
 from evenhand.training.settings import RunSettings
 from evenhand.training.table_game import TableGame, TableRounds
 
 # A regression's cells stay in memory while their factors take no more than this.
 MAX_FACTOR_BYTES = 256 << 20
-# A classifier's do while the sums per cell, which every task of a pass returns, take no more than this.
+# Cached rows' cells do while the sums per cell, which every task of a pass returns, take no more than this.
 MAX_SUM_BYTES = 8 << 20
 # A longer history is moved to the shared folder in parts of this many rows.
 MAX_HISTORY_ROWS = 250_000
@@ -56,6 +70,10 @@ class Trainer(ABC):
     def advance(self, games: Sequence[AnyGame], last_round: int) -> Stretch:
         """Play runs side by side up to a round."""
 
+    @abstractmethod
+    def note_progress_in(self, journal: Journal) -> None:
+        """Let the coming fit of a single run store its progress, and continue from what is stored."""
+
     def __enter__(self) -> Trainer:
         return self
 
@@ -79,9 +97,14 @@ class Trainer(ABC):
 
 
 class _FewCellsTrainer(Trainer):
-    def __init__(self, data: Prepared, design: CellDesign) -> None:
+    def __init__(self, data: Prepared, design: CellDesign, crossings: DataFrame | None) -> None:
         super().__init__(data)
-        self._design, self._roster = design, Roster(design, data.spec.groups)
+        type_count = len(data.spec.groups)
+        overlaps = None if crossings is None or type_count == 1 else Overlaps(design.numbered(crossings), type_count)
+        self._design, self._roster = design, Roster(design, overlaps)
+
+    def note_progress_in(self, journal: Journal) -> None:
+        self._design.journal = journal
 
     def new_game(self, run_id: int, settings: RunSettings) -> Game:
         return Game(self._design, self._roster, run_id, settings)
@@ -113,34 +136,47 @@ class _FewCellsTrainer(Trainer):
 
 
 class _ManyCellsTrainer(Trainer):
-    def __init__(self, data: Prepared, tables: CellTables) -> None:
+    def __init__(self, data: Prepared, tables: CellTables, crossings: DataFrame | None) -> None:
         super().__init__(data)
-        self._tables = tables
+        self._tables, self._crossings = tables, None if crossings is None else cut_lineage(crossings)
+
+    def note_progress_in(self, journal: Journal) -> None:
+        self._tables.journal = journal
 
     def new_game(self, run_id: int, settings: RunSettings) -> TableGame:
         return TableGame(run_id, settings)
 
     def advance(self, games: Sequence[TableGame], last_round: int) -> Stretch:
-        return TableRounds(self._tables, self.data.spec.groups, games).play(last_round)
+        return TableRounds(self._tables, games, self._crossings).play(last_round)
 
     def __exit__(self, *_: object) -> None:
         self._tables.close()
 
 
-def in_cells(data: Prepared, learner: Learner, features: str) -> tuple[DataFrame, tuple[str, ...]]:
-    """The rows with the keys of their cells, and those keys: the split, the groups and a classifier's class."""
-    present = data.rows.columns
+def in_cells(data: Prepared, learner: Learner, coded: bool = True) -> tuple[DataFrame, Layout]:
+    """The rows with what decides their cells (the split, the groups and a classifier's class), and their layout.
+
+    If ``coded``, a classifier's categories travel as one code each.
+    """
+    present, encoding = data.rows.columns, data.encoding
     keys = {"split_name": F.col("split_name") if "split_name" in present else F.lit(TRAIN)}
     keys.update({name: column(name).cast("string") for name in data.spec.groups})
     if learner.is_classifier:
         keys["label_class"] = label_class()
+    if data.is_sparse:
+        layout, vector = SparseLayout(encoding.width, encoding.most_entries), SparseLayout.vector
+    elif coded and learner.is_classifier and CODES in present:
+        layout, vector = DenseLayout(encoding.spans), [F.col(CODES).alias("features")]
+    else:
+        layout, vector = DenseLayout((1,) * encoding.width), DenseLayout.vector
     mass = F.col("mass").cast("double") if "mass" in present else F.lit(1.0)
     named = [key.alias(name) for name, key in keys.items()]
-    return data.rows.select(*named, F.col(features).alias("features"), "label", mass.alias("mass")), tuple(keys)
+    return data.rows.select(*named, *vector, "label", mass.alias("mass")), layout
 
 
-def _cell_limit(spark: SparkSession, learner: Learner, width: int) -> int:
-    """The most cells whose weights may be held in memory."""
+def _cell_limit(spark: SparkSession, learner: Learner, layout: Layout) -> int:
+    """The most cells whose weights may be held in memory. A sparse fit takes no sums of features by cell."""
+    width = layout.width if isinstance(layout, DenseLayout) else 0
     fitting = (
         MAX_SUM_BYTES // (8 * (width + 5)) if learner.is_classifier else MAX_FACTOR_BYTES // (8 * (width + 2) ** 2)
     )
@@ -152,6 +188,8 @@ def ready_for(data: Prepared, settings: RunSettings) -> Prepared:
     learner = settings.learner
     if learner.is_classifier and not data.is_binary:
         raise ValueError(f"A classifier needs a label with two classes, which {data.spec.name!r} lacks.")
+    if data.is_sparse:
+        check_takes_sparse_rows(learner)
     if data.is_binary and not learner.is_classifier:
         warnings.warn(f"The label of {data.spec.name!r} is binary; a classifier may suit it better.", stacklevel=3)
     if settings.test_size:
@@ -164,29 +202,29 @@ def ready_for(data: Prepared, settings: RunSettings) -> Prepared:
 def lay_out(data: Prepared, settings: RunSettings, factors: DataFrame | None = None) -> Trainer:
     """Divide the data into cells. After that the source isn't read again, however many rounds and runs follow.
 
-    A regression condenses each cell, and a classifier caches the rows. The number of cells then decides whether
-    the weights are kept in memory or in tables; the results are the same. A regression can be given ``factors``
-    that stand for the rows, and then never reads the rows themselves.
+    A regression on dense features condenses each cell, and any other fit caches the rows. The number of cells then
+    decides whether the weights are kept in memory or in tables; the results are the same. A regression can be given
+    ``factors`` that stand for the rows, and then never reads the rows themselves.
     """
-    data, learner, width = ready_for(data, settings), settings.learner, data.encoding.width
-    if learner.is_classifier:
-        features, spans = (CODES, data.encoding.spans) if CODES in data.rows.columns else ("features", (1,) * width)
-        rows, keys = in_cells(data, learner, features)
-        cells, details = tally_cells(rows, keys), (rows, spans, {loss.cost for loss in settings.losses})
-        in_memory, in_tables = RowDesign, PagedRows
+    data, learner, group_types = ready_for(data, settings), settings.learner, data.spec.groups
+    rows, layout = in_cells(data, learner)
+    if learner.is_classifier or data.is_sparse:
+        cells = tally_cells(rows, learner, group_types)
+        in_memory, in_tables, details = RowDesign, RoutedRows, (rows, layout, {loss.cost for loss in settings.losses})
     else:
-        rows, keys = in_cells(data, learner, "features")
-        mass = F.col("mass") if "mass" in data.rows.columns else None
-        cells = condense(rows, keys, width, mass) if factors is None else condense(factors, keys, width)
-        in_memory, in_tables, details = FactorDesign, CellFactors, (width,)
+        mass = F.col("mass") if factors is None and "mass" in data.rows.columns else None
+        rows = rows if factors is None else factors
+        cells = condense(memberships(rows, group_types), cell_keys(learner), layout.width, mass)
+        in_memory, in_tables, details = FactorDesign, CellFactors, (layout.width,)
 
-    limit = _cell_limit(rows.sparkSession, learner, width)
+    crossings = intersections(rows, group_types) if settings.needs_row_extremes else None
+    limit = 0 if settings.groups_in_tables else _cell_limit(rows.sparkSession, learner, layout)
     cells = collect_or_pin(cells, limit, 2 * MAX_FACTOR_BYTES)
     if isinstance(cells, pa.Table):
-        logger.info("Training on %r with %d features in %d cells.", data.spec.name, width, len(cells))
-        return _FewCellsTrainer(data, in_memory(learner, cells, keys, *details))
+        logger.info("Training on %r with %d features in %d cells.", data.spec.name, layout.width, len(cells))
+        return _FewCellsTrainer(data, in_memory(learner, cells, group_types, *details), crossings)
     logger.info("%r has over %d cells, so its weights are kept in tables.", data.spec.name, limit)
-    return _ManyCellsTrainer(data, in_tables(learner, cells, keys, *details))
+    return _ManyCellsTrainer(data, in_tables(learner, cells, group_types, *details), crossings)
 
 
 def warn_if_infeasible(game: AnyGame) -> None:

@@ -92,3 +92,16 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def count_actions(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many queries some work runs. One of them takes a job for each of its shuffles."""
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+    before = last_query()
+    work()
+    return last_query() - before - 1

@@ -55,8 +55,9 @@ def test_condensed_factors_keep_every_sum_of_products(spark, table, monkeypatch)
 
 def test_blocks_hold_every_value_exactly_and_merge_identical_rows():
     features = [[1.0, 300.0, 0.5, 0.1, 1e300], [0.0, -2.0, 70000.0, 3.0, -1.0]] * 3
-    batch = pa.record_batch({"cell": [1, 0] * 3, "label": [1.0] * 6, "mass": [0.5] * 6, "features": features})
-    (block,) = blocks.unpack(blocks.pack([batch]), Basis(np.eye(6)), 2)
+    batch = pa.record_batch({"cells": [[1], [0]] * 3, "label": [1.0] * 6, "mass": [0.5] * 6, "features": features})
+    layout = blocks.DenseLayout((1,) * 5)
+    (block,) = layout.unpack(layout.pack([batch]), Basis(np.eye(6)), 2)
     assert block.terms[1:].T.tolist() == features[1::-1] and block.by_cell(block.label).tolist() == [1.5, 1.5]
 
 
@@ -171,15 +172,15 @@ def test_a_tolerance_of_zero_trains_every_epoch(spark, table, kind):
 def test_even_partitions_are_cached_in_place_and_uneven_ones_are_rebalanced(spark, monkeypatch):
     monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 100)
     rows = spark.range(0, 800, 1, 4).selectExpr(
-        "0 AS cell", "1D AS label", "1D AS mass", "array(double(id)) AS features"
+        "array(0) AS cells", "1D AS label", "1D AS mass", "array(double(id)) AS features"
     )
     for kept, is_rebalanced in (("features[0] % 4 = 0", False), ("features[0] < 200", True)):
-        with closing(passes.CachedRows(rows.where(kept), 1, (1,))) as cached:
+        with closing(passes.CachedRows(rows.where(kept), 1, blocks.DenseLayout((1,)))) as cached:
             assert ("RoundRobin" in plan_of(cached._blocks)) == is_rebalanced
 
 
 def test_network_gradients_equal_finite_differences():
-    block = blocks.Block(np.vstack([np.zeros(600), BINARY, WEIGHTS, X.T]), Basis(np.eye(4)), 1)
+    block = blocks.Block(np.zeros((1, 600)), np.vstack([BINARY, WEIGHTS, X.T]), Basis(np.eye(4)), 1)
     layers = [DICE.normal(size=shape) / 2 for shape in [(4, 4), (3, 5), (1, 4)]]
     tallies, *gradients = network._gradients(layers, np.ones(1), block)
     for layer, gradient in zip(layers, gradients):

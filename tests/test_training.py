@@ -26,10 +26,10 @@ from evenhand import (
     train_resumably,
 )
 from evenhand.functions.losses import LOG
-from evenhand.learners import passes
+from evenhand.learners import blocks, passes
 from evenhand.operators import history
 from evenhand.plans.bounded import SMALL_ROWS_SETTING
-from evenhand.training import paged_rows, trainer
+from evenhand.training import routed_rows, trainer
 from evenhand.training.sampled import sample_groups
 from tests import brute_force
 from tests.helpers import as_pandas, assert_same_rows, count_jobs, setting
@@ -158,8 +158,9 @@ def test_weights_in_memory_and_in_tables_both_equal_brute_force(spark, people, t
 
 
 @pytest.fixture
-def many_pages(monkeypatch):
-    monkeypatch.setattr(paged_rows, "CELLS_PER_PAGE", 4)
+def many_blocks(monkeypatch):
+    monkeypatch.setattr(routed_rows, "ROUTES_PER_LANE", 2)
+    monkeypatch.setattr(blocks, "_ROWS_PER_BLOCK", 40)
     monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 700)
 
 
@@ -175,7 +176,7 @@ def in_memory_and_in_tables(spark, action):
     return in_tables
 
 
-def test_the_penalty_counts_in_the_loss_on_both_sides_of_the_cell_limit(spark, people, table, many_pages):
+def test_the_penalty_counts_in_the_loss_on_both_sides_of_the_cell_limit(spark, people, table, many_blocks):
     settings = RunSettings(Logistic("l2", 10.0, penalty_in_loss=True), LOG.name, rounds=2, cap=0.6)
     result = in_memory_and_in_tables(spark, partial(train, prepare(table, PASSED), settings))
     problem = brute_force.Problem.of(people[["id", "team", "site", "x", "z", "passed"]], "passed", PASSED.groups)
@@ -193,7 +194,7 @@ def test_the_penalty_counts_in_the_loss_on_both_sides_of_the_cell_limit(spark, p
 
 
 @pytest.mark.parametrize("learner", [Perceptron(max_epochs=4), Network((3,), max_epochs=4, weight_decay=0.01)])
-def test_learners_by_epochs_agree_on_both_sides_of_the_cell_limit(spark, table, many_pages, learner):
+def test_learners_by_epochs_agree_on_both_sides_of_the_cell_limit(spark, table, many_blocks, learner):
     data = prepare(table, replace(PASSED, features=("team", "x"), groups_as_features=True))
     in_memory_and_in_tables(spark, partial(train, data, RunSettings(learner, "0/1 Loss", rounds=2)))
 
@@ -224,7 +225,7 @@ def test_a_wide_category_travels_as_one_code_and_its_cells_stay_in_memory(spark)
         "id", "id % 40 AS team", "string(id % 600) AS code", "int(id % 600 % 7 < 3) AS y"
     )
     data = prepare(rows, DatasetSpec("wide", "y", ("team",), ("id",)))
-    assert data.encoding.spans == (600,) and trainer._cell_limit(spark, Logistic(), 4096) > 200
+    assert data.encoding.spans == (600,) and trainer._cell_limit(spark, Logistic(), blocks.DenseLayout((4096,))) > 200
     result = train(data, RunSettings(PairedRegression(), "0/1 Loss", rounds=1))
     assert not result.history.inputFiles() and result.runs.first().worst_group_error == 0
 
