@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from evenhand.llm import arrays
-from evenhand.llm.edit_search import EditSearch, Normaliser, WordSearch
+from evenhand.llm.edit_search import EditSearch, Normaliser
 from evenhand.llm.frames import attach, bound_batches, digest, spare_name
 from evenhand.llm.ledger import Ledger
 from evenhand.llm.scratch import Scratch, store
@@ -20,15 +20,13 @@ SEARCH_CHUNK_BYTES = 1 << 20
 _LEAKS = "array<struct<item_id long, distance int, end int>>"
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20, block_chars: int = 1 << 20
-) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, block_chars: int = 1 << 20) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark`` (item_id, text) that a text holds with few enough edits.
 
     Case and all but letters and digits are ignored, and then an item of n characters may have ``error_rate * n``
     insertions, deletions and substitutions, rounded down. Every such item is found. A leak has the ``item_id``, the
-    least ``distance``, and the code point at which that match ends. Items shorter than ``min_chars`` resemble
-    parts of other words by chance, so a text must hold them without edits and as whole words.
+    least ``distance``, and the code point at which that match ends. Starting or ending inside a word counts as an
+    edit, so an item that is too short to have any must stand as whole words.
 
     The items travel to the documents in blocks of ``block_chars``, exceeded by less than one item, and each block
     takes one scan. A text or item that is null, or has no letter or digit, holds nothing. Rows are judged one by
@@ -41,7 +39,7 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(text.isNotNull()).distinct()
 
     def leaks_of(block: DataFrame) -> Column:
-        return _leaks(text, [tuple(row) for row in block.select("item_id", "text").collect()], error_rate, min_chars)
+        return _leaks(text, [tuple(row) for row in block.select("item_id", "text").collect()], error_rate)
 
     n_chars = items.agg(F.sum(F.length(text))).first()[0] or 0
     if n_chars <= block_chars:
@@ -70,25 +68,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return find_leaks(packed, benchmark, **options).where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks(text: Column, items: list[tuple[int | None, str]], error_rate: float, min_chars: int) -> Column:
+def _leaks(text: Column, items: list[tuple[int | None, str]], error_rate: float) -> Column:
     normalise, arrow_type = Normaliser(), to_arrow_type(DataType.fromDDL(_LEAKS))
     usable = [(item_id, pattern) for item_id, item in items if (pattern := normalise(item))]
-    long = [(item_id, pattern) for item_id, pattern in usable if len(pattern) >= min_chars]
-    short = [(item_id, pattern) for item_id, pattern in usable if len(pattern) < min_chars]
 
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        indexes = [
-            (long, EditSearch([pattern for _, pattern in long], error_rate)),
-            (short, WordSearch([pattern for _, pattern in short])),
-        ]
+        index = EditSearch([pattern for _, pattern in usable], error_rate, whole_words=True)
         for texts in batches:
             found: list[list[tuple]] = [[] for _ in range(len(texts))]
             for chunk in arrays.chunks(texts, SEARCH_CHUNK_BYTES):
-                some = texts[chunk].fill_null("").to_pylist()
-                for indexed, index in indexes:
-                    for row, pattern, distance, end in index.search(some):
-                        found[chunk.start + row].append((indexed[pattern][0], distance, end))
+                for row, pattern, distance, end in index.search(texts[chunk].fill_null("").to_pylist()):
+                    found[chunk.start + row].append((usable[pattern][0], distance, end))
             yield pa.array(found, arrow_type)
 
     return leaks(text)

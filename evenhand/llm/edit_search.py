@@ -11,10 +11,9 @@ import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice, pairwise, product
+from itertools import chain, islice, pairwise
 from typing import TypeVar
 
-import ahocorasick
 import numpy as np
 
 from evenhand.llm import arrays
@@ -70,9 +69,16 @@ class Normaliser:
 
 
 class EditSearch:
-    """An index of normalised ``patterns``, each of which may differ from a text by ``error_rate`` of its length."""
+    """An index of normalised ``patterns``, each of which may differ from a text by ``error_rate`` of its length.
 
-    def __init__(self, patterns: Sequence[str], error_rate: float) -> None:
+    With ``whole_words``, a match that starts inside a word counts one edit more, and so does one that ends inside one.
+    """
+
+    def __init__(self, patterns: Sequence[str], error_rate: float, whole_words: bool = False) -> None:
+        # Only this search needs the package, so the other corpus operators work without it.
+        import ahocorasick
+
+        self._margin = " " * whole_words
         self.patterns, self.budgets = patterns, [math.floor(len(pattern) * error_rate) for pattern in patterns]
         self._normaliser = Normaliser()
         uses_of, section_masks = defaultdict(list), []
@@ -109,10 +115,10 @@ class EditSearch:
             for row, pattern, start in zip(np.searchsorted(ends, places).tolist(), patterns.tolist(), starts.tolist()):
                 starts_of[row, pattern].add(start)
 
-        origins = np.flatnonzero(remains) if starts_of else None
+        origins, padded = np.flatnonzero(remains) if starts_of else None, self._margin + joined
         for (row, pattern), starts in sorted(starts_of.items()):
             first = int(ends[row - 1]) + 1 if row else 0
-            distance, end = self._best_match(joined, first, int(ends[row]), pattern, sorted(starts))
+            distance, end = self._best_match(padded, first, int(ends[row]), pattern, sorted(starts))
             if distance <= self.budgets[pattern]:
                 yield row, pattern, distance, int(origins[end] - (origins[first - 1] if row else -1))
 
@@ -136,49 +142,22 @@ class EditSearch:
 
     def _best_match(self, text: str, first: int, end: int, number: int, starts: list[int]) -> tuple[int, int]:
         """The least distance and its last position. Windows that overlap are merged, so no character is read twice."""
-        pattern, budget = self.patterns[number], self.budgets[number]
+        margin, budget = len(self._margin), self.budgets[number]
+        pattern = self._margin + self.patterns[number] + self._margin
         windows: list[list[int]] = []
         for start in starts:
-            low, high = max(start - budget, first), min(start + len(pattern) + budget, end)
+            low, high = max(start - budget, first), min(start + len(pattern) + budget, end + 2 * margin)
             if windows and low <= windows[-1][1]:
                 windows[-1][1] = high
             else:
                 windows.append([low, high])
         masks = _position_masks(pattern)
-        return min(
+        masks["\n"] = masks[" "]
+        distance, last = min(
             min(zip(myers(map(masks.__getitem__, text[low:high]), len(pattern)), range(low, high)))
             for low, high in windows
         )
-
-
-class WordSearch:
-    """An index of normalised ``patterns`` that a text must hold exactly, and as whole words."""
-
-    def __init__(self, patterns: Sequence[str]) -> None:
-        self.patterns, self._normaliser = patterns, Normaliser()
-        numbers_of = defaultdict(list)
-        for number, pattern in enumerate(patterns):
-            numbers_of[pattern].append(number)
-        self._numbers = list(numbers_of.values())
-        self._phrases = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for (phrase, pattern), before, after in product(enumerate(numbers_of), " \n", " \n"):
-            self._phrases.add_word(before + pattern + after, phrase)
-        self._phrases.make_automaton()
-
-    def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int]]:
-        """The same as :meth:`EditSearch.search`, where every distance is 0."""
-        if not self.patterns:
-            return
-        points, remains = self._normaliser.fold(texts)
-        joined, origins, first = "\n" + _as_text(points), np.flatnonzero(remains), 0
-        for row, end in enumerate(np.flatnonzero(points == _SEPARATOR).tolist()):
-            last_of: dict[int, int] = {}
-            for place, phrase in self._phrases.iter(joined[first : end + 2]):
-                last_of.setdefault(phrase, first + place - 2)
-            for phrase, last in last_of.items():
-                for number in self._numbers[phrase]:
-                    yield row, number, 0, int(origins[last] - (origins[first - 1] if row else -1))
-            first = end + 1
+        return distance, last - margin * (1 + text[last].isspace())
 
 
 def _position_masks(letters: Iterable[object]) -> dict[object, int]:

@@ -26,12 +26,13 @@ def least_distance(pattern, text):
     return int(row.min())
 
 
-def brute_force(texts, patterns, error_rate):
+def brute_force(texts, patterns, error_rate, edge=" "):
     return {
         (row, number, distance)
         for row, text in enumerate(texts)
         for number, pattern in enumerate(patterns)
-        if (distance := least_distance(pattern, normalised(text))) <= int(len(pattern) * error_rate)
+        for distance in [least_distance(edge + pattern + edge, edge + normalised(text) + edge)]
+        if distance <= int(len(pattern) * error_rate)
     }
 
 
@@ -48,10 +49,11 @@ def garbled(rng, text, count):
     st.lists(st.text("abÉ, ", max_size=60), min_size=1, max_size=4),
     st.lists(st.text("abé", min_size=1, max_size=24), max_size=4),
     st.sampled_from([0, 0.1, 0.3, 0.5]),
+    st.booleans(),
 )
-def test_the_search_equals_the_dynamic_programme(texts, patterns, error_rate):
-    found = {match[:3] for match in EditSearch(patterns, error_rate).search(texts)}
-    assert found == brute_force(texts, patterns, error_rate)
+def test_the_search_equals_the_dynamic_programme(texts, patterns, error_rate, whole_words):
+    found = {match[:3] for match in EditSearch(patterns, error_rate, whole_words).search(texts)}
+    assert found == brute_force(texts, patterns, error_rate, " " * whole_words)
 
 
 @pytest.mark.parametrize("error_rate, block_chars", [(0.1, 1 << 20), (0.1, 400), (0.01, 1 << 20)])
@@ -73,17 +75,19 @@ def test_leaks_around_the_budget_equal_brute_force(spark, error_rate, block_char
     assert len(texts) / 2 < len(expected) < len(texts)
 
 
-def test_short_items_are_found_exactly_and_as_whole_words(spark):
-    items = [(1, "What is 2+2?"), (2, "Oslo"), (3, "OSLO!"), (4, "?!")]
+def test_short_items_have_the_same_budget_and_parts_of_words_count_against_it(spark):
+    items = [(1, "What is 2+2?"), (2, "Oslo"), (3, "OSLO!"), (4, "?!"), (5, "Name a prime number")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = {
         "Oslo": [(2, 0, 4), (3, 0, 4)],
         "So -- WHAT is 2 + 2? What is 2+2?": [(1, 0, 19)],
-        "Czechoslovakia, or somewhat is 2+2, or what is 2+22, or what is 2+3": [],
+        "Czechoslovakia, or somewhat is 2+22, or what is 3+3": [],
         "what is": [],
         "2+2": [],
         "  ...to Oslo.": [(2, 0, 12), (3, 0, 12)],
         None: [],
+        "What is 2+3?": [(1, 1, 11)],
+        "Now name a prima number.": [(5, 1, 23)],
     }
     docs = documents(spark, enumerate(expected)).coalesce(1).sortWithinPartitions("doc_id")
     assert {row.text: list(map(tuple, row.leaks)) for row in find_leaks(docs, benchmark).collect()} == expected
