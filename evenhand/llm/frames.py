@@ -50,12 +50,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def count_below(bounds: Column, length: int, value: Column) -> Column:
+def count_below(bounds: Column, length: int, value: Column, or_equal: bool = False) -> Column:
     """How many of the ``length`` ascending ``bounds`` are less than ``value``, by binary search. Null gives 0."""
+
+    def advance(found: Column, step: Column) -> Column:
+        bound = F.get(bounds, found + step - 1)
+        return found + F.when(bound <= value if or_equal else bound < value, step).otherwise(0)
+
     steps = constant([1 << bit for bit in reversed(range(length.bit_length()))], "array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: found + F.when(F.get(bounds, found + step - 1) < value, step).otherwise(0)
-    )
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def spare_name(table: DataFrame, stem: str) -> str:

@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -21,8 +21,6 @@ from evenhand.plans.running import running_sums
 ROW_OVERHEAD = 8
 MAX_CURVE_BITS = 36
 MAX_AXIS_BITS = 16
-# The cuts of a text dimension keep this many characters, which bounds their size.
-CUT_LENGTH = 256
 _KEY_BITS = 52
 
 
@@ -32,7 +30,12 @@ def stored_size() -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, dimensions: Sequence[str], n_shards: int, size: Column | None = None, bits: int = 8
+    docs: DataFrame,
+    dimensions: Sequence[str],
+    n_shards: int,
+    size: Column | None = None,
+    bits: int = 8,
+    ticket: Column | None = None,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard``, and ``slot``, a row's place in its shard from 0 without gaps.
 
@@ -40,9 +43,10 @@ def assign_shards(
     of their cells, and that order is cut into runs of equal total ``size``, to within one row. By default that is
     :func:`stored_size`; a constant gives equal counts. A null or smaller size counts as 1.
 
-    Nulls come first in a dimension. Rows that tie on the curve are ordered by a hash of ``doc_id``, so a crowded
-    cell spreads over tasks and shards. Every row gets a slot, repeated ones and those without an id too. With
-    fewer rows than shards, or a row larger than a shard, some shards stay empty.
+    Nulls come first in a dimension, and texts are compared whole. Rows that tie on the curve are ordered by a random
+    ``ticket``, by default a hash of ``doc_id`` or else of the size, so a crowded cell spreads over tasks and shards.
+    Every row gets a slot, repeated ones and those without an id too. With fewer rows than shards, or a row larger
+    than a shard, some shards stay empty, and an empty table gives no rows.
     """
     if n_shards < 1 or not 0 < bits <= MAX_AXIS_BITS or not 0 < bits * len(dimensions) <= MAX_CURVE_BITS:
         raise ValueError(
@@ -57,11 +61,13 @@ def assign_shards(
 
     cells = run_together(spark, [partial(_quantised, docs, name, bits) for name in dimensions])
     ties = 1 << (_KEY_BITS - bits * len(dimensions))
+    size = F.greatest(stored_size() if size is None else size.cast("long"), F.lit(1))
     rows = docs.select(
         F.struct("*").alias("row"),
         curve_index(*cells).alias("curve_index"),
-        F.greatest(stored_size() if size is None else size.cast("long"), F.lit(1)).alias("size"),
-    ).withColumn("key", F.col("curve_index") * ties + F.pmod(F.xxhash64("row.doc_id"), F.lit(ties)))
+        size.alias("size"),
+        F.pmod(F.xxhash64(F.coalesce("doc_id", size)) if ticket is None else ticket, F.lit(ties)).alias("key"),
+    ).withColumn("key", F.col("curve_index") * ties + F.col("key"))
 
     with Scratch(spark, "shards") as scratch:
         entries = scratch.store(rows.select("key", "size"))
@@ -110,18 +116,31 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 def _quantised(docs: DataFrame, name: str, bits: int) -> Column:
     """A dimension's cell: the share of all rows before the middle of its value's rows, scaled to ``bits``."""
     data_type = docs.select(column(name)).schema[0].dataType
-    value = F.substring(column(name), 1, CUT_LENGTH) if isinstance(data_type, StringType) else column(name)
+    value = column(name)
     counts = docs.groupBy(value.alias("value")).agg(F.count("*").alias("n_rows")).withColumn("dimension", F.lit(name))
     n_values, n_rows = counts.agg(F.count("*"), F.sum("n_rows")).first()
     cell = F.floor((F.col("through") - F.col("n_rows") / 2) / (n_rows or 1) * (1 << bits))
-    cuts = F.sort_array(F.collect_list(F.struct("cell", "value")))
-    cells, highest = (
+    start = _shortest_above(F.col("before"), F.col("lowest")) if isinstance(data_type, StringType) else F.col("lowest")
+    cuts = F.sort_array(F.collect_list(F.struct("cell", "start")))
+    cells, starts = (
         running_sums(counts, ["dimension"], "value", {"through": F.col("n_rows")}, n_values)
         .where(F.col("value").isNotNull())
-        .groupBy(cell.alias("cell"))
-        .agg(F.max("value").alias("value"))
-        .agg(cuts["cell"], F.to_json(cuts["value"]))
+        .groupBy("dimension", cell.alias("cell"))
+        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
+        .withColumn("before", F.lag("highest").over(Window.partitionBy("dimension").orderBy("cell")))
+        .withColumn("start", start)
+        .agg(cuts["cell"], F.to_json(cuts["start"]))
         .first()
     )
-    place = count_below(F.from_json(F.lit(highest), ArrayType(data_type)), len(cells), value)
-    return F.when(value.isNull(), 0).otherwise(constant([*cells, (1 << bits) - 1], "array<int>")[place])
+    n_started = count_below(F.from_json(F.lit(starts), ArrayType(data_type)), len(cells), value, or_equal=True)
+    return constant([0, *cells], "array<int>")[n_started]
+
+
+def _shortest_above(lower: Column, text: Column) -> Column:
+    """The shortest start of a text that still sorts above a lower one. It separates the two as well as the whole."""
+
+    def extend(common: Column, step: Column) -> Column:
+        return common + F.when(F.left(lower, common + step) == F.left(text, common + step), step).otherwise(0)
+
+    steps = constant([1 << bit for bit in reversed(range(30))], "array<int>")
+    return F.left(text, F.aggregate(steps, F.lit(0), extend) + 1)

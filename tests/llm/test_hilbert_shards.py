@@ -74,5 +74,11 @@ def test_nulls_ties_repeated_rows_long_texts_and_clashing_columns(spark):
     assert (table[["key", "row", "range", "size"]] == "clutter").all(axis=None)
 
 
+def test_values_that_differ_only_after_a_long_common_start_get_shards_of_their_own(spark):
+    docs = spark.range(800).selectExpr("id AS doc_id", "repeat('é', 3000) || (id % 8) || repeat('z', 900) AS path")
+    pairs = assign_shards(docs, ["path"], 8, size=F.lit(1)).selectExpr("doc_id % 8", "shard").distinct()
+    assert sorted(pairs.collect()) == [(number, number) for number in range(8)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert assign_shards(documents(spark, [], source=[]), ["source"], 24).collect() == []
