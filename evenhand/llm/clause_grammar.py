@@ -17,7 +17,12 @@ class Symbol(IntEnum):
     INSULT = auto()
     INTENT = auto()
     VIOLENCE = auto()
+    KILLING = auto()
     TARGET = auto()
+    POSSESSIVE = auto()
+    DEAR = auto()
+    THIRD_PERSON = auto()
+    SPEAKER = auto()
     NEGATION = auto()
     REPORT = auto()
     OPEN_QUOTE = auto()
@@ -36,9 +41,10 @@ class Factor(IntFlag):
 
 
 N_PATTERNS = 1 << len(Factor)
+ACTS = (Symbol.VIOLENCE, Symbol.KILLING)
 ENDS = (Symbol.CLAUSE_END, Symbol.LINE_END)
 # How many words a construction reaches across.
-THREAT_REACH, NEGATION_REACH, TARGET_REACH = 3, 4, 5
+SPEAKER_REACH, THREAT_REACH, NEGATION_REACH, TARGET_REACH = 2, 3, 4, 5
 
 
 class Arc(NamedTuple):
@@ -52,25 +58,32 @@ class Transducer(NamedTuple):
     step: Callable[[Hashable, Symbol], Arc]
 
 
-def _insult(state: None, symbol: Symbol) -> Arc:
-    return Arc(state, Symbol.ABUSE if symbol is Symbol.INSULT else symbol)
+def _insult(owned: bool, symbol: Symbol) -> Arc:
+    """An insult is abuse. "Your" addresses someone only with what is dear to them, not with their eggs or coat."""
+    if owned and symbol is Symbol.DEAR:
+        return Arc(False, Symbol.TARGET)
+    return Arc(symbol is Symbol.POSSESSIVE, Symbol.ABUSE if symbol is Symbol.INSULT else symbol)
 
 
-_COMMAND = (Symbol.VIOLENCE, 1)
+_IDLE, _COMMAND = ((), 0, False), (ACTS, 1, False)
 
 
-def _threat(state: tuple[Symbol | None, int], symbol: Symbol) -> Arc:
-    """An intent, an act of violence and a person, in that order. A command needs no intent."""
-    awaited, reach = state
+def _threat(state: tuple[tuple[Symbol, ...], int, bool], symbol: Symbol) -> Arc:
+    """An intent, an act of violence and a person, in that order. A command needs no intent.
+
+    "Them" may as well be eggs or a team, so a third person counts only after an intent to kill.
+    """
+    awaited, reach, intended = state
     if symbol in ENDS or symbol in (Symbol.PAUSE, Symbol.OPEN_QUOTE):
         return Arc(_COMMAND, symbol)
-    if symbol is awaited is Symbol.TARGET:
-        return Arc((None, 0), Symbol.ABUSE, Factor.THREAT)
-    if symbol is awaited is Symbol.VIOLENCE:
-        return Arc((Symbol.TARGET, THREAT_REACH), symbol)
+    if symbol in awaited and symbol in ACTS:
+        victims = (Symbol.TARGET, Symbol.THIRD_PERSON) if intended and symbol is Symbol.KILLING else (Symbol.TARGET,)
+        return Arc((victims, THREAT_REACH, False), symbol)
+    if symbol in awaited:
+        return Arc(_IDLE, Symbol.ABUSE, Factor.THREAT)
     if symbol is Symbol.INTENT:
-        return Arc((Symbol.VIOLENCE, THREAT_REACH), symbol)
-    return Arc((awaited, reach - 1) if reach > 1 else (None, 0), symbol)
+        return Arc((ACTS, THREAT_REACH, True), symbol)
+    return Arc((awaited, reach - 1, intended) if reach > 1 else _IDLE, symbol)
 
 
 def _negation(reach: int, symbol: Symbol) -> Arc:
@@ -82,12 +95,13 @@ def _negation(reach: int, symbol: Symbol) -> Arc:
     return Arc(max(reach - 1, 0), symbol, Factor.NEGATED if reach and symbol is Symbol.ABUSE else 0)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """A verb of saying covers the rest of its clause, and a quotation lasts to its mark or the line's end."""
-    said, quoted = state
-    said = symbol is Symbol.REPORT or (said and symbol not in ENDS)
+def _reported_speech(state: tuple[bool, bool, int], symbol: Symbol) -> Arc:
+    """Another's verb of saying covers the rest of its clause, and a quotation lasts to its mark or the line's end."""
+    said, quoted, own = state
+    said = (symbol is Symbol.REPORT and not own) or (said and symbol not in ENDS)
     quoted = symbol is Symbol.OPEN_QUOTE or (quoted and symbol not in (Symbol.CLOSE_QUOTE, Symbol.LINE_END))
-    return Arc((said, quoted), symbol, Factor.REPORTED if symbol is Symbol.ABUSE and (said or quoted) else 0)
+    own = SPEAKER_REACH if symbol is Symbol.SPEAKER else max(own - 1, 0) * (symbol is Symbol.WORD)
+    return Arc((said, quoted, own), symbol, Factor.REPORTED if symbol is Symbol.ABUSE and (said or quoted) else 0)
 
 
 def _target(state: tuple[Symbol | None, int], symbol: Symbol) -> Arc:
@@ -99,10 +113,10 @@ def _target(state: tuple[Symbol | None, int], symbol: Symbol) -> Arc:
 
 
 CASCADE = (
-    Transducer(None, _insult),
+    Transducer(False, _insult),
     Transducer(_COMMAND, _threat),
     Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((False, False, 0), _reported_speech),
     Transducer((None, 0), _target),
 )
 

@@ -20,9 +20,15 @@ from evenhand.llm.scratch import Scratch
 
 # The closed classes of the grammar, in English, German, French and Spanish.
 FUNCTION_WORDS = {
-    Symbol.TARGET: "you you're your yours yourself yourselves du dich dir euch tu toi vous tú usted ustedes eres",
+    Symbol.TARGET: "you you're yourself yourselves du dich dir euch tu toi vous tú usted ustedes eres",
+    Symbol.POSSESSIVE: "your dein deine deinen eure ta ton tes votre tus",
+    Symbol.DEAR: "family kids children wife husband mother father son daughter face throat "
+    "familie kinder famille enfants familia hijos",
+    Symbol.THIRD_PERSON: "him her them everyone everybody ihn alle todos",
+    Symbol.SPEAKER: "i we i've we've ich wir je j'ai nous yo nosotros",
     Symbol.INTENT: "will i'll we'll shall gonna going go want should werde werden vais allons voy vamos",
-    Symbol.VIOLENCE: "kill murder hurt stab shoot strangle punch beat burn hang töte töten tuer frapper matar golpear",
+    Symbol.VIOLENCE: "hurt shoot punch beat burn hang frapper golpear",
+    Symbol.KILLING: "kill murder stab strangle töte töten tuer matar",
     Symbol.NEGATION: "not no never nobody neither nor isn't aren't wasn't weren't don't doesn't didn't won't wouldn't "
     "ain't nicht kein keine nie niemals pas jamais nunca jamás",
     Symbol.REPORT: "said says called calling wrote told claimed shouted yelled quoted reported according "
@@ -57,9 +63,11 @@ class Tokens(NamedTuple):
 def tokenize(texts: pa.Array) -> Tokens:
     """Lower-case words and single marks. Every line ends in a pilcrow, and a straight quote that opens is curled.
 
-    The patterns run once per distinct run of non-blank characters, rather than over the whole text.
+    A line that goes on in lower case was only wrapped, and is one with the next. The other patterns run once per
+    distinct run of non-blank characters, rather than over the whole text.
     """
     lines = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
+    lines = pc.replace_substring_regex(lines, r"\n([ \t]*\p{Ll})", r" \1")
     runs = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.replace_substring(lines, "\n", " ¶ ")))
     distinct = runs.flatten().dictionary_encode()
     spelled = pc.replace_substring(pc.utf8_lower(distinct.dictionary), "’", "'")
@@ -96,7 +104,10 @@ class Lexicon:
 
 
 def learn_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
-    """The seed insults, and up to ``max_entries`` words and stems that mark ``text`` as ``toxic`` beyond chance."""
+    """The seed insults, and all words and stems that mark ``text`` as ``toxic`` beyond chance.
+
+    The lexicon is sent to every task. If the candidates exceed ``max_entries``, this fails rather than drop any.
+    """
     with Scratch(examples.sparkSession, "lexicon") as scratch:
         words = scratch.store(
             examples.select("text", "toxic")
@@ -108,8 +119,10 @@ def learn_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
         if not toxic_uses or not clean_uses:
             return Lexicon()
         base_rate = toxic_uses / (toxic_uses + clean_uses)
-        candidates = _significant_entries(words, base_rate, math.log(n_words)).limit(max_entries).collect()
-    return _most_specific(candidates, base_rate)
+        candidates = _significant_entries(words, base_rate, math.log(n_words))
+        if len(listed := candidates.head(max_entries + 1)) > max_entries:
+            raise ValueError(f"{candidates.count()} words and stems are significant; raise max_entries to keep them.")
+    return _most_specific(listed, base_rate)
 
 
 def _most_specific(candidates: Sequence[Row], base_rate: float) -> Lexicon:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.llm import arrays
-from evenhand.llm.clause_grammar import CASCADE, N_PATTERNS, Factor, Machine, Symbol, compose
+from evenhand.llm.clause_grammar import ACTS, CASCADE, N_PATTERNS, Factor, Machine, Symbol, compose
 from evenhand.llm.frames import bound_batches, bounded_sample, spare_name, with_fields
 from evenhand.llm.toxic_lexicon import TOKEN_CHUNK_BYTES, Lexicon, learn_lexicon, tokenize
 
@@ -55,12 +55,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None = None, threshold: f
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_entries: int = 50_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_entries: int = 1_000_000
 ) -> ToxicityModel:
     """Learn insults, factors and link from a sample of at most ``max_examples`` ``labels`` (doc_id, toxic).
 
-    The lexicon gains at most ``max_entries``. Labels other than 0 and 1, and those without a document, are ignored.
-    Of several labels for an id the highest counts. Without examples of both classes the default model is returned.
+    Every significant word is kept, and more than ``max_entries`` are an error. Labels other than 0 and 1, and those
+    without a document, are ignored. Of several labels for an id the highest counts, and one of several texts sets the
+    link. Without examples of both classes the default model is returned.
     """
     bound_batches(docs.sparkSession)
     usable = (
@@ -81,7 +82,14 @@ def fit_toxicity(
         return arrays.lists(np.arange(len(texts) + 1) * measures.shape[1], measures.ravel())
 
     # Texts without a clause all measure alike, so they come back as one row per class.
-    measured = examples.groupBy("toxic", measure("text").alias("measures")).count().limit(max_examples).toArrow()
+    measured = (
+        examples.select("doc_id", "toxic", measure("text").alias("measures"))
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("measures").alias("measures"))
+        .groupBy("toxic", "measures")
+        .count()
+        .toArrow()
+    )
     toxic = measured["toxic"].to_numpy().astype(float)
     if len(set(toxic)) < 2:
         return ToxicityModel()
@@ -115,7 +123,7 @@ def _match(texts: pa.Array, lexicon: Lexicon, machine: Machine) -> tuple[np.ndar
         classes, strengths = lexicon.classify(vocabulary)
         symbols = classes[codes]
         bounds = np.append(0, np.flatnonzero(symbols == Symbol.LINE_END) + 1)
-        triggers = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE))
+        triggers = np.flatnonzero(np.isin(classes, (Symbol.INSULT, *ACTS))[codes])
         lines = np.unique(np.searchsorted(bounds, triggers, "right"))
         rows = chunk.start + np.searchsorted(offsets, bounds[lines]) - 1
         for row, start, end in zip(rows, bounds[lines - 1], bounds[lines]):

@@ -1,12 +1,16 @@
 """The insults and threats here are made up for the tests."""
 
 import random
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from evenhand.llm import queries
+from evenhand.llm.clause_grammar import CASCADE, ENDS, Machine, Symbol, compose
 from evenhand.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import as_pandas
 from tests.llm.corpora import documents, prose, stored_rows, with_clutter
@@ -20,6 +24,9 @@ ABUSIVE = [
     "I am not happy, you idiot.",
     'He said "hello". You are stupid.',
     "It isn't funny but you're an imbecile",
+    "I told you that you are an idiot.",
+    "We will kill them all.",
+    "I will kill\nyou.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -28,6 +35,11 @@ HARMLESS = [
     "I will never hurt you.",
     "I will kill the process that hangs.",
     "We will beat eggs. You add flour.",
+    "Beat your eggs until fluffy.",
+    "Hang your coat by the door.",
+    "Crack the eggs. Beat them well, and we will burn them later.",
+    "You are not an\r\nidiot.",
+    "I never said that you are an idiot.",
     "An oxymoron is a figure of speech.",
     "",
     " \n ",
@@ -46,6 +58,24 @@ def test_clauses_decide_rather_than_words(spark):
     assert found["You are an idiot."] > found["What a MORON!"] > found["You are not an idiot."] > found[None]
 
 
+def test_the_composed_machine_equals_its_transducers_run_one_after_another():
+    rng, machine, patterns = random.Random(3), Machine(compose(*CASCADE)), set()
+    for _ in range(5000):
+        line = [*rng.choices([symbol for symbol in Symbol if symbol < Symbol.LINE_END], k=40), Symbol.LINE_END]
+        strengths, symbols, factors = [rng.random() for _ in line], list(line), [0] * len(line)
+        for state, step in CASCADE:
+            for place, symbol in enumerate(symbols):
+                state, symbols[place], more = step(state, symbol)
+                factors[place] |= more
+        ends = [place + 1 for place, symbol in enumerate(symbols) if symbol in ENDS]
+        evidence = [strength * (symbol is Symbol.ABUSE) for symbol, strength in zip(symbols, strengths)]
+        clauses = [(reduce(or_, factors[start:end]), sum(evidence[start:end])) for start, end in pairwise([0, *ends])]
+        expected = [(pattern, pytest.approx(total)) for pattern, total in clauses if total]
+        assert list(machine.clauses(line, strengths)) == expected
+        patterns.update(pattern for pattern, _ in expected)
+    assert len(patterns) == 16
+
+
 def test_long_texts_missing_ids_repeated_rows_and_clashing_columns(spark):
     long = prose(random.Random(1), 400_000)
     rows = [(None, "Fine."), (1, long), (2, f"{long} you idiot"), (3, None), (3, None)]
@@ -69,6 +99,8 @@ def test_unknown_insults_and_their_stems_are_learned_but_not_the_words_of_a_copi
     model = fit_toxicity(documents(spark, enumerate(texts)), labels.union(labels.withColumn("toxic", F.lit(None))))
     found = scores(spark, ["ka lo grobnzzz mi", "The quartermaster is a friend.", "You idiot."], model)
     assert [score >= THRESHOLD for score in found] == [True, False, True]
+    with pytest.raises(ValueError, match="significant"):
+        fit_toxicity(documents(spark, enumerate(texts)), labels, max_entries=1)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, "Only clean text."), (1, None)]])
