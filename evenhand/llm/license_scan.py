@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain, pairwise, product
 
@@ -23,13 +23,21 @@ from pyspark.sql import functions as F
 
 from evenhand.llm import license_templates
 from evenhand.llm.frames import bounded_sample, constant, let, text_or_empty
-from evenhand.llm.license_templates import UNKNOWN
+from evenhand.llm.license_templates import RESTRICTIONS, UNKNOWN
 from evenhand.llm.scratch import Scratch
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence. Wrapped lines stay together.
 PARAGRAPH_BREAK = r"\n(?:[ \t\r]*\n|(?<=[.!?]\r?\n))"
 # The ends of a paragraph's sentences, of its lines, and of its clauses. A name wrapped at a hyphen stays together.
 _PART_BREAKS = (r"(?<!\bv)[.!?]\s", r"(?<!-\r?)\n", r"(?<!-\r?)\n|(?<!\bv)[.!?;,|]\s|\s(?i:and|or)\s")
+# A denial, up to the end of its clause.
+_DENIAL = (
+    r"(?i)n(?:ot|['’]t|ever|o longer)\s(?:[\w.-]+[\s-])?(?:licen[cs]ed|released|available|distributed|published|covered"
+    r"|governed|subject|in the public domain)\b.*?(?=[.!?;]\s|\sbut\s|\n|\z)"
+)
+# One operand of an SPDX expression with the operator after it. The next operand gets a tag of its own in its place.
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!\A)).*?) (?:AND|OR) "
 _NOT_WORD = r"[^a-z0-9\u00c0-\u1fff]+"
 # Sampled paragraphs with one of these might be notices, so they aren't used as examples of prose.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permi[st]|public domain|distribut|proprietary|prohibited|\bunder\b"
@@ -72,11 +80,15 @@ def scan_licenses(
 
     A notice has the ``paragraph`` number from 0, the ``family``, its ``probability``, the ``similarity`` to the
     nearest template, and whether that is ``confirmed``. A paragraph has a notice for its likeliest family, and one
-    for every other that is predicted and confirmed in a sentence, line or clause of it. Every paragraph of every
-    row is classified where it is read, with no shuffle. A null or empty text has no notices.
+    for every other that is predicted and confirmed in a sentence, line or clause of it. Each licence of an SPDX
+    expression counts, a denied one doesn't, and the name of a stricter relative keeps a family from being confirmed.
+
+    Every paragraph of every row is classified where it is read, with no shuffle. A null or empty text has no notices,
+    and an empty table stays empty.
     """
     pairs = [[_pairs(_words_of(text)) for text in model.templates[family]] for family in model.families]
     template_pairs, families = constant(pairs, "array<array<array<string>>>"), constant(model.families, "array<string>")
+    vetoes = constant([RESTRICTIONS.get(family, ()) for family in model.families], "array<array<string>>")
     telling = _telling_pairs(chain.from_iterable(pairs[1:]), min_similarity)
 
     def grams_of(text: Column) -> Column:
@@ -87,10 +99,11 @@ def scan_licenses(
             probability = F.array_max(probabilities)
             family = (F.array_position(probabilities, probability) - 1).cast("int")
             fields = [number.alias("paragraph"), families[family].alias("family"), probability.alias("probability")]
+            is_allowed = F.size(F.array_intersect(vetoes[family], let(_words(text), _word_pairs))) == 0
             found = let(
                 _similarity(text, template_pairs[family]),
                 lambda share: F.struct(
-                    *fields, share.alias("similarity"), (share >= min_similarity).alias("confirmed")
+                    *fields, share.alias("similarity"), ((share >= min_similarity) & is_allowed).alias("confirmed")
                 ),
             )
             return F.when((family > 0) & (probability >= min_probability), found)
@@ -108,14 +121,16 @@ def scan_licenses(
 
     def notices_in(paragraph: Column, number: Column) -> Column:
         def gather(grams: Column) -> Column:
-            parts = F.array_distinct(F.concat(*[F.split(paragraph, pattern) for pattern in _PART_BREAKS]))
+            tagged = F.regexp_replace(paragraph, _SPDX_OPERAND, f"$1\n{_SPDX_TAG} ")
+            parts = F.array_distinct(F.concat(*[F.split(tagged, pattern) for pattern in _PART_BREAKS]))
             in_parts = F.transform(parts, lambda part: notice_in_part(part, number))
             further = F.when(F.exists(grams, lambda gram: gram.isin(*telling)), in_parts).otherwise(F.array())
             return F.array_compact(F.concat(F.array(notice(paragraph, grams, number)), further))
 
         return _best_per_family(let(grams_of(paragraph), gather))
 
-    notices = F.flatten(F.transform(F.split(text_or_empty(), PARAGRAPH_BREAK), notices_in))
+    affirmed = F.regexp_replace(text_or_empty(), _DENIAL, "not")
+    notices = F.flatten(F.transform(F.split(affirmed, PARAGRAPH_BREAK), notices_in))
     confirmed = F.filter("notices", lambda found: found.confirmed)["family"]
     return docs.withColumn("notices", notices).withColumn("licenses", F.sort_array(F.array_distinct(confirmed)))
 
@@ -233,6 +248,14 @@ def _skeletons(templates: Mapping[str, Sequence[str]]) -> list[str]:
     )
 
 
+def _held_out(texts: Sequence[str]) -> Iterator[bool]:
+    """Which templates calibrate rather than train: some whole wordings, but none that brings a word of its own."""
+    seen: set[str] = set()
+    for number, words in enumerate(map(_words_of, texts)):
+        yield number % HELD_OUT_ONE_IN == 0 and seen.issuperset(words)
+        seen.update(words)
+
+
 def _examples(docs: DataFrame, templates: Mapping[str, Sequence[str]], max_prose: int) -> DataFrame:
     """Labelled ``words``: sampled prose, and templates. Long templates lose some words, and half are set in prose."""
     paragraphs = F.split("text", PARAGRAPH_BREAK)
@@ -247,23 +270,24 @@ def _examples(docs: DataFrame, templates: Mapping[str, Sequence[str]], max_prose
             "label": label,
             "text": text,
             "n_variants": max(EXAMPLES_PER_FAMILY // len(texts), len(text) // 4, HELD_OUT_ONE_IN),
+            "held_out": held_out,
         }
         for label, texts in enumerate(templates.values())
-        for text in texts
+        for text, held_out in zip(texts, _held_out(texts))
     ]
     draw = F.xxhash64("text", "variant")
     words = _words(F.col("text"))
     varied = F.filter(words, lambda _, place: (F.size(words) < 20) | (F.pmod(F.xxhash64(draw, place), F.lit(8)) > 0))
     notices = (
         docs.sparkSession.range(0, 1, 1, 1)
-        .select(F.inline(constant(listed, "array<struct<label int, text string, n_variants int>>")))
+        .select(F.inline(constant(listed, "array<struct<label int, text string, n_variants int, held_out boolean>>")))
         .withColumn("variant", F.explode(F.sequence(F.lit(1), "n_variants")))
         .withColumn("slot", F.pmod(draw, F.lit(2 * max_prose)))
     )
-    is_held_out = F.coalesce("variant", "slot") % HELD_OUT_ONE_IN == 0
+    is_held_out = F.coalesce("held_out", F.col("slot") % HELD_OUT_ONE_IN == 0)
     empty = F.array().cast("array<string>")
     in_prose = notices.join(F.broadcast(prose), "slot", "left").select(
-        "label", "variant", "slot", F.concat(F.coalesce("prose", empty), varied).alias("words")
+        "label", "held_out", "slot", F.concat(F.coalesce("prose", empty), varied).alias("words")
     )
     plain = prose.select(F.lit(0).alias("label"), "slot", F.col("prose").alias("words"))
     return in_prose.unionByName(plain, allowMissingColumns=True).withColumn("held_out", is_held_out)
@@ -285,4 +309,4 @@ def _calibrate(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
         .orderBy("loss", "temperature", "bias")
         .first()
     )
-    return replace(model, temperature=best.temperature, unknown_bias=best.bias)
+    return replace(model, temperature=best.temperature, unknown_bias=best.bias) if best else model

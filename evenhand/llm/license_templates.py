@@ -18,6 +18,25 @@ PHRASINGS = (
     "License: {}",
 )
 
+# The conditions of the Creative Commons licences, as version 4 and as earlier ones spell them.
+CONDITIONS = {
+    "BY": ("Attribution", "Attribution"),
+    "NC": ("NonCommercial", "NonCommercial"),
+    "ND": ("NoDerivatives", "NoDerivs"),
+    "SA": ("ShareAlike", "ShareAlike"),
+}
+
+
+def _creative_commons(*variants: str) -> tuple[str, ...]:
+    """Every variant in every version, so that no version's wording speaks for one family."""
+    names = []
+    for variant in variants:
+        new, old = map("-".join, zip(*(CONDITIONS[code] for code in variant.split("-"))))
+        titles = new, f"{new} 4.0 International", f"{old} 3.0 Unported", f"{old} 2.0 Generic"
+        names += [f"CC-{variant}-4.0", f"CC {variant} 3.0", *map("a Creative Commons {} License".format, titles)]
+    return tuple(names)
+
+
 # For each family, its SPDX identifier and then the names under which it is cited.
 NAMES = {
     "MIT": ("MIT", "the MIT License", "the Expat License"),
@@ -36,16 +55,10 @@ NAMES = {
     ),
     "LGPL": ("LGPL-2.1-or-later", "the GNU LGPL", "the GNU Lesser General Public License"),
     "AGPL": ("AGPL-3.0-only", "the GNU AGPL", "the GNU Affero General Public License"),
-    "CC-BY": ("CC-BY-4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA": ("CC-BY-SA-4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike License"),
-    "CC-BY-ND": ("CC-BY-ND-4.0", "CC BY-ND 3.0", "a Creative Commons Attribution-NoDerivatives License"),
-    "CC-BY-NC": (
-        "CC-BY-NC-4.0",
-        "CC BY-NC 3.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial License",
-    ),
+    "CC-BY": _creative_commons("BY"),
+    "CC-BY-SA": _creative_commons("BY-SA"),
+    "CC-BY-ND": _creative_commons("BY-ND"),
+    "CC-BY-NC": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND"),
     "public-domain": ("CC0-1.0", "CC0", "the Unlicense", "the Creative Commons Zero public domain dedication"),
     UNKNOWN: (
         "EPL-2.0",
@@ -58,6 +71,26 @@ NAMES = {
     ),
 }
 
+# Further SPDX identifiers of some families.
+IDENTIFIERS = {
+    "BSD": ("BSD-2-Clause",),
+    "GPL": ("GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only"),
+    "LGPL": ("LGPL-2.1-only", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "AGPL": ("AGPL-3.0-or-later",),
+    "CC-BY-NC": ("CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"),
+}
+# The families whose own name also serves as an adjective.
+ADJECTIVES = ("MIT", "Apache", "BSD", "ISC", "MPL", "GPL", "LGPL", "AGPL")
+
+# Word pairs that name a stricter relative of a family. A text with one of them doesn't confirm that family.
+_NONCOMMERCIAL = ("by nc", "attribution noncommercial", "attribution non")
+_NO_DERIVATIVES = ("by nd", "attribution noderivatives", "attribution noderivs", "attribution no")
+RESTRICTIONS = {
+    "CC-BY": (*_NONCOMMERCIAL, *_NO_DERIVATIVES, "by sa", "attribution sharealike", "attribution share"),
+    "CC-BY-SA": _NONCOMMERCIAL,
+    "CC-BY-ND": _NONCOMMERCIAL,
+}
+
 # Sentences from the licences' own texts and headers. Those of the unknown class only sound like them.
 PASSAGES = {
     "MIT": (
@@ -115,7 +148,9 @@ def templates() -> dict[str, list[str]]:
     """The notices of each family, and those of the unknown class."""
     notices = {
         family: [
-            f"SPDX-License-Identifier: {names[0]}", *(phrasing.format(name) for name in names for phrasing in PHRASINGS)
+            *(f"SPDX-License-Identifier: {name}" for name in (names[0], *IDENTIFIERS.get(family, ()))),
+            *([f"{family} licensed.", f"This code is {family} licensed."] if family in ADJECTIVES else []),
+            *(phrasing.format(name) for name in names for phrasing in PHRASINGS),
         ]
         for family, names in NAMES.items()
     }

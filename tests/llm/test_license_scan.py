@@ -1,6 +1,9 @@
 import random
+import re
 import textwrap
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from evenhand.llm import queries
@@ -75,6 +78,36 @@ def test_a_paragraph_reports_all_its_notices_and_wrapping_adds_none(spark, model
     assert all(sorted(found.family for found in row.notices) == row.licenses for row in rows)
 
 
+def test_every_creative_commons_variant_expressions_denials_and_adjectives(spark, model):
+    families = {"": "", "-ShareAlike": "-SA", "-NoDerivatives": "-ND", "-NonCommercial": "-NC"}
+    families |= {"-NonCommercial-ShareAlike": "-NC", "-NonCommercial-NoDerivatives": "-NC"}
+    expected = {
+        f"This work is licensed under a Creative Commons Attribution{conditions} {version} License.": [f"CC-BY{code}"]
+        for conditions, code in families.items()
+        for version in ("4.0 International", "3.0 Unported", "2.5 Generic")
+    }
+    expected |= {
+        "SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only": ["Apache", "GPL"],
+        "# SPDX-License-Identifier: (MIT OR BSD-2-Clause) AND LGPL-3.0-only": ["BSD", "LGPL", "MIT"],
+        "This project is not licensed under the MIT License.": [],
+        "It isn't GPL-licensed but released under the ISC License.": ["ISC"],
+        "This code is MIT licensed.": ["MIT"],
+    }
+    rows = scan_licenses(documents(spark, enumerate(expected)), model).collect()
+    assert {row.text: row.licenses for row in rows} == expected
+
+
+def test_the_expressions_score_like_a_plain_softmax_over_the_weights(spark, model):
+    for row in scan_licenses(documents(spark, enumerate(UNSEEN)), model).collect():
+        words = re.findall("[a-z0-9]+", row.text.lower().replace("licence", "license"))
+        present = np.isin(model.vocabulary, [*words, *map(" ".join, pairwise(words))])
+        margins = (present @ np.array(model.weights) + model.intercepts) / model.temperature
+        margins[0] += model.unknown_bias
+        chances, best = np.exp(margins) / np.exp(margins).sum(), margins.argmax()
+        expected = [(model.families[best], pytest.approx(chances[best]))] if best and chances[best] >= 0.5 else []
+        assert [(found.family, found.probability) for found in row.notices[:1]] == expected
+
+
 def test_long_texts_odd_rows_and_clashing_columns(spark, model):
     long = prose(random.Random(1), 150_000)
     notice = "Released under the MIT License."
