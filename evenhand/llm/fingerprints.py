@@ -7,6 +7,7 @@ points from 0, and a null text is empty.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from evenhand.llm.frames import bound_batches
 # Three primes below 2 ** 31, each with a base above every code point. Together they give 93 bits.
 MODULI = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 BASES = (742_938_285, 1_583_458_089, 1_343_714_438)
+# After a mismatch, likeness looks this often for a span of this length at which two texts agree again.
+PROBE_STRIDE, PROBE_LENGTH = 64, 16
 
 
 def fingerprint(text: Column) -> Column:
@@ -57,8 +60,8 @@ def common_extensions(left: Column, right: Column, starts: Column) -> Column:
 def compare_versions(text: Column, *versions: Column) -> Column:
     """A struct of the text's ``fingerprint`` and of ``versions``: each one's ``fingerprint`` and ``likeness`` to it.
 
-    Likeness is the share of the longer text that lies in the common start and the common end of the two. It is
-    1 exactly for equal texts, empty ones included, and measures a text that was changed in one place.
+    Likeness is the share of the longer text that lies in the common start, the common end, and common stretches that
+    keep their distance from either. It is 1 exactly for equal texts, empty ones included.
     """
 
     def answer(hasher: Hasher, text: str, *versions: str) -> dict:
@@ -129,13 +132,25 @@ class Prefixes:
         most = min(self.length - start, other.length - other_start)
         return _longest(most, lambda length: self.agrees(other, start, other_start, length))
 
+    def _extension_back(self, other: Prefixes, end: int, other_end: int, most: int) -> int:
+        return _longest(most, lambda length: self.agrees(other, end - length, other_end - length, length))
+
     def likeness(self, other: Prefixes) -> float:
         head, longest = self.extension(other, 0, 0), self._longer(other).length
-        tail = _longest(
-            min(self.length, other.length) - head,
-            lambda length: self.agrees(other, self.length - length, other.length - length, length),
-        )
-        return (head + tail) / longest if longest else 1.0
+        tail = self._extension_back(other, self.length, other.length, min(self.length, other.length) - head)
+        between = self._shared_between(other, head, self.length - tail, other.length - tail)
+        return (head + between + tail) / longest if longest else 1.0
+
+    def _shared_between(self, other: Prefixes, first: int, end: int, other_end: int) -> int:
+        """Probe for spans that agree at the same distance from the start or from the end, and extend them both ways."""
+        shared, done, other_done = 0, first, first
+        for start, shift in product(range(first, end - PROBE_LENGTH + 1, PROBE_STRIDE), {0, other_end - end}):
+            fits = start >= done and other_done <= start + shift <= other_end - PROBE_LENGTH
+            if fits and self.agrees(other, start, start + shift, PROBE_LENGTH):
+                before = self._extension_back(other, start, start + shift, start - max(done, other_done - shift))
+                after = min(self.extension(other, start, start + shift), end - start, other_end - start - shift)
+                shared, done, other_done = shared + before + after, start + after, start + shift + after
+        return shared
 
     def _longer(self, other: Prefixes) -> Prefixes:
         return self if self.length >= other.length else other

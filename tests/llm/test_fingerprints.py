@@ -46,9 +46,11 @@ def test_a_fingerprint_is_the_length_and_polynomials_of_the_whole_text(spark):
         assert found == "".join(f"{value:08x}" for value in values)
 
 
-def test_likeness_is_the_share_in_the_common_start_and_end(spark):
+def test_likeness_is_the_share_in_common_stretches(spark):
     pairs = [("abcdef", "abcdef", 1.0), ("abcdef", "abXef", 4 / 6), ("aaaa", "aa", 0.5), ("ab", "ba", 0.0)]
     pairs += [(None, "", 1.0), ("a", None, 0.0)]
+    long = prose(random.Random(3), 1000)[:3000]
+    pairs += [(long, f"X{long[1:-1]}X", 2998 / 3000), (long, f"X{long[1:900]}XXX{long[900:-1]}X", 2998 / 3003)]
     table = spark.createDataFrame(pairs, "a string, b string, expected double")
     for expected, compared in table.select("expected", compare_versions(table.a, table.b)).collect():
         (version,) = compared.versions
