@@ -53,6 +53,7 @@ class Mix:
     sources: DataFrame
     uses: DataFrame
     n_shards: int
+    recipe: Recipe
 
     def layout(self) -> DataFrame:
         """Each use's ``shard`` and ``position``, its ``epoch`` and words ``taken``, and its input ``row``.
@@ -70,8 +71,13 @@ class Mix:
         )
 
     def texts(self) -> DataFrame:
-        """The input's rows, once per use, in the order of the layout."""
-        return self.layout().select("row.*")
+        """The input's rows, once per use, in the order of the layout. A text that the mix cuts ends with its share."""
+        if self.recipe.whole_documents:
+            return self.layout().select("row.*")
+        text, taken = F.col("row.text"), F.col("taken")
+        cut = F.regexp_substr(text, F.format_string(r"\A(?:\s*+\S++){%d}+", taken))
+        shortened = F.col("row").withField("text", F.when(taken < word_count(text), cut).otherwise(text))
+        return self.layout().select(shortened.alias("row")).select("row.*")
 
     def report(self) -> DataFrame:
         """Every document's ``size``, its ``source_size`` and ``target``, its words ``taken``, and its ``shards``."""
@@ -100,8 +106,21 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     n_shards = max(1, math.ceil((sources.agg(F.sum("wanted")).first()[0] or 0) / recipe.shard_words))
     blocks = deal_blocks(sources, n_shards, recipe.seed)
     uses = _streams(documents, sources, recipe).join(blocks.hint("merge"), ["source_number", "block"])
-    ticket = F.xxhash64(F.lit(recipe.seed), "epoch", "key").alias("ticket")
-    return Mix(docs, documents, sources, uses.select("key", "epoch", "taken", "shard", ticket), n_shards)
+    ticket = _ticket(recipe, F.col("key")).alias("ticket")
+    return Mix(docs, documents, sources, uses.select("key", "epoch", "taken", "shard", ticket), n_shards, recipe)
+
+
+def with_mixed_order(texts: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give the whole documents of a mix back what :meth:`Mix.texts` leaves out, so that later steps can keep its order.
+
+    ``epoch`` numbers a document's uses from 0, and ``ticket`` is the random number by which the mix shuffled that use.
+    """
+    epoch = F.row_number().over(Window.partitionBy(_row_key()).orderBy("doc_id")) - 1
+    return texts.withColumn("epoch", epoch).withColumn("ticket", _ticket(recipe, _row_key()))
+
+
+def _ticket(recipe: Recipe, key: Column) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), "epoch", key)
 
 
 def _row_key() -> Column:

@@ -81,6 +81,7 @@ def test_the_layout_repeats_for_any_partitioning_and_holds_whole_rows(docs):
     assert_same_rows(mix.layout().select(columns), again.layout().select(columns))
     layout = as_pandas(mix.layout().select(columns))
     assert mix.texts().columns == docs.columns and layout.shard.nunique() > 8
+    assert sorted(len(row.text.split()) for row in mix.texts().collect()) == sorted(layout.taken)
     assert (layout.taken == layout.text.str.split().str.len()).all()
     assert all(sorted(positions) == list(range(len(positions))) for _, positions in layout.groupby("shard").position)
 

@@ -1,10 +1,13 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from evenhand.llm.scratch import store
+from evenhand.plans.workspace import shared_folder
+from tests.helpers import as_pandas
 from tests.llm.corpora import documents, prose, with_clutter, with_edits
 
 
@@ -41,6 +44,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["sharding"] == kept["mixing"] and docs.select("shard").distinct().count() == 24
 
 
+def test_the_mix_survives_sharding_with_odd_rows_and_only_the_result_stays_stored(spark, tmp_path):
+    rng = random.Random(2)
+    odd = [(None, prose(rng, 40)), (None, prose(rng, 40)), (1, prose(rng, 40)), (1, prose(rng, 40)), (2, "x" * 30_000)]
+    rows = [*odd, *((doc_id, prose(rng, rng.randint(100, 300))) for doc_id in range(10, 700))]
+    sources = ["abcde"[index % 5] if index > 4 else "a" for index in range(len(rows))]
+    write_tables(spark, tmp_path, documents(spark, rows, source=sources, lang=[None] * len(rows)), None)
+    before = set(Path(shared_folder(spark)).glob("evenhand/pipeline*"))
+
+    result = as_pandas(corpus_pipeline.run(spark, str(tmp_path)).orderBy("shard", "slot"))
+    assert result[result.doc_id.isna()].text.nunique() == 2 and result[result.doc_id == 1].text.nunique() == 1
+    assert result[result.doc_id == 2].epoch.sort_values().tolist() == [0, 1]
+    assert result.epoch.sum() > 300 and (result.text == result.text.shift()).sum() <= 1
+    assert result.groupby("shard").source.nunique().median() == 5
+    assert len(set(Path(shared_folder(spark)).glob("evenhand/pipeline*")) - before) == 1
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     write_tables(spark, tmp_path, documents(spark, [], source=[], lang=[]), None)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
