@@ -1,44 +1,66 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the tables.
+Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All of them
+take texts of any length whole, carry further columns along whatever their names, and leave an empty table empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenhand.llm.decontamination import drop_contaminated
 from evenhand.llm.hilbert_shards import assign_shards
 from evenhand.llm.jaccard_join import drop_near_duplicates
-from evenhand.llm.mixing import mix_sources
-from evenhand.llm.queries import N_SHARDS, SHARD_DIMENSIONS, read_table, toxicity_model, training_recipe
-from evenhand.llm.scratch import store
+from evenhand.llm.mixing import mix_sources, with_mixed_order
+from evenhand.llm.queries import N_SHARDS, read_table, toxicity_model, training_recipe
+from evenhand.llm.scratch import Scratch, store
 from evenhand.llm.toxicity import drop_toxic
 
+# The source is no dimension, so every shard keeps the mix. The epoch is one, so a document's uses lie far apart.
+SHARD_DIMENSIONS = ("epoch", "lang", "n_chars")
+
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity grammar rejects."""
+    """Drop the documents that the toxicity grammar rejects.
+
+    Rows are judged one by one by their text alone, so null and repeated ids don't matter. Null and empty texts stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir, docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of several rows under one id, one with the smallest digest stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Rows are judged one by one, so null and repeated ids don't matter. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), error_rate=0.1)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document comes back whole, once for each time that it is used."""
+    """Bring the sources to their target weights. A document comes back whole, once for each time that it is used.
+
+    Null is a source and an id like any other. Texts without words are never used, and equal rows are one document.
+    """
     return mix_sources(docs, training_recipe(whole_documents=True)).texts()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a shard and a slot, with equal bytes per shard."""
-    return assign_shards(docs, SHARD_DIMENSIONS, N_SHARDS)
+    """Give every row a ``shard`` and a ``slot``, with equal bytes per shard, and the mix's ``epoch`` and ``ticket``.
+
+    Nulls come first on the curve, and the ticket breaks its ties. These four and ``curve_index`` replace any columns of
+    the same names.
+    """
+    ordered = with_mixed_order(docs, training_recipe(whole_documents=True))
+    return assign_shards(ordered, SHARD_DIMENSIONS, N_SHARDS, ticket=F.col("ticket"))
 
 
 STAGES = [
@@ -51,12 +73,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read again.
+    """Apply the stages to the ``documents`` table.
 
-    Null and empty texts pass the three filters, and the mix leaves them out since they have no words. Repeated rows
-    become one when duplicates are dropped. Further columns are carried along, and an empty table stays empty.
+    Each result is written to the shared folder and read again. All but the last are removed at the end.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"pipeline-{name}")
-    return docs
+    docs, (*earlier, (last_name, last_stage)) = read_table(spark, sf_dir, "documents"), STAGES
+    with Scratch(spark, "pipeline") as scratch:
+        for _, stage in earlier:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        return store(last_stage(spark, docs, sf_dir), f"pipeline-{last_name}")
