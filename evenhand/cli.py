@@ -12,8 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from evenhand.session import build_session
+from evenhand.sources.csv_records import read_csv
 from evenhand.sources.synthetic import SyntheticSpec, generate_table
-from evenhand.sources.text_files import read_cleaned, read_csv
+from evenhand.sources.text_files import read_cleaned
 from evenhand.training.experiment import Experiment, run_experiment
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from evenhand.functions import text
 from evenhand.operators.cleaning import plurality_group, recode
 from evenhand.operators.prepare import DatasetSpec
+from evenhand.plans.workspace import new_folder
 from evenhand.queries import datasets
 from evenhand.queries.outputs import output_folder
+from evenhand.sources.csv_records import read_csv, write_csv
 from evenhand.sources.fixed_layout import Field, Layout
 from evenhand.sources.headed_lines import file_layouts, read_columns, select_by_header, typed_cells
 from evenhand.sources.tables import read_table
@@ -173,3 +175,10 @@ def read_patients(spark: SparkSession, folder: str) -> DataFrame:
 def read_students(spark: SparkSession, folder: str) -> DataFrame:
     """The student files, whose text is quoted, as one table."""
     return _read_described(spark, folder, "student", datasets.GRADES, ("sex",), quoted=True)
+
+
+def read_csv_multiline_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the screenings, whose charges hold quotes and line breaks, and read the files back as unknown ones."""
+    screenings, exported = read_table(spark, folder, "screenings").drop("screened_at"), new_folder(spark, "screenings")
+    write_csv(screenings, exported, ";", records_per_file=min(screenings.count() // 4 + 1, 500_000))
+    return read_csv(spark, exported).select(*[F.col(name).cast(kind) for name, kind in screenings.dtypes])

@@ -95,3 +95,10 @@ SELECT file_id, line_no, column_no, separator, column_name,
        CASE WHEN column_type <> 'text' THEN try_cast(text_value AS DOUBLE) END AS number_value
 FROM cells WINDOW whole AS (PARTITION BY file_id, column_no)
 """
+
+READ_CSV_MULTILINE_RECORDS = """
+SELECT case_id, nullif(race, '') AS race, nullif(sex, '') AS sex, age, priors_count,
+       nullif(c_charge_degree, '') AS c_charge_degree, juv_fel_count, two_year_recid,
+       nullif(c_charge_desc, '') AS c_charge_desc
+FROM screenings
+"""

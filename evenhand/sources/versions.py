@@ -27,7 +27,7 @@ MANIFEST = "_manifest.json"
 POINTER = "_current.json"
 
 # With these options, blanks, quotes and line breaks inside values survive writing and reading back.
-_LOSSLESS_CSV = {
+LOSSLESS_CSV = {
     "format": "csv",
     "header": True,
     "escape": '"',
@@ -107,7 +107,7 @@ class Draft(Version):
             return rows.write.parquet(self.path(name))
         header, texts = F.lit("".join(rows.columns)), columns(key for key, kind in rows.dtypes if kind == "string")
         seen, broken = Observation(), F.count_if(F.concat_ws("", header, *texts).rlike("[\r\n]"))
-        rows.observe(seen, broken.alias("broken")).write.save(self.path(name), **_LOSSLESS_CSV)
+        rows.observe(seen, broken.alias("broken")).write.save(self.path(name), **LOSSLESS_CSV)
         if not seen.get["broken"]:
             self.manifest["splittable"].append(name)
 
@@ -131,7 +131,7 @@ def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     if not _is_csv(name):
         return reader.parquet(*paths)
     splittable = all(name in version.manifest.get("splittable", ()) for version in versions)
-    return reader.load(paths, multiLine=not splittable, **_LOSSLESS_CSV, **_CSV_READING)
+    return reader.load(paths, multiLine=not splittable, **LOSSLESS_CSV, **_CSV_READING)
 
 
 @dataclass(frozen=True)

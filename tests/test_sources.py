@@ -11,10 +11,11 @@ from evenhand import DatasetSpec, DatasetStore, prepare
 from evenhand.functions import text
 from evenhand.queries import files, preparation
 from evenhand.queries.outputs import OUTPUT_SETTING
+from evenhand.sources.csv_records import read_csv
 from evenhand.sources.headed_lines import typed_cells
 from evenhand.sources.synthetic import SyntheticSpec, generate_table
 from evenhand.sources.tables import read_table
-from evenhand.sources.text_files import read_cleaned, read_csv, read_lines, read_rejected, write_cleaned
+from evenhand.sources.text_files import read_cleaned, read_lines, read_rejected, write_cleaned
 from evenhand.sources.versions import Output
 from tests.helpers import as_pandas, assert_same_rows, run, setting
 
