@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import ClassVar
+from typing import Any, ClassVar
 
 import numpy as np
 
@@ -72,12 +73,57 @@ def _initial_layers(sizes: list[int], line: np.ndarray, seed: int) -> list[np.nd
     return layers
 
 
+@dataclass(frozen=True)
+class Descent:
+    """Where training stands: the ``layers``, of which the first takes a design's terms, and their ``velocities``."""
+
+    layers: list[np.ndarray]
+    velocities: list[np.ndarray]
+
+    @classmethod
+    def at_rest(cls, layers: list[np.ndarray]) -> Descent:
+        return cls(layers, [np.zeros_like(layer) for layer in layers])
+
+    def to_notes(self) -> dict[str, Any]:
+        return {name: [array.tolist() for array in arrays] for name, arrays in vars(self).items()}
+
+    @classmethod
+    def from_notes(cls, notes: Mapping[str, Any]) -> Descent:
+        return cls(**{name: list(map(np.array, arrays)) for name, arrays in notes.items()})
+
+
+class Epochs:
+    """The epochs of a network's descent on one design under one set of weights."""
+
+    def __init__(self, options: Network, design: Design, weights: np.ndarray) -> None:
+        self._options, self._basis, self.weights = options, design.basis, weights / (weights @ design.mass)
+        # Seen from the terms, decay is steep for features of small spread, so the first layer's steps are damped by it.
+        self._steepness = options.weight_decay * design.basis.matrix.T @ design.basis.matrix
+        self._damping = np.linalg.inv(np.eye(design.basis.terms) + options.learning_rate * self._steepness)
+
+    def run(self, descent: Descent) -> Passes[tuple[float, Fit, Descent]]:
+        """One pass. Returns the objective and the fit where the descent stands, and the descent a step further."""
+        options, layers = self._options, descent.layers
+        tallies, *sums = yield partial(_gradients, layers, self.weights)
+        loss, costs = read_costs(tallies)
+        restated = [self._basis.to_features(layers[0]), *layers[1:]]
+        objective = self.weights @ loss + options.weight_decay / 2 * sum(np.sum(layer**2) for layer in restated)
+        fit = Fit(Model(restated[-1][0], tuple(restated[:-1])), costs, hint=descent)
+
+        first, *later = (gradient.reshape(layer.shape) for gradient, layer in zip(sums, layers))
+        slopes = [(first + layers[0] @ self._steepness) @ self._damping]
+        slopes += [gradient + options.weight_decay * layer for gradient, layer in zip(later, layers[1:])]
+        velocities = [options.momentum * velocity + slope for velocity, slope in zip(descent.velocities, slopes)]
+        moved = [layer - options.learning_rate * velocity for layer, velocity in zip(layers, velocities)]
+        return float(objective), fit, Descent(moved, velocities)
+
+
 @dataclass(frozen=True)
 class Network(Learner):
     """ReLU layers and a logistic output, trained by full-batch gradient descent with momentum.
 
-    An epoch is one pass over all rows. Training is on standardised features, and the result is restated
-    for the raw ones.
+    An epoch is one pass over all rows, and the best epoch is kept. If the design has a journal, layers and momentum
+    are stored during the fit, and a stopped fit goes on from there to the same end.
 
     Attributes:
         hidden: The units of each hidden layer. A float is a share of the number of features.
@@ -88,6 +134,8 @@ class Network(Learner):
         tolerance: Training ends once ``patience`` epochs together gain less than this. 0 trains all epochs.
         patience: See ``tolerance``.
         seed: Decides the initial weights.
+        warm_start: Whether a round starts from the layers and momentum of the round before, rather than afresh.
+        standardize: Whether the descent is on standardised features. The result is restated for the raw ones.
     """
 
     name: ClassVar[str] = "mlp"
@@ -100,36 +148,39 @@ class Network(Learner):
     tolerance: float = 1e-4
     patience: int = 10
     seed: int = 0
+    warm_start: bool = True
+    standardize: bool = True
 
     @property
     def depends_on_scale(self) -> bool:
         return self.weight_decay > 0
 
     def basis(self, factor: np.ndarray) -> Basis:
+        if not self.standardize:
+            return Basis.identity(factor.shape[1] - 2)
         return Basis.from_factor(factor, intercept=True, decorrelate=False)
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
-        weights = weights / (weights @ design.mass)
-        features = len(design.basis.matrix) - 1
-        units = [max(1, int(size * features)) if isinstance(size, float) else size for size in self.hidden]
-        line = yield from _linear_log_odds(design, weights)
-        layers = _initial_layers([design.basis.terms - 1, *units, 1], line, self.seed)
-        velocities = [np.zeros_like(layer) for layer in layers]
-        # Seen from the terms, decay is steep for features of small spread, so the first layer's steps are damped by it.
-        steepness = self.weight_decay * design.basis.matrix.T @ design.basis.matrix
-        damping = np.linalg.inv(np.eye(design.basis.terms) + self.learning_rate * steepness)
-        best = BestSoFar(self.tolerance, self.patience)
-        for _ in range(self.max_epochs):
-            tallies, *sums = yield partial(_gradients, layers, weights)
-            loss, costs = read_costs(tallies)
-            restated = [design.basis.to_features(layers[0]), *layers[1:]]
-            penalty = self.weight_decay / 2 * sum(np.sum(layer**2) for layer in restated)
-            best.offer(weights @ loss + penalty, Fit(Model(restated[-1][0], tuple(restated[:-1])), costs))
-            if best.has_stalled:
-                break
-            first, *later = (gradient.reshape(layer.shape) for gradient, layer in zip(sums, layers))
-            slopes = [(first + layers[0] @ steepness) @ damping]
-            slopes += [gradient + self.weight_decay * layer for gradient, layer in zip(later, layers[1:])]
-            velocities = [self.momentum * velocity + slope for velocity, slope in zip(velocities, slopes)]
-            layers = [layer - self.learning_rate * velocity for layer, velocity in zip(layers, velocities)]
+        epochs, best, journal = Epochs(self, design, weights), BestSoFar(self.tolerance, self.patience), design.journal
+        if noted := journal and journal.last():
+            done, descent, best.recent = noted["epochs"], Descent.from_notes(noted["next"]), noted["recent"]
+            _, best.fit, _ = yield from epochs.run(Descent.from_notes(noted["best"]))
+        else:
+            done, descent = 0, (yield from self._start(design, epochs.weights, previous))
+        while done < self.max_epochs and not best.has_stalled:
+            objective, fit, descent = yield from epochs.run(descent)
+            best.offer(objective, fit)
+            done += 1
+            if journal and (done % journal.every == 0 or done == self.max_epochs or best.has_stalled):
+                standing = {"next": descent.to_notes(), "best": best.fit.hint.to_notes()}
+                journal.note({"epochs": done, "recent": best.recent, **standing})
         return best.fit
+
+    def _start(self, design: Design, weights: np.ndarray, previous: Fit | None) -> Passes[Descent]:
+        if self.warm_start and previous:
+            return previous.hint
+        if self.warm_start and design.journal and (noted := design.journal.preceding.last()):
+            return Descent.from_notes(noted["best"])
+        units = [max(1, int(size * design.width)) if isinstance(size, float) else size for size in self.hidden]
+        line = yield from _linear_log_odds(design, weights)
+        return Descent.at_rest(_initial_layers([design.basis.terms - 1, *units, 1], line, self.seed))

@@ -10,20 +10,20 @@ from evenhand.learners.design import Fit
 class BestSoFar:
     """Keeps the fit with the lowest loss, and notices when the last ``patience`` epochs gained under ``tolerance``.
 
-    With a tolerance of 0 that never happens.
+    With a tolerance of 0 that never happens. ``recent`` lists the lowest loss as it stood before each of those epochs,
+    and now.
     """
 
     def __init__(self, tolerance: float, patience: int) -> None:
         self.fit: Fit | None = None
+        self.recent = [math.inf]
         self._tolerance, self._patience = tolerance, patience
-        self._best_losses = [math.inf]
 
     def offer(self, loss: float, fit: Fit) -> None:
-        if loss < self._best_losses[-1]:
+        if loss < self.recent[-1]:
             self.fit = fit
-        self._best_losses.append(min(self._best_losses[-1], loss))
+        self.recent = [*self.recent, min(self.recent[-1], loss)][-self._patience - 1 :]
 
     @property
     def has_stalled(self) -> bool:
-        window = self._best_losses[-self._patience - 1 :]
-        return window[0] - window[-1] < self._tolerance
+        return self.recent[0] - self.recent[-1] < self._tolerance

@@ -43,13 +43,22 @@ def label_class() -> Column:
     return F.when(F.col("label").isin(0, 1), F.col("label").cast("int")).otherwise(-1)
 
 
-def _design(rows: DataFrame, width: int, learner: Learner) -> CellDesign:
-    if POSITIONS in rows.columns:
+def weighted_design(rows: DataFrame, width: int, learner: Learner, weight: Column) -> CellDesign:
+    """The design of rows that are all for training and all in one group. Their weights are their masses."""
+    layout, groups = SparseLayout(width) if POSITIONS in rows.columns else DenseLayout((1,) * width), [POPULATION_TYPE]
+    weighted = rows.select(
+        F.lit(TRAIN).alias("split_name"),
+        F.lit(POPULATION_VALUE).alias(POPULATION_TYPE),
+        label_class().alias("label_class"),
+        *layout.vector,
+        F.col("label").cast("double"),
+        weight.cast("double").alias("mass"),
+    )
+    if isinstance(layout, SparseLayout):
         check_takes_sparse_rows(learner)
     elif not learner.is_classifier:
-        return FactorDesign(learner, condense(rows, ["split_name"], width, F.col("mass")).toArrow(), (), width)
-    layout, groups = SparseLayout(width) if POSITIONS in rows.columns else DenseLayout((1,) * width), [POPULATION_TYPE]
-    return RowDesign(learner, tally_cells(rows, learner, groups).toArrow(), groups, rows, layout)
+        return FactorDesign(learner, condense(weighted, ["split_name"], width, F.col("mass")).toArrow(), (), width)
+    return RowDesign(learner, tally_cells(weighted, learner, groups).toArrow(), groups, weighted, layout)
 
 
 def fit(
@@ -71,15 +80,7 @@ def fit(
         return fit(signed, width, Linear(tolerance=learner.tolerance, max_passes=learner.max_passes), copies)
     if learner.takes_negative_weights:
         raise ValueError(f"The learner {learner.name!r} takes its weights by group; train it for one round instead.")
-    weighted = rows.select(
-        F.lit(TRAIN).alias("split_name"),
-        F.lit(POPULATION_VALUE).alias(POPULATION_TYPE),
-        label_class().alias("label_class"),
-        *(SparseLayout if POSITIONS in rows.columns else DenseLayout).vector,
-        F.col("label").cast("double"),
-        (weight * copies).cast("double").alias("mass"),
-    )
-    with closing(_design(weighted, width, learner)) as design:
+    with closing(weighted_design(rows, width, learner, weight * copies)) as design:
         design.journal = journal
         (found,) = design.run([learner.fit(design, np.ones(len(design.mass)))])
     totals = {kind: reported(kind, costs, design.mass, found.penalty).sum() for kind, costs in found.costs.items()}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import asdict, replace
 
+from evenhand.learners.journal import Journal
 from evenhand.operators.prepare import Prepared
 from evenhand.sources.versions import Output, Version, read_together
 from evenhand.training.result import Result, Standing, runs_table
@@ -25,7 +27,8 @@ def train_resumably(data: Prepared, settings: RunSettings, path: str, stop_after
     """Train the rounds that ``path`` doesn't hold yet, up to ``stop_after`` if given, and return all so far.
 
     A round's model, errors and weights are published together under its number, so a round is either
-    stored once or played again. ``data`` should come from a :class:`DatasetStore`, which keeps it unchanged.
+    stored once or played again. A network also stores its layers and momentum during a round, and goes on from there.
+    ``data`` should come from a :class:`DatasetStore`, which keeps it unchanged.
     """
     spark = data.rows.sparkSession
     settings = replace(settings.checked(), full_history=True)
@@ -33,12 +36,14 @@ def train_resumably(data: Prepared, settings: RunSettings, path: str, stop_after
     output = Output(spark, path)
     identity = json.dumps([asdict(data.spec), data.encoding.to_notes(), settings.to_notes()], sort_keys=True)
     stored = _stored_rounds(output, identity)
+    progress = f"{path}/progress-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
 
     with lay_out(data, settings) as trainer:
         game = trainer.new_game(0, settings)
         if stored:
             game.restore(Standing(**stored[-1].notes["standing"]), stored[-1].table("history"))
         while game.standing.goes_on_to(last_round):
+            trainer.note_progress_in(Journal(spark, progress, fit_no=game.standing.rounds_used + 1))
             stretch = trainer.advance([game], game.standing.rounds_used + 1)
             with output.publish(game.standing.rounds_used) as draft:
                 draft.write({"models": trainer.models(settings.learner, stretch.rounds), "history": stretch.history})
