@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from evenhand.learners import Linear, Logistic, Network, PairedRegression, Perceptron, fit
+from evenhand.learners import Linear, Logistic, Network, PairedRegression, PairedTrees, Perceptron, fit
 from evenhand.operators.prepare import DatasetSpec, Prepared, prepare
 from evenhand.sources.dataset_store import DatasetStore
 from evenhand.training.experiment import Experiment, run_experiment
@@ -26,6 +26,7 @@ __all__ = [
     "Logistic",
     "Network",
     "PairedRegression",
+    "PairedTrees",
     "Perceptron",
     "Prepared",
     "Result",

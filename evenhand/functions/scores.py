@@ -28,3 +28,14 @@ def hidden_outputs(features: Column, hidden_layers: Column) -> Column:
         return F.transform(layer, lambda unit: F.greatest(F.lit(0.0), unit.bias + dot(unit.weights, inputs)))
 
     return F.aggregate(hidden_layers, features, through)
+
+
+def tree_output(features: Column, nodes: Column) -> Column:
+    """The value of the leaf that a row reaches. Node k is entry k of ``nodes``, and has the children 2k and 2k + 1."""
+
+    def descend(number: Column, _: Column) -> Column:
+        node = F.element_at(nodes, number)
+        return F.coalesce(2 * number + (F.get(features, node.feature) > node.threshold).cast("int"), number)
+
+    levels = F.array_repeat(F.lit(0), F.length(F.bin(F.size(nodes))) - 1)
+    return F.element_at(nodes, F.aggregate(levels, F.lit(1), descend)).leaf_value

@@ -6,8 +6,9 @@ from evenhand.learners.logistic import Logistic
 from evenhand.learners.network import Network
 from evenhand.learners.perceptron import Perceptron
 from evenhand.learners.single import fit
+from evenhand.learners.trees import PairedTrees
 
-LEARNERS = {learner.name: learner for learner in (Linear, Logistic, PairedRegression, Perceptron, Network)}
+LEARNERS = {learner.name: learner for learner in (Linear, Logistic, PairedRegression, PairedTrees, Perceptron, Network)}
 
 __all__ = [
     "LEARNERS",
@@ -17,6 +18,7 @@ __all__ = [
     "Logistic",
     "Network",
     "PairedRegression",
+    "PairedTrees",
     "Perceptron",
     "fit",
 ]

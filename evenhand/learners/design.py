@@ -22,7 +22,7 @@ from evenhand.functions.columns import column
 from evenhand.learners.basis import Basis
 from evenhand.learners.blocks import Block, DenseLayout
 from evenhand.learners.journal import Journal
-from evenhand.learners.model import Model
+from evenhand.learners.model import Scorer
 from evenhand.learners.passes import CachedRows, Kernel, Layout, Passes, share_passes
 from evenhand.operators.groups import GROUP, memberships
 from evenhand.operators.splits import TRAIN
@@ -42,7 +42,7 @@ class Fit:
     ``penalty`` counts towards every row's log loss, see :func:`reported`. ``hint`` lets the next fit start nearby.
     """
 
-    model: Model
+    model: Scorer
     costs: Mapping[str, np.ndarray]
     penalty: float = 0.0
     hint: Any = None
@@ -155,7 +155,7 @@ class CellDesign(Design, ABC):
         super().__init__(width, self._open(learner, cells), mass, self.training, training_mass, wanted_costs)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add ``cells``, the numbers of a row's cells. The cells are few, as they were collected behind a size check."""
+        """Add ``cells``, the numbers of a row's cells. They are few, as they were collected behind a size check."""
         table = self.keys.append_column("_cell", pa.array(range(len(self.keys)), pa.int32()))
         cells, keys = rows.sparkSession.createDataFrame(table), self.keys.drop_columns("group_type").column_names
         numbers = [f"_cell_{index}" for index in range(len(self.group_types))]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,22 @@ REGRESSION_LEARNER = "linear"
 PROBABILISTIC_LEARNERS = ("logistic", "mlp")
 
 _NUMBERS = pa.list_(pa.float64())
-_LINEAR_FIELDS = [
-    ("mixture_id", pa.int64()),
-    ("round_no", pa.int32()),
-    ("learner", pa.string()),
-    ("intercept", pa.float64()),
-    ("coefficients", _NUMBERS),
-]
-_HIDDEN_FIELD = ("hidden_layers", pa.list_(pa.list_(pa.struct([("bias", pa.float64()), ("weights", _NUMBERS)]))))
+_UNIT = pa.struct({"bias": pa.float64(), "weights": _NUMBERS})
+_NODE = pa.struct({"feature": pa.int32(), **dict.fromkeys(["threshold", "row_count", "leaf_value"], pa.float64())})
+_LABEL_FIELDS = {"mixture_id": pa.int64(), "round_no": pa.int32(), "learner": pa.string()}
+_LINEAR_FIELDS = {"intercept": pa.float64(), "coefficients": _NUMBERS}
+_FIELDS_BY_LEARNER = {
+    "mlp": {**_LINEAR_FIELDS, "hidden_layers": pa.list_(pa.list_(_UNIT))},
+    "paired_trees": {"trees": pa.list_(pa.list_(_NODE))},
+}
+
+
+class Scorer(Protocol):
+    """What a learner fits: something that scores rows of features, and can be a row of a models table."""
+
+    def scores(self, features: np.ndarray) -> np.ndarray: ...
+
+    def to_row(self) -> dict[str, Any]: ...
 
 
 @dataclass(frozen=True)
@@ -54,14 +62,17 @@ class Model:
         return cls(np.array([row["intercept"], *row["coefficients"]]), hidden)
 
 
-def models_table(spark: SparkSession, learner: str, models: Iterable[tuple[int, int, Model]]) -> DataFrame:
-    """A table of (``mixture_id``, ``round_no``, model). Only networks get a ``hidden_layers`` column."""
+def listed_models(learner: str, models: Iterable[tuple[int, int, Scorer]]) -> pa.Table:
+    """One row per (``mixture_id``, ``round_no``, model). Networks add ``hidden_layers``; trees have only ``trees``."""
     rows = [
         {"mixture_id": mixture_id, "round_no": round_no, "learner": learner, **model.to_row()}
         for mixture_id, round_no, model in models
     ]
-    fields = _LINEAR_FIELDS + ([_HIDDEN_FIELD] if any(row["hidden_layers"] for row in rows) else [])
-    return local_table(spark, pa.Table.from_pylist(rows, pa.schema(fields)))
+    return pa.Table.from_pylist(rows, pa.schema(_LABEL_FIELDS | _FIELDS_BY_LEARNER.get(learner, _LINEAR_FIELDS)))
+
+
+def models_table(spark: SparkSession, learner: str, models: Iterable[tuple[int, int, Scorer]]) -> DataFrame:
+    return local_table(spark, listed_models(learner, models))
 
 
 def sigmoid(score: np.ndarray) -> np.ndarray:

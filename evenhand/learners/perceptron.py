@@ -15,6 +15,7 @@ from evenhand.learners.passes import Passes
 from evenhand.learners.plateau import BestSoFar
 
 _FIRST_STEP = 0.5
+_DIGITS = 13
 
 
 def _direction(vector: np.ndarray) -> np.ndarray:
@@ -48,7 +49,8 @@ class Perceptron(Learner):
         step, last_error = _FIRST_STEP, np.inf
         for _ in range(self.max_epochs):
             wrong, update = yield partial(_mistakes, parameters, weights)
-            error = weights @ wrong
+            # Two epochs with equal errors must tie, in whatever order those were summed.
+            error = round(weights @ wrong, _DIGITS)
             best.offer(error, Fit(Model(design.basis.to_features(parameters)), {"wrong": wrong}))
             if best.has_stalled or not update.any():
                 break

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,117 +17,83 @@ from evenhand.functions.columns import columns, with_plain_names
 from evenhand.functions.losses import Loss
 from evenhand.learners import model as numeric
 from evenhand.learners.model import PROBABILISTIC_LEARNERS, REGRESSION_LEARNER, Model
-from evenhand.operators.prepare import CODES
-from evenhand.operators.scoring import score_rows
-from evenhand.plans.bounded import collect_if_small
-from evenhand.plans.workspace import cut_lineage
-
-_SCORES_PER_SLICE = 1 << 18
-
-
-class _Mixture:
-    """One mixture's models, arranged for scoring many rows at once. They all come from one learner."""
-
-    def __init__(self, key: tuple, rows: list[dict]) -> None:
-        self.key, self.learner, self.count = key, rows[0]["learner"], len(rows)
-        self.models = [Model.from_row(row) for row in rows]
-        self.outputs = None
-        if not any(model.hidden for model in self.models):
-            self.outputs, self.models = np.array([model.output for model in self.models]), []
-
-    def means(self, features: np.ndarray, label: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
-        """The mean prediction, probability and losses of each row, with NaN for what isn't defined."""
-        if self.learner == REGRESSION_LEARNER:
-            return self._regression_means(features, label, losses)
-        step = max(1, _SCORES_PER_SLICE // self.count)
-        slices = [slice(start, start + step) for start in range(0, len(features), step)]
-        return np.hstack([self._classifier_means(features[part], label[part], losses) for part in slices])
-
-    def _regression_means(self, features: np.ndarray, label: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
-        """The mean squared error is that of the mean model plus the variance of the models' predictions."""
-        centre = self.outputs.mean(axis=0)
-        spread = np.linalg.qr(self.outputs - centre, "r") / np.sqrt(self.count)
-        prediction = Model(centre).scores(features)
-        squared = (label - prediction) ** 2 + np.square(spread[:, 1:] @ features.T + spread[:, :1]).sum(axis=0)
-        undefined = np.full(len(features), np.nan)
-        costs = [squared if loss.cost == "squared" else undefined for loss in losses]
-        return np.stack([prediction, undefined, *costs])
-
-    def _classifier_means(self, features: np.ndarray, label: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
-        if self.outputs is None:
-            scores = np.array([model.scores(features) for model in self.models])
-        else:
-            scores = self.outputs[:, 1:] @ features.T + self.outputs[:, :1]
-        chances = numeric.sigmoid(scores) if self.learner in PROBABILISTIC_LEARNERS else np.full_like(scores, np.nan)
-
-        def cost(loss: Loss) -> np.ndarray:
-            size = numeric.log_loss(label, chances) if loss.needs_probability else 1
-            counted = label == loss.label_class if loss.is_rate else True
-            return size if loss.cost == "log" else size * (numeric.is_wrong(label, scores) & counted)
-
-        per_model = [scores > 0, chances, *map(cost, losses)]
-        return np.stack([values.mean(axis=0) for values in per_model])
+from evenhand.operators.model_blocks import Features, ModelBlocks, Stack, features_of, vector_columns
+from evenhand.operators.prepare import VECTOR_COLUMNS
+
+
+def _regression_sums(stack: Stack, features: Features, label: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
+    """The squared errors add up to those of the mean model plus the spread of the models' predictions."""
+    centre = stack.outputs.mean(axis=0)
+    spread = sum(Model(axis).scores(features) ** 2 for axis in np.linalg.qr(stack.outputs - centre, "r"))
+    prediction, undefined = Model(centre).scores(features), np.full(len(features), np.nan)
+    squared = len(stack) * (label - prediction) ** 2 + spread
+    costs = [squared if loss.cost == "squared" else undefined for loss in losses]
+    return np.stack([len(stack) * prediction, undefined, *costs])
+
+
+def _classifier_sums(learner: str, scores: np.ndarray, label: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
+    chances = numeric.sigmoid(scores) if learner in PROBABILISTIC_LEARNERS else np.full_like(scores, np.nan)
+
+    def cost(loss: Loss) -> np.ndarray:
+        size = numeric.log_loss(label, chances) if loss.needs_probability else 1
+        counted = label == loss.label_class if loss.is_rate else True
+        return size if loss.cost == "log" else size * (numeric.is_wrong(label, scores) & counted)
+
+    return np.stack([values.sum(axis=0) for values in (scores > 0, chances, *map(cost, losses))])
+
+
+def _sums(stack: Stack, features: Features, label: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
+    """Each row's predictions, probabilities and losses, summed over the models, with NaN for what isn't defined."""
+    learner = stack.labels["learner"][0].as_py()
+    if learner == REGRESSION_LEARNER:
+        return _regression_sums(stack, features, label, losses)
+    return np.hstack([_classifier_sums(learner, part, label[rows], losses) for rows, part in stack.scores(features)])
 
 
 def _score_batches(
-    mixtures: list[_Mixture], losses: Sequence[Loss], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    models: ModelBlocks,
+    by: Sequence[str],
+    width: int,
+    losses: Sequence[Loss],
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        *carried, vectors, labels = batch.columns
-        features = vectors.flatten().to_numpy().reshape(len(batch), -1)
-        for mixture in mixtures:
-            identity = [np.full(len(batch), value) for value in (*mixture.key, mixture.count)]
-            means = [pa.array(mean, from_pandas=True) for mean in mixture.means(features, labels.to_numpy(), losses)]
+    """A buffer of rows carries one set of sums through all the blocks of a mixture, and then starts on the next."""
+    for rows, stacks in models.meet(batches, by):
+        carried = [rows[name] for name in rows.schema.names if name in schema.names]
+        features, label = features_of(rows, width), rows["label"].to_numpy()
+        for key, of_mixture in groupby(stacks, lambda stack: [stack.labels[name][0] for name in by]):
+            sums, model_count = 0.0, 0
+            for stack in of_mixture:
+                sums, model_count = sums + _sums(stack, features, label, losses), model_count + len(stack)
+            identity = [pa.repeat(value, len(rows)) for value in (*key, model_count)]
+            means = [pa.array(total / model_count, from_pandas=True) for total in sums]
             yield pa.record_batch([*carried, *identity, *means], schema=schema)
 
 
 def mixture_means(
-    rows: DataFrame, models: DataFrame, width: int, losses: Sequence[Loss] = (), by: Sequence[str] = ("mixture_id",)
+    rows: DataFrame,
+    models: DataFrame | ModelBlocks,
+    width: int,
+    losses: Sequence[Loss] = (),
+    by: Sequence[str] = ("mixture_id",),
 ) -> DataFrame:
     """One row per row and mixture, with means over the mixture's ``model_count`` models.
 
-    ``features`` and ``label`` give way to ``mean_prediction`` (for classifiers, the chance of predicting 1),
-    ``mean_probability`` and a column per loss. That is the mean of the models' losses, not the loss of their
-    mean. The label is needed only for losses. Models belong to one mixture if they agree in ``by``.
+    The features, dense or sparse, and ``label`` give way to ``mean_prediction`` (for classifiers, the chance of
+    predicting 1), ``mean_probability`` and a column per loss. That is the mean of the models' losses, not the loss of
+    their mean. The label is needed only for losses. With ``round_no`` added to ``by``, every model stands alone.
 
-    Models that prove few enough are sent to every task, and nothing is shuffled. Otherwise rows and models
-    are joined and the scores aggregated.
+    However many the models are, the rows are read once and are neither shuffled nor stored.
     """
-    carried = [name for name in rows.columns if name not in ("features", CODES, "label")]
+    blocks = ModelBlocks.of(models)
+    carried = [name for name in rows.columns if name not in (*VECTOR_COLUMNS, "label")]
     label = F.col("label").cast("double") if losses else F.lit(0.0)
-    rows = rows.select(*columns(carried), "features", label.alias("label"))
-    collected = collect_if_small(models)
-    if collected is None:
-        return _means_by_join(rows, [*carried, *by], models, width, losses)
-
-    members = defaultdict(list)
-    for model in collected.sort_by("round_no").to_pylist():
-        members[tuple(model[name] for name in by)].append(model)
-    mixtures = [_Mixture(key, of_key) for key, of_key in members.items()]
+    plain = with_plain_names(rows.select(*columns(carried), *vector_columns(rows), label.alias("label")), len(carried))
 
-    added = StructType([models.schema[name] for name in by]).add("model_count", "integer")
+    added = StructType([blocks.schema[name] for name in by]).add("model_count", "integer")
     for name in ("mean_prediction", "mean_probability", *(loss.column for loss in losses)):
         added.add(name, "double")
-    plain = with_plain_names(rows, len(carried))
     schema = StructType(plain.schema.fields[: len(carried)] + added.fields)
-    scored = plain.mapInArrow(partial(_score_batches, mixtures, losses, to_arrow_schema(schema)), schema)
+    scored = plain.mapInArrow(partial(_score_batches, blocks, by, width, losses, to_arrow_schema(schema)), schema)
     return scored.toDF(*carried, *added.names)
-
-
-def _means_by_join(
-    rows: DataFrame, keys: Sequence[str], models: DataFrame, width: int, losses: Sequence[Loss]
-) -> DataFrame:
-    # The ids keep repeated rows apart, and are pinned so that a retried task can't assign them differently.
-    numbered = cut_lineage(rows.withColumn("_row", F.monotonically_increasing_id()))
-    row = (F.col("label"), F.col("prediction"), F.col("probability"))
-    return (
-        score_rows(numbered, models, width)
-        .groupBy("_row", *columns(keys))
-        .agg(
-            F.count("*").cast("int").alias("model_count"),
-            F.avg("prediction").alias("mean_prediction"),
-            F.avg("probability").alias("mean_probability"),
-            *[F.avg(loss.of(*row)).alias(loss.column) for loss in losses],
-        )
-        .drop("_row")
-    )

@@ -1,28 +1,36 @@
-"""Applying stored models and mixtures to rows with ``features``.
+"""Applying stored models and mixtures to rows with features.
 
-A models table has one row per ``mixture_id`` and ``round_no``, with ``learner``, ``intercept`` and
-``coefficients``, and ``hidden_layers`` if it holds networks. A mixture decides by picking one of its
-models uniformly at random.
+A models table has one row per ``mixture_id`` and ``round_no``, with ``learner``, ``intercept`` and ``coefficients``,
+and ``hidden_layers`` if it holds networks. Pairs of trees have ``trees`` instead. A mixture decides by picking one of
+its models uniformly at random.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from evenhand.functions import draws
-from evenhand.functions.columns import columns, is_finite
-from evenhand.functions.scores import dot, hidden_outputs, sigmoid
+from evenhand.functions.columns import columns, is_finite, with_plain_names
+from evenhand.functions.scores import dot, hidden_outputs, sigmoid, tree_output
 from evenhand.learners.model import PROBABILISTIC_LEARNERS, REGRESSION_LEARNER
 from evenhand.operators.factors import condense, factor_rows, squared_residual
+from evenhand.operators.model_blocks import MODEL, PARAMETERS, ModelBlocks, features_of, vector_columns
+from evenhand.operators.prepare import VECTOR_COLUMNS
+from evenhand.operators.sparse_encoding import POSITIONS, VALUES
 from evenhand.plans.bounded import materialize_and_count
-from evenhand.plans.joins import lookup_join, with_each
+from evenhand.plans.joins import lookup_join, with_each, with_each_held
 from evenhand.plans.running import running_sums
 from evenhand.plans.workspace import cut_lineage
 
-MODEL = ("mixture_id", "round_no")
+TREE_SIDES = ("positive", "negative")
 
 
 def _fits(bias: Column, weights: Column, inputs: Column) -> Column:
@@ -43,28 +51,72 @@ def usable_models(models: DataFrame, width: int) -> DataFrame:
     return models.where(_fits(F.col("intercept"), F.col("coefficients"), inputs))
 
 
-def _apply_models(pairs: DataFrame, width: int) -> DataFrame:
-    features, coefficients, score = F.col("features"), F.col("coefficients"), F.col("score")
-    if "hidden_layers" in pairs.columns:
-        product = dot(coefficients, hidden_outputs(features, F.col("hidden_layers")))
-    else:
-        product = dot(coefficients, features, width)
-    learner = F.col("learner")
-    return (
-        pairs.withColumn("score", F.col("intercept") + product)
-        .withColumns(
-            {
-                "probability": F.when(learner.isin(*PROBABILISTIC_LEARNERS), sigmoid(score)),
-                "prediction": F.when(learner == REGRESSION_LEARNER, score).otherwise((score > 0).cast("double")),
-            }
-        )
-        .drop("intercept", "coefficients", "hidden_layers")
+def _score(names: Sequence[str], width: int) -> Column:
+    """The score of a row that has these columns, among them a model's."""
+    features, coefficients = F.col("features"), F.col("coefficients")
+    if "trees" in names:
+        return tree_output(features, F.col("trees")[0]) - tree_output(features, F.col("trees")[1])
+    if "hidden_layers" in names:
+        return F.col("intercept") + dot(coefficients, hidden_outputs(features, F.col("hidden_layers")))
+    if POSITIONS in names:
+        listed = F.transform(POSITIONS, lambda position: F.get(coefficients, position.cast("int")))
+        return F.col("intercept") + dot(listed, F.col(VALUES))
+    return F.col("intercept") + dot(coefficients, features, width)
+
+
+def _with_predictions(scored: DataFrame) -> DataFrame:
+    learner, score = F.col("learner"), F.col("score")
+    return scored.withColumns(
+        {
+            "probability": F.when(learner.isin(*PROBABILISTIC_LEARNERS), sigmoid(score)),
+            "prediction": F.when(learner == REGRESSION_LEARNER, score).otherwise((score > 0).cast("double")),
+        }
     )
 
 
-def score_rows(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
-    """One row per row and model, with its ``score``, ``prediction`` and, if it has one, ``probability``."""
-    return _apply_models(with_each(rows, models), width)
+def _apply_models(pairs: DataFrame, width: int) -> DataFrame:
+    return _with_predictions(pairs.withColumn("score", _score(pairs.columns, width))).drop(*PARAMETERS, *VECTOR_COLUMNS)
+
+
+def _score_blocks(
+    models: ModelBlocks, width: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows, stacks in models.meet(batches):
+        carried, features = [rows[name] for name in rows.schema.names if name in schema.names], features_of(rows, width)
+        for stack in stacks:
+            for part, scores in stack.scores(features):
+                model_numbers, row_numbers = np.indices(scores.shape).reshape(2, -1)
+                of_rows = [values[part].take(row_numbers) for values in carried]
+                of_models = [values.combine_chunks().take(model_numbers) for values in stack.labels.columns]
+                yield pa.record_batch([*of_rows, *of_models, scores.ravel()], schema=schema)
+
+
+def score_rows(rows: DataFrame, models: DataFrame | ModelBlocks, width: int) -> DataFrame:
+    """One row per row and model, with a ``score``, ``prediction`` and maybe ``probability`` in place of the features.
+
+    However many the models are, the rows are read once and never shuffled. Few models are applied to dense rows by
+    expressions. Otherwise each task goes through the models block by block.
+    """
+    blocks = ModelBlocks.of(models)
+    if blocks.held is not None and "features" in rows.columns:
+        return _apply_models(with_each_held(rows, blocks.held, blocks.schema), width)
+    carried = [name for name in rows.columns if name not in VECTOR_COLUMNS]
+    plain = with_plain_names(rows.select(*columns(carried), *vector_columns(rows)), len(carried))
+    added = StructType([field for field in blocks.schema if field.name not in PARAMETERS]).add("score", "double")
+    schema = StructType(plain.schema.fields[: len(carried)] + added.fields)
+    scored = plain.mapInArrow(partial(_score_blocks, blocks, width, to_arrow_schema(schema)), schema)
+    return _with_predictions(scored.toDF(*carried, *added.names))
+
+
+def tree_nodes(models: DataFrame) -> DataFrame:
+    """One row per model, ``side`` and ``node_no`` of pairs of trees.
+
+    The ``positive`` tree is fitted to the weights of the rows of class 1, and the ``negative`` one to those of class 0.
+    Every node has its ``row_count``, and either a ``feature``'s position and a ``threshold``, or a ``leaf_value``.
+    """
+    trees = models.select(*MODEL, F.posexplode("trees").alias("index", "nodes"))
+    nodes = trees.select(*MODEL, F.get(F.lit(list(TREE_SIDES)), "index").alias("side"), F.posexplode("nodes"))
+    return nodes.where("col IS NOT NULL").select(*MODEL, "side", (F.col("pos") + 1).alias("node_no"), "col.*")
 
 
 def score_by_drawn_model(

@@ -50,7 +50,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def with_each(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Repeat every row once per item, with the item's columns. This is how all stored models meet a row.
+    """Repeat every row once per item, with the item's columns.
 
     Items that prove small come to the rows, which stay where they are: a few inside the plan, and more as a
     broadcast. Beyond that the rows are dealt into lanes, every lane gets the items, and a sort-merge join works
@@ -62,10 +62,14 @@ def with_each(rows: DataFrame, items: DataFrame) -> DataFrame:
         lane = F.pmod(F.xxhash64(F.spark_partition_id(), *columns(rows.columns)), F.lit(lanes)).cast("int")
         per_lane = computed.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         return rows.withColumn("_lane", lane).join(per_lane.hint("merge"), "_lane").drop("_lane")
-    if computed.nbytes <= MAX_LITERAL_BYTES:
-        return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(computed.to_pylist())), ArrayType(items.schema))))
+    return with_each_held(rows, computed, items.schema)
 
-    numbered = computed.append_column("_item", pa.array(np.arange(len(computed), dtype=np.int32)))
-    everywhere = F.broadcast(spark.createDataFrame(numbered, StructType(list(items.schema)).add("_item", "integer")))
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(computed) - 1)))
-    return rows.withColumn("_item", numbers).join(everywhere, "_item").drop("_item")
+
+def with_each_held(rows: DataFrame, items: pa.Table, schema: StructType) -> DataFrame:
+    """:func:`with_each` for items that were collected behind a check of their size."""
+    if items.nbytes <= MAX_LITERAL_BYTES:
+        return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(items.to_pylist())), ArrayType(schema))))
+    numbered = items.append_column("_item", pa.array(np.arange(len(items), dtype=np.int32)))
+    listed = rows.sparkSession.createDataFrame(numbered, StructType(list(schema)).add("_item", "integer"))
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(items) - 1)))
+    return rows.withColumn("_item", numbers).join(F.broadcast(listed), "_item").drop("_item")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.losses import FALSE_NEGATIVE, FALSE_POSITIVE, FALSE_POSITIVE_LOG, LOG, ZERO_ONE, penalty
-from evenhand.learners import Logistic, Network, PairedRegression, Perceptron
+from evenhand.learners import Logistic, Network, PairedRegression, PairedTrees, Perceptron
 from evenhand.operators.expectations import mixture_means
 from evenhand.operators.groups import GROUP
 from evenhand.operators.prepare import DatasetSpec, Prepared, prepare
+from evenhand.operators.scoring import tree_nodes
 from evenhand.plans.joins import lookup_join
 from evenhand.queries import datasets
 from evenhand.queries.outputs import dataset_store, state_folder, store_result
@@ -125,22 +126,33 @@ def train_minimax_wide_categories(spark: SparkSession, folder: str) -> DataFrame
     return minimax_summary(result).select("race", "row_count", level_count, "first_error", "mixture_error", "weight")
 
 
-def train_sparse_court_mixture(spark: SparkSession, folder: str) -> Result:
-    """Ridge models of missed hearings with a feature for every court, and for every court and count of priors."""
+def _sparse_court_mixture(spark: SparkSession, folder: str, name: str, settings: RunSettings) -> Result:
+    """A stored run on missed hearings with a feature for every court, and for every court and count of priors."""
     data = prepare(read_table(spark, folder, "court_cases"), datasets.APPEARANCES_KNOWING_COURTS)
-    settings = RunSettings(Logistic("l2", inverse_strength=10_000.0), LOG.name, rounds=10)
-    return store_result("appearances_knowing_courts", train(data, settings))
+    return store_result(name, train(data, settings))
 
 
 def train_minimax_sparse_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Minimise the worst release type's log loss with models whose features grow with the courts, and store the run."""
-    result = train_sparse_court_mixture(spark, folder)
+    """Minimise the worst release type's log loss with features that grow with the courts, and store the run."""
+    settings = RunSettings(Logistic("l2", inverse_strength=10_000.0), LOG.name, rounds=10)
+    result = _sparse_court_mixture(spark, folder, "court_ridge_mixture", settings)
     feature_count = F.lit(result.encoding.width).cast("long").alias("feature_count")
     return minimax_summary(result).select(
         "release_type", "row_count", feature_count, "first_error", "mixture_error", "weight"
     )
 
 
+def rescore_sparse_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a mixture of lasso models that know the courts, and give each case its mean risk and expected losses.
+
+    The models grow with the courts, so they are streamed past the cases from storage.
+    """
+    settings = RunSettings(Logistic("l1", inverse_strength=10_000.0), LOG.name, rounds=3)
+    stored = _sparse_court_mixture(spark, folder, "court_lasso_mixture", settings)
+    scored = stored.score(read_table(spark, folder, "court_cases"), [ZERO_ONE, LOG], streamed=True)
+    return scored.select("docket_id", "release_type", "model_count", "mean_probability", ZERO_ONE.column, LOG.column)
+
+
 def train_overlapping_many_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Minimise the worst log loss over every court, age and release type, whose intersections are far more."""
     data = prepare(read_table(spark, folder, "court_cases"), datasets.APPEARANCES_BY_COURT_AGE_AND_RELEASE)
@@ -178,6 +190,23 @@ def train_minimax_paired_trees(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def store_tree_mixture_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and store a worst-race mixture of tree pairs. List the stored copy's nodes, and its error on all cases."""
+    data = screening_data(spark, folder, datasets.RECIDIVISM_OF_EVERY_CASE)
+    stored = store_result("recidivism_trees", train(data, RunSettings(PairedTrees(max_depth=5), ZERO_ONE.name, 10)))
+    (error,) = stored.score(read_table(spark, folder, "screenings"), [ZERO_ONE]).agg(F.avg(ZERO_ONE.column)).first()
+    return tree_nodes(stored.models).select(
+        "round_no",
+        "side",
+        "node_no",
+        F.get(F.lit(stored.encoding.columns), "feature").alias("feature"),
+        "threshold",
+        F.col("row_count").cast("long"),
+        "leaf_value",
+        F.lit(error).alias("mixture_error"),
+    )
+
+
 def train_false_negative_capped(spark: SparkSession, folder: str) -> DataFrame:
     """Minimise wrong predictions of subscriptions while holding each job's false negative rate under 0.4."""
     result = train(call_data(spark, folder), RunSettings(PairedRegression(), FALSE_NEGATIVE.name, rounds=20, cap=0.4))

@@ -27,6 +27,13 @@ RECIDIVISM_OF_ALL_RACES = replace(
     groups_as_features=True,
     drop_groups=(),
 )
+RECIDIVISM_OF_EVERY_CASE = replace(RECIDIVISM, name="recidivism_of_every_case", drop_groups=())
+# The stored screening models take their inputs in this order.
+RECIDIVISM_AS_STORED = replace(
+    RECIDIVISM_OF_EVERY_CASE,
+    name="recidivism_as_stored",
+    features=("age", "sex", "priors_count", "c_charge_degree", "juv_fel_count"),
+)
 RECIDIVISM_WITH_CHARGES = replace(
     RECIDIVISM, name="recidivism_with_charges", features=(*RECIDIVISM.features, "c_charge_desc")
 )

@@ -12,8 +12,9 @@ from evenhand.operators.audit import errors_by_type, group_errors
 from evenhand.operators.encoding import Encoding, Source
 from evenhand.operators.expectations import mixture_means
 from evenhand.operators.groups import GROUP
+from evenhand.operators.model_blocks import MODEL, ModelBlocks
 from evenhand.operators.prepare import encode_unlabelled, prepare
-from evenhand.operators.scoring import MODEL, score_by_drawn_model, score_rows, squared_errors, usable_models
+from evenhand.operators.scoring import score_by_drawn_model, score_rows, squared_errors, usable_models
 from evenhand.queries import datasets
 from evenhand.sources.tables import read_table
 
@@ -41,6 +42,19 @@ def case_models(spark: SparkSession, folder: str, learners: Sequence[str] = LINE
     return usable_models(_stored(spark, folder, "screenings", learners).drop("hidden_units"), CASE_ENCODING.width)
 
 
+def case_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable neural networks among the screening models."""
+    stored = _stored(spark, folder, "screenings", ["mlp"]).withColumn("hidden_layers", F.array("hidden_units"))
+    return usable_models(stored.drop("hidden_units"), CASE_ENCODING.width)
+
+
+def _rentals_and_models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, int]:
+    """The encoded rentals, the usable models for them, and the number of their features."""
+    data = prepare(read_table(spark, folder, "bike_rentals"), datasets.RENTALS_WITH_FLAGS)
+    stored = _stored(spark, folder, "bike_rentals", ["linear"]).drop("hidden_units")
+    return data.rows, usable_models(stored, data.encoding.width), data.encoding.width
+
+
 def _cases(spark: SparkSession, folder: str) -> DataFrame:
     return encode_unlabelled(read_table(spark, folder, "screenings"), CASE_ENCODING, ["case_id"])
 
@@ -58,8 +72,7 @@ def score_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Every screening's probability and predicted class under each stored neural network."""
-    stored = _stored(spark, folder, "screenings", ["mlp"]).withColumn("hidden_layers", F.array("hidden_units"))
-    networks = usable_models(stored.drop("hidden_units"), CASE_ENCODING.width)
+    networks = case_networks(spark, folder)
     # As a mixture of one, each network is applied to whole batches of rows by matrix products.
     return mixture_means(_cases(spark, folder), networks, CASE_ENCODING.width, by=MODEL).select(
         "case_id",
@@ -124,7 +137,20 @@ def penalized_log_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_squared_error(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored rental model's mean squared error in every season."""
-    data = prepare(read_table(spark, folder, "bike_rentals"), datasets.RENTALS_WITH_FLAGS)
-    width = data.encoding.width
-    models = usable_models(_stored(spark, folder, "bike_rentals", ["linear"]).drop("hidden_units"), width)
-    return squared_errors(data.rows, ["seasons"], models, width)
+    rentals, models, width = _rentals_and_models(spark, folder)
+    return squared_errors(rentals, ["seasons"], models, width)
+
+
+def group_absolute_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored rental model's mean and largest absolute error in every season.
+
+    Unlike squared errors, these need every prediction. The models are streamed past the rows, so the catalogue may be
+    of any size.
+    """
+    rentals, models, width = _rentals_and_models(spark, folder)
+    error = F.abs(F.col("label") - F.col("prediction"))
+    return (
+        score_rows(rentals.drop("rental_id"), ModelBlocks.streamed(models), width)
+        .groupBy(*MODEL, "seasons")
+        .agg(F.count("*").alias("row_count"), F.avg(error).alias("mean_error"), F.max(error).alias("largest_error"))
+    )

@@ -66,7 +66,7 @@ FROM ({SCORES}) WHERE learner = 'logistic' AND race IS NOT NULL AND label IN (0,
 GROUP BY mixture_id, round_no, race, coefficients
 """
 
-GROUP_SQUARED_ERROR = f"""
+_RENTALS_AND_MODELS = f"""
 WITH rentals AS MATERIALIZED (
   SELECT seasons, rented_bike_count AS label,
          [hour_of_day, temperature, humidity, wind_speed, visibility, dew_point, solar_radiation, rainfall,
@@ -75,6 +75,15 @@ WITH rentals AS MATERIALIZED (
 models AS MATERIALIZED (
   SELECT * FROM saved_models
   WHERE dataset = 'bike_rentals' AND learner = 'linear' AND isfinite(intercept) AND {_finite("coefficients", 11)})
+"""
+
+GROUP_ABSOLUTE_ERROR = f"""{_RENTALS_AND_MODELS}
+SELECT mixture_id, round_no, seasons, count(*) AS row_count, avg(miss) AS mean_error, max(miss) AS largest_error
+FROM (SELECT *, abs(label - intercept - list_dot_product(coefficients, x)) AS miss FROM rentals, models)
+GROUP BY mixture_id, round_no, seasons
+"""
+
+GROUP_SQUARED_ERROR = f"""{_RENTALS_AND_MODELS}
 SELECT mixture_id, round_no, seasons, count(*) AS row_count,
        avg((label - intercept - list_dot_product(coefficients, x)) ^ 2) AS squared_error
 FROM rentals, models GROUP BY mixture_id, round_no, seasons

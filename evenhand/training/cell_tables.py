@@ -38,7 +38,7 @@ class CellTables(ABC):
     def __init__(self, learner: Learner, cells: DataFrame, group_types: Sequence[str]) -> None:
         self.learner, self.group_types = learner, group_types
         self.journal: Journal | None = None
-        cells = cells if learner.is_classifier else cells.withColumn("label_class", F.lit(0))
+        cells = cells.withColumn("label_class", self.class_of_row())
         training = (F.col("split_name") == TRAIN) & self.counts_rows_once()
         self.label_bound, self.training_mass, classes = cells.agg(
             F.max("label_bound"),
@@ -66,6 +66,10 @@ class CellTables(ABC):
     def population_key(self) -> Column:
         return self.key(F.lit(POPULATION_TYPE), F.lit(POPULATION_VALUE))
 
+    def class_of_row(self) -> Column:
+        """The rows of a regression all count as class 0."""
+        return (F.col("label_class") if self.learner.is_classifier else F.lit(0)).alias("label_class")
+
     def keys_of_row(self) -> list[Column]:
         """For a row with a column per group type, the keys of its groups."""
         return [self.key(F.lit(name), column(name)) for name in self.group_types]
@@ -76,8 +80,8 @@ class CellTables(ABC):
     ) -> dict[int, Fit]:
         """A fit for each run of ``previous``, whose rows together weigh ``masses``.
 
-        ``weights`` has each training group's key once per ``run_id``, with ``parts``: what it adds to the weight of
-        a row of class 0 and of class 1.
+        ``weights`` has each training group's key once per ``run_id``, with its ``row_count`` and its ``parts``: what it
+        adds to the weight of a row of class 0 and of class 1.
         """
 
     @abstractmethod
@@ -101,7 +105,7 @@ class CellFactors(CellTables):
     def fit(
         self, weights: DataFrame, masses: Mapping[int, float], previous: Mapping[int, Fit | None]
     ) -> dict[int, Fit]:
-        weighted = self.cells.join(weights.hint("merge"), KEY)
+        weighted = self.cells.join(weights.drop("row_count").hint("merge"), KEY)
         pooled, fits = condense(weighted, ["run_id", "split_name"], self.width, F.col("parts")[0]).toArrow(), {}
         for row, run in enumerate(pooled["run_id"].to_pylist()):
             design = FactorDesign(self.learner, pooled.slice(row, 1), (), self.width)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.losses import Loss
-from evenhand.learners.model import Model
+from evenhand.learners.model import Scorer
 from evenhand.operators.encoding import Encoding
 from evenhand.operators.expectations import mixture_means
 from evenhand.operators.groups import GROUP, is_population
 from evenhand.operators.history import SERIES
+from evenhand.operators.model_blocks import ModelBlocks
 from evenhand.operators.prepare import DatasetSpec, encode_rows, encode_unlabelled, usable_rows
 from evenhand.operators.sparse_encoding import SparseEncoding
 from evenhand.plans.bounded import local_table
@@ -79,7 +80,7 @@ class Round:
     """A finished round."""
 
     run_id: int
-    model: Model
+    model: Scorer
     standing: Standing
 
 
@@ -173,14 +174,16 @@ class Result:
     def weight_trajectory(self) -> DataFrame:
         return weight_trajectory(self.history)
 
-    def score(self, table: DataFrame, losses: Sequence[Loss] = ()) -> DataFrame:
+    def score(self, table: DataFrame, losses: Sequence[Loss] = (), streamed: bool = False) -> DataFrame:
         """Encode raw rows as in training and apply every run's mixture; see :func:`mixture_means`.
 
         With ``losses``, the rows that training would keep are scored, and they keep their groups. Without,
-        only keys and complete features are needed.
+        only keys and complete features are needed. Models are ``streamed`` from the shared folder if that is asked
+        for, or if they prove too many to send along with the tasks.
         """
         if losses:
             rows = encode_rows(usable_rows(table, self.spec), self.spec, self.encoding, self.classes).rows
         else:
             rows = encode_unlabelled(table, self.encoding, self.spec.keys)
-        return mixture_means(rows, self.models, self.encoding.width, losses)
+        models = ModelBlocks.streamed(self.models) if streamed else self.models
+        return mixture_means(rows, models, self.encoding.width, losses)

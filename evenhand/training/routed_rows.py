@@ -66,11 +66,10 @@ class RoutedRows(CellTables):
 
     def _packed(self, rows: DataFrame, leading_type: int) -> DataFrame:
         """A large group is spread over many tasks by a hash. Range bounds are sampled, so the result must be pinned."""
-        label_class = F.col("label_class") if self.learner.is_classifier else F.lit(0).alias("label_class")
         keys = F.array(*self.keys_of_row(), self.population_key()).alias("keys")
         spread = F.xxhash64(F.spark_partition_id(), *self._layout.vector).alias("spread")
         return (
-            rows.select(keys, spread, label_class, "label", "mass", *self._layout.vector)
+            rows.select(keys, spread, self.class_of_row(), "label", "mass", *self._layout.vector)
             .repartitionByRange(self._tasks, F.col("keys")[leading_type], "spread")
             .sortWithinPartitions(F.col("keys")[leading_type])
             .mapInArrow(partial(_pack, self._layout), f"{blocks.SCHEMA}, keys array<long>")

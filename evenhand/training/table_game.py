@@ -233,7 +233,7 @@ class TableRounds:
         sums = F.array(*[F.sum(_counts(loss) * F.col(cost_column(loss.cost))) for loss in losses])
         of_metric = recode(F.col("metric"), {loss.name: F.col(name)[index] for index, loss in enumerate(losses)})
         costs = self._data.costs(models).groupBy(*keys).agg(sums.alias(name))
-        return state.join(costs.hint("merge"), keys).withColumn(name, of_metric)
+        return state.drop(name).join(costs.hint("merge"), keys).withColumn(name, of_metric)
 
     def _moved(
         self, games: Sequence[TableGame], state: DataFrame, models: Mapping[int, Sequence[Model]], round_no: int
@@ -321,7 +321,7 @@ class TableRounds:
         if not self._settings.needs_row_extremes:
             return {game.run_id: math.inf for game in games}
         label, parts = F.col("label_class"), self._parts().alias("parts")
-        rows = self._intersections.select(F.array(*self._data.keys_of_row()).alias("keys"), label)
+        rows = self._intersections.select(F.array(*self._data.keys_of_row()).alias("keys"), self._data.class_of_row())
         rows = rows.withColumns({"now": F.lit(0.0), "before": F.lit(0.0)})
         for index, kind in enumerate(self._data.group_types):
             groups = state.where(self._weighted & (F.col("group_type") == kind)).select("run_id", KEY, parts, "used")

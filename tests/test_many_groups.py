@@ -104,7 +104,7 @@ def test_a_round_in_tables_takes_at_most_two_actions_beyond_passes_that_shuffle_
     plans, combine_over = [], passes.combine_over
 
     def noting_the_plan(blocks, *arguments, **more):
-        plans.append(plan_of(blocks))
+        plans.append(plan_of(blocks.select("*")))
         return combine_over(blocks, *arguments, **more)
 
     monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 300)
@@ -117,6 +117,7 @@ def test_a_round_in_tables_takes_at_most_two_actions_beyond_passes_that_shuffle_
             queries = count_actions(spark, partial(laid_out.advance, [laid_out.new_game(0, settings)], rounds))
             beyond_passes.append(queries - len(plans))
     assert beyond_passes[1] - beyond_passes[0] == actions
+    # The last pass of a round finds the weights cached by the first.
     tree = plans[-1].split("\n\n")[0].splitlines()
     depth_of_caches = min(line.index("InMemoryTableScan") for line in tree if "InMemoryTableScan" in line)
     assert all(line.index("Exchange") > depth_of_caches for line in tree if "Exchange" in line)

@@ -1,14 +1,16 @@
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from evenhand.functions import losses
 from evenhand.learners.model import Model, models_table
+from evenhand.operators import model_blocks
 from evenhand.operators.expectations import mixture_means
-from evenhand.operators.scoring import score_by_drawn_model, usable_models
+from evenhand.operators.scoring import score_by_drawn_model, score_rows, usable_models
 from evenhand.queries import scoring, scoring_sql
 from tests.brute_force import log_losses, probability, with_ones
-from tests.helpers import as_pandas, assert_same_rows, plan_of, run
+from tests.helpers import as_pandas, assert_same_rows, plan_of, run, setting
 
 DICE = np.random.default_rng(5)
 FEATURES = np.repeat(DICE.normal(size=(15, 3)), 2, axis=0)
@@ -68,6 +70,51 @@ def test_few_models_score_rows_without_a_shuffle(spark, folder):
         assert "hashpartitioning" not in plan_of(job(spark, folder))
 
 
+def test_forty_megabytes_of_models_are_streamed_past_rows_that_stay_in_place(spark):
+    def wave(step):
+        return f"transform(sequence(0, 999), place -> sin({step} * id * place)) AS"
+
+    labels = "id % 2 AS mixture_id", "int(id) AS round_no", "'paired' AS learner"
+    models = spark.range(0, 5000, 1, 3).selectExpr(*labels, "1D AS intercept", f"{wave(1)} coefficients")
+    rows = spark.range(0, 12, 1, 2).selectExpr("id AS `row.id`", "id % 2 AS label", f"{wave(0.37)} features")
+    blocks = model_blocks.ModelBlocks.of(models)
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in blocks.files]
+    sizes = [file.row_group(group).total_byte_size for file in files for group in range(file.num_row_groups)]
+    assert blocks.held is None and sum(sizes) > 32 << 20 and max(sizes) < 2 * model_blocks.MODEL_BLOCK_BYTES
+
+    scores = 1 + np.sin(np.outer(0.37 * np.arange(12), range(1000))) @ np.sin(np.outer(range(1000), range(5000)))
+    scored, means = score_rows(rows, blocks, 1000), mixture_means(rows, blocks, 1000, [losses.ZERO_ONE])
+    for result in (scored, means):
+        assert not any(node in plan_of(result) for node in ("Exchange", "Aggregate", "Join", "ExistingRDD"))
+    np.testing.assert_allclose(as_pandas(scored).sort_values(["row.id", "round_no"]).score, scores.ravel(), atol=1e-8)
+    wrong = (scores > 0).reshape(12, 2500, 2) != (np.arange(12) % 2)[:, None, None]
+    in_order = as_pandas(means).sort_values(["row.id", "mixture_id"])
+    np.testing.assert_allclose(in_order.zero_one_loss, wrong.mean(axis=1).ravel())
+
+
+@pytest.mark.parametrize(("learner", "shapes"), [("linear", [4]), ("mlp", [(4, 4), 5])])
+def test_sums_are_carried_across_blocks_of_models_and_buffers_of_rows(spark, rows, monkeypatch, learner, shapes):
+    monkeypatch.setattr(model_blocks, "MODEL_BLOCK_BYTES", 200)
+    monkeypatch.setattr(model_blocks, "ROW_BUFFER_BYTES", 100)
+    listed = [(index % 3, index, model) for index, model in enumerate(_models(*shapes) * 4)]
+    models, loss = models_table(spark, learner, listed), losses.SQUARED if learner == "linear" else losses.LOG
+    streamed = model_blocks.ModelBlocks.streamed(models)
+    assert len(list(streamed._read())) > 3
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        assert_same_rows(mixture_means(rows, streamed, 3, [loss]), mixture_means(rows, models, 3, [loss]))
+        assert_same_rows(score_rows(rows, streamed, 3), score_rows(rows, models, 3))
+    assert mixture_means(rows, model_blocks.ModelBlocks.streamed(models.limit(0)), 3).count() == 0
+
+
+def test_sparse_rows_score_like_dense_ones(spark, either_way, rows):
+    dense = rows.selectExpr("id", "array(features[0], 0D, features[2]) AS features", "label")
+    listed = "array(0L, 2L) AS feature_positions", "array(features[0], features[2]) AS feature_values"
+    sparse, models = rows.selectExpr("id", *listed, "label"), _table(spark, "logistic", _models(4))
+    assert_same_rows(*(score_rows(vectors, models, 3) for vectors in (sparse, dense)))
+    assert_same_rows(*(mixture_means(vectors, models, 3, [losses.LOG]) for vectors in (sparse, dense)))
+    assert_same_rows(*(score_by_drawn_model(vectors, ["id"], models, 3, seed=1) for vectors in (sparse, dense)))
+
+
 def test_a_rows_draw_does_not_depend_on_the_other_rows(spark, either_way, rows):
     models = _table(spark, "paired", _models(4))
     everyone = score_by_drawn_model(rows, ["id"], models, 3, seed=1)

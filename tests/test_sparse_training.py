@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from evenhand import DatasetSpec, Linear, Logistic, Network, PairedRegression, RunSettings, fit, prepare, train
 from evenhand.learners import ConvergenceError, passes
 from evenhand.queries import classification
+from evenhand.queries.outputs import output_folder
+from evenhand.training.store import ResultStore
 from tests import brute_force
-from tests.helpers import assert_same_rows, run
+from tests.helpers import as_pandas, assert_same_rows, run
 
 pytestmark = pytest.mark.filterwarnings("ignore::UserWarning")
 
@@ -102,3 +104,26 @@ def test_train_minimax_sparse_features(spark, folder, db):
     result = run(classification.train_minimax_sparse_features, spark, folder)
     expected = end.assign(release_type=end.group_value, feature_count=cases.x.shape[1])
     assert_same_rows(result, expected[result.columns], rtol=1e-7)
+
+
+def test_rescore_sparse_mixture_follows_from_the_stored_entries_and_coefficients(spark, folder, db):
+    result = run(classification.rescore_sparse_mixture, spark, folder)
+    stored = ResultStore(spark, output_folder(spark, "results")).load("court_lasso_mixture")
+    models, entries = as_pandas(stored.models), as_pandas(stored.encoding.entries.orderBy("position"))
+    cases = db.sql("FROM court_cases WHERE COLUMNS(*) IS NOT NULL AND failed_to_appear IN (0, 1)").df()
+    cases["court_id x priors_count"] = cases[["court_id", "priors_count"]].to_json(orient="records", lines=True).split()
+    features = [
+        cases[name] if is_number else cases[name].astype(str) == level
+        for name, level, is_number in zip(entries.source_column, entries.level, entries.level.isna())
+    ]
+    x = np.array(features, float).T / np.append(stored.encoding.divisors, np.ones(len(entries) - 5))
+    coefficients, y = np.stack(models.coefficients), cases.failed_to_appear.to_numpy(float)
+    scores = models.intercept.to_numpy()[:, None] + coefficients @ x.T
+    expected = cases.assign(
+        model_count=3,
+        mean_probability=brute_force.probability(scores).mean(axis=0),
+        zero_one_loss=((scores > 0) != y).mean(axis=0),
+        log_loss=brute_force.log_losses(y, scores).mean(axis=0),
+    )
+    assert_same_rows(result, expected[result.columns])
+    assert 0.05 < np.mean(coefficients == 0) < 1
