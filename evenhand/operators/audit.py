@@ -6,7 +6,7 @@ if a log loss is asked for. Everything here is a partial aggregate, so a group's
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +30,23 @@ def _total(loss: Loss) -> str:
     return f"{loss.column}_total"
 
 
-def _loss_totals(scored: DataFrame, by: Sequence[str], losses: Sequence[Loss]) -> DataFrame:
-    label = F.col("label")
-
-    def total(loss: Loss) -> Column:
+def loss_sums(losses: Sequence[Loss], real_sum: Callable[[Column], Column] = steady_sum) -> dict[str, Column]:
+    """The aggregates over scored rows from which :func:`with_means` gives a group's errors."""
+    label, sums = F.col("label"), {"row_count": F.count("*")}
+    if any(loss.is_rate for loss in losses):
+        sums.update(negatives=F.count_if(label == 0), positives=F.count_if(label == 1))
+    for loss in losses:
         cost = loss.of(label, F.col("prediction"), F.col("probability"))
-        return (steady_sum(cost) if loss.needs_probability else F.sum(cost)).alias(_total(loss))
+        sums[_total(loss)] = real_sum(cost) if loss.needs_probability else F.sum(cost)
+    return sums
 
-    counts = [F.count("*").alias("row_count")]
-    if any(loss.is_rate for loss in losses):
-        counts += [F.count_if(label == 0).alias("negatives"), F.count_if(label == 1).alias("positives")]
-    return scored.groupBy(*columns(by)).agg(*counts, *map(total, losses))
+
+def with_means(sums: DataFrame, losses: Sequence[Loss]) -> DataFrame:
+    return sums.withColumns({loss.column: _mean(loss) for loss in losses})
+
+
+def _loss_totals(scored: DataFrame, by: Sequence[str], losses: Sequence[Loss]) -> DataFrame:
+    return scored.groupBy(*columns(by)).agg(*[total.alias(name) for name, total in loss_sums(losses).items()])
 
 
 def _mean(loss: Loss) -> Column:
@@ -51,9 +57,8 @@ def group_errors(scored: DataFrame, by: Sequence[str], losses: Sequence[Loss]) -
     """One row per value of ``by`` with its ``row_count`` and, for each loss, its total and its mean.
 
     Rate losses are averaged over ``negatives`` or ``positives``, and are null without such rows.
-    This also works on a stream.
     """
-    return _loss_totals(scored, by, losses).withColumns({loss.column: _mean(loss) for loss in losses})
+    return with_means(_loss_totals(scored, by, losses), losses)
 
 
 def errors_by_type(

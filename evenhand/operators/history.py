@@ -55,7 +55,7 @@ def mixture_curves(log: DataFrame) -> DataFrame:
 
 
 def final_errors(clean: DataFrame) -> DataFrame:
-    """Where each series of a clean log stands after its last round. This also works on a stream."""
+    """Where each series of a clean log stands after its last round."""
     return clean.groupBy(*SERIES).agg(
         F.count("*").alias("rounds_counted"),
         F.max("round_no").alias("last_round"),

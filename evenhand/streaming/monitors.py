@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from evenhand.functions.losses import FALSE_NEGATIVE, FALSE_POSITIVE, ZERO_ONE, Loss
-from evenhand.operators.audit import group_errors, worst_group
+from evenhand.operators.audit import loss_sums, with_means, worst_group
 from evenhand.operators.groups import GROUP, memberships
-from evenhand.streaming.keyed_table import KeyedTable
 from evenhand.streaming.redelivery import drop_redeliveries
+from evenhand.streaming.totals import StoredTotals
 
 
 def _first_deliveries(scored: DataFrame, *kept: str | Column) -> DataFrame:
@@ -31,15 +31,15 @@ class GroupAudit:
     losses: Sequence[Loss] = (ZERO_ONE, FALSE_POSITIVE, FALSE_NEGATIVE)
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, ["model_id", *GROUP])
+    def _table(self) -> StoredTotals:
+        return StoredTotals(self.spark, self.folder, ["model_id", *GROUP], loss_sums(self.losses, F.sum))
 
     def follow(self, scored: DataFrame) -> DataStreamWriter:
         in_groups = memberships(_first_deliveries(scored, *self.group_types), self.group_types)
-        return self._table.follow(group_errors(in_groups, self._table.keys, self.losses))
+        return self._table.follow(in_groups)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return with_means(self._table.read(), self.losses)
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,15 @@ class DailyWorstGroup:
     loss: Loss = ZERO_ONE
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, ["model_id", "scored_day", self.group_type])
+    def _table(self) -> StoredTotals:
+        keys = ["model_id", "scored_day", self.group_type]
+        return StoredTotals(self.spark, self.folder, keys, loss_sums([self.loss], F.sum))
 
     def follow(self, scored: DataFrame) -> DataStreamWriter:
         day = F.to_date("scored_at").alias("scored_day")
         dated = _first_deliveries(scored.dropna(subset=[self.group_type]), self.group_type, day)
-        return self._table.follow(group_errors(dated, self._table.keys, [self.loss]))
+        return self._table.follow(dated)
 
     def read(self) -> DataFrame:
-        return worst_group(self._table.read(), ["model_id", "scored_day"], self.group_type, self.loss)
+        errors = with_means(self._table.read(), [self.loss])
+        return worst_group(errors, ["model_id", "scored_day"], self.group_type, self.loss)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from evenhand.operators.history import SERIES, final_errors, usable_errors
-from evenhand.streaming.keyed_table import KeyedTable
+from evenhand.operators.history import SERIES, usable_errors
 from evenhand.streaming.redelivery import drop_redeliveries
+from evenhand.streaming.totals import StoredTotals
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,10 @@ class RunHistory:
         return f"{self.folder}/history/table"
 
     @property
-    def _current(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/current", SERIES)
+    def _current(self) -> StoredTotals:
+        logged = F.struct("round_no", "round_error")
+        totals = {"count": F.count("*"), "total": F.sum("round_error"), "first": F.min(logged), "last": F.max(logged)}
+        return StoredTotals(self.spark, f"{self.folder}/current", SERIES, totals)
 
     def merge(self, log: DataFrame) -> DataStreamWriter:
         """The job that appends each usable logged row once, however often and late it is delivered."""
@@ -39,10 +42,17 @@ class RunHistory:
     def summarize(self) -> DataStreamWriter:
         """The job that follows the stored history and updates the series that grew. Start it after ``merge``."""
         rounds = self.spark.readStream.schema(self.rounds().schema).parquet(self._rounds_path)
-        return self._current.follow(final_errors(rounds))
+        return self._current.follow(rounds)
 
     def rounds(self) -> DataFrame:
         return self.spark.read.parquet(self._rounds_path)
 
     def current_errors(self) -> DataFrame:
-        return self._current.read()
+        return self._current.read().select(
+            *SERIES,
+            F.col("count").alias("rounds_counted"),
+            F.col("last.round_no").alias("last_round"),
+            F.col("first.round_error").alias("first_error"),
+            F.col("last.round_error").alias("last_error"),
+            (F.col("total") / F.col("count")).alias("mixture_error"),
+        )

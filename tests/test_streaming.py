@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from evenhand import Linear, Logistic, RunSettings, prepare, train
 from evenhand.functions.losses import SQUARED
@@ -13,9 +14,10 @@ from evenhand.queries import datasets, streams, streams_sql
 from evenhand.queries.outputs import OUTPUT_SETTING, state_folder
 from evenhand.sources.tables import read_table, stream_table
 from evenhand.sources.versions import Draft
-from evenhand.streaming import keyed_table, runner
+from evenhand.streaming import runner
 from evenhand.streaming.regression import RefreshedRegression
 from evenhand.streaming.runner import catch_up, start
+from evenhand.streaming.totals import StoredTotals
 from tests.helpers import assert_same_rows, setting
 
 
@@ -27,14 +29,17 @@ def deliver(rows: pa.Table, inbox: Path, name: str) -> None:
 
 def run_and_crash_after_writing(action, monkeypatch) -> None:
     """Fail a stream between publishing a batch's output and recording that the batch is done."""
-    commit = Draft.commit
 
-    def commit_and_crash(draft):
-        commit(draft)
-        raise RuntimeError("staged crash")
+    def crashing_after(write):
+        def write_and_crash(*arguments):
+            write(*arguments)
+            raise RuntimeError("staged crash")
+
+        return write_and_crash
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="staged crash"):
-        patch.setattr(Draft, "commit", commit_and_crash)
+        patch.setattr(Draft, "commit", crashing_after(Draft.commit))
+        patch.setattr(StoredTotals, "_log_changes", crashing_after(StoredTotals._log_changes))
         action()
 
 
@@ -89,8 +94,8 @@ def test_state_settings_apply_to_the_query_alone(spark, folder, tmp_path):
     name = "spark.sql.shuffle.partitions"
     with setting(spark, name, "1"):
         spark.conf.unset(name)
-        counts = stream_table(spark, folder, "screenings").groupBy("sex").count()
-        query = start(spark, keyed_table.KeyedTable(spark, str(tmp_path), ["sex"]).follow(counts), availableNow=True)
+        counts = StoredTotals(spark, str(tmp_path), ["sex"], {"count": F.count("*")})
+        query = start(spark, counts.follow(stream_table(spark, folder, "screenings")), availableNow=True)
         query.awaitTermination()
         assert spark.conf.get(name, None) is None
     assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
@@ -113,11 +118,19 @@ def test_only_a_regression_can_be_refreshed(spark):
         RefreshedRegression(spark, "unused", datasets.RECIDIVISM, RunSettings(Logistic(), "Log-Loss", 1))
 
 
-def test_a_keyed_table_keeps_the_newest_rows_and_compacts_its_changes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
-    table, expected = keyed_table.KeyedTable(spark, str(tmp_path), ["key"]), {}
-    for changes in [{"a": 1, None: 1}, {"b": 2}, {"a": None}, {None: 4, "c": 4}, {"b": 5}]:
-        table.upsert(spark.createDataFrame(changes.items(), "key string, value int"))
-        expected |= changes
-        assert dict(table.read().collect()) == expected
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+def test_stored_totals_change_by_key_and_never_show_an_unfinished_batch(spark, tmp_path, monkeypatch):
+    sums = {"count": F.count("*"), "known": F.count("value"), "total": F.sum("value")}
+    table, schema = StoredTotals(spark, str(tmp_path), ["key"], sums), pa.schema({"key": "str", "value": "int64"})
+
+    def take_in(*rows):
+        deliver(pa.table(list(map(list, zip(*rows))), schema), tmp_path, "rows")
+        stream = spark.readStream.schema("key string, value long").parquet(str(tmp_path / "rows.parquet"))
+        catch_up(spark, table.follow(stream))
+
+    take_in(("a", 1), (None, 2), ("b", None))
+    run_and_crash_after_writing(lambda: take_in(("a", 4), ("c", 8)), monkeypatch)
+    assert set(table.read().collect()) == {("a", 1, 1, 1), (None, 1, 1, 2), ("b", 1, 0, None)}
+    take_in((None, 16))
+    assert set(table.read().collect()) == {("a", 2, 2, 5), (None, 2, 2, 18), ("b", 1, 0, None), ("c", 1, 1, 8)}
+    later = table.changes().where("batch_id > 0").select("batch_id", "key", "total")
+    assert set(later.collect()) == {(1, "a", 5), (1, "c", 8), (2, None, 18)}
