@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.losses import SQUARED
@@ -12,12 +12,15 @@ from evenhand.learners import Linear
 from evenhand.operators.groups import GROUP, is_population
 from evenhand.operators.history import CAP_MARGIN
 from evenhand.operators.prepare import DatasetSpec, prepare
+from evenhand.operators.splits import TRAIN, VALIDATION
 from evenhand.queries import datasets
-from evenhand.queries.outputs import store_result
+from evenhand.queries.outputs import state_folder, store_result
 from evenhand.queries.views import ERRORS, group_as, minimax_summary
 from evenhand.sources.tables import read_table
+from evenhand.training.requests import train_requested, trainable
 from evenhand.training.result import Result
 from evenhand.training.settings import RunSettings
+from evenhand.training.store import ResultStore
 from evenhand.training.trainer import train
 
 MINIMAX_REGRESSION = RunSettings(Linear(), SQUARED.name, rounds=2000)
@@ -91,3 +94,31 @@ def weight_trajectory(spark: SparkSession, folder: str) -> DataFrame:
     """How a capped run moves weight among the seasons and between holidays and workdays."""
     result = _train(spark, folder, datasets.RENTALS_BY_SEASON_AND_HOLIDAY, cap=RENTAL_ERROR_CAP)
     return result.weight_trajectory().drop("run_id")
+
+
+def train_requested_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and store every rental regression that the settings table asks for, and return where each season ends."""
+    requests = read_table(spark, folder, "run_settings").where(
+        (F.col("dataset") == "bike_rentals")
+        & (F.col("learner") == Linear.name)
+        & (F.col("loss") == SQUARED.name)
+        & ~F.col("equal_error")
+    )
+    data = prepare(read_table(spark, folder, "bike_rentals"), datasets.RENTALS)
+    trained = train_requested(data, requests, replace(MINIMAX_REGRESSION, split_seed=datasets.SPLIT_SEED))
+    stored = ResultStore(spark, state_folder(spark, "requested_runs", folder)).merge("rentals", trained)
+
+    def error_on(split: str) -> Column:
+        return F.max(F.when(F.col("split_name") == split, F.col("mixture_error")))
+
+    return (
+        stored.group_summary()
+        .join(trainable(requests), "run_id", "left_semi")
+        .groupBy("run_id", group_as("seasons"))
+        .agg(
+            error_on(TRAIN).alias("mixture_error"),
+            error_on(VALIDATION).alias("validation_error"),
+            F.max("weight").alias("weight"),
+        )
+        .where(F.col("weight").isNotNull())
+    )

@@ -8,6 +8,8 @@ The multipliers give the next weights. Rows enter only through the sums that the
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -36,6 +38,7 @@ class Roster:
         weighted: The slice of the training groups, which are the ones that have weights.
         population: For each entry, the number of its split's population.
         group_of_cell: For each cell, the number of its group.
+        overlaps: Which cells share rows, if there are several group types and a run has to know.
         mass: The total mass of each entry's rows.
         share: That mass as a share of the split's.
     """
@@ -51,7 +54,7 @@ class Roster:
         self.weighted = slice(self.population[0])
         self.group_of_cell = np.array([self.numbers[group] for group in groups])
         self._members = np.append(self.group_of_cell, self.population[self.group_of_cell[design.once]])
-        self._once, self._training, self._overlaps = design.once, design.training, overlaps
+        self._once, self._training, self.overlaps = design.once, design.training, overlaps
         types = [kind for _, kind, _ in entries[self.weighted]]
         _, self._type_starts, self._type = np.unique(types, return_index=True, return_inverse=True)
         self.mass = self.total(design.mass)
@@ -64,7 +67,7 @@ class Roster:
     def row_extremes(self, per_cell: np.ndarray) -> tuple[float, float]:
         """The least and greatest sum of a value over a training row's cells. Several types need their overlaps."""
         if len(self._type_starts) > 1:
-            return self._overlaps.extremes(per_cell)
+            return self.overlaps.extremes(per_cell)
         return per_cell[self._training].min(), per_cell[self._training].max()
 
     def over_type(self, reduction: np.ufunc, per_group: np.ndarray) -> np.ndarray:
@@ -212,3 +215,27 @@ class Game:
                 "shifted": column(stacked.shifted[:, None, None]),
             }
         )
+
+
+@dataclass(frozen=True)
+class Arena:
+    """A design and its roster, on which games are played side by side."""
+
+    design: CellDesign
+    roster: Roster
+
+    def new_game(self, run_id: int, settings: RunSettings) -> Game:
+        return Game(self.design, self.roster, run_id, settings)
+
+    def play_in_parts(
+        self, games: Sequence[Game], last_round: int, max_rows: int
+    ) -> Iterator[tuple[list[Round], pa.Table]]:
+        """The rounds up to ``last_round`` with their history, in parts of about ``max_rows`` of it."""
+        settings = games[0].settings
+        rows_per_round = len(games) * len(settings.losses) * len(self.roster.names)
+        span = max(1, max_rows // rows_per_round) if settings.full_history else last_round
+        while going := [game for game in games if game.standing.goes_on_to(last_round)]:
+            end = min(going[0].standing.rounds_used + span, last_round)
+            played = self.design.run([game.play(end) for game in going])
+            history = pa.concat_tables(table for _, tables in played for table in tables)
+            yield [one for rounds, _ in played for one in rounds], history

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.losses import Loss
@@ -19,26 +19,20 @@ from evenhand.operators.history import SERIES
 from evenhand.operators.model_blocks import ModelBlocks
 from evenhand.operators.prepare import DatasetSpec, encode_rows, encode_unlabelled, usable_rows
 from evenhand.operators.sparse_encoding import SparseEncoding
-from evenhand.plans.bounded import local_table
 from evenhand.training.settings import RunSettings
 
-HISTORY_COLUMNS = (
-    "run_id",
-    "round_no",
-    "split_name",
-    "metric",
-    *GROUP,
-    "row_count",
-    "row_share",
-    "denominator",
-    "round_error",
-    "mixture_error",
-    "population_error",
-    "weight",
-    "multiplier",
-    "shifted",
+HISTORY = pa.schema(
+    {
+        "run_id": pa.int64(),
+        "round_no": pa.int32(),
+        **dict.fromkeys(["split_name", "metric", *GROUP], pa.string()),
+        "row_count": pa.int64(),
+        **dict.fromkeys(["row_share", "denominator", "round_error", "mixture_error"], pa.float64()),
+        **dict.fromkeys(["population_error", "weight", "multiplier"], pa.float64()),
+        "shifted": pa.bool_(),
+    }
 )
-_RUNS = pa.schema(
+RUNS = pa.schema(
     {
         "run_id": pa.int64(),
         "sweep_id": pa.int64(),
@@ -92,12 +86,9 @@ class Stretch:
     history: DataFrame
 
 
-def runs_table(
-    spark: SparkSession,
-    dataset: str,
-    runs: Sequence[tuple[int, RunSettings, Standing]],
-    sweep_id: int | None = None,
-) -> DataFrame:
+def listed_runs(
+    dataset: str, runs: Sequence[tuple[int, RunSettings, Standing]], sweep_id: int | None = None
+) -> pa.Table:
     """One row per (``run_id``, settings, final standing)."""
     rows = [
         {
@@ -118,7 +109,7 @@ def runs_table(
         }
         for run_id, settings, standing in runs
     ]
-    return local_table(spark, pa.Table.from_pylist(rows, _RUNS))
+    return pa.Table.from_pylist(rows, RUNS)
 
 
 def weight_trajectory(history: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from dataclasses import asdict, replace
 
 from evenhand.learners.journal import Journal
 from evenhand.operators.prepare import Prepared
+from evenhand.plans.bounded import local_table
 from evenhand.sources.versions import Output, Version, read_together
-from evenhand.training.result import Result, Standing, runs_table
+from evenhand.training.result import Result, Standing, listed_runs
 from evenhand.training.settings import RunSettings
 from evenhand.training.trainer import lay_out, warn_if_infeasible
 
@@ -56,7 +57,7 @@ def train_resumably(data: Prepared, settings: RunSettings, path: str, stop_after
         data.spec,
         trainer.data.encoding,
         data.classes,
-        runs_table(spark, data.spec.name, [(game.run_id, settings, game.standing)]),
+        local_table(spark, listed_runs(data.spec.name, [(game.run_id, settings, game.standing)])),
         read_together(stored, "models"),
         read_together(stored, "history"),
     )

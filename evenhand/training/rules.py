@@ -48,7 +48,7 @@ class Request:
         return {
             "no_probabilities": self.log_loss & ~self.learner_in(PROBABILISTIC_LEARNERS),
             "equal_and_relaxed": self.relaxed & self.equal_error,
-            "unknown_learner": ~self.learner_in(LEARNERS),
+            "unknown_learner": ~self.learner_in(sorted({kind().family for kind in LEARNERS.values()})),
             "unknown_loss": ~self.learner_in([Linear.name]) & ~classification_loss,
         }
 

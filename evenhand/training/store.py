@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from evenhand.operators.prepare import DatasetSpec
 from evenhand.sources.encoding_store import read_encoding, write_encoding
@@ -30,6 +30,25 @@ class ResultStore:
             draft.notes.update(spec=asdict(result.spec), classes=result.classes, reports=list(result.reports))
         return _read(draft.reopen())
 
+    def merge(self, name: str, result: Result) -> Result:
+        """Store runs by their ``run_id``, in place of stored runs of the same ids and beside all others of that name.
+
+        Returns all that is then stored. Reports must have a ``run_id`` too.
+        """
+        earlier = self.load(name) if self._output(name).exists() else None
+        if earlier is None or earlier.runs.join(result.runs, "run_id", "left_anti").isEmpty():
+            return self.save(name, result)
+        if (earlier.spec, earlier.encoding, [*earlier.reports]) != (result.spec, result.encoding, [*result.reports]):
+            raise ValueError(f"The other runs stored as {name!r} have other features or reports; choose another name.")
+
+        def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+            key = "run_id" if "run_id" in new.columns else "mixture_id"
+            return new.unionByName(old.join(result.runs.select("run_id").toDF(key), key, "left_anti"))
+
+        tables = {part: merged(getattr(earlier, part), getattr(result, part)) for part in ("runs", "models", "history")}
+        reports = {part: merged(earlier.reports[part], table) for part, table in result.reports.items()}
+        return self.save(name, replace(result, **tables, reports=reports))
+
     def load(self, name: str) -> Result:
         """The result last saved under a name. Raises ``FileNotFoundError`` if there is none."""
         return _read(self._output(name).current())

@@ -32,7 +32,7 @@ from evenhand.plans.joins import lookup_join
 from evenhand.plans.workspace import Drafts, cut_lineage
 from evenhand.training.cell_tables import KEY, CellTables, cost_column
 from evenhand.training.fast_forward import next_models, stand_ins
-from evenhand.training.result import HISTORY_COLUMNS, Round, Standing, Stretch
+from evenhand.training.result import HISTORY, Round, Standing, Stretch
 from evenhand.training.rules import EQUAL_ERROR, MINIMAX, RELAXED
 from evenhand.training.settings import RunSettings
 from evenhand.training.updates import Updates, target_error
@@ -359,4 +359,4 @@ class TableRounds:
     def _history(self, written: DataFrame, notes: Sequence[tuple]) -> DataFrame:
         listed = pa.Table.from_pylist([dict(zip(_NOTES.names, note)) for note in notes], _NOTES)
         noted = lookup_join(written.drop("total"), local_table(written.sparkSession, listed), _NOTES.names[:5])
-        return self._completed(noted, *map(F.col, _TypeTotals._fields)).select(*HISTORY_COLUMNS)
+        return self._completed(noted, *map(F.col, _TypeTotals._fields)).select(*HISTORY.names)

@@ -34,12 +34,11 @@ from evenhand.operators.history import CAP_MARGIN
 from evenhand.operators.prepare import CODES, Prepared
 from evenhand.operators.splits import TRAIN
 from evenhand.plans.bounded import collect_or_pin, local_table, small_row_limit
-from evenhand.plans.workspace import cut_lineage, new_folder
-from evenhand.sources.versions import Output, read_together
+from evenhand.plans.workspace import Drafts, cut_lineage
 from evenhand.training.cell_tables import CellFactors, CellTables
-from evenhand.training.game import Game, Roster
+from evenhand.training.game import Arena, Game, Roster
 from evenhand.training.overlaps import Overlaps, intersections
-from evenhand.training.result import Result, Round, Stretch, runs_table
+from evenhand.training.result import Result, Round, Stretch, listed_runs
 from evenhand.training.routed_rows import RoutedRows
 from evenhand.training.settings import RunSettings
 from evenhand.training.table_game import TableGame, TableRounds
@@ -74,6 +73,10 @@ class Trainer(ABC):
     def note_progress_in(self, journal: Journal) -> None:
         """Let the coming fit of a single run store its progress, and continue from what is stored."""
 
+    def portable_arena(self) -> Arena | None:
+        """All that runs need, if that is in memory and so can be sent to a task."""
+        return None
+
     def __enter__(self) -> Trainer:
         return self
 
@@ -90,7 +93,7 @@ class Trainer(ABC):
             data.spec,
             data.encoding,
             data.classes,
-            runs_table(self.spark, data.spec.name, runs, sweep_id),
+            local_table(self.spark, listed_runs(data.spec.name, runs, sweep_id)),
             self.models(games[0].settings.learner, [played for stretch in stretches for played in stretch.rounds]),
             reduce(DataFrame.unionByName, [stretch.history for stretch in stretches]),
         )
@@ -101,38 +104,30 @@ class _FewCellsTrainer(Trainer):
         super().__init__(data)
         type_count = len(data.spec.groups)
         overlaps = None if crossings is None or type_count == 1 else Overlaps(design.numbered(crossings), type_count)
-        self._design, self._roster = design, Roster(design, overlaps)
+        self._arena = Arena(design, Roster(design, overlaps))
 
     def note_progress_in(self, journal: Journal) -> None:
-        self._design.journal = journal
+        self._arena.design.journal = journal
+
+    def portable_arena(self) -> Arena | None:
+        is_self_contained = isinstance(self._arena.design, FactorDesign) and self._arena.roster.overlaps is None
+        return self._arena if is_self_contained else None
 
     def new_game(self, run_id: int, settings: RunSettings) -> Game:
-        return Game(self._design, self._roster, run_id, settings)
+        return self._arena.new_game(run_id, settings)
 
     def advance(self, games: Sequence[Game], last_round: int) -> Stretch:
-        settings, first = games[0].settings, games[0].standing.rounds_used
-        rows_per_round = len(games) * len(settings.losses) * len(self._roster.names)
-        span = max(1, MAX_HISTORY_ROWS // rows_per_round) if settings.full_history else last_round
-        if last_round - first <= span:
-            return self._play(games, last_round)
-
-        rounds, parts = [], Output(self.spark, new_folder(self.spark, "history"))
-        for start in range(first, last_round, span):
-            stretch = self._play(games, min(start + span, last_round))
-            rounds += stretch.rounds
-            with parts.publish(start) as part:
-                part.write({"history": stretch.history})
-            if all(game.standing.settled for game in games):
-                break
-        return Stretch(rounds, read_together(parts.versions(), "history"))
-
-    def _play(self, games: Sequence[Game], last_round: int) -> Stretch:
-        played = self._design.run([game.play(last_round) for game in games])
-        history = pa.concat_tables(table for _, tables in played for table in tables)
-        return Stretch([one for rounds, _ in played for one in rounds], local_table(self.spark, history))
+        rounds, drafts = [], None
+        for more, history in self._arena.play_in_parts(games, last_round, MAX_HISTORY_ROWS):
+            rounds += more
+            if not drafts and not any(game.standing.goes_on_to(last_round) for game in games):
+                return Stretch(rounds, local_table(self.spark, history))
+            drafts = drafts or Drafts(self.spark, "history")
+            drafts.write(len(rounds), local_table(self.spark, history))
+        return Stretch(rounds, drafts.read_all())
 
     def __exit__(self, *_: object) -> None:
-        self._design.close()
+        self._arena.design.close()
 
 
 class _ManyCellsTrainer(Trainer):
