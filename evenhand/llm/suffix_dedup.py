@@ -6,13 +6,15 @@ end at the threshold: suffixes that then share a rank start with the same ``min_
 
 Suffixes are held in blocks of similar regions. A block combines its equal pairs before the shuffle, so a passage
 adds one row per block however often it recurs. Pairs in windows that no other block can have are ranked in place.
+Only the first step reads the bytes. Each step stores the classes of its suffixes, and the next starts from those.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,12 @@ BLOCK_BYTES = 1 << 18
 BLOCKS_PER_TASK = 16
 # About this many blocks at most send one and the same pair to one task.
 BLOCKS_PER_LANE = 1 << 16
-# A block's positions take this many bits, so that two class numbers and a position sort as one integer.
+# A block's positions take this many bits, so that a block's number and a position make one integer.
 _BITS = 20
 _MASK = (1 << _BITS) - 1
-_BLOCKS = "doc_ids array<long>, starts array<int>, sizes array<long>, content binary"
+_REGIONS = "doc_ids array<long>, starts array<int>, sizes array<long>"
 _PAIRS = "head long, tail long, place long"
+_STEP = f"block long, {_REGIONS}, exposed binary, leaders binary, pairs binary"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
@@ -74,22 +77,22 @@ def _repeated_spans(regions: DataFrame, min_length: int, scratch: Scratch) -> Da
     blocks = scratch.store(
         regions.repartitionByRange(tasks, "sketch", "doc_id", "start")
         .sortWithinPartitions("sketch")
-        .mapInArrow(_pack_blocks, _BLOCKS)
+        .mapInArrow(_pack_blocks, f"{_REGIONS}, content binary")
         .withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), _BITS) + number_in_partition)
-    ).repartition(tasks, "block")
+    )
 
-    def with_ranks(blocks: DataFrame, name: str, pairs: DataFrame, label: str) -> DataFrame:
-        ranks = scratch.store(_rerank(pairs, label, tasks)).withColumnRenamed("ranked", name)
-        return blocks.join(ranks.hint("merge"), "block", "left")
+    def with_ranks(blocks: DataFrame, pairs: DataFrame, label: str) -> DataFrame:
+        ranks = scratch.store(_rerank(pairs, label, tasks))
+        return blocks.repartition(tasks, "block").join(ranks.hint("merge"), "block", "left")
 
-    anchors = blocks.mapInArrow(partial(_anchor_pairs, min_length=min_length), _PAIRS)
-    blocks = with_ranks(blocks, "ranked_anchors", anchors, "place")
-    lengths = [min(min_length, 16 << step) for step in range(((min_length - 1) // 8).bit_length())]
-    for step, length in enumerate(lengths):
-        label, schema = ("doc_id", f"{_PAIRS}, doc_id long") if length == min_length else ("place", _PAIRS)
-        pairs = blocks.mapInArrow(partial(_rank_pairs, lengths=lengths[: step + 1], min_length=min_length), schema)
-        blocks = with_ranks(blocks, f"ranked_{length}", pairs, label)
-    return blocks.mapInArrow(partial(_later_windows, lengths=lengths), "doc_id long, start int, end int")
+    blocks = with_ranks(blocks, blocks.mapInArrow(partial(_anchor_pairs, min_length=min_length), _PAIRS), "place")
+    lengths = [min(min_length, 8 << step) for step in range(((min_length - 1) // 4).bit_length())]
+    for known, length in pairwise(lengths):
+        step = scratch.store(blocks.mapInArrow(partial(_double, known, length, min_length), _STEP))
+        fields = ["head", "tail", "place", "doc_id"][: 3 + (length == min_length)]
+        pairs = step.select("pairs").mapInArrow(partial(_unpack_pairs, fields), ", ".join(f"{f} long" for f in fields))
+        blocks = with_ranks(step.drop("pairs"), pairs, label=fields[-1])
+    return blocks.mapInArrow(partial(_later_windows, min_length), "doc_id long, start int, end int")
 
 
 def _rerank(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
@@ -130,65 +133,56 @@ def _with_equals(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
 
 
 class _Suffixes:
-    """The suffixes of one block that aren't yet unique, in classes that agree on their first ``length`` bytes.
+    """The suffixes of one block, in classes that agree on their first ``length`` bytes.
 
-    ``positions`` lists them class by class, and ``firsts`` tells where each class begins in that list. A class is
-    ``shared`` if another block may have it too, and only then has it an entry in ``ranks``.
+    ``leaders`` gives each position the first of its class, or -1 once it is known to be unique. A leader is ``shared``
+    if another block may have its class too, and only then has it an entry in ``ranks``.
     """
 
-    def __init__(self, block: pa.StructScalar) -> None:
-        self.block = block
+    def __init__(self, block: pa.StructScalar, length: int) -> None:
         sizes = block["sizes"].values.to_numpy()
-        words = arrays.eight_bytes(_content(block)).view(np.int64)
-        self.offsets, self.region = arrays.offsets_of(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        self.length = 4
-        self._classify(words & 0xFFFFFFFF, np.arange(len(words)))
-        self._extend(8)
-        self.ranks, self.shared = words[self.positions[self.firsts]], np.ones(len(self.firsts), bool)
-
-    def _classify(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        ordered = np.sort(keys << _BITS | positions)
-        keys, self.positions = ordered >> _BITS, ordered & _MASK
-        is_first = arrays.starts_run(keys)
-        self.firsts = np.flatnonzero(is_first)
-        self.classes = np.full(len(self.region), -1, np.int32)
-        self.classes[self.positions] = np.cumsum(is_first, dtype=np.int32) - 1
-        return keys[self.firsts]
-
-    def _extend(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        offset, count, self.length = length - self.length, len(self.region) - length + 1, length
-        heads, tails = self.classes[:count], self.classes[offset : offset + count]
-        live = np.flatnonzero(((heads | tails) >= 0) & (self.region[:count] == self.region[length - 1 :]))
-        pairs = self._classify(heads[live].astype(np.int64) << _BITS | tails[live], live)
-        return pairs >> _BITS, pairs & _MASK
-
-    def double(self, length: int, exposed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Refine the classes to ``length`` bytes. Returns those that other blocks may have, and their rank pairs."""
-        heads, tails = self._extend(length)
-        is_exposed = np.logical_or.reduceat(exposed[self.positions], self.firsts)
-        classes = np.flatnonzero(self.shared[heads] & self.shared[tails] & is_exposed)
-        return classes, self.ranks[heads[classes]], self.ranks[tails[classes]]
-
-    def replay(self, lengths: Sequence[int]) -> _Suffixes:
-        """Go through finished steps with the ranks that Spark gave. That is cheaper than storing every position."""
-        for length in lengths:
-            self._extend(length)
-            self.ranks, self.shared = np.zeros(len(self.firsts), np.int64), np.zeros(len(self.firsts), bool)
-            ranked = self.block[f"ranked_{length}"]
-            if ranked.is_valid:
-                classes = ranked["classes"].values.to_numpy()
-                self.ranks[classes], self.shared[classes] = ranked["ranks"].values.to_numpy(), True
-            self.classes[self.positions[self.firsts[(self.class_sizes() == 1) & ~self.shared]]] = -1
-        return self
-
-    def class_sizes(self) -> np.ndarray:
-        return np.diff(self.firsts, append=len(self.positions))
+        self.block, self.offsets = block, arrays.offsets_of(sizes)
+        self.region = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        size = len(self.region)
+        if length == 8:
+            self.ranks, self.shared = arrays.eight_bytes(_content(block)).astype(np.int64), np.ones(size, bool)
+            self.classify(self.ranks, np.arange(size))
+            return
+        self.leaders = _unpack_leaders(block["leaders"].as_buffer())
+        self.ranks, self.shared = np.zeros(size, np.int64), np.zeros(size, bool)
+        if block["ranked"].is_valid:
+            classes = block["ranked"]["classes"].values.to_numpy()
+            self.ranks[classes], self.shared[classes] = block["ranked"]["ranks"].values.to_numpy(), True
+        self.leaders[(np.bincount(self.leaders + 1, minlength=size + 1)[1:] == 1) & ~self.shared] = -1
+
+    def classify(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Put ascending positions into new classes by their keys, and return the leaders."""
+        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+        firsts = positions[arrays.starts_run(np.maximum.accumulate(codes))]
+        self.leaders = np.full(len(self.region), -1, np.int32)
+        self.leaders[positions] = firsts[codes]
+        return firsts
 
     def documents(self, positions: np.ndarray) -> np.ndarray:
         return self.block["doc_ids"].values.to_numpy()[self.region[positions]]
 
     def first_documents(self) -> np.ndarray:
-        return np.minimum.reduceat(self.documents(self.positions), self.firsts)
+        """For each leader, the smallest document of its class."""
+        earliest, live = np.full(len(self.region), np.iinfo(np.int64).max), np.flatnonzero(self.leaders >= 0)
+        np.minimum.at(earliest, self.leaders[live], self.documents(live))
+        return earliest
+
+
+def _pack_leaders(leaders: np.ndarray) -> bytes:
+    """Along a repeated passage every position lies equally far from its leader, so runs of distances are few."""
+    distances = np.where(leaders < 0, -1, np.arange(len(leaders), dtype=np.int32) - leaders)
+    starts = arrays.run_starts(distances)
+    return np.array([distances[starts], np.diff(starts, append=len(leaders))], np.int32).tobytes()
+
+
+def _unpack_leaders(packed: pa.Buffer) -> np.ndarray:
+    distances = np.repeat(*np.frombuffer(packed, np.int32).reshape(2, -1))
+    return np.where(distances < 0, -1, np.arange(len(distances), dtype=np.int32) - distances)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +195,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({**packed, "content": [data.tobytes()]})
 
 
-def _each_block(batches: Iterator[pa.RecordBatch], finished: Sequence[int]) -> Iterator[_Suffixes]:
-    return (_Suffixes(block).replay(finished) for batch in batches for block in batch.to_struct_array())
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (block for batch in batches for block in batch.to_struct_array())
 
 
 def _content(block: pa.StructScalar) -> np.ndarray:
@@ -223,42 +217,57 @@ def _anchors(block: pa.StructScalar, min_length: int) -> tuple[np.ndarray, np.nd
 
 def _anchor_pairs(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     """Ranking the anchors like pairs tells each block which of its windows another block might have."""
-    for block in (block for batch in batches for block in batch.to_struct_array()):
+    for block in _each_block(batches):
         anchors, _, _ = _anchors(block, min_length)
         places = block["block"].as_py() << _BITS | np.arange(len(anchors))
         yield pa.record_batch({"head": anchors, "tail": np.zeros_like(anchors), "place": places}).filter(anchors != 0)
 
 
-def _exposed(block: pa.StructScalar, length: int, min_length: int) -> np.ndarray:
-    """Whether the ``length`` bytes from each position lie in a window whose anchor another block has."""
+def _exposed_windows(block: pa.StructScalar, min_length: int) -> bytes:
+    """The starts and ends, in turn, of the runs of windows whose anchor another block has."""
     _, bounds, numbers = _anchors(block, min_length)
-    ranked, changes = block["ranked_anchors"], np.zeros(len(_content(block)), np.int32)
-    runs = np.flatnonzero(np.isin(numbers, ranked["classes"].values.to_numpy() if ranked.is_valid else []))
-    changes[bounds[runs]] += 1
-    changes[bounds[runs + 1] + min_length - length] -= 1
-    return np.cumsum(changes, dtype=np.int32) > 0
-
-
-def _rank_pairs(batches: Iterator[pa.RecordBatch], lengths: Sequence[int], min_length: int) -> Iterator[pa.RecordBatch]:
-    *finished, length = lengths
-    for suffixes in _each_block(batches, finished):
-        classes, heads, tails = suffixes.double(length, _exposed(suffixes.block, length, min_length))
-        pairs = {"head": heads, "tail": tails, "place": suffixes.block["block"].as_py() << _BITS | classes}
+    is_exposed = np.isin(numbers, block["ranked"]["classes"].values.to_numpy() if block["ranked"].is_valid else [])
+    return bounds[np.diff(is_exposed, prepend=False, append=False)].astype(np.int32).tobytes()
+
+
+def _double(known: int, length: int, min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Refine each block's classes from ``known`` bytes to ``length``, with the rank pairs that others may have too."""
+    for block in _each_block(batches):
+        suffixes = _Suffixes(block, known)
+        region, count = suffixes.region, len(suffixes.region) - length + 1
+        heads, tails = suffixes.leaders[:count], suffixes.leaders[length - known :][:count]
+        live = np.flatnonzero(((heads | tails) >= 0) & (region[:count] == region[length - 1 :]))
+        firsts = suffixes.classify(heads[live].astype(np.int64) << _BITS | tails[live], live)
+
+        windows = _exposed_windows(block, min_length) if known == 8 else block["exposed"].as_py()
+        starts, ends = np.frombuffer(windows, np.int32).reshape(-1, 2).T
+        is_exposed = np.zeros(len(region) + 1, bool)
+        is_exposed[suffixes.leaders[arrays.ranges(starts, ends - starts + min_length - length)]] = True
+        sent = firsts[is_exposed[firsts] & suffixes.shared[heads[firsts]] & suffixes.shared[tails[firsts]]]
+        pairs = [suffixes.ranks[heads[sent]], suffixes.ranks[tails[sent]], block["block"].as_py() << _BITS | sent]
         if length == min_length:
-            pairs["doc_id"] = suffixes.first_documents()[classes]
-        yield pa.record_batch(pairs)
+            pairs.append(suffixes.first_documents()[sent])
+        carried = {name: pa.repeat(block[name], 1) for name in ("block", "doc_ids", "starts", "sizes")}
+        packed = {"exposed": windows, "leaders": _pack_leaders(suffixes.leaders), "pairs": np.array(pairs).tobytes()}
+        yield pa.record_batch(carried | {name: [content] for name, content in packed.items()})
+
+
+def _unpack_pairs(fields: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _each_block(batches):
+        yield pa.record_batch(list(np.frombuffer(block["pairs"].as_py(), np.int64).reshape(len(fields), -1)), fields)
 
 
-def _later_windows(batches: Iterator[pa.RecordBatch], lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+def _later_windows(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """After the last step, a shared class's rank is the first document that has it in any block."""
-    for suffixes in _each_block(batches, lengths):
+    for block in _each_block(batches):
+        suffixes = _Suffixes(block, min_length)
         earliest = np.where(suffixes.shared, suffixes.ranks, suffixes.first_documents())
-        is_later = np.repeat(earliest, suffixes.class_sizes()) < suffixes.documents(suffixes.positions)
-        later = np.sort(suffixes.positions[is_later])
+        live = np.flatnonzero(suffixes.leaders >= 0)
+        later = live[earliest[suffixes.leaders[live]] < suffixes.documents(live)]
         runs = arrays.run_starts(later - np.arange(len(later)))
         regions = suffixes.region[later[runs]]
-        starts = later[runs] - suffixes.offsets[regions] + suffixes.block["starts"].values.to_numpy()[regions]
-        ends = starts + np.diff(runs, append=len(later)) + suffixes.length - 1
+        starts = later[runs] - suffixes.offsets[regions] + block["starts"].values.to_numpy()[regions]
+        ends = starts + np.diff(runs, append=len(later)) + min_length - 1
         yield pa.record_batch(
             {"doc_id": suffixes.documents(later[runs]), "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
         )
