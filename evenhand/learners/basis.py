@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,15 @@ class Basis:
         """The intercept and coefficients for raw features that score as ``parameters`` do on the terms."""
         return parameters @ self.matrix.T
 
+    def to_term_sums(self, sums: np.ndarray) -> np.ndarray:
+        """Sums over rows of some value times (1, features), as sums of that value times the terms."""
+        return sums @ self.matrix
+
+    def damping(self, strength: float) -> Callable[[np.ndarray], np.ndarray]:
+        """Dividing slopes by 1 plus ``strength`` times the curvature of half the raw parameters' sum of squares."""
+        inverse = np.linalg.inv(np.eye(self.terms) + strength * self.matrix.T @ self.matrix)
+        return lambda slopes: slopes @ inverse
+
     def restate(self, factor: np.ndarray) -> np.ndarray:
         """A factor of (1, features, label), flattened or not, as one of the terms and the label."""
         rows = factor.reshape(-1, len(self.matrix) + 1)
@@ -62,6 +72,47 @@ class Basis:
         return cls(np.hstack([np.eye(len(matrix), 1), matrix]) if intercept else matrix)
 
 
+@dataclass(frozen=True)
+class ScaledBasis:
+    """The terms 1 and (feature - ``means``) * ``scales``, for sparse rows.
+
+    It does what a :class:`Basis` does to parameters and sums, without a square and without filling any row.
+    """
+
+    means: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def from_moments(cls, sums: np.ndarray, squares: np.ndarray) -> ScaledBasis:
+        """Terms of variance 1, from the sums of (1, features) and of their squares. Constant features scale to 0."""
+        means, mean_squares = sums[1:] / sums[0], squares[1:] / sums[0]
+        variances = mean_squares - means**2
+        return cls(means, np.where(variances > _FLAT_CURVATURE * mean_squares, variances, np.inf) ** -0.5)
+
+    @property
+    def terms(self) -> int:
+        return len(self.means) + 1
+
+    def to_features(self, parameters: np.ndarray) -> np.ndarray:
+        coefficients = parameters[..., 1:] * self.scales
+        return np.concatenate([parameters[..., :1] - (coefficients @ self.means)[..., None], coefficients], axis=-1)
+
+    def from_features(self, output: np.ndarray) -> np.ndarray:
+        """The parameters that score as an intercept and raw coefficients do."""
+        of_terms = np.divide(output[1:], self.scales, out=np.zeros_like(self.scales), where=self.scales > 0)
+        return np.append(output[0] + output[1:] @ self.means, of_terms)
+
+    def to_term_sums(self, sums: np.ndarray) -> np.ndarray:
+        return np.concatenate([sums[..., :1], (sums[..., 1:] - sums[..., :1] * self.means) * self.scales], axis=-1)
+
+    def damping(self, strength: float) -> Callable[[np.ndarray], np.ndarray]:
+        """The curvature is a diagonal plus one outer product, from the intercept, so its inverse has a closed form."""
+        diagonal, intercept = 1 + strength * np.append(0, self.scales**2), np.append(1, -self.means * self.scales)
+        solved = intercept / diagonal
+        share = strength / (1 + strength * intercept @ solved)
+        return lambda slopes: slopes / diagonal - share * np.outer(slopes @ solved, solved)
+
+
 def solve_symmetric(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """The shortest solution of a positive semi-definite system. Weights of 0 can make one singular."""
     values, vectors = np.linalg.eigh(curvature)

@@ -83,6 +83,14 @@ class Block(Rows):
         raw = self._basis.to_features(parameters)
         return raw[0] + raw[1:] @ self.features
 
+    def forward(self, parameters: np.ndarray) -> np.ndarray:
+        """Each row's score under one row of parameters or several, for fits that go :meth:`backward` too."""
+        return parameters @ self.terms
+
+    def backward(self, values: np.ndarray) -> np.ndarray:
+        """The sum over the rows of their terms times one array of values, or times each of several."""
+        return values @ self.terms.T
+
 
 @dataclass(frozen=True)
 class DenseLayout:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence, Set
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, ClassVar, TypeVar
 
 import numpy as np
@@ -19,11 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.columns import column
-from evenhand.learners.basis import Basis
+from evenhand.learners.basis import Basis, ScaledBasis
 from evenhand.learners.blocks import Block, DenseLayout
 from evenhand.learners.journal import Journal
 from evenhand.learners.model import Scorer
-from evenhand.learners.passes import CachedRows, Kernel, Layout, Passes, share_passes
+from evenhand.learners.passes import (
+    AnyBasis,
+    CachedRows,
+    Combine,
+    Kernel,
+    Layout,
+    Passes,
+    block_factor,
+    block_moments,
+    share_passes,
+    stack_factors,
+)
 from evenhand.operators.groups import GROUP, memberships
 from evenhand.operators.splits import TRAIN
 
@@ -59,7 +70,7 @@ class Learner(ABC):
     name: ClassVar[str]
     is_classifier: ClassVar[bool] = True
     takes_negative_weights: ClassVar[bool] = False
-    takes_sparse_rows: ClassVar[bool] = False
+    takes_sparse_rows: ClassVar[bool] = True
 
     @property
     def family(self) -> str:
@@ -79,6 +90,9 @@ class Learner(ABC):
     def basis(self, factor: np.ndarray) -> Basis:
         return Basis.from_factor(factor, intercept=True, decorrelate=True)
 
+    def sparse_basis(self, sums: np.ndarray, squares: np.ndarray) -> ScaledBasis:
+        return ScaledBasis.from_moments(sums, squares)
+
     @abstractmethod
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         """Fit to rows that weigh their mass times their cell's weight."""
@@ -88,9 +102,14 @@ def _signed_terms(block: Block) -> list[np.ndarray]:
     return [block.by_cell(block.terms * (2 * block.label - 1))]
 
 
-def find_basis(learner: Learner, layout: Layout, pooled_factor: Callable[[], np.ndarray]) -> Basis | None:
-    """The learner's basis for the rows behind a factor. Sparse rows have none, and no factor is taken of them."""
-    return learner.basis(pooled_factor()) if isinstance(layout, DenseLayout) else None
+def find_basis(
+    learner: Learner, layout: Layout, training: np.ndarray, pooled: Callable[[Kernel, Combine], list[np.ndarray]]
+) -> AnyBasis:
+    """The learner's basis for the rows of the ``training`` cells, from one pass."""
+    if isinstance(layout, DenseLayout):
+        (factor,) = pooled(partial(block_factor, training), stack_factors)
+        return learner.basis(factor.reshape(-1, layout.width + 2))
+    return learner.sparse_basis(*pooled(partial(block_moments, training), np.add))
 
 
 class Design:
@@ -98,7 +117,7 @@ class Design:
 
     Attributes:
         width: The number of features.
-        basis: The coordinates in which to search, or None for sparse rows.
+        basis: The coordinates in which to search.
         mass: The total mass of each cell's rows.
         training: Whether each cell's rows are for training.
         training_mass: The mass of the training rows.
@@ -109,7 +128,7 @@ class Design:
     def __init__(
         self,
         width: int,
-        basis: Basis | None,
+        basis: AnyBasis,
         mass: np.ndarray,
         training: np.ndarray,
         training_mass: float,
@@ -120,6 +139,10 @@ class Design:
         self.journal: Journal | None = None
         self._signed_sums: np.ndarray | None = None
 
+    @property
+    def is_sparse(self) -> bool:
+        return isinstance(self.basis, ScaledBasis)
+
     def signed_sums(self) -> Passes[np.ndarray]:
         """Each cell's sum of terms, with the rows of class 0 negated. Only the first call takes a pass."""
         if self._signed_sums is None:
@@ -165,7 +188,7 @@ class CellDesign(Design, ABC):
         return rows.withColumn("cells", F.array(*numbers))
 
     @abstractmethod
-    def _open(self, learner: Learner, cells: pa.Table) -> Basis | None:
+    def _open(self, learner: Learner, cells: pa.Table) -> AnyBasis:
         """Get the data behind the cells ready, and find the learner's basis for the training rows."""
 
     def _total(self, kernels: Mapping[int, Kernel]) -> list[list[np.ndarray]]:
@@ -226,9 +249,9 @@ class RowDesign(CellDesign):
         self._rows, self._layout = rows, layout
         super().__init__(learner, cells, group_types, layout.width, wanted_costs)
 
-    def _open(self, learner: Learner, cells: pa.Table) -> Basis | None:
+    def _open(self, learner: Learner, cells: pa.Table) -> AnyBasis:
         self._cached = CachedRows(self.numbered(self._rows), len(cells), self._layout)
-        self._cached.basis = find_basis(learner, self._layout, lambda: self._cached.pooled_factor(self.training))
+        self._cached.basis = find_basis(learner, self._layout, self.training, self._cached.pooled)
         return self._cached.basis
 
     def _total(self, kernels: Mapping[int, Kernel]) -> list[list[np.ndarray]]:
@@ -251,8 +274,3 @@ def check_training_rows(learner: Learner, any_rows: bool, classes: Sequence[floa
         raise ValueError("There are no training rows.")
     if learner.is_classifier and set(classes) != {0, 1}:
         raise ValueError("A classifier needs training rows of both classes, labelled 0 and 1.")
-
-
-def check_takes_sparse_rows(learner: Learner) -> None:
-    if not learner.takes_sparse_rows:
-        raise ValueError(f"The learner {learner.name!r} needs dense features. Linear, logistic and paired don't.")

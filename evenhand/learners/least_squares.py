@@ -36,7 +36,6 @@ class Linear(Learner):
 
     name: ClassVar[str] = "linear"
     is_classifier: ClassVar[bool] = False
-    takes_sparse_rows: ClassVar[bool] = True
 
     intercept: bool = True
     tolerance: float = 1e-9
@@ -46,7 +45,7 @@ class Linear(Learner):
         return Basis.from_factor(factor, self.intercept, decorrelate=True)
 
     def fit(self, design: FactorDesign | Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
-        if design.basis is None:
+        if design.is_sparse:
             row_loss = partial(_weighted_residuals, weights / (weights @ design.mass))
             problem = SparseProblem(row_loss, design.width, self.intercept)
             optimum = yield from problem.solve(self.tolerance, self.max_passes, previous and previous.hint)
@@ -81,13 +80,12 @@ class PairedRegression(Learner):
 
     name: ClassVar[str] = "paired"
     takes_negative_weights: ClassVar[bool] = True
-    takes_sparse_rows: ClassVar[bool] = True
 
     tolerance: float = 1e-9
     max_passes: int = MAX_SPARSE_PASSES
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
-        if design.basis is None:
+        if design.is_sparse:
             problem = SparseProblem(partial(_signed_weight_residuals, weights, design.training), design.width)
             optimum = yield from problem.solve(self.tolerance, self.max_passes, previous and previous.hint)
             return Fit(optimum.model, {"wrong": optimum.tallies}, hint=optimum)

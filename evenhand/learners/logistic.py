@@ -133,7 +133,6 @@ class Logistic(Learner):
     """
 
     name: ClassVar[str] = "logistic"
-    takes_sparse_rows: ClassVar[bool] = True
 
     penalty: str | None = None
     inverse_strength: float = 1.0
@@ -159,7 +158,7 @@ class Logistic(Learner):
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         total = weights @ design.mass
-        if design.basis is None:
+        if design.is_sparse:
             return (yield from self._fit_sparse(design.width, weights / total, total, previous))
         coefficient_per_term = np.abs(design.basis.matrix[1:]).sum(axis=0)
         objective = _Objective(

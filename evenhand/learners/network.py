@@ -10,9 +10,10 @@ from typing import Any, ClassVar
 
 import numpy as np
 
-from evenhand.learners.basis import Basis, solve_symmetric
+from evenhand.learners.basis import Basis, ScaledBasis, solve_symmetric
 from evenhand.learners.blocks import Block
 from evenhand.learners.design import Design, Fit, Learner
+from evenhand.learners.least_squares import Linear
 from evenhand.learners.logistic import read_costs, tally_costs
 from evenhand.learners.model import Model, cross_entropy, sigmoid
 from evenhand.learners.passes import Passes
@@ -21,21 +22,24 @@ from evenhand.learners.plateau import BestSoFar
 # These keep the starting scores moderate when a line separates the classes, or one class has no weight.
 _LEAST_UNEXPLAINED = 0.1
 _LEAST_CLASS_SHARE = 1e-6
+# The line from which a network starts on sparse rows needs no more precision than this.
+_ROUGH_LINE = 1e-3
 
 
 def _gradients(layers: list[np.ndarray], weights: np.ndarray, block: Block) -> list[np.ndarray]:
     """The costs, and the weighted loss's gradient for each layer. A layer has a row per unit, bias first."""
-    ones, inputs = block.terms[:1], [block.terms]
-    for layer in layers[:-1]:
-        inputs.append(np.vstack([ones, np.maximum(layer @ inputs[-1], 0)]))
-    score = layers[-1][0] @ inputs[-1]
+    outputs, inputs = block.forward(layers[0]), []
+    for layer in layers[1:]:
+        inputs.append(np.vstack([np.ones(len(block.label)), np.maximum(outputs, 0)]))
+        outputs = layer @ inputs[-1]
+    (score,) = outputs
 
     blame = (block.weights(weights) * (sigmoid(score) - block.label))[None]
     gradients = []
-    for layer, signal in zip(layers[:0:-1], inputs[:0:-1]):
+    for layer, signal in zip(reversed(layers), reversed(inputs)):
         gradients.append(blame @ signal.T)
         blame = (layer[:, 1:].T @ blame) * (signal[1:] > 0)
-    gradients.append(blame @ block.terms.T)
+    gradients.append(block.backward(blame))
     return [tally_costs(block, score, cross_entropy(block.label, score)), *reversed(gradients)]
 
 
@@ -44,13 +48,26 @@ def _products(weights: np.ndarray, block: Block) -> list[np.ndarray]:
     return [(values * block.weights(weights)) @ values.T]
 
 
-def _linear_log_odds(design: Design, weights: np.ndarray) -> Passes[np.ndarray]:
-    """Linear discriminant analysis: close to a logistic fit, in one pass."""
+def _label_sum(weights: np.ndarray, block: Block) -> list[np.ndarray]:
+    return [np.array([block.weights(weights) @ block.label])]
+
+
+def _regression_line(design: Design, weights: np.ndarray) -> Passes[tuple[np.ndarray, float, float]]:
+    """The least-squares parameters for the label, the label's mean, and the variance that they explain."""
+    if design.is_sparse:
+        fit = yield from Linear(tolerance=_ROUGH_LINE).fit(design, weights)
+        ((mean,),) = yield partial(_label_sum, weights)
+        return design.basis.from_features(fit.model.output), mean, mean * (1 - mean) - weights @ fit.costs["squared"]
     (sums,) = yield partial(_products, weights)
     products = sums.reshape(design.basis.terms + 1, -1)
     line = solve_symmetric(products[:-1, :-1], products[:-1, -1])
-    positive = np.clip(products[0, -1], _LEAST_CLASS_SHARE, 1 - _LEAST_CLASS_SHARE)
-    explained = line @ products[:-1, -1] - products[0, -1] ** 2
+    return line, products[0, -1], line @ products[:-1, -1] - products[0, -1] ** 2
+
+
+def _linear_log_odds(design: Design, weights: np.ndarray) -> Passes[np.ndarray]:
+    """Linear discriminant analysis: close to a logistic fit, and for dense rows only one pass."""
+    line, mean, explained = yield from _regression_line(design, weights)
+    positive = np.clip(mean, _LEAST_CLASS_SHARE, 1 - _LEAST_CLASS_SHARE)
     unexplained = max(positive * (1 - positive) - explained, _LEAST_UNEXPLAINED * positive * (1 - positive))
     between_classes = positive + explained * (1 / positive - 1 / (1 - positive)) / 2
     log_odds = line / unexplained
@@ -98,8 +115,7 @@ class Epochs:
     def __init__(self, options: Network, design: Design, weights: np.ndarray) -> None:
         self._options, self._basis, self.weights = options, design.basis, weights / (weights @ design.mass)
         # Seen from the terms, decay is steep for features of small spread, so the first layer's steps are damped by it.
-        self._steepness = options.weight_decay * design.basis.matrix.T @ design.basis.matrix
-        self._damping = np.linalg.inv(np.eye(design.basis.terms) + options.learning_rate * self._steepness)
+        self._damped = design.basis.damping(options.learning_rate * options.weight_decay)
 
     def run(self, descent: Descent) -> Passes[tuple[float, Fit, Descent]]:
         """One pass. Returns the objective and the fit where the descent stands, and the descent a step further."""
@@ -111,7 +127,7 @@ class Epochs:
         fit = Fit(Model(restated[-1][0], tuple(restated[:-1])), costs, hint=descent)
 
         first, *later = (gradient.reshape(layer.shape) for gradient, layer in zip(sums, layers))
-        slopes = [(first + layers[0] @ self._steepness) @ self._damping]
+        slopes = [self._damped(first + options.weight_decay * self._basis.to_term_sums(restated[0]))]
         slopes += [gradient + options.weight_decay * layer for gradient, layer in zip(later, layers[1:])]
         velocities = [options.momentum * velocity + slope for velocity, slope in zip(descent.velocities, slopes)]
         moved = [layer - options.learning_rate * velocity for layer, velocity in zip(layers, velocities)]
@@ -160,6 +176,11 @@ class Network(Learner):
             return Basis.identity(factor.shape[1] - 2)
         return Basis.from_factor(factor, intercept=True, decorrelate=False)
 
+    def sparse_basis(self, sums: np.ndarray, squares: np.ndarray) -> ScaledBasis:
+        if not self.standardize:
+            return ScaledBasis(np.zeros(len(sums) - 1), np.ones(len(sums) - 1))
+        return super().sparse_basis(sums, squares)
+
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         epochs, best, journal = Epochs(self, design, weights), BestSoFar(self.tolerance, self.patience), design.journal
         if noted := journal and journal.last():

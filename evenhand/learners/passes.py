@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
-from evenhand.learners.basis import Basis
+from evenhand.learners.basis import Basis, ScaledBasis
 from evenhand.learners.blocks import SCHEMA, Block, DenseLayout
 from evenhand.learners.sparse_blocks import SparseBlock, SparseLayout
 from evenhand.plans.workspace import cut_lineage
@@ -34,6 +34,7 @@ _MAX_SKEW = 2
 _SUMS = StructType([StructField("sums", ArrayType(ArrayType(BinaryType())))])
 
 T = TypeVar("T")
+AnyBasis = Basis | ScaledBasis
 Layout = DenseLayout | SparseLayout
 Kernel = Callable[[Block | SparseBlock], Sequence[np.ndarray]]
 Passes = Generator[Kernel, list[np.ndarray], T]
@@ -98,8 +99,17 @@ def stack_factors(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.vstack([one.reshape(size, size), other.reshape(size, size)]), "r")
 
 
+def block_moments(cell_weights: np.ndarray, block: SparseBlock) -> list[np.ndarray]:
+    """The weighted sums of a sparse block's (1, features), and of their squares."""
+    return [block.matrix.term_sums(block.weights(cell_weights), power) for power in (1, 2)]
+
+
 def _scan(
-    kernels: Sequence[Kernel], layout: Layout, basis: Basis | None, cell_count: int, batches: Iterator[pa.RecordBatch]
+    kernels: Sequence[Kernel],
+    layout: Layout,
+    basis: AnyBasis | None,
+    cell_count: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[list[Sequence[np.ndarray]]]:
     return ([kernel(block) for kernel in kernels] for block in layout.unpack(batches, basis, cell_count))
 
@@ -112,7 +122,7 @@ class CachedRows:
     """
 
     def __init__(self, rows: DataFrame, cell_count: int, layout: Layout) -> None:
-        self.basis: Basis | None = None
+        self.basis: AnyBasis | None = None
         self._layout, self._cell_count = layout, cell_count
         self._cached = rows.select("cells", "label", "mass", *layout.vector).mapInArrow(layout.pack, SCHEMA).persist()
         sizes = [size for _, size in self._cached.groupBy(F.spark_partition_id()).sum("row_count").collect()]
@@ -128,11 +138,10 @@ class CachedRows:
         scan = partial(_scan, kernels, self._layout, self.basis, self._cell_count)
         return combine_over(self._blocks, self._tasks, scan, numbers=len(kernels) * self._layout.width)
 
-    def pooled_factor(self, cell_weights: np.ndarray) -> np.ndarray:
-        """One pass: the factor of all rows together, weighted by their cells."""
-        scan = partial(_scan, [partial(block_factor, cell_weights)], self._layout, None, self._cell_count)
-        ((factor,),) = combine_over(self._blocks, self._tasks, scan, stack_factors)
-        return factor.reshape(math.isqrt(factor.size), -1)
+    def pooled(self, kernel: Kernel, combine: Combine) -> list[np.ndarray]:
+        """One pass that needs no basis yet: a kernel's arrays, flattened and combined over all rows."""
+        scan = partial(_scan, [kernel], self._layout, None, self._cell_count)
+        return combine_over(self._blocks, self._tasks, scan, combine, self._layout.width)[0]
 
     def close(self) -> None:
         self._cached.unpersist()

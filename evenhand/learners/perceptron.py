@@ -23,8 +23,12 @@ def _direction(vector: np.ndarray) -> np.ndarray:
 
 
 def _mistakes(parameters: np.ndarray, weights: np.ndarray, block: Block) -> list[np.ndarray]:
-    wrong = is_wrong(block.label, parameters @ block.terms)
-    return [block.by_cell(wrong), block.terms @ (block.weights(weights) * wrong * (2 * block.label - 1))]
+    wrong = is_wrong(block.label, block.forward(parameters))
+    return [block.by_cell(wrong), block.backward(block.weights(weights) * wrong * (2 * block.label - 1))]
+
+
+def _signed_sum(weights: np.ndarray, block: Block) -> list[np.ndarray]:
+    return [block.backward(block.weights(weights) * (2 * block.label - 1))]
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,8 @@ class Perceptron(Learner):
     """The batch perceptron: each epoch turns toward the weighted, signed sum of the misclassified rows.
 
     Classes that overlap never let it settle, so a turn that did harm halves the step, and the best epoch is
-    kept. Training ends once ``patience`` epochs together gain less than ``tolerance``.
+    kept. Training ends once ``patience`` epochs together gain less than ``tolerance``. Dense features are
+    decorrelated first, and sparse ones only standardised.
     """
 
     name: ClassVar[str] = "perceptron"
@@ -44,7 +49,7 @@ class Perceptron(Learner):
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         weights = weights / (weights @ design.mass)
         # From zero every row counts as a mistake, whatever the weights.
-        parameters = _direction(weights @ (yield from design.signed_sums()))
+        parameters = _direction(*(yield partial(_signed_sum, weights)))
         best = BestSoFar(self.tolerance, self.patience)
         step, last_error = _FIRST_STEP, np.inf
         for _ in range(self.max_epochs):

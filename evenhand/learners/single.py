@@ -10,15 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.learners.blocks import DenseLayout
-from evenhand.learners.design import (
-    CellDesign,
-    FactorDesign,
-    Learner,
-    RowDesign,
-    check_takes_sparse_rows,
-    reported,
-    tally_cells,
-)
+from evenhand.learners.design import CellDesign, FactorDesign, Learner, RowDesign, reported, tally_cells
 from evenhand.learners.journal import Journal
 from evenhand.learners.least_squares import Linear, PairedRegression
 from evenhand.learners.model import Model
@@ -54,9 +46,7 @@ def weighted_design(rows: DataFrame, width: int, learner: Learner, weight: Colum
         F.col("label").cast("double"),
         weight.cast("double").alias("mass"),
     )
-    if isinstance(layout, SparseLayout):
-        check_takes_sparse_rows(learner)
-    elif not learner.is_classifier:
+    if isinstance(layout, DenseLayout) and not learner.is_classifier:
         return FactorDesign(learner, condense(weighted, ["split_name"], width, F.col("mass")).toArrow(), (), width)
     return RowDesign(learner, tally_cells(weighted, learner, groups).toArrow(), groups, weighted, layout)
 

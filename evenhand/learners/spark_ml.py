@@ -5,11 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RegressionModel, Regressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, RegressionModel, Regressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OUTPUTS = ("cost_of_zero", "cost_of_one", "score", "prediction")
+from evenhand.learners.trees import MAX_DEPTH, Tree, TreePair
+
+COSTS = ("cost_of_zero", "cost_of_one")
+OUTPUTS = (*COSTS, "score", "prediction")
+
+
+def with_decision(costs: DataFrame) -> DataFrame:
+    """Add ``score``, by how much predicting 1 is cheaper, and the ``prediction``."""
+    score = F.col("cost_of_zero") - F.col("cost_of_one")
+    return costs.withColumns({"score": score, "prediction": (score > 0).cast("double")})
 
 
 @dataclass(frozen=True)
@@ -34,13 +43,28 @@ class PairedRegressors:
         label = F.col("label")
         return cls(estimate("cost_of_zero", label * weight), estimate("cost_of_one", (1 - label) * weight), unit)
 
+    def as_trees(self) -> TreePair | None:
+        """The pair as tables of nodes, if the regressors are single trees of moderate depth."""
+        models = self.cost_of_zero, self.cost_of_one
+        if all(isinstance(model, DecisionTreeRegressionModel) and model.depth <= MAX_DEPTH for model in models):
+            return TreePair(tuple(_as_tree(model, self.unit) for model in models))
+        return None
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add both estimated costs, ``score``, by how much predicting 1 is cheaper, and the ``prediction``."""
+        """Add both estimated costs, and the decision that follows from them."""
         vectors = rows.withColumn("_vector", array_to_vector("features"))
-        return (
-            self.cost_of_one.transform(self.cost_of_zero.transform(vectors))
-            .withColumns({name: F.col(name) * self.unit for name in ("cost_of_zero", "cost_of_one")})
-            .withColumn("score", F.col("cost_of_zero") - F.col("cost_of_one"))
-            .withColumn("prediction", (F.col("score") > 0).cast("double"))
-            .drop("_vector")
-        )
+        estimated = self.cost_of_one.transform(self.cost_of_zero.transform(vectors)).drop("_vector")
+        return with_decision(estimated.withColumns({name: F.col(name) * self.unit for name in COSTS}))
+
+
+def _as_tree(model: DecisionTreeRegressionModel, unit: float) -> Tree:
+    """PySpark doesn't wrap a tree's nodes, so they are read from the JVM's model."""
+    rows, pending = [None] * (2 << model.depth), [(1, model._java_obj.rootNode())]
+    for number, node in pending:
+        if node.numDescendants():
+            own = {"feature": node.split().featureIndex(), "threshold": node.split().threshold()}
+            pending += [(2 * number, node.leftChild()), (2 * number + 1, node.rightChild())]
+        else:
+            own = {"feature": None, "leaf_value": node.prediction() * unit}
+        rows[number - 1] = {**own, "row_count": node.impurityStats().count()}
+    return Tree.from_rows(rows)

@@ -10,6 +10,7 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 
+from evenhand.learners.basis import ScaledBasis
 from evenhand.learners.blocks import Rows, as_matrix, each_block, in_chunks, packed_block, widened
 from evenhand.operators.sparse_encoding import POSITIONS, VALUES
 
@@ -57,13 +58,26 @@ class SparseMatrix:
 
 
 class SparseBlock(Rows):
-    """Rows whose features are a sparse ``matrix``."""
+    """Rows whose features are a sparse ``matrix``. They go forward and backward like a dense :class:`Block`."""
 
     def __init__(
-        self, cells: np.ndarray, label: np.ndarray, mass: np.ndarray, matrix: SparseMatrix, cell_count: int
+        self,
+        cells: np.ndarray,
+        label: np.ndarray,
+        mass: np.ndarray,
+        matrix: SparseMatrix,
+        basis: ScaledBasis | None,
+        cell_count: int,
     ) -> None:
         super().__init__(cells, label, mass, cell_count)
-        self.matrix = matrix
+        self.matrix, self._basis = matrix, basis
+
+    def forward(self, parameters: np.ndarray) -> np.ndarray:
+        raw = self._basis.to_features(parameters)
+        return raw[..., :1] + (self.matrix @ raw[..., 1:].T).T
+
+    def backward(self, values: np.ndarray) -> np.ndarray:
+        return self._basis.to_term_sums(np.apply_along_axis(self.matrix.term_sums, -1, values))
 
 
 @dataclass(frozen=True)
@@ -85,11 +99,12 @@ class SparseLayout:
             columns = [label, mass, np.diff(matrix.offsets), matrix.positions, matrix.values]
             yield packed_block(as_matrix(rows["cells"]).T, columns)
 
-    def unpack(self, batches: Iterable[pa.RecordBatch], basis: None, cell_count: int) -> Iterator[SparseBlock]:
-        """Sparse rows are presented as they are, since a basis would fill them."""
+    def unpack(
+        self, batches: Iterable[pa.RecordBatch], basis: ScaledBasis | None, cell_count: int
+    ) -> Iterator[SparseBlock]:
         for cells, packed in each_block(batches):
             label, mass, lengths = (widened(values, cells.shape[1]) for values in packed[:3])
             offsets = np.append(0, np.cumsum(lengths.astype(np.intp)))
             positions, values = (widened(values, offsets[-1]) for values in packed[3:])
             matrix = SparseMatrix(offsets, positions.astype(np.intp), values.astype(float), self.width)
-            yield SparseBlock(cells, label, mass, matrix, cell_count)
+            yield SparseBlock(cells, label, mass, matrix, basis, cell_count)

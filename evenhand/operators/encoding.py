@@ -18,6 +18,7 @@ from evenhand.plans.bounded import collect_if_small
 # Fits to dense vectors work with a square of the features, which at this width takes about 130 MB.
 MAX_WIDTH = 4096
 _COUNT_SKETCH_BITS = 14
+_MAX_LEVELS_IN_TURN = 64
 
 
 class TooWideError(ValueError):
@@ -90,12 +91,22 @@ class Source:
     def is_one_hot(self) -> bool:
         return self.length is None and not self.is_single
 
+    def _level_number_sql(self) -> str:
+        """A row's level counted from 1, or 0. Few levels are tried in turn, and more by binary search."""
+        if len(self.levels) <= _MAX_LEVELS_IN_TURN:
+            return f"array_position(array({', '.join(map(_text_literal, self.levels))}), {self._text})"
+        texts, numbers = zip(*sorted((level, number) for number, level in enumerate(self.levels, start=1)))
+        ordered, numbered = f"array({', '.join(map(_text_literal, texts))})", f"array({', '.join(map(str, numbers))})"
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(texts).bit_length())))
+        advance = f"(_below, _step) -> _below + IF(get({ordered}, _below + _step - 1) < {self._text}, _step, 0)"
+        finish = f"_below -> IF(get({ordered}, _below) = {self._text}, {numbered}[_below], 0)"
+        return f"IF({self._text} IS NULL, NULL, aggregate(array({steps}), 0, {advance}, {finish}))"
+
     def array_sql(self, coded: bool) -> str:
         """The entries of any other source. If ``coded``, a category gives only its level's number from 1, or 0."""
         if self.levels is None:
             return f"CAST({quoted(self.column)} AS ARRAY<DOUBLE>)"
-        count, levels = len(self.levels), ", ".join(map(_text_literal, self.levels))
-        number = f"array_position(array({levels}), {self._text})"
+        count, number = len(self.levels), self._level_number_sql()
         if coded:
             return f"array(double({number}))"
         # Every one-hot vector is a window on one constant array, so the code doesn't grow with the levels.

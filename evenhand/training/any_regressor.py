@@ -6,16 +6,22 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import Regressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.learners import Learner, PairedRegression
+from evenhand.functions.scores import tree_output
+from evenhand.learners import Learner, PairedRegression, PairedTrees
 from evenhand.learners.design import Fit, tally_cells
-from evenhand.learners.spark_ml import OUTPUTS, PairedRegressors
+from evenhand.learners.model import models_table
+from evenhand.learners.spark_ml import COSTS, OUTPUTS, PairedRegressors, with_decision
+from evenhand.operators.encoding import Encoding
 from evenhand.operators.prepare import Prepared
-from evenhand.plans.joins import lookup_join
+from evenhand.plans.joins import lookup_join, with_each
 from evenhand.plans.workspace import cut_lineage
+from evenhand.sources.encoding_store import read_encoding, write_encoding
+from evenhand.sources.versions import Output
 from evenhand.training.cell_tables import KEY, CellTables, cost_column
 from evenhand.training.overlaps import intersections
 from evenhand.training.settings import RunSettings
@@ -25,13 +31,39 @@ from evenhand.training.trainer import in_cells, ready_for, warn_if_infeasible
 
 @dataclass(frozen=True)
 class RegressorMixture:
-    """Each round's pair of regressors, and a ``history`` like that of any other run."""
+    """Each round's pair of regressors, the ``encoding`` of their features, and a ``history`` like any other run's."""
 
     models: Sequence[PairedRegressors]
+    encoding: Encoding
     history: DataFrame
 
+    def save(self, path: str) -> None:
+        """Publish the mixture in place of any earlier one at ``path``. Regressors are stored in Spark ML's format."""
+        stages = [regressor for pair in self.models for regressor in (pair.cost_of_zero, pair.cost_of_one)]
+        with Output(self.history.sparkSession, path).publish() as draft:
+            PipelineModel(stages).save(draft.path("regressors"))
+            draft.write({"history": self.history})
+            write_encoding(draft, self.encoding)
+            draft.notes["units"] = [pair.unit for pair in self.models]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RegressorMixture:
+        """The mixture last saved at ``path``. Raises ``FileNotFoundError`` if there is none."""
+        stored = Output(spark, path).current()
+        stages = PipelineModel.load(stored.path("regressors")).stages
+        models = list(map(PairedRegressors, stages[::2], stages[1::2], stored.notes["units"]))
+        return cls(models, read_encoding(stored), stored.table("history"))
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """One row per row and ``round_no``, with what that round's pair makes of it. The rows are read once."""
+        """One row per row and ``round_no``, with what that round's pair makes of it. The rows are read once.
+
+        Trees are applied by one traversal of their nodes. Any other regressor adds its own step to the plan.
+        """
+        if all(pairs := [model.as_trees() for model in self.models]):
+            numbered = [(0, round_no, pair) for round_no, pair in enumerate(pairs, start=1)]
+            trees = models_table(rows.sparkSession, PairedTrees.name, numbered).select("round_no", "trees")
+            costs = {name: tree_output(F.col("features"), F.col("trees")[side]) for side, name in enumerate(COSTS)}
+            return with_decision(with_each(rows, trees).withColumns(costs).drop("trees"))
         for round_no, model in enumerate(self.models, start=1):
             outcome = F.struct(F.lit(round_no).alias("round_no"), *OUTPUTS)
             rows = model.score(rows).withColumn(f"_round_{round_no}", outcome).drop(*OUTPUTS)
@@ -70,11 +102,12 @@ class _RegressorRows(CellTables):
 def train_with_regressor(data: Prepared, settings: RunSettings, regressor: Regressor) -> RegressorMixture:
     """Train as ``settings`` say for :class:`PairedRegression`, with ``regressor`` in place of least squares."""
     if not isinstance(settings.learner, PairedRegression) or "mass" in data.rows.columns or data.is_sparse:
-        raise ValueError("Another regressor needs the paired classifier, and dense rows that each stand for themselves.")
+        raise ValueError("Another regressor needs the paired classifier, and dense rows without masses.")
     game = TableGame(0, settings.checked())
-    rows, _ = in_cells(ready_for(data, game.settings), settings.learner, coded=False)
+    data = ready_for(data, game.settings)
+    rows, _ = in_cells(data, settings.learner, coded=False)
     crossings = cut_lineage(intersections(rows, data.spec.groups)) if settings.needs_row_extremes else None
     with closing(_RegressorRows(settings.learner, rows, data.spec.groups, regressor)) as tables:
         stretch = TableRounds(tables, [game], crossings).play(settings.rounds)
     warn_if_infeasible(game)
-    return RegressorMixture([played.model for played in stretch.rounds], stretch.history)
+    return RegressorMixture([played.model for played in stretch.rounds], data.encoding, stretch.history)

@@ -64,6 +64,8 @@ def continue_networks(
     rescaled, their first layers are scaled the other way, so that they start from the same predictions. Unlike a fresh
     fit, the descent is on the features as they are, and keeps the last epoch rather than the best.
     """
+    if data.is_sparse:
+        raise ValueError("Stored networks continue on dense features. For sparse ones, give a fit a journal.")
     output, learner = Output(data.rows.sparkSession, path), replace(learner, standardize=False)
     rules = [learner.learning_rate, learner.momentum, learner.weight_decay]
     identity = json.dumps([asdict(data.spec), data.encoding.to_notes(), rules], sort_keys=True)

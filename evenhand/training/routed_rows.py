@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.learners import blocks, passes
-from evenhand.learners.basis import Basis
 from evenhand.learners.design import Design, Fit, Learner, find_basis
 from evenhand.learners.logistic import COST_KINDS, tally_costs
 from evenhand.learners.model import Model, cross_entropy
-from evenhand.learners.passes import Kernel, Layout
+from evenhand.learners.passes import AnyBasis, Combine, Kernel, Layout
 from evenhand.plans.joins import lookup_join
 from evenhand.plans.workspace import cut_lineage
 from evenhand.training.cell_tables import KEY, CellTables, cost_column
@@ -62,7 +61,7 @@ class RoutedRows(CellTables):
             .persist()
         )
         even = groups.withColumns({"run_id": F.lit(0), "parts": F.array(F.lit(1.0), F.lit(1.0))})
-        self._basis = find_basis(learner, layout, partial(self._pooled_factor, even))
+        self._basis = find_basis(learner, layout, np.ones(1), partial(self._pooled, even))
 
     def _packed(self, rows: DataFrame, leading_type: int) -> DataFrame:
         """A large group is spread over many tasks by a hash. Range bounds are sampled, so the result must be pinned."""
@@ -76,12 +75,10 @@ class RoutedRows(CellTables):
             .withColumn("block", F.monotonically_increasing_id())
         )
 
-    def _pooled_factor(self, weights: DataFrame) -> np.ndarray:
-        kernels = {0: partial(passes.block_factor, np.ones(1))}
+    def _pooled(self, weights: DataFrame, kernel: Kernel, combine: Combine) -> list[np.ndarray]:
         with self._weighted_blocks(weights) as weighted:
-            scan = partial(_scan, kernels, self._layout, None)
-            ((factor,),) = passes.combine_over(weighted, self._tasks, scan, passes.stack_factors)
-        return factor.reshape(-1, self._layout.width + 2)
+            scan = partial(_scan, {0: kernel}, self._layout, None)
+            return passes.combine_over(weighted, self._tasks, scan, combine, self._layout.width)[0]
 
     @contextmanager
     def _weighted_blocks(self, weights: DataFrame) -> Iterator[DataFrame]:
@@ -144,7 +141,7 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 
 
 def _scan(
-    kernels: Mapping[int, Kernel], layout: Layout, basis: Basis | None, batches: Iterator[pa.RecordBatch]
+    kernels: Mapping[int, Kernel], layout: Layout, basis: AnyBasis | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list[Sequence[np.ndarray]]]:
     for row, keys in _each_row(batches):
         runs, slots, parts = row["weights"].flatten().flatten()

@@ -39,7 +39,8 @@ def data(spark, people):
 
 @pytest.fixture(scope="module")
 def courts(db):
-    sql = """SELECT * REPLACE ((charge_degree = 'M')::INT AS charge_degree, court_id::TEXT AS court_id, age::TEXT AS age)
+    sql = """SELECT * REPLACE ((charge_degree = 'M')::INT AS charge_degree,
+                              court_id::TEXT AS court_id, age::TEXT AS age)
              FROM court_cases WHERE failed_to_appear IN (0, 1)"""
     return Problem.of(db.sql(sql).df(), "failed_to_appear", ["court_id", "age", "release_type"])
 

@@ -1,6 +1,7 @@
 """Networks start warm, and a stopped fit ends where an unbroken one does."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -48,8 +49,10 @@ class PassCounter:
 
 def test_warm_rounds_take_far_fewer_passes_at_no_worse_loss(data, monkeypatch):
     counter, learner = PassCounter(monkeypatch), Network((6,), learning_rate=0.5, tolerance=2e-3, patience=6)
-    warm, warm_passes = counter.during(lambda: train(data, RunSettings(learner, LOG.name, 3)))
-    cold, cold_passes = counter.during(lambda: train(data, RunSettings(replace(learner, warm_start=False), LOG.name, 3)))
+    (warm, warm_passes), (cold, cold_passes) = (
+        counter.during(partial(train, data, RunSettings(replace(learner, warm_start=flag), LOG.name, rounds=3)))
+        for flag in (True, False)
+    )
     first_round = cold_passes / 3
     assert warm_passes - first_round < (cold_passes - first_round) / 2
     assert warm.runs.first().worst_group_error <= cold.runs.first().worst_group_error
@@ -100,10 +103,10 @@ def test_continue_saved_networks(spark, folder, db):
     raw, y = cases.iloc[:, 2:].to_numpy(float), cases.y.to_numpy(float)
     divisors = 10 ** np.floor(np.log10(np.abs(raw).max(axis=0)))
     x, w = with_ones(raw / divisors), 1 / (cases.race.nunique() * cases.race.map(cases.race.value_counts()).to_numpy())
-    expected = []
-    for stored in db.sql("FROM saved_models WHERE dataset = 'screenings' AND learner = 'mlp'").to_arrow_table().to_pylist():
+    networks, expected = db.sql("FROM saved_models WHERE dataset = 'screenings' AND learner = 'mlp'"), []
+    for stored in networks.to_arrow_table().to_pylist():
         units, coefficients = stored["hidden_units"] or [], stored["coefficients"] or []
-        if not units or len(units) != len(coefficients) or any(len(unit and unit["weights"] or []) != 5 for unit in units):
+        if len(units) != len(coefficients) or {len(unit and unit["weights"] or []) for unit in units} != {5}:
             continue
         hidden = np.array([[unit["bias"], *unit["weights"]] for unit in units], float) * np.append(1, divisors)
         output, speeds, losses = np.array([stored["intercept"], *coefficients], float), [0, 0], []
@@ -116,7 +119,7 @@ def test_continue_saved_networks(spark, folder, db):
             slopes = (np.outer(blame, output[1:]) * (signal[:, 1:] > 0)).T @ x, blame @ signal
             speeds = [0.9 * speed + slope for speed, slope in zip(speeds, slopes)]
             hidden, output = (now - 0.1 * speed * (epoch < 200) for now, speed in zip((hidden, output), speeds))
-        expected.append((stored["mixture_id"], stored["round_no"], len(y), losses[0], losses[-1], output[0], output[1:]))
+        expected.append((stored["mixture_id"], stored["round_no"], len(y), *losses[::200], output[0], output[1:]))
     result = run(fits.continue_saved_networks, spark, folder)
     assert len(expected) > 1
     assert_same_rows(as_pandas(result), pd.DataFrame(expected, columns=result.columns), rtol=1e-7)

@@ -34,7 +34,8 @@ def test_sparse_vectors_equal_dense_ones_and_list_the_same_entries(spark, folder
 
 
 def test_very_many_levels_and_a_hot_one_are_stored_without_a_list_in_any_plan_or_note(spark, tmp_path):
-    rows = spark.range(0, 180_000, 1, 90).selectExpr("id", "1 AS team", "greatest(id - 60000, 0) * 7 AS code", "id AS y")
+    ids = spark.range(0, 180_000, 1, 90)
+    rows = ids.selectExpr("id", "1 AS team", "greatest(id - 60000, 0) * 7 AS code", "id AS y")
     data = prepare(rows, DatasetSpec("wide", "y", ("team",), ("id",), categorical=("code",)))
     assert data.is_sparse and len(plan_of(data.rows)) < 20_000
     with setting(spark, "spark.sql.adaptive.enabled", "false"):

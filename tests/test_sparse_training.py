@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenhand import DatasetSpec, Linear, Logistic, Network, PairedRegression, RunSettings, fit, prepare, train
-from evenhand.learners import ConvergenceError, passes
+from evenhand.learners import ConvergenceError, Perceptron, network, passes
 from evenhand.queries import classification
 from evenhand.queries.outputs import output_folder
 from evenhand.training.store import ResultStore
@@ -23,10 +23,10 @@ REAL = NUMBERS @ [1, -1, 0.1] + X[:, 3] + DICE.normal(size=500)
 WEIGHTS = DICE.uniform(0.1, 2, 500)
 
 
-def both_ways(spark, label):
+def both_ways(spark, label, rows=X):
     common = {"label": label, "weight": WEIGHTS}
-    listed = {"feature_positions": [np.flatnonzero(x) for x in X], "feature_values": [x[x != 0] for x in X]}
-    return [spark.createDataFrame(pa.table({**common, **vector})) for vector in ({"features": list(X)}, listed)]
+    listed = {"feature_positions": [np.flatnonzero(x) for x in rows], "feature_values": [x[x != 0] for x in rows]}
+    return [spark.createDataFrame(pa.table({**common, **vector})) for vector in ({"features": list(rows)}, listed)]
 
 
 @pytest.mark.parametrize(
@@ -48,12 +48,22 @@ def test_a_narrow_sparse_fit_equals_the_dense_one(spark, learner):
         assert ((sparse.model.output == 0) == (dense.model.output == 0)).all() and not dense.model.output[:7].all()
 
 
-def test_a_sparse_fit_fails_if_it_does_not_converge_or_needs_dense_rows(spark):
+def test_a_sparse_fit_fails_if_it_does_not_converge(spark):
     _, rows = both_ways(spark, (REAL > 0) * 1.0)
     with pytest.raises(ConvergenceError):
         fit(rows, 8, Logistic(max_passes=2), F.col("weight"))
-    with pytest.raises(ValueError, match="dense features"):
-        fit(rows, 8, Network(), F.col("weight"))
+
+
+def test_a_network_descends_on_sparse_rows_as_on_dense_ones(spark, monkeypatch):
+    monkeypatch.setattr(network, "_ROUGH_LINE", 1e-10)
+    x, learner = np.column_stack([NUMBERS + 5, X[:, 3:6]]), Network((4, 3), max_epochs=12, weight_decay=0.01)
+    dense, sparse = (fit(rows, 6, learner, F.col("weight")) for rows in both_ways(spark, (REAL > 0) * 1.0, x))
+    np.testing.assert_allclose(sparse.model.scores(x), dense.model.scores(x), atol=1e-7)
+
+
+def test_a_perceptron_separates_sparse_rows_by_a_far_off_number_and_a_level(spark):
+    _, rows = both_ways(spark, (NUMBERS[:, 2] + 2 * X[:, 4] > 1) * 1.0)
+    assert fit(rows, 8, Perceptron(), F.col("weight")).mean_costs["wrong"] < 0.02
 
 
 def test_thirty_thousand_features_train_on_sums_that_are_linear_in_their_number(spark, monkeypatch):

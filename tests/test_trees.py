@@ -3,11 +3,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
-from evenhand import DatasetSpec, PairedTrees, ResultStore, RunSettings, prepare, sweep, train, train_resumably
+from evenhand import DatasetSpec, ResultStore, RunSettings, prepare, sweep, train, train_resumably
 from evenhand.functions.losses import ZERO_ONE
+from evenhand.learners import PairedRegression, PairedTrees
 from evenhand.operators.scoring import score_rows, tree_nodes
 from evenhand.queries import classification
+from evenhand.training.any_regressor import RegressorMixture, train_with_regressor
 from tests.brute_force import greedy_tree_error
 from tests.helpers import as_pandas, assert_same_rows, plan_of, run
 
@@ -91,3 +94,15 @@ def test_tree_mixtures_resume_and_sweep(table, tmp_path):
 def test_without_a_varying_feature_a_tree_is_its_root(table):
     models = train(prepare(table, replace(SPEC, features=("same",))), replace(TREES, rounds=1)).models
     assert [(node.node_no, node.row_count) for node in tree_nodes(models).collect()] == [(1, 900)] * 2
+
+
+@pytest.mark.parametrize("kind", [DecisionTreeRegressor, LinearRegression])
+def test_a_mixture_of_spark_ml_regressors_is_stored_and_scores_as_its_regressors_do(spark, table, tmp_path, kind):
+    data = prepare(table, replace(SPEC, features=("x", "z")))
+    trained = train_with_regressor(data, replace(TREES, learner=PairedRegression()), kind())
+    trained.save(str(tmp_path))
+    loaded = RegressorMixture.load(spark, str(tmp_path))
+    scored = loaded.score(data.rows)
+    assert_same_rows(scored.where("round_no = 2").drop("round_no"), trained.models[1].score(data.rows))
+    assert_same_rows(loaded.history, trained.history)
+    assert loaded.encoding == data.encoding and ("UDF" in plan_of(scored)) == (kind is LinearRegression)
