@@ -97,6 +97,8 @@ class DenseLayout:
     """Rows with ``features`` whose entries stand for ``spans`` features each."""
 
     vector: ClassVar[tuple[str, ...]] = ("features",)
+    # About how many bytes of rows make a block.
+    block_bytes: ClassVar[int] = 1 << 20
 
     spans: tuple[int, ...]
 

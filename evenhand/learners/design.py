@@ -8,7 +8,7 @@ model's summed costs per cell. So the cells grow with the sum of the types' grou
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence, Set
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any, ClassVar, TypeVar
@@ -26,10 +26,10 @@ from evenhand.learners.model import Scorer
 from evenhand.learners.passes import (
     AnyBasis,
     CachedRows,
-    Combine,
     Kernel,
     Layout,
     Passes,
+    Pooled,
     block_factor,
     block_moments,
     share_passes,
@@ -90,8 +90,12 @@ class Learner(ABC):
     def basis(self, factor: np.ndarray) -> Basis:
         return Basis.from_factor(factor, intercept=True, decorrelate=True)
 
-    def sparse_basis(self, sums: np.ndarray, squares: np.ndarray) -> ScaledBasis:
-        return ScaledBasis.from_moments(sums, squares)
+    def survey(self, layout: Layout, training: np.ndarray, pooled: Pooled) -> Any:
+        """What all fits to the rows of the ``training`` cells have in common, from one pass: usually a basis."""
+        if not isinstance(layout, DenseLayout):
+            return ScaledBasis.from_moments(*pooled(partial(block_moments, training), np.add))
+        (factor,) = pooled(partial(block_factor, training), stack_factors)
+        return self.basis(factor.reshape(-1, layout.width + 2))
 
     @abstractmethod
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
@@ -102,22 +106,12 @@ def _signed_terms(block: Block) -> list[np.ndarray]:
     return [block.by_cell(block.terms * (2 * block.label - 1))]
 
 
-def find_basis(
-    learner: Learner, layout: Layout, training: np.ndarray, pooled: Callable[[Kernel, Combine], list[np.ndarray]]
-) -> AnyBasis:
-    """The learner's basis for the rows of the ``training`` cells, from one pass."""
-    if isinstance(layout, DenseLayout):
-        (factor,) = pooled(partial(block_factor, training), stack_factors)
-        return learner.basis(factor.reshape(-1, layout.width + 2))
-    return learner.sparse_basis(*pooled(partial(block_moments, training), np.add))
-
-
 class Design:
     """What a learner knows without a pass.
 
     Attributes:
         width: The number of features.
-        basis: The coordinates in which to search.
+        basis: The result of the learner's survey, usually the coordinates in which it searches.
         mass: The total mass of each cell's rows.
         training: Whether each cell's rows are for training.
         training_mass: The mass of the training rows.
@@ -251,7 +245,7 @@ class RowDesign(CellDesign):
 
     def _open(self, learner: Learner, cells: pa.Table) -> AnyBasis:
         self._cached = CachedRows(self.numbered(self._rows), len(cells), self._layout)
-        self._cached.basis = find_basis(learner, self._layout, self.training, self._cached.pooled)
+        self._cached.basis = learner.survey(self._layout, self.training, self._cached.pooled)
         return self._cached.basis
 
     def _total(self, kernels: Mapping[int, Kernel]) -> list[list[np.ndarray]]:

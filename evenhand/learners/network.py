@@ -11,12 +11,12 @@ from typing import Any, ClassVar
 import numpy as np
 
 from evenhand.learners.basis import Basis, ScaledBasis, solve_symmetric
-from evenhand.learners.blocks import Block
+from evenhand.learners.blocks import Block, DenseLayout
 from evenhand.learners.design import Design, Fit, Learner
 from evenhand.learners.least_squares import Linear
 from evenhand.learners.logistic import read_costs, tally_costs
 from evenhand.learners.model import Model, cross_entropy, sigmoid
-from evenhand.learners.passes import Passes
+from evenhand.learners.passes import AnyBasis, Layout, Passes, Pooled
 from evenhand.learners.plateau import BestSoFar
 
 # These keep the starting scores moderate when a line separates the classes, or one class has no weight.
@@ -172,14 +172,14 @@ class Network(Learner):
         return self.weight_decay > 0
 
     def basis(self, factor: np.ndarray) -> Basis:
-        if not self.standardize:
-            return Basis.identity(factor.shape[1] - 2)
         return Basis.from_factor(factor, intercept=True, decorrelate=False)
 
-    def sparse_basis(self, sums: np.ndarray, squares: np.ndarray) -> ScaledBasis:
-        if not self.standardize:
-            return ScaledBasis(np.zeros(len(sums) - 1), np.ones(len(sums) - 1))
-        return super().sparse_basis(sums, squares)
+    def survey(self, layout: Layout, training: np.ndarray, pooled: Pooled) -> AnyBasis:
+        if self.standardize:
+            return super().survey(layout, training, pooled)
+        if isinstance(layout, DenseLayout):
+            return Basis.identity(layout.width)
+        return ScaledBasis(np.zeros(layout.width), np.ones(layout.width))
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
         epochs, best, journal = Epochs(self, design, weights), BestSoFar(self.tolerance, self.patience), design.journal

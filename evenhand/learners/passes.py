@@ -39,6 +39,8 @@ Layout = DenseLayout | SparseLayout
 Kernel = Callable[[Block | SparseBlock], Sequence[np.ndarray]]
 Passes = Generator[Kernel, list[np.ndarray], T]
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# One pass with a kernel, whose results are combined in the given way.
+Pooled = Callable[[Kernel, Combine], list[np.ndarray]]
 Scan = Callable[[Iterator[pa.RecordBatch]], Iterable[list[Sequence[np.ndarray]]]]
 
 

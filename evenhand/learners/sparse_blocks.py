@@ -89,9 +89,13 @@ class SparseLayout:
     width: int
     values_per_row: int = 16
 
+    @property
+    def block_bytes(self) -> int:
+        return min(max(_BLOCK_BYTES, _BYTES_PER_ENTRY * self.width), _MAX_BLOCK_BYTES)
+
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks from rows that also have ``cells``, ``label`` and ``mass``."""
-        for chunk in in_chunks(batches, min(max(_BLOCK_BYTES, _BYTES_PER_ENTRY * self.width), _MAX_BLOCK_BYTES)):
+        for chunk in in_chunks(batches, self.block_bytes):
             rows = chunk.take(np.argsort(as_matrix(chunk["cells"])[:, 0], kind="stable"))
             matrix, label, mass = SparseMatrix.of(rows, self.width), rows["label"].to_numpy(), rows["mass"].to_numpy()
             if not (mass >= 0).all():

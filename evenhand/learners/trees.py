@@ -9,21 +9,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 from typing import Any, ClassVar
 
 import numpy as np
 
-from evenhand.learners.basis import Basis
 from evenhand.learners.blocks import Block
 from evenhand.learners.design import Design, Fit, Learner
 from evenhand.learners.model import is_wrong
-from evenhand.learners.passes import Passes
+from evenhand.learners.passes import Layout, Passes, Pooled
+from evenhand.learners.thresholds import choose_thresholds, count_values, merge_counts
 
 MAX_DEPTH = 12
-# Candidate thresholds are chosen from a grid with this many steps per unit of asinh(standardised value).
-_GRID_STEPS = 256
-_GRID_SIZE = 16 * _GRID_STEPS
 # Gains and means that agree in this many digits count as equal, so that the order of summing decides nothing.
 _DIGITS = 11
 _LEAF = -1
@@ -92,8 +88,8 @@ class PairedTrees(Learner):
 
     Attributes:
         max_depth: The most splits between the root and a leaf.
-        max_bins: Every gap between a feature's values is a candidate threshold, as far as a fine grid tells them
-            apart. A feature with more values than this is cut at that many quantiles of all training rows instead.
+        max_bins: Every gap between a feature's values is a candidate threshold. A feature with more values than this
+            is cut at that many quantiles of all training rows instead.
     """
 
     name: ClassVar[str] = "paired_trees"
@@ -108,53 +104,28 @@ class PairedTrees(Learner):
         if not 1 <= self.max_depth <= MAX_DEPTH or self.max_bins < 2:
             raise ValueError(f"Trees are 1 to {MAX_DEPTH} splits deep, and need at least two bins.")
 
-    def basis(self, factor: np.ndarray) -> Basis:
-        return Basis.from_factor(factor, intercept=True, decorrelate=False)
+    def survey(self, layout: Layout, training: np.ndarray, pooled: Pooled) -> list[np.ndarray]:
+        """Trees need no basis, but each feature's candidate thresholds."""
+        counted = pooled(partial(count_values, training), merge_counts)
+        return [choose_thresholds(counts, self.max_bins) for counts in counted]
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
-        thresholds = previous.hint if previous else (yield from self._thresholds(design))
+        thresholds = design.basis
         pair = TreePair((Tree.empty(2 << self.max_depth), Tree.empty(2 << self.max_depth)))
         for level in range(self.max_depth):
             sums = yield partial(_histograms, pair, level, thresholds, weights, design.training)
             totals, *by_feature = (part.reshape(2, 1 << level, -1, 2) for part in sums)
             for side, place in np.argwhere(totals[:, :, 0, 0]):
-                of_node = {feature: bins[side, place] for feature, bins in zip(thresholds, by_feature)}
+                of_node = [bins[side, place] for bins in by_feature]
                 _split(pair.trees[side], (1 << level) + place, totals[side, place, 0], of_node, thresholds)
         (wrong,) = yield partial(_mistakes, pair)
-        return Fit(pair, {"wrong": wrong}, hint=thresholds)
-
-    def _thresholds(self, design: Design) -> Passes[dict[int, np.ndarray]]:
-        """The candidate thresholds of each feature that varies. They don't depend on the weights."""
-        (counts,) = yield partial(_grid_counts, design.training)
-        thresholds = {}
-        for term, of_term in zip(design.basis.matrix.T[1:], counts.reshape(-1, _GRID_SIZE)[1:]):
-            feature, occupied = int(np.abs(term[1:]).argmax()), np.flatnonzero(of_term)
-            gaps = np.arange(len(occupied) - 1)
-            if len(occupied) > self.max_bins:
-                shares = np.cumsum(of_term[occupied])[:-1] / of_term.sum()
-                gaps = np.unique(np.searchsorted(shares, np.arange(1, self.max_bins) / self.max_bins).clip(0, gaps[-1]))
-            edges = np.array([occupied[gaps] + 1, occupied[gaps + 1]]) + [[-0.01], [0.01]]
-            lows, highs = (np.sinh((edges - _GRID_SIZE / 2 - 0.5) / _GRID_STEPS) - term[0]) / term[1 + feature]
-            thresholds[feature] = np.unique(list(map(_plain_number_between, lows, highs)))
-        return thresholds
-
-
-def _grid_counts(training: np.ndarray, block: Block) -> list[np.ndarray]:
-    steps = np.rint(np.arcsinh(block.terms) * _GRID_STEPS + _GRID_SIZE / 2).clip(0, _GRID_SIZE - 1).astype(np.intp)
-    return [np.array([np.bincount(of_term, block.copies(training), _GRID_SIZE) for of_term in steps])]
-
-
-def _plain_number_between(low: float, high: float) -> float:
-    """The number with the fewest digits in the middle half of a gap."""
-    middle = (low + high) / 2
-    roundings = (float(f"{middle:.{digits}e}") for digits in count())
-    return next(number for number in roundings if abs(number - middle) <= (high - low) / 4)
+        return Fit(pair, {"wrong": wrong})
 
 
 def _histograms(
     pair: TreePair,
     level: int,
-    thresholds: Mapping[int, np.ndarray],
+    thresholds: Sequence[np.ndarray],
     weights: np.ndarray,
     training: np.ndarray,
     block: Block,
@@ -169,12 +140,12 @@ def _histograms(
         keys = (slots * size + bins).ravel()
         return np.column_stack([np.bincount(keys, amount.ravel(), size << level + 1) for amount in amounts])
 
-    binned = ((np.searchsorted(cuts, block.features[feature]), len(cuts) + 1) for feature, cuts in thresholds.items())
+    binned = ((np.searchsorted(cuts, values), len(cuts) + 1) for cuts, values in zip(thresholds, block.features))
     return [histogram(0, 1), *(histogram(*of_feature) for of_feature in binned)]
 
 
 def _split(
-    tree: Tree, node: int, total: np.ndarray, histograms: Mapping[int, np.ndarray], thresholds: Mapping[int, np.ndarray]
+    tree: Tree, node: int, total: np.ndarray, histograms: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]
 ) -> None:
     """Give a node the split that lowers its squared error most, if any does. The first of equal ones wins."""
 
@@ -183,7 +154,7 @@ def _split(
 
     tree.nodes[node], margin = leaf(*total), 10.0**-_DIGITS
     best = margin * total[1] ** 2 / total[0]
-    for feature, bins in histograms.items():
+    for feature, bins in enumerate(histograms):
         left, right = np.cumsum(bins[:-1], axis=0), np.cumsum(bins[:0:-1], axis=0)[::-1]
         sizes = left[:, 0] * right[:, 0] * total[0]
         gains = (left[:, 1] * right[:, 0] - right[:, 1] * left[:, 0]) ** 2 / np.where(sizes > 0, sizes, np.inf)

@@ -33,7 +33,8 @@ def memberships(rows: DataFrame, group_types: Sequence[str], population: bool =
     if population:
         groups.append((POPULATION_TYPE, F.lit(POPULATION_VALUE)))
     entries = [F.struct(F.lit(name).alias("group_type"), value.alias("group_value")) for name, value in groups]
-    return rows.select("*", F.inline(F.array(*entries))).where(F.col("group_value").isNotNull())
+    added = [F.inline(F.array(*entries))] if len(entries) > 1 else [entries[0][name].alias(name) for name in GROUP]
+    return rows.select("*", *added).where(F.col("group_value").isNotNull())
 
 
 def attach(rows: DataFrame, group_type: str, per_group: DataFrame, value: Column, how: str) -> DataFrame:

@@ -6,7 +6,6 @@ prove few travel with the task. Others are read from the shared folder, so no pr
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -64,11 +64,15 @@ class Stack:
 
 @dataclass(frozen=True)
 class ModelBlocks:
-    """A models table in order of ``mixture_id`` and ``round_no``, either ``held`` or in Parquet ``files``."""
+    """A models table in order of ``mixture_id`` and ``round_no``, either ``held`` or in Parquet ``files``.
+
+    Tasks open the files through PyArrow. Those that it can't open are ``fetched`` to each executor's disk by Spark.
+    """
 
     schema: StructType
     held: pa.Table | None = None
     files: tuple[str, ...] = ()
+    fetched: bool = False
 
     @classmethod
     def of(cls, models: DataFrame | ModelBlocks) -> ModelBlocks:
@@ -80,14 +84,17 @@ class ModelBlocks:
 
     @classmethod
     def streamed(cls, models: DataFrame) -> ModelBlocks:
-        """Write the models to the shared folder in blocks. Tasks open it through PyArrow's file systems."""
+        """Write the models to the shared folder in blocks, whatever their number."""
         folder = new_folder(models.sparkSession, "model-blocks")
         sizing = {"parquet.block.size": MODEL_BLOCK_BYTES, "parquet.page.size.row.check.min": 1}
         # Without compression or a dictionary, a block takes as much memory as it does storage.
         plain = {"compression": "none", "parquet.enable.dictionary": False}
         models.orderBy(*MODEL).write.options(**sizing, **plain).format("parquet").save(folder)
         files = models.sparkSession.read.schema(models.schema).parquet(folder).inputFiles()
-        return cls(models.schema, files=tuple(sorted(files, key=lambda path: (len(path), path))))
+        if fetched := not all(map(_opens_directly, files[:1])):
+            for uri in files:
+                models.sparkSession.sparkContext.addFile(uri)
+        return cls(models.schema, None, tuple(sorted(files, key=lambda path: (len(path), path))), fetched)
 
     def meet(
         self, batches: Iterable[pa.RecordBatch], by: Sequence[str] = ()
@@ -100,7 +107,7 @@ class ModelBlocks:
 
     def _read(self) -> Iterator[pa.Table]:
         for uri in self.files:
-            files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            files, path = FileSystem.from_uri(SparkFiles.get(uri.rpartition("/")[2]) if self.fetched else uri)
             with pq.ParquetFile(path, filesystem=files) as stored:
                 yield from (stored.read_row_group(group, use_threads=False) for group in range(stored.num_row_groups))
 
@@ -113,6 +120,14 @@ def features_of(rows: pa.RecordBatch, width: int) -> Features:
     return SparseMatrix.of(rows, width) if POSITIONS in rows.schema.names else as_matrix(rows["features"])
 
 
+def _opens_directly(uri: str) -> bool:
+    try:
+        files, path = FileSystem.from_uri(uri)
+        return files.get_file_info(path).is_file
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def _stacks(blocks: Iterable[pa.Table], by: Sequence[str]) -> Iterator[Stack]:
     for block in filter(len, blocks):
         keys = list(zip(*(block[name].to_pylist() for name in by)))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.learners import blocks, passes
-from evenhand.learners.design import Design, Fit, Learner, find_basis
+from evenhand.learners.design import Design, Fit, Learner
 from evenhand.learners.logistic import COST_KINDS, tally_costs
 from evenhand.learners.model import Model, cross_entropy
 from evenhand.learners.passes import AnyBasis, Combine, Kernel, Layout
@@ -25,8 +25,6 @@ from evenhand.plans.joins import lookup_join
 from evenhand.plans.workspace import cut_lineage
 from evenhand.training.cell_tables import KEY, CellTables, cost_column
 
-# The rows of about this many bytes share one numbering of their groups.
-BLOCK_BYTES = 1 << 20
 # A group in more blocks than this has its routes dealt into lanes, so that no task gets them all.
 ROUTES_PER_LANE = 50_000
 
@@ -61,7 +59,7 @@ class RoutedRows(CellTables):
             .persist()
         )
         even = groups.withColumns({"run_id": F.lit(0), "parts": F.array(F.lit(1.0), F.lit(1.0))})
-        self._basis = find_basis(learner, layout, np.ones(1), partial(self._pooled, even))
+        self._basis = learner.survey(layout, np.ones(1), partial(self._pooled, even))
 
     def _packed(self, rows: DataFrame, leading_type: int) -> DataFrame:
         """A large group is spread over many tasks by a hash. Range bounds are sampled, so the result must be pinned."""
@@ -126,7 +124,7 @@ class RoutedRows(CellTables):
 
 def _pack(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within a block, the cells of the group in slot s of ``keys`` are 2s and 2s + 1, one for each class."""
-    for rows in blocks.in_chunks(batches, BLOCK_BYTES):
+    for rows in blocks.in_chunks(batches, layout.block_bytes):
         slots = rows["keys"].flatten().dictionary_encode()
         cells = 2 * slots.indices.to_numpy().reshape(len(rows), -1) + rows["label_class"].to_numpy()[:, None]
         numbered = rows.append_column("cells", pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]))

@@ -106,6 +106,15 @@ def test_sums_are_carried_across_blocks_of_models_and_buffers_of_rows(spark, row
     assert mixture_means(rows, model_blocks.ModelBlocks.streamed(models.limit(0)), 3).count() == 0
 
 
+def test_models_stream_from_a_shared_folder_that_only_spark_can_open(spark, rows, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(model_blocks, "new_folder", lambda *_: "viewfs://models/shared/blocks")
+    models = _table(spark, "logistic", _models(4))
+    streamed = model_blocks.ModelBlocks.streamed(models)
+    assert streamed.fetched
+    assert_same_rows(mixture_means(rows, streamed, 3), mixture_means(rows, models, 3))
+
+
 def test_sparse_rows_score_like_dense_ones(spark, either_way, rows):
     dense = rows.selectExpr("id", "array(features[0], 0D, features[2]) AS features", "label")
     listed = "array(0L, 2L) AS feature_positions", "array(features[0], features[2]) AS feature_values"

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -7,7 +8,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from evenhand import DatasetSpec, ResultStore, RunSettings, prepare, sweep, train, train_resumably
 from evenhand.functions.losses import ZERO_ONE
-from evenhand.learners import PairedRegression, PairedTrees
+from evenhand.learners import PairedRegression, PairedTrees, thresholds
+from evenhand.learners.blocks import Block
 from evenhand.operators.scoring import score_rows, tree_nodes
 from evenhand.queries import classification
 from evenhand.training.any_regressor import RegressorMixture, train_with_regressor
@@ -83,6 +85,21 @@ def test_trees_ignore_held_out_rows_and_the_partitioning_and_take_negative_weigh
     assert_same_rows(tree_nodes(in_tables.models), tree_nodes(train(training_only, settings).models))
 
 
+def test_thresholds_part_few_values_exactly_and_many_at_quantiles_despite_outliers_and_in_any_order():
+    dice = np.random.default_rng(7)
+    few, many = dice.choice([-1e300, -2, -0.0, 0, 1, np.nextafter(1, 2), 40], 30_000), dice.normal(1e9, 1, 30_000)
+    columns = np.array([few * 0, few * 0 + 1, few, np.append(many[1:], -1e200)])
+
+    def chosen(block_count):
+        blocks = [Block(part[:1], part, None, 1) for part in np.array_split(columns, block_count, axis=1)]
+        counted = zip(*(thresholds.count_values(np.ones(1), block) for block in blocks))
+        return [thresholds.choose_thresholds(reduce(thresholds.merge_counts, parts), 10).tolist() for parts in counted]
+
+    of_few, of_many = chosen(1)
+    assert chosen(17) == [of_few, of_many] and np.searchsorted(of_few, np.unique(few)).tolist() == list(range(6))
+    np.testing.assert_allclose(np.bincount(np.searchsorted(of_many, many)), 3000, rtol=0.02)
+
+
 def test_tree_mixtures_resume_and_sweep(table, tmp_path):
     data = prepare(table, SPEC)
     train_resumably(data, TREES, str(tmp_path), stop_after=1)
