@@ -39,7 +39,7 @@ def minhash_components(
 
     A null text, or one without words, has no shingles and is kept. Rows without an id are left out. Rows that repeat
     an id are one document, for which the text with the smallest digest stands. Other columns are ignored, and an
-    empty table gives an empty result. A text of any length is taken whole, in about 30 times its size of memory.
+    empty table gives an empty result. A text of any length is taken whole, in memory proportional to it.
     """
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("width must be positive, and similarity above 0 and at most 1.")
@@ -136,10 +136,11 @@ def _sign(sets: pa.ListArray, layout: SignatureLayout) -> pa.StructArray:
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    keys = scratch.store(wanted.select(F.col("node").alias("doc_id"), "digest"))
+    """The wanted texts grow with the corpus, so they are never broadcast. One shuffle also merges repeated rows."""
+    keys = wanted.select(F.col("node").alias("doc_id"), "digest")
     return scratch.store(
-        texts.join(keys, ["doc_id", "digest"], "left_semi")
-        .dropDuplicates(["doc_id"])
+        texts.join(keys.hint("shuffle_hash"), keys.columns, "left_semi")
+        .dropDuplicates(keys.columns)
         .select(F.col("doc_id").alias("node"), shingle_set(F.col("text"), width).alias("shingles"))
         .withColumn("size", F.size("shingles").cast("long"))
     )
