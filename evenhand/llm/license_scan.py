@@ -32,8 +32,8 @@ PARAGRAPH_BREAK = r"\n(?:[ \t\r]*\n|(?<=[.!?]\r?\n))"
 _PART_BREAKS = (r"(?<!\bv)[.!?]\s", r"(?<!-\r?)\n", r"(?<!-\r?)\n|(?<!\bv)[.!?;,|]\s|\s(?i:and|or)\s")
 # A denial, up to the end of its clause.
 _DENIAL = (
-    r"(?i)n(?:ot|['’]t|ever|o longer)\s(?:[\w.-]+[\s-])?(?:licen[cs]ed|released|available|distributed|published|covered"
-    r"|governed|subject|in the public domain)\b.*?(?=[.!?;]\s|\sbut\s|\n|\z)"
+    r"(?i)n(?:ot|['’]t|ever|o longer)\s(?:[\w.-]+[\s-])?(?:licen[cs]ed|released|available|distributed|published"
+    r"|covered|governed|subject|in the public domain)\b.*?(?=[.!?;]\s|\sbut\s|\n|\z)"
 )
 # One operand of an SPDX expression with the operator after it. The next operand gets a tag of its own in its place.
 _SPDX_TAG = "SPDX-License-Identifier:"

@@ -44,7 +44,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     A text that is null, empty, or not given back byte for byte by either tokenizer has no tokens. Repeated rows and
     null ids are rows like any other, other columns are ignored, and an empty table gives an empty result. A text of
-    any length is taken whole, in about 60 times its size of memory.
+    any length is taken whole, in memory proportional to it.
     """
     bound_batches(docs.sparkSession)
     unopened = docs.sparkSession.sparkContext.broadcast(replace(pair))
