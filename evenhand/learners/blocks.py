@@ -5,13 +5,14 @@ from __future__ import annotations
 import copy
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 
 from evenhand.learners.basis import Basis
+from evenhand.plans.shared_blocks import in_chunks
 
 SCHEMA = "row_count int, cells array<binary>, columns array<binary>"
 
@@ -67,16 +68,18 @@ class Block(Rows):
     def __init__(self, cells: np.ndarray, columns: np.ndarray, basis: Basis | None, cell_count: int) -> None:
         super().__init__(cells, columns[0], columns[1], cell_count)
         self.features, self._basis = columns[2:], basis
+        # The copies that are made for the runs of a sweep all share this, and so compute the terms once.
+        self._terms = cache(partial(basis.to_terms, self.matrix)) if isinstance(basis, Basis) else None
 
     @property
     def matrix(self) -> np.ndarray:
         """The features row by row, as a model takes them."""
         return self.features.T
 
-    @cached_property
+    @property
     def terms(self) -> np.ndarray:
         """The rows in the basis, as one array per term."""
-        return self._basis.to_terms(self.matrix)
+        return self._terms()
 
     def scores(self, parameters: np.ndarray) -> np.ndarray:
         """The same as ``parameters @ terms``, without computing the terms."""
@@ -163,19 +166,6 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a little over ``size`` bytes."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes > size:
-            yield pa.concat_batches(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _narrowed(values: np.ndarray) -> bytes:
     """An indicator takes one byte instead of eight."""
     values = values.astype(float)

@@ -52,8 +52,7 @@ class Model:
 
     def to_row(self) -> dict[str, Any]:
         layers = [[{"bias": unit[0], "weights": unit[1:]} for unit in layer.tolist()] for layer in self.hidden]
-        intercept, *coefficients = self.output.tolist()
-        return {"intercept": intercept, "coefficients": coefficients, "hidden_layers": layers}
+        return {"intercept": float(self.output[0]), "coefficients": self.output[1:], "hidden_layers": layers}
 
     @classmethod
     def from_row(cls, row: Mapping[str, Any]) -> Model:

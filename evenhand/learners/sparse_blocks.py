@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 
 from evenhand.learners.basis import ScaledBasis
-from evenhand.learners.blocks import Rows, as_matrix, each_block, in_chunks, packed_block, widened
+from evenhand.learners.blocks import Rows, as_matrix, each_block, packed_block, widened
 from evenhand.operators.sparse_encoding import POSITIONS, VALUES
+from evenhand.plans.shared_blocks import in_chunks
 
 # A block's sums are as long as the whole vector. So that they don't outweigh its entries, it grows with the width.
 _BLOCK_BYTES = 8 << 20

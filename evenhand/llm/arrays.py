@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -52,6 +53,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts_run(values))
 
 
+def number_by_appearance(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's number among the distinct ones in order of appearance, and whether it is the first of its kind."""
+    codes, _ = pd.factorize(keys, size_hint=len(keys))
+    return codes, starts_run(np.maximum.accumulate(codes))
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.llm.frames import salted_join
 from evenhand.llm.scratch import Scratch
 
+# A graph that proves to have no more edges than this, of 16 bytes each, is resolved by one task, without any shuffle.
+MAX_TASK_EDGES = 1_000_000
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` of the edges, the smallest node that it can reach, as ``component``.
 
     An edge is a ``node`` and a smaller ``other``. The steps rewire edges until every component is a star around
-    its smallest node. The number of edges never grows, and no node's neighbours are ever gathered in one place.
+    its smallest node. The number of edges never grows, and no step gathers a node's neighbours in one place.
     """
+    edges = scratch.store(edges.select("node", "other"))
+    if edges.count() <= MAX_TASK_EDGES:
+        return scratch.store(edges.coalesce(1).mapInArrow(_resolve, "node long, component long"))
     for step in cycle([_large_star, _small_star]):
         edges = scratch.store(edges.select("node", "other").distinct())
         nodes = scratch.store(
@@ -29,6 +38,18 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         edges = step(edges, nodes)
 
 
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each root under its smallest neighbouring root and flatten the trees, until no edge joins two of them."""
+    edges = np.vstack([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends := ends[roots[ends[:, 0]] != roots[ends[:, 1]]]):
+        np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("other AS node", "node AS other")
 

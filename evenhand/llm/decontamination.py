@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,12 @@ from pyspark.sql.types import DataType
 
 from evenhand.llm import arrays
 from evenhand.llm.edit_search import EditSearch, Normaliser
-from evenhand.llm.frames import attach, bound_batches, digest, spare_name
-from evenhand.llm.ledger import Ledger
-from evenhand.llm.scratch import Scratch, store
+from evenhand.llm.frames import bound_batches
+from evenhand.plans.shared_blocks import SharedBlocks, in_chunks
 
 SEARCH_CHUNK_BYTES = 1 << 20
+# A task goes through a benchmark of several blocks once for this much of its text.
+TEXT_BUFFER_BYTES = 128 << 20
 _LEAKS = "array<struct<item_id long, distance int, end int>>"
 
 
@@ -28,38 +29,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, b
     least ``distance``, and the code point at which that match ends. Starting or ending inside a word counts as an
     edit, so an item that is too short to have any must stand as whole words.
 
-    The items travel to the documents in blocks of ``block_chars``, exceeded by less than one item, and each block
-    takes one scan. A text or item that is null, or has no letter or digit, holds nothing. Rows are judged one by
-    one, and repeated items count once.
+    The documents are read once and never shuffled. Items of up to ``block_chars`` in all travel with the tasks, and
+    more are streamed to them in blocks of about that size. A text or item that is null, or has no letter or digit,
+    holds nothing. Rows are judged one by one, repeated items count once, and an empty table stays empty.
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("error_rate must be from 0 to 0.5.")
     spark, text = docs.sparkSession, F.col("text")
     bound_batches(spark)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(text.isNotNull()).distinct()
-
-    def leaks_of(block: DataFrame) -> Column:
-        return _leaks(text, [tuple(row) for row in block.select("item_id", "text").collect()], error_rate)
-
-    n_chars = items.agg(F.sum(F.length(text))).first()[0] or 0
-    if n_chars <= block_chars:
-        return docs.withColumn("leaks", F.sort_array(leaks_of(items)))
-
-    keys = {"doc_id": F.struct("doc_id"), "digest": digest(text)}
-    with Scratch(spark, "benchmark") as scratch:
-        sized = scratch.store(items.withColumns({"key": F.hash("item_id", text).cast("long"), "size": F.length(text)}))
-        blocks = scratch.store(
-            Ledger.of(sized).number(sized).withColumn("block", F.floor(F.col("offset") / block_chars))
-        )
-        partial_leaks = scratch.store_all(
-            docs.select(*[key.alias(name) for name, key in keys.items()], F.explode(leaks_of(block)).alias("leak"))
-            for block in (blocks.where(F.col("block") == number) for number in range((n_chars - 1) // block_chars + 1))
-        )
-        leaks = store(partial_leaks.groupBy(*keys).agg(F.sort_array(F.collect_set("leak")).alias("leaks")), "leaks")
-    found = spare_name(docs, "found")
-    return (
-        attach(docs, leaks, keys, found).withColumn("leaks", F.coalesce(F.col(found)["leaks"], F.array())).drop(found)
-    )
+    n_chars = items.agg(F.sum(F.length(text) + 1)).first()[0] or 0
+    blocks = items.toArrow() if n_chars <= block_chars else SharedBlocks.write(items, block_chars)
+    return docs.withColumn("leaks", F.sort_array(_leaks(text, blocks, error_rate, block_chars)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -68,18 +49,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return find_leaks(packed, benchmark, **options).where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks(text: Column, items: list[tuple[int | None, str]], error_rate: float) -> Column:
-    normalise, arrow_type = Normaliser(), to_arrow_type(DataType.fromDDL(_LEAKS))
-    usable = [(item_id, pattern) for item_id, item in items if (pattern := normalise(item))]
+class _Items:
+    """The index of one block of items."""
+
+    def __init__(self, block: pa.Table | pa.RecordBatch, error_rate: float) -> None:
+        patterns = list(map(Normaliser(), block["text"].to_pylist()))
+        self._ids = [item_id for item_id, pattern in zip(block["item_id"].to_pylist(), patterns) if pattern]
+        self._search = EditSearch(list(filter(None, patterns)), error_rate, whole_words=True)
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, tuple]]:
+        """The row of each leak, and the leak."""
+        for chunk in arrays.chunks(texts, SEARCH_CHUNK_BYTES):
+            for row, pattern, distance, end in self._search.search(texts[chunk].fill_null("").to_pylist()):
+                yield chunk.start + row, (self._ids[pattern], distance, end)
+
+
+def _leaks(text: Column, items: pa.Table | SharedBlocks, error_rate: float, block_chars: int) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(_LEAKS))
+
+    def search(texts: pa.Array, indexes: Iterable[_Items]) -> pa.Array:
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for row, leak in (hit for index in indexes for hit in index.leaks(texts)):
+            found[row].append(leak)
+        return pa.array(found, arrow_type)
 
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = EditSearch([pattern for _, pattern in usable], error_rate, whole_words=True)
-        for texts in batches:
-            found: list[list[tuple]] = [[] for _ in range(len(texts))]
-            for chunk in arrays.chunks(texts, SEARCH_CHUNK_BYTES):
-                for row, pattern, distance, end in index.search(texts[chunk].fill_null("").to_pylist()):
-                    found[chunk.start + row].append((usable[pattern][0], distance, end))
-            yield pa.array(found, arrow_type)
+        if isinstance(items, pa.Table):
+            indexes = [_Items(items, error_rate)]
+            yield from (search(texts, indexes) for texts in batches)
+            return
+        for buffer in in_chunks((pa.record_batch({"text": texts}) for texts in batches), TEXT_BUFFER_BYTES):
+            blocks = in_chunks((rows for table in items for rows in table.to_batches()), block_chars // 2)
+            yield search(buffer["text"], (_Items(block, error_rate) for block in blocks))
 
     return leaks(text)

@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.plans.bounded import small_row_limit
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 MAX_HOT_KEYS = 20_000
@@ -102,6 +104,11 @@ def salted_join(rows: DataFrame, totals: DataFrame, key: str, count: str, salt:
     return dealt.join(copied.drop("_lanes").hint("merge"), [key, "_lane"]).drop("_lane")
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """A stored table of a few number columns, marked for a broadcast if its rows prove few enough."""
+    return F.broadcast(table) if table.count() <= small_row_limit(table.sparkSession) else table
+
+
 def one_row_per(table: DataFrame, key: Column) -> DataFrame:
     """The columns ``key`` and ``row``, which is a struct of one of the table's rows with that key."""
     return table.select(key.alias("key"), F.struct("*").alias("row")).groupBy("key").agg(F.first("row").alias("row"))

@@ -26,7 +26,15 @@ from evenhand.llm import arrays
 from evenhand.llm.components import connected_components
 from evenhand.llm.copies import distinct_texts, list_copies
 from evenhand.llm.divide_skip import Postings, divide_skip
-from evenhand.llm.frames import attach, bound_batches, digest, salted_join, spare_name, text_or_empty
+from evenhand.llm.frames import (
+    attach,
+    bound_batches,
+    digest,
+    salted_join,
+    shuffle_partitions,
+    spare_name,
+    text_or_empty,
+)
 from evenhand.llm.scratch import Scratch, store
 from evenhand.llm.shingles import shingle_set
 
@@ -240,6 +248,8 @@ def _search(twins: DataFrame, cliques: DataFrame, bar: Fraction, scratch: Scratc
         .withColumn("slab", slab)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumns({"indexed": F.least("slab", "partner"), "probing": F.greatest("slab", "partner")})
+        # A search's work isn't proportional to its bytes, so Spark mustn't merge partitions by their size.
+        .repartition(shuffle_partitions(twins.sparkSession), "cell", "indexed", "probing")
         .groupBy("cell", "indexed", "probing")
         .applyInArrow(lambda members: _search_slabs(members, bar), "node long, other long, n_partners long")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.llm import arrays
-from evenhand.llm.frames import bound_batches, digest, salted_join, shuffle_partitions, text_or_empty
+from evenhand.llm.frames import bound_batches, broadcast_if_few, digest, salted_join, shuffle_partitions, text_or_empty
 from evenhand.llm.hamming_join import SignatureLayout, hamming_components, index_cells
 from evenhand.llm.scratch import Scratch, store
 from evenhand.llm.shingles import shingle_set, shingle_sets
@@ -61,16 +61,15 @@ def minhash_components(
             .select("digest", "node", "copies", "sketch.*")
         )
         # Every signature becomes hundreds of keys, so the size of the files would give too few tasks.
-        signatures = distinct.where("size > 0").repartition(shuffle_partitions(spark), "node")
-        cells = index_cells(signatures, layout, scratch)
+        cells = index_cells(distinct.where("size > 0").repartition(shuffle_partitions(spark), "node"), layout, scratch)
         sets = _full_sets(texts, distinct.join(cells, "node", "left_semi"), width, scratch)
 
         screen = partial(_may_link_across, sets, bar, scratch)
-        near = hamming_components(signatures, cells, layout, _farthest(layout, similarity), screen, scratch)
-        neighbourhoods = near.join(sets.select("node", "size"), "node").withColumnRenamed("component", "group")
+        near = hamming_components(distinct, cells, layout, _farthest(layout, similarity), screen, scratch)
+        neighbourhoods = sets.join(broadcast_if_few(near), "node").selectExpr("component AS group", "node", "size")
         linked = SlabLinker(sets, partial(_similar, bar), screen, scratch).components(neighbourhoods)
 
-        outcomes = scratch.store(distinct.drop("signature").join(linked, "node", "left"))
+        outcomes = scratch.store(distinct.drop("signature").join(broadcast_if_few(linked), "node", "left"))
         component = F.when(F.col("size") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
         result = salted_join(signed.drop("sketch"), outcomes, "digest", "copies", F.col("doc_id")).select(
             "doc_id",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +25,6 @@ class Scratch:
     def store(self, table: DataFrame) -> DataFrame:
         return _write_and_read(table, f"{self._folder}/{uuid.uuid4().hex}")
 
-    def store_all(self, tables: Iterable[DataFrame]) -> DataFrame:
-        """Compute one or more tables of the same columns, one after another, and read them back as one."""
-        folder = f"{self._folder}/{uuid.uuid4().hex}"
-        written = [_write_and_read(table, f"{folder}/{number}") for number, table in enumerate(tables)]
-        return self._spark.read.schema(written[0].schema).parquet(folder, recursiveFileLookup=True)
-
     def __enter__(self) -> Scratch:
         return self
 

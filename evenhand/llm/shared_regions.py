@@ -94,8 +94,7 @@ def _deal_anchors(batches: Iterator[pa.RecordBatch], min_length: int, buckets: i
             continue
         anchors, doc_ids, starts, windows = map(np.concatenate, zip(*parts))
         anchors = arrays.mix(anchors)
-        codes = pa.array(anchors).dictionary_encode().indices.to_numpy()
-        is_first = arrays.starts_run(np.maximum.accumulate(codes))
+        codes, is_first = arrays.number_by_appearance(anchors)
         bucket = (np.where(is_first, anchors, arrays.mix(anchors + doc_ids.view(np.uint64))) >> 32) % buckets
         order = np.sort(bucket << 32 | np.arange(len(bucket), dtype=np.uint64)).astype(np.uint32)
         bucket = bucket[order].astype(np.int32)

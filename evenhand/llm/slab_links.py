@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.llm.components import connected_components
-from evenhand.llm.frames import salted_join, shuffle_partitions
+from evenhand.llm.frames import broadcast_if_few, shuffle_partitions
 from evenhand.llm.scratch import Scratch
+from evenhand.plans.bounded import materialize, materialize_and_count
+from evenhand.plans.joins import lookup_join
 
 SLAB_NODES = 1024
 SLAB_VALUES = 500_000
+# Comparing a group with this many slabs of outsiders costs less than first ruling some of them out.
+MAX_UNSCREENED_SLABS = 4
 
 # Given the number of one member and those of others, which of the others it links with.
 Links = Callable[[int, np.ndarray], np.ndarray]
@@ -42,30 +46,32 @@ class SlabLinker:
 
         ``members`` has a ``group``, a ``node`` and the ``size`` of its payload. A node may be in several groups.
         """
-        store, n_slabs = self.scratch.store, F.col("n_slabs")
-        groups = store(
-            members.groupBy("group")
-            .agg(F.count("*").alias("n_nodes"), _slab_count(F.count("*"), F.sum("size")).alias("n_slabs"))
-            .where("n_nodes > 1")
-        )
-        members = salted_join(members, groups, "group", "n_nodes", F.col("node")).drop("n_nodes")
+        n_slabs = F.col("n_slabs")
+        sized = members.groupBy("group").agg(_slab_count(F.count("*"), F.sum("size")).alias("n_slabs"))
+        crowds, crowd_count = materialize_and_count(sized.where(n_slabs > 1))
+        members = lookup_join(members, crowds, ["group"], "left").fillna({"n_slabs": 1})
         first, second = _dealt(n_slabs, 1), n_slabs + _dealt(n_slabs, 2)
         slabs = F.explode(F.when(n_slabs > 1, F.array(first, second)).otherwise(F.array(first)))
         dealt = members.withColumn("slab", slabs).withColumns({"partner": F.col("slab"), "component": F.col("node")})
         found = connected_components(self._edges(dealt), self.scratch)
-        if groups.where(n_slabs > 1).isEmpty():
+        if not crowd_count:
             return found
 
-        labelled = members.where(n_slabs > 1).join(found, "node", "left")
-        crowded = store(labelled.withColumn("component", F.coalesce("component", "node")))
-        undecided = self.screen(crowded.select("node", "component").distinct())
-        edges = store(self._edges(self._slab_pairs(store(crowded.join(undecided, "node", "left_semi")))))
-        return found if edges.isEmpty() else connected_components(edges.union(found), self.scratch)
-
-    def _slab_pairs(self, members: DataFrame) -> DataFrame:
-        """Each member once per slab that it must meet. The slabs of a group's largest component never meet."""
+        labelled = members.where(n_slabs > 1).join(broadcast_if_few(found), "node", "left")
+        crowded = labelled.withColumn("component", F.coalesce("component", "node"))
+        plans = self._plans(crowded)
+        if (most_outer := plans.agg(F.max("n_outer")).first()[0]) is None:
+            return found
+        if most_outer > MAX_UNSCREENED_SLABS:
+            undecided = self.screen(crowded.select("node", "component").distinct())
+            crowded = self.scratch.store(crowded.join(undecided, "node", "left_semi"))
+            plans = self._plans(crowded)
+        return connected_components(self._edges(_slab_pairs(crowded, plans)).union(found), self.scratch)
+
+    def _plans(self, members: DataFrame) -> DataFrame:
+        """For each group of several components, the largest, and how many slabs its members and the others fill."""
         n_inside, size_inside = F.col("largest.n_nodes"), F.col("largest.size")
-        plans = self.scratch.store(
+        return materialize(
             members.groupBy("group", "component")
             .agg(F.count("*").alias("n_nodes"), F.sum("size").alias("size"))
             .groupBy("group")
@@ -76,19 +82,11 @@ class SlabLinker:
             .where(F.col("n_nodes") > n_inside)
             .select(
                 "group",
-                "n_nodes",
                 F.col("largest.component").alias("largest"),
                 _slab_count(n_inside, size_inside).alias("n_inner"),
                 _slab_count(F.col("n_nodes") - n_inside, F.col("size") - size_inside).alias("n_outer"),
             )
         )
-        is_inner, n_inner, n_outer = F.col("component") == F.col("largest"), F.col("n_inner"), F.col("n_outer")
-        n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
-        return (
-            salted_join(members, plans, "group", "n_nodes", F.col("node"))
-            .withColumn("slab", F.when(is_inner, n_outer + _dealt(n_inner, 3)).otherwise(_dealt(n_outer, 3)))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_met - 1)))
-        )
 
     def _edges(self, dealt: DataFrame) -> DataFrame:
         compare, meeting = self.compare, ["group", "lower", "upper"]
@@ -103,6 +101,17 @@ class SlabLinker:
         )
 
 
+def _slab_pairs(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each member once per slab that it must meet. The slabs of a group's largest component never meet."""
+    is_inner, n_inner, n_outer = F.col("component") == F.col("largest"), F.col("n_inner"), F.col("n_outer")
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    return (
+        lookup_join(members, plans, ["group"])
+        .withColumn("slab", F.when(is_inner, n_outer + _dealt(n_inner, 3)).otherwise(_dealt(n_outer, 3)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_met - 1)))
+    )
+
+
 def _slab_count(n_nodes: Column, size: Column) -> Column:
     return F.least(F.ceil(F.greatest(n_nodes / SLAB_NODES, size / SLAB_VALUES)), n_nodes)
 

@@ -157,8 +157,8 @@ class _Suffixes:
 
     def classify(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Put ascending positions into new classes by their keys, and return the leaders."""
-        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-        firsts = positions[arrays.starts_run(np.maximum.accumulate(codes))]
+        codes, is_first = arrays.number_by_appearance(keys)
+        firsts = positions[is_first]
         self.leaders = np.full(len(self.region), -1, np.int32)
         self.leaders[positions] = firsts[codes]
         return firsts

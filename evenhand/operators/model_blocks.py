@@ -12,19 +12,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from evenhand.learners.blocks import as_matrix, in_chunks
+from evenhand.learners.blocks import as_matrix
 from evenhand.learners.model import Model
 from evenhand.learners.sparse_blocks import SparseMatrix
 from evenhand.learners.trees import TreePair
 from evenhand.operators.sparse_encoding import POSITIONS, VALUES
 from evenhand.plans.bounded import collect_if_small
-from evenhand.plans.workspace import new_folder
+from evenhand.plans.shared_blocks import SharedBlocks, in_chunks
 
 MODEL = ("mixture_id", "round_no")
 PARAMETERS = ("intercept", "coefficients", "hidden_layers", "trees")
@@ -64,15 +61,11 @@ class Stack:
 
 @dataclass(frozen=True)
 class ModelBlocks:
-    """A models table in order of ``mixture_id`` and ``round_no``, either ``held`` or in Parquet ``files``.
-
-    Tasks open the files through PyArrow. Those that it can't open are ``fetched`` to each executor's disk by Spark.
-    """
+    """A models table in order of ``mixture_id`` and ``round_no``, either ``held`` in memory or ``shared``."""
 
     schema: StructType
     held: pa.Table | None = None
-    files: tuple[str, ...] = ()
-    fetched: bool = False
+    shared: SharedBlocks | None = None
 
     @classmethod
     def of(cls, models: DataFrame | ModelBlocks) -> ModelBlocks:
@@ -85,32 +78,17 @@ class ModelBlocks:
     @classmethod
     def streamed(cls, models: DataFrame) -> ModelBlocks:
         """Write the models to the shared folder in blocks, whatever their number."""
-        folder = new_folder(models.sparkSession, "model-blocks")
-        sizing = {"parquet.block.size": MODEL_BLOCK_BYTES, "parquet.page.size.row.check.min": 1}
-        # Without compression or a dictionary, a block takes as much memory as it does storage.
-        plain = {"compression": "none", "parquet.enable.dictionary": False}
-        models.orderBy(*MODEL).write.options(**sizing, **plain).format("parquet").save(folder)
-        files = models.sparkSession.read.schema(models.schema).parquet(folder).inputFiles()
-        if fetched := not all(map(_opens_directly, files[:1])):
-            for uri in files:
-                models.sparkSession.sparkContext.addFile(uri)
-        return cls(models.schema, None, tuple(sorted(files, key=lambda path: (len(path), path))), fetched)
+        return cls(models.schema, shared=SharedBlocks.write(models.orderBy(*MODEL), MODEL_BLOCK_BYTES))
 
     def meet(
         self, batches: Iterable[pa.RecordBatch], by: Sequence[str] = ()
     ) -> Iterator[tuple[pa.RecordBatch, Iterable[Stack]]]:
         """Buffers of rows, each with all the models. The models of one stack agree in the columns ``by``."""
         if self.held is None:
-            return ((rows, _stacks(self._read(), by)) for rows in in_chunks(batches, ROW_BUFFER_BYTES))
+            return ((rows, _stacks(self.shared, by)) for rows in in_chunks(batches, ROW_BUFFER_BYTES))
         stacks = list(_stacks([self.held], by))
         return ((rows, stacks) for rows in batches)
 
-    def _read(self) -> Iterator[pa.Table]:
-        for uri in self.files:
-            files, path = FileSystem.from_uri(SparkFiles.get(uri.rpartition("/")[2]) if self.fetched else uri)
-            with pq.ParquetFile(path, filesystem=files) as stored:
-                yield from (stored.read_row_group(group, use_threads=False) for group in range(stored.num_row_groups))
-
 
 def vector_columns(rows: DataFrame) -> list[str]:
     return [POSITIONS, VALUES] if POSITIONS in rows.columns else ["features"]
@@ -120,14 +98,6 @@ def features_of(rows: pa.RecordBatch, width: int) -> Features:
     return SparseMatrix.of(rows, width) if POSITIONS in rows.schema.names else as_matrix(rows["features"])
 
 
-def _opens_directly(uri: str) -> bool:
-    try:
-        files, path = FileSystem.from_uri(uri)
-        return files.get_file_info(path).is_file
-    except (pa.ArrowException, OSError):
-        return False
-
-
 def _stacks(blocks: Iterable[pa.Table], by: Sequence[str]) -> Iterator[Stack]:
     for block in filter(len, blocks):
         keys = list(zip(*(block[name].to_pylist() for name in by)))

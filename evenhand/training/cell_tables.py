@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenhand.functions.columns import column
@@ -16,13 +16,12 @@ from evenhand.learners.journal import Journal
 from evenhand.learners.model import Model, models_table
 from evenhand.operators.cleaning import recode
 from evenhand.operators.factors import condense, factor_rows, squared_residual
-from evenhand.operators.groups import POPULATION_TYPE, POPULATION_VALUE
+from evenhand.operators.groups import GROUP, POPULATION_TYPE, POPULATION_VALUE
 from evenhand.operators.splits import TRAIN
 from evenhand.plans.joins import with_each
 
 # One number that stands for a split, a group type and a group.
 KEY = "_group"
-_COLLIDES = "min((split_name, group_type, group_value)) < max((split_name, group_type, group_value)) AS collides"
 
 
 def cost_column(kind: str) -> str:
@@ -39,17 +38,39 @@ class CellTables(ABC):
         self.learner, self.group_types = learner, group_types
         self.journal: Journal | None = None
         cells = cells.withColumn("label_class", self.class_of_row())
-        training = (F.col("split_name") == TRAIN) & self.counts_rows_once()
-        self.label_bound, self.training_mass, classes = cells.agg(
-            F.max("label_bound"),
-            F.sum(F.when(training, F.col("mass"))),
-            F.collect_set(F.when(training, F.col("label_class"))),
-        ).first()
-        check_training_rows(learner, bool(self.training_mass), classes)
         for self._seed in count():
             self.cells = cells.withColumn(KEY, self.key(F.col("group_type"), F.col("group_value")))
-            if self.cells.groupBy(KEY).agg(F.expr(_COLLIDES)).where("collides").isEmpty():
+            totals = self._totals_by_split_and_type()
+            if not any(total.collides for total in totals):
                 break
+        splits = {total.split_name: total for total in totals if total.group_type == group_types[0]}
+        self.split_masses = {name: total.mass for name, total in splits.items()}
+        self.training_mass = self.split_masses.get(TRAIN, 0.0)
+        check_training_rows(learner, self.training_mass > 0, splits[TRAIN].classes if TRAIN in splits else ())
+        self.label_bound = max(total.label_bound for total in totals)
+        self.row_count = sum(total.row_count for total in splits.values())
+        self.finest_type = max(totals, key=lambda total: (total.group_count, total.group_type)).group_type
+
+    def _totals_by_split_and_type(self) -> list[Row]:
+        group, label_class = F.struct("split_name", *GROUP), F.col("label_class")
+        sums = [F.sum(name).alias(name) for name in ("row_count", "mass")] + [F.max("label_bound").alias("label_bound")]
+        return (
+            self.cells.groupBy(KEY)
+            .agg(
+                *sums,
+                F.min(group).alias("group"),
+                (F.min(group) < F.max(group)).alias("collides"),
+                F.array(F.min(label_class), F.max(label_class)).alias("classes"),
+            )
+            .groupBy("group.split_name", "group.group_type")
+            .agg(
+                *sums,
+                F.count("*").alias("group_count"),
+                F.bool_or("collides").alias("collides"),
+                F.flatten(F.collect_set("classes")).alias("classes"),
+            )
+            .collect()
+        )
 
     @property
     def training_cells(self) -> DataFrame:

@@ -22,6 +22,7 @@ from evenhand.learners.logistic import COST_KINDS, tally_costs
 from evenhand.learners.model import Model, cross_entropy
 from evenhand.learners.passes import AnyBasis, Combine, Kernel, Layout
 from evenhand.plans.joins import lookup_join
+from evenhand.plans.shared_blocks import in_chunks
 from evenhand.plans.workspace import cut_lineage
 from evenhand.training.cell_tables import KEY, CellTables, cost_column
 
@@ -43,10 +44,8 @@ class RoutedRows(CellTables):
     ) -> None:
         super().__init__(learner, cells, group_types)
         self._layout, self._wanted_costs = layout, wanted_costs
-        sizes = self.cells.groupBy("group_type").agg(F.count("*"), F.sum("row_count")).collect()
-        finest, _, row_count = max(sizes, key=lambda of_type: (of_type[1], of_type[0]))
-        self._tasks = passes.task_count(rows.sparkSession, row_count, layout.values_per_row)
-        pinned = cut_lineage(self._packed(rows, group_types.index(finest)))
+        self._tasks = passes.task_count(rows.sparkSession, self.row_count, layout.values_per_row)
+        pinned = cut_lineage(self._packed(rows, group_types.index(self.finest_type)))
         self._blocks = pinned.repartition(self._tasks, "block").persist()
         self._lanes = F.ceil(F.least("row_count", F.lit(self._blocks.count())) / ROUTES_PER_LANE)
 
@@ -124,7 +123,7 @@ class RoutedRows(CellTables):
 
 def _pack(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within a block, the cells of the group in slot s of ``keys`` are 2s and 2s + 1, one for each class."""
-    for rows in blocks.in_chunks(batches, layout.block_bytes):
+    for rows in in_chunks(batches, layout.block_bytes):
         slots = rows["keys"].flatten().dictionary_encode()
         cells = 2 * slots.indices.to_numpy().reshape(len(rows), -1) + rows["label_class"].to_numpy()[:, None]
         numbered = rows.append_column("cells", pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]))

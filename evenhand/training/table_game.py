@@ -28,7 +28,6 @@ from evenhand.operators.cleaning import recode
 from evenhand.operators.groups import GROUP, POPULATION_TYPE, POPULATION_VALUE, is_population
 from evenhand.operators.splits import TRAIN
 from evenhand.plans.bounded import local_table
-from evenhand.plans.joins import lookup_join
 from evenhand.plans.workspace import Drafts, cut_lineage
 from evenhand.training.cell_tables import KEY, CellTables, cost_column
 from evenhand.training.fast_forward import next_models, stand_ins
@@ -182,8 +181,7 @@ class TableRounds:
             .select("*", F.inline("losses"))
             .drop("losses")
         )
-        split_masses = dict(entries.where(is_population()).select("split_name", "mass").collect())
-        share = F.col("mass") / recode(F.col("split_name"), split_masses)
+        share = F.col("mass") / recode(F.col("split_name"), data.split_masses)
         weights = {"weight": F.when(self._weighted, share), "multiplier": F.when(self._weighted, 0.0)}
         errors = dict.fromkeys(["round_error", "mixture_error"], F.lit(0.0))
         return entries.withColumns({"row_share": share, **errors, **weights})
@@ -357,6 +355,7 @@ class TableRounds:
         ]
 
     def _history(self, written: DataFrame, notes: Sequence[tuple]) -> DataFrame:
+        """The number of notes follows from the settings alone, whatever the data, so they can be broadcast."""
         listed = pa.Table.from_pylist([dict(zip(_NOTES.names, note)) for note in notes], _NOTES)
-        noted = lookup_join(written.drop("total"), local_table(written.sparkSession, listed), _NOTES.names[:5])
+        noted = written.drop("total").join(F.broadcast(local_table(written.sparkSession, listed)), _NOTES.names[:5])
         return self._completed(noted, *map(F.col, _TypeTotals._fields)).select(*HISTORY.names)

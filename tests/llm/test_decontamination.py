@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from evenhand.llm import queries
 from evenhand.llm.decontamination import drop_contaminated, find_leaks
 from evenhand.llm.edit_search import EditSearch
+from tests.helpers import plan_of
 from tests.llm.corpora import documents, prose, stored_rows, with_clutter
 
 
@@ -67,7 +68,9 @@ def test_leaks_around_the_budget_equal_brute_force(spark, error_rate, block_char
     benchmark = spark.createDataFrame(
         [*enumerate(items), (0, items[0]), (8, None), (9, "ka")], "item_id long, text string"
     )
-    found = find_leaks(documents(spark, enumerate(texts)), benchmark, error_rate, block_chars=block_chars).collect()
+    searched = find_leaks(documents(spark, enumerate(texts)), benchmark, error_rate, block_chars=block_chars)
+    assert "Join" not in plan_of(searched)
+    found = searched.collect()
     expected = brute_force(texts, items, error_rate)
     short = {(row, 9, 0) for row, text in enumerate(texts) if "ka" in normalised(text).split()}
     leaks = sorted((row.doc_id, leak.item_id, leak.distance) for row in found for leak in row.leaks)

@@ -41,6 +41,8 @@ def repeated_losses(spark):
         queries.mix_to_target_weights,
         queries.remove_repeated_substrings,
         queries.link_near_duplicates,
+        queries.mark_near_duplicates,
+        queries.align_tokenizers,
     ],
 )
 def test_lost_shuffle_outputs_change_no_row(spark, data_root, job):

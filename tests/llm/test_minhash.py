@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from evenhand.llm import queries, slab_links
+from evenhand.llm import components, queries, slab_links
 from evenhand.llm.hamming_join import SignatureLayout, hamming_components, index_cells
 from evenhand.llm.minhash import layout_for, minhash, minhash_components
 from evenhand.llm.scratch import Scratch
@@ -19,12 +19,12 @@ def shingles(text, width):
 
 
 def smallest_reachable(nodes, is_linked):
-    components = {node: {node} for node in nodes}
+    reachable = {node: {node} for node in nodes}
     for one, other in combinations(nodes, 2):
-        if components[one] is not components[other] and is_linked(one, other):
-            merged = components[one] | components[other]
-            components.update(dict.fromkeys(merged, merged))
-    return {node: min(component) for node, component in components.items()}
+        if reachable[one] is not reachable[other] and is_linked(one, other):
+            merged = reachable[one] | reachable[other]
+            reachable.update(dict.fromkeys(merged, merged))
+    return {node: min(component) for node, component in reachable.items()}
 
 
 def brute_force(rows, width, percent=80):
@@ -63,7 +63,7 @@ def test_an_empty_table_and_two_texts_under_one_id(spark):
     assert rows_of(minhash_components(documents(spark, [(1, "a b"), (1, "c d")]))) == [(1, 1, 1, True)]
 
 
-def test_crowds_of_many_slabs_lose_no_link(spark, monkeypatch):
+def test_crowds_of_many_slabs_lose_no_link(spark, either_way, monkeypatch):
     monkeypatch.setattr(slab_links, "SLAB_NODES", 8)
     rng = random.Random(2)
     centre, passage = prose(rng, 100), prose(rng, 80)
@@ -96,6 +96,18 @@ def test_the_join_finds_every_pair_at_the_radius_however_its_errors_are_spread(s
     assert len(found) == 60 and {node: found.get(node, node) for node in first} == first
 
 
+@pytest.mark.parametrize("task_edges", [0, 10_000])
+def test_components_equal_brute_force_by_star_steps_and_in_one_task(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "MAX_TASK_EDGES", task_edges)
+    rng = random.Random(5)
+    edges = {(hub, other) for hub in (1000, 1001) for other in range(500, 800)}
+    edges |= {tuple(sorted(rng.sample(range(-100, 100), 2), reverse=True)) for _ in range(110)}
+    expected = smallest_reachable(sorted({node for edge in edges for node in edge}), lambda a, b: (b, a) in edges)
+    with Scratch(spark, "test") as scratch:
+        found = components.connected_components(spark.createDataFrame([*edges] * 2, "node long, other long"), scratch)
+        assert sorted(found.collect()) == sorted(expected.items())
+
+
 def test_the_distance_of_signatures_estimates_dissimilarity(spark):
     rng, layout = random.Random(4), layout_for(0.8)
     texts = [text for base in (prose(rng, 200) for _ in range(300)) for text in (base, with_edits(rng, base, 11))]

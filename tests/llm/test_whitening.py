@@ -40,6 +40,11 @@ def test_the_ready_made_job_equals_brute_force(spark, data_root):
     assert_same_up_to_signs(found.whitened.to_numpy().reshape(-1, 4), whitened)
 
 
+def test_the_ready_made_job_leaves_an_empty_table_empty(spark, tmp_path):
+    spark.createDataFrame([], queries.SCHEMAS["embeddings"]).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert queries.whiten_embeddings(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("bound", [2, 2**20, 2**63])
 def test_products_from_bit_planes_are_exact_at_any_magnitude(spark, bound):
     values = np.random.default_rng(1).integers(-bound, bound, (333, 5)).astype(object)

@@ -8,6 +8,7 @@ from evenhand.learners.model import Model, models_table
 from evenhand.operators import model_blocks
 from evenhand.operators.expectations import mixture_means
 from evenhand.operators.scoring import score_by_drawn_model, score_rows, usable_models
+from evenhand.plans import shared_blocks
 from evenhand.queries import scoring, scoring_sql
 from tests.brute_force import log_losses, probability, with_ones
 from tests.helpers import as_pandas, assert_same_rows, plan_of, run, setting
@@ -78,7 +79,7 @@ def test_forty_megabytes_of_models_are_streamed_past_rows_that_stay_in_place(spa
     models = spark.range(0, 5000, 1, 3).selectExpr(*labels, "1D AS intercept", f"{wave(1)} coefficients")
     rows = spark.range(0, 12, 1, 2).selectExpr("id AS `row.id`", "id % 2 AS label", f"{wave(0.37)} features")
     blocks = model_blocks.ModelBlocks.of(models)
-    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in blocks.files]
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in blocks.shared.files]
     sizes = [file.row_group(group).total_byte_size for file in files for group in range(file.num_row_groups)]
     assert blocks.held is None and sum(sizes) > 32 << 20 and max(sizes) < 2 * model_blocks.MODEL_BLOCK_BYTES
 
@@ -99,7 +100,7 @@ def test_sums_are_carried_across_blocks_of_models_and_buffers_of_rows(spark, row
     listed = [(index % 3, index, model) for index, model in enumerate(_models(*shapes) * 4)]
     models, loss = models_table(spark, learner, listed), losses.SQUARED if learner == "linear" else losses.LOG
     streamed = model_blocks.ModelBlocks.streamed(models)
-    assert len(list(streamed._read())) > 3
+    assert len(list(streamed.shared)) > 3
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
         assert_same_rows(mixture_means(rows, streamed, 3, [loss]), mixture_means(rows, models, 3, [loss]))
         assert_same_rows(score_rows(rows, streamed, 3), score_rows(rows, models, 3))
@@ -108,10 +109,10 @@ def test_sums_are_carried_across_blocks_of_models_and_buffers_of_rows(spark, row
 
 def test_models_stream_from_a_shared_folder_that_only_spark_can_open(spark, rows, tmp_path, monkeypatch):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
-    monkeypatch.setattr(model_blocks, "new_folder", lambda *_: "viewfs://models/shared/blocks")
+    monkeypatch.setattr(shared_blocks, "new_folder", lambda *_: "viewfs://models/shared/blocks")
     models = _table(spark, "logistic", _models(4))
     streamed = model_blocks.ModelBlocks.streamed(models)
-    assert streamed.fetched
+    assert streamed.shared.fetched
     assert_same_rows(mixture_means(rows, streamed, 3), mixture_means(rows, models, 3))
 
 
