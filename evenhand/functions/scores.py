@@ -30,12 +30,20 @@ def hidden_outputs(features: Column, hidden_layers: Column) -> Column:
     return F.aggregate(hidden_layers, features, through)
 
 
-def tree_output(features: Column, nodes: Column) -> Column:
-    """The value of the leaf that a row reaches. Node k is entry k of ``nodes``, and has the children 2k and 2k + 1."""
+def tree_output(features: Column, nodes: Column, positions: Column | None = None) -> Column:
+    """The value of the leaf that a row reaches. Node k is entry k of ``nodes``, and has the children 2k and 2k + 1.
+
+    With ``positions``, the features are those at these positions, and all others are 0.
+    """
+
+    def feature_at(position: Column) -> Column:
+        if positions is None:
+            return F.get(features, position)
+        return F.coalesce(F.get(features, F.array_position(positions, position).cast("int") - 1), F.lit(0.0))
 
     def descend(number: Column, _: Column) -> Column:
         node = F.element_at(nodes, number)
-        return F.coalesce(2 * number + (F.get(features, node.feature) > node.threshold).cast("int"), number)
+        return F.coalesce(2 * number + (feature_at(node.feature) > node.threshold).cast("int"), number)
 
     levels = F.array_repeat(F.lit(0), F.length(F.bin(F.size(nodes))) - 1)
     return F.element_at(nodes, F.aggregate(levels, F.lit(1), descend)).leaf_value

@@ -81,6 +81,10 @@ class Block(Rows):
         """The rows in the basis, as one array per term."""
         return self._terms()
 
+    def columns(self, positions: np.ndarray) -> Iterable[np.ndarray]:
+        """The features at some ascending positions, one by one."""
+        return (self.features[position] for position in positions)
+
     def scores(self, parameters: np.ndarray) -> np.ndarray:
         """The same as ``parameters @ terms``, without computing the terms."""
         raw = self._basis.to_features(parameters)

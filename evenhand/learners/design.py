@@ -70,7 +70,6 @@ class Learner(ABC):
     name: ClassVar[str]
     is_classifier: ClassVar[bool] = True
     takes_negative_weights: ClassVar[bool] = False
-    takes_sparse_rows: ClassVar[bool] = True
 
     @property
     def family(self) -> str:

@@ -46,15 +46,27 @@ class SparseMatrix:
     def __matmul__(self, coefficients: np.ndarray) -> np.ndarray:
         if coefficients.ndim > 1:
             return np.stack([self @ of_model for of_model in coefficients.T], axis=1)
-        return np.bincount(self._rows, self.values * coefficients[self.positions], len(self)).astype(float)
+        return np.bincount(self.rows, self.values * coefficients[self.positions], len(self)).astype(float)
 
     @cached_property
-    def _rows(self) -> np.ndarray:
+    def rows(self) -> np.ndarray:
+        """The row of each entry."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
+    def at(self, positions: np.ndarray) -> np.ndarray:
+        """Each row's feature at a position of its own."""
+        return np.bincount(self.rows, self.values * (self.positions == positions[self.rows]), len(self))
+
+    def columns(self, positions: np.ndarray) -> Iterator[np.ndarray]:
+        """The features at some ascending positions, one by one, each with its zeros."""
+        wanted = np.flatnonzero(np.isin(self.positions, positions))
+        wanted = wanted[np.argsort(self.positions[wanted], kind="stable")]
+        for entries in np.split(wanted, np.searchsorted(self.positions[wanted], positions))[1:]:
+            yield np.bincount(self.rows[entries], self.values[entries], len(self)).astype(float)
+
     def term_sums(self, per_row: np.ndarray, power: int = 1) -> np.ndarray:
         """The sum over the rows of a value times (1, features), with the features raised to a power."""
-        by_feature = np.bincount(self.positions, self.values**power * per_row[self._rows], self.width)
+        by_feature = np.bincount(self.positions, self.values**power * per_row[self.rows], self.width)
         return np.append(per_row.sum(), by_feature)
 
 
@@ -73,6 +85,9 @@ class SparseBlock(Rows):
         super().__init__(cells, label, mass, cell_count)
         self.matrix, self._basis = matrix, basis
 
+    def columns(self, positions: np.ndarray) -> Iterable[np.ndarray]:
+        return self.matrix.columns(positions)
+
     def forward(self, parameters: np.ndarray) -> np.ndarray:
         raw = self._basis.to_features(parameters)
         return raw[..., :1] + (self.matrix @ raw[..., 1:].T).T

@@ -6,11 +6,15 @@ counts. Few distinct values are thus kept exactly, an outlier costs one count, a
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 
 from evenhand.learners.blocks import Block
+from evenhand.learners.passes import Layout, Pooled
+from evenhand.learners.sparse_blocks import SparseBlock, SparseLayout
 
 MAX_COUNTS = 4096
 
@@ -37,10 +41,49 @@ class _Counts(NamedTuple):
         return cls(int(packed[0]), keys.view(np.int64), rows)
 
 
-def count_values(training: np.ndarray, block: Block) -> list[np.ndarray]:
-    """For each feature, the packed counts of a block's training rows."""
+@dataclass(frozen=True)
+class Splits:
+    """What a tree may ask of a row.
+
+    Attributes:
+        numbers: The positions of the features that have thresholds of their own.
+        cuts: The thresholds of each of those.
+        flags: The positions of the sparse features that are only ever 0 or 1, such as the levels of a category.
+    """
+
+    numbers: np.ndarray
+    cuts: list[np.ndarray]
+    flags: np.ndarray
+
+    @classmethod
+    def survey(cls, layout: Layout, training: np.ndarray, pooled: Pooled, max_bins: int) -> Splits:
+        """Sparse rows take one more pass, to tell their flags from their numbers."""
+        is_number = np.ones(layout.width, bool)
+        if isinstance(layout, SparseLayout):
+            is_number = pooled(_count_other_than_one, np.add)[0] > 0
+        numbers = np.flatnonzero(is_number)
+        counted = pooled(partial(count_values, training, numbers), merge_counts) if len(numbers) else []
+        return cls(numbers, [choose_thresholds(counts, max_bins) for counts in counted], np.flatnonzero(~is_number))
+
+    @cached_property
+    def features(self) -> np.ndarray:
+        """The position that each split asks for: first those of the numbers, then those of the flags."""
+        return np.append(np.repeat(self.numbers, np.array(list(map(len, self.cuts)), np.intp)), self.flags)
+
+    @cached_property
+    def thresholds(self) -> np.ndarray:
+        return np.concatenate([*self.cuts, np.full(len(self.flags), 0.5)])
+
+
+def _count_other_than_one(block: SparseBlock) -> list[np.ndarray]:
+    matrix = block.matrix
+    return [np.bincount(matrix.positions[matrix.values != 1], minlength=matrix.width).astype(float)]
+
+
+def count_values(training: np.ndarray, positions: np.ndarray, block: Block | SparseBlock) -> list[np.ndarray]:
+    """For the feature at each position, the packed counts of a block's training rows."""
     copies = block.copies(training)
-    places = _ordered((block.features[:, copies > 0] + 0.0).view(np.int64))
+    places = (_ordered((values[copies > 0] + 0.0).view(np.int64)) for values in block.columns(positions))
     return [_Counts(0, keys, copies[copies > 0]).packed() for keys in places]
 
 

@@ -1,7 +1,8 @@
 """The paired classifier on regression trees, grown level by level from histograms.
 
-One pass gives the histograms of every node of a level, for both trees and for all runs of a sweep. A tree is a table
-of nodes, so a mixture of them is stored, loaded and scored like any other.
+One pass gives the histograms of as many nodes of a level as fit a bounded size, for both trees and for all runs of a
+sweep. The levels of a sparse category are counted from the rows' listed entries alone, so they may be any number.
+A tree is a table of nodes, so a mixture of them is stored, loaded and scored like any other.
 """
 
 from __future__ import annotations
@@ -17,11 +18,15 @@ from evenhand.learners.blocks import Block
 from evenhand.learners.design import Design, Fit, Learner
 from evenhand.learners.model import is_wrong
 from evenhand.learners.passes import Layout, Passes, Pooled
-from evenhand.learners.thresholds import choose_thresholds, count_values, merge_counts
+from evenhand.learners.sparse_blocks import SparseBlock, SparseMatrix
+from evenhand.learners.thresholds import Splits
 
 MAX_DEPTH = 12
+# A pass takes as many nodes as have about this many bins together, and two at least.
+MAX_PASS_BINS = 1 << 19
 # Gains and means that agree in this many digits count as equal, so that the order of summing decides nothing.
 _DIGITS = 11
+_MARGIN = 10.0**-_DIGITS
 _LEAF = -1
 _NODE = np.dtype([("feature", int), ("threshold", float), ("row_count", float), ("mean", float)])
 
@@ -36,12 +41,12 @@ class Tree:
     def empty(cls, size: int) -> Tree:
         return cls(np.array([(_LEAF, 0, 0, 0)] * size, _NODE))
 
-    def leaves(self, features: np.ndarray) -> np.ndarray:
+    def leaves(self, features: np.ndarray | SparseMatrix) -> np.ndarray:
         """The number of the node at which each row ends."""
         reached, rows = np.ones(len(features), np.intp), np.arange(len(features))
         while (inner := (tested := self.nodes["feature"][reached]) != _LEAF).any():
-            is_above = features[rows, tested] > self.nodes["threshold"][reached]
-            reached = np.where(inner, 2 * reached + is_above, reached)
+            values = features.at(tested) if isinstance(features, SparseMatrix) else features[rows, tested]
+            reached = np.where(inner, 2 * reached + (values > self.nodes["threshold"][reached]), reached)
         return reached
 
     def to_rows(self) -> list[dict[str, Any] | None]:
@@ -70,7 +75,7 @@ class TreePair:
 
     trees: tuple[Tree, Tree]
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
+    def scores(self, features: np.ndarray | SparseMatrix) -> np.ndarray:
         cost_of_zero, cost_of_one = (tree.nodes["mean"][tree.leaves(features)] for tree in self.trees)
         return cost_of_zero - cost_of_one
 
@@ -95,7 +100,6 @@ class PairedTrees(Learner):
     name: ClassVar[str] = "paired_trees"
     family: ClassVar[str] = "paired"
     takes_negative_weights: ClassVar[bool] = True
-    takes_sparse_rows: ClassVar[bool] = False
 
     max_depth: int = 5
     max_bins: int = 256
@@ -104,66 +108,81 @@ class PairedTrees(Learner):
         if not 1 <= self.max_depth <= MAX_DEPTH or self.max_bins < 2:
             raise ValueError(f"Trees are 1 to {MAX_DEPTH} splits deep, and need at least two bins.")
 
-    def survey(self, layout: Layout, training: np.ndarray, pooled: Pooled) -> list[np.ndarray]:
-        """Trees need no basis, but each feature's candidate thresholds."""
-        counted = pooled(partial(count_values, training), merge_counts)
-        return [choose_thresholds(counts, self.max_bins) for counts in counted]
+    def survey(self, layout: Layout, training: np.ndarray, pooled: Pooled) -> Splits:
+        """Trees need no basis, but their candidate splits."""
+        return Splits.survey(layout, training, pooled, self.max_bins)
 
     def fit(self, design: Design, weights: np.ndarray, previous: Fit | None = None) -> Passes[Fit]:
-        thresholds = design.basis
+        splits = design.basis
         pair = TreePair((Tree.empty(2 << self.max_depth), Tree.empty(2 << self.max_depth)))
-        for level in range(self.max_depth):
-            sums = yield partial(_histograms, pair, level, thresholds, weights, design.training)
-            totals, *by_feature = (part.reshape(2, 1 << level, -1, 2) for part in sums)
-            for side, place in np.argwhere(totals[:, :, 0, 0]):
-                of_node = [bins[side, place] for bins in by_feature]
-                _split(pair.trees[side], (1 << level) + place, totals[side, place, 0], of_node, thresholds)
+        per_pass = max(2, MAX_PASS_BINS // (len(splits.features) + len(splits.numbers) + 1))
+        waiting = [(side, 1) for side in range(2)]
+        while waiting:
+            nodes, waiting = waiting[:per_pass], waiting[per_pass:]
+            sums = yield partial(_histograms, pair, nodes, splits.numbers, splits.cuts, weights, design.training)
+            for (side, node), (total,), *histograms in zip(nodes, *(part.reshape(len(nodes), -1, 2) for part in sums)):
+                if _split(pair.trees[side], node, total, histograms, splits) and node.bit_length() < self.max_depth:
+                    waiting += [(side, 2 * node), (side, 2 * node + 1)]
         (wrong,) = yield partial(_mistakes, pair)
         return Fit(pair, {"wrong": wrong})
 
 
 def _histograms(
     pair: TreePair,
-    level: int,
-    thresholds: Sequence[np.ndarray],
+    nodes: Sequence[tuple[int, int]],
+    numbers: np.ndarray,
+    cuts: Sequence[np.ndarray],
     weights: np.ndarray,
     training: np.ndarray,
-    block: Block,
+    block: Block | SparseBlock,
 ) -> list[np.ndarray]:
-    """Counts and summed targets by tree, node of the level and bin: first for a single bin, then for each feature."""
+    """The counts and summed targets of each (side, node): in all, by bin of every number, and by sparse position."""
     copies, weight = block.copies(training), block.weights(weights)
-    places = np.array([tree.leaves(block.matrix) for tree in pair.trees]) - (1 << level)
-    amounts = np.array([[copies, copies], [weight * block.label, weight * (1 - block.label)]]) * (places >= 0)
-    slots = np.maximum(places, 0) + [[0], [1 << level]]
+    amounts = np.array([[copies, copies], [weight * block.label, weight * (1 - block.label)]])
+    # Rows that are at none of the nodes go into one more slot, which isn't returned.
+    slot_of = np.full((2, len(pair.trees[0].nodes)), len(nodes))
+    slot_of[tuple(zip(*nodes))] = range(len(nodes))
+    slots = np.array([of_side[tree.leaves(block.matrix)] for of_side, tree in zip(slot_of, pair.trees)])
 
-    def histogram(bins: np.ndarray | int, size: int) -> np.ndarray:
-        keys = (slots * size + bins).ravel()
-        return np.column_stack([np.bincount(keys, amount.ravel(), size << level + 1) for amount in amounts])
+    def histogram(bins: np.ndarray | int, size: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        keys, length = (slots[:, rows] * size + bins).ravel(), len(nodes) * size
+        return np.array([np.bincount(keys, amount[:, rows].ravel(), length)[:length] for amount in amounts], float).T
 
-    binned = ((np.searchsorted(cuts, values), len(cuts) + 1) for cuts, values in zip(thresholds, block.features))
-    return [histogram(0, 1), *(histogram(*of_feature) for of_feature in binned)]
+    binned = ((np.searchsorted(own, values), len(own) + 1) for own, values in zip(cuts, block.columns(numbers)))
+    sums = [histogram(0, 1), *(histogram(*of_number) for of_number in binned)]
+    if isinstance(block, SparseBlock):
+        sums.append(histogram(block.matrix.positions, block.matrix.width, block.matrix.rows))
+    return sums
 
 
-def _split(
-    tree: Tree, node: int, total: np.ndarray, histograms: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]
-) -> None:
-    """Give a node the split that lowers its squared error most, if any does. The first of equal ones wins."""
+def _sides(total: np.ndarray, histograms: Sequence[np.ndarray], splits: Splits) -> tuple[np.ndarray, np.ndarray]:
+    """The count and summed target on either side of every split. A flag's left is what its right leaves."""
+    by_number = histograms[: len(splits.numbers)]
+    flagged = histograms[-1][splits.flags] if len(splits.flags) else np.empty((0, 2))
+    rest = total - flagged
+    rest[np.abs(rest) <= _MARGIN * np.abs(total)] = 0
+    left = np.concatenate([*(np.cumsum(bins[:-1], axis=0) for bins in by_number), rest])
+    return left, np.concatenate([*(np.cumsum(bins[:0:-1], axis=0)[::-1] for bins in by_number), flagged])
+
+
+def _split(tree: Tree, node: int, total: np.ndarray, histograms: Sequence[np.ndarray], splits: Splits) -> bool:
+    """Give a node the split that lowers its squared error most, and say if any does. The first of equal ones wins."""
 
     def leaf(row_count: float, target: float) -> tuple:
         return _LEAF, 0, row_count, float(f"{target / row_count:.{_DIGITS}e}")
 
-    tree.nodes[node], margin = leaf(*total), 10.0**-_DIGITS
-    best = margin * total[1] ** 2 / total[0]
-    for feature, bins in enumerate(histograms):
-        left, right = np.cumsum(bins[:-1], axis=0), np.cumsum(bins[:0:-1], axis=0)[::-1]
-        sizes = left[:, 0] * right[:, 0] * total[0]
-        gains = (left[:, 1] * right[:, 0] - right[:, 1] * left[:, 0]) ** 2 / np.where(sizes > 0, sizes, np.inf)
-        if gains.max(initial=0) > best * (1 + margin):
-            best = gains.max()
-            cut = np.argmax(gains >= best * (1 - margin))
-            tree.nodes[node] = feature, thresholds[feature][cut], total[0], 0
-            tree.nodes[2 * node], tree.nodes[2 * node + 1] = leaf(*left[cut]), leaf(*right[cut])
+    left, right = _sides(total, histograms, splits)
+    sizes = left[:, 0] * right[:, 0] * total[0]
+    gains = (left[:, 1] * right[:, 0] - right[:, 1] * left[:, 0]) ** 2 / np.where(sizes > 0, sizes, np.inf)
+    if gains.max(initial=0) <= _MARGIN * total[1] ** 2 / total[0]:
+        tree.nodes[node] = leaf(*total)
+        return False
+    tied = np.flatnonzero(gains >= gains.max() * (1 - _MARGIN))
+    best = tied[splits.features[tied].argmin()]
+    tree.nodes[node] = splits.features[best], splits.thresholds[best], total[0], 0
+    tree.nodes[2 * node], tree.nodes[2 * node + 1] = leaf(*left[best]), leaf(*right[best])
+    return True
 
 
-def _mistakes(pair: TreePair, block: Block) -> list[np.ndarray]:
+def _mistakes(pair: TreePair, block: Block | SparseBlock) -> list[np.ndarray]:
     return [block.by_cell(is_wrong(block.label, pair.scores(block.matrix)))]

@@ -55,7 +55,8 @@ def _score(names: Sequence[str], width: int) -> Column:
     """The score of a row that has these columns, among them a model's."""
     features, coefficients = F.col("features"), F.col("coefficients")
     if "trees" in names:
-        return tree_output(features, F.col("trees")[0]) - tree_output(features, F.col("trees")[1])
+        values, positions = (F.col(VALUES), F.col(POSITIONS)) if POSITIONS in names else (features, None)
+        return tree_output(values, F.col("trees")[0], positions) - tree_output(values, F.col("trees")[1], positions)
     if "hidden_layers" in names:
         return F.col("intercept") + dot(coefficients, hidden_outputs(features, F.col("hidden_layers")))
     if POSITIONS in names:

@@ -153,6 +153,26 @@ def rescore_sparse_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("docket_id", "release_type", "model_count", "mean_probability", ZERO_ONE.column, LOG.column)
 
 
+def train_minimax_sparse_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a mixture of tree pairs that may single out any court, for the worst release type's sake.
+
+    Returns the stored trees' nodes. A split names the column that it asks for, and the level if that is a category.
+    """
+    settings = RunSettings(PairedTrees(max_depth=5), ZERO_ONE.name, rounds=5)
+    stored = _sparse_court_mixture(spark, folder, "court_tree_mixture", settings)
+    names = stored.encoding.entries.select(F.col("position").alias("feature"), "source_column", "level")
+    return lookup_join(tree_nodes(stored.models), names.dropna(subset="feature"), ["feature"], "left").select(
+        "round_no",
+        "side",
+        "node_no",
+        "source_column",
+        "level",
+        "threshold",
+        F.col("row_count").cast("long"),
+        "leaf_value",
+    )
+
+
 def train_overlapping_many_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Minimise the worst log loss over every court, age and release type, whose intersections are far more."""
     data = prepare(read_table(spark, folder, "court_cases"), datasets.APPEARANCES_BY_COURT_AGE_AND_RELEASE)

@@ -175,8 +175,6 @@ def ready_for(data: Prepared, settings: RunSettings) -> Prepared:
     learner = settings.learner
     if learner.is_classifier and not data.is_binary:
         raise ValueError(f"A classifier needs a label with two classes, which {data.spec.name!r} lacks.")
-    if data.is_sparse and not learner.takes_sparse_rows:
-        raise ValueError(f"The learner {learner.name!r} needs dense features, and {data.spec.name!r} has sparse ones.")
     if data.is_binary and not learner.is_classifier:
         warnings.warn(f"The label of {data.spec.name!r} is binary; a classifier may suit it better.", stacklevel=3)
     if settings.test_size:

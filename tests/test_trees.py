@@ -92,7 +92,7 @@ def test_thresholds_part_few_values_exactly_and_many_at_quantiles_despite_outlie
 
     def chosen(block_count):
         blocks = [Block(part[:1], part, None, 1) for part in np.array_split(columns, block_count, axis=1)]
-        counted = zip(*(thresholds.count_values(np.ones(1), block) for block in blocks))
+        counted = zip(*(thresholds.count_values(np.ones(1), np.arange(2), block) for block in blocks))
         return [thresholds.choose_thresholds(reduce(thresholds.merge_counts, parts), 10).tolist() for parts in counted]
 
     of_few, of_many = chosen(1)
