@@ -26,16 +26,20 @@ from evenhand.llm.copies import distinct_texts, list_copies
 from evenhand.llm.frames import attach, bound_batches, digest, let, spare_name, task_count, text_or_empty
 from evenhand.llm.scratch import Scratch, store
 from evenhand.llm.shared_regions import MAX_REGION_WINDOWS, shared_regions, window_anchors
+from evenhand.plans.shared_blocks import in_chunks
 
 BLOCK_BYTES = 1 << 18
 BLOCKS_PER_TASK = 16
 # About this many blocks at most send one and the same pair to one task.
 BLOCKS_PER_LANE = 1 << 16
+# A task ranks its sorted pairs this many bytes at a time.
+RANKING_BYTES = 16 << 20
 # A block's positions take this many bits, so that a block's number and a position make one integer.
 _BITS = 20
 _MASK = (1 << _BITS) - 1
 _REGIONS = "doc_ids array<long>, starts array<int>, sizes array<long>"
 _PAIRS = "head long, tail long, place long"
+_PARCELS = "block long, classes array<int>, ranks array<long>"
 _STEP = f"block long, {_REGIONS}, exposed binary, leaders binary, pairs binary"
 
 
@@ -47,7 +51,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     input, they never cross documents, and a repeat within one document doesn't count.
 
     A null text is empty. Repeated rows get the same result and don't count against each other. A row without an
-    id takes no part and is kept whole, as are all but one of several different texts under one id.
+    id takes no part and is kept whole, as are all but one of several different texts under one id. An empty table
+    stays empty. A text of any length is taken whole, in memory proportional to it.
     """
     if not 8 < min_length <= MAX_REGION_WINDOWS:
         raise ValueError(f"min_length must be from 9 to {MAX_REGION_WINDOWS}.")
@@ -100,36 +105,56 @@ def _rerank(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
 
     Only the equality of ranks matters, so the partitions needn't be in order. A pair that is alone gets no rank.
     """
-    return (
-        _with_equals(pairs, label, tasks)
-        .where("blocks > 1")
-        .selectExpr(f"place >> {_BITS} AS block", f"int(place & {_MASK}) AS class", "rank")
-        .repartition(tasks, "block")
-        .groupBy("block")
-        .agg(F.struct(F.collect_list("class").alias("classes"), F.collect_list("rank").alias("ranks")).alias("ranked"))
-    )
-
-
-def _with_equals(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
-    """Each pair's ``place``, the smallest ``label`` among its equals as ``rank``, and their number as ``blocks``.
-
-    A frequent pair may come from every block. Blocks are therefore dealt into as many lanes as their number needs,
-    and between lanes only each pair's totals meet.
-    """
-    equal, lanes = Window.partitionBy("head", "tail"), math.ceil(tasks * BLOCKS_PER_TASK / BLOCKS_PER_LANE)
+    lanes = math.ceil(tasks * BLOCKS_PER_TASK / BLOCKS_PER_LANE)
     if lanes == 1:
-        totals = {"rank": F.min(label).over(equal), "blocks": F.count("*").over(equal)}
-        return pairs.repartition(tasks, "head", "tail").withColumns(totals).select("place", *totals)
-
-    keys = ["head", "tail", "lane"]
+        ordered = pairs.repartition(tasks, "head", "tail").sortWithinPartitions("head", "tail")
+        parcels = ordered.mapInArrow(partial(_rank_runs, label), _PARCELS)
+    else:
+        parcels = _rank_in_lanes(pairs, label, tasks, lanes)
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("classes", "ranks")]
+    return parcels.repartition(tasks, "block").groupBy("block").agg(F.struct(*gathered).alias("ranked"))
+
+
+def _rank_runs(label: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rank sorted pairs as they stream by. A batch's ranks leave as one parcel per block."""
+    for pairs, starts in _whole_runs(batches):
+        lengths = np.diff(starts, append=len(pairs))
+        recurs = np.repeat(lengths > 1, lengths)
+        ranks = np.repeat(np.minimum.reduceat(pairs[label].to_numpy(), starts), lengths)[recurs]
+        places = pairs["place"].to_numpy()[recurs]
+        order = np.argsort(places)
+        blocks, classes = places[order] >> _BITS, (places[order] & _MASK).astype(np.int32)
+        firsts = arrays.run_starts(blocks)
+        listed = [arrays.lists(np.append(firsts, len(order)), values) for values in (classes, ranks[order])]
+        yield pa.record_batch([blocks[firsts], *listed], ["block", "classes", "ranks"])
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted pairs in batches that cut no run of equal ones, each with the starts of its runs."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in in_chunks(batches, RANKING_BYTES):
+        pairs = pa.concat_batches([*unfinished, batch])
+        heads, tails = pairs["head"].to_numpy(), pairs["tail"].to_numpy()
+        starts = np.flatnonzero(arrays.starts_run(heads) | arrays.starts_run(tails))
+        unfinished = [pairs[starts[-1] :]]
+        yield pairs[: starts[-1]], starts[:-1]
+    yield from ((last_run, np.zeros(1, np.intp)) for last_run in unfinished)
+
+
+def _rank_in_lanes(pairs: DataFrame, label: str, tasks: int, lanes: int) -> DataFrame:
+    """A frequent pair may come from every block. Blocks are dealt into lanes, between which only totals meet."""
+    equal, keys = Window.partitionBy("head", "tail"), ["head", "tail", "lane"]
     dealt = pairs.withColumn("lane", F.pmod(F.xxhash64("place"), F.lit(lanes))).repartition(tasks, *keys)
     by_lane = (
         dealt.groupBy(*keys)
         .agg(F.min(label).alias("rank"), F.count("*").alias("blocks"))
         .repartition(tasks, "head", "tail")
         .withColumns({"rank": F.min("rank").over(equal), "blocks": F.sum("blocks").over(equal)})
+        .where("blocks > 1")
+    )
+    return dealt.join(by_lane.hint("merge"), keys).selectExpr(
+        f"place >> {_BITS} AS block", f"array(int(place & {_MASK})) AS classes", "array(rank) AS ranks"
     )
-    return dealt.join(by_lane.hint("merge"), keys).select("place", "rank", "blocks")
 
 
 class _Suffixes:

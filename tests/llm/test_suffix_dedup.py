@@ -57,6 +57,17 @@ def test_removals_are_the_same_when_blocks_are_dealt_into_lanes(spark, monkeypat
     assert outcome(documents(spark, rows)) == brute_force(rows, 50)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 3, 100])
+def test_a_run_of_equal_pairs_gets_one_rank_wherever_the_batches_end(monkeypatch, batch_rows):
+    monkeypatch.setattr(suffix_dedup, "RANKING_BYTES", 1)
+    places = [block << 20 | number for number, block in enumerate([4, 3, 5, 0, 1, 2, 9, 3])]
+    pairs = pa.table({"head": [1, 1, 1, 1, 2, 2, 2, 2], "tail": [5, 5, 5, 6, 6, 7, 7, 7], "place": places})
+    parcels = pa.Table.from_batches(suffix_dedup._rank_runs("place", iter(pairs.to_batches(batch_rows)))).to_pylist()
+    ranks = {(row["block"], number): rank for row in parcels for number, rank in zip(row["classes"], row["ranks"])}
+    first, second = dict.fromkeys([(4, 0), (3, 1), (5, 2)], places[1]), [(2, 5), (9, 6), (3, 7)]
+    assert ranks == first | dict.fromkeys(second, places[5])
+
+
 def test_buckets_are_dealt_to_tasks_in_turn_and_not_hashed(spark):
     plan = plan_of(shared_regions.shared_regions(documents(spark, tangled_corpus()), 50, 10**9))
     assert "shufflepartitionidpassthrough" in plan and "hashpartitioning(bucket" not in plan
