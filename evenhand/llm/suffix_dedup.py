@@ -39,7 +39,8 @@ _BITS = 20
 _MASK = (1 << _BITS) - 1
 _REGIONS = "doc_ids array<long>, starts array<int>, sizes array<long>"
 _PAIRS = "head long, tail long, place long"
-_PARCELS = "block long, classes array<int>, ranks array<long>"
+_PARCELS = "block long, parcel binary"
+_RANK = np.dtype([("class", "<i4"), ("rank", "<i8")])
 _STEP = f"block long, {_REGIONS}, exposed binary, leaders binary, pairs binary"
 
 
@@ -107,38 +108,58 @@ def _rerank(pairs: DataFrame, label: str, tasks: int) -> DataFrame:
     """
     lanes = math.ceil(tasks * BLOCKS_PER_TASK / BLOCKS_PER_LANE)
     if lanes == 1:
-        ordered = pairs.repartition(tasks, "head", "tail").sortWithinPartitions("head", "tail")
-        parcels = ordered.mapInArrow(partial(_rank_runs, label), _PARCELS)
+        # Mixing the tail into the head keeps pairs equal or unequal, and lets Spark radix-sort them on one column.
+        mixed = pairs.repartition(tasks, "head", "tail").withColumn("head", F.expr("head ^ xxhash64(tail)"))
+        parcels = mixed.sortWithinPartitions("head").mapInArrow(partial(_rank_runs, label), _PARCELS)
     else:
-        parcels = _rank_in_lanes(pairs, label, tasks, lanes)
-    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("classes", "ranks")]
-    return parcels.repartition(tasks, "block").groupBy("block").agg(F.struct(*gathered).alias("ranked"))
+        parcels = _rank_in_lanes(pairs, label, tasks, lanes).mapInArrow(_pack_ranks, _PARCELS)
+    return parcels.repartition(tasks, "block").groupBy("block").agg(F.collect_list("parcel").alias("ranked"))
 
 
 def _rank_runs(label: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rank sorted pairs as they stream by. A batch's ranks leave as one parcel per block."""
-    for pairs, starts in _whole_runs(batches):
+    """Rank pairs that are sorted by head as they stream by."""
+    for pairs in _whole_runs(batches):
+        starts = _pair_starts(pairs)
+        if len(starts) > len(arrays.run_starts(pairs["head"].to_numpy())):
+            pairs = pairs.sort_by([("head", "ascending"), ("tail", "ascending")])
+            starts = _pair_starts(pairs)
         lengths = np.diff(starts, append=len(pairs))
         recurs = np.repeat(lengths > 1, lengths)
-        ranks = np.repeat(np.minimum.reduceat(pairs[label].to_numpy(), starts), lengths)[recurs]
-        places = pairs["place"].to_numpy()[recurs]
-        order = np.argsort(places)
-        blocks, classes = places[order] >> _BITS, (places[order] & _MASK).astype(np.int32)
-        firsts = arrays.run_starts(blocks)
-        listed = [arrays.lists(np.append(firsts, len(order)), values) for values in (classes, ranks[order])]
-        yield pa.record_batch([blocks[firsts], *listed], ["block", "classes", "ranks"])
+        ranks = np.repeat(np.minimum.reduceat(pairs[label].to_numpy(), starts), lengths)
+        yield _parcels(pairs["place"].to_numpy()[recurs], ranks[recurs])
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Sorted pairs in batches that cut no run of equal ones, each with the starts of its runs."""
+def _pair_starts(pairs: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(arrays.starts_run(pairs["head"].to_numpy()) | arrays.starts_run(pairs["tail"].to_numpy()))
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted pairs in batches that cut no run of equal heads."""
     unfinished: list[pa.RecordBatch] = []
     for batch in in_chunks(batches, RANKING_BYTES):
         pairs = pa.concat_batches([*unfinished, batch])
-        heads, tails = pairs["head"].to_numpy(), pairs["tail"].to_numpy()
-        starts = np.flatnonzero(arrays.starts_run(heads) | arrays.starts_run(tails))
-        unfinished = [pairs[starts[-1] :]]
-        yield pairs[: starts[-1]], starts[:-1]
-    yield from ((last_run, np.zeros(1, np.intp)) for last_run in unfinished)
+        last_start = arrays.run_starts(pairs["head"].to_numpy())[-1]
+        unfinished = [pairs[last_start:]]
+        yield pairs[:last_start]
+    yield from unfinished
+
+
+def _pack_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_parcels(part["place"].to_numpy(), part["rank"].to_numpy()) for part in in_chunks(batches, RANKING_BYTES))
+
+
+def _parcels(places: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
+    """The ranks as one row per block, which Spark moves and stores without looking at them one by one."""
+    order, records = np.argsort(places), np.empty(len(places), _RANK)
+    records["class"], records["rank"] = places[order] & _MASK, ranks[order]
+    blocks = places[order] >> _BITS
+    firsts = arrays.run_starts(blocks)
+    packed = pa.array([part.tobytes() for part in np.split(records, firsts)[1:]], pa.binary())
+    return pa.record_batch({"block": blocks[firsts], "parcel": packed})
+
+
+def _received_ranks(block: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(b"".join(block["ranked"].as_py() or []), _RANK)
 
 
 def _rank_in_lanes(pairs: DataFrame, label: str, tasks: int, lanes: int) -> DataFrame:
@@ -152,9 +173,7 @@ def _rank_in_lanes(pairs: DataFrame, label: str, tasks: int, lanes: int) -> Data
         .withColumns({"rank": F.min("rank").over(equal), "blocks": F.sum("blocks").over(equal)})
         .where("blocks > 1")
     )
-    return dealt.join(by_lane.hint("merge"), keys).selectExpr(
-        f"place >> {_BITS} AS block", f"array(int(place & {_MASK})) AS classes", "array(rank) AS ranks"
-    )
+    return dealt.join(by_lane.hint("merge"), keys).select("place", "rank")
 
 
 class _Suffixes:
@@ -175,9 +194,8 @@ class _Suffixes:
             return
         self.leaders = _unpack_leaders(block["leaders"].as_buffer())
         self.ranks, self.shared = np.zeros(size, np.int64), np.zeros(size, bool)
-        if block["ranked"].is_valid:
-            classes = block["ranked"]["classes"].values.to_numpy()
-            self.ranks[classes], self.shared[classes] = block["ranked"]["ranks"].values.to_numpy(), True
+        received = _received_ranks(block)
+        self.ranks[received["class"]], self.shared[received["class"]] = received["rank"], True
         self.leaders[(np.bincount(self.leaders + 1, minlength=size + 1)[1:] == 1) & ~self.shared] = -1
 
     def classify(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -251,7 +269,7 @@ def _anchor_pairs(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
 def _exposed_windows(block: pa.StructScalar, min_length: int) -> bytes:
     """The starts and ends, in turn, of the runs of windows whose anchor another block has."""
     _, bounds, numbers = _anchors(block, min_length)
-    is_exposed = np.isin(numbers, block["ranked"]["classes"].values.to_numpy() if block["ranked"].is_valid else [])
+    is_exposed = np.isin(numbers, _received_ranks(block)["class"])
     return bounds[np.diff(is_exposed, prepend=False, append=False)].astype(np.int32).tobytes()
 
 

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import struct
 
 import pyarrow as pa
 import pytest
@@ -58,14 +59,14 @@ def test_removals_are_the_same_when_blocks_are_dealt_into_lanes(spark, monkeypat
 
 
 @pytest.mark.parametrize("batch_rows", [1, 2, 3, 100])
-def test_a_run_of_equal_pairs_gets_one_rank_wherever_the_batches_end(monkeypatch, batch_rows):
+def test_equal_pairs_get_one_rank_wherever_the_batches_end_and_whatever_lies_between(monkeypatch, batch_rows):
     monkeypatch.setattr(suffix_dedup, "RANKING_BYTES", 1)
-    places = [block << 20 | number for number, block in enumerate([4, 3, 5, 0, 1, 2, 9, 3])]
-    pairs = pa.table({"head": [1, 1, 1, 1, 2, 2, 2, 2], "tail": [5, 5, 5, 6, 6, 7, 7, 7], "place": places})
+    places = [block << 20 | number for number, block in enumerate([4, 3, 0, 5, 2, 1, 9, 3])]
+    pairs = pa.table({"head": [1, 1, 1, 1, 2, 2, 2, 2], "tail": [5, 5, 6, 5, 5, 6, 5, 5], "place": places})
     parcels = pa.Table.from_batches(suffix_dedup._rank_runs("place", iter(pairs.to_batches(batch_rows)))).to_pylist()
-    ranks = {(row["block"], number): rank for row in parcels for number, rank in zip(row["classes"], row["ranks"])}
-    first, second = dict.fromkeys([(4, 0), (3, 1), (5, 2)], places[1]), [(2, 5), (9, 6), (3, 7)]
-    assert ranks == first | dict.fromkeys(second, places[5])
+    ranks = {(row["block"], at): rank for row in parcels for at, rank in struct.iter_unpack("<iq", row["parcel"])}
+    first, second = dict.fromkeys([(4, 0), (3, 1), (5, 3)], places[1]), [(2, 4), (9, 6), (3, 7)]
+    assert ranks == first | dict.fromkeys(second, places[4])
 
 
 def test_buckets_are_dealt_to_tasks_in_turn_and_not_hashed(spark):
