@@ -118,13 +118,14 @@ class SparseEncoding:
         found = F.broadcast(frequent.select("_key", F.col("position").alias(name), F.lit(True).alias("_found")))
         rows = rows.withColumn("_key", _join_key(part.level())).join(found, "_key", "left")
         if part.level_count > limit:
-            rest = levels.select("_key", F.lit(-1).alias("_lane"), F.col("position").alias("_rare"))
+            rest = levels.select("_key", F.col("position").alias("_rare"))
+            spread = F.when(F.col("_found"), F.spark_partition_id().cast("string")).otherwise(F.col("_key"))
             rows = (
-                rows.withColumn("_lane", F.when(F.col("_found"), F.spark_partition_id()).otherwise(-1))
-                .join(rest.hint("merge"), ["_key", "_lane"], "left")
-                .withColumn(name, F.coalesce(name, "_rare"))
+                rows.withColumn("_key", spread)
+                .join(rest.hint("merge"), "_key", "left")
+                .withColumn(name, F.when(F.col("_found"), F.col(name)).otherwise(F.col("_rare")))
             )
-        return rows.drop("_key", "_found", "_lane", "_rare")
+        return rows.drop("_key", "_found", "_rare")
 
     def with_divisors(self, vectors: DataFrame) -> SparseEncoding:
         """The encoding that brings each number's largest magnitude in ``vectors`` to [1, 10). Levels are 1 already."""
