@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The cost of a binary probe relative to a step of the merge. It decides how many lists count as long.
-PROBE_COST = 0.0085
+# The cost of a binary probe relative to a step of the merge. It decides how many lists count as long, and is low
+# because one call probes a list for all candidates.
+PROBE_COST = 0.001
 
 
 class Postings(NamedTuple):

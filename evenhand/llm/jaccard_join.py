@@ -278,13 +278,15 @@ def _inverted_lists(shingles: pa.ListArray, n_indexed: int) -> tuple[list[Postin
 def _search_slabs(members: pa.Table, bar: Fraction) -> pa.Table:
     """Search one slab of a cell for the texts of another, or for its own.
 
-    A link counts only in the first cell that both texts enter, and not at all if their clique has counted it.
+    The search asks for the least overlap that any partner of a possible size would need. A link counts only in the
+    first cell that both texts enter, and not at all if their clique has counted it.
     """
     members = members.sort_by([("slab", "ascending"), ("node", "ascending")])
     cell, indexed, probing = (members[name][0].as_py() for name in ("cell", "indexed", "probing"))
     nodes, n_docs, sizes, slabs = (members[name].to_numpy() for name in ("node", "n_docs", "size", "slab"))
-    n_indexed = int(np.sum(slabs == indexed))
-    lists, lists_of = _inverted_lists(members["shingles"].combine_chunks(), n_indexed)
+    n_indexed, shingles = int(np.sum(slabs == indexed)), members["shingles"].combine_chunks()
+    n_shared = shingles.value_lengths().to_numpy()
+    lists, lists_of = _inverted_lists(shingles, n_indexed)
     counted_in = [
         {other for other in cells if other < cell} | ({("clique", clique)} if clique is not None else set())
         for cells, clique in zip(members["cells"].to_pylist(), members["clique"].to_pylist())
@@ -292,8 +294,12 @@ def _search_slabs(members: pa.Table, bar: Fraction) -> pa.Table:
 
     roots, n_partners = nodes.copy(), np.zeros(len(nodes), np.int64)
     for probe in np.flatnonzero(slabs == probing).tolist():
-        required = -(-int(sizes[probe]) * bar.numerator // bar.denominator)
-        found, overlaps = divide_skip([lists[number] for number in lists_of[probe]], required, min(probe, n_indexed))
+        n_searched = min(probe, n_indexed)
+        required = -(-(sizes[probe] + sizes[:n_searched]) * bar.numerator // (bar.numerator + bar.denominator))
+        required = required[required <= np.minimum(n_shared[probe], n_shared[:n_searched])]
+        if not len(required):
+            continue
+        found, overlaps = divide_skip([lists[number] for number in lists_of[probe]], int(required.min()), n_searched)
         similar = found[_reaches(overlaps, sizes[probe] + sizes[found] - overlaps, bar)]
         linked = [text for text in similar.tolist() if counted_in[probe].isdisjoint(counted_in[text])]
         if linked:
