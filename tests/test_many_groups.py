@@ -1,5 +1,6 @@
 """Runs over several group types keep state per group, and their rounds in tables take few actions."""
 
+import pickle
 from dataclasses import replace
 from functools import partial
 
@@ -122,3 +123,24 @@ def test_a_round_in_tables_takes_at_most_two_actions_beyond_passes_that_shuffle_
     tree = plans[-1].split("\n\n")[0].splitlines()
     depth_of_caches = min(line.index("InMemoryTableScan") for line in tree if "InMemoryTableScan" in line)
     assert all(line.index("Exchange") > depth_of_caches for line in tree if "Exchange" in line)
+
+
+def test_a_round_over_hundreds_of_groups_collects_one_number_per_cell_however_many_the_tasks(spark, monkeypatch):
+    dice, rounds = np.random.default_rng(5), 4
+    groups = {name: dice.integers(count, size=6000).astype(str) for name, count in zip(TYPES, (900, 20, 3))}
+    x = dice.normal(size=6000)
+    people = pd.DataFrame({"id": range(6000), **groups, "x": x, "y": (x + dice.normal(size=6000) > 0) * 1})
+    settings, sizes, collected = RunSettings(Logistic(), LOG, rounds), [], passes._collected
+
+    def measured(parcels):
+        arrived = collected(parcels)
+        sizes.append(len(pickle.dumps(arrived)))
+        return arrived
+
+    monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 3000)
+    monkeypatch.setattr(passes, "_MAX_COLLECTED_NUMBERS", 1000)
+    monkeypatch.setattr(passes, "_NUMBERS_PER_LANE", 3000)
+    monkeypatch.setattr(passes, "_collected", measured)
+    history = train(prepare(spark.createDataFrame(people), SPEC), settings).group_history()
+    assert_same_rows(history.select(COMPARED), expected_history(people, logistic, settings), rtol=1e-7)
+    assert sum(sizes) < 1.5 * rounds * 8 * 2 * 923
