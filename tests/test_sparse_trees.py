@@ -43,6 +43,28 @@ def test_trees_on_sparse_rows_equal_those_on_dense_ones_however_few_nodes_a_pass
     assert not nodes.where("feature < 25").isEmpty() and not nodes.where("feature = 26 AND threshold < 0").isEmpty()
 
 
+def test_levels_are_compared_on_the_executors_in_one_pass_per_depth(spark, monkeypatch):
+    rows = spark.range(0, 6000, 1, 4).selectExpr(
+        "id", "1 AS team", "id % 1500 AS code", "id % 7 AS x", "code % 300 = 7 OR pmod(hash(id), 28) < x AS y"
+    )
+    spec, settings = replace(SPEC, categorical=("code",)), replace(TREES, rounds=1)
+    expected, lengths, total = tree_nodes(train(prepare(rows, spec), settings).models), [], passes.CachedRows.total
+
+    def measured_total(cached, kernels):
+        sums = total(cached, kernels)
+        lengths.append(sum(map(len, sums[0])))
+        return sums
+
+    monkeypatch.setattr(passes.CachedRows, "total", measured_total)
+    monkeypatch.setattr(trees, "MAX_PASS_BINS", 1500)
+    for name in ("_MAX_TASK_VALUES", "_MAX_COLLECTED_NUMBERS", "_NUMBERS_PER_LANE"):
+        monkeypatch.setattr(passes, name, 5000)
+    nodes = tree_nodes(train(prepare(rows, replace(spec, sparse=True)), settings).models)
+    assert_same_rows(nodes, expected)
+    assert not nodes.where("feature < 1500").isEmpty()
+    assert len(lengths) == settings.learner.max_depth + 1 and max(lengths) < 1500
+
+
 def test_trees_score_sparse_rows_as_they_do_dense_ones(table, dense):
     both = [prepare(table, replace(SPEC, sparse=sparse)).rows for sparse in (True, False)]
     kept, width = ["id", "round_no", "score"], dense.encoding.width
