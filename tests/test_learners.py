@@ -61,6 +61,23 @@ def test_blocks_hold_every_value_exactly_and_merge_identical_rows():
     assert block.terms[1:].T.tolist() == features[1::-1] and block.by_cell(block.label).tolist() == [1.5, 1.5]
 
 
+def test_packing_holds_a_few_megabytes_of_rows_and_keeps_values_whose_types_differ_between_batches():
+    dice, layout, sent = np.random.default_rng(2), blocks.DenseLayout((1,) * 20), []
+
+    def batches():
+        for scale in [1, 300, 0.5, 0.1] * 5:
+            sent.append(dice.integers(100, size=(10_000, 20)) * float(scale))
+            features = pa.FixedSizeListArray.from_arrays(sent[-1].ravel(), 20)
+            ones = np.ones(10_000)
+            yield pa.record_batch({"cells": [[0]] * 10_000, "label": ones, "mass": ones, "features": features})
+
+    packed = layout.pack(batches())
+    first = next(packed)
+    assert sum(rows.nbytes for rows in sent) < 16 << 20
+    unpacked = np.vstack([block.matrix for block in layout.unpack([first, *packed], None, 1)])
+    np.testing.assert_array_equal(np.sort(unpacked, axis=0), np.sort(np.vstack(sent), axis=0))
+
+
 @pytest.mark.parametrize(
     ("learner", "y", "plain"), [(Linear(), REAL, brute_force.least_squares), (Logistic(), BINARY, brute_force.logistic)]
 )
@@ -179,6 +196,38 @@ def test_even_partitions_are_cached_in_place_and_uneven_ones_are_rebalanced(spar
             assert ("RoundRobin" in plan_of(cached._blocks)) == is_rebalanced
 
 
+def test_partitions_that_do_not_divide_among_the_tasks_are_rebalanced(spark, monkeypatch):
+    monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 400)
+    rows = spark.range(0, 800, 1, 5).selectExpr(
+        "array(0) AS cells", "1D AS label", "1D AS mass", "array(double(id)) AS features"
+    )
+    with closing(passes.CachedRows(rows, 1, blocks.DenseLayout((1,)))) as cached:
+        assert "RoundRobin" in plan_of(cached._blocks)
+
+
+def test_a_long_fit_goes_on_from_cached_bytes_and_survives_losing_them(spark, table, monkeypatch):
+    expected, total, sources = fitted(table(X, BINARY), Logistic()).model.output, passes.CachedRows.total, []
+
+    def total_after_a_loss(cached, kernels):
+        lose_executor_state(spark)
+        sources.append(type(cached._batches).__name__)
+        return total(cached, kernels)
+
+    monkeypatch.setattr(passes, "_FEW_PASSES", 2)
+    monkeypatch.setattr(passes, "_MAX_TASK_VALUES", 800)
+    monkeypatch.setattr(passes, "_MAX_COLLECTED_NUMBERS", 1)
+    monkeypatch.setattr(passes, "_NUMBERS_PER_LANE", 1)
+    monkeypatch.setattr(passes.CachedRows, "total", total_after_a_loss)
+    np.testing.assert_allclose(fitted(table(X, BINARY), Logistic()).model.output, expected, atol=1e-12)
+    assert (sources[0], sources[-1]) == ("DataFrame", "RDD")
+
+
+def test_an_epoch_builds_no_standardised_copy_of_the_rows():
+    block = blocks.Block(np.zeros((1, 600)), np.vstack([BINARY, WEIGHTS, X.T]), Basis(np.eye(4)), 1)
+    network._gradients([np.ones((2, 4)), np.ones((1, 3))], np.ones(1), block)
+    assert block._terms.cache_info().misses == 0
+
+
 def test_network_gradients_equal_finite_differences():
     block = blocks.Block(np.zeros((1, 600)), np.vstack([BINARY, WEIGHTS, X.T]), Basis(np.eye(4)), 1)
     layers = [DICE.normal(size=shape) / 2 for shape in [(4, 4), (3, 5), (1, 4)]]
