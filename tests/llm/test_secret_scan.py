@@ -20,7 +20,7 @@ BASE = [
 
 def base_spans(text):
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -51,6 +51,13 @@ def test_the_job_finds_exactly_the_base_spans(spark, tmp_path):
     assert min(sum(row[name] for row in found) for name in ("n_assign", "n_access", "n_hex")) > 50
 
 
+def test_an_assignment_spans_its_keyword_and_tells_where_its_value_starts(spark):
+    docs = documents(spark, [(1, f"😀 token = '{'0f' * 16}'")])
+    findings = scan_secrets(docs, F.col("doc_id"), F.lit("owner")).first().findings
+    spans = [(one.kind, one.start, one.value_start, one.end) for one in findings]
+    assert spans == [("assign", 2, 11, 43), ("hex", 11, 11, 43)]
+
+
 def test_ownership_separates_copied_examples_from_live_credentials(spark):
     copied, own, vendor, copied_vendor = token(1), token(2), f"ghp_{token(3)}", f"ghp_{token(4)}"
     rows = [(f"owner{n % 4}", f"token={copied} and {copied_vendor}") for n in range(600)]
