@@ -4,6 +4,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.errors import PythonException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -210,7 +211,7 @@ def test_a_long_fit_goes_on_from_cached_bytes_and_survives_losing_them(spark, ta
 
     def total_after_a_loss(cached, kernels):
         lose_executor_state(spark)
-        sources.append(type(cached._batches).__name__)
+        sources.append(isinstance(cached._batches, RDD))
         return total(cached, kernels)
 
     monkeypatch.setattr(passes, "_FEW_PASSES", 2)
@@ -219,7 +220,7 @@ def test_a_long_fit_goes_on_from_cached_bytes_and_survives_losing_them(spark, ta
     monkeypatch.setattr(passes, "_NUMBERS_PER_LANE", 1)
     monkeypatch.setattr(passes.CachedRows, "total", total_after_a_loss)
     np.testing.assert_allclose(fitted(table(X, BINARY), Logistic()).model.output, expected, atol=1e-12)
-    assert (sources[0], sources[-1]) == ("DataFrame", "RDD")
+    assert (sources[0], sources[-1]) == (False, True)
 
 
 def test_an_epoch_builds_no_standardised_copy_of_the_rows():
