@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 
@@ -7,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenhand import DatasetSpec, Linear, Logistic, Network, PairedRegression, RunSettings, fit, prepare, train
-from evenhand.learners import ConvergenceError, Perceptron, network, passes
+from evenhand.learners import ConvergenceError, Perceptron, network, passes, quasi_newton
+from evenhand.learners.logistic import _row_terms
+from evenhand.learners.model import Model
+from evenhand.learners.sparse_blocks import SparseLayout
 from evenhand.queries import classification
 from evenhand.queries.outputs import output_folder
 from evenhand.training.store import ResultStore
@@ -66,6 +70,31 @@ def test_a_perceptron_separates_sparse_rows_by_a_far_off_number_and_a_level(spar
     assert fit(rows, 8, Perceptron(), F.col("weight")).mean_costs["wrong"] < 0.02
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_sums_of_a_block_cost_as_much_as_its_entries_however_wide_the_vector():
+    layout, model = SparseLayout(1_000_000), Model(np.zeros(1_000_001))
+    vectors = {"feature_positions": [[0, 999 * n + 1] for n in range(500)], "feature_values": [[0.3, 1.0]] * 500}
+    batch = pa.record_batch({"cells": [[0]] * 500, "label": (REAL > 0) * 1.0, "mass": WEIGHTS, **vectors})
+    (block,) = layout.unpack(layout.pack([batch]), None, 1)
+    assert peak_bytes(partial(quasi_newton._sums, partial(_row_terms, np.ones(1)), model, block)) < 1 << 20
+
+
+def test_a_lasso_step_copies_only_the_coefficients_that_can_move():
+    point = np.append(np.ones(10), np.zeros(200_000))
+    problem = quasi_newton.SparseProblem(None, len(point) - 1, lasso=0.1)
+    probe = quasi_newton._Probe(point, 1.0, point, np.ones(len(point)), np.zeros(1))
+    steps = [quasi_newton._Step.of(point, point)] * 50
+    assert peak_bytes(partial(problem._direction, probe, point, steps)) < 5 * point.nbytes
+
+
 def test_thirty_thousand_features_train_on_sums_that_are_linear_in_their_number(spark, monkeypatch):
     lengths, total = [], passes.CachedRows.total
 
