@@ -2,9 +2,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from evenhand import DatasetSpec, DatasetStore, prepare
 from evenhand.operators.prepare import encode_unlabelled
+from evenhand.operators.sparse_encoding import Category
 from evenhand.plans.bounded import SMALL_ROWS_SETTING
 from evenhand.queries.datasets import SUBSCRIPTIONS
 from evenhand.sources.tables import read_table
@@ -70,3 +72,19 @@ def test_interactions_arrays_single_levels_and_unseen_ones(spark, tmp_path, smal
 def test_an_empty_table_encodes_to_no_rows(spark, folder):
     data = prepare(read_table(spark, folder, "bank_calls").limit(0), replace(SUBSCRIPTIONS, sparse=True))
     assert data.rescaled().rows.count() == 0 and data.encoding.width == data.encoding.entries.count() == 15
+
+
+def test_only_jobs_that_read_the_vectors_join_the_levels_and_none_runs_a_lambda(spark, either_way):
+    rows = spark.range(60).selectExpr("id", "id % 2 AS team", "id % 7 AS code", "(id % 5 - 3) * 40 AS n", "id AS y")
+    data = prepare(rows, DatasetSpec("wide", "y", ("team",), ("id",), interactions=(("code", "n"),)))
+    rescaled, from_vectors = data.rescaled(), replace(data, rows=data.rows.select("*")).rescaled()
+    assert rescaled.encoding.divisors == from_vectors.encoding.divisors == (1, 100)
+    assert sorted(rescaled.rows.collect()) == sorted(from_vectors.rows.collect())
+    assert "Join" not in plan_of(rescaled.rows.groupBy("team").count())
+    assert "lambda" not in plan_of(rescaled.rows)
+
+
+def test_a_combination_of_whole_numbers_is_named_by_its_json(spark):
+    rows = spark.createDataFrame([(1, -2), (None, 3), (2**62, None), (None, None)], "a long, b int")
+    both = rows.select(Category(("a", "b"), False).level(rows.schema), F.to_json(F.struct("a", "b"))).collect()
+    assert [level for level, _ in both] == [expected for _, expected in both]

@@ -87,6 +87,24 @@ def test_the_sums_of_a_block_cost_as_much_as_its_entries_however_wide_the_vector
     assert peak_bytes(partial(quasi_newton._sums, partial(_row_terms, np.ones(1)), model, block)) < 1 << 20
 
 
+def test_near_its_optimum_a_search_sums_only_the_gradient():
+    layout, label = SparseLayout(8), (REAL > 0) * 1.0
+    vectors = {"feature_positions": [np.flatnonzero(x) for x in X], "feature_values": [x[x != 0] for x in X]}
+    batch = pa.record_batch({"cells": [[0]] * 500, "label": label, "mass": WEIGHTS, **vectors})
+    packed, array_counts = list(layout.pack([batch])), []
+
+    def total(kernels):
+        sums = passes.add_up(passes._scan(kernels.values(), layout, None, 1, packed), np.add)
+        array_counts.append(len(sums[0]))
+        return sums
+
+    problem = quasi_newton.SparseProblem(partial(_row_terms, np.ones(1) / WEIGHTS.sum()), 8, ridge=1e-3)
+    output = passes.share_passes({0: problem.solve(1e-9, 200)}, total)[0].model.output
+    misses = WEIGHTS * (brute_force.probability(output[0] + X @ output[1:]) - label) / WEIGHTS.sum()
+    np.testing.assert_allclose(misses @ X[:, 3:7] + 1e-3 * output[4:8], 0, atol=1e-8)
+    assert (array_counts[0], array_counts[-1]) == (5, 3)
+
+
 def test_a_lasso_step_copies_only_the_coefficients_that_can_move():
     point = np.append(np.ones(10), np.zeros(200_000))
     problem = quasi_newton.SparseProblem(None, len(point) - 1, lasso=0.1)
