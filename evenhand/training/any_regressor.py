@@ -89,7 +89,7 @@ class _RegressorRows(CellTables):
         (run,) = previous
         return {run: Fit(model, {})}
 
-    def costs(self, models: Mapping[int, Sequence[PairedRegressors]]) -> DataFrame:
+    def costs(self, models: Mapping[int, Sequence[PairedRegressors]], kinds: Sequence[str]) -> DataFrame:
         ((run, (model,)),) = models.items()
         wrong = (F.col("prediction") != F.col("label")).cast("double").alias(cost_column("wrong"))
         keys = F.explode(F.array(*self.keys_of_row(), self.population_key())).alias(KEY)

@@ -11,6 +11,7 @@ import pytest
 from evenhand import DatasetSpec, Linear, Logistic, PairedRegression, RunSettings, prepare, train
 from evenhand.learners import passes
 from evenhand.plans.bounded import SMALL_ROWS_SETTING
+from evenhand.plans.workspace import Drafts
 from evenhand.queries import classification
 from evenhand.training import trainer
 from tests.brute_force import Problem, last_round, least_squares, logistic, paired, play
@@ -144,3 +145,17 @@ def test_a_round_over_hundreds_of_groups_collects_one_number_per_cell_however_ma
     history = train(prepare(spark.createDataFrame(people), SPEC), settings).group_history()
     assert_same_rows(history.select(COMPARED), expected_history(people, logistic, settings), rtol=1e-7)
     assert sum(sizes) < 1.5 * rounds * 8 * 2 * 923
+
+
+def test_a_round_in_tables_measures_only_the_tracked_losses_and_reads_small_batches(spark, data, monkeypatch):
+    write, rounds = Drafts.write, []
+
+    def noted_write(drafts, number, table):
+        rounds.append((plan_of(table), spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None)))
+        return write(drafts, number, table)
+
+    monkeypatch.setattr(Drafts, "write", noted_write)
+    train(data, RunSettings(Logistic(), LOG, 1, groups_in_tables=True))
+    ((plan, batch_bytes),) = rounds
+    assert "_log#" in plan and "_wrong" not in plan
+    assert batch_bytes == str(1 << 20)
